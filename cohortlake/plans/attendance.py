@@ -46,7 +46,7 @@ def incremental_session_counts(usable: DataFrame, rules: AttendanceRules = DEFAU
     A stream cannot chain two aggregations, but it can drop what it has already counted.
     """
     tallies = project(
-        usable, *SESSION, "student_id", counts_as=f"explode({all_labels(rules.status_tests())})"
+        usable, *SESSION, "student_id", counts_as=f"explode_outer({all_labels(rules.status_tests())})"
     )
     counts = aggregate(
         tallies.dropDuplicates(),
