@@ -308,4 +308,24 @@ ATTENDANCE_DAYS = _history(
     "window_id BIGINT, report_day DATE, org_id BIGINT, start_epoch BIGINT, end_epoch BIGINT",
 )
 
+# Predictions
+
+DROPOUT_RISK = _current(
+    "models/dropout_risk",
+    "batch_id student_id",
+    """batch_id BIGINT, student_id BIGINT, early_present INT, dropped BOOLEAN, is_test BOOLEAN,
+    risk DOUBLE""",
+)
+TURNOUT_FORECAST = _current(
+    "models/turnout_forecast",
+    "batch_id session_id",
+    """batch_id STRING, session_id STRING, class_date DATE, actual_present BIGINT,
+    baseline_present DOUBLE, predicted_present DOUBLE""",
+)
+RECOMMENDATIONS = _current(
+    "models/course_recommendations",
+    "user_id rank",
+    "user_id STRING, rank INT, bundle_id STRING, course_name STRING, score DOUBLE, because_of STRING",
+)
+
 TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

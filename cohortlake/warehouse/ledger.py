@@ -6,6 +6,7 @@ classes only: no payloads, no error texts and no secrets.
 """
 
 import json
+import logging
 import socket
 import time
 import uuid
@@ -23,6 +24,8 @@ from cohortlake.operators.keyed import last_per_key
 from cohortlake.sources.folder import Folder
 from cohortlake.warehouse.table import Table, TableSpec
 
+_log = logging.getLogger(__name__)
+
 _ENTRIES = TableSpec(
     "audit/item_runs",
     """run_id STRING, pipeline_name STRING, run_type STRING, status STRING, started_at TIMESTAMP,
@@ -75,6 +78,11 @@ class Run:
         """Have the run end as FAILED, without stopping it."""
         self.error_category = error.__name__
 
+    def summary(self) -> str:
+        """The run's outcome, counts and notes as one line of JSON."""
+        shown = "id job status error_category rows_read rows_written rows_rejected notes".split()
+        return _json({name: getattr(self, name) for name in shown})
+
 
 class Ledger:
     """The ledger of one warehouse."""
@@ -103,6 +111,7 @@ class Ledger:
             run.status = "FAILED" if run.error_category else "SUCCESS"
             event_type = "job_failed" if run.error_category else "job_finished"
             self.record(run, event_type, run.rows_written, run.notes)
+            _log.info(run.summary())
 
     def checkpoint(self, job: str) -> dict[str, Any]:
         """How far a job has got."""
