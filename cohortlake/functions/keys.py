@@ -23,3 +23,12 @@ def record_key(parts: Iterable[str], content_hash: str) -> str:
 def course_key(batch_id: str, bundle_id: str) -> str:
     """The batch id, or a key of its own kind for a course that has no batch."""
     return f"coalesce({clean(batch_id)}, concat('catalogue-only:', {clean(bundle_id)}))"
+
+
+def fingerprint(columns: Iterable[str]) -> list[str]:
+    """Two 64-bit hashes that stand in for a wide row when it is compared with others.
+
+    Spark's hash skips nulls, so where the nulls are is hashed too.
+    """
+    content = ", ".join(f"isnull({column}), {column}" for column in columns)
+    return [f"xxhash64({seed}, {content})" for seed in (1, 2)]

@@ -1,9 +1,12 @@
 """Strict JSON parsing, canonical JSON and content hashes, on Spark's variant type."""
 
+import secrets
 from collections.abc import Iterable
 
 from cohortlake.functions.sql import case, is_in
 
+_SEAL = secrets.randbits(62)
+
 
 def text_fields(names: Iterable[str]) -> str:
     """Declare fields that are read as text: a string's content, else the canonical JSON."""
@@ -14,12 +17,11 @@ def parse_json(column: str, as_type: str = "VARIANT") -> str:
     """Exactly one JSON value, converted to a type; null for anything else.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed inside a list that ends with the text's own hash: only if that hash comes back as the
-    second element did the first one use up the text.
+    parsed inside a list that ends with a number it cannot know: only if that number comes back as
+    the second element did the first one use up the text.
     """
-    seal = f"xxhash64({column})"
-    sealed = f"try_parse_json(concat('[', {column}, ',', {seal}, ']'))"
-    whole = f"filter(array({sealed}), pair -> try_variant_get(pair, '$[1]', 'BIGINT') = {seal})"
+    sealed = f"try_parse_json(concat('[', {column}, ',{_SEAL}]'))"
+    whole = f"filter(array({sealed}), pair -> {field('pair', '[1]', 'BIGINT')} = {_SEAL})"
     return field(f"get({whole}, 0)", "[0]", as_type)
 
 
@@ -63,6 +65,13 @@ def is_integer(value: str) -> str:
     return rf"(schema_of_variant({value}) RLIKE r'^(BIGINT|DECIMAL\((19|[23]\d),0\))$')"
 
 
+def json_kind(value: str) -> str:
+    """What a JSON value is: 'object', 'array', 'string', 'boolean', 'null' or 'number'."""
+    type_name = f"regexp_substr(schema_of_variant({value}), '[A-Z]+')"
+    renamed = "map('VOID', 'null', 'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number')"
+    return f"coalesce(try_element_at({renamed}, {type_name}), lower({type_name}))"
+
+
 def equals_number(value: str, expected: int) -> str:
     """Whether a JSON value is this number; text that spells it does not count."""
     return is_in(canonical_json(value), (f"{expected}", f"{expected}.0"))

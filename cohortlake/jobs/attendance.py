@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 from cohortlake.errors import MissingPresentCode
 from cohortlake.jobs.base import Context, job
-from cohortlake.operators.frames import aggregate, measured_checkpoint
+from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint
 from cohortlake.plans import attendance, marks
+from cohortlake.session import meanwhile
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
+from cohortlake.warehouse.table import TableSpec
 
 
 def _quarantine(context: Context, run: Run, rejected: DataFrame) -> None:
@@ -17,30 +19,36 @@ def _quarantine(context: Context, run: Run, rejected: DataFrame) -> None:
     )
 
 
+def _require_present_code(usable: DataFrame, rules: marks.AttendanceRules) -> None:
+    """The search ends at the first present mark, so a sound extract is hardly read."""
+    if usable.where(rules.status_tests()["present"]).isEmpty():
+        codes = aggregate(usable, ["attendance_status"], marks="count(*)")
+        usual = [row.attendance_status for row in codes.orderBy("marks", ascending=False).take(20)]
+        raise MissingPresentCode(f"no mark is {rules.present!r}; the usual codes are {usual}")
+
+
 def summarize_extract(context: Context, run: Run, extract: DataFrame) -> None:
     """Recompute the session and batch tables for the settings' window from an extract of marks."""
-    settings, rules = context.settings, context.settings.attendance
-    landed = marks.in_window(extract, *settings.window)
+    spark, rules, window = extract.sparkSession, context.settings.attendance, context.settings.window
+    landed = marks.in_window(extract, *window)
     usable = marks.usable_marks(landed, rules)
     run.notes["fallbacks"] = marks.fallbacks(extract)
     run.rows_read = landed.count()
-    sessions, totals = measured_checkpoint(
-        attendance.numbered_sessions(usable, settings.today, rules, attendance.BATCH_LABELS),
-        present="sum(present_count)",
-    )
-    if run.rows_read and not totals["present"]:
-        codes = aggregate(usable, ["attendance_status"], marks="count(*)")
-        common = [row[0] for row in codes.orderBy("marks", ascending=False).take(20)]
-        raise MissingPresentCode(f"no mark is {rules.present!r}; the usual codes are {common}")
+    if run.rows_read:
+        _require_present_code(usable, rules)
+
+    def store(spec: TableSpec, rows: DataFrame) -> int:
+        return context.warehouse.table(spec).upsert(run.stamp(rows))
 
-    _quarantine(context, run, marks.unusable_marks(landed, rules))
-    tables = {
-        catalog.BRONZE_SESSION_ATTENDANCE: attendance.session_table(sessions),
-        catalog.BRONZE_BATCH_ATTENDANCE: attendance.batch_table(usable, sessions, settings.window, rules),
-    }
-    written = [context.warehouse.table(spec).upsert(run.stamp(rows)) for spec, rows in tables.items()]
-    start, end = settings.window
-    run.commit(sum(written), summary_window_start=start, summary_window_end=end)
+    with meanwhile(spark, lambda: _quarantine(context, run, marks.unusable_marks(landed, rules))):
+        with meanwhile(spark, lambda: checkpoint(attendance.batch_rosters(usable, rules))) as rosters:
+            today = context.settings.today
+            sessions = attendance.numbered_sessions(usable, today, rules, attendance.BATCH_LABELS)
+        batches = attendance.batch_table(sessions, rosters.result(), window)
+        with meanwhile(spark, lambda: store(catalog.BRONZE_BATCH_ATTENDANCE, batches)) as summaries:
+            written = store(catalog.BRONZE_SESSION_ATTENDANCE, attendance.session_table(sessions))
+    start, end = window
+    run.commit(written + summaries.result(), summary_window_start=start, summary_window_end=end)
 
 
 @job()
@@ -62,7 +70,8 @@ def clean_marks(context: Context, run: Run) -> None:
         last_mark_seq="max(mark_seq)",
     )
     run.rows_read = totals["rows"]
-    _quarantine(context, run, judged.where("reason_code IS NOT NULL"))
     kept = marks.with_parsed_date(judged.where("reason_code IS NULL"))
-    written = context.warehouse.table(catalog.CLEAN_MARKS).insert_new(run.stamp(kept))
+    dropped = judged.where("reason_code IS NOT NULL")
+    with meanwhile(judged.sparkSession, lambda: _quarantine(context, run, dropped)):
+        written = context.warehouse.table(catalog.CLEAN_MARKS).insert_new(run.stamp(kept))
     run.commit(written, last_mark_seq=totals["last_mark_seq"])

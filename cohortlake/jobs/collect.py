@@ -4,12 +4,17 @@ A listing that was not answered in full is quarantined and makes the run end as
 rows of all other listings are stored.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cohortlake.errors import EmptySource, IncompleteListing
 from cohortlake.jobs.base import Context, job
 from cohortlake.operators.frames import checkpoint, measured_checkpoint
 from cohortlake.plans import catalogue, classes, roster
+from cohortlake.session import meanwhile
 from cohortlake.sources import resources
 from cohortlake.sources.listings import Listings, walk_listings
 from cohortlake.sources.resources import Resource
@@ -18,109 +23,111 @@ from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.table import TableSpec
 
 
-def _read_listings(
+@contextmanager
+def _listings(
     context: Context, run: Run, *wanted: Resource, requested: DataFrame | None = None
-) -> Listings:
+) -> Iterator[Listings]:
+    """Walk some resources, and quarantine their incomplete listings while the block runs."""
     listings = walk_listings(context.landing.read("api_pages"), *wanted, requested=requested)
     run.rows_read = sum(listings.record_counts.values())
-    if listings.incomplete_count:
-        run.fail(IncompleteListing)
-        run.notes["incomplete_listings"] = listings.incomplete_count
-        context.warehouse.quarantine(
-            run,
-            listings.incomplete(),
-            reference="concat_ws('/', resource, request_key, stop_page)",
-            reason="status",
-            payload="to_json(struct(*))",
-        )
-    return listings
-
-
-def _store(context: Context, run: Run, spec: TableSpec, rows: DataFrame, listings: Listings) -> None:
+
+    def quarantine_incomplete() -> None:
+        if listings.incomplete_count:
+            run.fail(IncompleteListing)
+            run.notes["incomplete_listings"] = listings.incomplete_count
+            context.warehouse.quarantine(
+                run,
+                listings.incomplete(),
+                reference="concat_ws('/', resource, request_key, stop_page)",
+                reason="status",
+                payload="to_json(struct(*))",
+            )
+
+    with meanwhile(context.warehouse.spark, quarantine_incomplete):
+        yield listings
+
+
+def _store(context: Context, run: Run, spec: TableSpec, rows: DataFrame, source: Listings) -> None:
     written = context.warehouse.table(spec).upsert(run.stamp(rows), keep=["received_at"])
-    newest = max(listings.last_response_id or 0, run.checkpoint.get("last_response_id", 0))
+    newest = max(source.last_response_id or 0, run.checkpoint.get("last_response_id", 0))
     run.commit(written, last_response_id=newest)
 
 
-def _read_catalogue(context: Context, run: Run) -> tuple[Listings, DataFrame, DataFrame]:
-    """An empty side would turn every course into an orphan, so it stops the run."""
-    listings = _read_listings(context, run, resources.CATALOGUE, resources.BATCHES)
-    batches = catalogue.listed_batches(listings)
-    if not listings.record_counts[resources.CATALOGUE]:
-        raise EmptySource("the catalogue holds no records")
-    if batches.isEmpty():
-        raise EmptySource("the listings hold no batches")
-    return listings, batches, catalogue.catalogue_courses(listings)
+def _build_catalogue(
+    context: Context, run: Run, spec: TableSpec, build: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """An empty side would turn every row of the other into an orphan, so it stops the run."""
+    with _listings(context, run, resources.CATALOGUE, resources.BATCHES) as listings:
+        if not listings.record_counts[resources.CATALOGUE]:
+            raise EmptySource("the catalogue holds no records")
+        batches, found = measured_checkpoint(catalogue.listed_batches(listings), rows="count(*)")
+        if not found["rows"]:
+            raise EmptySource("the listings hold no batches")
+        _store(context, run, spec, build(batches, catalogue.catalogue_courses(listings)), listings)
 
 
 @job()
 def collect_course_batch_merge(context: Context, run: Run) -> None:
     """Merge all batches with the catalogue, dropping test entries by name."""
-    listings, batches, courses = _read_catalogue(context, run)
-    rows = catalogue.build_by_name(batches, courses)
-    _store(context, run, catalog.BRONZE_COURSE_BATCH_MERGE, rows, listings)
+    _build_catalogue(context, run, catalog.BRONZE_COURSE_BATCH_MERGE, catalogue.build_by_name)
 
 
 @job()
 def collect_course_catalogue(context: Context, run: Run) -> None:
     """Merge Active and Completed batches with the catalogue, dropping the deny-listed ids."""
-    listings, batches, courses = _read_catalogue(context, run)
-    rows = catalogue.build_by_id(batches, courses, context.landing.read("excluded_batches"))
-    _store(context, run, catalog.BRONZE_COURSE_CATALOGUE, rows, listings)
+    build = partial(catalogue.build_by_id, excluded=context.landing.read("excluded_batches"))
+    _build_catalogue(context, run, catalog.BRONZE_COURSE_CATALOGUE, build)
 
 
 @job(collect_course_catalogue)
 def collect_class_lookup(context: Context, run: Run) -> None:
     """Resolve each catalogue batch that was not looked up before into its classes."""
+    spec = catalog.BRONZE_CLASS_LOOKUP
     batches = classes.batch_parents(context.warehouse.read(catalog.BRONZE_COURSE_CATALOGUE))
-    stored = context.warehouse.read(catalog.BRONZE_CLASS_LOOKUP)
-    pending = checkpoint(classes.still_pending(batches, stored, "batch_id"))
-    listings = _read_listings(context, run, resources.CLASSES, requested=pending)
-    rows = classes.class_lookup(pending, listings)
-    _store(context, run, catalog.BRONZE_CLASS_LOOKUP, rows, listings)
+    pending = classes.still_pending(batches, context.warehouse.read(spec), "batch_id")
+    with _listings(context, run, resources.CLASSES, requested=pending) as listings:
+        _store(context, run, spec, classes.class_lookup(pending, listings), listings)
 
 
 @job(collect_class_lookup)
 def collect_class_sessions(context: Context, run: Run) -> None:
     """Load the sessions of each looked-up class that has no stored session yet."""
+    spec = catalog.BRONZE_CLASS_SESSIONS
     looked_up = classes.class_parents(context.warehouse.read(catalog.BRONZE_CLASS_LOOKUP))
-    stored = context.warehouse.read(catalog.BRONZE_CLASS_SESSIONS)
-    pending = checkpoint(classes.still_pending(looked_up, stored, "class_id"))
-    listings = _read_listings(context, run, resources.SESSIONS, requested=pending)
-    rows = classes.class_sessions(pending, listings)
-    _store(context, run, catalog.BRONZE_CLASS_SESSIONS, rows, listings)
+    pending = classes.still_pending(looked_up, context.warehouse.read(spec), "class_id")
+    with _listings(context, run, resources.SESSIONS, requested=pending) as listings:
+        _store(context, run, spec, classes.class_sessions(pending, listings), listings)
 
 
 @job()
 def collect_students(context: Context, run: Run) -> None:
     """Load the student roster."""
-    listings = _read_listings(context, run, resources.STUDENTS)
-    _store(context, run, catalog.BRONZE_STUDENTS, roster.students(listings), listings)
+    with _listings(context, run, resources.STUDENTS) as listings:
+        _store(context, run, catalog.BRONZE_STUDENTS, roster.students(listings), listings)
 
 
 @job(collect_students)
 def collect_course_enrollments(context: Context, run: Run) -> None:
     """Load the attendance totals of every roster student in each of their classes."""
     eligible = roster.eligible_students(context.warehouse.read(catalog.BRONZE_STUDENTS))
-    listings = _read_listings(context, run, resources.COURSE_ENROLLMENTS, requested=eligible)
-    rows = roster.course_enrollments(listings)
-    _store(context, run, catalog.BRONZE_COURSE_ENROLLMENTS, rows, listings)
+    with _listings(context, run, resources.COURSE_ENROLLMENTS, requested=eligible) as listings:
+        rows = roster.course_enrollments(listings)
+        _store(context, run, catalog.BRONZE_COURSE_ENROLLMENTS, rows, listings)
 
 
 @job()
 def collect_enrollment_reports(context: Context, run: Run) -> None:
     """Load the enrollment log, each date chunk wholly or not at all."""
-    listings = _read_listings(context, run, resources.ENROLLMENT_REPORTS)
-    records, found = measured_checkpoint(
-        roster.report_records(listings), keyless="count_if(enrollment_id IS NULL)"
+    with _listings(context, run, resources.ENROLLMENT_REPORTS) as listings:
+        records = checkpoint(roster.report_records(listings))
+    quarantine_keyless = partial(
+        context.warehouse.quarantine,
+        run,
+        records.where("enrollment_id IS NULL"),
+        reference="concat_ws('/', response_id, position)",
+        reason="'missing_key'",
+        payload="to_json(struct(*))",
     )
-    if found["keyless"]:
-        context.warehouse.quarantine(
-            run,
-            records.where("enrollment_id IS NULL"),
-            reference="concat_ws('/', response_id, position)",
-            reason="'missing_key'",
-            payload="to_json(struct(*))",
-        )
-    rows = roster.enrollment_reports(records)
-    _store(context, run, catalog.BRONZE_ENROLLMENT_REPORTS, rows, listings)
+    with meanwhile(context.warehouse.spark, quarantine_keyless):
+        rows = roster.enrollment_reports(records)
+        _store(context, run, catalog.BRONZE_ENROLLMENT_REPORTS, rows, listings)

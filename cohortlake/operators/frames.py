@@ -42,6 +42,15 @@ def evaluate_once(frame: DataFrame, /, **derived: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array(struct({', '.join(_named(derived))})))")
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores if it has far fewer splits, ahead of costly work per row.
+
+    Compressed payloads can be hours of parsing in a few small files. A large scan is left alone.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() < cores else frame
+
+
 def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the frame computes in passing."""
     observation = Observation()

@@ -1,10 +1,14 @@
 """An exact sliding-window limit per key, in which refused arrivals do not count.
 
-Each decision depends on earlier decisions, so no window function can express it. The dependency
-ends wherever a key stays under its limit for one window, though. Counting arrivals per window
-finds those places, all arrivals outside the bursts between them are admitted without being looked
-at, and the bursts of one key are decided in parallel. A burst is streamed through its task as bare
-times and ids, with memory for ``limit`` times.
+Each decision depends on earlier decisions, so no window function can express it. The work is kept
+off a hot key's single task in two steps:
+
+1. The dependency ends wherever a key stays under its limit for one window. Counting arrivals per
+   window finds those places. Arrivals outside the bursts between them are admitted without being
+   looked at, and the bursts of one key are decided in parallel.
+2. A burst's arrivals are counted per instant, sorted and packed into one row per second, all in
+   parallel. The task that walks the burst only searches those arrays, from one admission to the
+   next, so its steps are bounded by the limit and the calendar and not by the traffic.
 """
 
 from bisect import bisect_right
@@ -52,12 +56,30 @@ class SlidingLimit:
         bursts, found = measured_checkpoint(self._bursts(timed), slots="count(*)")
         if not found["slots"]:
             return timed.select("request_id").where("false")
-        contested = attach(timed, bursts, ["key", "slot"], "inner").drop("key", "slot")
-        ordered = contested.repartition("burst").sortWithinPartitions(
-            "burst", "micros", "request_id"
+        contested = attach(timed, bursts, ["key", "slot"], "inner")
+        return contested.join(self._admitted(contested), "request_id", "left_anti").select("request_id")
+
+    def _admitted(self, contested: DataFrame) -> DataFrame:
+        """Find how many arrivals each instant admits, then which ones."""
+        instant = ["burst", "micros"]
+        instants = aggregate(contested, instant, arrivals="count(*)")
+        seconds = aggregate(
+            project(instants, "*", second="micros div 1000000"),
+            ["burst", "second"],
+            instants="sort_array(collect_list(struct(micros, arrivals)))",
         )
-        refuse = partial(_refuse_in_order, limit=self.limit, window=self.micros)
-        return ordered.mapInArrow(refuse, "request_id STRING")
+        quotas = (
+            seconds.repartition("burst")
+            .sortWithinPartitions("burst", "second")
+            .mapInArrow(
+                partial(_walk_bursts, limit=self.limit, window=self.micros),
+                "burst BIGINT, micros BIGINT, quota BIGINT",
+            )
+        )
+        place = "row_number() OVER (PARTITION BY burst, micros ORDER BY request_id)"
+        ranked = project(attach(contested, quotas, instant, "inner"), "*", place=place)
+        # The fixed bound lets Spark drop all but the first few of an instant before it shuffles.
+        return ranked.where(f"place <= {self.limit} AND place <= quota").select("request_id")
 
     def _bursts(self, timed: DataFrame) -> DataFrame:
         """Number the runs of window-long slots in which a key may be refused.
@@ -88,25 +110,29 @@ class SlidingLimit:
         return slots.where("is_contested").drop("is_contested")
 
 
-def _refuse_in_order(
+def _walk_bursts(
     batches: Iterator[pa.RecordBatch], limit: int, window: int
 ) -> Iterator[pa.RecordBatch]:
-    """Step from one admission to the next; the refusals between them are skipped by search."""
-    admitted: deque[int] = deque(maxlen=limit)
+    """Give each instant at which a burst has room its ``quota`` of admissions."""
+    admitted: deque[int] = deque()
     burst = None
     for batch in batches:
-        bursts, times = (batch[name].to_numpy().tolist() for name in ("burst", "micros"))
-        is_refused = np.ones(batch.num_rows, dtype=bool)
+        packed = batch["instants"]
+        bursts = batch["burst"].take(packed.value_parent_indices()).to_numpy()
+        times, arrivals = (column.to_numpy() for column in packed.flatten().flatten())
+        quotas = np.zeros_like(arrivals)
         row = 0
         while row < len(times):
             if bursts[row] != burst:
                 burst = bursts[row]
                 admitted.clear()
-            if len(admitted) < limit or times[row] > admitted[0] + window:
-                admitted.append(times[row])
-                is_refused[row] = False
+            while admitted and admitted[0] < times[row] - window:
+                admitted.popleft()
+            if len(admitted) < limit:
+                quotas[row] = min(arrivals[row], limit - len(admitted))
+                admitted.extend([times[row]] * quotas[row])
                 row += 1
             else:
                 burst_end = bisect_right(bursts, burst, row)
                 row = bisect_right(times, admitted[0] + window, row, burst_end)
-        yield batch.select(["request_id"]).filter(is_refused)
+        yield pa.record_batch({"burst": bursts, "micros": times, "quota": quotas}).filter(quotas > 0)

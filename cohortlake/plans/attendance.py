@@ -122,20 +122,24 @@ def session_table(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _average_ratings(usable: DataFrame, rules: AttendanceRules) -> DataFrame:
-    """Repeats would weigh on a mean, so they are removed here, from the few marks with a rating."""
-    rating = number("student_rating")
-    is_rated = f"student_rating != '0' AND {rating} != 0"
-    rated = usable.where(is_rated if rules.zero_rating_is_missing else f"{rating} IS NOT NULL")
-    return aggregate(distinct_marks(rated), ["batch_id"], average_rating=round2(f"avg({rating})"))
+def batch_rosters(usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> DataFrame:
+    """Each batch's number of students, unmarked ones too, and the mean rating of its marks.
 
+    Repeats would weigh on a mean, so they are removed here, from the few marks with a rating.
+    """
+    rated, rating = usable, number("student_rating")
+    if rules.zero_rating_is_missing:
+        rated, rating = usable.where("student_rating != '0'"), f"nullif({rating}, 0)"
+    ratings = aggregate(
+        distinct_marks(rated, "batch_id", "student_rating"),
+        ["batch_id"],
+        average_rating=round2(f"avg({rating})"),
+    )
+    rosters = aggregate(usable, ["batch_id"], total_students_enrolled="count(DISTINCT student_id)")
+    return rosters.join(ratings, "batch_id", "left")
 
-def batch_table(
-    usable: DataFrame,
-    sessions: DataFrame,
-    window: tuple[date, date],
-    rules: AttendanceRules = DEFAULT_RULES,
-) -> DataFrame:
+
+def batch_table(sessions: DataFrame, rosters: DataFrame, window: tuple[date, date]) -> DataFrame:
     """The Bronze batch rows of a window, from sessions that carry :data:`BATCH_LABELS`.
 
     The percentage and the first class look at all sessions, future ones too. Every other figure
@@ -162,10 +166,8 @@ def batch_table(
         highest_class_attendance=f"max({present})",
         lowest_class_attendance=f"min({present})",
     )
-    rosters = aggregate(usable, ["batch_id"], total_students_enrolled="count(DISTINCT student_id)")
-    batches = from_sessions.join(rosters, "batch_id")
     return project(
-        batches.join(_average_ratings(usable, rules), "batch_id", "left"),
+        from_sessions.join(rosters, "batch_id"),
         "CAST(batch_id AS STRING)",
         "* EXCEPT (batch_id, mean_present)",
         summary_window_start=literal(window[0]),

@@ -181,3 +181,13 @@ def rejected_growth(runs: DataFrame) -> DataFrame:
         rejected_share="try_divide(rows_rejected, rows_read)",
         rejected_to_date="try_sum(rows_rejected) OVER (PARTITION BY pipeline_name ORDER BY run_day)",
     )
+
+
+def abandoned_runs(runs: DataFrame) -> DataFrame:
+    """Runs that never ended although a later run of their job has, so their process is gone."""
+    ended = runs.where(is_in("status", ENDED_STATUSES))
+    newest = aggregate(ended, ["pipeline_name"], last_ended_run_started_at="max(started_at)")
+    unfinished = runs.where(is_in("status", OPEN_STATUSES))
+    candidates = unfinished.select("run_id", "pipeline_name", "status", "started_at").distinct()
+    overtaken = attach(candidates, newest, ["pipeline_name"], "inner")
+    return overtaken.where("started_at < last_ended_run_started_at")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from cohortlake.functions.payloads import parse_json, payload_hash, sha256
 from cohortlake.operators.frames import aggregate, project
 
 _STORE, _ID = "legacy_source_database", "legacy_source_id"
@@ -22,3 +23,14 @@ def store_summaries(legacy: DataFrame, copied: DataFrame) -> DataFrame:
     written = aggregate(project(copied, source_database=_STORE), ["source_database"], n="count(*)")
     both = read.join(written, "source_database", "left")
     return project(both, "* EXCEPT (n)", rows_written="coalesce(n, 0)")
+
+
+def changed_since_copy(legacy: DataFrame, log: DataFrame) -> DataFrame:
+    """The copied events whose payload in their legacy store is no longer the one in the log.
+
+    Payloads that are JSON are compared by content, and others as text.
+    """
+    content = f"coalesce({payload_hash(parse_json('raw_payload'))}, {sha256('raw_payload')})"
+    copies = project(log.dropna(subset=[_STORE, _ID]), _STORE, _ID, stored_sha256=content)
+    originals = project(legacy, **{_STORE: "source_database", _ID: "legacy_id"}, legacy_sha256=content)
+    return copies.distinct().join(originals, [_STORE, _ID]).where("NOT stored_sha256 <=> legacy_sha256")

@@ -1,7 +1,8 @@
 """The course catalogue merged with the batch listings.
 
 A bundle is a course and has batches, its cohorts. There are two builds of the same shape: one
-drops test entries by name, the other drops Archived batches and a deny-list of ids.
+drops test entries by name, the other drops Archived batches and a deny-list of ids. Both read the
+listed batches more than once, so callers checkpoint those first.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from cohortlake.functions.payloads import field, payload_hash, text_fields
 from cohortlake.functions.sql import case, first_label, is_in, struct, translate
 from cohortlake.functions.text import trim
 from cohortlake.functions.times import epoch_date
-from cohortlake.operators.frames import aggregate, checkpoint, project, union_all
+from cohortlake.operators.frames import aggregate, project, union_all
 from cohortlake.operators.joins import attach
 from cohortlake.operators.keyed import last_per_key
 from cohortlake.operators.running import with_previous, with_row_number
@@ -137,7 +138,7 @@ def _merge(batches: DataFrame, courses: DataFrame) -> DataFrame:
     A bundle's total and latest batch are aggregated and joined back, not windowed, because one
     bundle may own a large share of the batches.
     """
-    batches = checkpoint(project(batches, "*", place=struct(_LISTING_ORDER)))
+    batches = project(batches, "*", place=struct(_LISTING_ORDER))
     recency = struct(["coalesce(start_epoch, 0)", number("batch_id"), "place"])
     totals = aggregate(
         batches.where("bundle_id IS NOT NULL"),
@@ -145,7 +146,7 @@ def _merge(batches: DataFrame, courses: DataFrame) -> DataFrame:
         bundle_enrollment_count="try_sum(batch_enrollment_count)",
         latest_place=f"max_by(place, {recency})",
     )
-    bundles = checkpoint(totals.join(courses, "bundle_id", "full"))
+    bundles = totals.join(courses, "bundle_id", "left")
     listed = project(
         attach(last_per_key(batches, _KEY, ["place"]), bundles, ["bundle_id"]),
         "*",
@@ -153,8 +154,8 @@ def _merge(batches: DataFrame, courses: DataFrame) -> DataFrame:
         is_latest_batch="bundle_id IS NULL OR place = latest_place",
     )
     unlisted = project(
-        bundles.where("latest_place IS NULL"),
-        "* EXCEPT (bundle_enrollment_count)",
+        courses.join(totals, "bundle_id", "left_anti"),
+        "*",
         bundle_enrollment_count="0L",
         bundle_name="course_name",
         has_batch="false",

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from cohortlake.functions.keys import fingerprint
 from cohortlake.functions.sql import first_label, is_in, literal
 from cohortlake.functions.text import trim
 from cohortlake.functions.times import parse_date
@@ -64,8 +65,10 @@ def _flaws(marks: DataFrame, rules: AttendanceRules) -> dict[str, str]:
         "missing_key": f"batch_id IS NULL OR student_id IS NULL OR {_session_column(marks)} IS NULL",
     }
     if "student_batch_status" in marks.columns:
-        is_active = is_in(trim("student_batch_status"), rules.active_statuses)
-        flaws["inactive_student"] = f"NOT {is_active}"
+        # Most statuses match as they are, which spares them the trim.
+        spellings = ("student_batch_status", trim("student_batch_status"))
+        is_active = " OR ".join(is_in(status, rules.active_statuses) for status in spellings)
+        flaws["inactive_student"] = f"NOT ({is_active})"
     return flaws
 
 
@@ -94,10 +97,15 @@ def with_parsed_date(marks: DataFrame) -> DataFrame:
     return project(marks, "* EXCEPT (class_date)", class_date=CLASS_DAY)
 
 
-def distinct_marks(marks: DataFrame) -> DataFrame:
-    """One row per distinct content, with the ``mark_seq`` of its first copy."""
-    content = [name for name in marks.columns if name not in _LANDING_COLUMNS]
-    return aggregate(with_parsed_date(marks), content, mark_seq="min(mark_seq)")
+def distinct_marks(marks: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each distinct mark, with the ``mark_seq`` of its first copy.
+
+    Marks are compared by fingerprint, so names and long remarks are not shuffled.
+    """
+    left, right = fingerprint(name for name in marks.columns if name not in _LANDING_COLUMNS)
+    printed = project(with_parsed_date(marks), "mark_seq", *columns, _left=left, _right=right)
+    firsts = aggregate(printed, ["_left", "_right", *columns], mark_seq="min(mark_seq)")
+    return firsts.drop("_left", "_right")
 
 
 def judge_marks(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> DataFrame:
@@ -117,12 +125,17 @@ def judge_marks(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> Dat
 def mark_conflicts(marks: DataFrame) -> DataFrame:
     """Students, active or not, who have several different marks in one session."""
     flaws = _flaws(marks.drop("student_batch_status"), DEFAULT_RULES)
-    return aggregate(
-        distinct_marks(marks.where(_has_none(flaws))),
-        ["student_id", _session_column(marks)],
-        mark_count="count(*)",
-        statuses="sort_array(collect_set(attendance_status))",
-    ).where("mark_count > 1")
+    pair = ["student_id", _session_column(marks)]
+    per_status = aggregate(
+        distinct_marks(marks.where(_has_none(flaws)), *pair, "attendance_status"),
+        [*pair, "attendance_status"],
+        marks="count(*)",
+    )
+    # The window holds one row per status, and spares the many sound pairs the building of a list.
+    total = f"sum(marks) OVER (PARTITION BY {', '.join(pair)})"
+    conflicting = project(per_status, "*", mark_count=total).where("mark_count > 1")
+    statuses = "sort_array(collect_list(attendance_status))"
+    return aggregate(conflicting, [*pair, "mark_count"], statuses=statuses)
 
 
 def code_guard(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> DataFrame:
@@ -130,7 +143,7 @@ def code_guard(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> Data
 
     If the platform renamed its codes, every session would otherwise silently score zero.
     """
-    kept = distinct_marks(usable_marks(marks, rules))
+    kept = distinct_marks(usable_marks(marks, rules), "attendance_status")
     tallies = aggregate(kept, ["attendance_status"], kept="count(*)").unionByName(
         aggregate(marks, [], read="count(*)"), allowMissingColumns=True
     )

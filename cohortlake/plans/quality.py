@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.sql import first_label, literal
 from cohortlake.operators.frames import aggregate, project, union_all
+from cohortlake.warehouse.table import TableSpec
 
 
 def _dangling(relation: str, references: DataFrame, targets: DataFrame) -> DataFrame:
@@ -58,3 +59,20 @@ def attendance_crosscheck(session_attendance: DataFrame, class_sessions: DataFra
         present_gap="CAST(totals_present AS BIGINT) - marks_present",
         verdict=first_label(verdicts, otherwise="differ"),
     )
+
+
+def table_integrity(rows: DataFrame, spec: TableSpec, runs: DataFrame) -> DataFrame:
+    """One row with a stored table's size, its repeated keys and its rows from unknown runs."""
+    copies = aggregate(rows, spec.key, copies="count(*)")
+    tallies = [project(copies, stored="copies", repeated="if(copies > 1, 1, 0)", orphaned="0L")]
+    if "pipeline_run_id" in spec.types:
+        orphans = _dangling(spec.name, rows.select("pipeline_run_id"), runs.select("run_id"))
+        tallies.append(project(orphans, orphaned="row_count"))
+    totals = aggregate(
+        union_all(tallies),
+        [],
+        table_rows="coalesce(sum(stored), 0)",
+        repeated_keys="coalesce(sum(repeated), 0)",
+        rows_of_unknown_runs="coalesce(sum(orphaned), 0)",
+    )
+    return project(totals, f"{literal(spec.name)} AS table_name", "*")

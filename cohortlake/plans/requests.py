@@ -11,12 +11,11 @@ from cohortlake.functions.times import (
     ist_midnight_epoch,
     parse_date,
 )
-from cohortlake.operators.frames import aggregate, evaluate_once, project, union_all
+from cohortlake.operators.frames import evaluate_once, project, union_all
 from cohortlake.plans.classes import batch_parents, class_parents, still_pending
 from cohortlake.plans.roster import eligible_students
 from cohortlake.sources.listings import Listings
 from cohortlake.sources.resources import CLASSES, COURSE_ENROLLMENTS, SESSIONS
-from cohortlake.sources.responses import pages_of
 
 DEFAULT_CHUNK_DAYS = 30
 DEFAULT_LOOKBACK_DAYS = 1
@@ -109,7 +108,7 @@ def pending_requests(
     """The batches, classes and students still to fetch, and how often each was tried so far.
 
     A class without sessions stores nothing and so stays pending. ``listings`` has to cover the
-    course enrollments.
+    classes, the sessions and the course enrollments.
     """
     answered = listings.verdicts().where(
         f"resource = {literal(COURSE_ENROLLMENTS.name)} AND status = 'complete'"
@@ -124,6 +123,5 @@ def pending_requests(
         for resource, keys in pending.items()
     )
     listing = ["resource", "request_key"]
-    attempts = aggregate(pages_of(listings.pages, *pending), listing, responses="count(*)")
-    tried = requests.join(attempts, listing, "left")
+    tried = requests.join(listings.attempts(), listing, "left")
     return project(tried, *listing, responses="coalesce(responses, 0)")

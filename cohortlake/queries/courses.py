@@ -16,7 +16,8 @@ from cohortlake.warehouse import catalog
 
 def flatten_batch_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paged batch listings as one row per course and batch."""
-    return Unstored(Landing(spark, data_dir), BATCHES).listed_batches.drop("received_at")
+    listings = Unstored(Landing(spark, data_dir), BATCHES).listings
+    return catalogue.listed_batches(listings).drop("received_at")
 
 
 def collect_course_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import events
 from cohortlake.operators.frames import checkpoint, project, union_all
-from cohortlake.plans import admission, deliveries, retries, traffic
+from cohortlake.plans import admission, backfill, deliveries, retries, traffic
 from cohortlake.queries.scratch import new_context, table_after
 from cohortlake.settings import AuthMode, WebhookSettings, secret_from_environment
 from cohortlake.sources.landing import Landing
@@ -74,6 +74,12 @@ def backfill_legacy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(project(rows, *columns.split(), is_new=flag) for flag, rows in parts.items())
 
 
+def legacy_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copied events that have changed in their legacy store, which a backfill never notices."""
+    landing = Landing(spark, data_dir)
+    return backfill.changed_since_copy(landing.read("legacy_events"), landing.read("webhook_events"))
+
+
 def replay_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one replay pass makes of each pending or abandoned queue file."""
     return table_after(spark, data_dir, events.replay_retry_queue, catalog.QUEUE_STATES)

@@ -181,3 +181,16 @@ OLDEST_PENDING = f"""
     SELECT file_name, row_number() OVER (ORDER BY file_name)::INT AS position,
         octet_length(content) AS size_bytes, {utc("modified_at")} AS modified_at
     FROM retry_queue WHERE state = 'pending' QUALIFY position <= 100"""
+
+
+def _content_hash(payload: str) -> str:
+    return f"sha256(coalesce({parsed(payload)}::VARCHAR, {payload}))"
+
+
+LEGACY_PAYLOAD_CHANGES = f"""
+    SELECT DISTINCT legacy_source_database, legacy_source_id,
+        {_content_hash("stored.raw_payload")} AS stored_sha256,
+        {_content_hash("legacy.raw_payload")} AS legacy_sha256
+    FROM webhook_events stored JOIN legacy_events legacy
+        ON source_database = legacy_source_database AND legacy_id = legacy_source_id
+    WHERE stored_sha256 IS DISTINCT FROM legacy_sha256"""

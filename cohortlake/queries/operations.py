@@ -38,6 +38,11 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.recent_runs(_runs(spark, data_dir))
 
 
+def abandoned_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that are still open although a later run of their job has ended."""
+    return audit.abandoned_runs(_runs(spark, data_dir))
+
+
 def stale_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current checkpoint of each job and partition, oldest first, to find stalled ones."""
     return audit.current_checkpoints(_events(spark, data_dir))

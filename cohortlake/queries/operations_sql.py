@@ -86,3 +86,10 @@ REJECTED_GROWTH = f"""
               sum(if(rows_read > 0, rows_read, 0))::BIGINT AS rows_read,
               sum(if(rows_rejected > 0, rows_rejected, 0))::BIGINT AS rows_rejected
           FROM ({_RUNS}) GROUP BY 1, 2)"""
+
+ABANDONED_RUNS = f"""
+    SELECT run_id, pipeline_name, status, started_at,
+        max(started_at) FILTER (status IN ('SUCCESS', 'FAILED', 'CANCELLED'))
+            OVER (PARTITION BY pipeline_name) AS last_ended_run_started_at
+    FROM ({_RUNS})
+    QUALIFY status IN ('SCHEDULED', 'RUNNING') AND started_at < last_ended_run_started_at"""

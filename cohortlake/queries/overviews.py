@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.operators.frames import checkpoint
 from cohortlake.plans import overviews, quality, silver
 from cohortlake.queries.scratch import Unstored
+from cohortlake.session import meanwhile
 from cohortlake.sources.landing import Landing
 from cohortlake.sources.resources import (
     BATCHES,
@@ -21,31 +22,34 @@ from cohortlake.sources.resources import (
 def check_silver_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in Silver tables that point to no student, course, batch or class."""
     tables = Unstored(Landing(spark, data_dir), *(each for each in RESOURCES if each != SESSIONS))
+    with meanwhile(spark, lambda: tables.silver_session_attendance) as sessions:
+        enrollments = checkpoint(tables.silver_enrollments.select("user_id", "bundle_id"))
+        class_lookup = silver.class_lookup(tables.bronze_class_lookup)
     return quality.dangling_references(
-        checkpoint(tables.silver_enrollments.select("user_id", "bundle_id")),
+        enrollments,
         silver.students(tables.bronze_students),
         silver.courses(tables.bronze_course_batch_merge),
         tables.silver_course_enrollments,
-        silver.class_lookup(tables.bronze_class_lookup),
-        tables.silver_session_attendance,
+        class_lookup,
+        sessions.result(),
     )
 
 
 def attendance_source_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two attendance sources compared session by session, without merging them."""
     tables = Unstored(Landing(spark, data_dir), CATALOGUE, BATCHES, CLASSES, SESSIONS)
-    totals = silver.class_sessions(tables.bronze_class_sessions)
-    return quality.attendance_crosscheck(tables.silver_session_attendance, totals)
+    with meanwhile(spark, lambda: tables.silver_session_attendance) as counted:
+        totals = silver.class_sessions(tables.bronze_class_sessions)
+    return quality.attendance_crosscheck(counted.result(), totals)
 
 
 def bundle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches, enrollments, purchases and attendance side by side for each course."""
     tables = Unstored(Landing(spark, data_dir), CATALOGUE, BATCHES, ENROLLMENT_REPORTS)
-    return overviews.bundle_scorecard(
-        silver.courses(tables.bronze_course_batch_merge),
-        tables.silver_enrollments,
-        tables.silver_batch_attendance,
-    )
+    with meanwhile(spark, lambda: tables.silver_batch_attendance) as attendance:
+        courses = silver.courses(tables.bronze_course_batch_merge)
+        enrollments = tables.silver_enrollments
+    return overviews.bundle_scorecard(courses, enrollments, attendance.result())
 
 
 def student_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import responses
-from cohortlake.plans import raw, requests
+from cohortlake.plans import api_health, raw, requests
 from cohortlake.queries.scratch import Unstored, table_after
 from cohortlake.sources.landing import Landing
 from cohortlake.sources.resources import BATCHES, ENROLLMENT_REPORTS, RESOURCES
@@ -17,9 +17,20 @@ def classify_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_after(spark, data_dir, responses.triage_responses, catalog.RESPONSE_VERDICTS)
 
 
+def api_request_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests per resource worked at once, worked on a retry or never worked."""
+    return api_health.request_reliability(Landing(spark, data_dir).read("api_pages"))
+
+
+def api_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each resource sends, as which JSON kinds, and since when."""
+    return api_health.field_inventory(Landing(spark, data_dir).read("api_pages"))
+
+
 def check_listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each paged listing is complete, or has a gap or a malformed page."""
-    return Unstored(Landing(spark, data_dir), *RESOURCES).listings.verdicts()
+    listings = Unstored(Landing(spark, data_dir), *RESOURCES).listings
+    return listings.verdicts().join(listings.attempts(), ["resource", "request_key"])
 
 
 def collect_raw_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

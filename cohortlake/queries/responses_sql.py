@@ -39,6 +39,25 @@ RESPONSE_VERDICTS = f"""
             ELSE ['ok'] END AS judged
           FROM (SELECT *, {parsed("body")} AS doc FROM api_pages))"""
 
+REQUEST_RELIABILITY = f"""
+    SELECT resource, count(*) AS requests, sum(len(verdicts))::BIGINT AS attempts,
+        count(*) FILTER (verdicts[1] = 'ok') AS answered_at_once,
+        count(*) FILTER (list_position(verdicts, 'ok') > 1) AS answered_on_retry,
+        count(*) FILTER ('ok' NOT IN verdicts AND verdicts[-1] = 'retriable') AS worth_retrying,
+        count(*) FILTER ('ok' NOT IN verdicts AND verdicts[-1] = 'fatal') AS given_up
+    FROM (SELECT resource, list(verdict ORDER BY response_id) AS verdicts
+          FROM ({RESPONSE_VERDICTS}) JOIN api_pages USING (response_id, resource)
+          GROUP BY resource, request_key, page)
+    GROUP BY resource"""
+
+FIELD_INVENTORY = f"""
+    SELECT resource, member.key AS field_name,
+        CASE WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN member.type = 'VARCHAR' THEN 'string' ELSE lower(member.type) END AS json_kind,
+        count(*) AS record_count, min(received_at) AS first_seen_at,
+        max(received_at) AS last_seen_at
+    FROM ({objects(ok_responses(ALL_RESOURCES))}), json_each(record) AS member GROUP BY 1, 2, 3"""
+
 LISTING_VERDICTS = statement(
     """
     SELECT resource, request_key, status, stop_page,

@@ -76,7 +76,7 @@ class Unstored:
     @cached_property
     def listed_batches(self) -> DataFrame:
         """The input of both catalogue builds."""
-        return catalogue.listed_batches(self.listings)
+        return checkpoint(catalogue.listed_batches(self.listings))
 
     @cached_property
     def bronze_course_catalogue(self) -> DataFrame:
@@ -129,8 +129,8 @@ class Unstored:
     def silver_batch_attendance(self) -> DataFrame:
         """The batch summaries counted from marks."""
         sessions = self.sessions(*attendance.BATCH_LABELS)
-        batches = attendance.batch_table(self.usable_marks, sessions, SNAPSHOT.window)
-        return silver.batch_attendance(batches)
+        rosters = attendance.batch_rosters(self.usable_marks)
+        return silver.batch_attendance(attendance.batch_table(sessions, rosters, SNAPSHOT.window))
 
     @cached_property
     def silver_course_enrollments(self) -> DataFrame:

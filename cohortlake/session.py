@@ -2,7 +2,11 @@
 
 import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from cohortlake.errors import ConfigurationError
@@ -14,6 +18,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One application compiles many wide plans, and all its sessions run the same code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,3 +47,15 @@ def shared_folder(spark: SparkSession) -> str:
             raise ConfigurationError("set spark.checkpoint.dir to a folder all executors share")
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="cohortlake-"))
         return context.getCheckpointDir()
+
+
+@contextmanager
+def meanwhile[T](spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run an independent Spark action while the block runs; leaving the block waits for it.
+
+    Executors then do not idle while one of the two plans or waits for its last task.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(action))
+        yield future
+        future.result()

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.payloads import field
 from cohortlake.functions.sql import first_label, literal
-from cohortlake.operators.frames import aggregate, checkpoint, evaluate_once, measured_checkpoint
-from cohortlake.operators.frames import project
+from cohortlake.operators.frames import aggregate, evaluate_once, measured_checkpoint, project
 from cohortlake.operators.joins import attach
 from cohortlake.sources.resources import STUDENTS, Resource
 from cohortlake.sources.responses import HAS_SUCCESS_CODE, pages_of, parse_responses, per_resource
@@ -70,12 +69,12 @@ class Listings:
 
     def verdicts(self) -> DataFrame:
         """One row per listing: how and where its walk stopped, and what it holds."""
-        return aggregate(
-            self.walk,
-            [*_LISTING, "status", "stop_page"],
-            record_count="sum(if(is_walked, record_count, 0))",
-            responses="sum(responses)",
-        )
+        walked = "sum(if(is_walked, record_count, 0))"
+        return aggregate(self.walk, [*_LISTING, "status", "stop_page"], record_count=walked)
+
+    def attempts(self) -> DataFrame:
+        """The number of ``responses`` of each listing, failed ones and pages past the end too."""
+        return aggregate(pages_of(self.pages, *self.record_counts), _LISTING, responses="count(*)")
 
     def incomplete(self) -> DataFrame:
         """One row per listing that is not complete, with the response that stopped it, if any."""
@@ -99,7 +98,6 @@ def walk_listings(
         walk,
         *_LISTING,
         "page",
-        "responses",
         "status",
         "stop_page",
         "answer.response_id",
@@ -157,9 +155,7 @@ _STOP = first_label(
 
 def _walk_first_pages(answers: DataFrame) -> DataFrame:
     """Listings of a single page stop on page 1 either way."""
-    first = aggregate(
-        answers, _LISTING, answer="max(if(page = 1, answer, NULL))", responses="count(*)"
-    )
+    first = aggregate(answers, _LISTING, answer="max(if(page = 1, answer, NULL))")
     return project(first, "*", page="1", stop_page="1", status=_STOP)
 
 
@@ -167,13 +163,10 @@ def _walk_pages(answers: DataFrame) -> DataFrame:
     """Each response also names page 1 and the page after its own, so a gap gets a row too."""
     named = "array(1, greatest(page, 1), greatest(try_add(page, 1), 1))"
     slots = project(answers, "*", slot=f"explode(array_distinct({named}))")
+    # Both sides of the join read this one shuffle, so the bodies are parsed once.
     numbered = aggregate(
-        slots,
-        [*_LISTING, "slot"],
-        answer="max(if(slot = page, answer, NULL))",
-        responses="count_if(slot = greatest(page, 1))",
-    )
-    numbered = checkpoint(numbered.withColumnRenamed("slot", "page"))
+        slots, [*_LISTING, "slot"], answer="max(if(slot = page, answer, NULL))"
+    ).withColumnRenamed("slot", "page")
     stops = aggregate(
         numbered.where(f"{_STOP} IS NOT NULL"),
         _LISTING,

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from cohortlake.functions.payloads import as_text, equals_number, field, is_object, is_unset
-from cohortlake.functions.payloads import parse_json
+from cohortlake.functions.payloads import (
+    as_text,
+    equals_number,
+    field,
+    is_object,
+    is_unset,
+    parse_json,
+)
 from cohortlake.functions.sql import case, first_label, is_in, literal
 from cohortlake.functions.text import trim
 from cohortlake.operators.frames import evaluate_once, project
