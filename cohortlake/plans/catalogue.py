@@ -60,6 +60,7 @@ CATALOGUE_FIELDS = {
 }
 
 _KEY = ["batch_id", "bundle_id"]
+_IS_MATCH = "catalogued_at IS NOT NULL"
 _LISTING_ORDER = ("response_id", "record_position", "batch_position")
 _BATCH_FIELDS = text_fields(
     "class_id class_name start_date end_date tutor_name tutor_id admitted_students".split()
@@ -122,7 +123,7 @@ def build_by_name(batches: DataFrame, courses: DataFrame) -> DataFrame:
     """
     real = batches.where(f"NOT contains(lower(batch_name), '{TEST_BATCH_PHRASE}')")
     has_test_word = f"lower(bundle_name) RLIKE '{'|'.join(TEST_COURSE_WORDS)}'"
-    return _merge(real, courses).where(f"is_catalogue_match OR NOT {has_test_word}")
+    return _merge(real, courses, keep=f"{_IS_MATCH} OR NOT {has_test_word}")
 
 
 def build_by_id(batches: DataFrame, courses: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -132,11 +133,12 @@ def build_by_id(batches: DataFrame, courses: DataFrame, excluded: DataFrame) ->
     return _merge(allowed.drop("id"), courses)
 
 
-def _merge(batches: DataFrame, courses: DataFrame) -> DataFrame:
+def _merge(batches: DataFrame, courses: DataFrame, keep: str = "true") -> DataFrame:
     """One row per batch and bundle, plus one per catalogue course that has no batch.
 
     A bundle's total and latest batch are aggregated and joined back, not windowed, because one
-    bundle may own a large share of the batches.
+    bundle may own a large share of the batches. Both still reflect the rows that fail ``keep``
+    and the repeats of a batch, of which the last wins.
     """
     batches = project(batches, "*", place=struct(_LISTING_ORDER))
     recency = struct(["coalesce(start_epoch, 0)", number("batch_id"), "place"])
@@ -148,7 +150,7 @@ def _merge(batches: DataFrame, courses: DataFrame) -> DataFrame:
     )
     bundles = totals.join(courses, "bundle_id", "left")
     listed = project(
-        attach(last_per_key(batches, _KEY, ["place"]), bundles, ["bundle_id"]),
+        last_per_key(attach(batches, bundles, ["bundle_id"]).where(keep), _KEY, ["place"]),
         "*",
         has_batch="true",
         is_latest_batch="bundle_id IS NULL OR place = latest_place",
@@ -171,7 +173,7 @@ def _merge(batches: DataFrame, courses: DataFrame) -> DataFrame:
     return project(
         union_all([listed, unlisted]),
         f"* EXCEPT ({', '.join(_LISTING_ORDER)}, place, latest_place, start_epoch, catalogued_at)",
-        is_catalogue_match="catalogued_at IS NOT NULL",
+        is_catalogue_match=_IS_MATCH,
         catalogue_status="catalogue_raw_status",
         final_status=case(final_status, otherwise="''"),
     )

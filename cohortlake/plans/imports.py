@@ -75,7 +75,7 @@ def judge_files(described: DataFrame, records: DataFrame, loaded_before: DataFra
         narrowest=f"min(if({is_data} AND NOT is_sheet, width, NULL))",
     )
     files = described.drop("content").join(shapes, "file_id", "left").join(headers, "file_id", "left")
-    spellings = "array_distinct(transform(headers, header -> lower(upper(header))))"
+    spellings = "array_distinct(transform(headers, header -> upper(header)))"
     rules = {
         "unreadable": "is_unreadable",
         "missing_sheet": "lacks_sheet",

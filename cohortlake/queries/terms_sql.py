@@ -195,7 +195,7 @@ def listing_walk(resources: str) -> dict[str, str]:
         "last_ok": f"""
             SELECT *, len(list_filter(elements, lambda e: json_type(e) = 'OBJECT')) AS found,
                 {HAS_CODE_200} AS has_code
-            FROM ({ok_responses(resources)})
+            FROM ({ok_responses(resources)}) WHERE page >= 1
             {top("resource, request_key, page", "response_id DESC")}""",
         "judged": f"""
             SELECT *,

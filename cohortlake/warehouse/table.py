@@ -103,7 +103,7 @@ class Table:
 
     def written(self, label: str) -> DataFrame | None:
         """The rows written under a label, if that write finished."""
-        attempts = (name for name in self._folder.names() if name.endswith(f".{label}"))
+        attempts = (name for name in self._attempts() if name.endswith(f".{label}"))
         return next((self._scan(name) for name in attempts if self._is_finished(name)), None)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
@@ -143,7 +143,7 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders before the newest snapshot, which a retention policy may remove."""
         live = self._live_writes()
-        older = [name for name in self._folder.names() if live and name < live[0]]
+        older = [name for name in self._attempts() if live and name < live[0]]
         return [f"{self._folder.path}/{name}" for name in older]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> int:
@@ -155,16 +155,20 @@ class Table:
             for name, column_type in self.spec.types.items()
         }
         counted, observation = observed(project(rows, **columns), rows="count(*)")
-        number = max((int(name.split(".")[0]) for name in self._folder.names()), default=0) + 1
+        number = max((int(name.split(".")[0]) for name in self._attempts()), default=0) + 1
         name = ".".join(filter(None, (f"{number:010}", kind, uuid.uuid4().hex[:8], label)))
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder.path}/{name}")
         return observation.get["rows"]
 
+    def _attempts(self) -> list[str]:
+        """The folders of all writes, finished or not, oldest first."""
+        return [name for name in self._folder.names() if name.partition(".")[0].isdigit()]
+
     def _live_writes(self) -> list[str]:
         """The finished writes from the newest snapshot on, oldest first."""
         live = []
-        for name in filter(self._is_finished, reversed(self._folder.names())):
+        for name in filter(self._is_finished, reversed(self._attempts())):
             live.insert(0, name)
             if name.split(".")[1] == _SNAPSHOT:
                 break
