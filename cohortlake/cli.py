@@ -46,8 +46,7 @@ def _run(context: Context, args: argparse.Namespace) -> list[Run]:
 
 def _import(context: Context, args: argparse.Namespace) -> list[Run]:
     """Load CSV, TSV and XLSX files into Bronze."""
-    spark = context.warehouse.spark
-    files = read_uploads(spark, args.paths, args.source, args.sheet, args.required_column)
+    files = read_uploads(context.spark, args.paths, args.source, args.sheet, args.required_column)
     with context.warehouse.ledger.run(import_files.name, context.settings.run_type) as run:
         import_uploads(context, run, files)
     return [run]
@@ -138,6 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
+    rate_limit = SlidingLimit(args.rate_limit, args.rate_seconds) if args.rate_limit else None
     return Settings(
         as_of=args.as_of,
         window_start=args.start,
@@ -151,7 +151,7 @@ def _settings(args: argparse.Namespace) -> Settings:
             zero_rating_is_missing=not args.count_zero_ratings,
         ),
         webhook=WebhookSettings(
-            rate_limit=SlidingLimit(args.rate_limit, args.rate_seconds) if args.rate_limit else None,
+            rate_limit=rate_limit,
             auth=args.auth,
             secret=secret_from_environment(args.auth),
             max_body_bytes=args.max_body_bytes,

@@ -14,9 +14,7 @@ from cohortlake.warehouse.table import TableSpec
 
 def _quarantine(context: Context, run: Run, rejected: DataFrame) -> None:
     payload = "to_json(struct(* EXCEPT (reason_code)))"
-    context.warehouse.quarantine(
-        run, rejected, reference="mark_seq", reason="reason_code", payload=payload
-    )
+    context.warehouse.quarantine(run, rejected, "mark_seq", "reason_code", payload)
 
 
 def _require_present_code(usable: DataFrame, rules: marks.AttendanceRules) -> None:
@@ -27,28 +25,33 @@ def _require_present_code(usable: DataFrame, rules: marks.AttendanceRules) -> No
         raise MissingPresentCode(f"no mark is {rules.present!r}; the usual codes are {usual}")
 
 
+def _store_summaries(context: Context, run: Run, usable: DataFrame) -> int:
+    spark, settings, rules = context.spark, context.settings, context.settings.attendance
+    with meanwhile(spark, checkpoint, attendance.batch_rosters(usable, rules)) as rosters:
+        labels = attendance.BATCH_LABELS
+        sessions = attendance.numbered_sessions(usable, settings.today, rules, labels)
+
+    def store(spec: TableSpec, rows: DataFrame) -> int:
+        return context.warehouse.table(spec).upsert(run.stamp(rows))
+
+    batches = attendance.batch_table(sessions, rosters.result(), settings.window)
+    with meanwhile(spark, store, catalog.BRONZE_BATCH_ATTENDANCE, batches) as batch_count:
+        session_count = store(catalog.BRONZE_SESSION_ATTENDANCE, attendance.session_table(sessions))
+    return session_count + batch_count.result()
+
+
 def summarize_extract(context: Context, run: Run, extract: DataFrame) -> None:
     """Recompute the session and batch tables for the settings' window from an extract of marks."""
-    spark, rules, window = extract.sparkSession, context.settings.attendance, context.settings.window
-    landed = marks.in_window(extract, *window)
+    rules, (start, end) = context.settings.attendance, context.settings.window
+    landed = marks.in_window(extract, start, end)
     usable = marks.usable_marks(landed, rules)
     run.notes["fallbacks"] = marks.fallbacks(extract)
     run.rows_read = landed.count()
     if run.rows_read:
         _require_present_code(usable, rules)
-
-    def store(spec: TableSpec, rows: DataFrame) -> int:
-        return context.warehouse.table(spec).upsert(run.stamp(rows))
-
-    with meanwhile(spark, lambda: _quarantine(context, run, marks.unusable_marks(landed, rules))):
-        with meanwhile(spark, lambda: checkpoint(attendance.batch_rosters(usable, rules))) as rosters:
-            today = context.settings.today
-            sessions = attendance.numbered_sessions(usable, today, rules, attendance.BATCH_LABELS)
-        batches = attendance.batch_table(sessions, rosters.result(), window)
-        with meanwhile(spark, lambda: store(catalog.BRONZE_BATCH_ATTENDANCE, batches)) as summaries:
-            written = store(catalog.BRONZE_SESSION_ATTENDANCE, attendance.session_table(sessions))
-    start, end = window
-    run.commit(written + summaries.result(), summary_window_start=start, summary_window_end=end)
+    with meanwhile(context.spark, _quarantine, context, run, marks.unusable_marks(landed, rules)):
+        written = _store_summaries(context, run, usable)
+    run.commit(written, summary_window_start=start, summary_window_end=end)
 
 
 @job()
@@ -71,7 +74,6 @@ def clean_marks(context: Context, run: Run) -> None:
     )
     run.rows_read = totals["rows"]
     kept = marks.with_parsed_date(judged.where("reason_code IS NULL"))
-    dropped = judged.where("reason_code IS NOT NULL")
-    with meanwhile(judged.sparkSession, lambda: _quarantine(context, run, dropped)):
+    with meanwhile(context.spark, _quarantine, context, run, judged):
         written = context.warehouse.table(catalog.CLEAN_MARKS).insert_new(run.stamp(kept))
     run.commit(written, last_mark_seq=totals["last_mark_seq"])

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 from cohortlake.settings import Settings
 from cohortlake.sources.landing import Landing
@@ -23,6 +24,11 @@ class Context:
     warehouse: Warehouse
     settings: Settings = field(default_factory=Settings)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session."""
+        return self.warehouse.spark
+
     @property
     def event_log(self) -> EventLog:
         """The warehouse's event log, on top of the landed history."""
@@ -81,6 +87,6 @@ def run_jobs(context: Context, jobs: Iterable[Job]) -> list[Run]:
 
     with ThreadPoolExecutor(max_workers=len(ordered)) as pool:
         for each in ordered:
-            target = inheritable_thread_target(context.warehouse.spark)(run_when_ready)
+            target = inheritable_thread_target(context.spark)(run_when_ready)
             started[each] = pool.submit(target, each)
     return [future.result() for future in started.values()]

@@ -23,6 +23,14 @@ from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.table import TableSpec
 
 
+def _quarantine_incomplete(context: Context, run: Run, listings: Listings) -> None:
+    if listings.incomplete_count:
+        run.fail(IncompleteListing)
+        run.notes["incomplete_listings"] = listings.incomplete_count
+        stop = "concat_ws('/', resource, request_key, stop_page)"
+        context.warehouse.quarantine(run, listings.incomplete(), stop, reason="status")
+
+
 @contextmanager
 def _listings(
     context: Context, run: Run, *wanted: Resource, requested: DataFrame | None = None
@@ -30,20 +38,7 @@ def _listings(
     """Walk some resources, and quarantine their incomplete listings while the block runs."""
     listings = walk_listings(context.landing.read("api_pages"), *wanted, requested=requested)
     run.rows_read = sum(listings.record_counts.values())
-
-    def quarantine_incomplete() -> None:
-        if listings.incomplete_count:
-            run.fail(IncompleteListing)
-            run.notes["incomplete_listings"] = listings.incomplete_count
-            context.warehouse.quarantine(
-                run,
-                listings.incomplete(),
-                reference="concat_ws('/', resource, request_key, stop_page)",
-                reason="status",
-                payload="to_json(struct(*))",
-            )
-
-    with meanwhile(context.warehouse.spark, quarantine_incomplete):
+    with meanwhile(context.spark, _quarantine_incomplete, context, run, listings):
         yield listings
 
 
@@ -120,14 +115,8 @@ def collect_enrollment_reports(context: Context, run: Run) -> None:
     """Load the enrollment log, each date chunk wholly or not at all."""
     with _listings(context, run, resources.ENROLLMENT_REPORTS) as listings:
         records = checkpoint(roster.report_records(listings))
-    quarantine_keyless = partial(
-        context.warehouse.quarantine,
-        run,
-        records.where("enrollment_id IS NULL"),
-        reference="concat_ws('/', response_id, position)",
-        reason="'missing_key'",
-        payload="to_json(struct(*))",
-    )
-    with meanwhile(context.warehouse.spark, quarantine_keyless):
+    keyless, place = records.where("enrollment_id IS NULL"), "concat_ws('/', response_id, position)"
+    quarantine = partial(context.warehouse.quarantine, run, keyless, place, reason="'missing_key'")
+    with meanwhile(context.spark, quarantine):
         rows = roster.enrollment_reports(records)
         _store(context, run, catalog.BRONZE_ENROLLMENT_REPORTS, rows, listings)

@@ -6,6 +6,7 @@ from cohortlake.errors import RefusedFile
 from cohortlake.jobs.base import Context, job
 from cohortlake.operators.frames import measured_checkpoint, project
 from cohortlake.plans import imports
+from cohortlake.session import meanwhile
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
 
@@ -57,8 +58,9 @@ def import_files(context: Context, run: Run) -> None:
 def load_enrollment_export(context: Context, run: Run) -> None:
     """Load CSV exports of the enrollment report into Bronze, newer ones replacing older rows."""
     exports, records = imports.read_exports(context.landing.read("import_files"))
-    refused = exports.where("reason IS NOT NULL")
-    context.warehouse.quarantine(run, refused, reference="file_id", reason="reason", payload="content")
-    run.rows_read = records.count()
     table = context.warehouse.table(catalog.BRONZE_ENROLLMENT_REPORTS)
-    run.commit(table.upsert(run.stamp(imports.latest_exported(records))))
+    reports = run.stamp(imports.latest_exported(records))
+    with meanwhile(context.spark, table.upsert, reports) as written:
+        context.warehouse.quarantine(run, exports, "file_id", payload="content")
+        run.rows_read = records.count()
+    run.commit(written.result())

@@ -8,7 +8,17 @@ from cohortlake.jobs.base import Context
 from cohortlake.jobs.events import retry_queue
 from cohortlake.jobs.registry import REFRESHED_TABLES
 from cohortlake.operators.frames import checkpoint, union_all
-from cohortlake.plans import audit, catalogue, overviews, quality, raw, requests, retries, roster, traffic
+from cohortlake.plans import (
+    audit,
+    catalogue,
+    overviews,
+    quality,
+    raw,
+    requests,
+    retries,
+    roster,
+    traffic,
+)
 from cohortlake.sources.listings import walk_listings
 from cohortlake.sources.resources import CLASSES, COURSE_ENROLLMENTS, SESSIONS
 from cohortlake.warehouse import catalog
@@ -30,7 +40,8 @@ def _over(plan: Callable[..., DataFrame], *inputs: TableSpec | Report) -> Report
 
     def report(context: Context) -> DataFrame:
         read = context.warehouse.read
-        return plan(*(read(each) if isinstance(each, TableSpec) else each(context) for each in inputs))
+        frames = (read(each) if isinstance(each, TableSpec) else each(context) for each in inputs)
+        return plan(*frames)
 
     return report
 

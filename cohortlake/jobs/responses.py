@@ -1,88 +1,99 @@
 """Jobs over single API responses: raw histories, triage of errors and planning of requests."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from cohortlake.errors import IncompleteListing
+from cohortlake.functions.sql import literal
 from cohortlake.jobs.base import Context, job
-from cohortlake.operators.frames import aggregate, measured_checkpoint, project
+from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project, spread
 from cohortlake.plans import raw, requests
+from cohortlake.session import meanwhile
 from cohortlake.sources.envelopes import with_record_list
-from cohortlake.sources.resources import CATALOGUE, RESOURCES
+from cohortlake.sources.resources import CATALOGUE, RESOURCES, Resource
 from cohortlake.sources.responses import classify_responses, pages_of, parse_responses
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.table import TableSpec
 
-_EXTENT = {"responses": "count(*)", "last_response_id": "max(response_id)"}
 
+@contextmanager
+def _new_pages(context: Context, run: Run, *resources: Resource) -> Iterator[DataFrame]:
+    """The responses past the job's checkpoint, which advances once the block has stored them.
 
-def _add(context: Context, run: Run, spec: TableSpec, rows: DataFrame, extent: dict) -> None:
-    run.rows_read = extent["responses"] or 0
-    written = context.warehouse.table(spec).insert_new(run.stamp(rows))
-    run.commit(written, last_response_id=extent["last_response_id"])
+    The checkpoint also holds how many responses it covers. If a file with older ids has landed
+    late, that number no longer fits and everything is read again.
+    """
+    pages = context.landing.read("api_pages")
+    pages = pages_of(pages, *resources) if resources else pages
+    is_covered = f"response_id <= {literal(run.checkpoint.get('last_response_id'))}"
+    landed, covered, last_response_id = aggregate(
+        pages, [], landed="count(*)", covered=f"count_if({is_covered})", last="max(response_id)"
+    ).first()
+    can_resume = 0 < covered == run.checkpoint.get("responses")
+    run.rows_read = landed - covered if can_resume else landed
+    yield spread(pages.where(f"NOT {is_covered}") if can_resume else pages)
+    run.commit(0, last_response_id=last_response_id, responses=landed)
+
+
+def _add(context: Context, run: Run, spec: TableSpec, rows: DataFrame) -> None:
+    run.commit(context.warehouse.table(spec).insert_new(run.stamp(rows)))
+
+
+def _report_unanswered(context: Context, run: Run) -> None:
+    responses = parse_responses(pages_of(context.landing.read("api_pages"), CATALOGUE))
+    asked = aggregate(responses, ["request_key"], is_answered="bool_or(is_ok)", attempts="count(*)")
+    unanswered, found = measured_checkpoint(asked.where("NOT is_answered"), rows="count(*)")
+    if found["rows"]:
+        run.fail(IncompleteListing)
+        run.notes["incomplete_listings"] = found["rows"]
+        context.warehouse.quarantine(run, unanswered, "request_key", reason="'no_ok_response'")
 
 
 @job()
 def collect_raw_catalogue(context: Context, run: Run) -> None:
     """Add each catalogue record that was not seen before to a schema-free history."""
-    pages = pages_of(context.landing.read("api_pages"), CATALOGUE)
-    asked, extent = measured_checkpoint(
-        aggregate(parse_responses(pages), ["request_key"], is_answered="bool_or(is_ok)", **_EXTENT),
-        responses="sum(responses)",
-        last_response_id="max(last_response_id)",
-        unanswered="count_if(NOT is_answered)",
-    )
-    if extent["unanswered"]:
-        run.fail(IncompleteListing)
-        run.notes["incomplete_listings"] = extent["unanswered"]
-        context.warehouse.quarantine(
-            run,
-            asked.where("NOT is_answered"),
-            reference="request_key",
-            reason="'no_ok_response'",
-            payload="to_json(struct(*))",
-        )
-    _add(context, run, catalog.RAW_CATALOGUE, raw.catalogue_contents(pages), extent)
+    with (
+        _new_pages(context, run, CATALOGUE) as pages,
+        meanwhile(context.spark, _report_unanswered, context, run),
+    ):
+        _add(context, run, catalog.RAW_CATALOGUE, raw.catalogue_contents(pages))
 
 
 @job()
 def append_raw_versions(context: Context, run: Run) -> None:
     """Add every API record whose content was not seen before to an immutable history."""
-    pages = pages_of(context.landing.read("api_pages"), *RESOURCES)
-    extent = aggregate(pages, [], **_EXTENT).first().asDict()
-    _add(context, run, catalog.RAW_RECORDS, raw.first_versions(raw.record_sightings(pages)), extent)
+    with _new_pages(context, run, *RESOURCES) as pages:
+        _add(context, run, catalog.RAW_RECORDS, raw.first_versions(raw.record_sightings(pages)))
 
 
 @job()
 def discover_records(context: Context, run: Run) -> None:
     """Store the records of responses whatever their envelope, and quarantine those without any."""
-    found = with_record_list(context.landing.read("api_pages"))
-    responses, extent = measured_checkpoint(
-        project(found, "response_id", "list_path", "records", body="if(records IS NULL, body, NULL)"),
-        **_EXTENT,
-    )
-    context.warehouse.quarantine(
-        run,
-        responses.where("records IS NULL"),
-        reference="response_id",
-        reason="'no_record_list'",
-        payload="body",
-    )
-    _add(context, run, catalog.DISCOVERED_RECORDS, raw.discovered_records(responses), extent)
+    with _new_pages(context, run) as pages:
+        found = checkpoint(
+            project(
+                with_record_list(pages),
+                "* EXCEPT (body)",
+                reason="if(records IS NULL, 'no_record_list', NULL)",
+                body="if(records IS NULL, body, NULL)",
+            )
+        )
+        _add(context, run, catalog.DISCOVERED_RECORDS, raw.discovered_records(found))
+        context.warehouse.quarantine(run, found, "response_id", payload="body")
 
 
 @job()
 def triage_responses(context: Context, run: Run) -> None:
     """Store whether each response is ok, retriable or fatal, and quarantine the fatal ones."""
-    classified = classify_responses(context.landing.read("api_pages"))
-    verdicts, extent = measured_checkpoint(
-        project(classified, "* EXCEPT (body)", body="if(verdict = 'fatal', body, NULL)"), **_EXTENT
-    )
-    fatal = verdicts.where("verdict = 'fatal'")
-    context.warehouse.quarantine(run, fatal, reference="response_id", reason="reason", payload="body")
-    _add(context, run, catalog.RESPONSE_VERDICTS, verdicts, extent)
+    with _new_pages(context, run) as pages:
+        kept_body = "if(verdict = 'fatal', body, NULL)"
+        verdicts = checkpoint(project(classify_responses(pages), "* EXCEPT (body)", body=kept_body))
+        _add(context, run, catalog.RESPONSE_VERDICTS, verdicts)
+        fatal = verdicts.where("verdict = 'fatal'")
+        context.warehouse.quarantine(run, fatal, "response_id", payload="body")
 
 
 def _plan(
@@ -95,13 +106,8 @@ def _plan(
     windows = context.landing.read("collection_windows")
     judged, extent = measured_checkpoint(judge(windows), rows="count(*)", last="max(window_id)")
     run.rows_read = extent["rows"]
-    context.warehouse.quarantine(
-        run,
-        judged.where("reason IS NOT NULL"),
-        reference="window_id",
-        reason="reason",
-        payload=f"to_json(struct({', '.join(windows.columns)}))",
-    )
+    request = f"to_json(struct({', '.join(windows.columns)}))"
+    context.warehouse.quarantine(run, judged, "window_id", payload=request)
     written = context.warehouse.table(spec).insert_new(run.stamp(expand(judged)))
     run.commit(written, last_window_id=extent["last"])
 
@@ -115,4 +121,5 @@ def plan_report_chunks(context: Context, run: Run) -> None:
 @job()
 def plan_attendance_days(context: Context, run: Run) -> None:
     """Turn requested attendance ranges into daily requests, and quarantine the invalid ranges."""
-    _plan(context, run, catalog.ATTENDANCE_DAYS, requests.attendance_windows, requests.attendance_days)
+    spec = catalog.ATTENDANCE_DAYS
+    _plan(context, run, spec, requests.attendance_windows, requests.attendance_days)

@@ -45,7 +45,7 @@ def evaluate_once(frame: DataFrame, /, **derived: str) -> DataFrame:
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a scan out over all cores if it has far fewer splits, ahead of costly work per row.
 
-    Compressed payloads can be hours of parsing in a few small files. A large scan is left alone.
+    Payloads compress so well that one small file can hold much parsing. A large scan is left alone.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() < cores else frame

@@ -1,12 +1,16 @@
-"""A many-to-one join whose hot keys Spark can always split."""
+"""Joins that stay balanced under a hot key, and broadcasts that are checked first."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlake.functions.sql import struct
 from cohortlake.operators.frames import project
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_ROW = 48
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a lookup on like-named keys, with null equal to null.
@@ -20,3 +24,17 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     left = project(rows, "*", _key=struct(keys))
     right = project(lookup, *values, _key=struct(keys))
     return left.join(right, "_key", how).drop("_key")
+
+
+def key_bytes(key: str) -> str:
+    """An aggregate that bounds the size of a text key column once it is broadcast."""
+    return f"coalesce(sum(octet_length({key}) + {_BYTES_PER_ROW}), 0)"
+
+
+def broadcast_if_small(keys: DataFrame, measured_bytes: int) -> DataFrame:
+    """Broadcast keys whose :func:`key_bytes` are small; larger ones are joined by a shuffle.
+
+    Adaptive execution finds out the same, but only after it has begun to shuffle the other side.
+    A small micro-batch should not do that to a whole stored table.
+    """
+    return F.broadcast(keys) if measured_bytes <= MAX_BROADCAST_BYTES else keys

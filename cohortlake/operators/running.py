@@ -18,7 +18,10 @@ from cohortlake.operators.joins import attach
 SLICE_ROWS = 500_000
 
 # How the result within a slice combines with the one carried over from earlier slices.
-_COMBINE = {"sum": "coalesce(_local, 0) + coalesce(_carried, 0)", "max": "greatest(_local, _carried)"}
+_COMBINE = {
+    "sum": "coalesce(_local, 0) + coalesce(_carried, 0)",
+    "max": "greatest(_local, _carried)",
+}
 
 
 def _over_earlier(keys: Sequence[str], order: Sequence[str]) -> str:

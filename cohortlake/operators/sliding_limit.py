@@ -57,7 +57,8 @@ class SlidingLimit:
         if not found["slots"]:
             return timed.select("request_id").where("false")
         contested = attach(timed, bursts, ["key", "slot"], "inner")
-        return contested.join(self._admitted(contested), "request_id", "left_anti").select("request_id")
+        admitted = self._admitted(contested)
+        return contested.select("request_id").join(admitted, "request_id", "left_anti")
 
     def _admitted(self, contested: DataFrame) -> DataFrame:
         """Find how many arrivals each instant admits, then which ones."""
@@ -135,4 +136,5 @@ def _walk_bursts(
             else:
                 burst_end = bisect_right(bursts, burst, row)
                 row = bisect_right(times, admitted[0] + window, row, burst_end)
-        yield pa.record_batch({"burst": bursts, "micros": times, "quota": quotas}).filter(quotas > 0)
+        decided = pa.record_batch({"burst": bursts, "micros": times, "quota": quotas})
+        yield decided.filter(quotas > 0)

@@ -40,14 +40,15 @@ def student_statuses(usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES)
     return aggregate(usable, [*SESSION, "student_id"], **flags)
 
 
-def incremental_session_counts(usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> DataFrame:
+def incremental_session_counts(
+    usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES
+) -> DataFrame:
     """The counts of each session in a form that a stream can maintain.
 
     A stream cannot chain two aggregations, but it can drop what it has already counted.
     """
-    tallies = project(
-        usable, *SESSION, "student_id", counts_as=f"explode_outer({all_labels(rules.status_tests())})"
-    )
+    ways = all_labels(rules.status_tests())
+    tallies = project(usable, *SESSION, "student_id", counts_as=f"explode_outer({ways})")
     counts = aggregate(
         tallies.dropDuplicates(),
         SESSION,
@@ -65,7 +66,8 @@ def _timetable(usable: DataFrame, as_of: date, labels: Sequence[str]) -> DataFra
         mark_seq="min(mark_seq)",
         received_at="min(received_at)",
     )
-    start = f"unix_date(class_date) * {SECONDS_PER_DAY}L + coalesce({second_of_day('start_time')}, 0)"
+    clock = f"coalesce({second_of_day('start_time')}, 0)"
+    start = f"unix_date(class_date) * {SECONDS_PER_DAY}L + {clock}"
     firsts = {
         f"first_{label}": f"min(if({label} IS NULL, NULL, struct(mark_seq, {label} AS value)))"
         for label in labels
@@ -102,10 +104,6 @@ def numbered_sessions(
     return project(numbered, "* EXCEPT (place)", session_number="CAST(place AS INT)")
 
 
-def _first_labels(labels: Sequence[str], pick: str = "{}") -> dict[str, str]:
-    return {label: f"CAST({pick.format(f'first_{label}')}.value AS STRING)" for label in labels}
-
-
 def session_table(sessions: DataFrame) -> DataFrame:
     """The Bronze session rows, from sessions that carry :data:`SESSION_LABELS`."""
     return project(
@@ -118,7 +116,7 @@ def session_table(sessions: DataFrame) -> DataFrame:
         *COUNTS.values(),
         "received_at",
         session_attendance_percentage=SESSION_PERCENTAGE,
-        **_first_labels(SESSION_LABELS),
+        **{label: f"CAST(first_{label}.value AS STRING)" for label in SESSION_LABELS},
     )
 
 
@@ -153,7 +151,7 @@ def batch_table(sessions: DataFrame, rosters: DataFrame, window: tuple[date, dat
     from_sessions = aggregate(
         sessions,
         ["batch_id"],
-        **_first_labels(BATCH_LABELS, "min({})"),
+        **{label: f"CAST(min(first_{label}).value AS STRING)" for label in BATCH_LABELS},
         received_at="min(received_at)",
         mean_present="avg(present_count)",
         first_class_date="min(class_date)",

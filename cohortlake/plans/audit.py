@@ -19,7 +19,9 @@ ENDED_STATUSES = ("SUCCESS", "FAILED", "CANCELLED")
 EVENT_STATUSES = ("INFO", "SUCCESS", "WARNING", "FAILED")
 
 _COUNTS = ("rows_read", "rows_written", "rows_rejected")
-_SUMMARY = ("pipeline_name", "run_id", "status", "started_at", "finished_at", *_COUNTS, "error_category")
+_SUMMARY = """
+    pipeline_name run_id status started_at finished_at rows_read rows_written rows_rejected
+    error_category""".split()
 _IS_COMMIT = "event_type = 'checkpoint_committed'"
 _IS_FINISH = "event_type = 'job_finished'"
 
@@ -36,7 +38,8 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 def recent_runs(runs: DataFrame, count: int = 50) -> DataFrame:
     """The newest runs of all jobs, numbered from 1."""
-    newest = project(runs, *_SUMMARY).distinct().orderBy(F.desc("started_at"), "run_id").limit(count)
+    summaries = project(runs, *_SUMMARY).distinct()
+    newest = summaries.orderBy(F.desc("started_at"), "run_id").limit(count)
     return project(newest, "*", position="row_number() OVER (ORDER BY started_at DESC, run_id)")
 
 
@@ -175,11 +178,12 @@ def rejected_growth(runs: DataFrame) -> DataFrame:
         rows_rejected="try_sum(rejected)",
     )
     # The window holds one row per day, however often a job runs.
+    to_date = "PARTITION BY pipeline_name ORDER BY run_day"
     return project(
         days,
         "*",
         rejected_share="try_divide(rows_rejected, rows_read)",
-        rejected_to_date="try_sum(rows_rejected) OVER (PARTITION BY pipeline_name ORDER BY run_day)",
+        rejected_to_date=f"try_sum(rows_rejected) OVER ({to_date})",
     )
 
 

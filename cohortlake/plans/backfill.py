@@ -6,6 +6,7 @@ from cohortlake.functions.payloads import parse_json, payload_hash, sha256
 from cohortlake.operators.frames import aggregate, project
 
 _STORE, _ID = "legacy_source_database", "legacy_source_id"
+_LOG_NAMES = {"source_database": _STORE, "legacy_id": _ID}
 
 
 def missing_events(legacy: DataFrame, log: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def missing_events(legacy: DataFrame, log: DataFrame) -> DataFrame:
 
     Only that pair is compared, so a payload that has changed since is not copied again.
     """
-    tagged = legacy.withColumnsRenamed({"source_database": _STORE, "legacy_id": _ID})
+    tagged = legacy.withColumnsRenamed(_LOG_NAMES)
     return tagged.join(log.select(_STORE, _ID).dropna().distinct(), [_STORE, _ID], "left_anti")
 
 
@@ -32,5 +33,6 @@ def changed_since_copy(legacy: DataFrame, log: DataFrame) -> DataFrame:
     """
     content = f"coalesce({payload_hash(parse_json('raw_payload'))}, {sha256('raw_payload')})"
     copies = project(log.dropna(subset=[_STORE, _ID]), _STORE, _ID, stored_sha256=content)
-    originals = project(legacy, **{_STORE: "source_database", _ID: "legacy_id"}, legacy_sha256=content)
-    return copies.distinct().join(originals, [_STORE, _ID]).where("NOT stored_sha256 <=> legacy_sha256")
+    originals = project(legacy.withColumnsRenamed(_LOG_NAMES), _STORE, _ID, legacy_sha256=content)
+    pairs = copies.distinct().join(originals, [_STORE, _ID])
+    return pairs.where("NOT stored_sha256 <=> legacy_sha256")

@@ -125,6 +125,7 @@ def linked_batch_groups(listings: Listings) -> DataFrame:
     records = listings.records(CLASSES, "associated_masterbatches VARIANT")
     entries = f"coalesce({_SHARING_LIST}, split({as_text(_SHARING)}, ','))"
     shared = project(records, "request_key", entry=f"explode_outer({entries})")
-    links = checkpoint(project(shared, node=canonical_id("request_key"), other=canonical_id("entry")))
+    ends = {"node": canonical_id("request_key"), "other": canonical_id("entry")}
+    links = checkpoint(project(shared, **ends))
     batches = project(links, node="explode(array_compact(array(node, other)))").distinct()
     return connected_components(batches, links).withColumnRenamed("node", "batch_id")

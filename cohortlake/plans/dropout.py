@@ -5,7 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from cohortlake.operators.frames import aggregate, measured_checkpoint, project
+from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
 from cohortlake.operators.joins import attach
 from cohortlake.operators.running import with_row_number
 from cohortlake.plans.attendance import SESSION
@@ -25,6 +25,7 @@ _FEATURES = {
     for status in _HISTORY
     for session in range(EARLY_SESSIONS)
 }
+_DROPOUT_SHARE = "try_divide(sum(if(dropped, weight, 0)), sum(weight))"
 
 
 def examples(
@@ -36,7 +37,8 @@ def examples(
     were neither present nor late in any of the latest ones.
     """
     held = sessions.where("is_session_conducted AND total_marked > 0")
-    ranked = with_row_number(held.select(*SESSION, "session_number"), ["batch_id"], ["session_number"], "rank")
+    held = held.select(*SESSION, "session_number")
+    ranked = with_row_number(held, ["batch_id"], ["session_number"], "rank")
     lengths = aggregate(ranked, ["batch_id"], held="count(*)").where(f"held >= {MIN_SESSIONS}")
     roles = project(
         attach(ranked, lengths, ["batch_id"], "inner"),
@@ -48,7 +50,7 @@ def examples(
     students = aggregate(
         attach(usable, roles, SESSION),
         ["batch_id", "student_id"],
-        **{status: f"bit_or(if({tests[status]}, coalesce(early_bit, 0), 0))" for status in _HISTORY},
+        **{name: f"bit_or(if({tests[name]}, coalesce(early_bit, 0), 0))" for name in _HISTORY},
         dropped=f"NOT bool_or(is_latest IS TRUE AND ({tests['present']} OR {tests['late']}))",
     )
     return project(
@@ -67,7 +69,7 @@ def learn_risk(students: DataFrame) -> str:
     """
     histories, totals = measured_checkpoint(
         aggregate(students.where("NOT is_test"), [*_HISTORY, "dropped"], weight="count(*)"),
-        share="try_divide(sum(if(dropped, weight, 0)), sum(weight))",
+        share=_DROPOUT_SHARE,
     )
     if totals["share"] in (None, 0, 1):
         return f"{0.5 if totals['share'] is None else totals['share']}D"
@@ -83,10 +85,10 @@ def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
 
     The baselines rank by fewer early presences and always predict the training dropout share.
     """
-    tallies, totals = measured_checkpoint(
-        aggregate(scored, ["is_test", "dropped", "risk", "early_present"], weight="count(*)"),
-        share="try_divide(sum(if(dropped AND NOT is_test, weight, 0)), sum(if(is_test, 0, weight)))",
+    tallies = checkpoint(
+        aggregate(scored, ["is_test", "dropped", "risk", "early_present"], weight="count(*)")
     )
+    (share,) = aggregate(tallies.where("NOT is_test"), [], share=_DROPOUT_SHARE).first()
     tested = project(
         tallies.where("is_test"),
         "weight",
@@ -95,16 +97,17 @@ def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
         fewer_presences="CAST(-early_present AS DOUBLE)",
     )
     squared_error = "try_divide(sum(weight * pow(label - {}, 2)), sum(weight))"
-    quality = aggregate(
+    errors = aggregate(
         tested,
         [],
         test_rows="coalesce(sum(weight), 0)",
         squared_error=squared_error.format("risk"),
-        baseline_squared_error=squared_error.format(f"{totals['share'] or 0.0}D"),
+        baseline_squared_error=squared_error.format(f"{share or 0.0}D"),
         has_both_outcomes="min(label) < max(label)",
-    ).first().asDict()
+    )
+    quality = errors.first().asDict()
     can_rank = quality.pop("has_both_outcomes")
+    roc = BinaryClassificationEvaluator(weightCol="weight", numBins=0)
     for name, score in (("roc_area", "risk"), ("baseline_roc_area", "fewer_presences")):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="weight", numBins=0)
-        quality[name] = evaluator.evaluate(tested) if can_rank else None
+        quality[name] = roc.setRawPredictionCol(score).evaluate(tested) if can_rank else None
     return quality

@@ -13,6 +13,7 @@ from cohortlake.plans.marks import CLASS_DAY, DEFAULT_RULES, AttendanceRules
 # 2**14 registers keep the standard error of a distinct count below 1%.
 _SKETCH_BITS = 14
 _SESSIONS_PER_STRETCH = 4_096
+_STUDENT = ["batch_id", "student_id"]
 
 
 def student_profiles(
@@ -26,58 +27,61 @@ def student_profiles(
     Only conducted sessions in which the student was marked count. One is missed if it has an
     absent mark and no present or late one.
 
-    A student's sessions are summarized in stretches of bounded length, as a string with an 'x'
-    per missed session and a '.' per other one. A streak that runs through several stretches is
-    put together from their leading and trailing runs.
+    A student's sessions are summarized in stretches of bounded length. A streak that runs through
+    several stretches is put together from their leading and trailing runs of missed sessions.
     """
     timetable = sessions.select(*SESSION, "session_number", "class_date", "is_session_conducted")
     visits = project(
         attach(student_statuses(usable, rules), timetable, SESSION, "inner"),
-        "batch_id",
-        "student_id",
+        *_STUDENT,
         "session_number",
         stretch=f"session_number div {sessions_per_stretch}",
         counts="is_session_conducted AND is_marked",
         present_on="if(is_session_conducted AND is_present, class_date, NULL)",
-        sign="if(is_absent AND NOT is_present AND NOT is_late, 'x', '.')",
+        sign="if(is_absent AND NOT is_present AND NOT is_late, 'x', ' ')",
     )
-    signs = "sort_array(collect_list(struct(session_number, sign)) FILTER (WHERE counts)).sign"
-    stretches = aggregate(
-        visits,
-        ["batch_id", "student_id", "stretch"],
-        trail=f"array_join({signs}, '')",
-        present="count(present_on)",
-        last_present="max(present_on)",
-    )
-    # Only the first and last run of a stretch can join a neighbour's.
-    ends = r"regexp_replace(trail, r'\..*\.', '.')"
     students = aggregate(
-        stretches,
-        ["batch_id", "student_id"],
-        marked_sessions="sum(length(trail))",
+        _stretches(visits),
+        _STUDENT,
+        marked_sessions="sum(marked)",
         present_sessions="sum(present)",
         last_present_date="max(last_present)",
-        longest_within=f"max(array_max({_run_lengths('trail')}))",
-        outline=f"sort_array(collect_list(struct(stretch, {_run_lengths(ends)} AS runs))).runs",
+        stretches="sort_array(collect_list(struct(stretch, head, longest, tail, is_unbroken)))",
     )
-    joined_runs = """aggregate(outline, struct(0L AS longest, 0L AS open), (so_far, runs) -> struct(
-        greatest(so_far.longest, so_far.open + runs[0]) AS longest,
-        if(size(runs) = 1, so_far.open, 0) + element_at(runs, -1) AS open))"""
+    streaks = """aggregate(stretches, struct(0L AS longest, 0L AS open), (so_far, next) -> struct(
+        greatest(so_far.longest, so_far.open + next.head, next.longest) AS longest,
+        if(next.is_unbroken, so_far.open, 0) + next.tail AS open))"""
     return project(
-        project(students, "*", streaks=joined_runs),
-        "batch_id",
-        "student_id",
+        project(students, "*", streaks=streaks),
+        *_STUDENT,
         "marked_sessions",
         "present_sessions",
         attendance_percentage=percentage("present_sessions", "marked_sessions"),
         last_present_date="last_present_date",
-        longest_absence_streak="greatest(streaks.longest, longest_within)",
+        longest_absence_streak="streaks.longest",
         current_absence_streak="streaks.open",
     )
 
 
-def _run_lengths(trail: str) -> str:
-    return rf"transform(split({trail}, r'\.'), run -> length(run))"
+def _stretches(visits: DataFrame) -> DataFrame:
+    """Spell each stretch with an 'x' per missed session and a space per other; words are runs."""
+    signs = "sort_array(collect_list(struct(session_number, sign)) FILTER (WHERE counts)).sign"
+    stretches = aggregate(
+        visits,
+        [*_STUDENT, "stretch"],
+        runs=f"transform(split(array_join({signs}, ''), ' '), run -> length(run))",
+        marked="count_if(counts)",
+        present="count(present_on)",
+        last_present="max(present_on)",
+    )
+    return project(
+        stretches,
+        "*",
+        head="runs[0]",
+        longest="array_max(runs)",
+        tail="element_at(runs, -1)",
+        is_unbroken="size(runs) = 1",
+    )
 
 
 def retention_curve(
@@ -91,11 +95,12 @@ def retention_curve(
     conducted = sessions.where("is_session_conducted")
     present = usable.where(rules.status_tests()["present"]).select(*SESSION, "student_id")
     visits = attach(present, conducted.select(*SESSION, "session_number"), SESSION, "inner")
-    last_visits = aggregate(visits, ["batch_id", "student_id"], session_number="max(session_number)")
+    last_visits = aggregate(visits, _STUDENT, session_number="max(session_number)")
     leavers = aggregate(last_visits, ["batch_id", "session_number"], leavers="count(*)")
+    with_leavers = conducted.join(leavers, ["batch_id", "session_number"], "left")
     openings = project(sessions.where("session_number = 1"), "batch_id", opening="present_count")
     curve = project(
-        attach(conducted.join(leavers, ["batch_id", "session_number"], "left"), openings, ["batch_id"]),
+        attach(with_leavers, openings, ["batch_id"]),
         "batch_id",
         "session_number",
         "class_date",

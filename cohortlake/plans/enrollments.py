@@ -45,8 +45,8 @@ def purchase_events(events: DataFrame) -> DataFrame:
     envelope = "event STRUCT<event STRING, event_ts STRING>"
     shape = f"STRUCT<{envelope}, payload STRUCT<{text_fields(fields)}>>"
     # Spares most other events the parse. Only an escape can hide the name from a text search.
-    likely = events.where(rf"contains(raw_payload, '{PURCHASE_EVENT}') OR contains(raw_payload, r'\u')")
-    bodies = evaluate_once(likely, body=parse_json("raw_payload", shape)).where(
+    may_match = rf"contains(raw_payload, '{PURCHASE_EVENT}') OR contains(raw_payload, r'\u')"
+    bodies = evaluate_once(events.where(may_match), body=parse_json("raw_payload", shape)).where(
         f"body.event.event = '{PURCHASE_EVENT}' AND body.payload.{_KEY} IS NOT NULL"
     )
     numeric = (*_AMOUNTS, *_EPOCH_DATES, "enrollment_date")

@@ -14,6 +14,8 @@ from cohortlake.warehouse.catalog import REPORT_FIELDS
 SOURCE_NAME_PATTERN = "[a-z][a-z0-9_]{1,62}"
 EXPORT_SOURCE = "enrollment_export"
 
+_IS_DATA = "number > 1 AND NOT is_blank"
+
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Add each file's fingerprint and format, and the ``early_reason`` not to open it, if any."""
@@ -59,7 +61,6 @@ def judge_files(described: DataFrame, records: DataFrame, loaded_before: DataFra
     ``loaded_before`` holds the ``import_id`` of earlier imports. Only a file that was loaded
     blocks the same bytes from the same source; a refused one may be sent again.
     """
-    is_data = "number > 1 AND NOT is_blank"
     headers = project(
         records.where("number = 1"),
         "file_id",
@@ -70,17 +71,19 @@ def judge_files(described: DataFrame, records: DataFrame, loaded_before: DataFra
         ["file_id"],
         is_unreadable="bool_or(failure = 'unreadable')",
         lacks_sheet="bool_or(failure = 'missing_sheet')",
-        data_records=f"count_if({is_data})",
-        widest=f"max(if({is_data}, width, NULL))",
-        narrowest=f"min(if({is_data} AND NOT is_sheet, width, NULL))",
+        data_records=f"count_if({_IS_DATA})",
+        widest=f"max(if({_IS_DATA}, width, NULL))",
+        narrowest=f"min(if({_IS_DATA} AND NOT is_sheet, width, NULL))",
     )
-    files = described.drop("content").join(shapes, "file_id", "left").join(headers, "file_id", "left")
+    files = described.drop("content").join(shapes, "file_id", "left")
+    files = files.join(headers, "file_id", "left")
+    has_blank = "coalesce(array_min(headers), '') = ''"
     spellings = "array_distinct(transform(headers, header -> upper(header)))"
     rules = {
         "unreadable": "is_unreadable",
         "missing_sheet": "lacks_sheet",
         "empty_file": "data_records IS NULL",
-        "bad_headers": f"coalesce(array_min(headers), '') = '' OR size({spellings}) < size(headers)",
+        "bad_headers": f"{has_blank} OR size({spellings}) < size(headers)",
         "missing_columns": "exists(required_columns, name -> NOT array_contains(headers, name))",
         "wrong_width": "widest > size(headers) OR narrowest < size(headers)",
     }
@@ -97,19 +100,13 @@ def judge_files(described: DataFrame, records: DataFrame, loaded_before: DataFra
 
 def imported_rows(judged: DataFrame, records: DataFrame) -> DataFrame:
     """The distinct rows of each accepted file as hashed JSON, under their first record number."""
-    accepted = judged.where("reason IS NULL").select("file_id", "import_id", "source_name", "headers")
-    data = attach(records.where("number > 1 AND NOT is_blank"), accepted, ["file_id"], "inner")
+    origin = ["file_id", "import_id", "source_name"]
+    accepted = judged.where("reason IS NULL").select(*origin, "headers")
+    data = attach(records.where(_IS_DATA), accepted, ["file_id"], "inner")
     cells = "slice(CAST(parse_json(cells) AS ARRAY<VARIANT>), 1, size(headers))"
-    payloads = project(
-        data,
-        "file_id",
-        "import_id",
-        "source_name",
-        "number",
-        raw_payload=canonical_json(f"to_variant_object(map_from_entries(arrays_zip(headers, {cells})))"),
-    )
-    content = ["file_id", "import_id", "source_name", "raw_payload"]
-    rows = aggregate(payloads, content, source_row_number="min(number)")
+    row = f"to_variant_object(map_from_entries(arrays_zip(headers, {cells})))"
+    payloads = project(data, *origin, "number", raw_payload=canonical_json(row))
+    rows = aggregate(payloads, [*origin, "raw_payload"], source_row_number="min(number)")
     return project(rows, "*", row_sha256=sha256("raw_payload"))
 
 
@@ -140,7 +137,8 @@ def read_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         is_unreadable="count(failure) > 0",
         places=f"max(transform({wanted}, name -> CAST(array_position(texts, name) AS INT) - 1))",
     )
-    rules = {"unreadable": "is_unreadable", "missing_columns": "coalesce(array_min(places), -1) < 0"}
+    lacks_field = "coalesce(array_min(places), -1) < 0"
+    rules = {"unreadable": "is_unreadable", "missing_columns": lacks_field}
     judged = project(exports.join(layouts, "file_id", "left"), "*", reason=first_label(rules))
     accepted = judged.where("reason IS NULL").select("file_id", "uploaded_at", "places")
     values = {name: clean(f"get(texts, places[{i}])") for i, name in enumerate(REPORT_FIELDS)}

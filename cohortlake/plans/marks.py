@@ -60,9 +60,10 @@ def _session_column(marks: DataFrame) -> str:
 
 def _flaws(marks: DataFrame, rules: AttendanceRules) -> dict[str, str]:
     """What makes a single mark unusable, in order of precedence."""
+    keys = ("batch_id", "student_id", _session_column(marks))
     flaws = {
         "bad_class_date": f"{CLASS_DAY} IS NULL",
-        "missing_key": f"batch_id IS NULL OR student_id IS NULL OR {_session_column(marks)} IS NULL",
+        "missing_key": " OR ".join(f"{key} IS NULL" for key in keys),
     }
     if "student_batch_status" in marks.columns:
         # Most statuses match as they are, which spares them the trim.

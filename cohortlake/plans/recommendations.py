@@ -18,7 +18,8 @@ _PRIOR_LINKS = 10
 def _neighbours(paths: DataFrame, offered: DataFrame) -> DataFrame:
     """For each course, the offered ones next to it, ranked by their share of its links."""
     both_ways = "array(struct(bundle_id AS a, before AS b), struct(before AS a, bundle_id AS b))"
-    steps = project(paths.where("before IS NOT NULL"), f"inline({both_ways}) AS (because_of, bundle_id)")
+    followers = paths.where("before IS NOT NULL")
+    steps = project(followers, f"inline({both_ways}) AS (because_of, bundle_id)")
     links = aggregate(steps, ["because_of", "bundle_id"], links="count(*)")
     links = attach(links, offered, ["bundle_id"], "inner")
     return with_row_number(links, ["because_of"], ["-links", "bundle_id"], "place")
@@ -33,9 +34,8 @@ def recommend(enrollments: DataFrame, courses: DataFrame, per_student: int = 5)
     No student meets a link twice, so even one who is enrolled in everything adds linear work.
     """
     day = f"coalesce(enrollment_day, {instant_date('enrollment_date')})"
-    taken = aggregate(
-        enrollments.dropna(subset=["user_id", "bundle_id"]), ["user_id", "bundle_id"], day=f"min({day})"
-    )
+    pair = ["user_id", "bundle_id"]
+    taken = aggregate(enrollments.dropna(subset=pair), pair, day=f"min({day})")
     paths = with_previous(taken, ["user_id"], ["day", "bundle_id"], "bundle_id", "before")
     offered = aggregate(courses, ["bundle_id"], course_name="min(course_name)")
     neighbours = checkpoint(_neighbours(paths, offered))
@@ -57,10 +57,10 @@ def recommend(enrollments: DataFrame, courses: DataFrame, per_student: int = 5)
     )
     scored = aggregate(
         candidates,
-        ["user_id", "bundle_id", "course_name"],
+        [*pair, "course_name"],
         score="max(score)",
         because_of="min(struct(-score, because_of)).because_of",
-    ).join(paths, ["user_id", "bundle_id"], "left_anti")
+    ).join(paths, pair, "left_anti")
     # Spark keeps only each student's leading rows in every task before it shuffles for this rank.
     rank = "row_number() OVER (PARTITION BY user_id ORDER BY score DESC, bundle_id) AS rank"
     return project(scored, "user_id", rank, "* EXCEPT (user_id)").where(f"rank <= {per_student}")

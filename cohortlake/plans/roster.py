@@ -102,7 +102,8 @@ def latest_sightings(pages: DataFrame) -> DataFrame:
         first_received_at="min_by(received_at, response_id)",
         last_received_at="max_by(received_at, response_id)",
     )
-    return project(seen, "* EXCEPT (newest)", **{name: non_empty(f"newest.{name}") for name in details})
+    newest = {name: non_empty(f"newest.{name}") for name in details}
+    return project(seen, "* EXCEPT (newest)", **newest)
 
 
 def eligible_students(roster: DataFrame) -> DataFrame:

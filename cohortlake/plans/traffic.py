@@ -67,7 +67,8 @@ def _timed(events: DataFrame) -> DataFrame:
 
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Events and late arrivals per event name and UTC hour in which they happened."""
-    members = (field("document", path, "VARIANT") for path in (".event.event", ".event", ".event_name", ".type"))
+    paths = (".event.event", ".event", ".event_name", ".type")
+    members = (field("document", path, "VARIANT") for path in paths)
     names = ", ".join(f"if({is_string(value)}, {clean(as_text(value))}, NULL)" for value in members)
     placed = project(
         _timed(events),

@@ -46,7 +46,8 @@ def attendance_window_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mark that cleaning drops, with its reason, as stored in the quarantine."""
     rejected = table_after(spark, data_dir, clean_marks, catalog.REJECTED_RECORDS)
-    ids = "mark_seq BIGINT, report_day DATE, batch_id BIGINT, student_id BIGINT, attendance_id BIGINT"
+    ids = """mark_seq BIGINT, report_day DATE, batch_id BIGINT, student_id BIGINT,
+        attendance_id BIGINT"""
     parsed = project(rejected, "reason_code", mark=f"from_json(string(raw_payload), '{ids}')")
     return parsed.select("mark.*", "reason_code")
 

@@ -46,10 +46,11 @@ def collect_class_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_class_sessions(
     spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2026, 9, 29, 12, tzinfo=UTC)
 ) -> DataFrame:
-    """The class sessions after a run that got as far as ``stopped_at`` and a second that resumed."""
+    """The class sessions after a run that stopped at ``stopped_at`` and one that resumed it."""
     context = new_context(spark, data_dir)
     run_jobs(context, [collect.collect_class_lookup])
-    first = collect.collect_class_sessions(replace(context, landing=context.landing.before(stopped_at)))
+    earlier = replace(context, landing=context.landing.before(stopped_at))
+    first = collect.collect_class_sessions(earlier)
     second = collect.collect_class_sessions(context)
     return with_first_run(context, catalog.BRONZE_CLASS_SESSIONS, first, second)
 

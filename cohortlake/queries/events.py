@@ -70,14 +70,16 @@ def backfill_legacy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     context = new_context(spark, data_dir)
     events.backfill_legacy_events(context)
     columns = "event_seq legacy_source_database legacy_source_id source received_at raw_payload"
-    parts = {"false": context.landing.read("webhook_events"), "true": context.event_log.appended.read()}
+    history, copied = context.landing.read("webhook_events"), context.event_log.appended.read()
+    parts = {"false": history, "true": copied}
     return union_all(project(rows, *columns.split(), is_new=flag) for flag, rows in parts.items())
 
 
 def legacy_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copied events that have changed in their legacy store, which a backfill never notices."""
     landing = Landing(spark, data_dir)
-    return backfill.changed_since_copy(landing.read("legacy_events"), landing.read("webhook_events"))
+    legacy, log = landing.read("legacy_events"), landing.read("webhook_events")
+    return backfill.changed_since_copy(legacy, log)
 
 
 def replay_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:

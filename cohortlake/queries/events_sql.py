@@ -42,12 +42,13 @@ DELIVERY_CHECKS = f"""
 
 
 def _string(path: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{path}') = 'VARCHAR' THEN {clean(text_of('doc', path))} END"
+    return f"if(json_type(doc, '$.{path}') = 'VARCHAR', {clean(text_of('doc', path))}, NULL)"
 
 
 def _first_qualifying(paths: str) -> str:
     spellings = (
-        f"""CASE WHEN json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT') THEN {text_of("doc", path)}
+        f"""CASE WHEN json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT')
+                THEN {text_of("doc", path)}
             WHEN json_type(doc, '$.{path}') = 'BOOLEAN'
                 THEN if({text_of("doc", path)} = 'true', 'True', 'False')
             ELSE {_string(path)} END"""
@@ -72,13 +73,14 @@ _IDENTIFIED = f"""
 
 EVENT_IDENTITIES = f"SELECT * EXCLUDE (received_at) FROM ({_IDENTIFIED})"
 
-_IS_REGISTERED = "dedup_key IN (SELECT e.dedup_key FROM webhook_events e WHERE e.dedup_key NOT NULL)"
+_IS_REGISTERED = "coalesce(dedup_key IN (SELECT e.dedup_key FROM webhook_events e), false)"
 
 DEDUPLICATED_EVENTS = f"""
     SELECT request_id, dedup_key,
         if(stored_request_id = request_id, 'stored', 'duplicate') AS outcome, stored_request_id
     FROM (SELECT *, CASE WHEN NOT {_IS_REGISTERED} THEN first(request_id)
-              OVER (PARTITION BY dedup_key ORDER BY received_at, request_id) END AS stored_request_id
+              OVER (PARTITION BY dedup_key ORDER BY received_at, request_id)
+              END AS stored_request_id
           FROM ({_IDENTIFIED}))"""
 
 SHARED_SECRET_CHECKS = f"""
@@ -165,7 +167,7 @@ REPLAY_OUTCOMES = f"""{_WITH_NEXT_STATE}
 
 OUTAGE_OUTCOMES = f"""{_WITH_NEXT_STATE}
     FROM (SELECT *, coalesce(damage, 'database_insert_failed') AS reason,
-              CASE WHEN damage IS NULL THEN greatest(tried + 1, least(tried + 3, 10)) END AS attempts,
+              if(damage IS NULL, greatest(tried + 1, least(tried + 3, 10)), NULL) AS attempts,
               if(attempts < 10, 'retry', 'dead_lettered') AS outcome
           FROM ({_QUEUE_RECORDS}) WHERE state = 'pending')"""
 

@@ -208,7 +208,8 @@ SILVER_ENROLLMENTS = f"""
         {_each(_PURCHASE_FIRST, "source_updated_at")}
     FROM ({_CLEAN_REPORTS}) r FULL JOIN ({_LATEST_PURCHASES}) p USING (enrollment_id)"""
 
-_SETTLED = "if(fresh.has_webhook_transaction OR stored.enrollment_id IS NULL, fresh.{0}, stored.{0})"
+_SETTLED = """if(fresh.has_webhook_transaction OR stored.enrollment_id IS NULL,
+    fresh.{0}, stored.{0})"""
 _EITHER = "coalesce(fresh.{0}, false) OR coalesce(stored.{0}, false)"
 REFRESHED_ENROLLMENTS = statement(
     f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import responses
+from cohortlake.operators.frames import spread
 from cohortlake.plans import api_health, raw, requests
 from cohortlake.queries.scratch import Unstored, table_after
 from cohortlake.sources.landing import Landing
@@ -24,7 +25,7 @@ def api_request_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each resource sends, as which JSON kinds, and since when."""
-    return api_health.field_inventory(Landing(spark, data_dir).read("api_pages"))
+    return api_health.field_inventory(spread(Landing(spark, data_dir).read("api_pages")))
 
 
 def check_listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def append_raw_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_version_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw versions each resource has and when the latest arrived."""
-    sightings = raw.record_sightings(Landing(spark, data_dir).read("api_pages"))
+    sightings = raw.record_sightings(spread(Landing(spark, data_dir).read("api_pages")))
     return raw.version_growth(raw.first_versions(sightings.drop(*_CONTENT)))
 
 

@@ -174,7 +174,8 @@ ATTENDANCE_DAYS = f"""
     FROM (SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS day
           FROM (SELECT *,
                     CASE WHEN {clean("end_date")} IS NOT NULL THEN {_attendance_day("end_date")}
-                        ELSE ({utc("requested_at")} + INTERVAL 330 MINUTE)::DATE - 1 END AS last_day,
+                        ELSE ({utc("requested_at")} + INTERVAL 330 MINUTE)::DATE - 1
+                        END AS last_day,
                     CASE WHEN {clean("start_date")} IS NOT NULL THEN {_attendance_day("start_date")}
                         WHEN coalesce(lookback_days, 1) BETWEEN 1 AND 3650
                         THEN last_day - (coalesce(lookback_days, 1) - 1) END AS first_day

@@ -128,7 +128,8 @@ def is_unset(value: str, path: str) -> str:
 
 def record_key(parts: str, content_hash: str) -> str:
     """The key made of a list of parts, or else of a hash."""
-    filled = f"list_filter(list_transform({parts}, lambda p: {clean('p')}), lambda p: p IS NOT NULL)"
+    texts = f"list_transform({parts}, lambda p: {clean('p')})"
+    filled = f"list_filter({texts}, lambda p: p IS NOT NULL)"
     joined = f"array_to_string(list_transform({filled}, lambda p: length(p) || ':' || p), '|')"
     return f"coalesce(nullif({joined}, ''), 'sha256:' || {content_hash})"
 

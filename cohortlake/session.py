@@ -5,6 +5,7 @@ import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One application compiles many wide plans, and all its sessions run the same code.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -50,12 +52,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def meanwhile[T](spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+def meanwhile[T](spark: SparkSession, action: Callable[..., T], *args: Any) -> Iterator[Future[T]]:
     """Run an independent Spark action while the block runs; leaving the block waits for it.
 
     Executors then do not idle while one of the two plans or waits for its last task.
     """
     with ThreadPoolExecutor(max_workers=1) as pool:
-        future = pool.submit(inheritable_thread_target(spark)(action))
+        future = pool.submit(inheritable_thread_target(spark)(action), *args)
         yield future
         future.result()

@@ -20,6 +20,10 @@ class Folder:
         """Whether a file or folder exists."""
         return self._files.exists(self._resolve(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file after all."""
+        return self._files.isFile(self._resolve("."))
+
     def names(self, name: str = ".") -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(name):
@@ -42,23 +46,27 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file that readers see whole or not at all."""
         parent, slash, file_name = name.rpartition("/")
-        draft = self._resolve(f"{parent}{slash}_{file_name}")
-        stream = self._files.create(draft, False)
+        draft = f"{parent}{slash}_{file_name}"
+        stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._resolve(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
+        self.publish(draft, name)
 
-    @cached_property
-    def _path_class(self) -> JavaClass:
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+    def publish(self, draft: str, name: str) -> None:
+        """Give a file or folder that was just written its final name."""
+        if not self._files.rename(self._resolve(draft), self._resolve(name)):
+            raise OSError(f"could not publish {self.path}/{name}")
 
     @cached_property
     def _files(self) -> JavaObject:
         configuration = self._spark._jsparkSession.sessionState().newHadoopConf()
         return self._resolve(".").getFileSystem(configuration)
 
+    @cached_property
+    def _path_class(self) -> JavaClass:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
     def _resolve(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

@@ -78,8 +78,11 @@ class Landing:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # Written as a glob, the path may be a single file as well as a folder.
-        return self._up_to_cutoff(reader.parquet(f"{self.root}/{{{name}.parquet}}"))
+        path = self._path(name)
+        if Folder(self.spark, path).is_file():
+            # A file stream takes a folder or a glob, but not the plain path of a file.
+            path = f"{self.root}/{{{name}.parquet}}"
+        return self._up_to_cutoff(reader.parquet(path))
 
     def marks(self) -> DataFrame:
         """The attendance marks, without the optional columns that no landed file has.

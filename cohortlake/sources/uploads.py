@@ -58,14 +58,14 @@ def read_uploads(
     files = spark.read.format("binaryFile").load(list(paths))
     listing = files.select("path", "modificationTime").distinct()
     places = with_row_number(listing, [], ["modificationTime", "path"], "place")
-    now = time.time_ns() // 1_000
+    now, required = time.time_ns() // 1_000, ", ".join(map(literal, required_columns))
     return project(
         files.dropDuplicates(["path"]).join(places.select("path", "place"), "path"),
         file_id=f"{now} + place",
         source_name=literal(source_name),
         file_name="substring_index(path, '/', -1)",
         sheet_name=f"CAST({literal(sheet_name)} AS STRING)",
-        required_columns=f"CAST(array({', '.join(map(literal, required_columns))}) AS ARRAY<STRING>)",
+        required_columns=f"CAST(array({required}) AS ARRAY<STRING>)",
         content="content",
         uploaded_at=f"timestamp_micros({now})",
     )
@@ -74,8 +74,8 @@ def read_uploads(
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of each file: its ``number`` from 1 and its ``cells`` as a JSON list.
 
-    ``files`` needs ``file_id``, ``file_format``, ``sheet_name`` and ``content``. A file that cannot be
-    read to its end gets one more row, whose ``failure`` says why.
+    ``files`` needs ``file_id``, ``file_format``, ``sheet_name`` and ``content``. A file that
+    cannot be read to its end gets one more row, whose ``failure`` says why.
     """
     needed = files.select("file_id", "file_format", "sheet_name", "content")
     return needed.mapInArrow(_split_files, _RECORD)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlake.jobs.base import Context
 from cohortlake.jobs.promote import merge_enrollments, store_silver
 from cohortlake.operators.frames import measured_checkpoint
+from cohortlake.operators.joins import broadcast_if_small, key_bytes
 from cohortlake.plans import attendance, enrollments, marks, roster, traffic
 from cohortlake.streaming.runner import BATCH_BYTES, start_stream
 from cohortlake.warehouse import catalog
@@ -50,11 +51,14 @@ def live_hourly_event_counts(context: Context, every: str | None = None) -> Stre
 
 
 def _apply_purchases(context: Context, run: Run, purchases: DataFrame) -> None:
-    latest, found = measured_checkpoint(enrollments.latest_purchases(purchases), rows="count(*)")
-    run.rows_read = found["rows"]
-    if found["rows"]:
+    latest, size = measured_checkpoint(
+        enrollments.latest_purchases(purchases), rows="count(*)", keys=key_bytes("enrollment_id")
+    )
+    run.rows_read = size["rows"]
+    if size["rows"]:
         table = context.warehouse.table(catalog.SILVER_ENROLLMENTS)
-        rows = enrollments.refreshed(enrollments.from_purchases(latest), table.read(only=latest))
+        stored = table.read(only=broadcast_if_small(latest.select("enrollment_id"), size["keys"]))
+        rows = enrollments.refreshed(enrollments.from_purchases(latest), stored)
         store_silver(context, run, table.spec, rows, run.id)
 
 

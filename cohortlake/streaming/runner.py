@@ -14,6 +14,15 @@ from cohortlake.warehouse.store import Warehouse
 # How much of a backlog goes into one micro-batch, for streams whose order does not matter.
 BATCH_BYTES = 256 * 1024**3
 
+# State without a watermark grows with the data, so it belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 BatchWork = Callable[[Context, Run, DataFrame], None]
 
 
@@ -48,6 +57,9 @@ def start_stream(
         with warehouse.ledger.run(name, "streaming", f"{stream_id}-{batch_id}") as run:
             work(Context(landing, warehouse, context.settings), run, batch)
 
+    for option, value in _STATE_ON_DISK.items():
+        if rows.sparkSession.conf.get(option, None) is None:
+            rows.sparkSession.conf.set(option, value)
     writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{context.warehouse.root}/system/streams/{name}")

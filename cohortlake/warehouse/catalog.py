@@ -5,10 +5,6 @@ from cohortlake.warehouse.table import TableSpec
 _LINEAGE = "pipeline_run_id STRING, created_at TIMESTAMP"
 
 
-def _text(names: str) -> str:
-    return ", ".join(f"{name} STRING" for name in names.split())
-
-
 def _bronze(name: str, key: str, data: str) -> TableSpec:
     """A table of collected rows. An update keeps the run and arrival that first brought a row."""
     return TableSpec(
@@ -46,18 +42,20 @@ def _silver_twin(bronze: TableSpec) -> TableSpec:
 BRONZE_SESSION_ATTENDANCE = _bronze(
     "session_attendance",
     "batch_id session_id",
-    f"""{_text("batch_id session_id batch_name course_id course_name")}, session_number INT,
-    class_date DATE, is_session_conducted BOOLEAN, present_count BIGINT, absent_count BIGINT,
-    late_count BIGINT, total_marked BIGINT, session_attendance_percentage DOUBLE""",
+    """batch_id STRING, session_id STRING, batch_name STRING, course_id STRING,
+    course_name STRING, session_number INT, class_date DATE, is_session_conducted BOOLEAN,
+    present_count BIGINT, absent_count BIGINT, late_count BIGINT, total_marked BIGINT,
+    session_attendance_percentage DOUBLE""",
 )
 BRONZE_BATCH_ATTENDANCE = _bronze(
     "batch_attendance",
     "batch_id summary_window_start summary_window_end",
-    f"""batch_id STRING, summary_window_start DATE, summary_window_end DATE,
-    {_text("batch_name bundle_id bundle_name course_id course_name teacher_id teacher_name")},
-    total_students_enrolled BIGINT, first_class_date DATE, last_class_date DATE,
-    first_class_attendance BIGINT, last_class_attendance BIGINT, total_present_marks BIGINT,
-    total_absent_marks BIGINT, attendance_percentage DOUBLE, average_class_attendance DOUBLE,
+    """batch_id STRING, summary_window_start DATE, summary_window_end DATE, batch_name STRING,
+    bundle_id STRING, bundle_name STRING, course_id STRING, course_name STRING,
+    teacher_id STRING, teacher_name STRING, total_students_enrolled BIGINT,
+    first_class_date DATE, last_class_date DATE, first_class_attendance BIGINT,
+    last_class_attendance BIGINT, total_present_marks BIGINT, total_absent_marks BIGINT,
+    attendance_percentage DOUBLE, average_class_attendance DOUBLE,
     highest_class_attendance BIGINT, lowest_class_attendance BIGINT, average_rating DOUBLE,
     retention_percentage DOUBLE, attendance_drop BIGINT""",
 )
@@ -66,29 +64,34 @@ SILVER_BATCH_ATTENDANCE = _silver_twin(BRONZE_BATCH_ATTENDANCE)
 CLEAN_MARKS = _history(
     "bronze/clean_marks",
     "mark_seq",
-    f"""mark_seq BIGINT, report_day DATE, received_at TIMESTAMP, batch_id BIGINT, student_id BIGINT,
-    attendance_id BIGINT, class_id BIGINT, course_id BIGINT, bundle_id BIGINT, teacher_id BIGINT,
-    class_date DATE, {_text("start_time attendance_status student_batch_status student_name")},
-    {_text("student_rating batch_name course_name bundle_name teacher_name remarks")}""",
+    """mark_seq BIGINT, report_day DATE, received_at TIMESTAMP, batch_id BIGINT,
+    student_id BIGINT, attendance_id BIGINT, class_id BIGINT, course_id BIGINT,
+    bundle_id BIGINT, teacher_id BIGINT, class_date DATE, start_time STRING,
+    attendance_status STRING, student_batch_status STRING, student_name STRING,
+    student_rating STRING, batch_name STRING, course_name STRING, bundle_name STRING,
+    teacher_name STRING, remarks STRING""",
 )
 
 # Courses, batches, classes and their sessions
 
-_LISTED_BATCH = f"""
-    {_text("bundle_id bundle_name batch_id batch_name batch_status")}, start_date DATE,
-    end_date DATE, tutor_name STRING, tutor_id STRING"""
-_COURSE_PROFILE = _text(
-    """course_name tutors tutor_ids course_ids subject level language examination course_type
-    course_division certificate course_sponsor course_title_sanskrit"""
-)
-_COURSE_OFFER = _text(
-    """number_of_lectures duration personas computer_based_assessment product_id sss_category
-    viniyoga adhyayanam_category term_of_course position_in_funnel division"""
-)
+_LISTED_BATCH = """
+    bundle_id STRING, bundle_name STRING, batch_id STRING, batch_name STRING,
+    batch_status STRING, start_date DATE, end_date DATE, tutor_name STRING, tutor_id STRING"""
+_COURSE_PROFILE = """
+    course_name STRING, tutors STRING, tutor_ids STRING, course_ids STRING, subject STRING,
+    level STRING, language STRING, examination STRING, course_type STRING,
+    course_division STRING, certificate STRING, course_sponsor STRING,
+    course_title_sanskrit STRING"""
+_COURSE_OFFER = """
+    number_of_lectures STRING, duration STRING, personas STRING,
+    computer_based_assessment STRING, product_id STRING, sss_category STRING, viniyoga STRING,
+    adhyayanam_category STRING, term_of_course STRING, position_in_funnel STRING,
+    division STRING"""
 _CATALOGUE_BUILD = f"""
-    {_LISTED_BATCH}, batch_enrollment_count BIGINT, {_COURSE_PROFILE}, catalogue_raw_status STRING,
-    {_COURSE_OFFER}, is_catalogue_match BOOLEAN, bundle_enrollment_count BIGINT,
-    is_latest_batch BOOLEAN, has_batch BOOLEAN, catalogue_status STRING, final_status STRING"""
+    {_LISTED_BATCH}, batch_enrollment_count BIGINT, {_COURSE_PROFILE},
+    catalogue_raw_status STRING, {_COURSE_OFFER}, is_catalogue_match BOOLEAN,
+    bundle_enrollment_count BIGINT, is_latest_batch BOOLEAN, has_batch BOOLEAN,
+    catalogue_status STRING, final_status STRING"""
 
 BRONZE_COURSE_CATALOGUE = _bronze("course_catalogue", "batch_id bundle_id", _CATALOGUE_BUILD)
 BRONZE_COURSE_BATCH_MERGE = _bronze("course_batch_merge", "batch_id bundle_id", _CATALOGUE_BUILD)
@@ -102,19 +105,21 @@ SILVER_COURSES = _silver(
 BRONZE_CLASS_LOOKUP = _bronze(
     "class_lookup",
     "batch_id class_id",
-    f"""{_text("batch_id class_id bundle_id bundle_name batch_name tutor_name tutor_id")},
-    total_classes BIGINT, completed_classes BIGINT, cancelled_classes BIGINT, num_users BIGINT,
+    """batch_id STRING, class_id STRING, bundle_id STRING, bundle_name STRING,
+    batch_name STRING, tutor_name STRING, tutor_id STRING, total_classes BIGINT,
+    completed_classes BIGINT, cancelled_classes BIGINT, num_users BIGINT,
     associated_masterbatches STRING, received_at TIMESTAMP""",
 )
 BRONZE_CLASS_SESSIONS = _bronze(
     "class_sessions",
     "session_id",
-    f"""{_text("session_id class_id class_name master_batch_id master_batch_name")},
-    bundle_id STRING, bundle_name STRING, class_date DATE, total_enrolled_at_session BIGINT,
-    present_count BIGINT, not_marked_count BIGINT, attendance_pct DOUBLE, taken_by_name STRING,
-    individual_batch_attendance STRING, session_start_ist TIMESTAMP_NTZ,
-    session_end_ist TIMESTAMP_NTZ, session_duration_minutes DOUBLE, is_session_conducted BOOLEAN,
-    session_number INT, received_at TIMESTAMP""",
+    """session_id STRING, class_id STRING, class_name STRING, master_batch_id STRING,
+    master_batch_name STRING, bundle_id STRING, bundle_name STRING, class_date DATE,
+    total_enrolled_at_session BIGINT, present_count BIGINT, not_marked_count BIGINT,
+    attendance_pct DOUBLE, taken_by_name STRING, individual_batch_attendance STRING,
+    session_start_ist TIMESTAMP_NTZ, session_end_ist TIMESTAMP_NTZ,
+    session_duration_minutes DOUBLE, is_session_conducted BOOLEAN, session_number INT,
+    received_at TIMESTAMP""",
 )
 SILVER_CLASS_LOOKUP = _silver_twin(BRONZE_CLASS_LOOKUP)
 SILVER_CLASS_SESSIONS = _silver_twin(BRONZE_CLASS_SESSIONS)
@@ -124,30 +129,34 @@ SILVER_CLASS_SESSIONS = _silver_twin(BRONZE_CLASS_SESSIONS)
 BRONZE_STUDENTS = _bronze(
     "students",
     "user_id",
-    f"""{_text("user_id name email contact_number contact_number_2 contact_number_2_country_id")},
-    {_text("contact_number_2_dial_code contact_number_country_id contact_number_dial_code")},
-    registration_date STRING, formatted_registration_date STRING, is_archived BOOLEAN,
-    {_text("parent_contact_number parent_contact_number_country_id")},
-    {_text("parent_contact_number_dial_code parent_email parent_name registration_number role")},
-    {_text("status registration_time user_username custom_phone_number custom_age")},
-    custom_last_name STRING, custom_user_name STRING, received_at TIMESTAMP""",
+    """user_id STRING, name STRING, email STRING, contact_number STRING,
+    contact_number_2 STRING, contact_number_2_country_id STRING,
+    contact_number_2_dial_code STRING, contact_number_country_id STRING,
+    contact_number_dial_code STRING, registration_date STRING,
+    formatted_registration_date STRING, is_archived BOOLEAN, parent_contact_number STRING,
+    parent_contact_number_country_id STRING, parent_contact_number_dial_code STRING,
+    parent_email STRING, parent_name STRING, registration_number STRING, role STRING,
+    status STRING, registration_time STRING, user_username STRING, custom_phone_number STRING,
+    custom_age STRING, custom_last_name STRING, custom_user_name STRING, received_at TIMESTAMP""",
 )
 SILVER_STUDENTS = _silver(
     "students",
     "user_id",
-    f"""{_text("user_id name email primary_contact_number secondary_contact_number parent_name")},
-    {_text("parent_email parent_contact_number registration_number role status")},
+    """user_id STRING, name STRING, email STRING, primary_contact_number STRING,
+    secondary_contact_number STRING, parent_name STRING, parent_email STRING,
+    parent_contact_number STRING, registration_number STRING, role STRING, status STRING,
     is_archived BOOLEAN, registration_date DATE, age INT, last_name STRING, username STRING,
     source_updated_at TIMESTAMP""",
 )
 BRONZE_COURSE_ENROLLMENTS = _bronze(
     "course_enrollments",
     "user_id class_id",
-    f"""{_text("user_id class_id name email class_name tutor_name")}, total_classes BIGINT,
-    present_count BIGINT, absent_count BIGINT, late_count BIGINT, excused_count BIGINT,
-    {_text("start_date end_date master_batch_id master_batch_name classusers_start_date")},
-    {_text("classusers_end_date batch_status cu_status cu_state institution_bundle_id")},
-    archived_at STRING, bundle_id STRING, received_at TIMESTAMP""",
+    """user_id STRING, class_id STRING, name STRING, email STRING, class_name STRING,
+    tutor_name STRING, total_classes BIGINT, present_count BIGINT, absent_count BIGINT,
+    late_count BIGINT, excused_count BIGINT, start_date STRING, end_date STRING,
+    master_batch_id STRING, master_batch_name STRING, classusers_start_date STRING,
+    classusers_end_date STRING, batch_status STRING, cu_status STRING, cu_state STRING,
+    institution_bundle_id STRING, archived_at STRING, bundle_id STRING, received_at TIMESTAMP""",
 )
 SILVER_COURSE_ENROLLMENTS = _silver_twin(BRONZE_COURSE_ENROLLMENTS)
 
@@ -161,29 +170,31 @@ REPORT_FIELDS = """
 # A CSV export refreshes a report's arrival while the API keeps it, so that choice is the job's.
 BRONZE_ENROLLMENT_REPORTS = TableSpec(
     "bronze/enrollment_reports",
-    f"{_text(' '.join(REPORT_FIELDS))}, received_at TIMESTAMP",
+    ", ".join([*(f"{name} STRING" for name in REPORT_FIELDS), "received_at TIMESTAMP"]),
     _LINEAGE,
     key=("enrollment_id",),
     keep_first=("pipeline_run_id", "created_at"),
 )
-_CLEAN_REPORT = f"""
-    {_text("enrollment_id user_id name email contact_number bundle_id")},
-    enrollment_expiration_date DATE, enrollment_day DATE,
-    {_text("state registration_number learner_type enrollment_mode enrollment_status bundle_name")},
-    {_text("batch_ids product_type product_type_label platform_type preferred_categories")}"""
+_CLEAN_REPORT = """
+    enrollment_id STRING, user_id STRING, name STRING, email STRING, contact_number STRING,
+    bundle_id STRING, enrollment_expiration_date DATE, enrollment_day DATE, state STRING,
+    registration_number STRING, learner_type STRING, enrollment_mode STRING,
+    enrollment_status STRING, bundle_name STRING, batch_ids STRING, product_type STRING,
+    product_type_label STRING, platform_type STRING, preferred_categories STRING"""
 SILVER_ENROLLMENT_REPORTS = _silver(
     "enrollment_reports", "enrollment_id", f"{_CLEAN_REPORT}, source_updated_at TIMESTAMP"
 )
 SILVER_ENROLLMENTS = _silver(
     "enrollments",
     "enrollment_id",
-    f"""{_CLEAN_REPORT}, {_text("contact_number_country_id batches role currency")},
-    discount DOUBLE, course_name STRING, final_price DOUBLE, portal_name STRING,
-    original_price DOUBLE, credits_applied DOUBLE, enrollment_date TIMESTAMP,
-    {_text("master_batch_id master_batch_name installment_name")}, installment_amount DOUBLE,
-    institution_bundle_id STRING, contact_number_dial_code STRING, start_date DATE, end_date DATE,
-    transaction_event_ts TIMESTAMP, has_enrollment_report BOOLEAN, has_webhook_transaction BOOLEAN,
-    source_updated_at TIMESTAMP""",
+    f"""{_CLEAN_REPORT}, contact_number_country_id STRING, batches STRING, role STRING,
+    currency STRING, discount DOUBLE, course_name STRING, final_price DOUBLE,
+    portal_name STRING, original_price DOUBLE, credits_applied DOUBLE,
+    enrollment_date TIMESTAMP, master_batch_id STRING, master_batch_name STRING,
+    installment_name STRING, installment_amount DOUBLE, institution_bundle_id STRING,
+    contact_number_dial_code STRING, start_date DATE, end_date DATE,
+    transaction_event_ts TIMESTAMP, has_enrollment_report BOOLEAN,
+    has_webhook_transaction BOOLEAN, source_updated_at TIMESTAMP""",
     lineage="event_seq BIGINT",
 )
 
@@ -197,21 +208,24 @@ RAW_CATALOGUE = _history(
 RAW_RECORDS = _history(
     "bronze/raw_records",
     "resource record_key payload_sha256",
-    f"""{_text("resource record_key payload_sha256")}, response_id BIGINT, received_at TIMESTAMP,
-    request_context STRING, raw_payload STRING""",
+    """resource STRING, record_key STRING, payload_sha256 STRING, response_id BIGINT,
+    received_at TIMESTAMP, request_context STRING, raw_payload STRING""",
 )
 DISCOVERED_RECORDS = _history(
     "bronze/discovered_records",
     "response_id position",
-    f"response_id BIGINT, position INT, {_text('list_path payload_sha256 raw_payload')}",
+    "response_id BIGINT, position INT, list_path STRING, payload_sha256 STRING, raw_payload STRING",
 )
 RESPONSE_VERDICTS = _history(
-    "audit/response_verdicts", "response_id", f"response_id BIGINT, {_text('resource verdict reason')}"
+    "audit/response_verdicts",
+    "response_id",
+    "response_id BIGINT, resource STRING, verdict STRING, reason STRING",
 )
 REJECTED_RECORDS = _history(
     "bronze/rejected_records",
     "source_name source_reference reason_code",
-    f"{_text('source_name source_reference reason_code payload_sha256')}, raw_payload BINARY",
+    """source_name STRING, source_reference STRING, reason_code STRING, payload_sha256 STRING,
+    raw_payload BINARY""",
 )
 
 # File imports
@@ -220,23 +234,26 @@ REJECTED_RECORDS = _history(
 IMPORTED_ROWS = _history(
     "bronze/imported_rows",
     "import_id",
-    f"""import_id STRING, file_id BIGINT, source_row_number BIGINT,
-    {_text("source_name row_sha256 raw_payload")}""",
+    """import_id STRING, file_id BIGINT, source_row_number BIGINT, source_name STRING,
+    row_sha256 STRING, raw_payload STRING""",
 )
 IMPORT_LEDGER = _current(
     "audit/imports",
     "file_id",
-    f"""file_id BIGINT, {_text("import_id source_name file_name file_sha256")},
-    file_size_bytes BIGINT, status STRING, reason STRING, rows_read BIGINT, rows_loaded BIGINT""",
+    """file_id BIGINT, import_id STRING, source_name STRING, file_name STRING,
+    file_sha256 STRING, file_size_bytes BIGINT, status STRING, reason STRING, rows_read BIGINT,
+    rows_loaded BIGINT""",
 )
 
 # Webhook events
 
-WEBHOOK_EVENTS = _history(
+WEBHOOK_EVENTS = TableSpec(
     "bronze/webhook_events",
-    "",
     """event_seq BIGINT, request_id STRING, source STRING, received_at TIMESTAMP_NTZ,
     raw_payload STRING, legacy_source_database STRING, legacy_source_id BIGINT, dedup_key STRING""",
+    _LINEAGE,
+    append_only=True,
+    is_streamed=True,
 )
 DELIVERY_CHECKS = _history(
     "audit/delivery_checks",
@@ -246,8 +263,9 @@ DELIVERY_CHECKS = _history(
 DELIVERY_OUTCOMES = _history(
     "audit/delivery_outcomes",
     "request_id",
-    f"""request_id STRING, received_at TIMESTAMP, outcome STRING, http_status INT,
-    {_text("reason client used_nonce dedup_key stored_request_id")}, latency_ms DOUBLE""",
+    """request_id STRING, received_at TIMESTAMP, outcome STRING, http_status INT, reason STRING,
+    client STRING, used_nonce STRING, dedup_key STRING, stored_request_id STRING,
+    latency_ms DOUBLE""",
 )
 CLIENT_DECISIONS = _history(
     "audit/client_decisions",
@@ -267,7 +285,8 @@ QUEUED_EVENTS = _history(
 QUEUE_STATES = _current(
     "system/queue_states",
     "file_name",
-    f"{_text('file_name outcome reason')}, attempts INT, next_state STRING, size_bytes BIGINT",
+    """file_name STRING, outcome STRING, reason STRING, attempts INT, next_state STRING,
+    size_bytes BIGINT""",
 )
 DEAD_LETTERS = _history(
     "system/dead_letters",
@@ -280,8 +299,8 @@ DEAD_LETTERS = _history(
 LIVE_ROSTER = _current(
     "live/roster",
     "user_id",
-    f"""{_text("user_id name email contact_number status")}, first_received_at TIMESTAMP,
-    last_received_at TIMESTAMP""",
+    """user_id STRING, name STRING, email STRING, contact_number STRING, status STRING,
+    first_received_at TIMESTAMP, last_received_at TIMESTAMP""",
 )
 LIVE_SESSION_ATTENDANCE = _current(
     "live/session_attendance",
@@ -325,7 +344,8 @@ TURNOUT_FORECAST = _current(
 RECOMMENDATIONS = _current(
     "models/course_recommendations",
     "user_id rank",
-    "user_id STRING, rank INT, bundle_id STRING, course_name STRING, score DOUBLE, because_of STRING",
+    """user_id STRING, rank INT, bundle_id STRING, course_name STRING, score DOUBLE,
+    because_of STRING""",
 )
 
 TABLES = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

@@ -52,5 +52,5 @@ class EventLog:
             if not label or self.appended.written(label) is None:
                 self.require_writable()
             return self.appended.append(events, label)
-        except (Py4JJavaError, PySparkException) as error:
+        except (OSError, Py4JJavaError, PySparkException) as error:
             raise EventLogUnavailable("the write to the event log failed") from error

@@ -38,25 +38,24 @@ class Warehouse:
         self,
         run: Run,
         rows: DataFrame,
-        *,
-        reference: str,
-        reason: str,
-        payload: str,
+        identity: str,
+        reason: str = "reason",
+        payload: str = "to_json(struct(*))",
         label: str | None = None,
     ) -> int:
         """Keep rows that a run could not use, and return how many of them are new.
 
-        ``reference``, ``reason`` and ``payload`` are expressions for what identifies a row, why it
-        was refused and what it held. A job never stores the same refusal twice. Rows written under
-        a ``label`` are taken to be new, which spares a stream the look-up.
+        ``identity``, ``reason`` and ``payload`` are expressions for what identifies a row, why it
+        was refused and what it held. Rows without a reason are left out. A job never stores the
+        same refusal twice; rows under a ``label`` are taken to be new, sparing a stream the search.
         """
         rejected = project(
             rows,
             source_name=literal(run.job),
-            source_reference=f"CAST({reference} AS STRING)",
+            source_reference=f"CAST({identity} AS STRING)",
             reason_code=reason,
             raw_payload=f"CAST({payload} AS BINARY)",
-        )
+        ).where("reason_code IS NOT NULL")
         rejected = run.stamp(project(rejected, "*", payload_sha256=sha256("raw_payload")))
         table = self.table(REJECTED_RECORDS)
         if not label and table.exists():

@@ -37,6 +37,8 @@ class TableSpec:
         key: The columns that identify a row; nulls are equal.
         keep_first: The columns that an upsert leaves as they were first written.
         append_only: Whether stored rows never change.
+        is_streamed: Whether streams read the table. They take every file that they see, so its
+            writes are moved into place whole and are still needed after a snapshot.
     """
 
     name: str
@@ -45,6 +47,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
     append_only: bool = False
+    is_streamed: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
@@ -88,8 +91,7 @@ class Table:
         has_layers = len(writes) > 1 and not self.spec.append_only
         layers = [self._scan(write) for write in writes] if has_layers else [self._scan(*writes)]
         if only is not None:
-            keys = only.select(*self.spec.key)
-            layers = [attach(layer, keys, self.spec.key, "left_semi") for layer in layers]
+            layers = [attach(layer, only, self.spec.key, "left_semi") for layer in layers]
         return upsert(layers, self.spec.key, self.spec.keep_first) if has_layers else layers[0]
 
     def data(self) -> DataFrame:
@@ -97,7 +99,7 @@ class Table:
         return project(self.read(), *self.spec.columns)
 
     def stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream; each arrives at least once."""
+        """The appended rows as a stream."""
         reader = self._spark.readStream.schema(self.spec.schema)
         return reader.parquet(f"{self._folder.path}/*.{_ROWS}.*")
 
@@ -143,8 +145,9 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders before the newest snapshot, which a retention policy may remove."""
         live = self._live_writes()
-        older = [name for name in self._attempts() if live and name < live[0]]
-        return [f"{self._folder.path}/{name}" for name in older]
+        if self.spec.is_streamed or not live:
+            return []
+        return [f"{self._folder.path}/{name}" for name in self._attempts() if name < live[0]]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> int:
         if label and (earlier := self.written(label)) is not None:
@@ -158,7 +161,11 @@ class Table:
         number = max((int(name.split(".")[0]) for name in self._attempts()), default=0) + 1
         name = ".".join(filter(None, (f"{number:010}", kind, uuid.uuid4().hex[:8], label)))
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{name}")
+        if self.spec.is_streamed:
+            writer.parquet(f"{self._folder.path}/_drafts/{name}")
+            self._folder.publish(f"_drafts/{name}", name)
+        else:
+            writer.parquet(f"{self._folder.path}/{name}")
         return observation.get["rows"]
 
     def _attempts(self) -> list[str]:

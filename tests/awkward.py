@@ -29,7 +29,7 @@ from tests.builders import (
 from tests.compare import Row
 
 DAY = 86_400
-STRINGS = [None, "", " ", "a", "A ", " b\t", "Ärger Ω", 'say "x", y', "two\nlines", "😀", "\\"]
+STRINGS = [None, "", " ", "a", "A ", "\u00a0b\t", "Ärger Ω", 'say "x", y', "two\nlines", "😀", "\\"]
 TEXTS = [*STRINGS, 7, -2.5, True, [], [1, "x", None], {"z": 1, "a": {"b": None}}]
 NUMBERS = [None, 0, 1, 3, 23, 160, -4, 2.5, "7", " 8 ", "9.9", "1e2", "1,200", "1d", "", 3 * 10**9]
 EPOCHS = [None, 0, 1_780_000_000, 1_780_000_027, "1780090000", 1_790_000_000, -5, "TBD", ""]
@@ -74,9 +74,13 @@ def _marks(draw: _Draw) -> list[Row]:
             "class_date": draw.mostly(
                 f"{day:%d %b %Y}", "1 JUL 2026", "01 jul 2026", "31 Feb 2026", " 1 Jul 2026", None
             ),
-            "start_time": draw.mostly("06:30 PM", "12:05 am", "12:05 PM", "13:00 PM", "18:30", None),
+            "start_time": draw.mostly(
+                "06:30 PM", "12:05 am", "12:05 PM", "13:00 PM", "18:30", None
+            ),
             "attendance_status": draw.one(*"PPPAAALE-p", "OL", "NA", " P", None),
-            "student_batch_status": draw.mostly("Active", "Active ", "active", "Archived", None),
+            "student_batch_status": draw.mostly(
+                "Active", "Active\u00a0", "active", "Archived", None
+            ),
             "student_rating": draw.one("0", "0.0", "4", " 5 ", "4.5", "N/A", "", None),
             **draw.fields("course_id bundle_id teacher_id", [None, 20, 21]),
             **draw.fields("batch_name course_name bundle_name teacher_name remarks", STRINGS),
@@ -114,7 +118,11 @@ def _record(draw: _Draw, resource: str) -> Row:
         fields = draw.fields("class_date gmt_start_time gmt_end_time", EPOCHS)
         fields |= draw.fields("total present not_marked status", NUMBERS)
         fields |= draw.fields("class_name master_batch_name taken_by_name", TEXTS)
-        ids = {"id": draw.id(995, 40), "class_id": draw.id(300, 30), "master_batch_id": draw.id(9, 2)}
+        ids = {
+            "id": draw.id(995, 40),
+            "class_id": draw.id(300, 30),
+            "master_batch_id": draw.id(9, 2),
+        }
         return fields | ids
     if resource == "students":
         custom = draw.some(lambda: draw.mostly({"field_value": draw.choice(NUMBERS)}, 1, None), 22)
@@ -130,7 +138,11 @@ def _record(draw: _Draw, resource: str) -> Row:
         return fields | {"class_id": draw.id(308, 6)}
     fields = draw.fields(REPORT_FIELDS, TEXTS) | draw.fields("contact_number", PHONES)
     fields |= draw.fields("enrollment_day enrollment_expiration_date", DATES)
-    ids = {"enrollment_id": draw.id(700, 40), "user_id": draw.id(500, 12), "bundle_id": draw.id(20, 12)}
+    ids = {
+        "enrollment_id": draw.id(700, 40),
+        "user_id": draw.id(500, 12),
+        "bundle_id": draw.id(20, 12),
+    }
     return fields | ids
 
 
@@ -154,7 +166,9 @@ def _pages(draw: _Draw) -> list[Row]:
                 size = 4 if page < last else 0 if resource == "students" else draw.randrange(4)
                 size += 4 * (resource in ("catalogue", "sessions"))
                 records = [_record(draw, resource) for _ in range(size)]
-                records = draw.mostly(records, [7, *records], [*records, None], None, {}, share=0.92)
+                records = draw.mostly(
+                    records, [7, *records], [*records, None], None, {}, share=0.92
+                )
                 more = draw.one(True, 1, "no") if page < last else draw.one(False, 0, "", None)
                 flaw = draw.mostly(
                     {},
@@ -281,8 +295,15 @@ def _uploads(draw: _Draw) -> list[Row]:
 
 def _ledger(draw: _Draw) -> tuple[list[Row], list[Row]]:
     statuses = ("SUCCESS", "SUCCESS", "FAILED", "FAILED", "RUNNING", "CANCELLED", "failed")
-    hashes = ["x", "{}", *(json.dumps({"file_sha256": value}) for value in ("f" * 64, "f", 1, None))]
-    details = [*BROKEN_JSON, *(json.dumps(draw.fields("partition_key checkpoint", TEXTS)) for _ in range(20))]
+    hashes = [
+        "x",
+        "{}",
+        *(json.dumps({"file_sha256": value}) for value in ("f" * 64, "f", 1, None)),
+    ]
+    details = [
+        *BROKEN_JSON,
+        *(json.dumps(draw.fields("partition_key checkpoint", TEXTS)) for _ in range(20)),
+    ]
     runs = [
         {
             "run_id": f"run{index}",

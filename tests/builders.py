@@ -145,7 +145,9 @@ def signed(sent: Row, key: str = SIGNING_KEY, stamp: str | None = None, prefix:
     return sent | {"headers": sent["headers"] + [{"name": k, "value": v} for k, v in added.items()]}
 
 
-def queue_file(name: str, content: bytes | None = None, state: str = "pending", **record: Any) -> Row:
+def queue_file(
+    name: str, content: bytes | None = None, state: str = "pending", **record: Any
+) -> Row:
     whole = {
         "request_id": name,
         "source": "lms",
@@ -195,7 +197,8 @@ def workbook(sheets: dict[str, list[list[Any] | None]], active: int = 0) -> byte
             if row is not None:
                 cells = (_cell(f"{chr(65 + i)}{number}", v, strings) for i, v in enumerate(row))
                 data += f'<row r="{number}">{"".join(cells)}</row>'
-        parts[f"xl/tabs/{index}.xml"] = f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
+        sheet = f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
+        parts[f"xl/tabs/{index}.xml"] = sheet
         entries += f'<sheet name="{name}" sheetId="{index + 1}" r:id="t{index}"/>'
         links += f'<Relationship Id="t{index}" Type="{kinds}/worksheet" Target="tabs/{index}.xml"/>'
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)

@@ -29,7 +29,8 @@ class Limiter:
     """Counts every earlier admission anew for each arrival."""
 
     def __init__(self, limit: int, seconds: int) -> None:
-        self.limit, self.window, self.admitted = limit, timedelta(seconds=seconds), defaultdict(list)
+        self.limit, self.window = limit, timedelta(seconds=seconds)
+        self.admitted = defaultdict(list)
 
     def admits(self, key: str, arrival: Row) -> bool:
         now = arrival["received_at"]
@@ -50,7 +51,8 @@ def header(sent: Row, name: str) -> str | None:
 
 def client(sent: Row) -> str:
     forwarded = header(sent, "x-forwarded-for")
-    return (sent["remote_addr"] or "unknown" if forwarded is None else forwarded).split(",")[0].strip()
+    address = (sent["remote_addr"] or "unknown") if forwarded is None else forwarded
+    return address.split(",")[0].strip()
 
 
 def signature_fault(sent: Row, nonces: Limiter) -> str | None:
@@ -99,7 +101,8 @@ def _delimited(content: bytes, delimiter: str) -> list[list[str]]:
 
 
 def _up_to_last_filled(cells: list[Any]) -> list[Any]:
-    return cells[: max((i + 1 for i, cell in enumerate(cells) if cell not in (None, "")), default=0)]
+    filled = (place for place, cell in enumerate(cells, 1) if cell not in (None, ""))
+    return cells[: max(filled, default=0)]
 
 
 def read_file(file: Row) -> str | list[tuple[int, str]]:

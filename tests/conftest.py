@@ -13,7 +13,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
         default="sf0.01,awkward-1",
-        help="folders under TEST_DATA_DIR to run the queries on; awkward-N is generated from seed N",
+        help="folders under TEST_DATA_DIR to query; awkward-N is generated from seed N",
     )
 
 
@@ -25,9 +25,10 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, since no result may depend on the zone."""
+    """A session that refuses cross joins, in a zone on which no result may depend."""
     options = {
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

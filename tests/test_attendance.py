@@ -25,7 +25,9 @@ def _batch(lake):
 
 
 def test_one_session_with_two_students(lake):
-    lake.land("attendance_marks", [mark(100, student_rating="4"), mark(101, "A", student_rating="0")])
+    lake.land(
+        "attendance_marks", [mark(100, student_rating="4"), mark(101, "A", student_rating="0")]
+    )
     run = collect_attendance(lake.context)
     assert lake.stored(SESSIONS, "session_number", "is_session_conducted", *COUNTS) == [
         (1, True, 1, 1, 0, 2, 50.0)
@@ -43,7 +45,11 @@ def test_one_session_with_two_students(lake):
 
 
 def test_a_future_session_lowers_the_percentage_but_not_retention(lake):
-    timetable = [(10, "01 Jul 2026", "PPPP"), (9, "02 Jul 2026", "PPAL"), (8, "01 Dec 2026", "----")]
+    timetable = [
+        (10, "01 Jul 2026", "PPPP"),
+        (9, "02 Jul 2026", "PPAL"),
+        (8, "01 Dec 2026", "----"),
+    ]
     lake.land(
         "attendance_marks",
         [
@@ -76,7 +82,9 @@ def test_sessions_that_start_together_are_numbered_by_numeric_id(lake):
 
 
 def test_a_conflict_is_reported_and_counted_both_ways(lake):
-    landed = lake.land("attendance_marks", [mark(1), mark(1, class_date="1 JUL 2026"), mark(1, "A")])
+    landed = lake.land(
+        "attendance_marks", [mark(1), mark(1, class_date="1 JUL 2026"), mark(1, "A")]
+    )
     assert values(marks.mark_conflicts(landed)) == [(1, 500, 2, ["A", "P"])]
     collect_attendance(lake.context)
     assert lake.stored(SESSIONS, *COUNTS) == [(1, 1, 0, 1, 100.0)]
@@ -105,7 +113,10 @@ def test_an_empty_window_succeeds(lake):
 def test_each_window_keeps_its_own_summary_and_sessions_keep_their_first_run(lake):
     lake.land("attendance_marks", [mark(1)])
     first = collect_attendance(lake.context)
-    lake.land("attendance_marks", [mark(n, report_day=date(2026, 8, 1), received_at=at(9)) for n in (2, 3)])
+    lake.land(
+        "attendance_marks",
+        [mark(n, report_day=date(2026, 8, 1), received_at=at(9)) for n in (2, 3)],
+    )
     collect_attendance(lake.context.with_settings(window_start=date(2026, 8, 1)))
     assert lake.stored(SESSIONS, "present_count", "pipeline_run_id", "received_at") == [
         (2, first.id, at(0).replace(tzinfo=None))
@@ -114,7 +125,9 @@ def test_each_window_keeps_its_own_summary_and_sessions_keep_their_first_run(lak
         (date(2026, 1, 1), 1),
         (date(2026, 8, 1), 2),
     ]
-    starts = [json.loads(after)["summary_window_start"] for (after,) in lake.runs("checkpoint_after")]
+    starts = [
+        json.loads(after)["summary_window_start"] for (after,) in lake.runs("checkpoint_after")
+    ]
     assert starts == ["2026-01-01", "2026-08-01"]
 
 

@@ -23,7 +23,9 @@ def _catalogue(**statuses):
 
 def _land_one_batch(lake):
     lake.land("excluded_batches", [])
-    listing = response("batches", "1:0", [course(20, "B", {"class_id": 201}, {"class_id": "202.0"})])
+    listing = response(
+        "batches", "1:0", [course(20, "B", {"class_id": 201}, {"class_id": "202.0"})]
+    )
     lake.land("api_pages", [_catalogue(b20="Ongoing"), listing])
 
 
@@ -66,7 +68,9 @@ def test_catalogue_build_by_id(lake):
             _catalogue(b20="Ongoing", b99="Upcoming"),
             response("batches", "1:0", [course(20, "B", newer)]),
             response("batches", "1:1", [course(99, "C", {"class_id": 7})]),
-            response("batches", "1:3", [course(20, "B", older), course(55, "X", {"class_id": 12458})]),
+            response(
+                "batches", "1:3", [course(20, "B", older), course(55, "X", {"class_id": 12458})]
+            ),
         ],
     )
     for _ in range(2):
@@ -84,12 +88,17 @@ def test_catalogue_build_by_name_and_its_silver_table(lake):
         "api_pages",
         [
             _catalogue(b3="Completed", b4="Upcoming"),
-            response("batches", "1:0", [course(1, "One", {"class_id": 11, "class_name": "Test Batch A"})]),
+            response(
+                "batches", "1:0", [course(1, "One", {"class_id": 11, "class_name": "Test Batch A"})]
+            ),
             response("batches", "1:3", [course(3, "Contest", {"class_id": 9})]),
             response(
                 "batches",
                 "1:1",
-                [course(2, "Demo Bundle", {"class_id": 22}), course(3, "Contest", {"class_id": 10})],
+                [
+                    course(2, "Demo Bundle", {"class_id": 22}),
+                    course(3, "Contest", {"class_id": 10}),
+                ],
             ),
         ],
     )
@@ -122,7 +131,9 @@ def test_an_empty_side_stops_a_catalogue_build(lake, pages):
 
 def test_looked_up_batches_are_skipped_and_failed_ones_tried_again(lake):
     _land_one_batch(lake)
-    lake.land("api_pages", [response("classes", "201"), response("classes", "202", http_status=503)])
+    lake.land(
+        "api_pages", [response("classes", "201"), response("classes", "202", http_status=503)]
+    )
     first = run_jobs(lake.context, [collect.collect_class_lookup])[-1]
     assert (first.status, first.error_category) == ("FAILED", "IncompleteListing")
     assert lake.stored(catalog.REJECTED_RECORDS, "source_reference", "reason_code") == [
@@ -133,7 +144,10 @@ def test_looked_up_batches_are_skipped_and_failed_ones_tried_again(lake):
     lake.land("api_pages", [response("classes", key, found) for key in ("201", "202", "999")])
     assert collect.collect_class_lookup(lake.context).status == "SUCCESS"
     shown = ("batch_id", "class_id", "associated_masterbatches")
-    assert lake.stored(catalog.BRONZE_CLASS_LOOKUP, *shown) == [("201", None, None), ("202", "7", "1,x")]
+    assert lake.stored(catalog.BRONZE_CLASS_LOOKUP, *shown) == [
+        ("201", None, None),
+        ("202", "7", "1,x"),
+    ]
 
 
 def test_class_sessions_are_numbered_per_requested_class(lake):
@@ -149,8 +163,8 @@ def test_class_sessions_are_numbered_per_requested_class(lake):
         ],
     )
     run_jobs(lake.context, [collect.collect_class_sessions])
-    shown = """session_id session_number is_session_conducted attendance_pct session_duration_minutes
-        session_start_ist class_date"""
+    shown = """session_id session_number is_session_conducted attendance_pct
+        session_duration_minutes session_start_ist class_date"""
     assert lake.stored(catalog.BRONZE_CLASS_SESSIONS, *shown.split()) == [
         ("1", 1, True, None, 0.5, datetime(1970, 1, 1, 5, 31), None),
         ("2", 2, False, 14.38, None, None, date(1970, 1, 1)),
@@ -165,7 +179,9 @@ def test_students_are_stored_up_to_a_missing_page_and_keep_their_first_arrival(l
     first = collect.collect_students(lake.context)
     assert (first.status, first.rows_read, first.rows_written) == ("FAILED", 2, 1)
     shown = ("custom_user_name", "custom_last_name", "custom_age", "custom_phone_number")
-    assert lake.stored(catalog.BRONZE_STUDENTS, *shown) == [("field 0", "field 6", "field 9", "field 19")]
+    assert lake.stored(catalog.BRONZE_STUDENTS, *shown) == [
+        ("field 0", "field 6", "field 9", "field 19")
+    ]
 
     renamed = response("students", "1", [{"user_id": 1, "name": ""}], received_at=at(60))
     lake.land("api_pages", [renamed, response("students", "1", page=2)])
@@ -177,8 +193,12 @@ def test_students_are_stored_up_to_a_missing_page_and_keep_their_first_arrival(l
 
 def test_reports_fill_in_identity_once_while_purchases_overwrite_it(lake):
     def land_reports(name, status, seconds):
-        reports = [{"enrollment_id": n, "name": name, "enrollment_status": status} for n in (1, 2, None)]
-        lake.land("api_pages", [response("enrollment_reports", "k", reports, received_at=at(seconds))])
+        reports = [
+            {"enrollment_id": n, "name": name, "enrollment_status": status} for n in (1, 2, None)
+        ]
+        lake.land(
+            "api_pages", [response("enrollment_reports", "k", reports, received_at=at(seconds))]
+        )
 
     land_reports("Old", "active", 0)
     run_jobs(lake.context, [promote.silver_enrollments])
@@ -191,7 +211,8 @@ def test_reports_fill_in_identity_once_while_purchases_overwrite_it(lake):
         ],
     )
     run_jobs(lake.context, [promote.silver_enrollments])
-    shown = "enrollment_id name enrollment_status final_price has_webhook_transaction source_updated_at"
+    shown = """enrollment_id name enrollment_status final_price has_webhook_transaction
+        source_updated_at"""
     assert lake.stored(catalog.SILVER_ENROLLMENTS, *shown.split()) == [
         ("1", "Old", "EXPIRED", None, False, wall_clock(0)),
         ("2", None, "EXPIRED", 7.0, True, wall_clock(20)),
@@ -221,6 +242,27 @@ def test_raw_histories_add_only_unseen_content(lake):
     assert [(key[:7], first) for key, first in versions] == [("1:5", 1), ("1:5", 2), ("sha256:", 1)]
 
 
+def test_a_history_resumes_at_its_checkpoint_unless_a_file_landed_late(lake):
+    read = []
+    for response_id in (10, 20, 15):
+        student = [{"user_id": response_id}]
+        lake.land("api_pages", [response("students", "1", student, response_id=response_id)])
+        read.append(responses.append_raw_versions(lake.context).rows_read)
+    assert read == [1, 1, 3]
+    assert lake.stored(catalog.RAW_RECORDS, "response_id") == [(10,), (15,), (20,)]
+
+
+def test_fatal_responses_are_quarantined_with_their_bodies(lake):
+    answers = [(200, "{}"), (503, "busy"), (404, "gone"), (200, '{"error_code": 6001}')]
+    pages = [response("students", "1", http_status=status, body=body) for status, body in answers]
+    lake.land("api_pages", pages)
+    responses.triage_responses(lake.context)
+    assert lake.stored(catalog.REJECTED_RECORDS, "reason_code", "raw_payload") == [
+        ("http_status", b"gone"),
+        ("invalid_parameters", b'{"error_code": 6001}'),
+    ]
+
+
 def test_records_are_discovered_in_document_order(lake):
     bodies = [
         {"z": {"none": [], "mixed": [{}, 1], "items": [{"id": 1}]}, "a": [{"id": 2}]},
@@ -249,11 +291,20 @@ def test_a_raw_batch_keeps_its_payload_and_finds_its_master(lake):
 
 
 def test_ranges_are_cut_into_chunks_and_invalid_ones_reported(lake):
-    ranges = [("1-1-2026", "10-01-2026", 4), ("2-1-2026", "1-1-2026", 4), ("1-1-2026", "1-1-2026", 0)]
+    ranges = [
+        ("1-1-2026", "10-01-2026", 4),
+        ("2-1-2026", "1-1-2026", 4),
+        ("1-1-2026", "1-1-2026", 0),
+    ]
     lake.land(
         "collection_windows",
         [
-            {"job_name": "enrollment_reports", "start_date": start, "end_date": end, "chunk_days": days}
+            {
+                "job_name": "enrollment_reports",
+                "start_date": start,
+                "end_date": end,
+                "chunk_days": days,
+            }
             for start, end, days in ranges
         ],
     )

@@ -28,7 +28,7 @@ def check(spark):
 def test_trim_strips_exactly_what_python_does(check):
     characters = (chr(code) for code in range(sys.maxunicode))
     spaces = "".join(filter(str.isspace, characters))
-    samples = [f"{spaces}a b{spaces}", "​a﻿", "é", "\x00a~", "", spaces]
+    samples = [f"{spaces}a b{spaces}", "\u200ba\ufeff", "é", "\x00a~", "", spaces]
     samples += [padded for space in spaces for padded in (f"{space}a", f"a{space}")]
     check(text.trim("v"), {sample: sample.strip() for sample in samples} | {None: None})
 
@@ -69,9 +69,21 @@ def test_the_two_roundings_match_numpy_and_python(spark):
 
 def test_dates(check):
     february = dict.fromkeys(["01-02-2026", " 2026-2-1 ", "1/2/2026"], date(2026, 2, 1))
-    junk = ["31-02-2026", "1-2-26", "001-2-2026", "1-2-0000", "1-2/2026", "2026-02-01T00:00:00", None]
+    junk = [
+        "31-02-2026",
+        "1-2-26",
+        "001-2-2026",
+        "1-2-0000",
+        "1-2/2026",
+        "2026-02-01T00:00:00",
+        None,
+    ]
     check(times.day_first_date("v"), february | dict.fromkeys(junk))
-    month_names = {"01 Jul 2026": date(2026, 7, 1), "1 JUL 2026": date(2026, 7, 1), "1 July 2026": None}
+    month_names = {
+        "01 Jul 2026": date(2026, 7, 1),
+        "1 JUL 2026": date(2026, 7, 1),
+        "1 July 2026": None,
+    }
     check(times.parse_date("v", "d MMM yyyy"), month_names)
 
 
@@ -107,8 +119,11 @@ def test_wall_clocks_survive_the_session_zones_clock_change(check):
 
 
 def test_json_must_be_exactly_one_value(check):
-    valid = {' {"b": 1, "a": {"é": [null], "c": 2}}\n': '{"a":{"c":2,"é":[null]},"b":1}', "null": "null"}
-    junk = ["", "{} x", "{},{}", "{}]", "{},1]", '{"a":1,}', "NaN", "01", "'a'", "﻿{}", None]
+    valid = {
+        ' {"b": 1, "a": {"é": [null], "c": 2}}\n': '{"a":{"c":2,"é":[null]},"b":1}',
+        "null": "null",
+    }
+    junk = ["", "{} x", "{},{}", "{}]", "{},1]", '{"a":1,}', "NaN", "01", "'a'", "\ufeff{}", None]
     check(payloads.canonical_json(payloads.parse_json("v")), valid | dict.fromkeys(junk))
 
 
@@ -134,7 +149,9 @@ def test_record_keys_cannot_collide_by_concatenation(check):
 
 
 def test_fingerprints_tell_where_the_null_is(spark):
-    pairs = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string")
+    pairs = spark.createDataFrame(
+        [("a", None), (None, "a"), ("a", ""), ("", "a")], "x string, y string"
+    )
     assert pairs.selectExpr(*keys.fingerprint(["x", "y"])).distinct().count() == 4
 
 

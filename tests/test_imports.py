@@ -36,7 +36,7 @@ def test_sheet_cells_keep_their_types():
 
 
 def test_records_keep_their_source_numbers(lake):
-    text = '﻿user_id, name\r\n1,Asha\r\n\r\n , \r\n1,Asha\r\n2,"R ""x""\nS"\r\n3,\r\n'
+    text = '\ufeffuser_id, name\r\n1,Asha\r\n\r\n , \r\n1,Asha\r\n2,"R ""x""\nS"\r\n3,\r\n'
     sheet = [["user_id", "name", ""], None, [1, "Asha"], ["", None], [" "], [1, "Asha", ""]]
     lake.land("import_files", [upload("a.CSV", text), upload("b.xlsx", workbook({"S": sheet}))])
     assert import_files(lake.context).status == "SUCCESS"
@@ -57,7 +57,7 @@ def test_a_flawed_file_loads_nothing(lake):
         "unsupported_type": upload("a.csv.bak", "a\n1\n"),
         "unreadable": upload("a.csv", b"a\n" + b"1\n" * 20_000 + b"\xff\n"),
         "missing_sheet": upload("a.xlsx", workbook({"S": [["a"]]}), sheet_name="T"),
-        "empty_file": upload("a.tsv", "﻿"),
+        "empty_file": upload("a.tsv", "\ufeff"),
         "bad_headers": upload("a.csv", "Email,email\n1,2\n"),
         "missing_columns": upload("a.csv", "name\n1\n", required_columns=["Name"]),
         "wrong_width": upload("a.csv", "a,b\n1,2\n3\n"),
@@ -73,7 +73,9 @@ def test_a_flawed_file_loads_nothing(lake):
 
 def test_only_a_loaded_file_blocks_its_bytes(lake):
     text = "a\n" + "x" * 200_000
-    lake.land("import_files", [upload("a.csv", text, required_columns=["b"]), upload("b.csv", text)])
+    lake.land(
+        "import_files", [upload("a.csv", text, required_columns=["b"]), upload("b.csv", text)]
+    )
     import_files(lake.context)
     lake.land("import_files", [upload("c.csv", text), upload("d.csv", text, source_name="other")])
     import_files(lake.context)
@@ -97,12 +99,17 @@ def test_a_stop_between_rows_and_ledger_loads_nothing_twice(lake):
 
 
 def test_an_export_replaces_a_report_and_refreshes_its_arrival(lake):
-    lake.land("api_pages", [response("enrollment_reports", "k", [{"enrollment_id": 1, "name": "A"}])])
+    lake.land(
+        "api_pages", [response("enrollment_reports", "k", [{"enrollment_id": 1, "name": "A"}])]
+    )
     first = collect_enrollment_reports(lake.context)
     texts = [",".join(catalog.REPORT_FIELDS) + "\n 1 ,2-1-2026\n ,3-1-2026\n", "enrollment_id\n2\n"]
     lake.land(
         "import_files",
-        [upload("e.csv", text, source_name="enrollment_export", uploaded_at=at(9)) for text in texts],
+        [
+            upload("e.csv", text, source_name="enrollment_export", uploaded_at=at(9))
+            for text in texts
+        ],
     )
     for _ in range(2):
         run = load_enrollment_export(lake.context)

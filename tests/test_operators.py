@@ -66,9 +66,13 @@ def test_measures_of_an_empty_checkpoint(spark):
 def test_running_aggregates_carry_across_slices(spark, slice_rows):
     draw = Random(slice_rows)
     keys = ["hot"] * 5 + [None, *"abcdefgh"]
-    rows = [(draw.choice(keys), seq, draw.choice([None, -2, 5])) for seq in draw.sample(range(999), 300)]
+    rows = [
+        (draw.choice(keys), seq, draw.choice([None, -2, 5])) for seq in draw.sample(range(999), 300)
+    ]
     expected = {"number": [], "total": [], "previous": []}
-    for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), -row[1])), lambda row: row[0]):
+    for _, group in groupby(
+        sorted(rows, key=lambda row: (str(row[0]), -row[1])), lambda row: row[0]
+    ):
         before = []
         for _, seq, amount in group:
             expected["number"].append((seq, len(before) + 1))
@@ -150,7 +154,11 @@ def test_sliding_limit_matches_a_replay(spark, configure, limit, seconds):
     draw = Random(limit)
     paces = {"flood": (0.25, 400), "ties": (9, 20), "bursts": (1, 900), "calm": (7, 9_000)}
     arrivals = [
-        {"key": key, "received_at": at(step * draw.randrange(steps)), "request_id": f"{draw.random()}"}
+        {
+            "key": key,
+            "received_at": at(step * draw.randrange(steps)),
+            "request_id": f"{draw.random()}",
+        }
         for key, (step, steps) in paces.items()
         for _ in range(600)
     ]

@@ -18,7 +18,7 @@ CUTOFF = date(2026, 7, 31)
 
 
 def _term(draw, batches=12, students=60, sessions=16):
-    """Marks of students who differ in diligence, and who leave sooner the less diligent they are."""
+    """Marks of students who leave sooner the less diligent they are."""
     marks = []
     for batch in range(batches):
         for student in range(batch * students, (batch + 1) * students):
@@ -27,18 +27,24 @@ def _term(draw, batches=12, students=60, sessions=16):
                 has_left = has_left or draw.random() < 0.12 * (1 - diligence)
                 status = "P" if not has_left and draw.random() < diligence else "A"
                 day = CUTOFF + timedelta(days=session - 7)
-                marks.append(mark(student, status, session, batch_id=batch, class_date=f"{day:%d %b %Y}"))
+                marks.append(
+                    mark(student, status, session, batch_id=batch, class_date=f"{day:%d %b %Y}")
+                )
     return marks
 
 
 def _roc_area(scored):
-    leavers, stayers = ([score for score, dropped in scored if dropped is side] for side in (True, False))
+    leavers, stayers = (
+        [score for score, dropped in scored if dropped is side] for side in (True, False)
+    )
     return mean((a > b) + (a == b) / 2 for a in leavers for b in stayers)
 
 
 def test_the_exact_columns_of_the_learned_queries(spark, tables):
     risks = predictions.dropout_risk(spark, tables)
-    assert_same_rows(rows(risks.drop("risk")), rows(run_sql(predictions_sql.DROPOUT_EXAMPLES, tables)))
+    assert_same_rows(
+        rows(risks.drop("risk")), rows(run_sql(predictions_sql.DROPOUT_EXAMPLES, tables))
+    )
     assert all(0 <= risk <= 1 for (risk,) in values(risks, "risk"))
 
     forecast = predictions.session_turnout_forecast(spark, tables)
@@ -61,7 +67,9 @@ def test_dropout_risk_holds_up_on_students_it_never_saw(spark, lake, tmp_path):
         {
             "test_rows": len(tested),
             "roc_area": _roc_area([(row["risk"], row["dropped"]) for row in tested]),
-            "baseline_roc_area": _roc_area([(-row["early_present"], row["dropped"]) for row in tested]),
+            "baseline_roc_area": _roc_area(
+                [(-row["early_present"], row["dropped"]) for row in tested]
+            ),
             "squared_error": mean((row["dropped"] - row["risk"]) ** 2 for row in tested),
             "baseline_squared_error": mean((row["dropped"] - share) ** 2 for row in tested),
         }
@@ -73,7 +81,9 @@ def test_dropout_risk_holds_up_on_students_it_never_saw(spark, lake, tmp_path):
         return row["student_id"] % 5 == 0 and row["attendance_id"] >= 5
 
     other = Lake(spark, tmp_path / "other")
-    other.land("attendance_marks", [m | {"attendance_status": "A"} if is_unseen(m) else m for m in marks])
+    other.land(
+        "attendance_marks", [m | {"attendance_status": "A"} if is_unseen(m) else m for m in marks]
+    )
     score_dropout_risk(other.context)
     assert dict(other.stored(catalog.DROPOUT_RISK, "student_id", "risk")) == pytest.approx(
         {row["student_id"]: row["risk"] for row in scored}
@@ -81,9 +91,14 @@ def test_dropout_risk_holds_up_on_students_it_never_saw(spark, lake, tmp_path):
 
 
 def test_dropout_risk_where_nobody_drops_out(lake):
-    lake.land("attendance_marks", [mark(student, session=s) for student in (1, 5) for s in range(10)])
+    lake.land(
+        "attendance_marks", [mark(student, session=s) for student in (1, 5) for s in range(10)]
+    )
     assert score_dropout_risk(lake.context).notes["roc_area"] is None
-    assert lake.stored(catalog.DROPOUT_RISK) == [(1, 1, 5, False, False, 0.0), (1, 5, 5, False, True, 0.0)]
+    assert lake.stored(catalog.DROPOUT_RISK) == [
+        (1, 1, 5, False, False, 0.0),
+        (1, 5, 5, False, True, 0.0),
+    ]
 
 
 def test_the_forecast_beats_the_batch_mean_without_seeing_the_future(spark, lake, tmp_path):
@@ -99,7 +114,10 @@ def test_the_forecast_beats_the_batch_mean_without_seeing_the_future(spark, lake
     forecast_turnout(other.context.with_settings(as_of=CUTOFF))
     shown = ("batch_id", "session_id", "predicted_present")
     assert_same_rows(
-        *(rows(each.warehouse.read(catalog.TURNOUT_FORECAST).select(*shown)) for each in (lake, other))
+        *(
+            rows(each.warehouse.read(catalog.TURNOUT_FORECAST).select(*shown))
+            for each in (lake, other)
+        )
     )
 
 
@@ -110,7 +128,9 @@ def _recommend(spark, paths, catalogue, per_student):
         for step, bundle in enumerate(path)
     ]
     schema = "user_id string, bundle_id string, enrollment_day date, enrollment_date timestamp"
-    courses = spark.createDataFrame([(c, c.upper()) for c in catalogue], "bundle_id string, course_name string")
+    courses = spark.createDataFrame(
+        [(c, c.upper()) for c in catalogue], "bundle_id string, course_name string"
+    )
     odd = [(None, catalogue[0], None, None), ("nobody", None, None, None), enrollments[0]]
     return recommend(spark.createDataFrame(enrollments + odd, schema), courses, per_student)
 
@@ -122,7 +142,9 @@ def paths():
     chosen = {}
     for student in range(400):
         own = draw.choice(subjects)
-        picks = (draw.choice(own if draw.random() < 0.8 else draw.choice(subjects)) for _ in range(4))
+        picks = (
+            draw.choice(own if draw.random() < 0.8 else draw.choice(subjects)) for _ in range(4)
+        )
         chosen[f"s{student}"] = list(dict.fromkeys(picks))
     return chosen
 
@@ -146,7 +168,9 @@ def test_recommendations_equal_scoring_every_course(spark, paths):
 def test_recommendations_find_a_hidden_enrollment_more_often_than_popularity(spark, paths):
     hidden = {user: path[-1] for user, path in list(paths.items())[:100] if len(path) > 1}
     known = {user: path[:-1] if user in hidden else path for user, path in paths.items()}
-    popular = [bundle for bundle, _ in Counter(b for path in known.values() for b in path).most_common()]
+    popular = [
+        bundle for bundle, _ in Counter(b for path in known.values() for b in path).most_common()
+    ]
     suggested = set(values(_recommend(spark, known, popular, 5), "user_id", "bundle_id"))
     hits = len(suggested & set(hidden.items()))
     lucky = sum(b in [c for c in popular if c not in known[user]][:5] for user, b in hidden.items())

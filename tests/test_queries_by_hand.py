@@ -6,7 +6,15 @@ from statistics import mean
 
 import pytest
 
-from cohortlake.queries import attendance, attendance_sql, events, events_sql, files, responses, streams
+from cohortlake.queries import (
+    attendance,
+    attendance_sql,
+    events,
+    events_sql,
+    files,
+    responses,
+    streams,
+)
 from cohortlake.queries.terms_sql import ok_responses
 from tests import by_hand
 from tests.compare import assert_same_rows, landed, rows, run_sql, values

@@ -86,7 +86,8 @@ def test_a_run_is_running_until_it_ends_and_hands_on_its_checkpoint(lake):
         ("manual", "SUCCESS", 5, 3, None),
         ("scheduled", "FAILED", 0, 0, "IncompleteListing"),
     ]
-    assert [event[1:] for event in values(ledger.events(), "audit_id", "event_type", "row_count")] == [
+    events = values(ledger.events(), "audit_id", "event_type", "row_count")
+    assert [event[1:] for event in events] == [
         ("job_started", None),
         ("checkpoint_committed", 3),
         ("job_finished", 3),
@@ -98,15 +99,21 @@ def test_a_run_is_running_until_it_ends_and_hands_on_its_checkpoint(lake):
 def test_a_failure_records_its_class_but_not_its_text(lake):
     with pytest.raises(KeyError), lake.warehouse.ledger.run("job", "manual"):
         raise KeyError("someone@private.example")
-    assert lake.runs("status", "error_category", "checkpoint_after") == [("FAILED", "KeyError", "{}")]
+    assert lake.runs("status", "error_category", "checkpoint_after") == [
+        ("FAILED", "KeyError", "{}")
+    ]
     entries = [path.read_text() for path in Path(lake.warehouse.root).rglob("*.json")]
     assert len(entries) == 2 and "private" not in json.dumps(entries)
 
 
 def test_a_job_quarantines_each_refusal_once(lake, notes):
-    for job, rows in [("a", [(1, "x", 0)]), ("a", [(1, "x", 0), (2, None, 0)]), ("b", [(1, "x", 0)])]:
+    for job, rows in [
+        ("a", [(1, "x", 0)]),
+        ("a", [(1, "x", 0), (2, None, 0)]),
+        ("b", [(1, "x", 0)]),
+    ]:
         with lake.warehouse.ledger.run(job, "manual") as run:
-            lake.warehouse.quarantine(run, notes(*rows), reference="id", reason="'odd'", payload="note")
+            lake.warehouse.quarantine(run, notes(*rows), "id", "'odd'", payload="note")
     assert lake.stored(REJECTED_RECORDS) == [
         ("a", "1", "odd", sha256("x"), b"x"),
         ("a", "2", "odd", None, None),
