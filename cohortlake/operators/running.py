@@ -1,8 +1,8 @@
 """Running aggregates and row numbers over groups of any size.
 
-A plain window sorts a whole group in one task. Here the input is cut into consecutive slices of
-about ``slice_rows`` rows, the window runs inside each slice, and a slice starts from the totals
-of its group's earlier slices. The ordering must be unique within a group.
+A plain window sorts a whole group in one task. Here the ordered input is cut into slices of equal
+size, the window runs inside each slice, and a slice starts from the totals of its group's earlier
+slices. The ordering must be unique within a group. Each function checkpoints its input.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,10 @@ from cohortlake.functions.sql import struct
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
 from cohortlake.operators.joins import attach
 
-SLICE_ROWS = 500_000
+# An input up to the first size is one slice. A larger one gets a slice per core, and more where
+# the slices would otherwise exceed the second size.
+_ROWS_UNSLICED = 25_000
+_ROWS_PER_SLICE = 1_000_000
 
 # How the result within a slice combines with the one carried over from earlier slices.
 _COMBINE = {
@@ -31,17 +34,19 @@ def _over_earlier(keys: Sequence[str], order: Sequence[str]) -> str:
 
 
 def _with_earlier(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], fold: str, value: str, limit: int
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], fold: str, value: str
 ) -> DataFrame:
     """Add ``_earlier``: ``fold(value)`` over the rows of the group that come before each row."""
     slice_keys = [*keys, "_slice"]
     local = f"{fold}({value}) {_over_earlier(slice_keys, order)}"
     sliced, size = measured_checkpoint(project(frame, "*", _slice="0"), rows="count(*)")
-    if size["rows"] <= limit:
+    if size["rows"] <= _ROWS_UNSLICED:
         folded = project(sliced, "*", _local=local, _carried="NULL")
     else:
         bounds = [F.expr(sql) for sql in (*keys, *order)]
-        ranges = sliced.repartitionByRange(ceil(size["rows"] / limit), *bounds)
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        slices = max(cores, ceil(size["rows"] / _ROWS_PER_SLICE))
+        ranges = sliced.repartitionByRange(slices, *bounds)
         # Range bounds come from a sample, so the slices are fixed before they are read twice.
         sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
         totals = aggregate(sliced, slice_keys, _total=f"{fold}({value})")
@@ -53,39 +58,23 @@ def _with_earlier(
 
 
 def with_sum_before(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    name: str,
-    slice_rows: int = SLICE_ROWS,
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows; zero on its first row."""
-    summed = _with_earlier(frame, keys, order, "sum", value, slice_rows)
-    return summed.withColumnRenamed("_earlier", name)
+    return _with_earlier(frame, keys, order, "sum", value).withColumnRenamed("_earlier", name)
 
 
 def with_row_number(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    slice_rows: int = SLICE_ROWS,
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number the rows of each group from 1, or all rows if there are no keys."""
-    counted = _with_earlier(frame, keys, order, "sum", "1", slice_rows)
+    counted = _with_earlier(frame, keys, order, "sum", "1")
     return project(counted, "*", **{name: "_earlier + 1"}).drop("_earlier")
 
 
 def with_previous(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    name: str,
-    slice_rows: int = SLICE_ROWS,
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add ``value`` as it was on the group's previous row; null on its first row."""
-    placed = struct([*order, f"{value} AS _value"])
-    lagged = _with_earlier(frame, keys, order, "max", placed, slice_rows)
+    lagged = _with_earlier(frame, keys, order, "max", struct([*order, f"{value} AS _value"]))
     return project(lagged, "*", **{name: "_earlier._value"}).drop("_earlier")

@@ -1,9 +1,10 @@
 """Starting a stream whose micro-batches are audited runs that can safely be repeated."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.jobs.base import Context
@@ -26,6 +27,19 @@ _STATE_ON_DISK = {
 BatchWork = Callable[[Context, Run, DataFrame], None]
 
 
+@contextmanager
+def _defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Fill in the options that the session leaves open while a starting stream copies them."""
+    unset = [option for option in options if spark.conf.get(option, None) is None]
+    for option in unset:
+        spark.conf.set(option, options[option])
+    try:
+        yield
+    finally:
+        for option in unset:
+            spark.conf.unset(option)
+
+
 def start_stream(
     context: Context,
     name: str,
@@ -57,9 +71,7 @@ def start_stream(
         with warehouse.ledger.run(name, "streaming", f"{stream_id}-{batch_id}") as run:
             work(Context(landing, warehouse, context.settings), run, batch)
 
-    for option, value in _STATE_ON_DISK.items():
-        if rows.sparkSession.conf.get(option, None) is None:
-            rows.sparkSession.conf.set(option, value)
     writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{context.warehouse.root}/system/streams/{name}")
+    with _defaults(context.spark, _STATE_ON_DISK):
+        return writer.start(checkpointLocation=f"{context.warehouse.root}/system/streams/{name}")

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from cohortlake.errors import ConfigurationError
-from cohortlake.operators import components
+from cohortlake.operators import components, running
 from cohortlake.operators.frames import aggregate, measured_checkpoint
 from cohortlake.operators.joins import attach
 from cohortlake.operators.keyed import first_per_key, last_per_key, upsert
@@ -62,7 +62,13 @@ def test_measures_of_an_empty_checkpoint(spark):
     assert (frame.count(), measures) == (0, {"rows": 0, "last": None})
 
 
-@pytest.mark.parametrize("slice_rows", [17, 10_000])
+@pytest.fixture(params=[17, 10_000], ids=["many slices", "one slice"])
+def slice_rows(request, monkeypatch):
+    monkeypatch.setattr(running, "_ROWS_UNSLICED", request.param)
+    monkeypatch.setattr(running, "_ROWS_PER_SLICE", request.param)
+    return request.param
+
+
 def test_running_aggregates_carry_across_slices(spark, slice_rows):
     draw = Random(slice_rows)
     keys = ["hot"] * 5 + [None, *"abcdefgh"]
@@ -82,17 +88,17 @@ def test_running_aggregates_carry_across_slices(spark, slice_rows):
 
     grouped = (spark.createDataFrame(rows, "key string, seq int, amount int"), ["key"], ["-seq"])
     found = {
-        "number": with_row_number(*grouped, "number", slice_rows),
-        "total": with_sum_before(*grouped, "amount", "total", slice_rows),
-        "previous": with_previous(*grouped, "amount", "previous", slice_rows),
+        "number": with_row_number(*grouped, "number"),
+        "total": with_sum_before(*grouped, "amount", "total"),
+        "previous": with_previous(*grouped, "amount", "previous"),
     }
     for name, frame in found.items():
         assert frame.columns == ["key", "seq", "amount", name]
         assert values(frame, "seq", name) == sorted(expected[name])
 
 
-def test_row_numbers_without_a_key(spark):
-    numbered = with_row_number(spark.range(0, 500, numPartitions=7), [], ["-id"], "place", 40)
+def test_row_numbers_without_a_key(spark, slice_rows):
+    numbered = with_row_number(spark.range(0, 500, numPartitions=7), [], ["-id"], "place")
     assert values(numbered) == [(n, 500 - n) for n in range(500)]
 
 
