@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cohortlake.errors import RefusedFile
 from cohortlake.jobs.base import Context, job
 from cohortlake.operators.frames import measured_checkpoint, project
+from cohortlake.operators.joins import join
 from cohortlake.plans import imports
 from cohortlake.session import meanwhile
 from cohortlake.warehouse import catalog
@@ -20,7 +21,8 @@ def import_uploads(context: Context, run: Run, files: DataFrame) -> None:
     ledger = context.warehouse.table(catalog.IMPORT_LEDGER)
     rows = context.warehouse.table(catalog.IMPORTED_ROWS)
     loaded = ledger.read().where("status = 'LOADED'")
-    described = imports.describe_files(files.join(loaded.select("file_id"), "file_id", "left_anti"))
+    not_yet_loaded = join(files, loaded.select("file_id"), "file_id", "left_anti")
+    described = imports.describe_files(not_yet_loaded)
     records = imports.read_records(described)
     judged = imports.judge_files(described, records, loaded.select("import_id"))
     written = rows.insert_new(run.stamp(imports.imported_rows(judged, records)))

@@ -6,7 +6,7 @@ from cohortlake.functions.sql import literal
 from cohortlake.jobs import collect
 from cohortlake.jobs.attendance import collect_attendance
 from cohortlake.jobs.base import Context, Job, job
-from cohortlake.operators.frames import measured_checkpoint, project
+from cohortlake.operators.frames import measured_checkpoint, project, spread
 from cohortlake.plans import enrollments, silver
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
@@ -54,7 +54,8 @@ def merge_enrollments(
     run.rows_read = reports.count()
     rows = enrollments.from_reports(silver.enrollment_reports(reports))
     if events is not None:
-        purchases, found = measured_checkpoint(enrollments.purchase_events(events), rows="count(*)")
+        purchases = enrollments.purchase_events(spread(events))
+        purchases, found = measured_checkpoint(purchases, rows="count(*)")
         run.rows_read += found["rows"]
         rows = enrollments.reconcile(rows, enrollments.latest_purchases(purchases))
     table = context.warehouse.table(catalog.SILVER_ENROLLMENTS)

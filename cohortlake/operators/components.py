@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, join
 
 _LINKS_IN_MEMORY = 1_000_000
 
@@ -80,6 +80,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = project(edges.where("node != other"), "greatest(node, other)", "least(node, other)")
     roots = _link_to_roots(links.toDF("node", "parent"))
     sizes = aggregate(project(roots, group_id="root"), ["group_id"], members="count(*) + 1")
-    grouped = project(nodes.join(roots, "node", "left"), "node", group_id="coalesce(root, node)")
+    grouped = project(join(nodes, roots, "node", "left"), "node", group_id="coalesce(root, node)")
     sized = attach(grouped, sizes, ["group_id"])
     return project(sized, "node", "group_id", group_size="coalesce(members, 1)")

@@ -48,7 +48,7 @@ def spread(frame: DataFrame) -> DataFrame:
     Payloads compress so well that one small file can hold much parsing. A large scan is left alone.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
 def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced under a hot key, and broadcasts that are checked first."""
+"""Joins that stay balanced under a hot key and broadcast only what was measured to be small."""
 
 from collections.abc import Sequence
 
@@ -8,33 +8,39 @@ from pyspark.sql import functions as F
 from cohortlake.functions.sql import struct
 from cohortlake.operators.frames import project
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_PER_ROW = 48
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+
+# What a broadcast row of a few fixed-width columns takes, at most.
+NARROW_ROW_BYTES = 64
+
+
+def join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """An equi-join that shuffles, unless ``right`` comes from :func:`broadcast_if_small`.
+
+    Left to itself, Spark guesses a side's size from its compressed files. Marks and payloads
+    compress fifty-fold, so it would send millions of rows to every executor.
+    """
+    return left.hint("merge").join(right, keys, how)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a lookup on like-named keys, with null equal to null.
+    """Join many rows to one of a lookup, where a key may be hot. Null equals null.
 
     Adaptive execution spreads a hot key over many tasks only if it shuffles both sides itself. A
     lookup that was just aggregated by the key is already partitioned by it, which silently rules
-    that out. Joining on a struct of the keys gives both sides a shuffle of their own. A lookup
-    that turns out small is still broadcast, by its measured size.
+    that out. Joining on a struct of the keys gives both sides a shuffle of their own.
     """
     values = [name for name in lookup.columns if name not in keys]
     left = project(rows, "*", _key=struct(keys))
     right = project(lookup, *values, _key=struct(keys))
-    return left.join(right, "_key", how).drop("_key")
+    return join(left, right, "_key", how).drop("_key")
 
 
 def key_bytes(key: str) -> str:
-    """An aggregate that bounds the size of a text key column once it is broadcast."""
-    return f"coalesce(sum(octet_length({key}) + {_BYTES_PER_ROW}), 0)"
-
+    """An aggregate that bounds the broadcast size of narrow rows with one text column."""
+    return f"coalesce(sum(octet_length({key}) + {NARROW_ROW_BYTES}), 0)"
 
-def broadcast_if_small(keys: DataFrame, measured_bytes: int) -> DataFrame:
-    """Broadcast keys whose :func:`key_bytes` are small; larger ones are joined by a shuffle.
 
-    Adaptive execution finds out the same, but only after it has begun to shuffle the other side.
-    A small micro-batch should not do that to a whole stored table.
-    """
-    return F.broadcast(keys) if measured_bytes <= MAX_BROADCAST_BYTES else keys
+def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
+    """Broadcast a frame that is known to be small, sparing the other side of a join its shuffle."""
+    return F.broadcast(frame) if measured_bytes <= MAX_BROADCAST_BYTES else frame

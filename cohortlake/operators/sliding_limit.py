@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.errors import ConfigurationError
 from cohortlake.operators.frames import aggregate, measured_checkpoint, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, broadcast_if_small, join, key_bytes
 
 _BY_SLOT = "OVER (PARTITION BY key ORDER BY slot)"
 
@@ -53,12 +53,13 @@ class SlidingLimit:
         micros = "unix_micros(received_at)"
         slot = f"({micros} - pmod({micros}, {self.micros})) div {self.micros}"
         timed = project(arrivals, "key", "request_id", micros=micros, slot=slot)
-        bursts, found = measured_checkpoint(self._bursts(timed), slots="count(*)")
-        if not found["slots"]:
+        bursts, size = measured_checkpoint(self._bursts(timed), bytes=key_bytes("key"))
+        if not size["bytes"]:
             return timed.select("request_id").where("false")
+        bursts = broadcast_if_small(bursts, size["bytes"])
         contested = attach(timed, bursts, ["key", "slot"], "inner")
         admitted = self._admitted(contested)
-        return contested.select("request_id").join(admitted, "request_id", "left_anti")
+        return join(contested.select("request_id"), admitted, "request_id", "left_anti")
 
     def _admitted(self, contested: DataFrame) -> DataFrame:
         """Find how many arrivals each instant admits, then which ones."""

@@ -13,6 +13,7 @@ from cohortlake.functions.numbers import number, percentage, round2
 from cohortlake.functions.sql import all_labels, literal
 from cohortlake.functions.times import SECONDS_PER_DAY, second_of_day
 from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.joins import join
 from cohortlake.operators.running import with_row_number
 from cohortlake.plans.marks import DEFAULT_RULES, AttendanceRules, distinct_marks, with_parsed_date
 
@@ -99,7 +100,7 @@ def numbered_sessions(
         SESSION,
         **{count: f"count_if(is_{name})" for name, count in COUNTS.items()},
     )
-    sessions = _timetable(usable, as_of, labels).join(counts, SESSION)
+    sessions = join(_timetable(usable, as_of, labels), counts, SESSION)
     numbered = with_row_number(sessions, ["batch_id"], ["starts_at", "session_id"], "place")
     return project(numbered, "* EXCEPT (place)", session_number="CAST(place AS INT)")
 
@@ -134,7 +135,7 @@ def batch_rosters(usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES) ->
         average_rating=round2(f"avg({rating})"),
     )
     rosters = aggregate(usable, ["batch_id"], total_students_enrolled="count(DISTINCT student_id)")
-    return rosters.join(ratings, "batch_id", "left")
+    return join(rosters, ratings, "batch_id", "left")
 
 
 def batch_table(sessions: DataFrame, rosters: DataFrame, window: tuple[date, date]) -> DataFrame:
@@ -165,7 +166,7 @@ def batch_table(sessions: DataFrame, rosters: DataFrame, window: tuple[date, dat
         lowest_class_attendance=f"min({present})",
     )
     return project(
-        from_sessions.join(rosters, "batch_id"),
+        join(from_sessions, rosters, "batch_id"),
         "CAST(batch_id AS STRING)",
         "* EXCEPT (batch_id, mean_present)",
         summary_window_start=literal(window[0]),

@@ -10,7 +10,7 @@ from cohortlake.functions.payloads import parse_json
 from cohortlake.functions.sql import all_labels, first_label, is_in, literal
 from cohortlake.functions.times import instant_date
 from cohortlake.operators.frames import aggregate, evaluate_once, project, union_all
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import last_per_key
 from cohortlake.operators.running import with_row_number, with_sum_before
 
@@ -119,7 +119,7 @@ def reconcile_counts(runs: DataFrame, events: DataFrame) -> DataFrame:
         "commit_mismatch": "commits > 0 AND NOT committed <=> rows_written",
     }
     return project(
-        claims.distinct().join(trails, "run_id", "left"),
+        join(claims.distinct(), trails, "run_id", "left"),
         *claims.columns,
         commit_count="coalesce(commits, 0)",
         committed_rows="if(commits IS NULL, 0, committed)",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.payloads import parse_json, payload_hash, sha256
 from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.joins import join
 
 _STORE, _ID = "legacy_source_database", "legacy_source_id"
 _LOG_NAMES = {"source_database": _STORE, "legacy_id": _ID}
@@ -15,14 +16,14 @@ def missing_events(legacy: DataFrame, log: DataFrame) -> DataFrame:
     Only that pair is compared, so a payload that has changed since is not copied again.
     """
     tagged = legacy.withColumnsRenamed(_LOG_NAMES)
-    return tagged.join(log.select(_STORE, _ID).dropna().distinct(), [_STORE, _ID], "left_anti")
+    return join(tagged, log.select(_STORE, _ID).dropna().distinct(), [_STORE, _ID], "left_anti")
 
 
 def store_summaries(legacy: DataFrame, copied: DataFrame) -> DataFrame:
     """The rows read from each store, the rows copied from it and its highest id."""
     read = aggregate(legacy, ["source_database"], rows_read="count(*)", highest_id="max(legacy_id)")
     written = aggregate(project(copied, source_database=_STORE), ["source_database"], n="count(*)")
-    both = read.join(written, "source_database", "left")
+    both = join(read, written, "source_database", "left")
     return project(both, "* EXCEPT (n)", rows_written="coalesce(n, 0)")
 
 
@@ -34,5 +35,5 @@ def changed_since_copy(legacy: DataFrame, log: DataFrame) -> DataFrame:
     content = f"coalesce({payload_hash(parse_json('raw_payload'))}, {sha256('raw_payload')})"
     copies = project(log.dropna(subset=[_STORE, _ID]), _STORE, _ID, stored_sha256=content)
     originals = project(legacy.withColumnsRenamed(_LOG_NAMES), _STORE, _ID, legacy_sha256=content)
-    pairs = copies.distinct().join(originals, [_STORE, _ID])
+    pairs = join(copies.distinct(), originals, [_STORE, _ID])
     return pairs.where("NOT stored_sha256 <=> legacy_sha256")

@@ -13,7 +13,7 @@ from cohortlake.functions.sql import case, first_label, is_in, struct, translate
 from cohortlake.functions.text import trim
 from cohortlake.functions.times import epoch_date
 from cohortlake.operators.frames import aggregate, checkpoint, project, union_all
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import last_per_key
 from cohortlake.operators.running import with_previous, with_row_number
 from cohortlake.sources.listings import RECORD_ORDER, Listings
@@ -148,7 +148,7 @@ def _merge(batches: DataFrame, courses: DataFrame, keep: str = "true") -> DataFr
         bundle_enrollment_count="try_sum(batch_enrollment_count)",
         latest_place=f"max_by(place, {recency})",
     )
-    bundles = checkpoint(totals.join(courses, "bundle_id", "full"))
+    bundles = checkpoint(join(totals, courses, "bundle_id", "full"))
     listed = project(
         last_per_key(attach(batches, bundles, ["bundle_id"]).where(keep), _KEY, ["place"]),
         "*",
@@ -221,7 +221,7 @@ def change_history(pages: DataFrame) -> DataFrame:
     versions = with_row_number(changes, ["bundle_id"], ["response_id"], "version")
     ends = project(versions, "bundle_id", version="version - 1", valid_to="valid_from")
     return project(
-        versions.join(ends, ["bundle_id", "version"], "left"),
+        join(versions, ends, ["bundle_id", "version"], "left"),
         "bundle_id",
         "CAST(version AS INT) AS version_number",
         "payload_sha256",

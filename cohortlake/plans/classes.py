@@ -14,7 +14,7 @@ from cohortlake.functions.text import trim
 from cohortlake.functions.times import IST_OFFSET_SECONDS, epoch_date, epoch_wall_clock
 from cohortlake.operators.components import connected_components
 from cohortlake.operators.frames import checkpoint, evaluate_once, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import first_per_key, last_per_key
 from cohortlake.sources.listings import RECORD_ORDER, Listings
 from cohortlake.sources.resources import CLASSES, SESSIONS
@@ -58,7 +58,7 @@ def class_parents(lookup: DataFrame) -> DataFrame:
 def still_pending(parents: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     """The parents that no stored row refers to yet. The output table is its own checkpoint."""
     done = project(stored, request_key=id_column).distinct()
-    return parents.join(done, "request_key", "left_anti")
+    return join(parents, done, "request_key", "left_anti")
 
 
 def class_lookup(parents: DataFrame, listings: Listings) -> DataFrame:
@@ -116,7 +116,7 @@ def class_sessions(parents: DataFrame, listings: Listings) -> DataFrame:
     # All sessions of a request come from one response, which bounds the window.
     number = """row_number() OVER (PARTITION BY request_key, master_batch_id
         ORDER BY session_start_ist NULLS LAST, position)"""
-    numbered = project(sessions.join(parents, "request_key"), "*", session_number=number)
+    numbered = project(join(sessions, parents, "request_key"), "*", session_number=number)
     return last_per_key(numbered, ["session_id"], RECORD_ORDER).drop(*RECORD_ORDER, "request_key")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.numbers import percentage
 from cohortlake.operators.frames import aggregate, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, join
 from cohortlake.operators.running import with_sum_before
 from cohortlake.plans.attendance import SESSION, student_statuses
 from cohortlake.plans.marks import CLASS_DAY, DEFAULT_RULES, AttendanceRules
@@ -97,7 +97,7 @@ def retention_curve(
     visits = attach(present, conducted.select(*SESSION, "session_number"), SESSION, "inner")
     last_visits = aggregate(visits, _STUDENT, session_number="max(session_number)")
     leavers = aggregate(last_visits, ["batch_id", "session_number"], leavers="count(*)")
-    with_leavers = conducted.join(leavers, ["batch_id", "session_number"], "left")
+    with_leavers = join(conducted, leavers, ["batch_id", "session_number"], "left")
     openings = project(sessions.where("session_number = 1"), "batch_id", opening="present_count")
     curve = project(
         attach(with_leavers, openings, ["batch_id"]),

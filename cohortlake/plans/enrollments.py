@@ -18,6 +18,7 @@ from cohortlake.functions.times import (
     utc_instant,
 )
 from cohortlake.operators.frames import aggregate, evaluate_once, project
+from cohortlake.operators.joins import join
 from cohortlake.operators.keyed import last_per_key
 from cohortlake.warehouse.catalog import SILVER_ENROLLMENTS
 
@@ -85,7 +86,7 @@ def _pick(*sources: tuple[str, str], columns: list[str]) -> dict[str, str]:
 def reconcile(reports: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per enrollment that has a cleaned report, a latest purchase or both."""
     purchases = purchases.withColumnRenamed("received_at", "source_updated_at")
-    sides = _packed(reports, "report").join(_packed(purchases, "purchase"), _KEY, "full")
+    sides = join(_packed(reports, "report"), _packed(purchases, "purchase"), _KEY, "full")
     return project(
         sides,
         _KEY,
@@ -129,7 +130,7 @@ def refreshed(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     A purchase that arrived before the stored one changes nothing, so events may be read late,
     out of order or twice. Neither source flag is ever reset.
     """
-    sides = _packed(fresh, "new").join(_packed(stored, "old"), _KEY, "left")
+    sides = join(_packed(fresh, "new"), _packed(stored, "old"), _KEY, "left")
     arrival = "struct({0}.source_updated_at, {0}.event_seq)"
     purchase_wins = f"""new.has_webhook_transaction AND (old.has_webhook_transaction IS NOT TRUE
         OR {arrival.format("new")} >= {arrival.format("old")})"""
@@ -152,7 +153,7 @@ def refreshed(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 def source_conflicts(reports: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per identity value that an enrollment's latest purchase overwrites in its report."""
-    both = _packed(reports, "report").join(_packed(purchases, "purchase"), _KEY)
+    both = join(_packed(reports, "report"), _packed(purchases, "purchase"), _KEY)
     comparisons = (
         struct(
             [

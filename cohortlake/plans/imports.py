@@ -6,7 +6,7 @@ from cohortlake.functions.payloads import canonical_json, sha256
 from cohortlake.functions.sql import first_label, is_in, literal
 from cohortlake.functions.text import clean, matching, trim
 from cohortlake.operators.frames import aggregate, checkpoint, evaluate_once, project, union_all
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import first_per_key, last_per_key
 from cohortlake.sources.uploads import FORMATS, split_records
 from cohortlake.warehouse.catalog import REPORT_FIELDS
@@ -75,8 +75,8 @@ def judge_files(described: DataFrame, records: DataFrame, loaded_before: DataFra
         widest=f"max(if({_IS_DATA}, width, NULL))",
         narrowest=f"min(if({_IS_DATA} AND NOT is_sheet, width, NULL))",
     )
-    files = described.drop("content").join(shapes, "file_id", "left")
-    files = files.join(headers, "file_id", "left")
+    files = join(described.drop("content"), shapes, "file_id", "left")
+    files = join(files, headers, "file_id", "left")
     has_blank = "coalesce(array_min(headers), '') = ''"
     spellings = "array_distinct(transform(headers, header -> upper(header)))"
     rules = {
@@ -92,7 +92,7 @@ def judge_files(described: DataFrame, records: DataFrame, loaded_before: DataFra
     # An earlier import has no file id here, and null sorts first.
     winners = first_per_key(union_all(claims), ["import_id"], ["file_id"])
     return project(
-        checked.join(project(winners, "file_id", is_first="true"), "file_id", "left"),
+        join(checked, project(winners, "file_id", is_first="true"), "file_id", "left"),
         "* EXCEPT (is_first)",
         reason="coalesce(flaw, if(is_first, NULL, 'duplicate_file'))",
     )
@@ -139,7 +139,7 @@ def read_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     lacks_field = "coalesce(array_min(places), -1) < 0"
     rules = {"unreadable": "is_unreadable", "missing_columns": lacks_field}
-    judged = project(exports.join(layouts, "file_id", "left"), "*", reason=first_label(rules))
+    judged = project(join(exports, layouts, "file_id", "left"), "*", reason=first_label(rules))
     accepted = judged.where("reason IS NULL").select("file_id", "uploaded_at", "places")
     values = {name: clean(f"get(texts, places[{i}])") for i, name in enumerate(REPORT_FIELDS)}
     data = attach(records.where("number > 1 AND size(texts) > 0"), accepted, ["file_id"], "inner")

@@ -10,6 +10,7 @@ from cohortlake.functions.sql import first_label, is_in, literal
 from cohortlake.functions.text import trim
 from cohortlake.functions.times import parse_date
 from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.joins import join
 
 CLASS_DAY = parse_date("class_date", "d MMM yyyy")
 
@@ -119,7 +120,7 @@ def judge_marks(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> Dat
     date_flaw, *later_flaws = _flaws(marks, rules).items()
     reasons = dict([date_flaw, ("duplicate", "is_first IS NULL"), *later_flaws])
     return project(
-        marks.join(firsts, "mark_seq", "left"), *marks.columns, reason_code=first_label(reasons)
+        join(marks, firsts, "mark_seq", "left"), *marks.columns, reason_code=first_label(reasons)
     )
 
 

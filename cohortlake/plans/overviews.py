@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.times import instant_date
 from cohortlake.operators.frames import aggregate
+from cohortlake.operators.joins import join
 
 _ENROLLMENT_COUNTS = {
     "enrollment_count": "count(*)",
@@ -18,7 +19,7 @@ _ENROLLMENT_COUNTS = {
 def _side_by_side(base: DataFrame, key: str, *summaries: DataFrame) -> DataFrame:
     """Left-join summaries to a base. Where one has no row, its counts and sums are zero."""
     for summary in summaries:
-        base = base.join(summary, key, "left")
+        base = join(base, summary, key, "left")
     return base.fillna(0, [name for name, kind in base.dtypes if kind == "bigint"])
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.sql import first_label, literal
 from cohortlake.operators.frames import aggregate, project, union_all
+from cohortlake.operators.joins import join
 from cohortlake.warehouse.table import TableSpec
 
 
 def _dangling(relation: str, references: DataFrame, targets: DataFrame) -> DataFrame:
     """The values of a one-column frame that another lacks, counted before they are joined."""
     used = aggregate(references.toDF("missing_id").dropna(), ["missing_id"], row_count="count(*)")
-    missing = used.join(targets.toDF("missing_id").distinct(), "missing_id", "left_anti")
+    missing = join(used, targets.toDF("missing_id").distinct(), "missing_id", "left_anti")
     return project(missing, f"{literal(relation)} AS relation", "*")
 
 
@@ -52,7 +53,7 @@ def attendance_crosscheck(session_attendance: DataFrame, class_sessions: DataFra
         "agree": "marks_present = totals_present",
     }
     return project(
-        marks.join(totals, key, "full"),
+        join(marks, totals, key, "full"),
         *key,
         "marks_present",
         "totals_present",

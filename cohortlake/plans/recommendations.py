@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.times import instant_date
 from cohortlake.operators.frames import aggregate, checkpoint, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, join
 from cohortlake.operators.running import with_previous, with_row_number
 
 # Imagined links added to each course, so that one with a single link does not look certain.
@@ -60,7 +60,8 @@ def recommend(enrollments: DataFrame, courses: DataFrame, per_student: int = 5)
         [*pair, "course_name"],
         score="max(score)",
         because_of="min(struct(-score, because_of)).because_of",
-    ).join(paths, pair, "left_anti")
+    )
+    unowned = join(scored, paths, pair, "left_anti")
     # Spark keeps only each student's leading rows in every task before it shuffles for this rank.
     rank = "row_number() OVER (PARTITION BY user_id ORDER BY score DESC, bundle_id) AS rank"
-    return project(scored, "user_id", rank, "* EXCEPT (user_id)").where(f"rank <= {per_student}")
+    return project(unowned, "user_id", rank, "* EXCEPT (user_id)").where(f"rank <= {per_student}")

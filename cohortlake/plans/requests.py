@@ -12,6 +12,7 @@ from cohortlake.functions.times import (
     parse_date,
 )
 from cohortlake.operators.frames import evaluate_once, project, union_all
+from cohortlake.operators.joins import join
 from cohortlake.plans.classes import batch_parents, class_parents, still_pending
 from cohortlake.plans.roster import eligible_students
 from cohortlake.sources.listings import Listings
@@ -123,5 +124,5 @@ def pending_requests(
         for resource, keys in pending.items()
     )
     listing = ["resource", "request_key"]
-    tried = requests.join(listings.attempts(), listing, "left")
+    tried = join(requests, listings.attempts(), listing, "left")
     return project(tried, *listing, responses="coalesce(responses, 0)")

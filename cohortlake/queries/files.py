@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import imports
+from cohortlake.operators.joins import join
 from cohortlake.queries.scratch import new_context, table_after
 from cohortlake.warehouse import catalog
 
@@ -19,7 +20,7 @@ def _imported_rows(spark: SparkSession, data_dir: str, suffixes: str) -> DataFra
     ledger = context.warehouse.read(catalog.IMPORT_LEDGER)
     files = ledger.where(rf"file_name RLIKE r'(?i)\.({suffixes})\z'")
     rows = context.warehouse.table(catalog.IMPORTED_ROWS).data()
-    return rows.join(files, "file_id", "left_semi").drop("import_id")
+    return join(rows, files, "file_id", "left_semi").drop("import_id")
 
 
 def import_delimited_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def with_record_list(pages: DataFrame) -> DataFrame:
     A preferred member wins even if it is empty. Otherwise the first non-empty list of objects
     does, and both columns are null if there is none.
     """
-    find = F.arrow_udf(_find_best_lists, "list_path STRING, records STRING").asNondeterministic()
+    find = F.arrow_udf(_find_best_lists, "list_path STRING, records STRING")
     responses = parse_responses(pages).where("is_ok")
     return responses.withColumn("found", find("body")).select(*pages.columns, "found.*")
 

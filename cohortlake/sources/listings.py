@@ -13,16 +13,26 @@ from pyspark.sql import DataFrame
 from cohortlake.functions.payloads import field
 from cohortlake.functions.sql import first_label, literal
 from cohortlake.operators.frames import aggregate, evaluate_once, measured_checkpoint, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import NARROW_ROW_BYTES, attach, broadcast_if_small, join
 from cohortlake.sources.resources import STUDENTS, Resource
 from cohortlake.sources.responses import HAS_SUCCESS_CODE, pages_of, parse_responses, per_resource
 
+RECORD_ORDER = ("response_id", "position")
+
 _LISTING = ["resource", "request_key"]
 _IS_INCOMPLETE = "page = stop_page AND status != 'complete'"
+
 # The roster is stored page by page, so its pages count even if a later one never arrives.
 _COUNTS = f"(status = 'complete' OR resource = '{STUDENTS.name}') AND is_walked"
 
-RECORD_ORDER = ("response_id", "position")
+# Why a walk stops at a page, given the page's last answer; null if it goes on.
+_STOP = first_label(
+    {
+        "missing_page": "answer IS NULL",
+        "bad_page": "NOT answer.is_usable",
+        "complete": "answer.is_final",
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -32,6 +42,7 @@ class Listings:
     Attributes:
         pages: The landed responses.
         walk: One row per listing and page number, with the listing's ``status``.
+        page_count: The number of pages that count.
         record_counts: The number of records that count, per resource.
         incomplete_count: The number of listings that are not complete.
         last_response_id: The newest response that counts.
@@ -39,6 +50,7 @@ class Listings:
 
     pages: DataFrame
     walk: DataFrame
+    page_count: int
     record_counts: dict[Resource, int]
     incomplete_count: int
     last_response_id: int | None
@@ -50,9 +62,10 @@ class Listings:
         list. With ``placeholders``, a page without records gives one row with a null record.
         """
         counting = self.walk.where(f"resource = {literal(resource.name)} AND {_COUNTS}")
-        responses = pages_of(self.pages, resource).join(
-            counting.select("response_id", "record_count"), "response_id"
+        ids = broadcast_if_small(
+            counting.select("response_id", "record_count"), self.page_count * NARROW_ROW_BYTES
         )
+        responses = join(pages_of(self.pages, resource), ids, "response_id")
         listed = field("try_parse_json(body)", resource.records_at, f"ARRAY<STRUCT<{fields}>>")
         explode = "posexplode_outer" if placeholders else "posexplode"
         return project(
@@ -65,7 +78,7 @@ class Listings:
 
     def limited_to(self, requested: DataFrame) -> "Listings":
         """The same walk, giving records only for the ``request_key`` values that are requested."""
-        return replace(self, walk=self.walk.join(requested, "request_key", "left_semi"))
+        return replace(self, walk=join(self.walk, requested, "request_key", "left_semi"))
 
     def verdicts(self) -> DataFrame:
         """One row per listing: how and where its walk stopped, and what it holds."""
@@ -93,7 +106,7 @@ def walk_listings(
     is_paged = any(resource.ends_when for resource in resources)
     walk = _walk_pages(answers) if is_paged else _walk_first_pages(answers)
     if requested is not None:
-        walk = walk.join(requested, "request_key", "left_semi")
+        walk = join(walk, requested, "request_key", "left_semi")
     walk = project(
         walk,
         *_LISTING,
@@ -110,12 +123,13 @@ def walk_listings(
     }
     walk, totals = measured_checkpoint(
         walk,
-        incomplete=f"count_if({_IS_INCOMPLETE})",
+        page_count=f"count_if({_COUNTS})",
+        incomplete_count=f"count_if({_IS_INCOMPLETE})",
         last_response_id=f"max(if({_COUNTS}, response_id, NULL))",
         **counted,
     )
-    record_counts = {each: totals[each.name] or 0 for each in resources}
-    return Listings(pages, walk, record_counts, totals["incomplete"], totals["last_response_id"])
+    record_counts = {each: totals.pop(each.name) or 0 for each in resources}
+    return Listings(pages, walk, record_counts=record_counts, **totals)
 
 
 def _is_usable(resource: Resource) -> str:
@@ -143,16 +157,6 @@ def _answers(pages: DataFrame, resources: tuple[Resource, ...]) -> DataFrame:
     return project(counted, *_LISTING, "page", answer=f"if(is_ok, {answer}, NULL)")
 
 
-# Why a walk stops at a page, given the page's last answer; null if it goes on.
-_STOP = first_label(
-    {
-        "missing_page": "answer IS NULL",
-        "bad_page": "NOT answer.is_usable",
-        "complete": "answer.is_final",
-    }
-)
-
-
 def _walk_first_pages(answers: DataFrame) -> DataFrame:
     """Listings of a single page stop on page 1 either way."""
     first = aggregate(answers, _LISTING, answer="max(if(page = 1, answer, NULL))")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.functions.sql import literal
 from cohortlake.operators.frames import project
+from cohortlake.operators.joins import join
 from cohortlake.operators.running import with_row_number
 from cohortlake.sources.workbook import Cell, MissingSheet, sheet_rows
 
@@ -60,7 +61,7 @@ def read_uploads(
     places = with_row_number(listing, [], ["modificationTime", "path"], "place")
     now, required = time.time_ns() // 1_000, ", ".join(map(literal, required_columns))
     return project(
-        files.dropDuplicates(["path"]).join(places.select("path", "place"), "path"),
+        join(files.dropDuplicates(["path"]), places.select("path", "place"), "path"),
         file_id=f"{now} + place",
         source_name=literal(source_name),
         file_name="substring_index(path, '/', -1)",

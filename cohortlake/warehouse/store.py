@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.functions.payloads import sha256
 from cohortlake.functions.sql import literal
 from cohortlake.operators.frames import project
+from cohortlake.operators.joins import join
 from cohortlake.session import shared_folder
 from cohortlake.warehouse.catalog import REJECTED_RECORDS
 from cohortlake.warehouse.ledger import Ledger, Run
@@ -60,7 +61,7 @@ class Warehouse:
         table = self.table(REJECTED_RECORDS)
         if not label and table.exists():
             known = table.read().where(f"source_name = {literal(run.job)}")
-            rejected = rejected.join(known, ["source_reference", "reason_code"], "left_anti")
+            rejected = join(rejected, known, ["source_reference", "reason_code"], "left_anti")
         count = table.append(rejected, label)
         run.rows_rejected += count
         return count
