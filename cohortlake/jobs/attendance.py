@@ -12,6 +12,18 @@ from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.table import TableSpec
 
 
+def window_marks(context: Context) -> DataFrame:
+    """The usable marks of the settings' window."""
+    landed = marks.in_window(context.landing.marks(), *context.settings.window)
+    return marks.usable_marks(landed, context.settings.attendance)
+
+
+def window_sessions(context: Context) -> DataFrame:
+    """The numbered sessions of those marks."""
+    settings = context.settings
+    return attendance.numbered_sessions(window_marks(context), settings.today, settings.attendance)
+
+
 def _quarantine(context: Context, run: Run, rejected: DataFrame) -> None:
     payload = "to_json(struct(* EXCEPT (reason_code)))"
     context.warehouse.quarantine(run, rejected, "mark_seq", "reason_code", payload)

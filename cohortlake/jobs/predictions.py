@@ -1,28 +1,20 @@
 """Jobs that learn from the data. Each replaces its table and notes its quality in the ledger."""
 
-from pyspark.sql import DataFrame
-
+from cohortlake.jobs.attendance import window_marks, window_sessions
 from cohortlake.jobs.base import Context, job
 from cohortlake.jobs.promote import silver_courses, silver_enrollments
 from cohortlake.operators.frames import measured_checkpoint, project
-from cohortlake.plans import attendance, dropout, marks, recommendations, turnout
+from cohortlake.plans import dropout, recommendations, turnout
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
 
 
-def _marks_and_sessions(context: Context) -> tuple[DataFrame, DataFrame]:
-    settings = context.settings
-    landed = marks.in_window(context.landing.marks(), *settings.window)
-    usable = marks.usable_marks(landed, settings.attendance)
-    return usable, attendance.numbered_sessions(usable, settings.today, settings.attendance)
-
-
 @job()
 def score_dropout_risk(context: Context, run: Run) -> None:
     """Score each student of the window's batches by their risk of dropping out."""
-    usable, sessions = _marks_and_sessions(context)
+    rules = context.settings.attendance
     students, found = measured_checkpoint(
-        dropout.examples(usable, sessions, context.settings.attendance), rows="count(*)"
+        dropout.examples(window_marks(context), window_sessions(context), rules), rows="count(*)"
     )
     scored = project(students, "*", risk=dropout.learn_risk(students))
     run.rows_read = found["rows"]
@@ -33,7 +25,7 @@ def score_dropout_risk(context: Context, run: Run) -> None:
 @job()
 def forecast_turnout(context: Context, run: Run) -> None:
     """Forecast the window's sessions after the as-of day; an earlier day makes it a backtest."""
-    sessions, found = measured_checkpoint(_marks_and_sessions(context)[1], rows="count(*)")
+    sessions, found = measured_checkpoint(window_sessions(context), rows="count(*)")
     forecast, errors = measured_checkpoint(
         turnout.forecast(sessions, context.settings.today), **turnout.ERRORS
     )

@@ -1,16 +1,26 @@
-"""The reports by name, each computed from a stored warehouse and its own ledger."""
+"""The reports by name, over a stored warehouse, its own ledger and its landing zone."""
 
 from collections.abc import Callable
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from cohortlake.jobs.attendance import window_marks, window_sessions
 from cohortlake.jobs.base import Context
 from cohortlake.jobs.events import retry_queue
 from cohortlake.jobs.registry import REFRESHED_TABLES
 from cohortlake.operators.frames import checkpoint, union_all
 from cohortlake.plans import (
+    api_health,
+    attendance,
     audit,
+    backfill,
     catalogue,
+    classes,
+    engagement,
+    enrollments,
+    marks,
     overviews,
     quality,
     raw,
@@ -19,31 +29,52 @@ from cohortlake.plans import (
     roster,
     traffic,
 )
-from cohortlake.sources.listings import walk_listings
-from cohortlake.sources.resources import CLASSES, COURSE_ENROLLMENTS, SESSIONS
+from cohortlake.sources.listings import Listings, walk_listings
+from cohortlake.sources.resources import CLASSES, COURSE_ENROLLMENTS, RESOURCES, SESSIONS, Resource
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.table import TableSpec
 
+Input = Callable[[Context], Any]
 Report = Callable[[Context], DataFrame]
 
 
+def _over(plan: Callable[..., DataFrame], *inputs: TableSpec | str | Input) -> Report:
+    """A plan applied to stored tables, to landed inputs by name, or to what a function fetches."""
+
+    def fetch(context: Context, wanted: TableSpec | str | Input) -> Any:
+        if isinstance(wanted, TableSpec):
+            return context.warehouse.read(wanted)
+        return context.landing.read(wanted) if isinstance(wanted, str) else wanted(context)
+
+    return lambda context: plan(*(fetch(context, wanted) for wanted in inputs))
+
+
 def _runs(context: Context) -> DataFrame:
     return context.warehouse.ledger.runs()
 
 
-def _events(context: Context) -> DataFrame:
+def _audit_trail(context: Context) -> DataFrame:
     return context.warehouse.ledger.events()
 
 
-def _over(plan: Callable[..., DataFrame], *inputs: TableSpec | Report) -> Report:
-    """A plan applied to stored tables, or to other reports."""
+def _event_log(context: Context) -> DataFrame:
+    return context.event_log.read()
+
+
+def _all_marks(context: Context) -> DataFrame:
+    return context.landing.marks()
+
+
+def _rules(context: Context) -> marks.AttendanceRules:
+    return context.settings.attendance
+
 
-    def report(context: Context) -> DataFrame:
-        read = context.warehouse.read
-        frames = (read(each) if isinstance(each, TableSpec) else each(context) for each in inputs)
-        return plan(*frames)
+def _listings(*resources: Resource) -> Input:
+    return lambda context: walk_listings(context.landing.read("api_pages"), *resources)
 
-    return report
+
+def _today(context: Context) -> date:
+    return context.settings.today
 
 
 def _table_integrity(context: Context) -> DataFrame:
@@ -54,34 +85,62 @@ def _table_integrity(context: Context) -> DataFrame:
     )
 
 
-def _pending_requests(context: Context) -> DataFrame:
-    read = context.warehouse.read
-    return requests.pending_requests(
-        read(catalog.BRONZE_COURSE_CATALOGUE),
-        read(catalog.BRONZE_CLASS_LOOKUP),
-        read(catalog.BRONZE_CLASS_SESSIONS),
-        read(catalog.BRONZE_STUDENTS),
-        walk_listings(context.landing.read("api_pages"), CLASSES, SESSIONS, COURSE_ENROLLMENTS),
-    )
-
+_usable_marks = _over(marks.usable_marks, _all_marks, _rules)
+_purchases = _over(enrollments.purchase_events, _event_log)
+_latest_purchases = _over(enrollments.latest_purchases, _purchases)
 
 REPORTS: dict[str, Report] = {
+    # Runs and tables
     "run_status_counts": _over(audit.status_counts, _runs),
     "latest_run_per_job": _over(audit.latest_runs, _runs),
     "recent_runs": _over(audit.recent_runs, _runs),
     "abandoned_runs": _over(audit.abandoned_runs, _runs),
     "job_failure_streaks": _over(audit.failure_streaks, _runs),
     "rejected_record_growth": _over(audit.rejected_growth, _runs),
-    "stale_checkpoints": _over(audit.current_checkpoints, _events),
-    "check_ledger_constraints": _over(audit.ledger_violations, _runs, _events),
-    "reconcile_run_counts": _over(audit.reconcile_counts, _runs, _events),
+    "stale_checkpoints": _over(audit.current_checkpoints, _audit_trail),
+    "check_ledger_constraints": _over(audit.ledger_violations, _runs, _audit_trail),
+    "reconcile_run_counts": _over(audit.reconcile_counts, _runs, _audit_trail),
     "table_integrity": _table_integrity,
-    "pending_requests": _pending_requests,
+    # The API
+    "check_listing_completeness": _over(Listings.completeness, _listings(*RESOURCES)),
+    "api_request_reliability": _over(api_health.request_reliability, "api_pages"),
+    "api_field_inventory": _over(api_health.field_inventory, "api_pages"),
     "raw_version_growth": _over(raw.version_growth, catalog.RAW_RECORDS),
+    "pending_requests": _over(
+        requests.pending_requests,
+        catalog.BRONZE_COURSE_CATALOGUE,
+        catalog.BRONZE_CLASS_LOOKUP,
+        catalog.BRONZE_CLASS_SESSIONS,
+        catalog.BRONZE_STUDENTS,
+        _listings(CLASSES, SESSIONS, COURSE_ENROLLMENTS),
+    ),
+    # Webhooks
     "webhook_ingest_metrics": _over(traffic.ingest_metrics, catalog.DELIVERY_OUTCOMES),
+    "approx_top_clients": _over(traffic.top_clients, "webhook_deliveries"),
+    "approx_event_lag": _over(traffic.arrival_lag, _event_log),
+    "legacy_payload_changes": _over(backfill.changed_since_copy, "legacy_events", _event_log),
     "retry_backlog_stats": _over(retries.backlog, retry_queue),
     "retry_oldest_pending": _over(retries.oldest_pending, retry_queue),
+    # Marks
+    "attendance_code_guard": _over(marks.code_guard, _all_marks, _rules),
+    "attendance_mark_conflicts": _over(marks.mark_conflicts, _all_marks),
+    "batch_progress": _over(attendance.batch_progress, _usable_marks, _today),
+    "approx_active_students": _over(engagement.active_students, _usable_marks, _rules),
+    "student_attendance_profile": _over(
+        engagement.student_profiles, window_marks, window_sessions, _rules
+    ),
+    "batch_retention_curve": _over(
+        engagement.retention_curve, window_marks, window_sessions, _rules
+    ),
+    # Courses, students and enrollments
+    "catalogue_change_history": _over(catalogue.change_history, "api_pages"),
+    "linked_batch_groups": _over(classes.linked_batch_groups, _listings(CLASSES)),
     "duplicate_student_groups": _over(roster.duplicate_student_groups, catalog.SILVER_STUDENTS),
+    "purchase_events": _purchases,
+    "monthly_enrollment_revenue": _over(enrollments.monthly_revenue, _latest_purchases),
+    "enrollment_source_conflicts": _over(
+        enrollments.source_conflicts, catalog.SILVER_ENROLLMENT_REPORTS, _latest_purchases
+    ),
     "catalogue_build_differences": _over(
         catalogue.build_differences,
         catalog.BRONZE_COURSE_CATALOGUE,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.numbers import percentage
-from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.frames import aggregate, checkpoint, project
 from cohortlake.operators.joins import attach, join
 from cohortlake.operators.running import with_sum_before
 from cohortlake.plans.attendance import SESSION, student_statuses
@@ -92,6 +92,7 @@ def retention_curve(
     A student is still attending up to their last present session, so ``still_attending`` is a
     running count, from the end, of the students seen there for the last time.
     """
+    sessions = checkpoint(sessions)
     conducted = sessions.where("is_session_conducted")
     present = usable.where(rules.status_tests()["present"]).select(*SESSION, "student_id")
     visits = attach(present, conducted.select(*SESSION, "session_number"), SESSION, "inner")

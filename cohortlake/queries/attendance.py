@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import promote
 from cohortlake.jobs.attendance import clean_marks, collect_attendance
-from cohortlake.operators.frames import checkpoint, project
+from cohortlake.operators.frames import project
 from cohortlake.plans import attendance, engagement, marks
 from cohortlake.queries.scratch import SNAPSHOT, Unstored, new_context, table_after, with_first_run
 from cohortlake.sources.landing import Landing
@@ -77,7 +77,7 @@ def student_attendance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention at every conducted session of a batch."""
     tables = Unstored(Landing(spark, data_dir))
-    return engagement.retention_curve(tables.usable_marks, checkpoint(tables.sessions()))
+    return engagement.retention_curve(tables.usable_marks, tables.sessions())
 
 
 def approx_active_students(spark: SparkSession, data_dir: str) -> DataFrame:

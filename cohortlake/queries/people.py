@@ -8,6 +8,7 @@ from cohortlake.jobs import collect, promote
 from cohortlake.operators.frames import checkpoint
 from cohortlake.plans import enrollments, roster, silver
 from cohortlake.queries.scratch import Unstored, new_context, table_after
+from cohortlake.session import meanwhile
 from cohortlake.sources.landing import Landing
 from cohortlake.sources.resources import ENROLLMENT_REPORTS, STUDENTS
 from cohortlake.warehouse import catalog
@@ -60,10 +61,18 @@ def silver_enrollments_incremental(
     Unlike a rebuild, a refresh lets a corrected report change a status but not an identity.
     """
     context = new_context(spark, data_dir)
-    for landing in (context.landing.before(first_built_at), context.landing):
-        reports = checkpoint(Unstored(landing, ENROLLMENT_REPORTS).bronze_enrollment_reports)
+
+    def bronze_reports(landing: Landing) -> DataFrame:
+        return checkpoint(Unstored(landing, ENROLLMENT_REPORTS).bronze_enrollment_reports)
+
+    def merge(landing: Landing, reports: DataFrame) -> None:
         with context.warehouse.ledger.run(promote.silver_enrollments.name, "manual") as run:
             promote.merge_enrollments(context, run, reports, landing.read("webhook_events"))
+
+    with meanwhile(spark, bronze_reports, context.landing) as all_reports:
+        earlier = context.landing.before(first_built_at)
+        merge(earlier, bronze_reports(earlier))
+    merge(context.landing, all_reports.result())
     return context.warehouse.table(catalog.SILVER_ENROLLMENTS).data()
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import responses
 from cohortlake.operators.frames import spread
-from cohortlake.operators.joins import join
 from cohortlake.plans import api_health, raw, requests
 from cohortlake.queries.scratch import Unstored, table_after
 from cohortlake.sources.landing import Landing
@@ -31,8 +30,7 @@ def api_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each paged listing is complete, or has a gap or a malformed page."""
-    listings = Unstored(Landing(spark, data_dir), *RESOURCES).listings
-    return join(listings.verdicts(), listings.attempts(), ["resource", "request_key"])
+    return Unstored(Landing(spark, data_dir), *RESOURCES).listings.completeness()
 
 
 def collect_raw_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

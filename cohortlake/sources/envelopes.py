@@ -6,6 +6,7 @@ this one step runs in Python, on one response at a time.
 
 import json
 from collections.abc import Iterator
+from math import isinf
 from typing import Any
 
 import pyarrow as pa
@@ -20,13 +21,20 @@ PREFERRED_MEMBERS = ("courses", "data", "records", "result")
 _FOUND = pa.struct([("list_path", pa.string()), ("records", pa.string())])
 
 
-def _leaves(document: dict[str, Any], prefix: str = "") -> Iterator[tuple[str, Any]]:
+def _load(body: str) -> dict[str, Any]:
+    """A number too large for a double stays text, since infinity cannot be written as JSON."""
+    return json.loads(body, parse_float=lambda text: text if isinf(float(text)) else float(text))
+
+
+def _leaves(document: dict[str, Any]) -> Iterator[tuple[str, Any]]:
     """Every value that is not an object, depth first, under its dotted path."""
-    for name, value in document.items():
+    waiting = list(reversed(document.items()))
+    while waiting:
+        path, value = waiting.pop()
         if isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{name}.")
+            waiting += [(f"{path}.{name}", member) for name, member in reversed(value.items())]
         else:
-            yield prefix + name, value
+            yield path, value
 
 
 def _is_record_list(value: Any) -> bool:
@@ -34,11 +42,13 @@ def _is_record_list(value: Any) -> bool:
 
 
 def _best_list(body: str) -> tuple[str, str] | None:
-    document = json.loads(body)
+    document = _load(body)
     candidates = [(name, document.get(name)) for name in PREFERRED_MEMBERS]
     candidates += [(path, value) for path, value in _leaves(document) if value]
-    lists = ((path, json.dumps(value)) for path, value in candidates if _is_record_list(value))
-    return next(lists, None)
+    for path, value in candidates:
+        if _is_record_list(value):
+            return path.encode(errors="replace").decode(), json.dumps(value)
+    return None
 
 
 def _flat_json(record: dict[str, Any]) -> str:
@@ -50,7 +60,7 @@ def _flat_json(record: dict[str, Any]) -> str:
 
 
 def _flat_records(body: str) -> list[str]:
-    document = json.loads(body)
+    document = _load(body)
     lists = (value for _, value in _leaves(document) if _is_record_list(value))
     return [_flat_json(record) for record in next(lists, [document])]
 

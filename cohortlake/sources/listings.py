@@ -89,6 +89,10 @@ class Listings:
         """The number of ``responses`` of each listing, failed ones and pages past the end too."""
         return aggregate(pages_of(self.pages, *self.record_counts), _LISTING, responses="count(*)")
 
+    def completeness(self) -> DataFrame:
+        """The :meth:`verdicts` together with the :meth:`attempts`."""
+        return join(self.verdicts(), self.attempts(), _LISTING)
+
     def incomplete(self) -> DataFrame:
         """One row per listing that is not complete, with the response that stopped it, if any."""
         stops = self.walk.where(_IS_INCOMPLETE)

@@ -8,7 +8,6 @@ tasks, in parallel by file; all checking and shaping of the records is left to S
 import csv
 import io
 import json
-import sys
 import time
 import zlib
 from collections.abc import Iterator, Sequence
@@ -41,6 +40,10 @@ _DAMAGE = (
     csv.Error,
     zlib.error,
 )
+
+# Spark's JSON parser takes no longer string, so a file with one is unreadable.
+_MAX_VALUE_LENGTH = 10_000_000
+
 _RECORDS_PER_BATCH = 4_096
 _RECORD = "file_id BIGINT, is_sheet BOOLEAN, number BIGINT, cells STRING, failure STRING"
 _ARROW_RECORD = pa.schema(
@@ -104,6 +107,6 @@ def _split_file(
 
 
 def _delimited_rows(content: bytes, file_format: str) -> Iterator[tuple[int, list[Cell]]]:
-    csv.field_size_limit(sys.maxsize)
+    csv.field_size_limit(_MAX_VALUE_LENGTH)
     text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     return enumerate(csv.reader(text, delimiter=_DELIMITERS[file_format]), start=1)

@@ -17,7 +17,7 @@ class MissingSheet(Exception):
 def sheet_rows(content: bytes, sheet_name: str | None) -> Iterator[tuple[int, list[Cell]]]:
     """The number and cells of each row of the named sheet, or of the active one.
 
-    A formula gives its stored value, and a cell that is absent gives ``None``.
+    A formula gives its stored value, a date its serial number and an absent cell ``None``.
     """
     with ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_part = _locate_parts(archive, sheet_name)

@@ -281,6 +281,15 @@ def test_records_are_discovered_in_document_order(lake):
     ]
 
 
+def test_hostile_json_does_not_stop_the_search_for_records(lake):
+    deep = '{"a":' * 990 + '[{"id":1}]' + "}" * 990
+    bodies = [deep, '{"\\ud800": [{"id": 2}]}', '{"data": [{"id": 3, "size": 1e999}]}']
+    lake.land("api_pages", [response("catalogue", "1", body=body) for body in bodies])
+    run_jobs(lake.context, [responses.discover_records, responses.collect_raw_catalogue])
+    assert lake.stored(catalog.DISCOVERED_RECORDS, "response_id") == [(1,), (2,), (3,)]
+    assert lake.stored(catalog.RAW_CATALOGUE, "bundle_id") == [("1",), ("2",), ("3",)]
+
+
 def test_a_raw_batch_keeps_its_payload_and_finds_its_master(lake):
     batch = {"classId": 7, "classes": [[11]]}
     pages = lake.land("api_pages", [response("batches", "1:3", [course(5, "B", batch)])])

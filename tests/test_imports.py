@@ -1,6 +1,7 @@
 """File imports."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -71,6 +72,19 @@ def test_a_flawed_file_loads_nothing(lake):
     )
 
 
+def test_damaged_workbooks_are_refused_and_stop_nothing(lake):
+    draw, sound = Random(1), workbook({"S": [["a", "b"], [1, "x"]]})
+    damaged = []
+    for _ in range(1_500):
+        content = bytearray(sound)
+        content[draw.randrange(len(content))] = draw.randrange(256)
+        damaged.append(upload("a.xlsx", bytes(content)))
+    lake.land("import_files", damaged)
+    import_files(lake.context)
+    assert set(lake.stored(LEDGER, "reason")) == {(None,), ("duplicate_file",), ("unreadable",)}
+    assert set(lake.stored(ROWS, "raw_payload")) == {('{"a":1,"b":"x"}',)}
+
+
 def test_only_a_loaded_file_blocks_its_bytes(lake):
     text = "a\n" + "x" * 200_000
     lake.land(
