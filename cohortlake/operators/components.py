@@ -2,8 +2,8 @@
 
 The graph is held as links from a node to a smaller one, and two steps alternate until each
 component is a star around its smallest node. They follow the small-star and large-star steps of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which need a number of
-passes logarithmic in the longest chain.
+Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each pass about halves the
+longest chain.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
+from cohortlake.operators.frames import aggregate, measured_checkpoint, project, rewritten
 from cohortlake.operators.joins import attach, join
 
 _LINKS_IN_MEMORY = 1_000_000
@@ -55,7 +55,7 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
     # leaves a node one link per partition at most, which makes it safe to partition by node.
     spread = links.distinct()
     while True:
-        stars = checkpoint(spread.mapInArrow(_contract, "node STRING, parent STRING"))
+        stars = rewritten(spread.mapInArrow(_contract, "node STRING, parent STRING"))
         parents = aggregate(stars, ["node"], lowest="min(parent)")
         grandparents = project(parents, parent="node", grandparent="lowest")
         hops = attach(attach(stars, parents, ["node"]), grandparents, ["parent"])

@@ -1,5 +1,6 @@
 """Projection and aggregation with named SQL expressions, and cutting of lineage."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -67,3 +68,14 @@ def measured_checkpoint(frame: DataFrame, /, **measures: str) -> tuple[DataFrame
     """:func:`checkpoint` a frame and return aggregates of it, computed in the same pass."""
     watched, observation = observed(frame, **measures)
     return checkpoint(watched), observation.get
+
+
+def rewritten(frame: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder as Parquet and read it back; a checkpoint for loops.
+
+    A checkpoint keeps the plan's size estimate, which every join multiplies. After a dozen passes
+    that number has millions of digits and planning stalls. Files start again from their real size.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/pass-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

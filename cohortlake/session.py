@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,9 +43,9 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        if folder := context.getCheckpointDir():
+        root, folder = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if folder and urlsplit(root or "").path in folder:
             return folder
-        root = spark.conf.get("spark.checkpoint.dir", None)
         if not root and not context.master.startswith("local"):
             raise ConfigurationError("set spark.checkpoint.dir to a folder all executors share")
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="cohortlake-"))

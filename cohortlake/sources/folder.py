@@ -26,9 +26,13 @@ class Folder:
 
     def names(self, name: str = ".") -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-        if not self.exists(name):
+        entries = self._files.listStatus(self._resolve(name)) if self.exists(name) else []
+        if not entries:
             return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name)))
+        # Fetched as one text, "{path,path}", since entry by entry costs three JVM calls each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        found = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
     def size(self, name: str) -> int:
@@ -66,7 +70,10 @@ class Folder:
 
     @cached_property
     def _path_class(self) -> JavaClass:
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        return self._java("org.apache.hadoop.fs.Path")
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
 
     def _resolve(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

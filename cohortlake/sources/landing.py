@@ -75,7 +75,8 @@ class Landing:
 
     def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """One input as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would skip a file that lands with a modification time a week old.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         path = self._path(name)

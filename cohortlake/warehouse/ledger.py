@@ -79,9 +79,10 @@ class Run:
         self.error_category = error.__name__
 
     def summary(self) -> str:
-        """The run's outcome, counts and notes as one line of JSON."""
-        shown = "id job status error_category rows_read rows_written rows_rejected notes".split()
-        return _json({name: getattr(self, name) for name in shown})
+        """The run's outcome, counts and notes in one line."""
+        outcome = f"{self.status} ({self.error_category})" if self.error_category else self.status
+        rows = f"{self.rows_read} read, {self.rows_written} written, {self.rows_rejected} rejected"
+        return f"{self.job} {outcome}: {rows}; run {self.id} {_json(self.notes)}"
 
 
 class Ledger:

@@ -28,6 +28,7 @@ def spark() -> Iterator[SparkSession]:
     """A session that refuses cross joins, in a zone on which no result may depend."""
     options = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",

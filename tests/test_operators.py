@@ -131,6 +131,8 @@ def test_components_of_long_chains_hubs_and_noise(spark, configure, monkeypatch,
         spark.createDataFrame(edges, "node string, other string"),
     )
     assert values(found) == _groups_by_hand(nodes, edges)
+    size_estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(size_estimate)) < 50, "the estimate grows from pass to pass"
 
 
 def test_components_without_edges(spark):

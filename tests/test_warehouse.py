@@ -9,6 +9,7 @@ import pytest
 
 from cohortlake.errors import ConfigurationError, IncompleteListing
 from cohortlake.session import shared_folder
+from cohortlake.sources.folder import Folder
 from cohortlake.warehouse import table as table_module
 from cohortlake.warehouse.catalog import REJECTED_RECORDS
 from cohortlake.warehouse.table import TableSpec
@@ -122,6 +123,14 @@ def test_a_job_quarantines_each_refusal_once(lake, notes):
     assert lake.runs("rows_rejected") == [(1,), (1,), (1,)]
 
 
+def test_a_folder_lists_its_visible_names_wherever_it_is(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path / "a, b"))
+    assert folder.names() == []
+    for name in ("z", "x,y", "_hidden", "inner/file"):
+        folder.write_text(name, "é")
+    assert (folder.names(), folder.read_text("z")) == (["inner", "x,y", "z"], "é")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"
