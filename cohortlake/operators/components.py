@@ -13,7 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cohortlake.operators.frames import aggregate, measured_checkpoint, project, rewritten
+from cohortlake.operators.frames import (
+    aggregate,
+    measured_checkpoint,
+    project,
+    rewritten,
+    union_all,
+)
 from cohortlake.operators.joins import attach, join
 
 _LINKS_IN_MEMORY = 1_000_000
@@ -50,25 +56,29 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link_to_roots(links: DataFrame) -> DataFrame:
-    """One link per node that is not its component's smallest, pointing at the one that is."""
+    """One link per node that is not its component's smallest, pointing at the one that is.
+
+    The stars are final once no node has a grandparent and none has two different parents.
+    """
     # The first pass is partitioned by whole links, so a hub is spread over all partitions. It
     # leaves a node one link per partition at most, which makes it safe to partition by node.
-    spread = links.distinct()
+    partitioned = links.distinct()
     while True:
-        stars = rewritten(spread.mapInArrow(_contract, "node STRING, parent STRING"))
-        parents = aggregate(stars, ["node"], lowest="min(parent)")
+        stars = rewritten(partitioned.mapInArrow(_contract, "node STRING, parent STRING"))
+        parents = aggregate(stars, ["node"], lowest="min(parent)", highest="max(parent)")
         grandparents = project(parents, parent="node", grandparent="lowest")
-        hops = attach(attach(stars, parents, ["node"]), grandparents, ["parent"])
         lifted = project(
-            hops,
+            attach(stars, grandparents, ["parent"]),
             "node",
             parent="coalesce(grandparent, parent)",
-            is_open="grandparent IS NOT NULL OR parent != lowest",
+            is_open="grandparent IS NOT NULL",
         )
-        lifted, progress = measured_checkpoint(lifted, open_links="count_if(is_open)")
-        if not progress["open_links"]:
+        forks = project(parents.where("lowest != highest"), is_open="true")
+        links, progress = measured_checkpoint(union_all([lifted, forks]), open="count_if(is_open)")
+        if not progress["open"]:
             return project(parents, "node", root="lowest")
-        spread = lifted.drop("is_open").repartition("node").sortWithinPartitions("node")
+        links = links.select("node", "parent").dropna()
+        partitioned = links.repartition("node").sortWithinPartitions("node")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

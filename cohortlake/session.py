@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A body can be a megabyte, and the bodies of one batch must fit into one array.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # One application compiles many wide plans, and all its sessions run the same code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortlake.operators import joins, running
 from cohortlake.session import build_session
 from tests import awkward
 from tests.builders import Lake
@@ -15,6 +16,16 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         default="sf0.01,awkward-1",
         help="folders under TEST_DATA_DIR to query; awkward-N is generated from seed N",
     )
+    parser.addoption(
+        "--as-if-large",
+        action="store_true",
+        help="take the paths meant for large inputs: no broadcasts, and sliced windows",
+    )
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    if config.getoption("--as-if-large"):
+        joins.MAX_BROADCAST_BYTES = running._ROWS_UNSLICED = 0
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
