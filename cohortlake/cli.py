@@ -3,14 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from cohortlake.errors import WarehouseError
+from cohortlake.jobs import imports
 from cohortlake.jobs.base import Context
-from cohortlake.jobs.imports import import_files, import_uploads
 from cohortlake.jobs.registry import JOBS, refresh
 from cohortlake.jobs.reports import REPORTS
 from cohortlake.operators.sliding_limit import SlidingLimit
+from cohortlake.plans.imports import EXPORT_SOURCE
 from cohortlake.plans.marks import AttendanceRules
 from cohortlake.session import build_session
 from cohortlake.settings import SECRET_VARIABLES, Settings, WebhookSettings, secret_from_environment
@@ -47,9 +50,15 @@ def _run(context: Context, args: argparse.Namespace) -> list[Run]:
 def _import(context: Context, args: argparse.Namespace) -> list[Run]:
     """Load CSV, TSV and XLSX files into Bronze."""
     files = read_uploads(context.spark, args.paths, args.source, args.sheet, args.required_column)
-    with context.warehouse.ledger.run(import_files.name, context.settings.run_type) as run:
-        import_uploads(context, run, files)
-    return [run]
+    job = replace(imports.import_files, work=partial(imports.import_uploads, files=files))
+    return [job(context)]
+
+
+def _load_export(context: Context, args: argparse.Namespace) -> list[Run]:
+    """Load CSV exports of the enrollment report into its Bronze table."""
+    files = read_uploads(context.spark, args.paths, EXPORT_SOURCE)
+    job = replace(imports.load_enrollment_export, work=partial(imports.load_exports, files=files))
+    return [job(context)]
 
 
 def _stream(context: Context, args: argparse.Namespace) -> list[Run]:
@@ -85,7 +94,8 @@ def _common_options() -> argparse.ArgumentParser:
     common.add_argument("--run-type", default="manual", choices=("manual", "scheduled", "replay"))
 
     option = common.add_argument_group("attendance").add_argument
-    option("--start", type=date.fromisoformat, help="first report day (default: the last)")
+    option("--start", type=date.fromisoformat, help="first report day")
+    option("--lookback-days", type=int, default=1, help="days in the window if it has no start")
     option("--end", type=date.fromisoformat, help="last report day (default: yesterday in IST)")
     option("--as-of", type=date.fromisoformat, help="last day that counts as conducted")
     option("--present-code", default=rules.present)
@@ -118,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)("jobs", nargs="*", metavar="job")
     command("run", _run)("job", choices=JOBS)
     command("compact", _compact)("table", choices=TABLES)
+    command("load-export", _load_export)("paths", nargs="+", help="files, folders or globs")
 
     option = command("import", _import)
     option("paths", nargs="+", help="files, folders or globs")
@@ -142,6 +153,7 @@ def _settings(args: argparse.Namespace) -> Settings:
         as_of=args.as_of,
         window_start=args.start,
         window_end=args.end,
+        lookback_days=args.lookback_days,
         run_type=args.run_type,
         attendance=AttendanceRules(
             present=args.present_code,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cohortlake.errors import RefusedFile
 from cohortlake.jobs.base import Context, job
 from cohortlake.operators.frames import measured_checkpoint, project
-from cohortlake.operators.joins import join
+from cohortlake.operators.joins import NARROW_ROW_BYTES, broadcast_if_small, join
 from cohortlake.plans import imports
 from cohortlake.session import meanwhile
 from cohortlake.warehouse import catalog
@@ -21,8 +21,10 @@ def import_uploads(context: Context, run: Run, files: DataFrame) -> None:
     ledger = context.warehouse.table(catalog.IMPORT_LEDGER)
     rows = context.warehouse.table(catalog.IMPORTED_ROWS)
     loaded = ledger.read().where("status = 'LOADED'")
-    not_yet_loaded = join(files, loaded.select("file_id"), "file_id", "left_anti")
-    described = imports.describe_files(not_yet_loaded)
+    if ledger.exists():
+        done = broadcast_if_small(loaded.select("file_id"), loaded.count() * NARROW_ROW_BYTES)
+        files = join(files, done, "file_id", "left_anti")
+    described = imports.describe_files(files)
     records = imports.read_records(described)
     judged = imports.judge_files(described, records, loaded.select("import_id"))
     written = rows.insert_new(run.stamp(imports.imported_rows(judged, records)))
@@ -56,13 +58,18 @@ def import_files(context: Context, run: Run) -> None:
     import_uploads(context, run, context.landing.read("import_files"))
 
 
-@job(run_type="backfill")
-def load_enrollment_export(context: Context, run: Run) -> None:
+def load_exports(context: Context, run: Run, files: DataFrame) -> None:
     """Load CSV exports of the enrollment report into Bronze, newer ones replacing older rows."""
-    exports, records = imports.read_exports(context.landing.read("import_files"))
+    exports, records = imports.read_exports(files)
     table = context.warehouse.table(catalog.BRONZE_ENROLLMENT_REPORTS)
     reports = run.stamp(imports.latest_exported(records))
     with meanwhile(context.spark, table.upsert, reports) as written:
         context.warehouse.quarantine(run, exports, "file_id", payload="content")
         run.rows_read = records.count()
     run.commit(written.result())
+
+
+@job(run_type="backfill")
+def load_enrollment_export(context: Context, run: Run) -> None:
+    """Load the exports of the enrollment report among the landed uploads."""
+    load_exports(context, run, context.landing.read("import_files"))

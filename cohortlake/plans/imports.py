@@ -1,6 +1,7 @@
 """Validation of uploaded files and the Bronze rows that they hold."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlake.functions.payloads import canonical_json, sha256
 from cohortlake.functions.sql import first_label, is_in, literal
@@ -15,6 +16,7 @@ SOURCE_NAME_PATTERN = "[a-z][a-z0-9_]{1,62}"
 EXPORT_SOURCE = "enrollment_export"
 
 _IS_DATA = "number > 1 AND NOT is_blank"
+_RECORDS_PER_BLOCK = 1_024
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -35,8 +37,12 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """The files' records, split once, with their cells also as ``texts``."""
-    records = checkpoint(split_records(files))
+    """The files' records, split once, with their cells also as ``texts``.
+
+    One task has to decode a file, but from here on a large file is spread over many.
+    """
+    block = F.expr(f"number div {_RECORDS_PER_BLOCK}")
+    records = checkpoint(split_records(files).repartition("file_id", block))
     return evaluate_once(records, texts="from_json(cells, 'ARRAY<STRING>')")
 
 

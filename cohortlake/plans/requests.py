@@ -15,12 +15,11 @@ from cohortlake.operators.frames import evaluate_once, project, union_all
 from cohortlake.operators.joins import join
 from cohortlake.plans.classes import batch_parents, class_parents, still_pending
 from cohortlake.plans.roster import eligible_students
+from cohortlake.settings import DEFAULT_LOOKBACK_DAYS, MAX_LOOKBACK_DAYS
 from cohortlake.sources.listings import Listings
 from cohortlake.sources.resources import CLASSES, COURSE_ENROLLMENTS, SESSIONS
 
 DEFAULT_CHUNK_DAYS = 30
-DEFAULT_LOOKBACK_DAYS = 1
-MAX_LOOKBACK_DAYS = 3_650
 
 
 def report_windows(windows: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ AuthMode = Literal["disabled", "shared_secret", "hmac"]
 # The environment variable that holds the secret of each authentication mode.
 SECRET_VARIABLES = {"shared_secret": "COHORTLAKE_SHARED_SECRET", "hmac": "COHORTLAKE_SIGNING_KEY"}
 
+DEFAULT_LOOKBACK_DAYS = 1
+MAX_LOOKBACK_DAYS = 3_650
+
 _IST = timezone(timedelta(seconds=IST_OFFSET_SECONDS))
 
 
@@ -73,8 +76,9 @@ class Settings:
     Attributes:
         now: The moment that jobs take for the present.
         as_of: The last day whose sessions count as conducted; by default the IST date of ``now``.
-        window_start: The first report day of the attendance job; by default its last.
+        window_start: The first report day of the attendance job.
         window_end: Its last report day; by default yesterday in IST.
+        lookback_days: The days in its window if no start is given.
         run_type: How batch runs are labelled in the ledger.
         attendance: The attendance codes and rules.
         webhook: The webhook guards.
@@ -84,10 +88,15 @@ class Settings:
     as_of: date | None = None
     window_start: date | None = None
     window_end: date | None = None
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS
     run_type: str = "manual"
     attendance: AttendanceRules = AttendanceRules()
     webhook: WebhookSettings = WebhookSettings()
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.lookback_days <= MAX_LOOKBACK_DAYS:
+            raise ConfigurationError(f"lookback_days must be from 1 to {MAX_LOOKBACK_DAYS}")
+
     @property
     def today(self) -> date:
         """The last day whose sessions count as conducted."""
@@ -97,4 +106,4 @@ class Settings:
     def window(self) -> tuple[date, date]:
         """The first and last report day of the attendance job."""
         end = self.window_end or self.today - timedelta(days=1)
-        return self.window_start or end, end
+        return self.window_start or end - timedelta(days=self.lookback_days - 1), end

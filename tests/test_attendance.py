@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from cohortlake.errors import MissingPresentCode
+from cohortlake.errors import ConfigurationError, MissingPresentCode
 from cohortlake.jobs.attendance import clean_marks, collect_attendance
 from cohortlake.plans import attendance, engagement, marks
 from cohortlake.plans.marks import AttendanceRules
@@ -178,3 +178,10 @@ def test_absence_streaks_run_through_stretches(lake):
 def test_the_default_window_is_yesterday_in_ist():
     assert Settings(now=at(18 * 3_600 + 1_799)).window == (date(2026, 8, 31),) * 2
     assert Settings(now=at(18 * 3_600 + 1_800)).window == (date(2026, 9, 1),) * 2
+
+
+def test_a_window_without_a_start_looks_back_from_its_end():
+    end = date(2026, 3, 1)
+    assert Settings(window_end=end, lookback_days=3).window == (date(2026, 2, 27), end)
+    with pytest.raises(ConfigurationError):
+        Settings(lookback_days=0)
