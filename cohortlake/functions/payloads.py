@@ -36,8 +36,15 @@ def as_text(value: str) -> str:
 
 
 def canonical_json(value: str) -> str:
-    """JSON with names sorted at every depth, no spaces and non-ASCII text left as it is."""
-    return f"to_json({value})"
+    """JSON with names sorted at every depth, no spaces and non-ASCII text left as it is.
+
+    Spark escapes control characters with upper-case digits. They are lowered, as Python and
+    JavaScript write them, so that hashes can be checked outside Spark.
+    """
+    pieces = r"regexp_extract_all(json, r'\\u00..|\\.|[^\\]+', 0)"
+    lowered = rf"transform({pieces}, piece -> if(startswith(piece, r'\u'), lower(piece), piece))"
+    fixed = rf"if(contains(json, r'\u00'), array_join({lowered}, ''), json)"
+    return f"transform(array(to_json({value})), json -> {fixed})[0]"
 
 
 def sha256(column: str) -> str:
@@ -74,18 +81,18 @@ def json_kind(value: str) -> str:
 
 def equals_number(value: str, expected: int) -> str:
     """Whether a JSON value is this number; text that spells it does not count."""
-    return is_in(canonical_json(value), (f"{expected}", f"{expected}.0"))
+    return is_in(f"to_json({value})", (f"{expected}", f"{expected}.0"))
 
 
 def is_unset(value: str) -> str:
     """Whether a JSON value is missing, null, false, zero or the empty string."""
-    spelling = f"coalesce({canonical_json(value)}, 'null')"
+    spelling = f"coalesce(to_json({value}), 'null')"
     return is_in(spelling, ("null", "false", "0", "0.0", "-0.0", '""'))
 
 
 def flag(value: str) -> str:
     """A JSON boolean as it is, a whole number or its digits as 'not zero', else null."""
-    spelling = canonical_json(value)
+    spelling = f"to_json({value})"
     return case(
         [
             (f"{spelling} IN ('true', 'false')", f"{spelling} = 'true'"),

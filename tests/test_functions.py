@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cohortlake.functions import keys, numbers, payloads, sql, text, times
-from tests.by_hand import sha256
+from tests.by_hand import canonical, sha256
 from tests.compare import rows
 
 
@@ -127,6 +127,12 @@ def test_json_must_be_exactly_one_value(check):
     check(payloads.canonical_json(payloads.parse_json("v")), valid | dict.fromkeys(junk))
 
 
+def test_canonical_json_escapes_as_python_does(check):
+    samples = [{"Z": "".join(map(chr, range(200)))}, ["\\u001F", "\\\x1f", " 😀"]]
+    expected = {json.dumps(sample): canonical(sample) for sample in samples}
+    check(payloads.canonical_json("parse_json(v)"), expected)
+
+
 def test_hash_ignores_member_order_and_spacing(check):
     spellings = ['{"a":1,"b":2}', '{ "b" : 2, "a" : 1 }']
     check(payloads.payload_hash("parse_json(v)"), dict.fromkeys(spellings, sha256(spellings[0])))
