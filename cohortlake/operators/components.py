@@ -25,16 +25,22 @@ from cohortlake.operators.joins import attach, join
 _LINKS_IN_MEMORY = 1_000_000
 
 
-def _stars(links: pa.Table) -> pa.Table:
-    """Replace some links by one link per node, to the smallest node that they connect it with."""
-    names = pc.unique(pa.chunked_array(links["node"].chunks + links["parent"].chunks)).sort()
-    left, right = (pc.index_in(links[end], names).to_numpy() for end in ("node", "parent"))
-    root = np.arange(len(names))
+def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes ``0 .. count - 1`` and links held in memory, each node's smallest relative."""
+    root = np.arange(count)
     while (root[left] != root[right]).any():
         ends = root[left], root[right]
         np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def _stars(links: pa.Table) -> pa.Table:
+    """Replace some links by one link per node, to the smallest node that they connect it with."""
+    names = pc.unique(pa.chunked_array(links["node"].chunks + links["parent"].chunks)).sort()
+    left, right = (pc.index_in(links[end], names).to_numpy() for end in ("node", "parent"))
+    root = smallest_reachable(len(names), left, right)
     leaves = np.flatnonzero(root != np.arange(len(names)))
     return pa.table({"node": names.take(leaves), "parent": names.take(root[leaves])})
 
@@ -62,9 +68,9 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
     """
     # The first pass is partitioned by whole links, so a hub is spread over all partitions. It
     # leaves a node one link per partition at most, which makes it safe to partition by node.
-    partitioned = links.distinct()
+    partitioned, kind = links.distinct(), dict(links.dtypes)["node"]
     while True:
-        stars = rewritten(partitioned.mapInArrow(_contract, "node STRING, parent STRING"))
+        stars = rewritten(partitioned.mapInArrow(_contract, f"node {kind}, parent {kind}"))
         parents = aggregate(stars, ["node"], lowest="min(parent)", highest="max(parent)")
         grandparents = project(parents, parent="node", grandparent="lowest")
         lifted = project(
@@ -84,8 +90,8 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` its ``group_id``, the group's smallest node, and its ``group_size``.
 
-    ``nodes`` holds each text id once. ``edges`` has the columns ``node`` and ``other``; direction,
-    repeats, loops and null ends do not matter.
+    ``nodes`` holds each id once, as text or an integer. ``edges`` has the columns ``node`` and
+    ``other``; direction, repeats, loops and null ends do not matter.
     """
     links = project(edges.where("node != other"), "greatest(node, other)", "least(node, other)")
     roots = _link_to_roots(links.toDF("node", "parent"))
