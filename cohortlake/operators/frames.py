@@ -70,12 +70,12 @@ def measured_checkpoint(frame: DataFrame, /, **measures: str) -> tuple[DataFrame
     return checkpoint(watched), observation.get
 
 
-def rewritten(frame: DataFrame) -> DataFrame:
+def rewritten(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write a frame to the shared folder as Parquet and read it back; a checkpoint for loops.
 
     A checkpoint keeps the plan's size estimate, which every join multiplies. After a dozen passes
     that number has millions of digits and planning stalls. Files start again from their real size.
     """
     path = f"{shared_folder(frame.sparkSession)}/pass-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.sql import struct
-from cohortlake.operators.frames import project
+from cohortlake.operators.frames import aggregate, measured_checkpoint, project
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # What a broadcast row of a few fixed-width columns takes, at most.
 NARROW_ROW_BYTES = 64
 
+# An id filter is made of Spark's bitmaps and takes 64 MiB at most.
+_BITMAP_BITS = 32_768
+_FILTER_BITS = 16_384 * _BITMAP_BITS
+
 
 def join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """An equi-join that shuffles, unless ``right`` comes from :func:`broadcast_if_small`.
+    """An equi-join in which a side is broadcast only if it was measured to be small.
 
-    Left to itself, Spark guesses a side's size from its compressed files. Marks and payloads
-    compress fifty-fold, so it would send millions of rows to every executor.
+    That is done by :func:`broadcast_if_small`, or by adaptive execution. A session may also
+    broadcast by a size guessed from compressed files, and since marks and payloads compress
+    fifty-fold, it would send millions of rows to every executor. There a hint forbids that.
     """
-    return left.hint("merge").join(right, keys, how)
+    guesses = left.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return (left.hint("merge") if guesses else left).join(right, keys, how)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,3 +50,29 @@ def key_bytes(key: str) -> str:
 def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
     """Broadcast a frame that is known to be small, sparing the other side of a join its shuffle."""
     return F.broadcast(frame) if measured_bytes <= MAX_BROADCAST_BYTES else frame
+
+
+def measured(frame: DataFrame, extra_bytes: str = "0") -> DataFrame:
+    """Checkpoint narrow rows, and mark them for broadcast if they turn out to be few.
+
+    ``extra_bytes`` is an expression for what a row holds besides a few numbers.
+    """
+    size = f"coalesce(sum({NARROW_ROW_BYTES} + coalesce({extra_bytes}, 0)), 0)"
+    stored, found = measured_checkpoint(frame, size=size)
+    return broadcast_if_small(stored, found["size"])
+
+
+def with_suspects(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Add ``is_suspect``, which holds for every row whose integer ``key`` is among the ``ids``.
+
+    The rows are not shuffled. The ids are broadcast as one bit each, modulo the filter's size, so
+    among very many rows it holds for some others too, and an exact join of the suspects follows.
+    """
+    place = {
+        "_bitmap": f"pmod({key}, {_FILTER_BITS}) DIV {_BITMAP_BITS}",
+        "_bit": f"int(pmod({key}, {_BITMAP_BITS}))",
+    }
+    bitmaps = aggregate(project(ids, **place), ["_bitmap"], _bits="bitmap_construct_agg(_bit)")
+    probed = project(rows, "*", **place).join(F.broadcast(bitmaps), "_bitmap", "left")
+    byte = "int(conv(hex(substring(_bits, int(_bit DIV 8) + 1, 1)), 16, 10))"
+    return project(probed, *rows.columns, is_suspect=f"getbit({byte}, _bit % 8) <=> 1")

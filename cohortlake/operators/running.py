@@ -1,25 +1,20 @@
 """Running aggregates and row numbers over groups of any size.
 
 A plain window sorts a whole group in one task. Here the ordered input is cut into slices of equal
-size, the window runs inside each slice, and a slice starts from the totals of its group's earlier
-slices. The ordering must be unique within a group. Each function checkpoints its input.
+size, one per shuffle partition. The window runs inside each slice, and a slice starts from the
+totals of its group's earlier slices. The ordering must be unique within a group. Each function
+checkpoints the slices, and samples its input's last stage to cut them.
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.sql import struct
-from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
+from cohortlake.operators.frames import aggregate, measured_checkpoint, project
 from cohortlake.operators.joins import attach
 
-# An input up to the first size is one slice. A larger one gets a slice per core, and more where
-# the slices would otherwise exceed the second size.
-_ROWS_UNSLICED = 25_000
-_ROWS_PER_SLICE = 1_000_000
-
 # How the result within a slice combines with the one carried over from earlier slices.
 _COMBINE = {
     "sum": "coalesce(_local, 0) + coalesce(_carried, 0)",
@@ -39,16 +34,14 @@ def _with_earlier(
     """Add ``_earlier``: ``fold(value)`` over the rows of the group that come before each row."""
     slice_keys = [*keys, "_slice"]
     local = f"{fold}({value}) {_over_earlier(slice_keys, order)}"
-    sliced, size = measured_checkpoint(project(frame, "*", _slice="0"), rows="count(*)")
-    if size["rows"] <= _ROWS_UNSLICED:
+    ranges = frame.repartitionByRange(*(F.expr(sql) for sql in (*keys, *order)))
+    # Range bounds come from a sample, so the slices are fixed before they are read twice.
+    sliced, found = measured_checkpoint(
+        project(ranges, "*", _slice="spark_partition_id()"), several="min(_slice) < max(_slice)"
+    )
+    if not found["several"]:
         folded = project(sliced, "*", _local=local, _carried="NULL")
     else:
-        bounds = [F.expr(sql) for sql in (*keys, *order)]
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        slices = max(cores, ceil(size["rows"] / _ROWS_PER_SLICE))
-        ranges = sliced.repartitionByRange(slices, *bounds)
-        # Range bounds come from a sample, so the slices are fixed before they are read twice.
-        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
         totals = aggregate(sliced, slice_keys, _total=f"{fold}({value})")
         carried = project(
             totals, *slice_keys, _carried=f"{fold}(_total) {_over_earlier(keys, ['_slice'])}"

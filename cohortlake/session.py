@@ -19,6 +19,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sizes guessed from compressed files are far too low, so only measured sides are broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A body can be a megabyte, and the bodies of one batch must fit into one array.

@@ -4,11 +4,16 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortlake.operators import joins, running
+from cohortlake.operators import joins
 from cohortlake.session import build_session
 from tests import awkward
 from tests.builders import Lake
 
+_AS_IF_LARGE = {
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
@@ -25,7 +30,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_configure(config: pytest.Config) -> None:
     if config.getoption("--as-if-large"):
-        joins.MAX_BROADCAST_BYTES = running._ROWS_UNSLICED = 0
+        joins.MAX_BROADCAST_BYTES = 0
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -35,7 +40,7 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(request) -> Iterator[SparkSession]:
     """A session that refuses cross joins, in a zone on which no result may depend."""
     options = {
         "spark.driver.memory": "6g",
@@ -45,6 +50,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
+    if request.config.getoption("--as-if-large"):
+        options |= _AS_IF_LARGE
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -79,3 +86,10 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch) -> None:
+    """Take the paths meant for large inputs in one test."""
+    configure(_AS_IF_LARGE)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
