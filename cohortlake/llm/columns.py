@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.operators.frames import measured_checkpoint
-from cohortlake.operators.joins import NARROW_ROW_BYTES, broadcast_if_small, join
+from cohortlake.operators.joins import join, measured
 
 
 def column(name: str) -> Column:
@@ -40,16 +39,6 @@ def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     return held.withColumns(added).drop(name)
 
 
-def measured(frame: DataFrame, extra_bytes: str = "0") -> DataFrame:
-    """Checkpoint narrow rows, and mark them for broadcast if they turn out to be few.
-
-    ``extra_bytes`` is an expression for what a row holds besides a few numbers.
-    """
-    size = f"coalesce(sum({NARROW_ROW_BYTES} + coalesce({extra_bytes}, 0)), 0)"
-    stored, found = measured_checkpoint(frame, size=size)
-    return broadcast_if_small(stored, found["size"])
-
-
 def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     """The rows whose id is not in the one column of ``ids``. Rows without an id stay."""
     rows = docs.select(whole_row(), id_of(id_col))

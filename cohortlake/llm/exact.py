@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.arrays import WHITE_SPACE
-from cohortlake.llm.columns import id_of, measured, text_of, texts, whole_row
+from cohortlake.llm.columns import id_of, text_of, texts, whole_row
 from cohortlake.operators.frames import aggregate, checkpoint, project
-from cohortlake.operators.joins import attach, join
+from cohortlake.operators.joins import attach, join, measured
 
 type Expression = Callable[[Column], Column]
 

@@ -26,11 +26,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cohortlake.llm.columns import measured, texts, without_ids
+from cohortlake.llm.columns import texts, without_ids
 from cohortlake.llm.shingles import Shingler
 from cohortlake.operators.components import connected_components, smallest_reachable
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
-from cohortlake.operators.joins import attach, join
+from cohortlake.operators.joins import attach, join, measured
 
 _WORDS_AT_ONCE = 1 << 19
 

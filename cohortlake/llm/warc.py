@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortlake.llm.columns import id_of, measured, text_of
+from cohortlake.llm.columns import id_of, text_of
 from cohortlake.llm.warc_files import INDEX_SUFFIX, locate, read_members, rewrite_as_members
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
-from cohortlake.operators.joins import attach, join
+from cohortlake.operators.joins import attach, join, measured
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _STRETCH_BYTES = 2 << 20
