@@ -102,7 +102,7 @@ def drop_repeated_lines(
         keeper="min(id)" if keep == "first" else "max(id)",
     ).where(F.col("documents") >= min_documents)
     lost = attach(suspects, repeats, ["key"], "inner").where("NOT id <=> keeper")
-    losses = aggregate(lost, ["id", "version"], lost="sort_array(collect_list(line))")
+    losses = aggregate(lost, ["id", "version"], lost="sort_array(collect_set(line))")
 
     version = F.xxhash64(text_of(text_col)).alias("version")
     marked = attach(docs.select(whole_row(), id_of(id_col), version), losses, ["id", "version"])

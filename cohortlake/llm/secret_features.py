@@ -14,6 +14,9 @@ CODE_WORDS = """access account admin application auth bearer change client confi
 
 SHORTEST_WORD, LONGEST_WORD = 4, 14
 
+# Six figures of the whole value, and the transitions between four classes of characters.
+SHAPE_FEATURES = 6 + 4 * 4
+
 _LONG_RUN = re.compile(r"(?<![\w+/-])[\w+/-]{16,}(?:\.[\w+/-]{16,})*={0,2}", re.ASCII)
 _PLAIN = re.compile(r"[A-Z]?[a-z]+|[\d+/-]+")
 _ASSIGNED = re.compile(r"""[:=](?=[ \t]*["']?([^\s"',;=:]{6,}))""")

@@ -14,7 +14,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from cohortlake.llm.columns import id_of, text_of
 from cohortlake.llm.secret_features import (
     CODE_WORDS,
     LONGEST_WORD,
+    SHAPE_FEATURES,
     SHORTEST_WORD,
     candidate_spans,
     describe,
@@ -72,7 +73,8 @@ def _described(rows: DataFrame, dictionary: frozenset[str]) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some, _CANDIDATE)
 
     described = rows.mapInArrow(run, from_arrow_schema(_CANDIDATE))
-    return described.withColumn("shape", array_to_vector("shape"))
+    sized = VectorSizeHint(inputCol="shape", size=SHAPE_FEATURES)
+    return sized.transform(described.withColumn("shape", array_to_vector("shape")))
 
 
 def train_secret_model(
