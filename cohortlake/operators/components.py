@@ -87,15 +87,27 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
         partitioned = links.repartition("node").sortWithinPartitions("node")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``group_id``, the group's smallest node, and its ``group_size``.
+def _roots(edges: DataFrame) -> DataFrame:
+    links = project(edges.where("node != other"), "greatest(node, other)", "least(node, other)")
+    return _link_to_roots(links.toDF("node", "parent"))
+
+
+def _grouped(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return project(join(nodes, roots, "node", "left"), "node", group_id="coalesce(root, node)")
+
+
+def group_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give each ``node`` its ``group_id``, the smallest node that it is connected with.
 
     ``nodes`` holds each id once, as text or an integer. ``edges`` has the columns ``node`` and
     ``other``; direction, repeats, loops and null ends do not matter.
     """
-    links = project(edges.where("node != other"), "greatest(node, other)", "least(node, other)")
-    roots = _link_to_roots(links.toDF("node", "parent"))
+    return _grouped(nodes, _roots(edges))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The :func:`group_ids` together with each group's ``group_size``."""
+    roots = _roots(edges)
     sizes = aggregate(project(roots, group_id="root"), ["group_id"], members="count(*) + 1")
-    grouped = project(join(nodes, roots, "node", "left"), "node", group_id="coalesce(root, node)")
-    sized = attach(grouped, sizes, ["group_id"])
+    sized = attach(_grouped(nodes, roots), sizes, ["group_id"])
     return project(sized, "node", "group_id", group_size="coalesce(members, 1)")
