@@ -36,7 +36,7 @@ def as_text(value: str) -> str:
 
 
 def canonical_json(value: str) -> str:
-    """JSON with names sorted at every depth, no spaces and non-ASCII text left as it is.
+    """JSON with no spaces and non-ASCII text left as it is. A variant's names come out sorted.
 
     Spark escapes control characters with upper-case digits. They are lowered, as Python and
     JavaScript write them, so that hashes can be checked outside Spark.

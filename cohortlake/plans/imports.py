@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.payloads import canonical_json, sha256
 from cohortlake.functions.sql import first_label, is_in, literal
 from cohortlake.functions.text import clean, matching, trim
-from cohortlake.operators.frames import aggregate, checkpoint, evaluate_once, project, union_all
+from cohortlake.operators.frames import aggregate, checkpoint, project, union_all
 from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import first_per_key, last_per_key
 from cohortlake.sources.uploads import FORMATS, split_records
@@ -37,13 +37,12 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """The files' records, split once, with their cells also as ``texts``.
+    """The files' records, split once.
 
     One task has to decode a file, but from here on a large file is spread over many.
     """
     block = F.expr(f"number div {_RECORDS_PER_BLOCK}")
-    records = checkpoint(split_records(files).repartition("file_id", block))
-    return evaluate_once(records, texts="from_json(cells, 'ARRAY<STRING>')")
+    return checkpoint(split_records(files).repartition("file_id", block))
 
 
 def read_records(described: DataFrame) -> DataFrame:
@@ -104,14 +103,26 @@ def judge_files(described: DataFrame, records: DataFrame, loaded_before: DataFra
     )
 
 
+def _payload() -> str:
+    """A record as canonical JSON. It is only ever written, so a value may have any length."""
+
+    def quoted(text: str) -> str:
+        unwrapped = "listed -> substring(listed, 2, length(listed) - 2)"
+        return f"transform(array({canonical_json(f'array({text})')}), {unwrapped})[0]"
+
+    plain = canonical_json("map_from_entries(sort_array(arrays_zip(headers, texts)))")
+    cells = "sort_array(slice(arrays_zip(headers, texts, is_text), 1, size(headers)))"
+    value = f"if(cell.is_text, {quoted('cell.texts')}, coalesce(cell.texts, 'null'))"
+    members = f"transform({cells}, cell -> concat({quoted('cell.headers')}, ':', {value}))"
+    return f"if(is_sheet, concat('{{', array_join({members}, ','), '}}'), {plain})"
+
+
 def imported_rows(judged: DataFrame, records: DataFrame) -> DataFrame:
     """The distinct rows of each accepted file as hashed JSON, under their first record number."""
     origin = ["file_id", "import_id", "source_name"]
     accepted = judged.where("reason IS NULL").select(*origin, "headers")
     data = attach(records.where(_IS_DATA), accepted, ["file_id"], "inner")
-    cells = "slice(CAST(parse_json(cells) AS ARRAY<VARIANT>), 1, size(headers))"
-    row = f"to_variant_object(map_from_entries(arrays_zip(headers, {cells})))"
-    payloads = project(data, *origin, "number", raw_payload=canonical_json(row))
+    payloads = project(data, *origin, "number", raw_payload=_payload())
     rows = aggregate(payloads, [*origin, "raw_payload"], source_row_number="min(number)")
     return project(rows, "*", row_sha256=sha256("raw_payload"))
 

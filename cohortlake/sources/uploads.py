@@ -8,6 +8,7 @@ tasks, in parallel by file; all checking and shaping of the records is left to S
 import csv
 import io
 import json
+import sys
 import time
 import zlib
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,7 @@ from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlake.functions.sql import literal
 from cohortlake.operators.frames import project
@@ -41,13 +43,16 @@ _DAMAGE = (
     zlib.error,
 )
 
-# Spark's JSON parser takes no longer string, so a file with one is unreadable.
-_MAX_VALUE_LENGTH = 10_000_000
-
 _RECORDS_PER_BATCH = 4_096
-_RECORD = "file_id BIGINT, is_sheet BOOLEAN, number BIGINT, cells STRING, failure STRING"
-_ARROW_RECORD = pa.schema(
-    {"file_id": "int64", "is_sheet": "bool", "number": "int64", "cells": "utf8", "failure": "utf8"}
+_RECORD = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "is_sheet": pa.bool_(),
+        "number": pa.int64(),
+        "texts": pa.list_(pa.string()),
+        "is_text": pa.list_(pa.bool_()),
+        "failure": pa.string(),
+    }
 )
 
 
@@ -76,20 +81,21 @@ def read_uploads(
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of each file: its ``number`` from 1 and its ``cells`` as a JSON list.
+    """One row per record of each file: its ``number`` from 1 and its cells as ``texts``.
 
-    ``files`` needs ``file_id``, ``file_format``, ``sheet_name`` and ``content``. A file that
+    ``files`` needs ``file_id``, ``file_format``, ``sheet_name`` and ``content``. In a sheet,
+    ``is_text`` is false for a cell whose text is that of a JSON number or boolean. A file that
     cannot be read to its end gets one more row, whose ``failure`` says why.
     """
     needed = files.select("file_id", "file_format", "sheet_name", "content")
-    return needed.mapInArrow(_split_files, _RECORD)
+    return needed.mapInArrow(_split_files, from_arrow_schema(_RECORD))
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = (file.as_py() for batch in batches for file in batch.to_struct_array())
     records = (record for file in files for record in _split_file(**file))
     for chunk in batched(records, _RECORDS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema=_ARROW_RECORD)
+        yield pa.record_batch(list(zip(*chunk)), schema=_RECORD)
 
 
 def _split_file(
@@ -99,14 +105,20 @@ def _split_file(
     rows = sheet_rows(content, sheet_name) if is_sheet else _delimited_rows(content, file_format)
     try:
         for number, cells in rows:
-            yield file_id, is_sheet, number, json.dumps(cells), None
+            texts, is_text = _spelled(cells) if is_sheet else (cells, None)
+            yield file_id, is_sheet, number, texts, is_text, None
     except MissingSheet:
-        yield file_id, is_sheet, None, None, "missing_sheet"
+        yield file_id, is_sheet, None, None, None, "missing_sheet"
     except _DAMAGE:
-        yield file_id, is_sheet, None, None, "unreadable"
+        yield file_id, is_sheet, None, None, None, "unreadable"
+
+
+def _spelled(cells: list[Cell]) -> tuple[list[str | None], list[bool]]:
+    texts = [cell if cell is None or isinstance(cell, str) else json.dumps(cell) for cell in cells]
+    return texts, [isinstance(cell, str) for cell in cells]
 
 
 def _delimited_rows(content: bytes, file_format: str) -> Iterator[tuple[int, list[Cell]]]:
-    csv.field_size_limit(_MAX_VALUE_LENGTH)
+    csv.field_size_limit(sys.maxsize)
     text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     return enumerate(csv.reader(text, delimiter=_DELIMITERS[file_format]), start=1)

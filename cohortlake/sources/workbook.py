@@ -2,39 +2,60 @@
 
 import io
 import posixpath
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZipFile
 
 Cell = str | int | float | bool | None
 
+# The ids of the built-in number formats for dates, for times of day and for elapsed time.
+_BUILT_IN_FORMATS = {
+    "date": (14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58),
+    "time": (18, 19, 20, 21, 32, 33, 34, 35, 45, 47, 52, 53, 55, 56),
+    "elapsed": (46,),
+}
+_ELAPSED_FIELD = re.compile(r"\[(h+|m+|s+)\]")
+_LITERAL = re.compile(r'"[^"]*"|[\\_*].')
+_BRACKETED = re.compile(r"\[[^\]]*\]|am/pm|general")
+
 
 class MissingSheet(Exception):
     """The workbook has no sheet of the requested name."""
 
 
+@dataclass(frozen=True)
+class _Book:
+    """The shared strings, the kind of time that each style shows, if any, and the date system."""
+
+    strings: list[str]
+    time_styles: dict[str, str | None]
+    starts_in_1904: bool
+
+
 def sheet_rows(content: bytes, sheet_name: str | None) -> Iterator[tuple[int, list[Cell]]]:
     """The number and cells of each row of the named sheet, or of the active one.
 
-    A formula gives its stored value, a date its serial number and an absent cell ``None``.
+    A formula gives its stored value and an absent cell ``None``. A number that is formatted as a
+    date becomes the text 'yyyy-MM-dd HH:mm:ss', and a time of day 'HH:mm:ss'.
     """
     with ZipFile(io.BytesIO(content)) as archive:
-        sheet_part, strings_part = _locate_parts(archive, sheet_name)
-        items = _elements(archive, strings_part, "si") if strings_part else ()
-        strings = [_text(item) for item in items]
+        sheet_part, book = _open(archive, sheet_name)
         number = 0
         for row in _elements(archive, sheet_part, "row"):
             number = int(row.get("r", number + 1))
             cells: list[Cell] = []
             for cell in row.iterfind("{*}c"):
                 cells += [None] * (_columns_before(cell.get("r", "")) - len(cells))
-                cells.append(_value(cell, strings))
+                cells.append(_value(cell, book))
             yield number, cells
 
 
-def _locate_parts(archive: ZipFile, sheet_name: str | None) -> tuple[str, str | None]:
-    """The archive members that hold the sheet and the shared strings."""
+def _open(archive: ZipFile, sheet_name: str | None) -> tuple[str, _Book]:
+    """The archive member that holds the sheet, and what its cells refer to."""
     book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
     sheets = {sheet.get("name"): sheet for sheet in book.iterfind("{*}sheets/{*}sheet")}
     if not sheet_name:
@@ -47,7 +68,45 @@ def _locate_parts(archive: ZipFile, sheet_name: str | None) -> tuple[str, str |
         member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = member
     attributes = {name.rpartition("}")[2]: value for name, value in sheets[sheet_name].items()}
-    return parts[attributes["id"]], parts.get("sharedStrings")
+    items = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+    styles = ElementTree.fromstring(archive.read(parts["styles"])) if "styles" in parts else None
+    return parts[attributes["id"]], _Book(
+        [_text(item) for item in items],
+        {} if styles is None else _time_styles(styles),
+        any(own.get("date1904") in ("1", "true") for own in book.iterfind("{*}workbookPr")),
+    )
+
+
+def _time_styles(styles: Element) -> dict[str, str | None]:
+    kinds = {str(number): kind for kind, numbers in _BUILT_IN_FORMATS.items() for number in numbers}
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        kinds[custom.get("numFmtId")] = _time_kind(custom.get("formatCode", ""))
+    listed = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(index): kinds.get(style.get("numFmtId")) for index, style in listed}
+
+
+def _time_kind(format_code: str) -> str | None:
+    """What a custom format shows, judged by its letters outside quotes, escapes and brackets."""
+    code = _LITERAL.sub("", format_code).partition(";")[0].lower()
+    letters = set(_BRACKETED.sub("", code))
+    if _ELAPSED_FIELD.search(code):
+        return "elapsed"
+    if letters & set("hs") and not letters & set("dy"):
+        return "time"
+    return "date" if letters & set("dmy") else None
+
+
+def _time_text(serial: float, kind: str, starts_in_1904: bool) -> str | None:
+    """A count of days as text, exact to the second; ``None`` outside the calendar."""
+    if not 0 <= serial < (2_957_004 if starts_in_1904 else 2_958_466) - 1 / 172_800:
+        return None
+    seconds = round(serial * 86_400)
+    has_date = seconds >= 86_400 or (kind == "date" and starts_in_1904)
+    if kind == "elapsed" or not has_date:
+        return f"{seconds // 3_600:02}:{seconds // 60 % 60:02}:{seconds % 60:02}"
+    # The 1900 system counts a 29 February 1900, which never was.
+    origin = datetime(1904, 1, 1) if starts_in_1904 else datetime(1899, 12, 30 + (serial < 60))
+    return str(origin + timedelta(seconds=seconds))
 
 
 def _elements(archive: ZipFile, member: str, tag: str) -> Iterator[Element]:
@@ -74,17 +133,20 @@ def _columns_before(address: str) -> int:
     return position - 1
 
 
-def _value(cell: Element, strings: list[str]) -> Cell:
+def _value(cell: Element, book: _Book) -> Cell:
     kind, stored, inline = cell.get("t", "n"), cell.findtext("{*}v"), cell.find("{*}is")
     if kind == "inlineStr" and inline is not None:
         return _text(inline)
     if not stored:
         return stored if kind == "str" else None
     if kind == "s":
-        return strings[int(stored)]
+        return book.strings[int(stored)]
     if kind == "b":
         return stored in ("1", "true")
     if kind != "n":
         return stored
     number = int(stored) if stored.lstrip("-").isdigit() else float(stored)
+    shown_as = book.time_styles.get(cell.get("s", "0"))
+    if shown_as and (text := _time_text(number, shown_as, book.starts_in_1904)):
+        return text
     return int(number) if number == int(number) else number

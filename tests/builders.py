@@ -184,8 +184,16 @@ def _cell(address: str, value: Any, strings: list[str]) -> str:
     return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
 
-def workbook(sheets: dict[str, list[list[Any] | None]], active: int = 0) -> bytes:
-    """An XLSX file. ``None`` leaves a row or cell out, and bytes are the rest of a cell's XML."""
+def workbook(
+    sheets: dict[str, list[list[Any] | None]],
+    active: int = 0,
+    number_format: int | str | None = None,
+    date1904: bool = False,
+) -> bytes:
+    """An XLSX file. ``None`` leaves a row or cell out, and bytes are the rest of a cell's XML.
+
+    Style 1 has the ``number_format``, which is a built-in id or a custom code.
+    """
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     strings: list[str] = []
@@ -203,9 +211,17 @@ def workbook(sheets: dict[str, list[list[Any] | None]], active: int = 0) -> byte
         links += f'<Relationship Id="t{index}" Type="{kinds}/worksheet" Target="tabs/{index}.xml"/>'
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     parts["xl/strings.xml"] = f"<sst {main}>{items}</sst>"
+    if number_format is not None:
+        is_custom = isinstance(number_format, str)
+        custom = f'<numFmt numFmtId="164" formatCode="{number_format}"/>' * is_custom
+        styles = f'<xf numFmtId="0"/><xf numFmtId="{164 if is_custom else number_format}"/>'
+        sections = f"<numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs>"
+        parts["xl/looks.xml"] = f"<styleSheet {main}>{sections}</styleSheet>"
+        links += f'<Relationship Id="f" Type="{kinds}/styles" Target="looks.xml"/>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/workbook.xml"] = (
-        f'<workbook {main} xmlns:r="{kinds}"><bookViews><workbookView activeTab="{active}"/>'
+        f'<workbook {main} xmlns:r="{kinds}"><workbookPr date1904="{int(date1904)}"/>'
+        f'<bookViews><workbookView activeTab="{active}"/>'
         f"</bookViews><sheets>{entries}</sheets></workbook>"
     )
     content = io.BytesIO()

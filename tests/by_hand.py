@@ -8,10 +8,11 @@ import json
 import re
 from collections import defaultdict
 from datetime import UTC, timedelta
+from string import ascii_uppercase
 from typing import Any
-from zipfile import BadZipFile
+from xml.dom.minidom import parseString
+from zipfile import BadZipFile, ZipFile
 
-from cohortlake.sources.workbook import MissingSheet, sheet_rows
 from cohortlake.warehouse.catalog import REPORT_FIELDS
 from tests.builders import SIGNING_KEY
 from tests.compare import Row
@@ -100,6 +101,48 @@ def _delimited(content: bytes, delimiter: str) -> list[list[str]]:
     return list(csv.reader(text, delimiter=delimiter))
 
 
+class MissingSheet(Exception):
+    pass
+
+
+def _sheet(content: bytes, name: str | None) -> dict[int, list[Any]]:
+    """A sheet of at most 26 columns and without dates, read whole through the DOM."""
+    archive = ZipFile(io.BytesIO(content))
+
+    def tags(node: Any, tag: str) -> list[Any]:
+        return node.getElementsByTagNameNS("*", tag)
+
+    def part(target: str) -> Any:
+        return parseString(archive.read(target[1:] if target[0] == "/" else f"xl/{target}"))
+
+    def text(node: Any, tag: str) -> str:
+        return "".join(piece.data for own in tags(node, tag) for piece in own.childNodes)
+
+    book, links = part("workbook.xml"), tags(part("_rels/workbook.xml.rels"), "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    shared = [link for link in links if link.getAttribute("Type").endswith("sharedStrings")]
+    items = [item for link in shared for item in tags(part(link.getAttribute("Target")), "si")]
+    sheets = {own.getAttribute("name"): own.getAttribute("r:id") for own in tags(book, "sheet")}
+    active = sum(int(view.getAttribute("activeTab") or 0) for view in tags(book, "workbookView"))
+    if name and name not in sheets:
+        raise MissingSheet
+
+    def value(cell: Any) -> Any:
+        kind, stored = cell.getAttribute("t"), text(cell, "v")
+        if kind in ("inlineStr", "str", "e"):
+            return text(cell, "t") + stored
+        if kind in ("s", "b"):
+            return text(items[int(stored)], "t") if kind == "s" else stored == "1"
+        number = json.loads(stored or "null")
+        return int(number) if number is not None and number == int(number) else number
+
+    found = {}
+    for row in tags(part(targets[sheets[name or list(sheets)[active]]]), "row"):
+        cells = {cell.getAttribute("r")[0]: value(cell) for cell in tags(row, "c")}
+        found[int(row.getAttribute("r"))] = [cells.get(letter) for letter in ascii_uppercase]
+    return found
+
+
 def _up_to_last_filled(cells: list[Any]) -> list[Any]:
     filled = (place for place, cell in enumerate(cells, 1) if cell not in (None, ""))
     return cells[: max(filled, default=0)]
@@ -114,7 +157,7 @@ def read_file(file: Row) -> str | list[tuple[int, str]]:
         return "unsupported_type"
     try:
         if suffix == "xlsx":
-            records = dict(sheet_rows(file["content"], file["sheet_name"]))
+            records = _sheet(file["content"], file["sheet_name"])
             first = _up_to_last_filled(records.get(1, []))
             data = {n: cells for n, cells in records.items() if n > 1 and _up_to_last_filled(cells)}
             fits = all(len(_up_to_last_filled(cells)) <= len(first) for cells in data.values())
