@@ -20,11 +20,16 @@ def number(column: str) -> str:
 def integer(column: str, as_type: str = "BIGINT") -> str:
     """A number cut toward zero; null for junk and for values that the type cannot hold.
 
-    Plain decimals never pass through a double, so long ids keep all their digits.
+    The digits never pass through a double, so long ids keep them all.
     """
     digits = f"try_cast(regexp_substr({trim(column)}, r'{_WHOLE_PART}') AS {as_type})"
-    scaled = f"try_cast(try_cast({_as_double(column)} AS BIGINT) AS {as_type})"
-    return f"coalesce({digits}, {scaled})"
+    exponent = rf"coalesce(try_cast(regexp_extract({column}, r'[eE]([+-]?\d+)') AS INT), 0)"
+    point = rf"length(regexp_extract({column}, r'^[^\d.]*+(\d*)')) + {exponent}"
+    shifted = rf"rpad(regexp_replace({column}, r'[eE].*|\D', ''), {point}, '0')"
+    signed = rf"concat(regexp_extract({column}, r'^[^\d.-]*+(-?)'), '0', {shifted})"
+    size = f"abs({_as_double(column)})"
+    whole = f"CASE WHEN {size} < 0.5 THEN '0' WHEN {size} < 1e39 THEN {signed} END"
+    return f"coalesce({digits}, try_cast({whole} AS {as_type}))"
 
 
 def narrow(column: str) -> str:

@@ -18,6 +18,7 @@ from cohortlake.functions.text import first_filled
 from cohortlake.operators.frames import aggregate, project
 from cohortlake.operators.keyed import first_per_key
 from cohortlake.plans.catalogue import REQUESTED_STATUS
+from cohortlake.sources.documents import with_canonical_json, with_json
 from cohortlake.sources.envelopes import flat_records
 from cohortlake.sources.listings import Listings
 from cohortlake.sources.resources import BATCHES, CATALOGUE, RESOURCES, Resource
@@ -74,19 +75,15 @@ def catalogue_contents(pages: DataFrame) -> DataFrame:
     hashed = project(records, "*", row_sha256=sha256("raw_payload"))
     contents = first_per_key(hashed, ["row_sha256"], ["response_id"])
     ids = ", ".join(_member("record", name) for name in CATALOGUE_ID_FIELDS)
-    parsed = project(contents, "*", record="try_parse_json(raw_payload)")
+    parsed = with_json(contents, "record", "raw_payload")
     return project(parsed, "* EXCEPT (record)", bundle_id=f"coalesce({ids})")
 
 
 def discovered_records(responses: DataFrame) -> DataFrame:
     """One row per element of the record lists that were found in responses."""
-    records = project(
-        responses,
-        "response_id",
-        "list_path",
-        "posexplode(CAST(try_parse_json(records) AS ARRAY<VARIANT>)) AS (position, record)",
-    )
-    payloads = project(records, "* EXCEPT (record)", raw_payload=canonical_json("record"))
+    listed = "posexplode(records) AS (position, record)"
+    records = project(responses, "response_id", "list_path", listed)
+    payloads = with_canonical_json(records, "raw_payload", "record").drop("record")
     return project(payloads, "*", payload_sha256=sha256("raw_payload"))
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.payloads import as_text, field, is_string, parse_json
+from cohortlake.functions.payloads import as_text, field, is_string
 from cohortlake.functions.text import clean
 from cohortlake.functions.times import hour_start, iso_instant, utc_instant
 from cohortlake.operators.frames import aggregate, evaluate_once, project, union_all
 from cohortlake.plans.deliveries import client
+from cohortlake.sources.documents import with_json
 
 LATE_AFTER_SECONDS = 3_600
 
@@ -57,7 +58,7 @@ def top_clients(deliveries: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def _timed(events: DataFrame) -> DataFrame:
     """Add the parsed ``document``, the ``arrived_at`` instant and the event's own time."""
-    parsed = evaluate_once(events, document=parse_json("raw_payload"))
+    parsed = with_json(events, "document", "raw_payload")
     return evaluate_once(
         parsed,
         arrived_at=utc_instant("received_at"),

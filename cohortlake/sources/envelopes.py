@@ -4,26 +4,28 @@ The search follows document order to any depth. Spark's JSON types sort or flatt
 this one step runs in Python, on one response at a time.
 """
 
-import json
-from collections.abc import Iterator
-from math import isinf
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.sources.documents import dump, load, load_layer
 from cohortlake.sources.responses import parse_responses
 
 # Top-level members that are tried first, in this order.
 PREFERRED_MEMBERS = ("courses", "data", "records", "result")
 
-_FOUND = pa.struct([("list_path", pa.string()), ("records", pa.string())])
+_FOUND = pa.struct([("list_path", pa.string()), ("records", pa.list_(pa.string()))])
 
 
-def _load(body: str) -> dict[str, Any]:
-    """A number too large for a double stays text, since infinity cannot be written as JSON."""
-    return json.loads(body, parse_float=lambda text: text if isinf(float(text)) else float(text))
+def _searched[T](search: Callable[[dict[str, Any]], T], body: str) -> T:
+    """Only a body that is too deep to read at once is cut into layers."""
+    try:
+        return search(load_layer(body))
+    except RecursionError:
+        return search(load(body))
 
 
 def _leaves(document: dict[str, Any]) -> Iterator[tuple[str, Any]]:
@@ -41,13 +43,12 @@ def _is_record_list(value: Any) -> bool:
     return isinstance(value, list) and set(map(type, value)) <= {dict}
 
 
-def _best_list(body: str) -> tuple[str, str] | None:
-    document = _load(body)
+def _best_list(document: dict[str, Any]) -> tuple[str, list[str]] | None:
     candidates = [(name, document.get(name)) for name in PREFERRED_MEMBERS]
     candidates += [(path, value) for path, value in _leaves(document) if value]
     for path, value in candidates:
         if _is_record_list(value):
-            return path.encode(errors="replace").decode(), json.dumps(value)
+            return path.encode(errors="replace").decode(), [dump(record) for record in value]
     return None
 
 
@@ -55,31 +56,31 @@ def _flat_json(record: dict[str, Any]) -> str:
     # Sorting decides between a dotted name and a nested path that spell the same.
     leaves = sorted(_leaves(record), key=lambda leaf: leaf[0])
     if len(dict(leaves)) < len(leaves):
-        leaves.sort(key=lambda leaf: json.dumps(leaf, sort_keys=True))
-    return json.dumps(dict(leaves), sort_keys=True)
+        leaves.sort(key=lambda leaf: dump(leaf, sort_keys=True))
+    return dump(dict(leaves), sort_keys=True)
 
 
-def _flat_records(body: str) -> list[str]:
-    document = _load(body)
+def _flat_records(document: dict[str, Any]) -> list[str]:
     lists = (value for _, value in _leaves(document) if _is_record_list(value))
     return [_flat_json(record) for record in next(lists, [document])]
 
 
 def _find_best_lists(bodies: pa.Array) -> pa.Array:
-    return pa.array([_best_list(body) for body in bodies.to_pylist()], _FOUND)
+    return pa.array([_searched(_best_list, body) for body in bodies.to_pylist()], _FOUND)
 
 
 def _find_flat_records(bodies: pa.Array) -> pa.Array:
-    return pa.array([_flat_records(body) for body in bodies.to_pylist()], pa.list_(pa.string()))
+    found = [_searched(_flat_records, body) for body in bodies.to_pylist()]
+    return pa.array(found, pa.list_(pa.string()))
 
 
 def with_record_list(pages: DataFrame) -> DataFrame:
-    """The ok responses with the ``list_path`` and JSON text (``records``) of their record list.
+    """The ok responses with the ``list_path`` of their record list and its ``records`` as JSON.
 
     A preferred member wins even if it is empty. Otherwise the first non-empty list of objects
     does, and both columns are null if there is none.
     """
-    find = F.arrow_udf(_find_best_lists, "list_path STRING, records STRING")
+    find = F.arrow_udf(_find_best_lists, "list_path STRING, records ARRAY<STRING>")
     responses = parse_responses(pages).where("is_ok")
     return responses.withColumn("found", find("body")).select(*pages.columns, "found.*")
 

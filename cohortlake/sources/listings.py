@@ -3,7 +3,7 @@
 A listing is one resource and one request key. Its pages are walked from 1, each by its last ok
 response, up to the first that is missing, unusable or final. One organization's listing may hold
 much of the data, so the walk is two aggregations over a few bytes per response and not a window.
-Bodies are only ever joined on their own unique id.
+Bodies are never shuffled, and their records only by the response's own unique id.
 """
 
 from dataclasses import dataclass, replace
@@ -14,6 +14,7 @@ from cohortlake.functions.payloads import field
 from cohortlake.functions.sql import first_label, literal
 from cohortlake.operators.frames import aggregate, evaluate_once, measured_checkpoint, project
 from cohortlake.operators.joins import NARROW_ROW_BYTES, attach, broadcast_if_small, join
+from cohortlake.sources.documents import with_json
 from cohortlake.sources.resources import STUDENTS, Resource
 from cohortlake.sources.responses import HAS_SUCCESS_CODE, pages_of, parse_responses, per_resource
 
@@ -62,18 +63,27 @@ class Listings:
         list. With ``placeholders``, a page without records gives one row with a null record.
         """
         counting = self.walk.where(f"resource = {literal(resource.name)} AND {_COUNTS}")
-        ids = broadcast_if_small(
-            counting.select("response_id", "record_count"), self.page_count * NARROW_ROW_BYTES
-        )
-        responses = join(pages_of(self.pages, resource), ids, "response_id")
-        listed = field("try_parse_json(body)", resource.records_at, f"ARRAY<STRUCT<{fields}>>")
+        ids = counting.select("response_id", "record_count")
+        sized = broadcast_if_small(ids, self.page_count * NARROW_ROW_BYTES)
+        listed = field("document", resource.records_at, f"ARRAY<STRUCT<{fields}>>")
+
+        def parsed(pages: DataFrame) -> DataFrame:
+            documents = with_json(pages, "document", "body")
+            return project(documents, "* EXCEPT (body, document)", listed=listed)
+
+        # Few ids spare the other pages their parse. Many are joined to the declared fields alone.
+        pages = pages_of(self.pages, resource).where("http_status = 200")
+        if sized is ids:
+            responses = join(parsed(pages), ids, "response_id")
+        else:
+            responses = parsed(join(pages, sized, "response_id"))
         explode = "posexplode_outer" if placeholders else "posexplode"
         return project(
             responses,
             "response_id",
             "request_key",
             "received_at",
-            f"{explode}(if(record_count > 0, array_compact({listed}), NULL)) AS (position, record)",
+            f"{explode}(if(record_count > 0, array_compact(listed), NULL)) AS (position, record)",
         )
 
     def limited_to(self, requested: DataFrame) -> "Listings":

@@ -2,17 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from cohortlake.functions.payloads import (
-    as_text,
-    equals_number,
-    field,
-    is_object,
-    is_unset,
-    parse_json,
-)
+from cohortlake.functions.payloads import as_text, equals_number, field, is_object, is_unset
 from cohortlake.functions.sql import case, first_label, is_in, literal
 from cohortlake.functions.text import trim
-from cohortlake.operators.frames import evaluate_once, project
+from cohortlake.operators.frames import project
+from cohortlake.sources.documents import with_json
 from cohortlake.sources.resources import RESOURCES, Resource
 
 # Error codes that the API sends under HTTP status 200.
@@ -26,7 +20,7 @@ HAS_SUCCESS_CODE = equals_number(_CODE, 200)
 
 
 def _with_document(pages: DataFrame) -> DataFrame:
-    return evaluate_once(pages, document=f"if(http_status = 200, {parse_json('body')}, NULL)")
+    return with_json(pages, "document", "if(http_status = 200, body, NULL)")
 
 
 def pages_of(pages: DataFrame, *resources: Resource) -> DataFrame:
