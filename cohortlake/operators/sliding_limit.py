@@ -1,7 +1,7 @@
 """An exact sliding-window limit per key, in which refused arrivals do not count.
 
 Each decision depends on earlier decisions, so no window function can express it. The work is kept
-off a hot key's single task in two steps:
+off a hot key's single task in three steps:
 
 1. The dependency ends wherever a key stays under its limit for one window. Counting arrivals per
    window finds those places. Arrivals outside the bursts between them are admitted without being
@@ -9,10 +9,11 @@ off a hot key's single task in two steps:
 2. A burst's arrivals are counted per instant, sorted and packed into one row per second, all in
    parallel. The task that walks the burst only searches those arrays, from one admission to the
    next, so its steps are bounded by the limit and the calendar and not by the traffic.
+3. A burst with very many arrivals is walked in *legs*, one after the other. Only the last ``limit``
+   admissions are carried from one leg to the next.
 """
 
-from bisect import bisect_right
-from collections import deque
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,10 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlake.errors import ConfigurationError
-from cohortlake.operators.frames import aggregate, measured_checkpoint, project
+from cohortlake.operators.frames import (
+    aggregate,
+    measured_checkpoint,
+    project,
+    rewritten,
+    union_all,
+)
 from cohortlake.operators.joins import attach, broadcast_if_small, join, key_bytes
 
 _BY_SLOT = "OVER (PARTITION BY key ORDER BY slot)"
+_ARRIVALS_PER_LEG = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -48,40 +56,63 @@ class SlidingLimit:
         """The length of the window in microseconds."""
         return self.seconds * 1_000_000
 
-    def refused(self, arrivals: DataFrame) -> DataFrame:
-        """The ``request_id`` of each refused arrival. ``arrivals`` is read twice."""
+    def refused(self, arrivals: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+        """The ``request_id`` of each refused arrival. ``arrivals`` is read several times.
+
+        ``settled`` holds arrivals that were admitted before. They stand even if they are later
+        than a new one, which is then admitted only if no window around it would exceed the limit.
+        """
         micros = "unix_micros(received_at)"
         slot = f"({micros} - pmod({micros}, {self.micros})) div {self.micros}"
-        timed = project(arrivals, "key", "request_id", micros=micros, slot=slot)
-        bursts, size = measured_checkpoint(self._bursts(timed), bytes=key_bytes("key"))
-        if not size["bytes"]:
+        timed = union_all(
+            project(rows, "key", "request_id", micros=micros, slot=slot, is_settled=flag)
+            for flag, rows in {"false": arrivals, "true": settled}.items()
+            if rows is not None
+        )
+        bursts, found = measured_checkpoint(
+            self._bursts(timed), bytes=key_bytes("key"), legs="collect_set(leg)"
+        )
+        if not found["bytes"]:
             return timed.select("request_id").where("false")
-        bursts = broadcast_if_small(bursts, size["bytes"])
-        contested = attach(timed, bursts, ["key", "slot"], "inner")
-        admitted = self._admitted(contested)
+        bursts = broadcast_if_small(bursts, found["bytes"])
+        in_bursts = attach(timed, bursts, ["key", "slot"], "inner")
+        quotas = self._quotas(in_bursts, sorted(found["legs"]))
+        contested = in_bursts.where("NOT is_settled")
+        place = "row_number() OVER (PARTITION BY burst, micros ORDER BY request_id)"
+        ranked = project(attach(contested, quotas, ["burst", "micros"], "inner"), "*", place=place)
+        # The fixed bound lets Spark drop all but the first few of an instant before it shuffles.
+        admitted = ranked.where(f"place <= {self.limit} AND place <= quota").select("request_id")
         return join(contested.select("request_id"), admitted, "request_id", "left_anti")
 
-    def _admitted(self, contested: DataFrame) -> DataFrame:
-        """Find how many arrivals each instant admits, then which ones."""
-        instant = ["burst", "micros"]
-        instants = aggregate(contested, instant, arrivals="count(*)")
+    def _quotas(self, in_bursts: DataFrame, legs: list[int]) -> DataFrame:
+        """How many arrivals each instant of each burst admits."""
+        part = ["burst", "leg", "is_settled"]
+        instants = aggregate(in_bursts, [*part, "micros"], arrivals="count(*)")
         seconds = aggregate(
             project(instants, "*", second="micros div 1000000"),
-            ["burst", "second"],
+            [*part, "second"],
             instants="sort_array(collect_list(struct(micros, arrivals)))",
         )
-        quotas = (
-            seconds.repartition("burst")
-            .sortWithinPartitions("burst", "second")
-            .mapInArrow(
-                partial(_walk_bursts, limit=self.limit, window=self.micros),
-                "burst BIGINT, micros BIGINT, quota BIGINT",
-            )
+        if len(legs) == 1:
+            return self._walked(seconds)
+        seconds = rewritten(seconds, partition_by="leg")
+        settled, quotas, carried = rewritten(seconds.where("is_settled")), [], []
+        recency = "row_number() OVER (PARTITION BY burst ORDER BY instants DESC)"
+        for leg in legs:
+            own = seconds.where(f"leg = {leg} AND NOT is_settled")
+            quotas.append(rewritten(self._walked(union_all([own, settled, *carried]))))
+            packed = "array(struct(micros, quota AS arrivals))"
+            admitted = project(quotas[-1], "burst", is_settled="true", instants=packed)
+            ranked = project(union_all([admitted, *carried]), "*", recency=recency)
+            carried = [rewritten(ranked.where(f"recency <= {self.limit}").drop("recency"))]
+        return union_all(quotas)
+
+    def _walked(self, seconds: DataFrame) -> DataFrame:
+        ordered = seconds.repartition("burst").sortWithinPartitions(
+            "burst", "is_settled", "second", ascending=[True, False, True]
         )
-        place = "row_number() OVER (PARTITION BY burst, micros ORDER BY request_id)"
-        ranked = project(attach(contested, quotas, instant, "inner"), "*", place=place)
-        # The fixed bound lets Spark drop all but the first few of an instant before it shuffles.
-        return ranked.where(f"place <= {self.limit} AND place <= quota").select("request_id")
+        walk = partial(_walk_bursts, limit=self.limit, window=self.micros)
+        return ordered.mapInArrow(walk, "burst BIGINT, micros BIGINT, quota BIGINT")
 
     def _bursts(self, timed: DataFrame) -> DataFrame:
         """Number the runs of window-long slots in which a key may be refused.
@@ -96,6 +127,7 @@ class SlidingLimit:
             slots,
             "key",
             "slot",
+            "arrivals",
             follows=follows,
             is_crowded=f"arrivals + if({follows}, lag(arrivals) {_BY_SLOT}, 0) > {self.limit}",
         )
@@ -106,21 +138,34 @@ class SlidingLimit:
             slots,
             "key",
             "slot",
+            "arrivals",
             burst=f"last(if(continues, NULL, serial), true) {_BY_SLOT}",
             is_contested=f"is_crowded OR lead(continues, 1, false) {_BY_SLOT}",
         )
-        return slots.where("is_contested").drop("is_contested")
+        before = "sum(arrivals) OVER (PARTITION BY key, burst ORDER BY slot) - arrivals"
+        leg = f"({before}) div {_ARRIVALS_PER_LEG}"
+        return project(slots.where("is_contested"), "key", "slot", "burst", leg=leg)
+
+
+def _fullest_window(admitted: list[int], now: int, window: int) -> range:
+    """The places in ``admitted`` of the window around ``now`` that holds the most of them."""
+    ends = [now, *admitted[bisect_right(admitted, now) : bisect_right(admitted, now + window)]]
+    held = (range(bisect_left(admitted, end - window), bisect_right(admitted, end)) for end in ends)
+    return max(held, key=len)
 
 
 def _walk_bursts(
     batches: Iterator[pa.RecordBatch], limit: int, window: int
 ) -> Iterator[pa.RecordBatch]:
-    """Give each instant at which a burst has room its ``quota`` of admissions."""
-    admitted: deque[int] = deque()
+    """Give each instant at which a burst has room its ``quota``. Settled instants come first."""
+    admitted: list[int] = []
     burst = None
     for batch in batches:
         packed = batch["instants"]
-        bursts = batch["burst"].take(packed.value_parent_indices()).to_numpy()
+        bursts, is_settled = (
+            batch[name].take(packed.value_parent_indices()).to_numpy(zero_copy_only=False)
+            for name in ("burst", "is_settled")
+        )
         times, arrivals = (column.to_numpy() for column in packed.flatten().flatten())
         quotas = np.zeros_like(arrivals)
         row = 0
@@ -128,14 +173,17 @@ def _walk_bursts(
             if bursts[row] != burst:
                 burst = bursts[row]
                 admitted.clear()
-            while admitted and admitted[0] < times[row] - window:
-                admitted.popleft()
-            if len(admitted) < limit:
-                quotas[row] = min(arrivals[row], limit - len(admitted))
-                admitted.extend([times[row]] * quotas[row])
+            now, quota = int(times[row]), arrivals[row]
+            if not is_settled[row]:
+                del admitted[: bisect_left(admitted, now - window)]
+                fullest = _fullest_window(admitted, now, window)
+                quota = min(quota, limit - len(fullest))
+            if quota > 0:
+                place = bisect_right(admitted, now)
+                admitted[place:place], quotas[row] = [now] * quota, quota
                 row += 1
             else:
                 burst_end = bisect_right(bursts, burst, row)
-                row = bisect_right(times, admitted[0] + window, row, burst_end)
+                row = bisect_right(times, admitted[fullest.start] + window, row, burst_end)
         decided = pa.record_batch({"burst": bursts, "micros": times, "quota": quotas})
-        yield decided.filter(quotas > 0)
+        yield decided.filter((quotas > 0) & ~is_settled)

@@ -7,9 +7,9 @@ from random import Random
 import pytest
 
 from cohortlake.errors import ConfigurationError
-from cohortlake.operators import components, running
+from cohortlake.operators import components, sliding_limit
 from cohortlake.operators.frames import aggregate, measured_checkpoint
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, with_suspects
 from cohortlake.operators.keyed import first_per_key, last_per_key, upsert
 from cohortlake.operators.running import with_previous, with_row_number, with_sum_before
 from cohortlake.operators.sliding_limit import SlidingLimit
@@ -42,7 +42,7 @@ def test_upsert_overwrites_with_nulls_and_never_deletes(spark):
 def test_a_hot_key_is_split_even_against_an_aggregate_of_itself(spark, configure):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -62,15 +62,14 @@ def test_measures_of_an_empty_checkpoint(spark):
     assert (frame.count(), measures) == (0, {"rows": 0, "last": None})
 
 
-@pytest.fixture(params=[17, 10_000], ids=["many slices", "one slice"])
-def slice_rows(request, monkeypatch):
-    monkeypatch.setattr(running, "_ROWS_UNSLICED", request.param)
-    monkeypatch.setattr(running, "_ROWS_PER_SLICE", request.param)
+@pytest.fixture(params=["false", "true"], ids=["many slices", "one slice"])
+def slicing(request, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": request.param})
     return request.param
 
 
-def test_running_aggregates_carry_across_slices(spark, slice_rows):
-    draw = Random(slice_rows)
+def test_running_aggregates_carry_across_slices(spark, slicing):
+    draw = Random(slicing)
     keys = ["hot"] * 5 + [None, *"abcdefgh"]
     rows = [
         (draw.choice(keys), seq, draw.choice([None, -2, 5])) for seq in draw.sample(range(999), 300)
@@ -97,7 +96,7 @@ def test_running_aggregates_carry_across_slices(spark, slice_rows):
         assert values(frame, "seq", name) == sorted(expected[name])
 
 
-def test_row_numbers_without_a_key(spark, slice_rows):
+def test_row_numbers_without_a_key(spark, slicing):
     numbered = with_row_number(spark.range(0, 500, numPartitions=7), [], ["-id"], "place")
     assert values(numbered) == [(n, 500 - n) for n in range(500)]
 
@@ -141,9 +140,10 @@ def test_components_without_edges(spark):
     assert values(found) == [("a", "a", 1)]
 
 
-def _refused(spark, limit, arrivals):
-    frame = spark.createDataFrame(arrivals, "key string, received_at timestamp, request_id string")
-    return [request_id for (request_id,) in values(limit.refused(frame))]
+def _refused(spark, limit, *arrivals):
+    schema = "key string, received_at timestamp, request_id string"
+    frames = (spark.createDataFrame(some, schema) for some in arrivals)
+    return [request_id for (request_id,) in values(limit.refused(*frames))]
 
 
 def _arrivals(*seconds):
@@ -177,6 +177,42 @@ def test_sliding_limit_matches_a_replay(spark, configure, limit, seconds):
     assert _refused(spark, SlidingLimit(limit, seconds), arrivals) == expected
 
 
+def test_a_client_with_a_third_of_the_traffic_is_walked_in_legs(spark, monkeypatch):
+    monkeypatch.setattr(sliding_limit, "_ARRIVALS_PER_LEG", 700)
+    draw = Random(1)
+    arrivals = [
+        {
+            "key": "hot" if number % 3 == 0 else f"{number % 50}",
+            "received_at": at(draw.randrange(2_000) / 10),
+            "request_id": f"{number}",
+        }
+        for number in range(6_000)
+    ]
+    limiter = Limiter(7, 10)
+    refused = [each for each in in_order(arrivals) if not limiter.admits(each["key"], each)]
+    expected = sorted(each["request_id"] for each in refused)
+    assert _refused(spark, SlidingLimit(7, 10), arrivals) == expected
+
+
+def test_a_late_arrival_is_admitted_exactly_where_every_window_has_room(spark):
+    draw, admitted, expected = Random(2), list(range(0, 600, 7)), []
+    settled = _arrivals(*admitted)
+    late = sorted(draw.sample(range(-30, 630), 300))
+    for now in late:
+        windows = (range(start, start + 21) for start in range(now - 20, now + 1))
+        has_room = all(sum(each in window for each in admitted) < 5 for window in windows)
+        (admitted if has_room else expected).append(now)
+    refused = _refused(spark, SlidingLimit(5, 20), _arrivals(*late), settled)
+    assert 0 < len(expected) < len(late) and sorted(map(int, refused)) == expected
+
+
+def test_every_listed_id_is_a_suspect_and_few_others_are(spark):
+    ids = [-(2**63), -1, 0, 7, 32_768, 2**40 + 3]
+    listed = spark.createDataFrame([(each,) for each in ids], "id long")
+    screened = with_suspects(spark.range(-9, 40_000).union(listed).distinct(), listed, "id")
+    assert values(screened.where("is_suspect"), "id") == sorted((each,) for each in [*ids, 3])
+
+
 def test_a_limit_must_be_positive():
     with pytest.raises(ConfigurationError):
         SlidingLimit(0, 60)
