@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.payloads import json_kind
-from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.frames import aggregate, checkpoint, project
+from cohortlake.operators.running import with_previous
 from cohortlake.sources.resources import RESOURCES
 from cohortlake.sources.responses import all_objects, classify_responses
 
@@ -11,25 +12,21 @@ from cohortlake.sources.responses import all_objects, classify_responses
 def request_reliability(pages: DataFrame) -> DataFrame:
     """Per resource, the requests that worked at once, that needed a retry and that never worked.
 
-    A request is one page of one listing, however often it was made.
+    A request is the attempts at one page of one listing up to an ok or a fatal answer. The next
+    attempt at that page begins a new request, so a page that used to work can be seen to fail.
     """
-    requests = aggregate(
-        classify_responses(pages),
-        ["resource", "request_key", "page"],
-        attempts="count(*)",
-        first_verdict="min_by(verdict, response_id)",
-        last_verdict="max_by(verdict, response_id)",
-        is_answered="bool_or(verdict = 'ok')",
-    )
+    page = ["resource", "request_key", "page"]
+    verdicts = checkpoint(classify_responses(pages).select(*page, "response_id", "verdict"))
+    followed = with_previous(verdicts, page, ["response_id"], "verdict", "before")
     return aggregate(
-        requests,
+        project(followed, "resource", "verdict", is_retry="before <=> 'retriable'"),
         ["resource"],
-        requests="count(*)",
-        attempts="sum(attempts)",
-        answered_at_once="count_if(first_verdict = 'ok')",
-        answered_on_retry="count_if(is_answered AND first_verdict != 'ok')",
-        worth_retrying="count_if(NOT is_answered AND last_verdict = 'retriable')",
-        given_up="count_if(NOT is_answered AND last_verdict = 'fatal')",
+        requests="count_if(NOT is_retry)",
+        attempts="count(*)",
+        answered_at_once="count_if(verdict = 'ok' AND NOT is_retry)",
+        answered_on_retry="count_if(verdict = 'ok' AND is_retry)",
+        worth_retrying="count_if(verdict = 'retriable') - count_if(is_retry)",
+        given_up="count_if(verdict = 'fatal')",
     )
 
 

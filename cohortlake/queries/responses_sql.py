@@ -46,8 +46,11 @@ REQUEST_RELIABILITY = f"""
         count(*) FILTER ('ok' NOT IN verdicts AND verdicts[-1] = 'retriable') AS worth_retrying,
         count(*) FILTER ('ok' NOT IN verdicts AND verdicts[-1] = 'fatal') AS given_up
     FROM (SELECT resource, list(verdict ORDER BY response_id) AS verdicts
-          FROM ({RESPONSE_VERDICTS}) JOIN api_pages USING (response_id, resource)
-          GROUP BY resource, request_key, page)
+          FROM (SELECT *, count(*) FILTER (verdict != 'retriable') OVER (
+                    PARTITION BY resource, request_key, page ORDER BY response_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended_before
+                FROM ({RESPONSE_VERDICTS}) JOIN api_pages USING (response_id, resource))
+          GROUP BY resource, request_key, page, ended_before)
     GROUP BY resource"""
 
 FIELD_INVENTORY = f"""
@@ -180,3 +183,32 @@ ATTENDANCE_DAYS = f"""
                         WHEN coalesce(lookback_days, 1) BETWEEN 1 AND 3650
                         THEN last_day - (coalesce(lookback_days, 1) - 1) END AS first_day
                 FROM collection_windows WHERE job_name = 'attendance'))"""
+
+_KEY_PART = r"regexp_extract(request_key, '^([^:]*):(.*)\.\.(.*)$', {})"
+_FIRST_COVERED, _LAST_COVERED = (
+    date_as(_KEY_PART.format(part), r"\d\d-\d\d-\d{4}", "%d-%m-%Y") for part in (2, 3)
+)
+MISSING_CHUNKS = statement(
+    """
+    SELECT window_id, chunk_number, org_id, chunk_start, chunk_end, request_key,
+        if(responses = 0, 'never_fetched', 'incomplete') AS status, responses,
+        (count(*) FILTER (is_missing))::INT AS missing_days,
+        min(day) FILTER (is_missing) AS first_missing_day
+    FROM (SELECT *, NOT EXISTS (FROM fetched WHERE org = org_id::VARCHAR
+                                    AND day BETWEEN since AND up_to) AS is_missing
+          FROM days)
+    GROUP BY window_id, chunk_number, org_id, chunk_start, chunk_end, request_key, responses""",
+    fetched=f"""
+    SELECT request_key, {_KEY_PART.format(1)} AS org, {_FIRST_COVERED} AS since,
+        {_LAST_COVERED} AS up_to
+    FROM ({complete_keys("enrollment_reports")})""",
+    keyed=f"""
+    SELECT *, org_id || ':' || strftime(chunk_start, '%d-%m-%Y') || '..'
+        || strftime(chunk_end, '%d-%m-%Y') AS request_key
+    FROM ({REPORT_CHUNKS})""",
+    days="""
+    SELECT *, chunk_start + unnest(range(chunk_end - chunk_start + 1))::INT AS day,
+        (SELECT count(*) FROM api_pages p
+         WHERE p.resource = 'enrollment_reports' AND p.request_key = keyed.request_key) AS responses
+    FROM keyed ANTI JOIN fetched USING (request_key)""",
+)
