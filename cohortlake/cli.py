@@ -16,13 +16,21 @@ from cohortlake.operators.sliding_limit import SlidingLimit
 from cohortlake.plans.imports import EXPORT_SOURCE
 from cohortlake.plans.marks import AttendanceRules
 from cohortlake.session import build_session
-from cohortlake.settings import SECRET_VARIABLES, Settings, WebhookSettings, secret_from_environment
+from cohortlake.settings import (
+    SECRET_VARIABLES,
+    EventFormat,
+    Settings,
+    WebhookSettings,
+    secret_from_environment,
+)
 from cohortlake.sources.landing import Landing
 from cohortlake.sources.uploads import read_uploads
 from cohortlake.streaming import live, webhooks
+from cohortlake.streaming.catch_up import consolidate_events
 from cohortlake.warehouse.catalog import TABLES
 from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.store import Warehouse
+from cohortlake.warehouse.table import DEFAULT_PARTITIONS
 
 _log = logging.getLogger("cohortlake")
 
@@ -67,6 +75,11 @@ def _stream(context: Context, args: argparse.Namespace) -> list[Run]:
     return []
 
 
+def _consolidate(context: Context, args: argparse.Namespace) -> list[Run]:
+    """Backfill, ingest and replay events into the log, then update the Silver enrollments."""
+    return consolidate_events(context)
+
+
 def _report(context: Context, args: argparse.Namespace) -> list[Run]:
     """Write a report over the stored warehouse, or show its first rows."""
     report = REPORTS[args.report](context)
@@ -79,10 +92,10 @@ def _report(context: Context, args: argparse.Namespace) -> list[Run]:
 
 def _compact(context: Context, args: argparse.Namespace) -> list[Run]:
     """Fold a table's writes into one snapshot, and list the folders that it no longer needs."""
-    table = context.warehouse.table(TABLES[args.table])
-    table.compact()
-    for folder in table.superseded():
-        print(folder)
+    for table in context.warehouse.parts(TABLES[args.table]):
+        table.compact()
+        for folder in table.superseded():
+            print(folder)
     return []
 
 
@@ -92,6 +105,9 @@ def _common_options() -> argparse.ArgumentParser:
     common.add_argument("--landing", required=True, help="folder of the landed inputs")
     common.add_argument("--warehouse", required=True, help="folder of the stored tables")
     common.add_argument("--run-type", default="manual", choices=("manual", "scheduled", "replay"))
+    common.add_argument(
+        "--partitions", type=int, default=DEFAULT_PARTITIONS, help="for new tables read by key"
+    )
 
     option = common.add_argument_group("attendance").add_argument
     option("--start", type=date.fromisoformat, help="first report day")
@@ -101,6 +117,7 @@ def _common_options() -> argparse.ArgumentParser:
     option("--present-code", default=rules.present)
     option("--absent-code", default=rules.absent)
     option("--late-code", default=rules.late)
+    option("--session-column", default=rules.session_column)
     option("--active-status", action="append", help="student status that counts; may be repeated")
     option("--count-zero-ratings", action="store_true", help="take a rating of 0 at face value")
 
@@ -108,6 +125,14 @@ def _common_options() -> argparse.ArgumentParser:
     option("--auth", default=webhook.auth, choices=("disabled", *SECRET_VARIABLES))
     option("--rate-limit", type=int, default=webhook.rate_limit.limit, help="0 turns it off")
     option("--rate-seconds", type=int, default=webhook.rate_limit.seconds)
+    option("--tolerance-seconds", type=int, default=webhook.tolerance_seconds)
+    option("--lateness-seconds", type=int, default=webhook.lateness_seconds)
+    option("--name-field", action="append", help="where an event's name is; may be repeated")
+    option("--id-field", action="append", help="where an event's id is; may be repeated")
+    option("--signature-header", default=EventFormat.signature_header)
+    option("--timestamp-header", default=EventFormat.timestamp_header)
+    option("--nonce-header", default=EventFormat.nonce_header)
+    option("--secret-header", default=EventFormat.secret_header)
     option("--max-body-bytes", type=int, default=webhook.max_body_bytes)
     option("--max-attempts", type=int, default=webhook.max_attempts)
     option("--deduplicate", action="store_true", help="store each event only once")
@@ -127,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("refresh", _refresh)("jobs", nargs="*", metavar="job")
     command("run", _run)("job", choices=JOBS)
+    command("consolidate", _consolidate)
     command("compact", _compact)("table", choices=TABLES)
     command("load-export", _load_export)("paths", nargs="+", help="files, folders or globs")
 
@@ -161,11 +187,22 @@ def _settings(args: argparse.Namespace) -> Settings:
             late=args.late_code,
             active_statuses=tuple(args.active_status or AttendanceRules.active_statuses),
             zero_rating_is_missing=not args.count_zero_ratings,
+            session_column=args.session_column,
         ),
         webhook=WebhookSettings(
             rate_limit=rate_limit,
             auth=args.auth,
             secret=secret_from_environment(args.auth),
+            tolerance_seconds=args.tolerance_seconds,
+            lateness_seconds=args.lateness_seconds,
+            event_format=EventFormat(
+                name_fields=tuple(args.name_field or EventFormat.name_fields),
+                id_fields=tuple(args.id_field or EventFormat.id_fields),
+                signature_header=args.signature_header,
+                timestamp_header=args.timestamp_header,
+                nonce_header=args.nonce_header,
+                secret_header=args.secret_header,
+            ),
             max_body_bytes=args.max_body_bytes,
             max_attempts=args.max_attempts,
             deduplicate=args.deduplicate,
@@ -181,7 +218,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         settings, spark = _settings(args), build_session()
-        context = Context(Landing(spark, args.landing), Warehouse(spark, args.warehouse), settings)
+        warehouse = Warehouse(spark, args.warehouse, args.partitions)
+        context = Context(Landing(spark, args.landing), warehouse, settings)
         runs = args.action(context, args)
     except WarehouseError as error:
         _log.error("%s: %s", type(error).__name__, error)

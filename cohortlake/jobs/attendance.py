@@ -1,10 +1,12 @@
 """Jobs over the landed attendance marks."""
 
+from typing import NoReturn
+
 from pyspark.sql import DataFrame
 
 from cohortlake.errors import MissingPresentCode
 from cohortlake.jobs.base import Context, job
-from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint
+from cohortlake.operators.frames import aggregate, measured_checkpoint
 from cohortlake.plans import attendance, marks
 from cohortlake.session import meanwhile
 from cohortlake.warehouse import catalog
@@ -24,46 +26,49 @@ def window_sessions(context: Context) -> DataFrame:
     return attendance.numbered_sessions(window_marks(context), settings.today, settings.attendance)
 
 
-def _quarantine(context: Context, run: Run, rejected: DataFrame) -> None:
+def _quarantine(context: Context, run: Run, rejected: DataFrame) -> int:
     payload = "to_json(struct(* EXCEPT (reason_code)))"
-    context.warehouse.quarantine(run, rejected, "mark_seq", "reason_code", payload)
+    return context.warehouse.quarantine(run, rejected, "mark_seq", "reason_code", payload)
+
 
+def _refuse_codes(context: Context, run: Run, usable: DataFrame) -> NoReturn:
+    tally = aggregate(usable, ["attendance_status"], marks="count(*)")
+    codes = context.warehouse.table(catalog.STATUS_CODES).append(run.stamp(tally))
+    raise MissingPresentCode(
+        f"no mark is {context.settings.attendance.present!r}; the {codes} codes that do occur are"
+        f" in {catalog.STATUS_CODES.name} under run {run.id}"
+    )
 
-def _require_present_code(usable: DataFrame, rules: marks.AttendanceRules) -> None:
-    """The search ends at the first present mark, so a sound extract is hardly read."""
-    if usable.where(rules.status_tests()["present"]).isEmpty():
-        codes = aggregate(usable, ["attendance_status"], marks="count(*)")
-        usual = [row.attendance_status for row in codes.orderBy("marks", ascending=False).take(20)]
-        raise MissingPresentCode(f"no mark is {rules.present!r}; the usual codes are {usual}")
 
+def summarize_extract(context: Context, run: Run, extract: DataFrame) -> None:
+    """Recompute the session and batch tables for the settings' window from an extract of marks.
 
-def _store_summaries(context: Context, run: Run, usable: DataFrame) -> int:
+    The marks are scanned three times: for statuses, for labels and ratings, and for rejects.
+    """
     spark, settings, rules = context.spark, context.settings, context.settings.attendance
-    with meanwhile(spark, checkpoint, attendance.batch_rosters(usable, rules)) as rosters:
-        labels = attendance.BATCH_LABELS
-        sessions = attendance.numbered_sessions(usable, settings.today, rules, labels)
+    landed = marks.in_window(extract, *settings.window)
+    usable = marks.usable_marks(landed, rules)
+    run.notes["fallbacks"] = marks.fallbacks(extract, rules)
+    statuses, found = measured_checkpoint(
+        attendance.student_statuses(usable, rules), any_present="bool_or(is_present)"
+    )
+    if not found["any_present"] and not landed.isEmpty():
+        _refuse_codes(context, run, usable)
 
     def store(spec: TableSpec, rows: DataFrame) -> int:
-        return context.warehouse.table(spec).upsert(run.stamp(rows))
-
-    batches = attendance.batch_table(sessions, rosters.result(), settings.window)
-    with meanwhile(spark, store, catalog.BRONZE_BATCH_ATTENDANCE, batches) as batch_count:
-        session_count = store(catalog.BRONZE_SESSION_ATTENDANCE, attendance.session_table(sessions))
-    return session_count + batch_count.result()
-
+        return context.warehouse.table(spec).upsert_changes(run.stamp(rows))
 
-def summarize_extract(context: Context, run: Run, extract: DataFrame) -> None:
-    """Recompute the session and batch tables for the settings' window from an extract of marks."""
-    rules, (start, end) = context.settings.attendance, context.settings.window
-    landed = marks.in_window(extract, start, end)
-    usable = marks.usable_marks(landed, rules)
-    run.notes["fallbacks"] = marks.fallbacks(extract)
-    run.rows_read = landed.count()
-    if run.rows_read:
-        _require_present_code(usable, rules)
-    with meanwhile(context.spark, _quarantine, context, run, marks.unusable_marks(landed, rules)):
-        written = _store_summaries(context, run, usable)
-    run.commit(written, summary_window_start=start, summary_window_end=end)
+    with meanwhile(spark, _quarantine, context, run, marks.unusable_marks(landed, rules)):
+        sessions = attendance.numbered_sessions(
+            usable, settings.today, rules, attendance.BATCH_LABELS, statuses, rated=True
+        )
+        batches = attendance.batch_table(sessions, statuses, settings.window)
+        with meanwhile(spark, store, catalog.BRONZE_BATCH_ATTENDANCE, batches) as batch_count:
+            written = store(catalog.BRONZE_SESSION_ATTENDANCE, attendance.session_table(sessions))
+            counted = aggregate(sessions, [], marks="coalesce(sum(marks), 0)").first().marks
+    run.rows_read = counted + run.rows_rejected
+    start, end = settings.window
+    run.commit(written + batch_count.result(), summary_window_start=start, summary_window_end=end)
 
 
 @job()
@@ -79,13 +84,10 @@ def collect_attendance(context: Context, run: Run) -> None:
 @job()
 def clean_marks(context: Context, run: Run) -> None:
     """Split all marks into the clean table and the quarantine, accounting for every one."""
-    judged, totals = measured_checkpoint(
-        marks.judge_marks(context.landing.marks(), context.settings.attendance),
-        rows="count(*)",
-        last_mark_seq="max(mark_seq)",
-    )
-    run.rows_read = totals["rows"]
-    kept = marks.with_parsed_date(judged.where("reason_code IS NULL"))
-    with meanwhile(context.spark, _quarantine, context, run, judged):
-        written = context.warehouse.table(catalog.CLEAN_MARKS).insert_new(run.stamp(kept))
-    run.commit(written, last_mark_seq=totals["last_mark_seq"])
+    landed = context.landing.marks()
+    kept, rejected = marks.split_marks(landed, context.settings.attendance)
+    table = context.warehouse.table(catalog.CLEAN_MARKS)
+    with meanwhile(context.spark, table.insert_new, run.stamp(marks.with_parsed_date(kept))) as new:
+        _quarantine(context, run, rejected)
+        run.rows_read, last_mark_seq = landed.selectExpr("count(*)", "max(mark_seq)").first()
+    run.commit(new.result(), last_mark_seq=last_mark_seq)

@@ -43,7 +43,7 @@ def _listings(
 
 
 def _store(context: Context, run: Run, spec: TableSpec, rows: DataFrame, source: Listings) -> None:
-    written = context.warehouse.table(spec).upsert(run.stamp(rows), keep=["received_at"])
+    written = context.warehouse.table(spec).upsert_changes(run.stamp(rows), keep=["received_at"])
     newest = max(source.last_response_id or 0, run.checkpoint.get("last_response_id", 0))
     run.commit(written, last_response_id=newest)
 
@@ -79,7 +79,7 @@ def collect_class_lookup(context: Context, run: Run) -> None:
     """Resolve each catalogue batch that was not looked up before into its classes."""
     spec = catalog.BRONZE_CLASS_LOOKUP
     batches = classes.batch_parents(context.warehouse.read(catalog.BRONZE_COURSE_CATALOGUE))
-    pending = classes.still_pending(batches, context.warehouse.read(spec), "batch_id")
+    pending = checkpoint(classes.still_pending(batches, context.warehouse.read(spec), "batch_id"))
     with _listings(context, run, resources.CLASSES, requested=pending) as listings:
         _store(context, run, spec, classes.class_lookup(pending, listings), listings)
 
@@ -89,7 +89,7 @@ def collect_class_sessions(context: Context, run: Run) -> None:
     """Load the sessions of each looked-up class that has no stored session yet."""
     spec = catalog.BRONZE_CLASS_SESSIONS
     looked_up = classes.class_parents(context.warehouse.read(catalog.BRONZE_CLASS_LOOKUP))
-    pending = classes.still_pending(looked_up, context.warehouse.read(spec), "class_id")
+    pending = checkpoint(classes.still_pending(looked_up, context.warehouse.read(spec), "class_id"))
     with _listings(context, run, resources.SESSIONS, requested=pending) as listings:
         _store(context, run, spec, classes.class_sessions(pending, listings), listings)
 

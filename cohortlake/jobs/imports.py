@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.errors import RefusedFile
 from cohortlake.jobs.base import Context, job
-from cohortlake.operators.frames import measured_checkpoint, project
+from cohortlake.operators.frames import measured_checkpoint, project, spread
 from cohortlake.operators.joins import NARROW_ROW_BYTES, broadcast_if_small, join
 from cohortlake.plans import imports
 from cohortlake.session import meanwhile
@@ -55,7 +55,7 @@ def import_uploads(context: Context, run: Run, files: DataFrame) -> None:
 @job()
 def import_files(context: Context, run: Run) -> None:
     """Load the landed CSV, TSV and XLSX uploads that were not loaded before."""
-    import_uploads(context, run, context.landing.read("import_files"))
+    import_uploads(context, run, spread(context.landing.read("import_files")))
 
 
 def load_exports(context: Context, run: Run, files: DataFrame) -> None:
@@ -63,7 +63,7 @@ def load_exports(context: Context, run: Run, files: DataFrame) -> None:
     exports, records = imports.read_exports(files)
     table = context.warehouse.table(catalog.BRONZE_ENROLLMENT_REPORTS)
     reports = run.stamp(imports.latest_exported(records))
-    with meanwhile(context.spark, table.upsert, reports) as written:
+    with meanwhile(context.spark, table.upsert_changes, reports) as written:
         context.warehouse.quarantine(run, exports, "file_id", payload="content")
         run.rows_read = records.count()
     run.commit(written.result())

@@ -12,6 +12,7 @@ from cohortlake.jobs.events import retry_queue
 from cohortlake.jobs.registry import REFRESHED_TABLES
 from cohortlake.operators.frames import checkpoint, union_all
 from cohortlake.plans import (
+    accounts,
     api_health,
     attendance,
     audit,
@@ -30,7 +31,14 @@ from cohortlake.plans import (
     traffic,
 )
 from cohortlake.sources.listings import Listings, walk_listings
-from cohortlake.sources.resources import CLASSES, COURSE_ENROLLMENTS, RESOURCES, SESSIONS, Resource
+from cohortlake.sources.resources import (
+    CLASSES,
+    COURSE_ENROLLMENTS,
+    ENROLLMENT_REPORTS,
+    RESOURCES,
+    SESSIONS,
+    Resource,
+)
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.table import TableSpec
 
@@ -77,6 +85,10 @@ def _today(context: Context) -> date:
     return context.settings.today
 
 
+def _stated_window(context: Context) -> tuple[date, date]:
+    return context.settings.stated_window
+
+
 def _table_integrity(context: Context) -> DataFrame:
     runs = checkpoint(_runs(context))
     return union_all(
@@ -86,6 +98,9 @@ def _table_integrity(context: Context) -> DataFrame:
 
 
 _usable_marks = _over(marks.usable_marks, _all_marks, _rules)
+_planned_chunks = _over(
+    requests.report_chunks, _over(requests.report_windows, "collection_windows")
+)
 _purchases = _over(enrollments.purchase_events, _event_log)
 _latest_purchases = _over(enrollments.latest_purchases, _purchases)
 
@@ -114,6 +129,15 @@ REPORTS: dict[str, Report] = {
         catalog.BRONZE_STUDENTS,
         _listings(CLASSES, SESSIONS, COURSE_ENROLLMENTS),
     ),
+    "missing_report_chunks": _over(
+        requests.missing_report_chunks, _planned_chunks, _listings(ENROLLMENT_REPORTS)
+    ),
+    "missing_class_sessions": _over(
+        requests.missing_class_sessions,
+        catalog.BRONZE_CLASS_LOOKUP,
+        catalog.BRONZE_CLASS_SESSIONS,
+        _stated_window,
+    ),
     # Webhooks
     "webhook_ingest_metrics": _over(traffic.ingest_metrics, catalog.DELIVERY_OUTCOMES),
     "approx_top_clients": _over(traffic.top_clients, "webhook_deliveries"),
@@ -123,12 +147,11 @@ REPORTS: dict[str, Report] = {
     "retry_oldest_pending": _over(retries.oldest_pending, retry_queue),
     # Marks
     "attendance_code_guard": _over(marks.code_guard, _all_marks, _rules),
-    "attendance_mark_conflicts": _over(marks.mark_conflicts, _all_marks),
+    "attendance_mark_conflicts": _over(marks.mark_conflicts, _all_marks, _rules),
     "batch_progress": _over(attendance.batch_progress, _usable_marks, _today),
     "approx_active_students": _over(engagement.active_students, _usable_marks, _rules),
-    "student_attendance_profile": _over(
-        engagement.student_profiles, window_marks, window_sessions, _rules
-    ),
+    "student_attendance_profile": _over(engagement.student_profiles, window_marks, _today, _rules),
+    "teacher_monthly_load": _over(engagement.teacher_load, window_marks, _today, _rules),
     "batch_retention_curve": _over(
         engagement.retention_curve, window_marks, window_sessions, _rules
     ),
@@ -136,7 +159,9 @@ REPORTS: dict[str, Report] = {
     "catalogue_change_history": _over(catalogue.change_history, "api_pages"),
     "linked_batch_groups": _over(classes.linked_batch_groups, _listings(CLASSES)),
     "duplicate_student_groups": _over(roster.duplicate_student_groups, catalog.SILVER_STUDENTS),
-    "purchase_events": _purchases,
+    "purchase_events": lambda context: _purchases(context).drop(*enrollments.LEGACY_ORIGIN),
+    "installment_balances": _over(accounts.installment_balances, _purchases),
+    "daily_course_access": _over(accounts.daily_access, catalog.SILVER_ENROLLMENTS, _stated_window),
     "monthly_enrollment_revenue": _over(enrollments.monthly_revenue, _latest_purchases),
     "enrollment_source_conflicts": _over(
         enrollments.source_conflicts, catalog.SILVER_ENROLLMENT_REPORTS, _latest_purchases

@@ -10,12 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.numbers import number, percentage, round2
-from cohortlake.functions.sql import all_labels, literal
+from cohortlake.functions.sql import literal
 from cohortlake.functions.times import SECONDS_PER_DAY, second_of_day
-from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.frames import aggregate, project, union_all
 from cohortlake.operators.joins import join
 from cohortlake.operators.running import with_row_number
-from cohortlake.plans.marks import DEFAULT_RULES, AttendanceRules, distinct_marks, with_parsed_date
+from cohortlake.plans.marks import DEFAULT_RULES, AttendanceRules, content_hashes, with_parsed_date
 
 SESSION = ["batch_id", "session_id"]
 
@@ -27,6 +27,7 @@ COUNTS = {
     "marked": "total_marked",
 }
 SESSION_PERCENTAGE = percentage("present_count", "total_marked")
+MEAN_RATING = "try_divide(sum(rating_sum), sum(rating_count))"
 
 SESSION_LABELS = ("batch_name", "course_id", "course_name")
 BATCH_LABELS = (*SESSION_LABELS, "bundle_id", "bundle_name", "teacher_id", "teacher_name")
@@ -41,32 +42,51 @@ def student_statuses(usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES)
     return aggregate(usable, [*SESSION, "student_id"], **flags)
 
 
-def incremental_session_counts(
-    usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES
-) -> DataFrame:
-    """The counts of each session in a form that a stream can maintain.
+def merged_statuses(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Add fresh statuses to stored ones. A row ``is_changed`` if it is new or has gained one."""
+    both = union_all([project(stored, "*", is_stored="true"), fresh])
+    flags = {f"is_{name}": f"bool_or(is_{name})" for name in COUNTS}
+    same = " AND ".join(f"{flag} <=> {flag} FILTER (WHERE is_stored)" for flag in flags.values())
+    return aggregate(both, [*SESSION, "student_id"], **flags, is_changed=f"NOT ({same})")
+
+
+def _session_counts(statuses: DataFrame) -> DataFrame:
+    counts = {count: f"count_if(is_{name})" for name, count in COUNTS.items()}
+    return aggregate(statuses, SESSION, **counts)
 
-    A stream cannot chain two aggregations, but it can drop what it has already counted.
-    """
-    ways = all_labels(rules.status_tests())
-    tallies = project(usable, *SESSION, "student_id", counts_as=f"explode_outer({ways})")
-    counts = aggregate(
-        tallies.dropDuplicates(),
-        SESSION,
-        **{count: f"count_if(counts_as = '{name}')" for name, count in COUNTS.items()},
-    )
-    shares = project(counts, "*", session_attendance_percentage=SESSION_PERCENTAGE)
-    return shares.withColumnRenamed("session_id", "attendance_id")
 
+def live_session_table(statuses: DataFrame) -> DataFrame:
+    """The counts and the percentage of each session among some statuses."""
+    shares = {"session_attendance_percentage": SESSION_PERCENTAGE, "attendance_id": "session_id"}
+    return project(_session_counts(statuses), "*", **shares)
 
-def _timetable(usable: DataFrame, as_of: date, labels: Sequence[str]) -> DataFrame:
+
+def _spellings(
+    usable: DataFrame, labels: Sequence[str], rated: AttendanceRules | None
+) -> DataFrame:
+    """The distinct dates, times and labels of each session, and how many ``marks`` have them.
+
+    Given rules for ratings, each distinct mark that has one also gets a row to itself, so that its
+    repeats do not weigh on a mean.
+    """
+    keys = [*SESSION, "class_date", "start_time", *labels]
+    measures = {"mark_seq": "min(mark_seq)", "received_at": "min(received_at)", "marks": "count(*)"}
+    if rated is None:
+        spellings = with_parsed_date(aggregate(usable, keys, **measures))
+        return project(spellings, "*", rating="CAST(NULL AS DOUBLE)")
+    may_count, rating = "student_rating IS NOT NULL", number("_rating")
+    if rated.zero_rating_is_missing:
+        may_count, rating = "student_rating != '0'", f"nullif({rating}, 0)"
+    identity = content_hashes(usable) | {"_rating": "student_rating"}
+    own = {name: f"if({may_count}, {value}, NULL)" for name, value in identity.items()}
+    spellings = aggregate(project(with_parsed_date(usable), "*", **own), [*keys, *own], **measures)
+    return project(spellings, "*", rating=rating)
+
+
+def _timetable(
+    usable: DataFrame, as_of: date, labels: Sequence[str], rated: AttendanceRules | None = None
+) -> DataFrame:
     """One row per session: its date and start, and each label with the mark that first gave it."""
-    spellings = aggregate(
-        usable,
-        [*SESSION, "class_date", "start_time", *labels],
-        mark_seq="min(mark_seq)",
-        received_at="min(received_at)",
-    )
     clock = f"coalesce({second_of_day('start_time')}, 0)"
     start = f"unix_date(class_date) * {SECONDS_PER_DAY}L + {clock}"
     firsts = {
@@ -74,11 +94,14 @@ def _timetable(usable: DataFrame, as_of: date, labels: Sequence[str]) -> DataFra
         for label in labels
     }
     sessions = aggregate(
-        with_parsed_date(spellings),
+        _spellings(usable, labels, rated),
         SESSION,
         class_date="min_by(class_date, mark_seq)",
         starts_at=f"min({start})",
         received_at="min(received_at)",
+        marks="sum(marks)",
+        rating_sum="sum(rating)",
+        rating_count="count(rating)",
         **firsts,
     )
     return project(sessions, "*", is_session_conducted=f"class_date <= {literal(as_of)}")
@@ -89,18 +112,17 @@ def numbered_sessions(
     as_of: date,
     rules: AttendanceRules = DEFAULT_RULES,
     labels: Sequence[str] = (),
+    statuses: DataFrame | None = None,
+    rated: bool = False,
 ) -> DataFrame:
     """One row per session with its counts, numbered per batch by start and then by id.
 
     A session is conducted if its date is ``as_of`` or earlier. ``labels`` names the descriptive
-    columns that a later step needs.
+    columns that a later step needs, and ``rated`` says whether it needs the ratings. A caller that
+    has the marks' :func:`student_statuses` already passes them in.
     """
-    counts = aggregate(
-        student_statuses(usable, rules),
-        SESSION,
-        **{count: f"count_if(is_{name})" for name, count in COUNTS.items()},
-    )
-    sessions = join(_timetable(usable, as_of, labels), counts, SESSION)
+    counts = _session_counts(student_statuses(usable, rules) if statuses is None else statuses)
+    sessions = join(_timetable(usable, as_of, labels, rules if rated else None), counts, SESSION)
     numbered = with_row_number(sessions, ["batch_id"], ["starts_at", "session_id"], "place")
     return project(numbered, "* EXCEPT (place)", session_number="CAST(place AS INT)")
 
@@ -121,25 +143,8 @@ def session_table(sessions: DataFrame) -> DataFrame:
     )
 
 
-def batch_rosters(usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> DataFrame:
-    """Each batch's number of students, unmarked ones too, and the mean rating of its marks.
-
-    Repeats would weigh on a mean, so they are removed here, from the few marks with a rating.
-    """
-    rated, rating = usable, number("student_rating")
-    if rules.zero_rating_is_missing:
-        rated, rating = usable.where("student_rating != '0'"), f"nullif({rating}, 0)"
-    ratings = aggregate(
-        distinct_marks(rated, "batch_id", "student_rating"),
-        ["batch_id"],
-        average_rating=round2(f"avg({rating})"),
-    )
-    rosters = aggregate(usable, ["batch_id"], total_students_enrolled="count(DISTINCT student_id)")
-    return join(rosters, ratings, "batch_id", "left")
-
-
-def batch_table(sessions: DataFrame, rosters: DataFrame, window: tuple[date, date]) -> DataFrame:
-    """The Bronze batch rows of a window, from sessions that carry :data:`BATCH_LABELS`.
+def batch_table(sessions: DataFrame, statuses: DataFrame, window: tuple[date, date]) -> DataFrame:
+    """The Bronze batch rows of a window, from rated sessions that carry :data:`BATCH_LABELS`.
 
     The percentage and the first class look at all sessions, future ones too. Every other figure
     looks only at the conducted ones.
@@ -155,6 +160,7 @@ def batch_table(sessions: DataFrame, rosters: DataFrame, window: tuple[date, dat
         **{label: f"CAST(min(first_{label}).value AS STRING)" for label in BATCH_LABELS},
         received_at="min(received_at)",
         mean_present="avg(present_count)",
+        average_rating=round2(MEAN_RATING),
         first_class_date="min(class_date)",
         first_class_attendance="min_by(present_count, session_number)",
         last_class_date=f"max({conducted('class_date')})",
@@ -165,6 +171,8 @@ def batch_table(sessions: DataFrame, rosters: DataFrame, window: tuple[date, dat
         highest_class_attendance=f"max({present})",
         lowest_class_attendance=f"min({present})",
     )
+    students = "count(DISTINCT student_id)"
+    rosters = aggregate(statuses, ["batch_id"], total_students_enrolled=students)
     return project(
         join(from_sessions, rosters, "batch_id"),
         "CAST(batch_id AS STRING)",

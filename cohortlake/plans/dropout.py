@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import attach, measured
 from cohortlake.operators.running import with_row_number
 from cohortlake.plans.attendance import SESSION
 from cohortlake.plans.marks import DEFAULT_RULES, AttendanceRules
@@ -48,7 +48,7 @@ def examples(
     ).where("early_bit > 0 OR is_latest")
     tests = rules.status_tests()
     students = aggregate(
-        attach(usable, roles, SESSION),
+        attach(usable, measured(roles), SESSION),
         ["batch_id", "student_id"],
         **{name: f"bit_or(if({tests[name]}, coalesce(early_bit, 0), 0))" for name in _HISTORY},
         dropped=f"NOT bool_or(is_latest IS TRUE AND ({tests['present']} OR {tests['late']}))",

@@ -1,13 +1,15 @@
-"""How students keep up: absence streaks, retention curves and monthly activity."""
+"""Absence streaks, retention curves and monthly activity, also by teacher."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.numbers import percentage
 from cohortlake.operators.frames import aggregate, checkpoint, project
-from cohortlake.operators.joins import attach, join
+from cohortlake.operators.joins import attach, join, measured
 from cohortlake.operators.running import with_sum_before
-from cohortlake.plans.attendance import SESSION, student_statuses
+from cohortlake.plans.attendance import MEAN_RATING, SESSION, numbered_sessions, student_statuses
 from cohortlake.plans.marks import CLASS_DAY, DEFAULT_RULES, AttendanceRules
 
 # 2**14 registers keep the standard error of a distinct count below 1%.
@@ -18,7 +20,7 @@ _STUDENT = ["batch_id", "student_id"]
 
 def student_profiles(
     usable: DataFrame,
-    sessions: DataFrame,
+    as_of: date,
     rules: AttendanceRules = DEFAULT_RULES,
     sessions_per_stretch: int = _SESSIONS_PER_STRETCH,
 ) -> DataFrame:
@@ -30,9 +32,11 @@ def student_profiles(
     A student's sessions are summarized in stretches of bounded length. A streak that runs through
     several stretches is put together from their leading and trailing runs of missed sessions.
     """
+    statuses = checkpoint(student_statuses(usable, rules))
+    sessions = numbered_sessions(usable, as_of, rules, statuses=statuses)
     timetable = sessions.select(*SESSION, "session_number", "class_date", "is_session_conducted")
     visits = project(
-        attach(student_statuses(usable, rules), timetable, SESSION, "inner"),
+        attach(statuses, measured(timetable), SESSION, "inner"),
         *_STUDENT,
         "session_number",
         stretch=f"session_number div {sessions_per_stretch}",
@@ -95,7 +99,8 @@ def retention_curve(
     sessions = checkpoint(sessions)
     conducted = sessions.where("is_session_conducted")
     present = usable.where(rules.status_tests()["present"]).select(*SESSION, "student_id")
-    visits = attach(present, conducted.select(*SESSION, "session_number"), SESSION, "inner")
+    numbers = measured(conducted.select(*SESSION, "session_number"))
+    visits = attach(present, numbers, SESSION, "inner")
     last_visits = aggregate(visits, _STUDENT, session_number="max(session_number)")
     leavers = aggregate(last_visits, ["batch_id", "session_number"], leavers="count(*)")
     with_leavers = join(conducted, leavers, ["batch_id", "session_number"], "left")
@@ -131,3 +136,39 @@ def active_students(usable: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return sketches.cube("bundle_id", "month").agg(estimate.alias("active_students"))
+
+
+def teacher_load(
+    usable: DataFrame, as_of: date, rules: AttendanceRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per teacher and month: conducted sessions, the students they reached, attendance and rating.
+
+    A session belongs, with all its marks, to the first teacher that they name.
+    """
+    statuses = checkpoint(student_statuses(usable, rules))
+    sessions = project(
+        numbered_sessions(usable, as_of, rules, ["teacher_id"], statuses, rated=True),
+        "*",
+        teacher_id="first_teacher_id.value",
+        month="trunc(class_date, 'month')",
+    ).where("is_session_conducted")
+    load = ["teacher_id", "month"]
+    owners = measured(sessions.select(*SESSION, *load))
+    attended = attach(statuses.where("is_present OR is_late"), owners, SESSION, "inner")
+    reach = aggregate(attended, load, reached="count(DISTINCT student_id)")
+    totals = aggregate(
+        sessions,
+        load,
+        session_count="count(*)",
+        unmarked_sessions="count_if(total_marked = 0)",
+        batch_count="count(DISTINCT batch_id)",
+        share=percentage("sum(present_count)", "sum(total_marked)"),
+        rating=MEAN_RATING,
+    )
+    return project(
+        attach(totals, reach, load),
+        "* EXCEPT (reached, share, rating)",
+        students_reached="coalesce(reached, 0)",
+        attendance_percentage="share",
+        average_rating="rating",
+    )

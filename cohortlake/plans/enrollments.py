@@ -7,7 +7,7 @@ there is one, even where its value is null, and a report only ever fills them in
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.numbers import number
-from cohortlake.functions.payloads import parse_json, text_fields
+from cohortlake.functions.payloads import text_fields
 from cohortlake.functions.sql import case, literal, struct
 from cohortlake.functions.text import clean, clean_lower, phone, trim
 from cohortlake.functions.times import (
@@ -17,9 +17,10 @@ from cohortlake.functions.times import (
     positive_epoch_instant,
     utc_instant,
 )
-from cohortlake.operators.frames import aggregate, evaluate_once, project
-from cohortlake.operators.joins import join
+from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import last_per_key
+from cohortlake.sources.documents import with_json
 from cohortlake.warehouse.catalog import SILVER_ENROLLMENTS
 
 PURCHASE_EVENT = "transaction.user_purchase_completed"
@@ -33,7 +34,11 @@ _PAYLOAD_COLUMNS = """
     role currency discount course_name final_price portal_name original_price credits_applied
     enrollment_date master_batch_id master_batch_name installment_name installment_amount
     institution_bundle_id contact_number_dial_code start_date end_date""".split()
-PURCHASE_COLUMNS = [*_PAYLOAD_COLUMNS, "transaction_event_ts", "event_seq"]
+
+# What orders the events of one instant. A copied legacy event has no event_seq, and nulls lose.
+LEGACY_ORIGIN = ["legacy_source_database", "legacy_source_id"]
+STORING_ORDER = ["event_seq", *LEGACY_ORIGIN]
+PURCHASE_COLUMNS = [*_PAYLOAD_COLUMNS, "transaction_event_ts", *STORING_ORDER]
 
 _AMOUNTS = ("discount", "final_price", "original_price", "credits_applied", "installment_amount")
 _EPOCH_DATES = ("enrollment_expiration_date", "start_date", "end_date")
@@ -47,7 +52,7 @@ def purchase_events(events: DataFrame) -> DataFrame:
     shape = f"STRUCT<{envelope}, payload STRUCT<{text_fields(fields)}>>"
     # Spares most other events the parse. Only an escape can hide the name from a text search.
     may_match = rf"contains(raw_payload, '{PURCHASE_EVENT}') OR contains(raw_payload, r'\u')"
-    bodies = evaluate_once(events.where(may_match), body=parse_json("raw_payload", shape)).where(
+    bodies = with_json(events.where(may_match), "body", "raw_payload", shape).where(
         f"body.event.event = '{PURCHASE_EVENT}' AND body.payload.{_KEY} IS NOT NULL"
     )
     numeric = (*_AMOUNTS, *_EPOCH_DATES, "enrollment_date")
@@ -55,7 +60,7 @@ def purchase_events(events: DataFrame) -> DataFrame:
     readers |= {_KEY: trim, "email": clean_lower, "contact_number": phone}
     values = project(
         bodies,
-        "event_seq",
+        *STORING_ORDER,
         received_at=utc_instant("received_at"),
         **{name: read(f"body.payload.{name}") for name, read in readers.items()},
         transaction_event_ts=iso_instant("body.event.event_ts"),
@@ -67,7 +72,7 @@ def purchase_events(events: DataFrame) -> DataFrame:
 
 def latest_purchases(purchases: DataFrame) -> DataFrame:
     """Each enrollment's last purchase by arrival. Event time plays no role; nothing is summed."""
-    return last_per_key(purchases, [_KEY], ["received_at", "event_seq"])
+    return last_per_key(purchases, [_KEY], ["received_at", *STORING_ORDER])
 
 
 def _packed(rows: DataFrame, name: str) -> DataFrame:
@@ -131,7 +136,7 @@ def refreshed(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     out of order or twice. Neither source flag is ever reset.
     """
     sides = join(_packed(fresh, "new"), _packed(stored, "old"), _KEY, "left")
-    arrival = "struct({0}.source_updated_at, {0}.event_seq)"
+    arrival = struct(f"{{0}}.{name}" for name in ("source_updated_at", *STORING_ORDER))
     purchase_wins = f"""new.has_webhook_transaction AND (old.has_webhook_transaction IS NOT TRUE
         OR {arrival.format("new")} >= {arrival.format("old")})"""
     return project(
@@ -151,6 +156,25 @@ def refreshed(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def traced_events(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Where each event came from, its enrollment, and whether the stored one rests on it."""
+    origins = {
+        "legacy": ("event_seq IS NULL", "concat(legacy_source_database, ':', legacy_source_id)"),
+        "queue": ("file_name IS NOT NULL", "file_name"),
+        "delivery": ("request_id IS NOT NULL", "request_id"),
+        "log": ("true", "string(event_seq)"),
+    }
+    purchases = purchase_events(log).select(*STORING_ORDER, _KEY)
+    current = project(stored.where("has_webhook_transaction"), *STORING_ORDER, is_used="true")
+    return project(
+        attach(log, attach(purchases, current, STORING_ORDER), STORING_ORDER),
+        origin=case((test, literal(name)) for name, (test, _) in origins.items()),
+        origin_id=case(origins.values()),
+        **{name: name for name in ("event_seq", "received_at", _KEY)},
+        is_current="is_used IS NOT NULL",
+    )
+
+
 def source_conflicts(reports: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per identity value that an enrollment's latest purchase overwrites in its report."""
     both = join(_packed(reports, "report"), _packed(purchases, "purchase"), _KEY)

@@ -9,24 +9,20 @@ from cohortlake.functions.keys import fingerprint
 from cohortlake.functions.sql import first_label, is_in, literal
 from cohortlake.functions.text import trim
 from cohortlake.functions.times import parse_date
-from cohortlake.operators.frames import aggregate, project
-from cohortlake.operators.joins import join
+from cohortlake.operators.frames import aggregate, checkpoint, project, union_all
+from cohortlake.operators.joins import attach, join, with_suspects
 
 CLASS_DAY = parse_date("class_date", "d MMM yyyy")
 
 # Set when a mark lands, so they differ between two copies of the same mark.
 _LANDING_COLUMNS = ("mark_seq", "report_day", "received_at")
 
-# What is done for an extract that lacks a column altogether. A null never triggers a fallback.
-_FALLBACKS = {
-    "attendance_id": "classes_stand_in_for_sessions",
-    "student_batch_status": "all_students_count_as_active",
-}
+_FINGERPRINT = ["_left", "_right"]
 
 
 @dataclass(frozen=True)
 class AttendanceRules:
-    """The status codes of the attendance report and which students and ratings count."""
+    """The report's status codes, which students and ratings count, and what names a session."""
 
     present: str = "P"
     absent: str = "A"
@@ -34,6 +30,7 @@ class AttendanceRules:
     other_marked: tuple[str, ...] = ("E", "OL", "NA")
     active_statuses: tuple[str, ...] = ("Active",)
     zero_rating_is_missing: bool = True
+    session_column: str = "attendance_id"
 
     def status_tests(self) -> dict[str, str]:
         """The condition for each way in which a mark counts. Late is marked but not present."""
@@ -50,18 +47,22 @@ def in_window(marks: DataFrame, start: date, end: date) -> DataFrame:
     return marks.where(f"report_day BETWEEN {literal(start)} AND {literal(end)}")
 
 
-def fallbacks(marks: DataFrame) -> list[str]:
-    """The fallbacks that this extract needs."""
-    return [fallback for column, fallback in _FALLBACKS.items() if column not in marks.columns]
+def fallbacks(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> list[str]:
+    """What is done for columns that the extract lacks altogether. A null triggers no fallback."""
+    remedies = {
+        rules.session_column: "classes_stand_in_for_sessions",
+        "student_batch_status": "all_students_count_as_active",
+    }
+    return [remedy for column, remedy in remedies.items() if column not in marks.columns]
 
 
-def _session_column(marks: DataFrame) -> str:
-    return "attendance_id" if "attendance_id" in marks.columns else "class_id"
+def _session_column(marks: DataFrame, rules: AttendanceRules) -> str:
+    return rules.session_column if rules.session_column in marks.columns else "class_id"
 
 
 def _flaws(marks: DataFrame, rules: AttendanceRules) -> dict[str, str]:
     """What makes a single mark unusable, in order of precedence."""
-    keys = ("batch_id", "student_id", _session_column(marks))
+    keys = ("batch_id", "student_id", _session_column(marks, rules))
     flaws = {
         "bad_class_date": f"{CLASS_DAY} IS NULL",
         "missing_key": " OR ".join(f"{key} IS NULL" for key in keys),
@@ -85,7 +86,7 @@ def usable_marks(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> Da
     shuffle whole rows for nothing.
     """
     usable = marks.where(_has_none(_flaws(marks, rules)))
-    return project(usable, "*", session_id=_session_column(marks))
+    return project(usable, "*", session_id=_session_column(marks, rules))
 
 
 def unusable_marks(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> DataFrame:
@@ -99,35 +100,54 @@ def with_parsed_date(marks: DataFrame) -> DataFrame:
     return project(marks, "* EXCEPT (class_date)", class_date=CLASS_DAY)
 
 
+def content_hashes(marks: DataFrame) -> dict[str, str]:
+    """The fingerprint of a mark whose date is parsed, so names and remarks need not be shuffled."""
+    content = (name for name in marks.columns if name not in _LANDING_COLUMNS)
+    return dict(zip(_FINGERPRINT, fingerprint(content)))
+
+
 def distinct_marks(marks: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each distinct mark, with the ``mark_seq`` of its first copy.
+    """Some columns of each distinct mark, with the ``mark_seq`` of its first copy."""
+    printed = project(with_parsed_date(marks), "mark_seq", *columns, **content_hashes(marks))
+    firsts = aggregate(printed, [*_FINGERPRINT, *columns], mark_seq="min(mark_seq)")
+    return firsts.drop(*_FINGERPRINT)
 
-    Marks are compared by fingerprint, so names and long remarks are not shuffled.
-    """
-    left, right = fingerprint(name for name in marks.columns if name not in _LANDING_COLUMNS)
-    printed = project(with_parsed_date(marks), "mark_seq", *columns, _left=left, _right=right)
-    firsts = aggregate(printed, ["_left", "_right", *columns], mark_seq="min(mark_seq)")
-    return firsts.drop("_left", "_right")
+
+def _repeats(marks: DataFrame) -> DataFrame:
+    """The ``mark_seq`` of every copy of a mark but the first."""
+    printed = checkpoint(project(with_parsed_date(marks), "mark_seq", **content_hashes(marks)))
+    groups = aggregate(printed, _FINGERPRINT, first="min(mark_seq)", copies="count(*)")
+    copies = attach(printed, groups.where("copies > 1"), _FINGERPRINT, "inner")
+    return project(copies.where("mark_seq != first"), "mark_seq", is_repeat="true")
 
 
-def judge_marks(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> DataFrame:
-    """Every mark with the ``reason_code`` for dropping it, repeats included; null if it is kept.
+def split_marks(
+    marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """The marks to keep, and the others with the ``reason_code`` for dropping them.
 
-    First copies are joined back by their unique ``mark_seq``, so a mark that was sent a billion
-    times is no hot key.
+    Repeats are found on fingerprints. Only marks that may be one of them are joined, by their
+    unique ``mark_seq``. All others go from the scan to their table without a shuffle.
     """
-    firsts = project(distinct_marks(marks), "mark_seq", is_first="true")
-    date_flaw, *later_flaws = _flaws(marks, rules).items()
-    reasons = dict([date_flaw, ("duplicate", "is_first IS NULL"), *later_flaws])
-    return project(
-        join(marks, firsts, "mark_seq", "left"), *marks.columns, reason_code=first_label(reasons)
+    flaws, repeats = _flaws(marks, rules), checkpoint(_repeats(marks))
+    screened = with_suspects(marks, repeats, "mark_seq")
+    is_sound = f"NOT is_suspect AND {_has_none(flaws)}"
+    doubtful = checkpoint(screened.where(f"NOT ({is_sound})"))
+    confirmed = join(doubtful.where("is_suspect"), repeats, "mark_seq", "left")
+    date_flaw, *later_flaws = flaws.items()
+    judged = project(
+        union_all([confirmed, doubtful.where("NOT is_suspect")]),
+        *marks.columns,
+        reason_code=first_label(dict([date_flaw, ("duplicate", "is_repeat"), *later_flaws])),
     )
+    kept = union_all([screened.where(is_sound), judged.where("reason_code IS NULL")])
+    return kept.select(*marks.columns), judged.where("reason_code IS NOT NULL")
 
 
-def mark_conflicts(marks: DataFrame) -> DataFrame:
+def mark_conflicts(marks: DataFrame, rules: AttendanceRules = DEFAULT_RULES) -> DataFrame:
     """Students, active or not, who have several different marks in one session."""
-    flaws = _flaws(marks.drop("student_batch_status"), DEFAULT_RULES)
-    pair = ["student_id", _session_column(marks)]
+    flaws = _flaws(marks.drop("student_batch_status"), rules)
+    pair = ["student_id", _session_column(marks, rules)]
     per_status = aggregate(
         distinct_marks(marks.where(_has_none(flaws)), *pair, "attendance_status"),
         [*pair, "attendance_status"],

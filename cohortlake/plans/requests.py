@@ -1,7 +1,10 @@
 """What the fetcher should ask the API for next."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from cohortlake.functions.keys import canonical_id
 from cohortlake.functions.sql import first_label, literal
 from cohortlake.functions.text import clean, trim
 from cohortlake.functions.times import (
@@ -11,8 +14,8 @@ from cohortlake.functions.times import (
     ist_midnight_epoch,
     parse_date,
 )
-from cohortlake.operators.frames import evaluate_once, project, union_all
-from cohortlake.operators.joins import join
+from cohortlake.operators.frames import aggregate, evaluate_once, project, union_all
+from cohortlake.operators.joins import attach, join
 from cohortlake.plans.classes import batch_parents, class_parents, still_pending
 from cohortlake.plans.roster import eligible_students
 from cohortlake.settings import DEFAULT_LOOKBACK_DAYS, MAX_LOOKBACK_DAYS
@@ -21,6 +24,8 @@ from cohortlake.sources.resources import CLASSES, COURSE_ENROLLMENTS, SESSIONS
 
 DEFAULT_CHUNK_DAYS = 30
 
+_KEY_DATE = "dd-MM-yyyy"
+
 
 def report_windows(windows: DataFrame) -> DataFrame:
     """The requested enrollment report ranges, with a ``reason`` on those that are invalid."""
@@ -125,3 +130,71 @@ def pending_requests(
     listing = ["resource", "request_key"]
     tried = join(requests, listings.attempts(), listing, "left")
     return project(tried, *listing, responses="coalesce(responses, 0)")
+
+
+def missing_report_chunks(chunks: DataFrame, listings: Listings) -> DataFrame:
+    """The planned chunks without a complete listing, and their days that no listing has covered.
+
+    ``listings`` are those of the enrollment reports, whose keys are 'organization:from..to'.
+    """
+    complete = listings.verdicts().where("status = 'complete'").select("request_key")
+    organization, first, last = (
+        rf"regexp_extract(request_key, r'^([^:]*):(.{{10}})\.\.(.{{10}})\z', {part})"
+        for part in (1, 2, 3)
+    )
+    ranges = project(
+        complete,
+        organization=organization,
+        first=parse_date(first, _KEY_DATE),
+        last=parse_date(last, _KEY_DATE),
+    ).where("first <= last")
+    covered = project(ranges, "organization", day="explode(sequence(first, last))").distinct()
+
+    start, end = (f"date_format({day}, '{_KEY_DATE}')" for day in ("chunk_start", "chunk_end"))
+    planned = ["window_id", "chunk_number", "org_id", "chunk_start", "chunk_end"]
+    keyed = project(chunks, *planned, request_key=f"concat(org_id, ':', {start}, '..', {end})")
+    days = project(
+        attach(keyed, complete, ["request_key"], "left_anti"),
+        "*",
+        organization="string(org_id)",
+        day="explode(sequence(chunk_start, chunk_end))",
+    )
+    gaps = aggregate(
+        attach(days, project(covered, "*", is_covered="true"), ["organization", "day"]),
+        keyed.columns,
+        missing_days="int(count_if(is_covered IS NULL))",
+        first_missing_day="min(if(is_covered, NULL, day))",
+    )
+    return project(
+        attach(gaps, listings.attempts().drop("resource"), ["request_key"]),
+        *keyed.columns,
+        "if(responses > 0, 'incomplete', 'never_fetched') AS status",
+        "coalesce(responses, 0) AS responses",
+        "missing_days",
+        "first_missing_day",
+    )
+
+
+def missing_class_sessions(
+    lookup: DataFrame, sessions: DataFrame, window: tuple[date, date]
+) -> DataFrame:
+    """The classes with no stored session or fewer than announced, and the request to make for each.
+
+    Both bounds are IST midnights, so a request stops at the start of the window's last day.
+    """
+    classes = project(lookup, "total_classes", class_id=canonical_id("class_id"))
+    expected = aggregate(classes, ["class_id"], expected_sessions="max(total_classes)")
+    stored = aggregate(sessions, ["class_id"], stored="count(*)", last_day="max(class_date)")
+    both = join(expected.where("class_id IS NOT NULL"), stored, "class_id", "left")
+    start, end = (ist_midnight_epoch(literal(day)) for day in window)
+    return project(
+        both.where("stored IS NULL OR stored < expected_sessions").fillna({"stored": 0}),
+        "class_id",
+        "if(stored = 0, 'pending', 'partial') AS status",
+        "expected_sessions",
+        stored_sessions="stored",
+        missing_sessions="if(expected_sessions < stored, 0, expected_sessions - stored)",
+        last_session_date="last_day",
+        start_epoch=start,
+        end_epoch=end,
+    )

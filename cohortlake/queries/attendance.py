@@ -71,7 +71,7 @@ def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_attendance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's attendance and absence streaks per batch, to find who is slipping away."""
     tables = Unstored(Landing(spark, data_dir))
-    return engagement.student_profiles(tables.usable_marks, tables.sessions())
+    return engagement.student_profiles(tables.usable_marks, SNAPSHOT.today)
 
 
 def batch_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,8 @@ def batch_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated attending students per course and month, with totals over both."""
     return engagement.active_students(marks.usable_marks(Landing(spark, data_dir).marks()))
+
+
+def teacher_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each teacher's sessions, unmarked ones, students reached, attendance and rating per month."""
+    return engagement.teacher_load(Unstored(Landing(spark, data_dir)).usable_marks, SNAPSHOT.today)

@@ -204,3 +204,22 @@ EXACT_ACTIVE_STUDENTS = f"""
         count(DISTINCT student_id) AS active_students
     FROM ({_KEPT}) WHERE bundle_id IS NOT NULL AND attendance_status IN ('P', 'L')
     GROUP BY CUBE (1, 2) HAVING count(*) > 0"""
+
+TEACHER_LOAD = statement(
+    f"""
+    SELECT teacher_id, month, count(*) AS session_count,
+        count(*) FILTER (total_marked = 0) AS unmarked_sessions,
+        count(DISTINCT batch_id) AS batch_count,
+        len(list_distinct(flatten(list(attendees)))) AS students_reached,
+        {percentage("sum(present_count)", "sum(total_marked)")} AS attendance_percentage,
+        list_avg(flatten(list(ratings))) AS average_rating
+    FROM sessions WHERE day <= '2026-09-30' GROUP BY teacher_id, month""",
+    marks=f"SELECT {_CONTENT}, min(mark_seq) AS mark_seq FROM ({KEPT_MARKS}) GROUP BY ALL",
+    sessions=f"""
+    SELECT *, date_trunc('month', day)::DATE AS month
+    FROM (SELECT batch_id, first(class_day ORDER BY mark_seq) AS day, {_COUNTS},
+              first(teacher_id ORDER BY mark_seq) FILTER (teacher_id IS NOT NULL) AS teacher_id,
+              list(if(attendance_status IN ('P', 'L'), student_id, NULL)) AS attendees,
+              list(nullif({number("student_rating")}, 0)) AS ratings
+          FROM marks GROUP BY batch_id, attendance_id)""",
+)

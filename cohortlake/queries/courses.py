@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import collect, promote
 from cohortlake.jobs.base import run_jobs
-from cohortlake.plans import catalogue, classes
+from cohortlake.plans import catalogue, classes, requests
 from cohortlake.queries.scratch import Unstored, new_context, table_after, with_first_run
 from cohortlake.sources.landing import Landing
 from cohortlake.sources.resources import BATCHES, CATALOGUE, CLASSES
@@ -86,3 +86,12 @@ def catalogue_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_batch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of batches that share broadcast classes, through chains of any length."""
     return classes.linked_batch_groups(Unstored(Landing(spark, data_dir), CLASSES).listings)
+
+
+def missing_class_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes whose sessions are not stored or only in part, with the request for each."""
+    context = new_context(spark, data_dir)
+    run_jobs(context, [collect.collect_class_sessions])
+    tables = (catalog.BRONZE_CLASS_LOOKUP, catalog.BRONZE_CLASS_SESSIONS)
+    lookup, sessions = map(context.warehouse.read, tables)
+    return requests.missing_class_sessions(lookup, sessions, context.settings.stated_window)

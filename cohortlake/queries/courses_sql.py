@@ -264,3 +264,22 @@ _BATCH_LINKS = f"""
 LINKED_BATCH_GROUPS = groups(
     f"SELECT DISTINCT b AS node FROM ({_BATCH_LINKS}) WHERE b IS NOT NULL", _BATCH_LINKS, "batch_id"
 )
+
+MISSING_CLASS_SESSIONS = statement(
+    """
+    SELECT class_id, if(stored_sessions = 0, 'pending', 'partial') AS status, expected_sessions,
+        stored_sessions,
+        if(expected_sessions IS NULL, NULL, greatest(expected_sessions - stored_sessions, 0))
+            AS missing_sessions,
+        last_session_date, epoch(TIMESTAMP '2025-12-31 18:30:00')::BIGINT AS start_epoch,
+        epoch(TIMESTAMP '2026-12-30 18:30:00')::BIGINT AS end_epoch
+    FROM counted WHERE stored_sessions = 0 OR stored_sessions < expected_sessions""",
+    announced=f"""
+    SELECT {canonical_id("class_id")} AS class_id, max(total_classes) AS expected_sessions
+    FROM ({BRONZE_CLASS_LOOKUP}) GROUP BY 1""",
+    counted=f"""
+    SELECT class_id, expected_sessions, count(session_id) AS stored_sessions,
+        max(class_date) AS last_session_date
+    FROM announced LEFT JOIN ({BRONZE_CLASS_SESSIONS}) USING (class_id)
+    WHERE class_id IS NOT NULL GROUP BY class_id, expected_sessions""",
+)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import events
 from cohortlake.operators.frames import checkpoint, project, union_all
-from cohortlake.plans import admission, backfill, deliveries, retries, traffic
+from cohortlake.plans import admission, backfill, deliveries, enrollments, retries, traffic
 from cohortlake.queries.scratch import new_context, table_after
 from cohortlake.settings import AuthMode, WebhookSettings, secret_from_environment
 from cohortlake.sources.landing import Landing
+from cohortlake.streaming.catch_up import consolidate_events
 from cohortlake.warehouse import catalog
 
 # Made-up secrets for trying the queries on example deliveries. Jobs and streams have no default.
@@ -50,7 +51,7 @@ def verify_shared_secret(spark: SparkSession, data_dir: str) -> DataFrame:
 def webhook_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries per outcome with every guard on, and the recent store latency."""
     context = new_context(spark, data_dir, deduplicate=True, **credentials("hmac"))
-    registered = context.event_log.registered_keys()
+    registered = context.event_log.registered_keys
     outcomes = admission.decide(_deliveries(spark, data_dir), context.settings.webhook, registered)
     return traffic.ingest_metrics(checkpoint(outcomes))
 
@@ -103,3 +104,11 @@ def retry_backlog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_oldest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred queued events that have waited longest."""
     return retries.oldest_pending(Landing(spark, data_dir).read("retry_queue"))
+
+
+def consolidate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one log of stored, legacy, delivered and queued events, and the purchases Silver uses."""
+    context = new_context(spark, data_dir, deduplicate=True, **credentials("hmac"))
+    consolidate_events(context)
+    stored = context.warehouse.read(catalog.SILVER_ENROLLMENTS)
+    return enrollments.traced_events(context.event_log.read(), stored)

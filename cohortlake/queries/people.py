@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import collect, promote
 from cohortlake.operators.frames import checkpoint
-from cohortlake.plans import enrollments, roster, silver
-from cohortlake.queries.scratch import Unstored, new_context, table_after
+from cohortlake.plans import accounts, enrollments, roster, silver
+from cohortlake.queries.scratch import SNAPSHOT, Unstored, new_context, table_after
 from cohortlake.session import meanwhile
 from cohortlake.sources.landing import Landing
 from cohortlake.sources.resources import ENROLLMENT_REPORTS, STUDENTS
@@ -78,7 +78,20 @@ def silver_enrollments_incremental(
 
 def purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every completed purchase in the event log as a typed row."""
-    return enrollments.purchase_events(Landing(spark, data_dir).read("webhook_events"))
+    purchases = enrollments.purchase_events(Landing(spark, data_dir).read("webhook_events"))
+    return purchases.drop(*enrollments.LEGACY_ORIGIN)
+
+
+def installment_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The installments paid on each enrollment and what is still owed."""
+    purchases = enrollments.purchase_events(Landing(spark, data_dir).read("webhook_events"))
+    return accounts.installment_balances(purchases)
+
+
+def daily_course_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students with a running enrollment in each course on each day of the year so far."""
+    enrolled = Unstored(Landing(spark, data_dir), ENROLLMENT_REPORTS).silver_enrollments
+    return accounts.daily_access(enrolled, (SNAPSHOT.window_start, SNAPSHOT.today))
 
 
 def monthly_enrollment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

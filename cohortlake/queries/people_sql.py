@@ -19,6 +19,7 @@ from cohortlake.queries.terms_sql import (
     parsed,
     phone,
     records,
+    round2,
     statement,
     text_of,
     texts_of,
@@ -245,3 +246,37 @@ MONTHLY_REVENUE = f"""
         coalesce(sum(final_price), 0) AS final_price_total,
         coalesce(sum(discount), 0) AS discount_total
     FROM ({_LATEST_PURCHASES}) GROUP BY 1, 2, 3"""
+
+_PAID = round2("coalesce(sum(amount), 0)")
+INSTALLMENT_BALANCES = statement(
+    f"""
+    SELECT enrollment_id, user_id, bundle_id, currency, final_price, count(*) AS installment_count,
+        count(*) - count(amount) AS unpriced_count, {_PAID} AS paid_amount,
+        {round2(f"final_price - {_PAID}")} AS balance, max(paid_at) AS last_paid_at
+    FROM installments JOIN ({_LATEST_PURCHASES}) USING (enrollment_id)
+    GROUP BY enrollment_id, user_id, bundle_id, currency, final_price""",
+    installments=f"""
+    SELECT enrollment_id, installment_amount AS amount,
+        min(received_at) OVER (PARTITION BY enrollment_id, installment_name) AS paid_at
+    FROM ({PURCHASES}) WHERE installment_name IS NOT NULL
+    {top("enrollment_id, installment_name", "received_at DESC, event_seq DESC")}""",
+)
+
+DAILY_ACCESS = statement(
+    """
+    SELECT bundle_id, day AS access_day, count(*) FILTER (today) AS student_count,
+        count(*) FILTER (today AND NOT yesterday) AS gained_count,
+        count(*) FILTER (yesterday AND NOT today) AS lost_count
+    FROM students GROUP BY bundle_id, day""",
+    kept=f"""
+    SELECT bundle_id, user_id, coalesce(enrollment_day, enrollment_date::DATE) AS since,
+        coalesce(enrollment_expiration_date, DATE '9999-12-31') AS expiry
+    FROM ({SILVER_ENROLLMENTS})
+    WHERE user_id IS NOT NULL AND bundle_id IS NOT NULL AND since IS NOT NULL
+        AND enrollment_status IS DISTINCT FROM 'CANCELLED'""",
+    students="""
+    SELECT bundle_id, day, bool_or(day BETWEEN since AND expiry) AS today,
+        bool_or(day - 1 BETWEEN since AND expiry) AS yesterday
+    FROM kept, (SELECT DATE '2026-01-01' + range::INT AS day FROM range(273))
+    GROUP BY bundle_id, user_id, day""",
+)

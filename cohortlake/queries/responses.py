@@ -82,3 +82,10 @@ def plan_report_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_attendance_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested attendance ranges as one request per IST day."""
     return table_after(spark, data_dir, responses.plan_attendance_days, catalog.ATTENDANCE_DAYS)
+
+
+def missing_report_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned report chunks without a complete listing, and the days that nothing fetched."""
+    landing = Landing(spark, data_dir)
+    chunks = requests.report_chunks(requests.report_windows(landing.read("collection_windows")))
+    return requests.missing_report_chunks(chunks, Unstored(landing, ENROLLMENT_REPORTS).listings)

@@ -38,7 +38,7 @@ def table_after(spark: SparkSession, data_dir: str, job: Job, spec: TableSpec) -
     """Run a job and its upstream jobs into an empty warehouse, and return one stored table."""
     context = new_context(spark, data_dir)
     run_jobs(context, [job])
-    return context.warehouse.table(spec).data()
+    return context.warehouse.read(spec).select(*spec.columns)
 
 
 def with_first_run(context: Context, spec: TableSpec, *runs: Run) -> DataFrame:
@@ -128,9 +128,10 @@ class Unstored:
     @cached_property
     def silver_batch_attendance(self) -> DataFrame:
         """The batch summaries counted from marks."""
-        sessions = self.sessions(*attendance.BATCH_LABELS)
-        rosters = attendance.batch_rosters(self.usable_marks)
-        return silver.batch_attendance(attendance.batch_table(sessions, rosters, SNAPSHOT.window))
+        usable, labels = self.usable_marks, attendance.BATCH_LABELS
+        sessions = attendance.numbered_sessions(usable, SNAPSHOT.today, labels=labels, rated=True)
+        statuses = attendance.student_statuses(usable)
+        return silver.batch_attendance(attendance.batch_table(sessions, statuses, SNAPSHOT.window))
 
     @cached_property
     def silver_course_enrollments(self) -> DataFrame:

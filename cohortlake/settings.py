@@ -1,6 +1,7 @@
 """What an operator can choose. Jobs take their clock from here and never read the system's."""
 
 import os
+import re
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta, timezone
 from typing import Literal, get_args
@@ -26,6 +27,23 @@ def secret_from_environment(auth: AuthMode) -> str:
     return os.environ.get(SECRET_VARIABLES[auth], "") if auth in SECRET_VARIABLES else ""
 
 
+@dataclass(frozen=True)
+class EventFormat:
+    """The fields that may hold an event's name and id, in order of preference, and its headers."""
+
+    name_fields: tuple[str, ...] = ("event", "event_name", "type")
+    id_fields: tuple[str, ...] = ("event_id", "id", "transaction_id", "order_id")
+    signature_header: str = "X-Webhook-Signature"
+    timestamp_header: str = "X-Webhook-Timestamp"
+    nonce_header: str = "X-Webhook-Nonce"
+    secret_header: str = "X-Webhook-Secret"
+
+    def __post_init__(self) -> None:
+        for names in (self.name_fields, self.id_fields):
+            if not names or not all(re.fullmatch(r"[\w-]+", name) for name in names):
+                raise ConfigurationError("event fields need names of letters, digits, _ and -")
+
+
 @dataclass(frozen=True)
 class WebhookSettings:
     """The guards of the webhook stream and the handling of its retry queue.
@@ -37,6 +55,9 @@ class WebhookSettings:
         secret: The shared secret or signing key.
         tolerance_seconds: How far a signed timestamp may be from the arrival.
         nonce_seconds: How long a signed delivery's nonce is remembered.
+        lateness_seconds: How far behind the newest delivery the guards' memory reaches. A delivery
+            that lands later still is decided as exactly, from all stored decisions.
+        event_format: Where events and their credentials are found.
         max_body_bytes: The largest body that is accepted.
         deduplicate: Whether an event is stored only once. It is off by default, since events that
             have no id but the same name and time count as one.
@@ -51,6 +72,8 @@ class WebhookSettings:
     secret: str = field(default="", repr=False)
     tolerance_seconds: int = 300
     nonce_seconds: int = 300
+    lateness_seconds: int = 600
+    event_format: EventFormat = EventFormat()
     max_body_bytes: int = 1_048_576
     deduplicate: bool = False
     log_is_writable: bool = True
@@ -76,8 +99,8 @@ class Settings:
     Attributes:
         now: The moment that jobs take for the present.
         as_of: The last day whose sessions count as conducted; by default the IST date of ``now``.
-        window_start: The first report day of the attendance job.
-        window_end: Its last report day; by default yesterday in IST.
+        window_start: The first day of the attendance job and of session requests.
+        window_end: Their last day. For the attendance job it is by default yesterday in IST.
         lookback_days: The days in its window if no start is given.
         run_type: How batch runs are labelled in the ledger.
         attendance: The attendance codes and rules.
@@ -107,3 +130,11 @@ class Settings:
         """The first and last report day of the attendance job."""
         end = self.window_end or self.today - timedelta(days=1)
         return self.window_start or end - timedelta(days=self.lookback_days - 1), end
+
+    @property
+    def stated_window(self) -> tuple[date, date]:
+        """The window of a job that has no default for either end."""
+        start, end = self.window_start, self.window_end
+        if not (isinstance(start, date) and isinstance(end, date) and start <= end):
+            raise ConfigurationError("a start date and an end date, in this order, are required")
+        return start, end

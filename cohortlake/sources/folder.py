@@ -1,10 +1,32 @@
 """Folders on whatever file system Spark is configured for. Nothing here deletes or overwrites."""
 
+import uuid
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# How the JVM reports that a thread was told to stop, also from within file operations.
+_INTERRUPTIONS = {
+    "java.lang.InterruptedException",
+    "java.io.InterruptedIOException",
+    "java.nio.channels.ClosedByInterruptException",
+}
+
+
+def is_storage_failure(error: Exception) -> bool:
+    """Whether an error goes back to a file system, and not to a stop or a faulty plan."""
+    failed = isinstance(error, OSError)
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        kind = cause.getClass()
+        if kind.getName() in _INTERRUPTIONS:
+            return False
+        while kind is not None and not failed:
+            failed, kind = kind.getName() == "java.io.IOException", kind.getSuperclass()
+        cause = cause.getCause()
+    return failed
+
 
 class Folder:
     """A folder, addressed as Spark addresses it: a local path, ``hdfs://``, ``s3a://`` and so on.
@@ -50,7 +72,7 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file that readers see whole or not at all."""
         parent, slash, file_name = name.rpartition("/")
-        draft = f"{parent}{slash}_{file_name}"
+        draft = f"{parent}{slash}_{file_name}.{uuid.uuid4().hex[:8]}"
         stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
@@ -60,7 +82,9 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a file or folder that was just written its final name."""
-        if not self._files.rename(self._resolve(draft), self._resolve(name)):
+        target = self._resolve(name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._resolve(draft), target):
             raise OSError(f"could not publish {self.path}/{name}")
 
     @cached_property

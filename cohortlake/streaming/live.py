@@ -1,7 +1,7 @@
 """Streams that keep a table current. Their input may arrive in any order and however late.
 
-Each is an aggregation whose result does not depend on order, so none needs a watermark. Spark
-hands over only the rows that a micro-batch changed, and only those are written.
+Each is an aggregation whose result does not depend on order, so none needs a watermark. Only the
+rows that a micro-batch touches are written.
 """
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.jobs.base import Context
 from cohortlake.jobs.promote import merge_enrollments, store_silver
-from cohortlake.operators.frames import measured_checkpoint
-from cohortlake.operators.joins import broadcast_if_small, key_bytes
+from cohortlake.operators.frames import checkpoint, measured_checkpoint
 from cohortlake.plans import attendance, enrollments, marks, roster, traffic
+from cohortlake.session import meanwhile
 from cohortlake.streaming.runner import BATCH_BYTES, start_stream
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
@@ -36,12 +36,32 @@ def live_roster(context: Context, every: str | None = None) -> StreamingQuery:
     return _keep_current(context, catalog.LIVE_ROSTER, roster.latest_sightings(pages), every)
 
 
+def _apply_marks(context: Context, run: Run, usable: DataFrame) -> None:
+    """Statuses are only ever added, so applying a micro-batch again changes nothing."""
+    table = context.warehouse.table(catalog.LIVE_STUDENT_STATUSES)
+    fresh = attendance.student_statuses(usable, context.settings.attendance)
+    changed, found = measured_checkpoint(fresh, rows="count(*)")
+    statuses, run.rows_read = changed, found["rows"]
+    if table.exists():
+        stored = table.read(only=changed.select(*attendance.SESSION).distinct())
+        statuses = checkpoint(attendance.merged_statuses(stored, changed))
+        changed = statuses.where("is_changed")
+    counts = run.stamp(attendance.live_session_table(statuses))
+    with meanwhile(context.spark, table.upsert, changed):
+        written = context.warehouse.table(catalog.LIVE_SESSION_ATTENDANCE).upsert(counts)
+    run.commit(written)
+
+
 def live_session_attendance(context: Context, every: str | None = None) -> StreamingQuery:
-    """Keep each session's counts current as marks and late corrections arrive."""
-    rules = context.settings.attendance
-    usable = marks.usable_marks(context.landing.stream("attendance_marks", BATCH_BYTES), rules)
-    counts = attendance.incremental_session_counts(usable, rules)
-    return _keep_current(context, catalog.LIVE_SESSION_ATTENDANCE, counts, every)
+    """Keep each session's counts current as marks and late corrections arrive.
+
+    The stream has no state. A table holds one row of statuses per student and session, from which
+    a micro-batch recounts the sessions that it touches.
+    """
+    landed = context.landing.stream("attendance_marks", BATCH_BYTES)
+    usable = marks.usable_marks(landed, context.settings.attendance)
+    narrow = usable.select(*attendance.SESSION, "student_id", "attendance_status")
+    return start_stream(context, "live_session_attendance", narrow, _apply_marks, every)
 
 
 def live_hourly_event_counts(context: Context, every: str | None = None) -> StreamingQuery:
@@ -51,13 +71,11 @@ def live_hourly_event_counts(context: Context, every: str | None = None) -> Stre
 
 
 def _apply_purchases(context: Context, run: Run, purchases: DataFrame) -> None:
-    latest, size = measured_checkpoint(
-        enrollments.latest_purchases(purchases), rows="count(*)", keys=key_bytes("enrollment_id")
-    )
+    latest, size = measured_checkpoint(enrollments.latest_purchases(purchases), rows="count(*)")
     run.rows_read = size["rows"]
     if size["rows"]:
         table = context.warehouse.table(catalog.SILVER_ENROLLMENTS)
-        stored = table.read(only=broadcast_if_small(latest.select("enrollment_id"), size["keys"]))
+        stored = table.read(only=latest)
         rows = enrollments.refreshed(enrollments.from_purchases(latest), stored)
         store_silver(context, run, table.spec, rows, run.id)
 

@@ -40,6 +40,18 @@ def _defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(option)
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Let the work on a micro-batch be planned adaptively, which a stream's own plan may not be."""
+    option = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
+
+
 def start_stream(
     context: Context,
     name: str,
@@ -66,9 +78,10 @@ def start_stream(
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landing = Landing(spark, context.landing.root, context.landing.cutoff)
-        warehouse = Warehouse(spark, context.warehouse.root)
+        warehouse = Warehouse(spark, context.warehouse.root, context.warehouse.partitions)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with warehouse.ledger.run(name, "streaming", f"{stream_id}-{batch_id}") as run:
+        run_id = f"{stream_id}-{batch_id}"
+        with _adaptive(spark), warehouse.ledger.run(name, "streaming", run_id) as run:
             work(Context(landing, warehouse, context.settings), run, batch)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch)

@@ -1,5 +1,7 @@
 """Every stored table, with its columns and its key."""
 
+from dataclasses import replace
+
 from cohortlake.warehouse.table import TableSpec
 
 _LINEAGE = "pipeline_run_id STRING, created_at TIMESTAMP"
@@ -61,6 +63,11 @@ BRONZE_BATCH_ATTENDANCE = _bronze(
 )
 SILVER_SESSION_ATTENDANCE = _silver_twin(BRONZE_SESSION_ATTENDANCE)
 SILVER_BATCH_ATTENDANCE = _silver_twin(BRONZE_BATCH_ATTENDANCE)
+STATUS_CODES = _history(
+    "audit/status_codes",
+    "pipeline_run_id attendance_status",
+    "attendance_status STRING, marks BIGINT",
+)
 CLEAN_MARKS = _history(
     "bronze/clean_marks",
     "mark_seq",
@@ -184,7 +191,7 @@ _CLEAN_REPORT = """
 SILVER_ENROLLMENT_REPORTS = _silver(
     "enrollment_reports", "enrollment_id", f"{_CLEAN_REPORT}, source_updated_at TIMESTAMP"
 )
-SILVER_ENROLLMENTS = _silver(
+_ENROLLMENTS = _silver(
     "enrollments",
     "enrollment_id",
     f"""{_CLEAN_REPORT}, contact_number_country_id STRING, batches STRING, role STRING,
@@ -195,8 +202,9 @@ SILVER_ENROLLMENTS = _silver(
     contact_number_dial_code STRING, start_date DATE, end_date DATE,
     transaction_event_ts TIMESTAMP, has_enrollment_report BOOLEAN,
     has_webhook_transaction BOOLEAN, source_updated_at TIMESTAMP""",
-    lineage="event_seq BIGINT",
+    lineage="event_seq BIGINT, legacy_source_database STRING, legacy_source_id BIGINT",
 )
+SILVER_ENROLLMENTS = replace(_ENROLLMENTS, partitioned_by="enrollment_id")
 
 # Raw histories
 
@@ -250,11 +258,19 @@ IMPORT_LEDGER = _current(
 WEBHOOK_EVENTS = TableSpec(
     "bronze/webhook_events",
     """event_seq BIGINT, request_id STRING, source STRING, received_at TIMESTAMP_NTZ,
-    raw_payload STRING, legacy_source_database STRING, legacy_source_id BIGINT, dedup_key STRING""",
+    raw_payload STRING, legacy_source_database STRING, legacy_source_id BIGINT, dedup_key STRING,
+    file_name STRING""",
     _LINEAGE,
     append_only=True,
     is_streamed=True,
 )
+EVENT_KEYS = TableSpec(
+    "system/event_keys",
+    "dedup_key STRING, request_id STRING",
+    key=("dedup_key",),
+    keep_first=("request_id",),
+    partitioned_by="dedup_key",
+)
 DELIVERY_CHECKS = _history(
     "audit/delivery_checks",
     "request_id",
@@ -308,6 +324,14 @@ LIVE_SESSION_ATTENDANCE = _current(
     """batch_id BIGINT, attendance_id BIGINT, present_count BIGINT, absent_count BIGINT,
     late_count BIGINT, total_marked BIGINT, session_attendance_percentage DOUBLE""",
 )
+# Sessions with neighbouring ids share a partition, so the marks of one day touch few of them.
+LIVE_STUDENT_STATUSES = TableSpec(
+    "live/student_statuses",
+    """batch_id BIGINT, session_id BIGINT, student_id BIGINT, is_present BOOLEAN,
+    is_absent BOOLEAN, is_late BOOLEAN, is_marked BOOLEAN""",
+    key=("batch_id", "session_id", "student_id"),
+    partitioned_by="session_id DIV 4096",
+)
 LIVE_EVENT_COUNTS = _current(
     "live/hourly_event_counts",
     "hour_start event_name",

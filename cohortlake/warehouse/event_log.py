@@ -1,56 +1,97 @@
 """The append-only log of webhook events."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from cohortlake.errors import EventLogUnavailable
-from cohortlake.operators.frames import union_all
+from cohortlake.operators.frames import aggregate, project, union_all
+from cohortlake.sources.folder import is_storage_failure
 from cohortlake.sources.landing import Landing
 from cohortlake.warehouse.table import Table
 
 _HISTORY = "webhook_events"
 
+# How many of the log's writes a key lookup reads before their keys are copied to the key table.
+_MAX_UNCOPIED_WRITES = 16
+
+
+@contextmanager
+def _outage_if_storage_fails() -> Iterator[None]:
+    """A cancelled job or a faulty plan is no outage, and must stop its caller."""
+    try:
+        yield
+    except Exception as error:
+        if is_storage_failure(error):
+            raise EventLogUnavailable("the write to the event log failed") from error
+        raise
+
 
 @dataclass(frozen=True)
 class EventLog:
     """The events stored before this warehouse existed, read in place, and those stored since.
 
     A deduplication key is registered by being stored on its event's row, so neither can exist
-    without the other.
+    without the other. ``keys`` is a narrow, partitioned copy of the older keys that spares lookups
+    the log. One job at a time may add events, and the history must not change after the first.
     """
 
     landing: Landing
     appended: Table
+    keys: Table
     is_writable: bool = True
 
     def read(self) -> DataFrame:
         """All events."""
-        history = [self.landing.read(_HISTORY)] if self.landing.has(_HISTORY) else []
-        return union_all([self.appended.data(), *history])
+        return union_all([self.appended.data(), *self._history()])
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """All events, and those stored from now on, as a stream."""
         has_history = self.landing.has(_HISTORY)
         history = [self.landing.stream(_HISTORY, max_bytes_per_batch)] if has_history else []
-        return union_all([self.appended.stream(), *history])
+        return union_all([self.appended.stream(max_bytes_per_batch), *history])
+
+    def registered_keys(self, wanted: DataFrame) -> DataFrame:
+        """Keys in use, among them all that are in the column ``dedup_key`` of ``wanted``.
 
-    def registered_keys(self) -> DataFrame:
-        """Each ``dedup_key`` in use, with the ``request_id`` that stored it where that is known."""
-        return self.read().where("dedup_key IS NOT NULL").select("dedup_key", "request_id")
+        Each comes with the ``request_id`` that stored it, where that is known.
+        """
+        copied = self.keys.mark()
+        recent, numbers = self.appended.appended_after(copied or 0)
+        events = union_all([recent, *([] if copied else self._history())])
+        uncopied = events.where("dedup_key IS NOT NULL").select("dedup_key", "request_id")
+        if len(numbers) <= _MAX_UNCOPIED_WRITES:
+            return union_all([self.keys.read(only=wanted), uncopied])
+        owners = aggregate(uncopied, ["dedup_key"], request_id="min(request_id)")
+        self.keys.upsert(owners, mark=max(numbers))
+        return self.keys.read(only=wanted)
 
     def require_writable(self) -> None:
         """Raise if the log is closed for maintenance."""
         if not self.is_writable:
             raise EventLogUnavailable("the event log is closed for writes")
 
-    def append(self, events: DataFrame, label: str | None = None) -> int:
-        """Store all of the events or none."""
-        try:
-            if not label or self.appended.written(label) is None:
-                self.require_writable()
-            return self.appended.append(events, label)
-        except (OSError, Py4JJavaError, PySparkException) as error:
-            raise EventLogUnavailable("the write to the event log failed") from error
+    def append(self, events: DataFrame, label: str | None = None, places: int = 0) -> int:
+        """Store all of the events or none.
+
+        Events that have a ``place`` from 1 to ``places`` get an ``event_seq`` in that order, above
+        all earlier ones. The highest in use is the mark of each write.
+        """
+        with _outage_if_storage_fails():
+            if label and (earlier := self.appended.written(label)) is not None:
+                return earlier.count()
+            self.require_writable()
+            highest = self._highest_seq()
+            if places:
+                events = project(events, "*", event_seq=f"{highest}L + place")
+            return self.appended.append(events, label, mark=highest + places)
+
+    def _highest_seq(self) -> int:
+        if (mark := self.appended.mark()) is not None:
+            return mark
+        return aggregate(self.read(), [], highest="greatest(max(event_seq), 0)").first().highest
+
+    def _history(self) -> list[DataFrame]:
+        return [self.landing.read(_HISTORY)] if self.landing.has(_HISTORY) else []

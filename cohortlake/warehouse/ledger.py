@@ -90,9 +90,9 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        # One small JSON file per entry, by job and day, costs no Spark job to write or look up.
+        # One small JSON file per entry, by job and hour, costs no Spark job to write or look up.
         self._folder = Folder(spark, f"{root}/audit/runs")
-        self._items = Table(spark, root, _ENTRIES)
+        self._items = Table(spark, f"{root}/{_ENTRIES.name}", _ENTRIES)
 
     @contextmanager
     def run(self, job: str, run_type: str, run_id: str | None = None) -> Iterator[Run]:
@@ -117,9 +117,10 @@ class Ledger:
     def checkpoint(self, job: str) -> dict[str, Any]:
         """How far a job has got."""
         for day in reversed(self._folder.names(job)):
-            if names := self._folder.names(f"{job}/{day}"):
-                newest = json.loads(self._folder.read_text(f"{job}/{day}/{names[-1]}"))
-                return json.loads(newest["checkpoint_after"])
+            for hour in reversed(self._folder.names(f"{job}/{day}")):
+                if names := self._folder.names(f"{job}/{day}/{hour}"):
+                    newest = json.loads(self._folder.read_text(f"{job}/{day}/{hour}/{names[-1]}"))
+                    return json.loads(newest["checkpoint_after"])
         return {}
 
     def record(
@@ -155,7 +156,8 @@ class Ledger:
             "duration_ms": (now - run.started_at) // timedelta(milliseconds=1),
             "details": _json(details or {}),
         }
-        self._folder.write_text(f"{run.job}/{now.date()}/{audit_id}-{run.id}.json", _json(entry))
+        name = f"{run.job}/{now:%Y-%m-%d/%H}/{audit_id}-{run.id}.json"
+        self._folder.write_text(name, _json(entry))
 
     def record_items(self, parent: Run, items: DataFrame) -> None:
         """Add a finished run for each of the many items, such as files, that a run handled.

@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.functions.payloads import sha256
 from cohortlake.functions.sql import literal
-from cohortlake.operators.frames import project
+from cohortlake.operators.frames import measured_checkpoint, project, union_all
 from cohortlake.operators.joins import join
 from cohortlake.session import shared_folder
+from cohortlake.sources.folder import Folder
 from cohortlake.warehouse.catalog import REJECTED_RECORDS
 from cohortlake.warehouse.ledger import Ledger, Run
-from cohortlake.warehouse.table import Table, TableSpec
+from cohortlake.warehouse.table import DEFAULT_PARTITIONS, Table, TableSpec
 
 
 class Warehouse:
-    """The stored state that jobs read and write."""
+    """The stored state that jobs read and write.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Tables that are looked up by key are created with so many ``partitions``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, partitions: int = DEFAULT_PARTITIONS
+    ) -> None:
         self.spark = spark
         self.root = root
+        self.partitions = partitions
         self.ledger = Ledger(spark, root)
 
     @classmethod
@@ -29,11 +36,20 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """One table, whether or not it has been written yet."""
-        return Table(self.spark, self.root, spec)
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, self.partitions)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of one table; none if it has not been written yet."""
-        return self.table(spec).read()
+        return union_all(table.read() for table in self.parts(spec))
+
+    def parts(self, spec: TableSpec) -> list[Table]:
+        """A table alone or, for the quarantine, the part of each job."""
+        jobs = Folder(self.spark, self.root).names(spec.name) if spec == REJECTED_RECORDS else []
+        return [self._rejected_by(job) for job in jobs] or [self.table(spec)]
+
+    def _rejected_by(self, job: str) -> Table:
+        """Each job has its own part of the quarantine, and never searches another's."""
+        return Table(self.spark, f"{self.root}/{REJECTED_RECORDS.name}/{job}", REJECTED_RECORDS)
 
     def quarantine(
         self,
@@ -44,7 +60,7 @@ class Warehouse:
         payload: str = "to_json(struct(*))",
         label: str | None = None,
     ) -> int:
-        """Keep rows that a run could not use, and return how many of them are new.
+        """Keep rows that a run could not use, and count them, known or new, as rejected.
 
         ``identity``, ``reason`` and ``payload`` are expressions for what identifies a row, why it
         was refused and what it held. Rows without a reason are left out. A job never stores the
@@ -58,10 +74,12 @@ class Warehouse:
             raw_payload=f"CAST({payload} AS BINARY)",
         ).where("reason_code IS NOT NULL")
         rejected = run.stamp(project(rejected, "*", payload_sha256=sha256("raw_payload")))
-        table = self.table(REJECTED_RECORDS)
-        if not label and table.exists():
-            known = table.read().where(f"source_name = {literal(run.job)}")
-            rejected = join(rejected, known, ["source_reference", "reason_code"], "left_anti")
-        count = table.append(rejected, label)
+        table = self._rejected_by(run.job)
+        if label or not table.exists():
+            count = table.append(rejected, label)
+        else:
+            rejected, found = measured_checkpoint(rejected, rows="count(*)")
+            refusal, count = ["source_reference", "reason_code"], found["rows"]
+            table.append(join(rejected, table.read(), refusal, "left_anti"))
         run.rows_rejected += count
         return count

@@ -1,29 +1,40 @@
 """Parquet tables that can be appended to and upserted without ever changing a file.
 
-Each write goes to a new numbered folder and counts once Spark has marked it ``_SUCCESS``, so a
-write that is stopped halfway is invisible. An upsert writes only the changed rows, which reads
-lay over the older ones until a snapshot folds them in. A keyed table has one writer at a time.
+Each write goes to a new folder and counts once it is finished, so a write that is stopped halfway
+is invisible. An upsert writes only the rows that it is given, which reads lay over the older ones.
+Many small upserts are folded into one, and the table is rewritten only when they have grown to half
+its size. A keyed table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.functions.keys import fingerprint
 from cohortlake.functions.sql import struct
-from cohortlake.operators.frames import observed, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.frames import measured_checkpoint, observed, project
+from cohortlake.operators.joins import attach, broadcast_if_small, key_bytes
 from cohortlake.operators.keyed import upsert
 from cohortlake.sources.folder import Folder
+from cohortlake.warehouse.writes import APPENDED, FOLD, ROWS, SNAPSHOT, Write, Writes
 
-# A keyed table is folded into a snapshot once it has this many writes to lay over each other, or
-# once the later ones are both this large and half the size of the first.
+DEFAULT_PARTITIONS = 16
+
+# A partition's changes are folded once there are this many. The table becomes a new snapshot once
+# its changes are both this large and half the size of the last one.
 _MAX_LAYERS = 16
-_MIN_BYTES_TO_FOLD = 64 * 1024 * 1024
+_MIN_BYTES_TO_COMPACT = 64 * 1024 * 1024
+
+_PARTITION = "key_partition"
+_LAYOUT = "_partitions"
 
-_SNAPSHOT, _ROWS = "snapshot", "rows"
+# The folders that hold each partition's rows, oldest first.
+Layers = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -39,6 +50,8 @@ class TableSpec:
         append_only: Whether stored rows never change.
         is_streamed: Whether streams read the table. They take every file that they see, so its
             writes are moved into place whole and are still needed after a snapshot.
+        partitioned_by: An expression over key columns by whose hash the rows are partitioned, so
+            that a lookup reads only the partitions of its keys.
     """
 
     name: str
@@ -48,6 +61,7 @@ class TableSpec:
     keep_first: tuple[str, ...] = ()
     append_only: bool = False
     is_streamed: bool = False
+    partitioned_by: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -70,47 +84,69 @@ class Table:
     """One stored table. Writes return the number of rows that they wrote.
 
     A write may carry a ``label``, such as the id of a micro-batch. A label is written once:
-    repeating the write changes nothing and returns the same count.
+    repeating the write changes nothing and returns the same count. A partitioned table keeps the
+    number of ``partitions`` with which it was first written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, partitions: int = DEFAULT_PARTITIONS
+    ) -> None:
         self._spark = spark
-        self._folder = Folder(spark, f"{root}/{spec.name}")
+        self._folder = Folder(spark, path)
+        self._writes = Writes(self._folder)
+        self._new_partitions = partitions
         self.spec = spec
 
     def exists(self) -> bool:
         """Whether anything was ever written, even no rows."""
-        return bool(self._live_writes())
+        return self.mark() is not None
+
+    def mark(self) -> int | None:
+        """The number that was stored together with the newest write."""
+        newest = self._writes.newest()
+        return newest.mark if newest else None
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame.
 
-        ``only`` limits them to the keys that it holds, before any layers are merged.
+        ``only`` limits them to the values that it holds of some key columns, and the scan to the
+        partitions of those values.
         """
-        writes = self._live_writes()
-        has_layers = len(writes) > 1 and not self.spec.append_only
-        layers = [self._scan(write) for write in writes] if has_layers else [self._scan(*writes)]
-        if only is not None:
-            layers = [attach(layer, only, self.spec.key, "left_semi") for layer in layers]
-        return upsert(layers, self.spec.key, self.spec.keep_first) if has_layers else layers[0]
+        if only is None or not self.exists():
+            return self._merged(self._layers())
+        names = [name for name in self.spec.key if name in only.columns]
+        measures = {"size": key_bytes(f"concat_ws('', {', '.join(names)})")}
+        if self.spec.partitioned_by:
+            measures["partitions"] = f"collect_set('{_PARTITION}=' || {self._partition})"
+        keys, found = measured_checkpoint(only.select(*names), **measures)
+        layers = self._layers(found.get("partitions"))
+        return self._merged(layers, broadcast_if_small(keys, found["size"]))
 
     def data(self) -> DataFrame:
         """The rows without their lineage columns."""
         return project(self.read(), *self.spec.columns)
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream."""
         reader = self._spark.readStream.schema(self.spec.schema)
-        return reader.parquet(f"{self._folder.path}/*.{_ROWS}.*")
+        if max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        return reader.parquet(f"{self._folder.path}/{APPENDED}")
 
     def written(self, label: str) -> DataFrame | None:
         """The rows written under a label, if that write finished."""
-        attempts = (name for name in self._attempts() if name.endswith(f".{label}"))
-        return next((self._scan(name) for name in attempts if self._is_finished(name)), None)
+        write = self._writes.labelled(label)
+        return self._scan(*self._folders(write).values()) if write else None
+
+    def appended_after(self, number: int) -> tuple[DataFrame, list[int]]:
+        """The rows appended since the write of this number, and the numbers of their writes."""
+        writes = [write for write in self._writes.changes(number) if write.kind == ROWS]
+        folders = chain.from_iterable(self._folders(write).values() for write in writes)
+        return self._scan(*folders), [write.number for write in writes]
 
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
+    def append(self, rows: DataFrame, label: str | None = None, mark: int = 0) -> int:
         """Add rows. Declared columns that they lack are null, and others are left out."""
-        return self._write(rows, _ROWS, label)
+        return self._write(rows, ROWS, label, mark)
 
     def insert_new(self, rows: DataFrame, label: str | None = None) -> int:
         """Add the rows whose key is not stored yet."""
@@ -118,81 +154,141 @@ class Table:
             rows = attach(rows, self.read().select(*self.spec.key), self.spec.key, "left_anti")
         return self.append(rows, label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, keep: Sequence[str] = ()) -> int:
-        """Insert new keys and overwrite stored ones. ``rows`` holds each key at most once.
+    def upsert(self, rows: DataFrame, label: str | None = None, mark: int = 0) -> int:
+        """Insert new keys and overwrite stored ones. ``rows`` holds each key at most once."""
+        if not self.exists():
+            return self._write(rows, SNAPSHOT, label, mark)
+        count = self.append(rows, label, mark)
+        self._fold_where_due()
+        return count
+
+    def upsert_changes(self, rows: DataFrame, keep: Sequence[str] = ()) -> int:
+        """:meth:`upsert` only the rows that are new or differ from the stored ones.
 
         ``keep`` names columns that this write leaves as they are, beyond the table's own.
         """
-        if (kept := sorted(set(keep) - set(self.spec.keep_first))) and self.exists():
-            stored = project(self.read(), *self.spec.key, _stored=struct(kept))
-            chosen = {name: f"if(_stored IS NULL, {name}, _stored.{name})" for name in kept}
-            others = [name for name in rows.columns if name not in kept]
-            rows = project(attach(rows, stored, self.spec.key), *others, **chosen)
-        count = self.append(rows, label)
-        if self._is_due_for_folding():
-            self.compact()
-        return count
+        if self.exists():
+            spec, rows = self.spec, self._conformed(rows)
+            compared = [name for name in spec.types if name not in (*spec.keep_first, *keep)]
+            content = f"{struct(fingerprint(compared))} AS _content"
+            stored = project(self.read(), *spec.key, _stored=struct([content, *keep]))
+            both = attach(project(rows, "*", content), stored, spec.key)
+            kept = {name: f"if(_stored IS NULL, {name}, _stored.{name})" for name in keep}
+            columns = {name: kept.get(name, name) for name in spec.types}
+            rows = project(both.where("NOT _content <=> _stored._content"), **columns)
+        return self.upsert(rows)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make these rows the whole table."""
-        return self._write(rows, _SNAPSHOT, label)
+        return self._write(rows, SNAPSHOT, label, 0)
 
     def compact(self) -> None:
         """Fold all writes into one snapshot. No other job may be writing the table."""
-        if len(self._live_writes()) > 1:
-            self.replace(self.read())
+        newest = self._writes.newest()
+        if newest and newest.kind != SNAPSHOT:
+            self._write(self.read(), SNAPSHOT, None, newest.mark)
 
     def superseded(self) -> list[str]:
-        """The folders before the newest snapshot, which a retention policy may remove."""
-        live = self._live_writes()
-        if self.spec.is_streamed or not live:
+        """The folders that later writes have replaced, which a retention policy may remove."""
+        newest = self._writes.newest()
+        if self.spec.is_streamed or not newest:
             return []
-        return [f"{self._folder.path}/{name}" for name in self._attempts() if name < live[0]]
+        live = {folder.rpartition("/")[0] for own in self._layers().values() for folder in own}
+        spared = {newest, self._writes.snapshot()}
+        older = (own for own in self._writes.all_attempts() if own < newest and own not in spared)
+        return [f"{self._folder.path}/{own.path}" for own in older if own.path not in live]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> int:
-        if label and (earlier := self.written(label)) is not None:
-            return earlier.count()
+    @cached_property
+    def _partition_count(self) -> int:
+        if not self.spec.partitioned_by:
+            return 1
+        if not self._folder.exists(_LAYOUT):
+            self._folder.write_text(_LAYOUT, str(self._new_partitions))
+        return int(self._folder.read_text(_LAYOUT))
+
+    @property
+    def _partition(self) -> str:
+        """An expression for a row's partition."""
+        return f"pmod(xxhash64({self.spec.partitioned_by}), {self._partition_count})"
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         columns = {
             name: f"CAST({name if name in present else 'NULL'} AS {column_type})"
             for name, column_type in self.spec.types.items()
         }
-        counted, observation = observed(project(rows, **columns), rows="count(*)")
-        number = max((int(name.split(".")[0]) for name in self._attempts()), default=0) + 1
-        name = ".".join(filter(None, (f"{number:010}", kind, uuid.uuid4().hex[:8], label)))
+        return project(rows, **columns)
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None, mark: int) -> int:
+        if label and (earlier := self.written(label)) is not None:
+            return earlier.count()
+        rows, partitioning = self._conformed(rows), None
+        if self.spec.partitioned_by:
+            rows = project(rows, "*", **{_PARTITION: self._partition}).hint("rebalance", _PARTITION)
+            partitioning = _PARTITION
+        counted, observation = observed(rows, rows="count(*)")
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.spec.is_streamed:
-            writer.parquet(f"{self._folder.path}/_drafts/{name}")
-            self._folder.publish(f"_drafts/{name}", name)
+            draft = f"_drafts/{uuid.uuid4().hex}"
+            writer.parquet(f"{self._folder.path}/{draft}", partitionBy=partitioning)
+            self._folder.publish(draft, self._writes.begin(kind, mark, label).path)
         else:
-            writer.parquet(f"{self._folder.path}/{name}")
+            write = self._writes.begin(kind, mark, label)
+            writer.parquet(f"{self._folder.path}/{write.path}", partitionBy=partitioning)
         return observation.get["rows"]
 
-    def _attempts(self) -> list[str]:
-        """The folders of all writes, finished or not, oldest first."""
-        return [name for name in self._folder.names() if name.partition(".")[0].isdigit()]
+    def _folders(self, write: Write) -> dict[str, str]:
+        """The folder of each partition in a write. An unpartitioned table has a nameless one."""
+        names = self._folder.names(write.path) if self.spec.partitioned_by else [""]
+        return {name: f"{write.path}/{name}" for name in names}
 
-    def _live_writes(self) -> list[str]:
-        """The finished writes from the newest snapshot on, oldest first."""
-        live = []
-        for name in filter(self._is_finished, reversed(self._attempts())):
-            live.insert(0, name)
-            if name.split(".")[1] == _SNAPSHOT:
+    def _changes(self, snapshot: Write | None, wanted: Collection[str] | None) -> Layers:
+        """The layers above the snapshot, of all partitions or the wanted ones."""
+        layers, folded = defaultdict(list), set()
+        for write in self._writes.changes(after=snapshot.number if snapshot else 0):
+            if len(folded) == (self._partition_count if wanted is None else len(wanted)):
                 break
-        return live
-
-    def _is_finished(self, write: str) -> bool:
-        return self._folder.exists(f"{write}/_SUCCESS")
-
-    def _is_due_for_folding(self) -> bool:
-        base, *later = self._live_writes()
-        changed = sum(map(self._folder.size, later))
-        is_large = changed >= _MIN_BYTES_TO_FOLD and 2 * changed >= self._folder.size(base)
-        return is_large or len(later) >= _MAX_LAYERS
+            for partition, folder in self._folders(write).items():
+                if partition not in folded and (wanted is None or partition in wanted):
+                    layers[partition].insert(0, folder)
+                    if write.kind == FOLD:
+                        folded.add(partition)
+        return layers
+
+    def _layers(self, wanted: Collection[str] | None = None) -> Layers:
+        snapshot = self._writes.snapshot()
+        layers = self._changes(snapshot, wanted)
+        for partition, folder in self._folders(snapshot).items() if snapshot else ():
+            if wanted is None or partition in wanted:
+                layers[partition].insert(0, folder)
+        return layers
+
+    def _fold_where_due(self) -> None:
+        """Look only at the partitions that the newest write touched."""
+        snapshot, newest = self._writes.snapshot(), self._writes.newest()
+        touched = self._changes(snapshot, self._folders(newest))
+        if due := {name: own for name, own in touched.items() if len(own) >= _MAX_LAYERS}:
+            self._write(self._merged(due), FOLD, None, newest.mark)
+            newest = self._writes.newest()
+        if self._folder.size(newest.path) >= _MIN_BYTES_TO_COMPACT:
+            changes = chain.from_iterable(self._changes(snapshot, None).values())
+            base = self._folder.size(snapshot.path) if snapshot else 0
+            if 2 * sum(map(self._folder.size, changes)) >= base:
+                self.compact()
+
+    def _merged(self, layers: Layers, only: DataFrame | None = None) -> DataFrame:
+        """Partitions share no key, so one scan can take the n-th layer of each."""
+        if self.spec.append_only or not layers:
+            scans = [self._scan(*chain.from_iterable(layers.values()))]
+        else:
+            scans = [self._scan(*filter(None, level)) for level in zip_longest(*layers.values())]
+        if only is not None:
+            scans = [attach(scan, only, only.columns, "left_semi") for scan in scans]
+        return upsert(scans, self.spec.key, self.spec.keep_first) if len(scans) > 1 else scans[0]
 
-    def _scan(self, *writes: str) -> DataFrame:
-        if not writes:
+    def _scan(self, *folders: str) -> DataFrame:
+        if not folders:
             nulls = {name: f"CAST(NULL AS {kind})" for name, kind in self.spec.types.items()}
             return project(self._spark.range(0).where("false"), **nulls)
-        paths = [f"{self._folder.path}/{write}" for write in writes]
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
         return self._spark.read.schema(self.spec.schema).parquet(*paths)

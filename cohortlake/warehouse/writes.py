@@ -1,0 +1,92 @@
+"""The folders in which a table's writes lie.
+
+Writes are numbered and stand on shelves of limited size, snapshots apart from changes. So the
+newest write, the newest snapshot and a labelled write are each found with two short listings,
+however long a stream has been running.
+"""
+
+import uuid
+from collections.abc import Iterator
+from itertools import takewhile
+from typing import NamedTuple
+
+from cohortlake.sources.folder import Folder
+
+# New rows; all changes since the snapshot, for the partitions that it holds; the whole table.
+ROWS, FOLD, SNAPSHOT = "rows", "fold", "snapshot"
+
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_PER_SHELF = 128
+
+APPENDED = f"{_CHANGES}/*/*.{ROWS}.*"
+
+
+class Write(NamedTuple):
+    """One attempt to write. Its ``mark`` is a number that the writer stores with the rows."""
+
+    number: int
+    kind: str
+    token: str
+    mark: int
+
+    @classmethod
+    def named(cls, name: str) -> "Write":
+        """The write in a folder of this name."""
+        number, kind, token, mark = name.split(".")
+        return cls(int(number), kind, token, int(mark))
+
+    @property
+    def name(self) -> str:
+        """The name of its folder."""
+        return f"{self.number:010}.{self.kind}.{self.token}.{self.mark}"
+
+    @property
+    def path(self) -> str:
+        """Its folder within the table's."""
+        rack = _SNAPSHOTS if self.kind == SNAPSHOT else _CHANGES
+        return f"{rack}/{self.number // _PER_SHELF:08}/{self.name}"
+
+
+class Writes:
+    """The writes of one table. A write is finished once Spark has marked it ``_SUCCESS``."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+
+    def begin(self, kind: str, mark: int, label: str | None) -> Write:
+        """Name the next write, and note it under its label before it can be finished."""
+        newest = filter(None, (next(self._attempts(rack), None) for rack in (_CHANGES, _SNAPSHOTS)))
+        number = max((write.number for write in newest), default=0) + 1
+        write = Write(number, kind, uuid.uuid4().hex[:8], mark)
+        if label:
+            self._folder.write_text(f"_labels/{label}/{write.name}", "")
+        return write
+
+    def labelled(self, label: str) -> Write | None:
+        """The finished write of a label."""
+        attempts = map(Write.named, self._folder.names(f"_labels/{label}"))
+        return next(filter(self._is_finished, attempts), None)
+
+    def snapshot(self) -> Write | None:
+        """The newest finished snapshot."""
+        return next(filter(self._is_finished, self._attempts(_SNAPSHOTS)), None)
+
+    def changes(self, after: int = 0) -> Iterator[Write]:
+        """The finished changes with a higher number, newest first."""
+        later = takewhile(lambda write: write.number > after, self._attempts(_CHANGES))
+        return filter(self._is_finished, later)
+
+    def newest(self) -> Write | None:
+        """The newest finished write of any kind."""
+        return max(filter(None, (self.snapshot(), next(self.changes(), None))), default=None)
+
+    def all_attempts(self) -> list[Write]:
+        """Every write, finished or not, oldest first."""
+        return sorted([*self._attempts(_CHANGES), *self._attempts(_SNAPSHOTS)])
+
+    def _attempts(self, rack: str) -> Iterator[Write]:
+        for shelf in reversed(self._folder.names(rack)):
+            yield from map(Write.named, reversed(self._folder.names(f"{rack}/{shelf}")))
+
+    def _is_finished(self, write: Write) -> bool:
+        return self._folder.exists(f"{write.path}/_SUCCESS")

@@ -90,12 +90,13 @@ def test_a_conflict_is_reported_and_counted_both_ways(lake):
     assert lake.stored(SESSIONS, *COUNTS) == [(1, 1, 0, 1, 100.0)]
 
 
-def test_a_missing_present_code_stops_the_job_before_any_write(lake):
+def test_a_missing_present_code_stops_the_job_with_only_a_tally_written(lake):
     landed = lake.land("attendance_marks", [mark(1, "Present", student_rating="0"), mark(None)])
     assert values(marks.code_guard(landed)) == [(2, 1, ["Present"], "fail")]
-    with pytest.raises(MissingPresentCode, match="Present"):
+    with pytest.raises(MissingPresentCode, match=catalog.STATUS_CODES.name):
         collect_attendance(lake.context)
-    assert not any(lake.warehouse.table(spec).exists() for spec in catalog.TABLES.values())
+    tables = (table for spec in catalog.TABLES.values() for table in lake.warehouse.parts(spec))
+    assert [table.spec for table in tables if table.exists()] == [catalog.STATUS_CODES]
     assert lake.runs("status", "error_category") == [("FAILED", "MissingPresentCode")]
 
     rules = AttendanceRules(present="Present", zero_rating_is_missing=False)
@@ -103,6 +104,27 @@ def test_a_missing_present_code_stops_the_job_before_any_write(lake):
     assert _batch(lake) >= {"total_present_marks": 1, "average_rating": 0.0}.items()
 
 
+def test_the_tally_of_a_refused_extract_holds_every_code(lake):
+    lake.land("attendance_marks", [mark(number, f"{number % 30:02}") for number in range(60)])
+    with pytest.raises(MissingPresentCode, match="the 30 codes"):
+        collect_attendance(lake.context)
+    assert lake.stored(catalog.STATUS_CODES) == [(f"{code:02}", 2) for code in range(30)]
+
+
+def test_an_unchanged_rerun_writes_nothing_and_counts_the_same(lake):
+    lake.land("attendance_marks", [mark(1), mark(1), mark(2, session=501), mark(None)])
+    for _ in range(2):
+        collect_attendance(lake.context)
+    assert lake.runs("rows_read", "rows_written", "rows_rejected") == [(4, 3, 1), (4, 0, 1)]
+
+
+def test_another_column_can_name_the_session(lake):
+    lake.land("attendance_marks", [mark(1, course_id=8), mark(2, course_id=9), mark(3)])
+    rules = AttendanceRules(session_column="course_id")
+    assert collect_attendance(lake.context.with_settings(attendance=rules)).rows_rejected == 1
+    assert lake.stored(SESSIONS, "session_id", "present_count") == [("8", 1), ("9", 1)]
+
+
 def test_an_empty_window_succeeds(lake):
     landed = lake.land("attendance_marks", [mark(1, report_day=date(2025, 1, 1))])
     assert collect_attendance(lake.context).status == "SUCCESS"
@@ -167,8 +189,7 @@ def test_absence_streaks_run_through_stretches(lake):
         [mark(n, status, s) for n, trail in enumerate(trails) for s, status in enumerate(trail)],
     )
     usable = marks.usable_marks(landed)
-    sessions = attendance.numbered_sessions(usable, date(2026, 9, 30))
-    profiles = engagement.student_profiles(usable, sessions, sessions_per_stretch=3)
+    profiles = engagement.student_profiles(usable, date(2026, 9, 30), sessions_per_stretch=3)
     streaks = [trail.replace("-", "").replace("L", "P").split("P") for trail in trails]
     assert values(profiles, "student_id", "longest_absence_streak", "current_absence_streak") == [
         (student, max(map(len, runs)), len(runs[-1])) for student, runs in enumerate(streaks)

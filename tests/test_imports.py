@@ -10,6 +10,7 @@ from cohortlake.jobs.imports import import_files, load_enrollment_export
 from cohortlake.sources.workbook import MissingSheet, sheet_rows
 from cohortlake.warehouse import catalog
 from tests.builders import at, response, upload, wall_clock, workbook
+from tests.by_hand import canonical, sha256
 from tests.stops import stopped_before_writing
 
 ROWS, LEDGER = catalog.IMPORTED_ROWS, catalog.IMPORT_LEDGER
@@ -36,6 +37,45 @@ def test_sheet_cells_keep_their_types():
         list(sheet_rows(content, "data"))
 
 
+@pytest.mark.parametrize(
+    ("number_format", "serial", "from_1900", "from_1904"),
+    [
+        (14, 46_023, "2026-01-01 00:00:00", "2030-01-02 00:00:00"),
+        (14, 59, "1900-02-28 00:00:00", "1904-02-29 00:00:00"),
+        ("[$-409]d/m/yy h:mm", 61.999_999, "1900-03-02 00:00:00", "1904-03-03 00:00:00"),
+        ("mmm", 366.5, "1900-12-31 12:00:00", "1905-01-01 12:00:00"),
+        (21, 0.75, "18:00:00", "18:00:00"),
+        ("h:mm AM/PM", 0, "00:00:00", "00:00:00"),
+        ("[h]:mm", 1.5, "36:00:00", "36:00:00"),
+        ("[Red]0.0 &quot;days&quot;\\m", 46_023, 46_023, 46_023),
+        (2, 46_023.5, 46_023.5, 46_023.5),
+        (14, -1, -1, -1),
+        (14, 3_000_000, 3_000_000, 3_000_000),
+    ],
+)
+def test_only_its_format_makes_a_cell_a_date(number_format, serial, from_1900, from_1904):
+    sheets = {"S": [[f' s="1"><v>{serial}</v>'.encode(), serial]]}
+    for date1904, expected in ((False, from_1900), (True, from_1904)):
+        content = workbook(sheets, number_format=number_format, date1904=date1904)
+        assert list(sheet_rows(content, None)) == [(1, [expected, serial])]
+
+
+def test_a_value_of_any_length_is_loaded(lake):
+    long = "é" + "x" * 25_000_000
+    export = f"{','.join(catalog.REPORT_FIELDS)}\n7,,,{long}\n"
+    sheet = workbook({"S": [["b"], [long]]})
+    files = [upload("a.csv", f"b,a\n{long},\x1f\n"), upload("b.xlsx", sheet)]
+    lake.land("import_files", [*files, upload("e.txt", export, source_name="enrollment_export")])
+    import_files(lake.context)
+    load_enrollment_export(lake.context)
+    assert lake.stored(LEDGER, "file_id", "rows_loaded")[:2] == [(1, 1), (2, 1)]
+    assert lake.stored(ROWS, "file_id", "row_sha256") == [
+        (1, sha256(canonical({"a": "\x1f", "b": long}))),
+        (2, sha256(canonical({"b": long}))),
+    ]
+    assert lake.stored(catalog.BRONZE_ENROLLMENT_REPORTS, "name") == [(long,)]
+
+
 def test_records_keep_their_source_numbers(lake):
     text = '\ufeffuser_id, name\r\n1,Asha\r\n\r\n , \r\n1,Asha\r\n2,"R ""x""\nS"\r\n3,\r\n'
     sheet = [["user_id", "name", ""], None, [1, "Asha"], ["", None], [" "], [1, "Asha", ""]]
@@ -125,11 +165,11 @@ def test_an_export_replaces_a_report_and_refreshes_its_arrival(lake):
             for text in texts
         ],
     )
-    for _ in range(2):
-        run = load_enrollment_export(lake.context)
+    run, rerun = (load_enrollment_export(lake.context) for _ in range(2))
     shown = ("enrollment_id", "enrollment_day", "name", "received_at", "pipeline_run_id")
     assert lake.stored(catalog.BRONZE_ENROLLMENT_REPORTS, *shown) == [
         ("1", "2-1-2026", None, wall_clock(9), first.id)
     ]
     assert lake.stored(catalog.REJECTED_RECORDS, "reason_code") == [("missing_columns",)]
     assert (run.run_type, run.rows_read, run.rows_written) == ("backfill", 2, 1)
+    assert (rerun.rows_read, rerun.rows_written, rerun.rows_rejected) == (2, 0, 1)

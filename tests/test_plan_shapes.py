@@ -4,9 +4,11 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortlake.jobs.attendance import summarize_extract
+from cohortlake.operators import joins
 from cohortlake.operators.frames import spread
-from cohortlake.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from cohortlake.plans import (
     attendance,
     audit,
@@ -60,10 +62,65 @@ def _identified(landed):
         ("webhook_events", traffic.arrival_lag),
     ],
 )
-def test_a_document_is_parsed_once_and_in_the_jvm(lake, name, plan):
+def test_a_document_is_parsed_once_and_only_refused_ones_leave_the_jvm(lake, name, plan):
     text = _plan(plan(lake.land(name, [])))
     assert text.count("parseJson") == 1
-    assert not re.search("Python|Arrow", text)
+    (python_step,) = re.findall(".*(?:Python|Arrow).*", text)
+    assert "parse_refused(if (isnull(_first" in python_step
+
+
+def _shuffled_columns(node):
+    """The names of all columns that cross a shuffle in a physical plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_columns(node.initialPlan())
+    children = node.children()
+    below = (_shuffled_columns(children.apply(index)) for index in range(children.size()))
+    return set(node.schema().fieldNames() if node.nodeName() == "Exchange" else ()).union(*below)
+
+
+def test_api_bodies_cross_no_shuffle_however_many_there_are(lake, as_if_large):
+    pages = lake.land("api_pages", [response("students", "1", [{"user_id": 7}])])
+    records = walk_listings(pages, STUDENTS).records(STUDENTS, "user_id STRING")
+    shuffled = _shuffled_columns(records._jdf.queryExecution().executedPlan())
+    assert "listed" in shuffled and not shuffled & {"body", "document"}
+    assert records.count() == 1
+
+
+def test_unique_marks_go_from_the_scan_to_their_table_without_a_shuffle(lake, as_if_large):
+    landed = lake.land("attendance_marks", [mark(1), mark(2), mark(1), mark(None)])
+    kept, rejected = marks.split_marks(landed)
+    unique, *others = re.split(r"\n   [:+]- ", _plan(kept))[1:]
+    assert "attendance_marks" in unique and "attendance_marks" not in "".join(others)
+    assert "Exchange" not in unique.partition("attendance_marks")[0]
+    assert (kept.count(), rejected.count()) == (2, 2)
+
+
+def test_the_attendance_job_scans_the_marks_three_times(spark, lake):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    landed = lake.land("attendance_marks", [mark(1, student_rating="4"), mark(None)])
+    with lake.warehouse.ledger.run("job", "manual") as run:
+        summarize_extract(lake.context, run, landed.mapInArrow(count_rows, landed.schema))
+    assert scanned.value == 3 * 2
+
+
+def test_a_side_is_broadcast_by_its_measured_size_and_never_by_a_guess(spark, configure):
+    def plans():
+        few = spark.range(10**6).where(F.hash("id") % 10**5 == 0)
+        joined = joins.join(spark.range(10**5), few, "id", "left")
+        guessed = _plan(joined)
+        joined.collect()
+        return guessed, _plan(joined).partition("Initial Plan")[0]
+
+    guessed, measured = plans()
+    assert "Broadcast" not in guessed and "BroadcastHashJoin" in measured
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    assert "Broadcast" not in plans()[0]
 
 
 def test_top_k_reports_do_not_sort_their_input(lake):
@@ -85,15 +142,13 @@ def test_a_landing_zone_partitioned_by_resource_is_pruned_and_streamed(spark, la
     assert lake.stored(catalog.LIVE_ROSTER, "user_id") == [("7",)]
 
 
-def test_keys_are_broadcast_only_while_they_are_small(spark, lake, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_keys_are_broadcast_only_while_they_are_small(spark, lake, monkeypatch):
     keys = spark.range(3).selectExpr("string(id) AS enrollment_id")
     table = lake.warehouse.table(catalog.SILVER_ENROLLMENTS)
     table.upsert(keys)
-    small, large = (
-        _plan(table.read(only=broadcast_if_small(keys, size)))
-        for size in (MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES + 1)
-    )
+    small = _plan(table.read(only=keys))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    large = _plan(table.read(only=keys))
     assert "BroadcastHashJoin" in small and "hashpartitioning" not in small
     assert "Broadcast" not in large
 

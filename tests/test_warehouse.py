@@ -12,6 +12,7 @@ from cohortlake.session import shared_folder
 from cohortlake.sources.folder import Folder
 from cohortlake.warehouse import table as table_module
 from cohortlake.warehouse.catalog import REJECTED_RECORDS
+from cohortlake.warehouse.store import Warehouse
 from cohortlake.warehouse.table import TableSpec
 from tests.by_hand import sha256
 from tests.compare import values
@@ -46,26 +47,53 @@ def test_upserts_read_the_same_before_and_after_compaction(lake, notes):
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True, True]
 
 
-def test_many_layers_fold_by_themselves(lake, notes, monkeypatch):
+def test_small_upserts_fold_without_rewriting_the_table(lake, notes, monkeypatch):
     monkeypatch.setattr(table_module, "_MAX_LAYERS", 2)
     table = lake.warehouse.table(NOTES)
-    for run in range(4):
+    table.upsert(notes((1, "v0", 0), (2, "untouched", 0)))
+    base = set(table.read().inputFiles())
+    for run in (1, 2, 3):
+        table.upsert(notes((1, f"v{run}", run), (3, f"v{run}", run)))
+    assert len(table.superseded()) == 4 and base < set(table.read().inputFiles())
+    assert values(table.read()) == [(1, "v3", 0), (2, "untouched", 0), (3, "v3", 1)]
+
+
+def test_changes_of_half_the_size_make_a_new_snapshot(lake, notes, monkeypatch):
+    monkeypatch.setattr(table_module, "_MIN_BYTES_TO_COMPACT", 1)
+    table = lake.warehouse.table(NOTES)
+    for run in (1, 2):
         table.upsert(notes((1, f"v{run}", run)))
-    assert len(table.superseded()) == 3
-    assert values(table.read()) == [(1, "v3", 0)]
+    assert len(table.superseded()) == 2 and values(table.read()) == [(1, "v2", 1)]
 
 
-def test_a_write_can_keep_further_columns(lake, notes):
+def test_one_key_reads_and_folds_only_its_own_partition(spark, lake, notes, monkeypatch):
+    monkeypatch.setattr(table_module, "_MAX_LAYERS", 2)
+    spec = replace(NOTES, partitioned_by="id")
+    table = Warehouse(spark, lake.warehouse.root, partitions=4).table(spec)
+    table.upsert(notes(*((key, "old", 0) for key in range(40))))
+    reopened = lake.warehouse.table(spec)
+    for run in (1, 2):
+        reopened.upsert(notes((7, f"v{run}", run)))
+    assert len(list(Path(lake.warehouse.root).glob("notes/snapshots/*/*/key_partition=*"))) == 4
+    (folded,) = Path(lake.warehouse.root).glob("notes/changes/*/*.fold.*/key_partition=*")
+    found = reopened.read(only=notes((7, "", 0)))
+    assert {Path(file).parent.name for file in found.inputFiles()} == {folded.name}
+    assert values(found) == [(7, "v2", 0)]
+    assert values(table.data()) == [(key, "v2" if key == 7 else "old") for key in range(40)]
+
+
+def test_only_changed_rows_are_written_and_further_columns_can_be_kept(lake, notes):
     table = lake.warehouse.table(NOTES)
-    table.upsert(notes((1, None, 1)), keep=["note"])
-    table.upsert(notes((1, "new", 2), (2, "new", 2)), keep=["note"])
-    assert values(table.data()) == [(1, None), (2, "new")]
+    assert table.upsert_changes(notes((1, None, 1), (None, "same", 1))) == 2
+    assert table.upsert_changes(notes((1, "new", 2), (2, "new", 2)), keep=["note"]) == 1
+    assert table.upsert_changes(notes((2, None, 3), (None, "same", 3))) == 1
+    assert values(table.read()) == [(1, None, 1), (2, None, 2), (None, "same", 1)]
 
 
 def test_an_unfinished_write_is_invisible_and_a_label_is_written_once(lake, notes):
     table = lake.warehouse.table(replace(NOTES, append_only=True))
     table.append(notes((1, "lost", 1)), label="batch-1")
-    next(Path(lake.warehouse.root).glob("notes/*/_SUCCESS")).unlink()
+    next(Path(lake.warehouse.root).glob("notes/changes/*/*/_SUCCESS")).unlink()
     assert table.written("batch-1") is None and not table.exists()
 
     assert table.append(notes((1, "kept", 1)), label="batch-1") == 1
@@ -107,7 +135,7 @@ def test_a_failure_records_its_class_but_not_its_text(lake):
     assert len(entries) == 2 and "private" not in json.dumps(entries)
 
 
-def test_a_job_quarantines_each_refusal_once(lake, notes):
+def test_a_job_quarantines_each_refusal_once_and_counts_it_every_time(lake, notes):
     for job, rows in [
         ("a", [(1, "x", 0)]),
         ("a", [(1, "x", 0), (2, None, 0)]),
@@ -120,7 +148,7 @@ def test_a_job_quarantines_each_refusal_once(lake, notes):
         ("a", "2", "odd", None, None),
         ("b", "1", "odd", sha256("x"), b"x"),
     ]
-    assert lake.runs("rows_rejected") == [(1,), (1,), (1,)]
+    assert lake.runs("rows_rejected") == [(1,), (2,), (1,)]
 
 
 def test_a_folder_lists_its_visible_names_wherever_it_is(spark, tmp_path):
