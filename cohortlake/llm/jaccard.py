@@ -9,31 +9,26 @@ prefix filtering?" (2012).
 1. Equal sets become one *class*, represented by its smallest id.
 2. Classes with too many shingles of their own are ruled out (:mod:`cohortlake.llm.shingles`).
 3. The others order their shingles by frequency and choose their prefixes.
-4. Classes meet at *anchors*. The anchor of a shingle is the smallest class that has it in its
-   shortest prefix, so near copies meet at a few anchors and not once per shingle.
-5. The classes at a crowded anchor are cut into blocks, and a task compares two blocks, a *tile*.
+4. They are compared in tiles of bounded size (:mod:`cohortlake.llm.tiles`).
 
 No step loses a link. Shingles are compared as 64-bit hashes, so two of them in a pair of documents
 are mistaken for each other with a chance of about ``n * n / 2**64``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlake.llm.columns import texts, without_ids
 from cohortlake.llm.shingles import Shingler
-from cohortlake.operators.components import connected_components, smallest_reachable
+from cohortlake.llm.tiles import TILE, Tiling, fill_tiles, links_in
+from cohortlake.operators.components import group_ids, smallest_reachable
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
 from cohortlake.operators.joins import attach, join, measured
 
-_WORDS_AT_ONCE = 1 << 19
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -43,20 +38,17 @@ class Similarity:
     distinct runs of ``shingle_words`` words, or all its words as one if it has fewer. Two
     documents link if the Jaccard similarity of their sets is ``threshold`` or more.
 
-    The other settings never change a result. A prefix asks for at most ``max_matches`` shared
-    shingles, and a block holds about ``block_documents`` sets or ``block_shingles`` shingles.
+    A prefix asks for at most ``max_matches`` shared shingles, which never changes a result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     max_matches: int = 8
-    block_documents: int = 512
-    block_shingles: int = 250_000
+    tiling: Tiling = Tiling()
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.max_matches, self.block_documents, self.block_shingles
-        if not 0 < self.ratio <= 1 or min(sizes) < 1:
-            raise ValueError("the threshold must lie in (0, 1] and all sizes must be positive")
+        if not 0 < self.ratio <= 1 or min(self.shingle_words, self.max_matches) < 1:
+            raise ValueError("the threshold must lie in (0, 1] and both counts must be positive")
 
     @property
     def ratio(self) -> Fraction:
@@ -70,29 +62,33 @@ class Similarity:
         return f"((n_shingles * {above} + {below - 1}) DIV {below})"
 
 
-def _classes(rows: DataFrame, shingler: Shingler) -> tuple[DataFrame, int]:
-    """Each document with its ``class_id`` and ``copies``, and the count of screened shingles."""
-    described, totals = measured_checkpoint(shingler.describe(rows), screened="sum(n_screened)")
+def _classes(described: DataFrame) -> DataFrame:
+    """Each document once, with its ``class_id`` and the number of ``copies`` in that class."""
     largest = aggregate(described, ["id"], own="max(struct(n_shingles, digest, n_screened))")
     documents = largest.select("id", "own.*")
     classes = aggregate(
         documents.where("n_shingles > 0"), ["digest"], smallest="min(id)", members="count(*)"
     )
-    members = project(
+    return project(
         attach(documents, classes.where("members > 1"), ["digest"]),
         *documents.columns,
         class_id="coalesce(smallest, id)",
         copies="coalesce(members, 1)",
     )
-    return checkpoint(members), totals["screened"] or 0
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:
     """Per id, its shingles that ``others`` hold too, as the ordered array ``ranked``."""
     postings = project(sets, "id", shingle="explode(shingles)")
-    shared = aggregate(postings, ["shingle"], others="count(*) - 1").where("others > 0")
-    counted = attach(postings, shared, ["shingle"], "inner").repartition("id")
-    return aggregate(counted, ["id"], ranked="sort_array(collect_set(struct(others, shingle)))")
+    counts = aggregate(postings, ["shingle"], others="count(*) - 1").where("others > 0")
+    # As in attach, a derived key lets a hot shingle be split. A plain number sorts fastest.
+    counted = join(
+        project(postings, "id", shingle="~shingle"),
+        project(counts, "others", shingle="~shingle"),
+        "shingle",
+    )
+    ordered = "sort_array(collect_list(struct(others, shingle)))"
+    return aggregate(counted.repartition("id"), ["id"], ranked=ordered)
 
 
 def choose_prefixes(ranked: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,93 +108,53 @@ def choose_prefixes(ranked: DataFrame, similarity: Similarity) -> DataFrame:
     return project(open_sets.where("shortest > 0"), "*", matches=f"array_min({options}).matches")
 
 
-def _tiles(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set once for every tile that it belongs to: an ``anchor`` and two of its blocks."""
-    postings = project(
-        prefixed, "id", weight="size(shingles)", shingle="explode(slice(shingles, 1, shortest))"
-    )
-    anchors = aggregate(postings, ["shingle"], anchor="min(id)", holders="count(*)")
-    anchored = attach(postings, anchors.where("holders > 1"), ["shingle"], "inner")
-    visits = checkpoint(anchored.select("id", "weight", "anchor").distinct())
-    needed = f"""greatest(
-        count(*) / {similarity.block_documents}, sum(weight) / {similarity.block_shingles})"""
-    crowds = aggregate(visits, ["anchor"], blocks=f"least(count(*), ceil({needed}))")
-    routes = aggregate(
-        attach(visits, crowds, ["anchor"], "inner"),
-        ["id"],
-        stops="collect_list(struct(anchor, blocks))",
-    )
-    carried = "id", "n_shingles", "copies", "shingles", "matches", "anchor"
-    placed = project(
-        project(join(prefixed, routes, "id"), "*", "inline(stops)"),
-        *carried,
-        prefix_length="shortest + matches - 1",
-        earlier_anchors="filter(stops.anchor, other -> other < anchor)",
-        block="pmod(xxhash64(id), blocks)",
-        facing="explode(sequence(0, blocks - 1))",
-    )
-    return project(placed, "*", low="least(block, facing)", high="greatest(block, facing)")
-
-
-def _overlaps(
-    sets: pa.ChunkedArray, pairs: np.ndarray, lengths: np.ndarray | None = None
-) -> np.ndarray:
-    """How many values the two sets of each pair share, within their first ``lengths`` if given."""
-    shared = np.zeros(pairs.shape[1], np.int64)
-    if not len(shared):
-        return shared
-    sizes = pc.list_value_length(sets).to_numpy()
-    values, rows = pc.list_flatten(sets).to_numpy(), np.repeat(np.arange(len(sets)), sizes)
-    if lengths is not None:
-        within = np.arange(len(rows)) < (np.cumsum(sizes) - sizes + lengths)[rows]
-        values, rows = values[within], rows[within]
-    distinct, places = np.unique(values, return_inverse=True)
-    bits = np.zeros((len(sets), len(distinct) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (rows, places >> 6), np.uint64(1) << (places & 63).astype(np.uint64))
-    step = max(1, _WORDS_AT_ONCE // bits.shape[1])
-    for start in range(0, len(shared), step):
-        left, right = pairs[:, start : start + step]
-        shared[start : start + step] = np.bitwise_count(bits[left] & bits[right]).sum(axis=1)
-    return shared
-
-
-def _links(tile: pa.Table, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of a tile as two rows of row numbers, and their similarities.
-
-    A pair that meets at several anchors belongs to the smallest, so each link is found once.
-    """
-    above, below = ratio.as_integer_ratio()
-    sizes, matches, lengths, block, low, high = (
-        tile[name].to_numpy()
-        for name in ("n_shingles", "matches", "prefix_length", "block", "low", "high")
-    )
-    side = np.arange(len(tile)) if low[0] == high[0] else block
-    large_enough = sizes[:, None] * below >= sizes * above
-    pairs = np.array(np.nonzero((side[:, None] < side) & large_enough & large_enough.T))
-    pairs = pairs[:, _overlaps(tile["earlier_anchors"], pairs) == 0]
-    pairs = pairs[:, _overlaps(tile["shingles"], pairs, lengths) >= matches[pairs].min(axis=0)]
-    shared = _overlaps(tile["shingles"], pairs)
-    union = sizes[pairs].sum(axis=0) - shared
-    linked = shared * below >= union * above
-    return pairs[:, linked], (shared / union)[linked]
-
-
-def _search(
-    rows: DataFrame, similarity: Similarity, report: Callable[[pa.Table], pa.Table], schema: str
-) -> tuple[DataFrame, DataFrame]:
-    """Every document with its class, and what ``report`` makes of each tile."""
+def _prepare(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every document with its class, and the ordered sets of the classes that may have a link."""
     rows = rows.where("id IS NOT NULL")
     shingler = Shingler(similarity.shingle_words, similarity.ratio)
-    members, screened = _classes(rows, shingler)
+    described, read = measured_checkpoint(
+        shingler.describe(rows), rows="count(*)", screened="coalesce(sum(n_screened), 0)"
+    )
+    members, distinct = measured_checkpoint(_classes(described), rows="count(*)")
     classes = members.where("id = class_id AND n_shingles > 0")
-    undecided = join(classes, shingler.screen(rows, screened), "id", "left").where(
+    undecided = join(classes, shingler.screen(rows, read["screened"]), "id", "left").where(
         f"n_screened - coalesce(met, 0) <= n_shingles - {similarity.least_overlap}"
     )
-    sets = checkpoint(shingler.sets(join(rows, measured(undecided.select("id", "digest")), "id")))
+    sets = shingler.sets(join(rows, measured(undecided.select("id", "digest")), "id"))
+    sets = checkpoint(sets.dropDuplicates(["id"]) if read["rows"] > distinct["rows"] else sets)
     ranked = join(_rare_first(sets), classes.select("id", "n_shingles", "copies"), "id")
     prefixed = project(choose_prefixes(ranked, similarity), "*", shingles="ranked.shingle")
-    tiles = _tiles(checkpoint(prefixed.drop("ranked")), similarity)
-    return members, tiles.groupBy("anchor", "low", "high").applyInArrow(report, schema)
+    return members, checkpoint(prefixed.drop("ranked"))
+
+
+def _stars(prefixed: DataFrame, stops: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per tile and linked set: the smallest set that it reaches there, and its ``links`` there."""
+
+    def report(tile: pa.Table) -> pa.Table:
+        pairs, _ = links_in(tile, threshold)
+        ids, links = tile["id"].to_numpy(), np.zeros(len(tile), np.int64)
+        np.add.at(links, pairs.ravel(), tile["copies"].to_numpy()[pairs[::-1].ravel()])
+        roots = ids[smallest_reachable(len(tile), *pairs)]
+        return pa.table({"node": ids, "other": roots, "links": links}).filter(links > 0)
+
+    tiles = fill_tiles(prefixed, stops).groupBy(*TILE)
+    return checkpoint(tiles.applyInArrow(report, "node LONG, other LONG, links LONG"))
+
+
+def _groups(stars: DataFrame) -> DataFrame:
+    return group_ids(stars.select("node").distinct(), stars).withColumnRenamed("node", "id")
+
+
+def _groups_without_all_links(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Neighbouring blocks join most of a crowd up, and only the rest is compared with everyone."""
+    tiling, threshold = similarity.tiling, similarity.ratio
+    stops, found = measured_checkpoint(tiling.all_stops(prefixed), crowds="bool_or(is_crowded)")
+    groups = _groups(_stars(prefixed, tiling.neighbour_stops(stops), threshold))
+    if not found["crowds"]:
+        return groups
+    groups = checkpoint(groups)
+    further = _stars(prefixed, tiling.stray_stops(stops, groups), threshold)
+    return _groups(further.select("node", "other").union(groups))
 
 
 def similar_pairs(
@@ -214,15 +170,16 @@ def similar_pairs(
     ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the same set. Odd input is
     treated as in :func:`near_duplicate_groups`.
     """
-    ratio = similarity.ratio
+    threshold = similarity.ratio
 
     def report(tile: pa.Table) -> pa.Table:
-        pairs, jaccard = _links(tile, ratio)
+        pairs, jaccard = links_in(tile, threshold)
         smaller, greater = np.sort(tile["id"].to_numpy()[pairs], axis=0)
         return pa.table({"class_id": smaller, "other_class_id": greater, "jaccard": jaccard})
 
-    schema = "class_id LONG, other_class_id LONG, jaccard DOUBLE"
-    members, pairs = _search(texts(docs, id_col, text_col), similarity, report, schema)
+    members, prefixed = _prepare(texts(docs, id_col, text_col), similarity)
+    tiles = fill_tiles(prefixed, similarity.tiling.all_stops(prefixed)).groupBy(*TILE)
+    pairs = tiles.applyInArrow(report, "class_id LONG, other_class_id LONG, jaccard DOUBLE")
     return pairs, project(members, "id AS doc_id", "n_shingles", "class_id")
 
 
@@ -230,39 +187,30 @@ def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles`` and the smallest id it reaches, ``component_id``.
 
-    The component is the smallest id that links lead to, and ``n_links`` counts the other documents
-    that this one links with directly. A tile reports one row per set, never its pairs.
+    A tile reports one row per set, never its pairs, and the work on a large family of near copies
+    grows with its size and not with its pairs. ``count_links`` adds ``n_links``, the documents that
+    each one links with directly; for that, every pair in a family has to be looked at.
 
     A null or blank text has no shingles and links with nothing. Texts of any length count whole.
     Rows that share an id are one document, which has the largest of their sets. Rows without an id
     cannot be referred to and have no result.
     """
-    ratio = similarity.ratio
-
-    def report(tile: pa.Table) -> pa.Table:
-        pairs, _ = _links(tile, ratio)
-        ids, links = tile["id"].to_numpy(), np.zeros(len(tile), np.int64)
-        np.add.at(links, pairs.ravel(), tile["copies"].to_numpy()[pairs[::-1].ravel()])
-        roots = ids[smallest_reachable(len(tile), *pairs)]
-        return pa.table({"node": ids, "other": roots, "links": links}).filter(links > 0)
-
-    schema = "node LONG, other LONG, links LONG"
-    members, stars = _search(texts(docs, id_col, text_col), similarity, report, schema)
-    stars = checkpoint(stars)
-    linked = aggregate(stars, ["node"], links="sum(links)")
-    groups = join(linked, connected_components(linked.select("node"), stars), "node")
-    return project(
-        attach(members, project(groups, "links", "group_id", class_id="node"), ["class_id"]),
-        "id AS doc_id",
-        "n_shingles",
-        component_id="coalesce(group_id, class_id)",
-        n_links="coalesce(links, 0) + copies - 1",
-    )
+    members, prefixed = _prepare(texts(docs, id_col, text_col), similarity)
+    columns = {"component_id": "coalesce(group_id, class_id)"}
+    if count_links:
+        stars = _stars(prefixed, similarity.tiling.all_stops(prefixed), similarity.ratio)
+        links = aggregate(project(stars, "links", id="node"), ["id"], links="sum(links)")
+        groups, columns["n_links"] = join(_groups(stars), links, "id"), "nvl(links, 0) + copies - 1"
+    else:
+        groups = _groups_without_all_links(prefixed, similarity)
+    grouped = attach(members, groups.withColumnRenamed("id", "class_id"), ["class_id"])
+    return project(grouped, "id AS doc_id", "n_shingles", **columns)
 
 
 def drop_near_duplicates(

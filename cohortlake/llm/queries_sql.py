@@ -66,8 +66,6 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reach.doc_id, other_id FROM reach JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, min(reached) AS component_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlake.llm.arrays import cuts, hash_spans, hash_windows, lists, sliced, utf8
+from cohortlake.llm.buckets import bucket_count, in_buckets
 from cohortlake.operators.frames import aggregate
 
-_MIN_BUCKETS = 256
-_SHINGLES_PER_BUCKET = 1_000_000
 _PACKED_TEXT_BYTES = 8 << 20
 
 
@@ -40,26 +38,8 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.sha256(shingles).digest()[:16]
 
 
-def _buckets(hashes: np.ndarray, count: int) -> np.ndarray:
-    """The bucket in which each hash meets its equals.
-
-    Of a hash that is frequent here, two copies go to its bucket. The others still have each other,
-    so they go together to a bucket that varies from call to call, and no bucket becomes hot.
-    """
-    order = np.argsort(hashes)
-    ordered = hashes[order]
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    lengths = np.diff(starts, append=len(hashes))
-    spare = (np.repeat(lengths, lengths) >= 4) & (
-        np.arange(len(hashes)) - np.repeat(starts, lengths) >= 2
-    )
-    buckets = hashes >> np.uint64(32)
-    buckets[order[spare]] += hashes.sum() >> np.uint64(32)
-    return (buckets % np.uint64(count)).astype(np.min_scalar_type(count))
-
-
 def _count_met(bucket: pa.Table) -> pa.Table:
-    marks, owners = (pc.list_flatten(bucket[name]).to_numpy() for name in ("marks", "owners"))
+    marks, owners = (pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "owners"))
     order = np.argsort(marks)
     same = np.diff(marks[order]) == 0
     met = np.append(same, False) | np.insert(same, 0, False)
@@ -109,25 +89,15 @@ class Shingler:
         collide can only raise a count. An id whose count is zero has no row.
         """
         width, highest = self.width, self._highest_screened
-        count = max(_MIN_BUCKETS, ceil(total_screened / _SHINGLES_PER_BUCKET))
+        count = bucket_count(total_screened)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches, _PACKED_TEXT_BYTES):
                 sets = [own[own <= highest] for own in _shingle_sets(batch["text"], width)]
-                hashes = np.concatenate(sets)
                 owners = np.repeat(batch["id"].to_numpy(), [len(own) for own in sets])
-                buckets = _buckets(hashes, count)
-                order = np.argsort(buckets, kind="stable")
-                used, sizes = np.unique(buckets[order].astype(np.int64), return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "bucket": used,
-                        "marks": lists(hashes[order].astype(np.int32), sizes),
-                        "owners": lists(owners[order], sizes),
-                    }
-                )
+                yield in_buckets(np.concatenate(sets), owners, count, np.int32)
 
-        packed = texts.mapInArrow(pack, "bucket LONG, marks ARRAY<INT>, owners ARRAY<LONG>")
+        packed = texts.mapInArrow(pack, "bucket LONG, hashes ARRAY<INT>, owners ARRAY<LONG>")
         counts = packed.groupBy("bucket").applyInArrow(_count_met, "id LONG, met LONG")
         return aggregate(counts, ["id"], met="sum(met)")
 

@@ -27,7 +27,8 @@ def has_clashes_untouched(frame: DataFrame) -> bool:
 
 def words(count: int, seed: int) -> list[str]:
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(2, 12))) for _ in range(count)]
+    sizes = (chance.randint(2, 12) for _ in range(count))
+    return ["".join(chance.choices("abcdefghijklmnop", k=size)) for size in sizes]
 
 
 def prose(count: int, seed: int) -> str:

@@ -7,7 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cohortlake.llm import queries, queries_sql, shingles
+from cohortlake.llm import jaccard, queries, queries_sql
+from cohortlake.llm.buckets import in_buckets
 from cohortlake.llm.jaccard import (
     Similarity,
     choose_prefixes,
@@ -15,6 +16,7 @@ from cohortlake.llm.jaccard import (
     near_duplicate_groups,
     similar_pairs,
 )
+from cohortlake.llm.tiles import Tiling, fill_tiles
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents, prose, words
 
@@ -54,7 +56,10 @@ def families(seed):
 
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(block_documents=4), Similarity(shingle_words=2, threshold=0.45, block_shingles=900)],
+    [
+        Similarity(tiling=Tiling(block_sets=4)),
+        Similarity(shingle_words=2, threshold=0.45, tiling=Tiling(block_shingles=900)),
+    ],
 )
 def test_the_join_finds_exactly_the_pairs_of_a_brute_force_search(spark, similarity):
     texts = families(seed=1)
@@ -63,26 +68,44 @@ def test_the_join_finds_exactly_the_pairs_of_a_brute_force_search(spark, similar
     classes = {row.doc_id: row.class_id for row in members.collect()}
     assert classes == {at: sets.index(own) for at, own in enumerate(sets)}
     between_classes = [
-        (a, b, float(share)) for (a, b), share in expected.items() if (classes[a], classes[b]) == (a, b)
+        (a, b, float(share))
+        for (a, b), share in expected.items()
+        if (classes[a], classes[b]) == (a, b)
     ]
     assert len(between_classes) > 50
     assert sorted(map(tuple, pairs.collect())) == between_classes
 
 
-def test_groups_and_link_counts_match_a_brute_force_search(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_groups_and_link_counts_match_a_brute_force_search(spark, count_links):
     texts = families(seed=2)
     sets, links = links_by_brute_force(texts, Similarity())
     component = list(range(len(texts)))
     for a, b in links:
         low, high = sorted((component[a], component[b]))
         component = [low if own == high else own for own in component]
-    found = near_duplicate_groups(documents(spark, texts), Similarity(block_documents=5))
+    crowded = Similarity(tiling=Tiling(block_sets=2, crowded_above=2))
+    found = near_duplicate_groups(documents(spark, texts), crowded, count_links=count_links)
     assert sorted(map(tuple, found.collect())) == [
-        (at, len(own), component[at], sum(at in pair for pair in links))
+        (at, len(own), component[at], sum(at in pair for pair in links))[: 3 + count_links]
         for at, own in enumerate(sets)
     ]
 
 
+def test_a_large_family_is_joined_up_without_comparing_all_its_blocks(spark, monkeypatch):
+    sent = []
+
+    def counted(*arguments):
+        tiles = fill_tiles(*arguments)
+        sent.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard, "fill_tiles", counted)
+    family = documents(spark, [f"{prose(60, 1)} {number}" for number in range(2_000)])
+    groups = near_duplicate_groups(family, Similarity(tiling=Tiling(block_sets=20)))
+    assert {row.component_id for row in groups.collect()} == {0} and sent == [3 * 2_000, 0]
+
+
 def test_odd_rows_have_defined_groups(spark):
     base, long = words(14, 1), prose(300_000, 2)
     rows = [
@@ -103,7 +126,7 @@ def test_odd_rows_have_defined_groups(spark):
         (12, prose(9, 3)),
         (None, "Two words"),
     ]
-    found = near_duplicate_groups(corpus.with_clashes(documents(spark, rows)))
+    found = near_duplicate_groups(corpus.with_clashes(documents(spark, rows)), count_links=True)
     assert {key: tuple(row)[1:] for key, row in by_id(found).items()} == {
         0: (0, 0, 0),
         1: (0, 1, 0),
@@ -149,10 +172,12 @@ def test_a_prefix_grows_until_it_runs_into_frequent_shingles(spark):
 
 
 def test_a_shingle_of_every_document_does_not_crowd_one_bucket():
-    chance, hot = np.random.default_rng(0), np.full(1_000, 12_345, np.uint64)
-    batches = [np.append(hot, chance.integers(2**64, size=9, dtype=np.uint64)) for _ in range(200)]
-    buckets = np.concatenate([shingles._buckets(batch, 256) for batch in batches])
-    assert np.bincount(buckets).max() < 0.05 * len(buckets)
+    hot, loads = np.full(1_000, 12_345, np.uint64), np.zeros(256)
+    for owners in np.arange(200_000).reshape(200, -1):
+        for row in in_buckets(hot, owners, 256, np.int32).to_pylist():
+            assert len(row["hashes"]) >= 2
+            loads[row["bucket"]] += len(row["hashes"])
+    assert loads.sum() == 200_000 and loads.max() < 10_000
 
 
 @pytest.mark.parametrize("settings", [{"threshold": 0}, {"threshold": 1.1}, {"shingle_words": 0}])
