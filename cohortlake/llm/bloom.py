@@ -3,17 +3,19 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlake.llm.arrays import mix
+from cohortlake.llm.buckets import bucket_count, in_buckets
 
 # With three probes, this lets about one unique hash in sixty pass as a repeat.
 _BITS_PER_HASH = 10
-_MAX_PROBES = 3
+_PROBES = 3
 _SEGMENT_BYTES = 1 << 16
 
 
@@ -27,19 +29,17 @@ def _is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BloomShape:
-    """The bytes in each of the two filters, and the bits that a hash sets."""
+    """The bytes in each of the two filters."""
 
     size: int
-    probes: int
 
     @classmethod
-    def fitting(cls, hashes: int, max_bytes: int) -> "BloomShape":
-        """The shape for so many hashes. Held to ``max_bytes``, it has more false suspects."""
-        size = max(1, min(ceil(hashes * _BITS_PER_HASH / 8), max_bytes))
-        return cls(size, min(max(round(8 * size / max(hashes, 1) * log(2)), 1), _MAX_PROBES))
+    def fitting(cls, hashes: int) -> "BloomShape":
+        """The shape for so many hashes."""
+        return cls(max(1, ceil(hashes * _BITS_PER_HASH / 8)))
 
     def _places(self, hashes: np.ndarray) -> np.ndarray:
-        steps = np.arange(self.probes, dtype=np.uint64)[:, None] * mix(hashes)
+        steps = np.arange(_PROBES, dtype=np.uint64)[:, None] * mix(hashes)
         return ((hashes + steps) % np.uint64(8 * self.size)).view(np.int64)
 
     def add(self, once: np.ndarray, twice: np.ndarray, hashes: np.ndarray) -> None:
@@ -81,9 +81,36 @@ def twice_seen(table: DataFrame, shape: BloomShape) -> np.ndarray:
             yield pa.record_batch({"start": [start], "bits": [twice.tobytes()]})
 
     schema, cores = "start LONG, bits BINARY", table.sparkSession.sparkContext.defaultParallelism
-    partial = table.coalesce(cores).mapInArrow(fill, schema)
+    partial = table.select("hashes").coalesce(cores).mapInArrow(fill, schema)
     twice = np.zeros(shape.size, np.uint8)
     for segment in partial.repartition("start").mapInArrow(merge, schema).toArrow().to_pylist():
         start = segment["start"]
         twice[start : start + _SEGMENT_BYTES] = np.frombuffer(segment["bits"], np.uint8)
     return twice
+
+
+def suspects_by_bucket(table: DataFrame, total: int) -> DataFrame:
+    """The ``owner`` and ``hash`` of each suspected repeat among ``total`` hashes, however many.
+
+    ``table`` has the array columns ``hashes`` and ``owners``. Here the hashes travel to the
+    filters: every bucket of them gets a pair of its own, which never leaves its task.
+    """
+    count = bucket_count(total)
+
+    def unpacked(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        hashes, owners = (pc.list_flatten(rows[name]).to_numpy() for name in ("hashes", "owners"))
+        return hashes.view(np.uint64), owners
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (in_buckets(*unpacked(batch), count, np.int64) for batch in batches)
+
+    def probe(bucket: pa.Table) -> pa.Table:
+        hashes, owners = unpacked(bucket)
+        shape = BloomShape.fitting(len(hashes))
+        once, twice = np.zeros((2, shape.size), np.uint8)
+        shape.add(once, twice, hashes)
+        found = pa.table({"owner": owners, "hash": hashes.view(np.int64)})
+        return found.filter(shape.holds(twice, hashes))
+
+    packed = table.mapInArrow(pack, "bucket LONG, hashes ARRAY<LONG>, owners ARRAY<LONG>")
+    return packed.groupBy("bucket").applyInArrow(probe, "owner LONG, hash LONG")

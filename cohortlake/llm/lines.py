@@ -5,7 +5,7 @@ those suspects are shuffled. They are then grouped by their full text, so a fals
 little traffic and never a line.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.arrays import WHITE_SPACE, bounds_of, hash_spans, lists, sliced, utf8
-from cohortlake.llm.bloom import BloomShape, twice_seen
+from cohortlake.llm.bloom import BloomShape, suspects_by_bucket, twice_seen
 from cohortlake.llm.columns import id_of, text_of, texts, whole_row
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
 from cohortlake.operators.joins import attach
@@ -38,33 +38,48 @@ def _long_lines(texts: pa.Array, min_chars: int) -> _Lines:
     return _Lines(keys, hash_spans(data, bounds[:-1], bounds[1:]), rows, numbers)
 
 
+def _keyed_lines(
+    rows: DataFrame, min_chars: int, is_suspect: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+) -> DataFrame:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            lines = _long_lines(batch["text"], min_chars)
+            owners = batch.select(["id", "version"]).take(lines.rows)
+            keyed = owners.append_column("key", lines.keys)
+            numbered = keyed.append_column("line", pa.array(lines.numbers, pa.int32()))
+            yield numbered.filter(is_suspect(batch, lines.hashes))
+
+    return rows.mapInArrow(pick, "id LONG, version LONG, key STRING, line INT")
+
+
 def suspected_repeats(rows: DataFrame, min_chars: int, max_filter_bytes: int) -> DataFrame:
     """The lines of a table of ``id`` and ``text`` whose ``key`` may occur more than once.
 
-    Each has its ``id``, its ``line`` number from 0, and as ``version`` a hash of the whole text.
+    Each has its ``id``, its ``line`` number from 0, and as ``version`` a hash of id and text.
     """
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            hashes = _long_lines(batch["text"], min_chars).hashes.view(np.int64)
-            yield pa.record_batch({"hashes": lists(hashes, [len(hashes)])})
+            lines = _long_lines(batch["text"], min_chars)
+            arrays = lines.hashes.view(np.int64), batch["version"].take(lines.rows)
+            yield pa.record_batch([lists(own, [len(own)]) for own in arrays], ["hashes", "owners"])
 
+    rows = project(rows, "*", version="xxhash64(id, text)")
     hashes, found = measured_checkpoint(
-        rows.select("text").mapInArrow(hash_lines, "hashes ARRAY<LONG>"), lines="sum(size(hashes))"
+        rows.mapInArrow(hash_lines, "hashes ARRAY<LONG>, owners ARRAY<LONG>"),
+        lines="coalesce(sum(size(hashes)), 0)",
     )
-    shape = BloomShape.fitting(found["lines"] or 0, max_filter_bytes)
-    twice = rows.sparkSession.sparkContext.broadcast(twice_seen(hashes, shape))
+    shape = BloomShape.fitting(found["lines"])
+    if shape.size <= max_filter_bytes:
+        twice = rows.sparkSession.sparkContext.broadcast(twice_seen(hashes, shape))
+        return _keyed_lines(rows, min_chars, lambda _, own: shape.holds(twice.value, own))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            lines = _long_lines(batch["text"], min_chars)
-            owners = batch.select(["id", "version"]).take(lines.rows)
-            keyed = owners.append_column("key", lines.keys)
-            numbered = keyed.append_column("line", pa.array(lines.numbers, pa.int32()))
-            yield numbered.filter(shape.holds(twice.value, lines.hashes))
+    def is_listed(batch: pa.RecordBatch, own: np.ndarray) -> np.ndarray:
+        return np.isin(own.view(np.int64), batch["suspects"].flatten().to_numpy())
 
-    versions = project(rows, "*", version="xxhash64(text)")
-    return versions.mapInArrow(probe, "id LONG, version LONG, key STRING, line INT")
+    suspects = suspects_by_bucket(hashes, found["lines"]).withColumnRenamed("owner", "version")
+    listed = aggregate(suspects, ["version"], suspects="collect_set(hash)")
+    return _keyed_lines(attach(rows, listed, ["version"], "inner"), min_chars, is_listed)
 
 
 def drop_repeated_lines(
@@ -84,8 +99,8 @@ def drop_repeated_lines(
     documents hold stays only in the one with the smallest id, or the largest if ``keep`` is
     "last". There it stays as often as it occurs.
 
-    The filters grow with the corpus up to ``max_filter_bytes``, which bounds the broadcast. From
-    there on more lines are suspected and shuffled, and the result is the same.
+    The filters take ten bits per line. Up to ``max_filter_bytes``, the twice-seen one is broadcast.
+    Beyond that they are split by hash and stay on the executors, and the hashes go to them.
 
     A null or empty text is one empty line and stays as it is. Lines and texts may have any length.
     Rows that share an id count as one document. So do all rows without an id, and that document
@@ -104,7 +119,7 @@ def drop_repeated_lines(
     lost = attach(suspects, repeats, ["key"], "inner").where("NOT id <=> keeper")
     losses = aggregate(lost, ["id", "version"], lost="sort_array(collect_set(line))")
 
-    version = F.xxhash64(text_of(text_col)).alias("version")
+    version = F.xxhash64(id_of(id_col), text_of(text_col)).alias("version")
     marked = attach(docs.select(whole_row(), id_of(id_col), version), losses, ["id", "version"])
     original = F.col("row")[text_col].cast("string")
     split = marked.withColumn("lines", F.split(F.coalesce(original, F.lit("")), "\n"))

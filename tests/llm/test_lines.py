@@ -14,7 +14,7 @@ NOTICE = "All rights are reserved here"
 
 
 @pytest.mark.parametrize(("keep", "max_filter_bytes"), [("first", 1 << 20), ("last", 2)])
-def test_lines_go_as_by_brute_force_however_full_the_filters_are(spark, keep, max_filter_bytes):
+def test_lines_go_as_by_brute_force_with_whole_or_split_filters(spark, keep, max_filter_bytes):
     chance, pool = random.Random(1), [prose(1 + seed % 6, seed) for seed in range(150)] + [""]
     forms = [str, str.upper, " {}\r".format]
     split = [
@@ -37,7 +37,8 @@ def test_lines_go_as_by_brute_force_however_full_the_filters_are(spark, keep, ma
     assert owner and sorted(map(tuple, found.collect())) == expected
 
 
-def test_odd_rows_have_defined_results(spark):
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 0])
+def test_odd_rows_have_defined_results(spark, max_filter_bytes):
     long, twice = "y" * 3_000_000, "held by two documents only"
     rows = [
         (0, None),
@@ -50,7 +51,8 @@ def test_odd_rows_have_defined_results(spark):
         (None, NOTICE),
         *((at, "é" * 19) for at in (5, 6, 7)),
     ]
-    found = drop_repeated_lines(corpus.with_clashes(documents(spark, rows)))
+    docs = corpus.with_clashes(documents(spark, rows))
+    found = drop_repeated_lines(docs, max_filter_bytes=max_filter_bytes)
     assert corpus.has_clashes_untouched(found)
     own = found.select("doc_id", "text", "n_lines", "n_dropped").orderBy("doc_id", "text")
     assert list(map(tuple, own.collect())) == [
@@ -71,16 +73,18 @@ def test_an_empty_table_stays_empty(spark):
     assert found.collect() == [] and found.columns == ["doc_id", "text", "n_lines", "n_dropped"]
 
 
-def test_few_unique_lines_are_suspected_and_every_repeat_is(spark):
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 0])
+def test_few_unique_lines_are_suspected_and_every_repeat_is(spark, max_filter_bytes):
     texts = ["\n".join([NOTICE, *(prose(6, 50 * at + n) for n in range(50))]) for at in range(100)]
-    suspects = suspected_repeats(documents(spark, texts).toDF("id", "text"), 20, 1 << 20).collect()
+    rows = documents(spark, texts).toDF("id", "text")
+    suspects = suspected_repeats(rows, 20, max_filter_bytes).collect()
     assert sum(row.key == NOTICE.lower() for row in suspects) == 100
     assert len(suspects) < 100 + 0.04 * 5_000
 
 
 def test_a_hash_that_two_tasks_saw_once_each_is_seen_twice(spark):
     table = spark.createDataFrame([([1, 2, 3],), ([3, 4],), ([5, 5],)], "hashes ARRAY<LONG>")
-    shape = BloomShape(200_000, 3)
+    shape = BloomShape(200_000)
     suspected = shape.holds(twice_seen(table, shape), np.arange(1, 7, dtype=np.uint64))
     assert suspected.tolist() == [False, False, True, False, True, False]
 
