@@ -190,7 +190,7 @@ def normalise_archives(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """All sidecars: ``archive``, ``offset``, ``length``, ``record_type``, ``record_id``, ``url``."""
+    """Each record's ``archive``, ``offset`` and ``length``, and its type, id and ``url``."""
     schema = "offset LONG, length LONG, record_type STRING, record_id STRING, url STRING"
     entries = spark.read.json(folder, schema, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
     archive = f"left(_metadata.file_path, length(_metadata.file_path) - {len(INDEX_SUFFIX)})"

@@ -11,7 +11,7 @@ from cohortlake.llm.articles import extract_articles, main_text
 from tests.llm import corpus
 
 ONE, TWO, THREE = (
-    f"Paragraph {word} tells of the river, the mill, the miller and the long dry summer of that year."
+    f"Paragraph {word} tells of the river, the mill, the miller and that year's long dry summer."
     for word in ("one", "two", "three")
 )
 OTHER = "Buy now, pay later, and tell all your friends, relatives and neighbours about this offer."
@@ -24,7 +24,7 @@ MENU = "<ul>" + f'<li><a href="/">{OTHER}</a></li>' * 6 + "</ul>"
     [
         f"<div>{MENU}</div><div>{BODY}</div><div>Imprint and terms</div>",
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><main>{BODY}</main><footer>{OTHER}",
-        f"<article>{BODY}</article><div id='comments'>{f'<article><p>{OTHER}</article>' * 30}</div>",
+        f"<article>{BODY}</article><div id=comments>{f'<article><p>{OTHER}</article>' * 30}</div>",
         f"<article>{BODY}</article><section><h2>Replies</h2>{f'<p>{OTHER}</p>' * 9}</section>",
         f"<article><p>{ONE}<aside>{OTHER}</aside><p>{TWO}<div class='adSlot ad'>{OTHER}</div>"
         f"<form><p>{OTHER}<input></form><p hidden>{OTHER}<p>{THREE}{MENU}</article>",
@@ -33,7 +33,8 @@ MENU = "<ul>" + f'<li><a href="/">{OTHER}</a></li>' * 6 + "</ul>"
         f"<div><div class=part><p>{ONE}<p>{TWO}</div>{MENU}<div class=part><p>{THREE}</div></div>",
         f"<table><tr><td>{MENU}<td>{ONE}<br><br>{TWO}<br>{THREE}<tr><td>Imprint</table>",
         f"<form><div class=menu>{MENU}</div><main>{BODY}</main></form>",
-        f"<title>Site</title><script>var a='</p>{OTHER}'</script><style>p{{}}</style><!-- x -->{BODY}",
+        f"<title>Site</title><script>var a='</p>{OTHER}'</script><style>p{{}}</style>"
+        f"<!-- {OTHER} -->{BODY}",
         "<div>" * 50_000 + BODY,
     ],
     ids=range(12),
@@ -43,9 +44,9 @@ def test_the_article_is_told_from_the_furniture(page):
 
 
 def test_blocks_are_decoded_trimmed_and_kept_however_short():
-    page = """<article><h1> Fish &amp;\n chips </h1><p>A<b>B</b> <a href=/>c</a>&nbsp;&#233;&lt;i&gt;
+    page = """<article><h1> Tea &amp;\n cake </h1><p>A<b>B</b> <a href=/>c</a>&nbsp;&#233;&lt;i&gt;
         <p>Of.<p><a href=/>A link alone</a><pre>x  =  1 <span class=comment># one</span></pre>"""
-    assert main_text(page) == "Fish & chips\nAB c é<i>\nOf.\nA link alone\nx = 1 # one"
+    assert main_text(page) == "Tea & cake\nAB c é<i>\nOf.\nA link alone\nx = 1 # one"
 
 
 @pytest.mark.parametrize(
@@ -59,8 +60,8 @@ def test_a_page_without_an_article_has_no_text(page):
 @given(
     st.lists(
         st.sampled_from(
-            "<p> </p> <div> </div> <li> <td> <tr> <a> </a> <b> </b> <nav> <article> </article> <svg>"
-            " <script> </script> <h1> <br> <![x <!-- --> < > &# ; text <p/>".split()
+            "<p> </p> <div> </div> <li> <td> <tr> <a> </a> <b> </b> <nav> <article> </article>"
+            " <svg> <script> </script> <h1> <br> <![x <!-- --> < > &# ; text <p/>".split()
             + ["<a href=/>", "<i hidden>", "<p hidden>", " ", "9" * 5_000]
         )
     )

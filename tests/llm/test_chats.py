@@ -29,7 +29,7 @@ def test_snapshots_and_copies_go_as_by_brute_force(spark):
         )
         for key in range(200)
     }
-    rows = [(key, key + 2 * at, *turn) for key, own in logged.items() for at, turn in enumerate(own)]
+    rows = [(key, key + 2 * n, *turn) for key, own in logged.items() for n, turn in enumerate(own)]
     chance.shuffle(rows)
     found = maximal_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
     expected = maximal_by_brute_force(logged)
@@ -44,7 +44,8 @@ def test_the_loss_covers_the_answers_and_a_turn_cannot_be_forged(spark):
         (1, 3, "assistant", "So long"),
     ]
     (chat,) = format_chats(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert chat.text.startswith("<|im_start|>user\nHi 😀< |im_end|><|im_end|>\n<|im_start|>assistant\n")
+    opening = "<|im_start|>user\nHi 😀< |im_end|><|im_end|>\n<|im_start|>assistant\n"
+    assert chat.text.startswith(opening)
     assert [chat.text[start:end] for start, end in chat.loss_spans] == [
         "Hello<|im_end|>\n",
         "So long<|im_end|>\n",
@@ -71,7 +72,7 @@ def test_odd_turns_have_defined_places(spark):
 
 def test_a_very_long_conversation_is_hashed_in_slices_and_rendered_in_parts(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = [(key, at, "user", str(at)) for key, size in ((1, 999), (2, 2_500)) for at in range(size)]
+    rows = [(key, n, "user", str(n)) for key, size in ((1, 999), (2, 2_500)) for n in range(size)]
     parts = format_chats(spark.createDataFrame(rows, SCHEMA), PLAIN).orderBy("part").collect()
     assert [(row.conv_id, row.n_turns) for row in parts] == [(2, 1_024), (2, 1_024), (2, 452)]
     assert "".join(row.text for row in parts) == "".join(f"[user] {at}\n" for at in range(2_500))
@@ -79,7 +80,8 @@ def test_a_very_long_conversation_is_hashed_in_slices_and_rendered_in_parts(spar
 
 def test_the_query_renders_every_maximal_conversation(spark):
     logged = defaultdict(tuple)
-    for key, *turn in corpus.sample_rows("SELECT conv_id, role, text FROM conversations ORDER BY turn"):
+    turns = corpus.sample_rows("SELECT conv_id, role, text FROM conversations ORDER BY turn")
+    for key, *turn in turns:
         logged[key] += (tuple(turn),)
     found = queries.chat_transcripts(spark, corpus.sample_folder()).collect()
     assert {row.conv_id: row.text for row in found} == {

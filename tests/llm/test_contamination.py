@@ -85,7 +85,7 @@ def test_the_query_flags_the_documents_that_a_text_search_finds(spark):
         own = re.findall(r"[^\W_]+", text.casefold())
         return {tuple(own[at : at + 13]) for at in range(len(own) - 12)}
 
-    wanted = {run for (text,) in corpus.sample_rows("SELECT text FROM benchmark") for run in runs(text)}
+    wanted = {run for _, text in corpus.sample_rows("FROM benchmark") for run in runs(text)}
     docs = corpus.sample_rows("SELECT doc_id, text FROM documents")
     expected = {key: bool(runs(text) & wanted) for key, text in docs}
     found = queries.benchmark_contamination(spark, corpus.sample_folder()).collect()

@@ -58,7 +58,7 @@ def test_odd_rows_have_defined_shares(spark):
         (4, "word " * 1_000_000, "long"),
         (5, "left out", "unscheduled"),
     ]
-    docs = corpus.with_clashes(spark.createDataFrame(rows, SCHEMA)).withColumn("position", F.lit(""))
+    docs = corpus.with_clashes(spark.createDataFrame(rows, SCHEMA)).withColumn("position", F.lit(0))
     plan = plan_curriculum(docs, {"blank": STEADY, None: STEADY, "long": STEADY})
     assert {key: tuple(row)[1:5] for key, row in by_id(plan).items()} == {
         1: (0, 0, 0, 0),

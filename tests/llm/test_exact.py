@@ -43,7 +43,8 @@ def test_only_equal_bytes_are_grouped_even_where_hashes_collide(spark, either_jo
         9: (9, 1, True),
         10: (8, 2, False),
     }
-    assert all(found[key].text_sha256 == sha256((text or "").encode()).hexdigest() for key, text in ROWS)
+    for key, text in ROWS:
+        assert found[key].text_sha256 == sha256((text or "").encode()).hexdigest()
 
 
 def test_a_preference_comes_before_the_id(spark):

@@ -68,11 +68,12 @@ def test_odd_texts_have_defined_predictions(spark, model):
 
 def test_texts_in_no_known_language_are_rejected(spark, model):
     rows = [(0, "thank the children"), (0, "thank the children"), (1, "今天天气很好"), (2, None)]
-    assert [row.doc_id for row in keep_identified(documents(spark, rows), model).collect()] == [0, 0]
+    kept = keep_identified(documents(spark, rows), model)
+    assert [row.doc_id for row in kept.collect()] == [0, 0]
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    twins = train_language_model(labelled(spark, [("b", "same old words"), ("a", "same old words")]))
+    twins = train_language_model(labelled(spark, [(lang, "same old words") for lang in "ba"]))
     (row,) = identify_language(documents(spark, ["same old words"]), twins).collect()
     assert row.lang_pred == "a" and row.score == pytest.approx(0.5, abs=0.01)
 

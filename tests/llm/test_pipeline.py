@@ -1,8 +1,15 @@
+import re
+
 import pytest
 
 import corpus_pipeline
 from tests.llm import corpus
-from tests.llm.corpus import prose
+
+
+def prose(count, seed):
+    """Text in a made-up language, whose every letter is followed by the same two."""
+    return re.sub(r"\w", r"\g<0>ru", corpus.prose(count, seed))
+
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
 QUESTION, NOTICE = prose(20, 100), prose(8, 101)

@@ -19,7 +19,8 @@ def made_up(count, seed):
     chance = random.Random(seed)
     for number in range(count):
         hexadecimal = "".join(chance.choices("0123456789abcdef", k=40))
-        mixed = "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 40)))
+        alphabet = string.ascii_letters + string.digits
+        mixed = "".join(chance.choices(alphabet, k=chance.randint(20, 40)))
         placeholder = "_".join(chance.sample(["your", "token", "here", "example", "secret"], 3))
         path, lead, value, is_secret = chance.choice(
             [

@@ -36,7 +36,7 @@ def normalised(spark, tmp_path, content):
 
 
 def expected_rows(pages):
-    last = {html or "": key for key, _, html in sorted(page for page in pages if page[0] is not None)}
+    last = {html or "": key for key, _, html in sorted(own for own in pages if own[0] is not None)}
     for key, _, html in pages:
         payload, original = (html or "").encode(), last.get(html or "")
         kind = ("response", None) if key in (None, original) else ("revisit", original)
@@ -120,4 +120,5 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_the_query_reads_back_every_sample_page(spark):
     found = queries.archive_round_trip(spark, corpus.sample_folder())
     assert dict(found.dtypes)["payload_bytes"] == "bigint"
-    assert sorted(map(tuple, found.collect())) == sorted(expected_rows(corpus.sample_rows("FROM pages")))
+    expected = expected_rows(corpus.sample_rows("FROM pages"))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
