@@ -81,20 +81,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The training mix of a folder's documents.
 
-    Each stage is written as Parquet under ``spark.checkpoint.dir`` and read back by the next, so a
-    lost executor never repeats an earlier stage.
+    Each stage is written as Parquet under its name and read back by the next, so a lost executor
+    never repeats an earlier stage. The folders are made in ``output``, or else under
+    ``spark.checkpoint.dir``. The files of the last hold the mix in the order of their names.
     """
-    scratch = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    output = output or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{scratch}/{name}")
-        docs = spark.read.parquet(f"{scratch}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
 if __name__ == "__main__":
-    tables, output = sys.argv[1:]
-    run(build_session(), tables).orderBy("position", "doc_id").write.parquet(output)
+    tables, stages = sys.argv[1:]
+    run(build_session(), tables, stages)
