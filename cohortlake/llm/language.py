@@ -60,6 +60,17 @@ def _reference(texts: pa.Array, size: int) -> bytes:
     return reference
 
 
+def _highest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """Per language, a ``draw`` that ``count`` distinct ones do not exceed, and hardly any more.
+
+    The lowest draws of many slots stand in for a sort, so a large language shrinks in every task.
+    """
+    slotted = project(rows, "lang", "draw", slot=f"pmod(draw, {4 * count})")
+    lowest = aggregate(slotted, ["lang", "slot"], draw="min(draw)")
+    highest = f"coalesce(get(sort_array(collect_list(draw)), {count - 1}), {2**63 - 1})"
+    return aggregate(lowest, ["lang"], highest=highest)
+
+
 def train_language_model(
     labelled: DataFrame,
     *,
@@ -81,25 +92,21 @@ def train_language_model(
     )
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     rows = project(rows, "*", draw="xxhash64(text)")
-    ranked = project(
-        rows.select("lang", "draw").distinct(),
-        "*",
-        place="row_number() OVER (PARTITION BY lang ORDER BY draw)",
-    ).where(F.col("place") <= sample_documents)
-    limits = aggregate(ranked, ["lang"], highest="max(draw)").take(max_languages + 1)
+    limits = _highest_draws(rows, sample_documents).take(max_languages + 1)
     if len(limits) > max_languages:
         raise ValueError(f"{lang_col} holds more than {max_languages} languages")
     if not limits:
         return LanguageModel((), (), ())
 
     def learn(sample: pa.Table) -> pa.Table:
-        reference = _reference(sample["text"].combine_chunks(), reference_bytes)
+        texts = sample.sort_by("draw")["text"][:sample_documents]
+        reference = _reference(texts.combine_chunks(), reference_bytes)
         edges = np.array(build_automaton(reference)).tobytes()
         return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
     highest = F.create_map(*map(F.lit, chain.from_iterable(limits)))[F.col("lang")]
     sample = project(
-        rows.where(F.col("draw") <= highest), "lang", text=f"left(text, {reference_bytes})"
+        rows.where(F.col("draw") <= highest), "lang", "draw", text=f"left(text, {reference_bytes})"
     )
     schema = "lang STRING, size LONG, edges BINARY"
     learned = sample.distinct().groupBy("lang").applyInArrow(learn, schema).toArrow()
@@ -162,7 +169,10 @@ def identify_language(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5, text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.2, text_col: str = "text"
 ) -> DataFrame:
-    """The rows whose language scores more than ``min_score``, which "und" never does."""
+    """The rows whose language scores more than ``min_score``, which "und" never does.
+
+    The default keeps a text that is split evenly between a few of the languages.
+    """
     return docs.where(_prediction(docs, model, text_col)["score"] > min_score)
