@@ -100,7 +100,9 @@ def train_secret_model(
         *(F.make_valid_utf8(text_of(name)).alias(name) for name in ("path", "text")),
         *(F.col(name).cast("long") for name in ("start", "end")),
     ).where("id IS NOT NULL AND 0 <= start AND start < end AND end <= length(text)")
-    drawn = usable.distinct().orderBy(F.xxhash64(F.lit(seed), *usable.columns)).limit(max_findings)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *usable.columns), F.lit(2**52)) / 2**52
+    about_twice = usable.where(draw * findings.count() < 2 * max_findings)
+    drawn = about_twice.distinct().orderBy(draw).limit(max_findings)
     sample, verdicts = measured_checkpoint(drawn, both="min(id) < max(id)")
     if not verdicts["both"]:
         return SecretModel(None, frozenset(CODE_WORDS))
