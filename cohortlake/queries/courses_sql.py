@@ -277,9 +277,10 @@ MISSING_CLASS_SESSIONS = statement(
     announced=f"""
     SELECT {canonical_id("class_id")} AS class_id, max(total_classes) AS expected_sessions
     FROM ({BRONZE_CLASS_LOOKUP}) GROUP BY 1""",
-    counted=f"""
+    loaded=BRONZE_CLASS_SESSIONS,
+    counted="""
     SELECT class_id, expected_sessions, count(session_id) AS stored_sessions,
         max(class_date) AS last_session_date
-    FROM announced LEFT JOIN ({BRONZE_CLASS_SESSIONS}) USING (class_id)
+    FROM announced LEFT JOIN loaded USING (class_id)
     WHERE class_id IS NOT NULL GROUP BY class_id, expected_sessions""",
 )
