@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.columns import text_of, with_fields
+from cohortlake.llm.columns import unicode_of, with_fields
 from cohortlake.llm.page_tree import PARAGRAPHS, Block, Element, parse_page
 
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -150,7 +150,8 @@ def extract_articles(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
 
     A page that is null, empty or all furniture has the empty text. Pages of any length and depth
     are read whole, and broken markup is mended. Of containers with equal scores the first wins.
-    Each row is treated alone, so repeated rows stay.
+    Each row is treated alone, so repeated rows stay and an empty table stays empty. Other columns
+    are untouched, whatever their names, except that the two added ones replace their namesakes.
     """
 
     @F.arrow_udf("text STRING, n_chars LONG")
@@ -159,4 +160,4 @@ def extract_articles(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
         fields = pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())
         return pa.StructArray.from_arrays(fields, ["text", "n_chars"])
 
-    return with_fields(pages, extract(F.make_valid_utf8(text_of(html_col))))
+    return with_fields(pages, extract(unicode_of(html_col)))

@@ -85,7 +85,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     equal conversations the smallest id stays.
 
     A null text is empty, a null role is "unknown", and null ids form one conversation. A repeated
-    row counts once. Turns without a number come last, and a hash of the turn breaks ties.
+    row counts once. Turns without a number come last, and a hash of the turn breaks ties. An empty
+    table has no conversations, and other columns are not read.
     """
     return _maximal(_prefixes(_cleaned(turns))).select("conv_id", "n_turns", "n_copies")
 

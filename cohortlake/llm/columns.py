@@ -21,6 +21,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def unicode_of(name: str) -> Column:
+    """:func:`text_of` for code that decodes: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_of(name))
+
+
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The columns ``id`` and ``text`` alone."""
     return docs.select(id_of(id_col), text_of(text_col).alias("text"))

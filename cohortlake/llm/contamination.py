@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from cohortlake.llm.arrays import lists, sliced
-from cohortlake.llm.columns import id_of, texts, without_ids
+from cohortlake.llm.columns import id_of, unicode_of, without_ids
 from cohortlake.llm.templates import WORD, Templater, Tokenizer, Tokens, template_windows
 from cohortlake.operators.frames import aggregate, measured_checkpoint, project, union_all
 from cohortlake.operators.joins import NARROW_ROW_BYTES, broadcast_if_small, join
@@ -55,6 +55,11 @@ class LeakRules:
             raise ValueError("window, min_item_tokens and block_bytes must be positive")
 
 
+def _versions(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    rows = table.select(id_of(id_col), unicode_of(text_col).alias("text"))
+    return project(rows, "*", version="xxhash64(id, text)")
+
+
 def _window_rows(
     batch: pa.RecordBatch, tokens: Tokens, width: int, firsts: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:
@@ -174,12 +179,12 @@ def find_leaks(
     whether the copy is ``reparameterised``, and the span from ``start`` to ``end`` in code points.
 
     Null and empty texts match nothing, and long ones are searched whole. Repeated rows on either
-    side count once. A null id is reported like any other.
+    side count once. A null id is reported like any other, and so is each of several equal items.
+    If either table is empty, nothing leaks. Other columns are not read.
     """
-    rows = project(texts(docs, id_col, text_col), "*", version="xxhash64(text)")
+    rows = _versions(docs, id_col, text_col)
     items, found = measured_checkpoint(
-        project(texts(benchmark, "item_id", "text").distinct(), "*", version="xxhash64(text)"),
-        size="sum(octet_length(text))",
+        _versions(benchmark, "item_id", "text").distinct(), size="sum(octet_length(text))"
     )
     count = ceil((found["size"] or 1) / rules.block_bytes)
     blocks = (items.where(f"pmod(version, {count}) = {block}") for block in range(count))

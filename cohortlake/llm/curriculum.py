@@ -122,7 +122,8 @@ def plan_curriculum(
     ``version``. The result depends on the rows and the seed, not on their order or partitions.
 
     Null is a source and an id like any other. A null or blank text has size 0 and is never taken.
-    Rows that are equal in id, source and text give one row, with the sum of their sizes.
+    Rows that are equal in id, source and text give one row, with the sum of their sizes. Texts of
+    any length count whole, an empty table has an empty plan, and other columns are not read.
     """
     if max_epochs < 1 or (budget is not None and budget < 0):
         raise ValueError("max_epochs must be positive and the budget must not be negative")
@@ -176,7 +177,8 @@ def training_order(
 ) -> DataFrame:
     """The rows that a plan takes, once per ``epoch``, range-sorted by their ``position``.
 
-    Written out, the files hold the curriculum in the order of their names. Ties go by id.
+    Written out, the files hold the curriculum in the order of their names. Ties go by id. Other
+    columns are untouched, whatever their names, except that the two added ones replace namesakes.
     """
     taken = project(plan.where("taken > 0"), "doc_id AS id", "source", "version", "positions")
     rows = docs.select(whole_row(), *_identity(id_col, text_col, source_col))

@@ -61,7 +61,8 @@ def exact_duplicate_groups(
     to which that function gives the highest number.
 
     A null text is empty, and texts of any length are compared whole. Rows with the same id and
-    equal texts are one document. A null id loses a tie to any other.
+    equal texts are one document. A null id loses a tie to any other. An empty table has no groups,
+    and other columns are not read.
     """
 
     def contents(rows: DataFrame) -> DataFrame:

@@ -199,7 +199,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and links with nothing. Texts of any length count whole.
     Rows that share an id are one document, which has the largest of their sets. Rows without an id
-    cannot be referred to and have no result.
+    cannot be referred to and have no result. A pair exactly on the threshold links. An empty table
+    has no groups, and other columns are not read.
     """
     members, prefixed = _prepare(texts(docs, id_col, text_col), similarity)
     columns = {"component_id": "coalesce(group_id, class_id)"}

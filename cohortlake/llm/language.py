@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.arrays import cuts, utf8
 from cohortlake.llm.automaton import Automaton, PhraseCutter, build_automaton
-from cohortlake.llm.columns import column, text_of, with_fields
+from cohortlake.llm.columns import column, unicode_of, with_fields
 from cohortlake.operators.frames import aggregate, project
 
 UNDETERMINED = "und"
@@ -88,7 +88,7 @@ def train_language_model(
     ``max_languages`` labels are an error. Rows without a label or without a letter teach nothing.
     """
     rows = labelled.select(
-        column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")
+        column(lang_col).cast("string").alias("lang"), unicode_of(text_col).alias("text")
     )
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     rows = project(rows, "*", draw="xxhash64(text)")
@@ -151,7 +151,7 @@ def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
         }
         return pa.record_batch(fields).to_struct_array()
 
-    return predict(text_of(text_col))
+    return predict(unicode_of(text_col))
 
 
 def identify_language(
@@ -163,7 +163,8 @@ def identify_language(
     language that sorts first. The score is the winner's share of the odds, where one phrase more
     divides the odds by e. Spelling the text letter by letter competes too, so a text in none of
     the languages scores near 0. A text that is null or has no letter is "und" with score 0, and
-    so is every text if the model has no language.
+    so is every text if the model has no language. An empty table stays empty. Other columns are
+    untouched, whatever their names, except that the three added ones replace their namesakes.
     """
     return with_fields(docs, _prediction(docs, model, text_col))
 

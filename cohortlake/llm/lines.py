@@ -104,7 +104,8 @@ def drop_repeated_lines(
 
     A null or empty text is one empty line and stays as it is. Lines and texts may have any length.
     Rows that share an id count as one document. So do all rows without an id, and that document
-    keeps a key only if no other holds it.
+    keeps a key only if no other holds it. An empty table stays empty. Other columns are untouched,
+    whatever their names, except that the two added ones replace their namesakes.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")

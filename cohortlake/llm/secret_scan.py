@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlake.llm.arrays import sliced
-from cohortlake.llm.columns import id_of, text_of
+from cohortlake.llm.columns import id_of, unicode_of
 from cohortlake.llm.secret_features import (
     CODE_WORDS,
     LONGEST_WORD,
@@ -97,7 +97,7 @@ def train_secret_model(
     """
     usable = findings.select(
         F.col("is_secret").cast("boolean").cast("long").alias("id"),
-        *(F.make_valid_utf8(text_of(name)).alias(name) for name in ("path", "text")),
+        *(unicode_of(name).alias(name) for name in ("path", "text")),
         *(F.col(name).cast("long") for name in ("start", "end")),
     ).where("id IS NOT NULL AND 0 <= start AND start < end AND end <= length(text)")
     draw = F.pmod(F.xxhash64(F.lit(seed), *usable.columns), F.lit(2**52)) / 2**52
@@ -149,12 +149,13 @@ def scan_for_secrets(
 
     The span is in code points, and the hint is its first few characters, never the whole value.
     Texts of any length are scanned whole. A null or empty text has no candidates, a null path has
-    no words, and a null id is reported as such. Repeated rows give repeated findings.
+    no words, and a null id is reported as such. Repeated rows give repeated findings, an empty
+    table gives none, and other columns are not read. A candidate at the threshold is a secret.
     """
     rows = docs.select(
         id_of(id_col),
-        F.make_valid_utf8(text_of(path_col)).alias("path"),
-        F.make_valid_utf8(text_of(text_col)).alias("text"),
+        unicode_of(path_col).alias("path"),
+        unicode_of(text_col).alias("text"),
     )
     candidates, probability = _described(rows, model.dictionary), F.lit(1.0)
     if model.forest:

@@ -120,7 +120,8 @@ def write_archives(
     ``original`` is "last". The others are revisits of it and carry no payload.
 
     Null html is an empty payload, a missing URL is "about:blank", and white space in a URL becomes
-    "%20". Repeated rows give repeated records. A row without an id is always a response.
+    "%20". Repeated rows give repeated records. A row without an id is always a response. Pages of
+    any length are written whole, an empty table gives no records, and other columns are not read.
     """
     if original not in ("first", "last"):
         raise ValueError("original must be 'first' or 'last'")

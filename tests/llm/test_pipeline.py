@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import corpus
@@ -38,6 +39,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_keeps_the_clean_ones(sp
     rows = [(key, text, "xx" if key == 2 else None, None, None) for key, text in texts.items()]
     docs = corpus.with_clashes(spark.createDataFrame([*rows, rows[1]], SCHEMA))
     docs = docs.selectExpr("*", "'mine' AS n_dropped", "'mine' AS score")
+    # One text is given a byte that is not UTF-8, on purpose.
+    docs = docs.withColumn("text", F.expr("if(doc_id = 2, text || string(X'FF'), text)"))
     columns, remaining, removed = docs.columns, set(texts), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
