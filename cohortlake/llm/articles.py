@@ -6,6 +6,8 @@ in links. The best container is kept with those of its siblings that read like m
 A page is scored where it is read, so nothing is shuffled.
 """
 
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,8 +85,12 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     if declared:
         return kept
     landmarks = (own for tag in ("main", "h1") for own in elements if own.tag == tag)
-    widened, _ = outside(furniture.difference(_lineage(next(landmarks, None))))
-    return widened if 2 * (prose(widened) - prose(kept)) > prose(blocks) else kept
+    # The first headline of a page may be the site's name.
+    for landmark in islice(landmarks, 2):
+        widened, _ = outside(furniture.difference(_lineage(landmark)))
+        if 2 * (prose(widened) - prose(kept)) > prose(blocks):
+            return widened
+    return kept
 
 
 def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
@@ -119,11 +125,11 @@ def _best_container(elements: list[Element]) -> Element:
 
 
 def _continues(sibling: Element, best: Element) -> bool:
-    alike = (sibling.tag, sibling.names) == (best.tag, best.names)
+    alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
     strong = _score(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * _score(best))
     if _is_declared(best):
         return alike and sibling.points >= _SIBLING_SHARE * best.points
-    running_on = (alike and (best.names or best.tag == "section")) or sibling.tag in PARAGRAPHS
+    running_on = (alike and (best.classes or best.tag == "section")) or sibling.tag in PARAGRAPHS
     return strong or (bool(running_on) and _link_density(sibling) < _PROSE_LINK_DENSITY)
 
 

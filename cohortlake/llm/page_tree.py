@@ -17,6 +17,7 @@ _UNSEEN = frozenset(
     button select textarea""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _PAGE = frozenset("html head body".split())
 _BLOCKS = PARAGRAPHS | _CONTAINERS | _FURNITURE
 
@@ -34,7 +35,8 @@ _ENDED_BY = {
 # Words in a class, id or role that mark the page's furniture.
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead banner footer contentinfo copyright sidebar aside complementary widget related
+    header masthead banner footer contentinfo copyright legal disclaimer
+    sidebar side aside rail complementary widget related recommended popular trending
     notice alert cookie cookies consent gdpr popup modal dialog alertdialog
     ad ads advert adverts advertisement advertising sponsor sponsored promo
     search login signup subscribe newsletter share sharing social
@@ -42,6 +44,12 @@ _FURNITURE_WORDS = frozenset(
 )
 # Classes that begin with these describe an element's state or topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("has with no is tag category".split())
+# Headings that announce furniture, for pages whose classes say nothing.
+_FURNITURE_HEADING = re.compile(
+    r"\W*(\d+ |all |readers?\W+)?(comments?|responses|replies|leave a (comment|reply)|advertisement"
+    r"|(related|popular|more) (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -54,6 +62,8 @@ class Element:
     tag: str
     parent: "Element | None"
     names: frozenset[str] = frozenset()
+    classes: str | None = None
+    first_block: int = 0
     is_furniture: bool = False
     is_unseen: bool = False
     in_link: bool = False
@@ -98,8 +108,11 @@ class _TreeBuilder(HTMLParser):
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                linked = min(sum(self._link_sizes), len(text))
-                self.blocks.append(Block(self._top.block, text, linked, len(self._link_sizes)))
+                element, linked = self._top.block, min(sum(self._link_sizes), len(text))
+                if element.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                    region = element.parent.block
+                    region.is_furniture |= region.first_block == len(self.blocks) > 0
+                self.blocks.append(Block(element, text, linked, len(self._link_sizes)))
             self._pieces, self._link_sizes = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,7 +128,10 @@ class _TreeBuilder(HTMLParser):
         parent, attributes = self._top, dict(attrs)
         self._top = element = Element(tag, parent, _names(attributes) if attrs else frozenset())
         self._open[tag] += 1
-        element.is_furniture = tag in _FURNITURE or not element.names.isdisjoint(_FURNITURE_WORDS)
+        element.classes, element.first_block = attributes.get("class"), len(self.blocks)
+        signs = (element.names & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
+        # A header within an article holds its headline.
+        element.is_furniture = bool(signs - {"header"} if self._open["article"] else signs)
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.block = element if tag in _BLOCKS else parent.block

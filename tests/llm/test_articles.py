@@ -25,7 +25,7 @@ MENU = "<ul>" + f'<li><a href="/">{OTHER}</a></li>' * 6 + "</ul>"
         f"<div>{MENU}</div><div>{BODY}</div><div>Imprint and terms</div>",
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><main>{BODY}</main><footer>{OTHER}",
         f"<article>{BODY}</article><div id=comments>{f'<article><p>{OTHER}</article>' * 30}</div>",
-        f"<article>{BODY}</article><section><h2>Replies</h2>{f'<p>{OTHER}</p>' * 9}</section>",
+        f"<article>{BODY}</article><section><h2>Said below</h2>{f'<p>{OTHER}</p>' * 9}</section>",
         f"<article><p>{ONE}<aside>{OTHER}</aside><p>{TWO}<div class='adSlot ad'>{OTHER}</div>"
         f"<form><p>{OTHER}<input></form><p hidden>{OTHER}<p>{THREE}{MENU}</article>",
         f"<div class='cookie-notice'><p>{OTHER}</div><div class='page has-sidebar'>{BODY}</div>",
@@ -35,9 +35,13 @@ MENU = "<ul>" + f'<li><a href="/">{OTHER}</a></li>' * 6 + "</ul>"
         f"<form><div class=menu>{MENU}</div><main>{BODY}</main></form>",
         f"<title>Site</title><script>var a='</p>{OTHER}'</script><style>p{{}}</style>"
         f"<!-- {OTHER} -->{BODY}",
+        f"<div class=c1>{BODY}</div><div class=c2><p>{OTHER}</div>",
+        f"<div>{BODY}</div><div><h3>9 comments</h3>{f'<div><p>{OTHER}</div>' * 9}</div>",
+        f"<header><h1>Site</h1></header><div class='post comments-open'><h1></h1>{BODY}</div>",
+        f"<article><header><h1>{ONE}</h1></header><p>{TWO}<p>{THREE}<footer>{OTHER}</article>",
         "<div>" * 50_000 + BODY,
     ],
-    ids=range(12),
+    ids=range(16),
 )
 def test_the_article_is_told_from_the_furniture(page):
     assert main_text(page) == f"{ONE}\n{TWO}\n{THREE}"
