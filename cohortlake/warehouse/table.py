@@ -119,7 +119,7 @@ class Table:
         if self.spec.partitioned_by:
             measures["partitions"] = f"collect_set('{_PARTITION}=' || {self._partition})"
         keys, found = measured_checkpoint(only.select(*names), **measures)
-        layers = self._layers(found.get("partitions"))
+        layers = self._layers(set(found["partitions"]) if self.spec.partitioned_by else None)
         return self._merged(layers, broadcast_if_small(keys, found["size"]))
 
     def data(self) -> DataFrame:
