@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.errors import MissingPresentCode
 from cohortlake.jobs.base import Context, job
-from cohortlake.operators.frames import aggregate, measured_checkpoint
+from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint
 from cohortlake.plans import attendance, marks
 from cohortlake.session import meanwhile
 from cohortlake.warehouse import catalog
@@ -40,6 +40,17 @@ def _refuse_codes(context: Context, run: Run, usable: DataFrame) -> NoReturn:
     )
 
 
+def _store_summaries(context: Context, run: Run, timetable: DataFrame, statuses: DataFrame) -> int:
+    def store(spec: TableSpec, rows: DataFrame) -> int:
+        return context.warehouse.table(spec).upsert_changes(run.stamp(rows))
+
+    sessions = attendance.counted_sessions(timetable, statuses)
+    batches = attendance.batch_table(sessions, statuses, context.settings.window)
+    with meanwhile(context.spark, store, catalog.BRONZE_BATCH_ATTENDANCE, batches) as batch_count:
+        session_count = store(catalog.BRONZE_SESSION_ATTENDANCE, attendance.session_table(sessions))
+    return session_count + batch_count.result()
+
+
 def summarize_extract(context: Context, run: Run, extract: DataFrame) -> None:
     """Recompute the session and batch tables for the settings' window from an extract of marks.
 
@@ -49,26 +60,18 @@ def summarize_extract(context: Context, run: Run, extract: DataFrame) -> None:
     landed = marks.in_window(extract, *settings.window)
     usable = marks.usable_marks(landed, rules)
     run.notes["fallbacks"] = marks.fallbacks(extract, rules)
-    statuses, found = measured_checkpoint(
-        attendance.student_statuses(usable, rules), any_present="bool_or(is_present)"
-    )
-    if not found["any_present"] and not landed.isEmpty():
-        _refuse_codes(context, run, usable)
-
-    def store(spec: TableSpec, rows: DataFrame) -> int:
-        return context.warehouse.table(spec).upsert_changes(run.stamp(rows))
-
-    with meanwhile(spark, _quarantine, context, run, marks.unusable_marks(landed, rules)):
-        sessions = attendance.numbered_sessions(
-            usable, settings.today, rules, attendance.BATCH_LABELS, statuses, rated=True
+    timetable = attendance.timetable(usable, settings.today, attendance.BATCH_LABELS, rules)
+    with meanwhile(spark, checkpoint, timetable) as dated:
+        statuses, found = measured_checkpoint(
+            attendance.student_statuses(usable, rules), any_present="bool_or(is_present)"
         )
-        batches = attendance.batch_table(sessions, statuses, settings.window)
-        with meanwhile(spark, store, catalog.BRONZE_BATCH_ATTENDANCE, batches) as batch_count:
-            written = store(catalog.BRONZE_SESSION_ATTENDANCE, attendance.session_table(sessions))
-            counted = aggregate(sessions, [], marks="coalesce(sum(marks), 0)").first().marks
-    run.rows_read = counted + run.rows_rejected
-    start, end = settings.window
-    run.commit(written + batch_count.result(), summary_window_start=start, summary_window_end=end)
+        if not found["any_present"] and not landed.isEmpty():
+            _refuse_codes(context, run, usable)
+        with meanwhile(spark, _quarantine, context, run, marks.unusable_marks(landed, rules)):
+            written = _store_summaries(context, run, dated.result(), statuses)
+    kept = aggregate(dated.result(), [], marks="coalesce(sum(marks), 0)").first().marks
+    run.rows_read, (start, end) = kept + run.rows_rejected, settings.window
+    run.commit(written, summary_window_start=start, summary_window_end=end)
 
 
 @job()

@@ -13,9 +13,8 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # What a broadcast row of a few fixed-width columns takes, at most.
 NARROW_ROW_BYTES = 64
 
-# An id filter is made of Spark's bitmaps and takes 64 MiB at most.
-_BITMAP_BITS = 32_768
-_FILTER_BITS = 16_384 * _BITMAP_BITS
+# An id filter is made of rows of 64 words of 64 bits, and takes 64 MiB at most.
+_FILTER_ROWS = 131_072
 
 
 def join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
@@ -68,11 +67,11 @@ def with_suspects(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     The rows are not shuffled. The ids are broadcast as one bit each, modulo the filter's size, so
     among very many rows it holds for some others too, and an exact join of the suspects follows.
     """
-    place = {
-        "_bitmap": f"pmod({key}, {_FILTER_BITS}) DIV {_BITMAP_BITS}",
-        "_bit": f"int(pmod({key}, {_BITMAP_BITS}))",
-    }
-    bitmaps = aggregate(project(ids, **place), ["_bitmap"], _bits="bitmap_construct_agg(_bit)")
-    probed = project(rows, "*", **place).join(F.broadcast(bitmaps), "_bitmap", "left")
-    byte = "int(conv(hex(substring(_bits, int(_bit DIV 8) + 1, 1)), 16, 10))"
-    return project(probed, *rows.columns, is_suspect=f"getbit({byte}, _bit % 8) <=> 1")
+    row, word = f"pmod(shiftright({key}, 12), {_FILTER_ROWS})", f"int(shiftright({key}, 6) & 63)"
+    bit = f"shiftleft(1L, int({key} & 63))"
+    placed = project(ids, key, _row=row, _word=word)
+    words = aggregate(placed, ["_row", "_word"], _bits=f"bit_or({bit})")
+    used = aggregate(words, ["_row"], _used="map_from_entries(collect_list(struct(_word, _bits)))")
+    dense = project(used, "_row", _words="transform(sequence(0, 63), at -> nvl(_used[at], 0))")
+    probed = project(rows, "*", _row=row).join(F.broadcast(dense), "_row", "left")
+    return project(probed, *rows.columns, is_suspect=f"(nvl(_words[{word}], 0) & {bit}) != 0")

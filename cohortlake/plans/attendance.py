@@ -83,10 +83,14 @@ def _spellings(
     return project(spellings, "*", rating=rating)
 
 
-def _timetable(
-    usable: DataFrame, as_of: date, labels: Sequence[str], rated: AttendanceRules | None = None
+def timetable(
+    usable: DataFrame, as_of: date, labels: Sequence[str] = (), rated: AttendanceRules | None = None
 ) -> DataFrame:
-    """One row per session: its date and start, and each label with the mark that first gave it."""
+    """One row per session: its date and start, and each label with the mark that first gave it.
+
+    A session is conducted if its date is ``as_of`` or earlier. ``labels`` names the descriptive
+    columns that a later step needs. Ratings are summed only if rules for them are given.
+    """
     clock = f"coalesce({second_of_day('start_time')}, 0)"
     start = f"unix_date(class_date) * {SECONDS_PER_DAY}L + {clock}"
     firsts = {
@@ -107,24 +111,21 @@ def _timetable(
     return project(sessions, "*", is_session_conducted=f"class_date <= {literal(as_of)}")
 
 
+def counted_sessions(sessions: DataFrame, statuses: DataFrame) -> DataFrame:
+    """A :func:`timetable` with each session's counts, numbered per batch by start, then by id."""
+    counted = join(sessions, _session_counts(statuses), SESSION)
+    numbered = with_row_number(counted, ["batch_id"], ["starts_at", "session_id"], "place")
+    return project(numbered, "* EXCEPT (place)", session_number="CAST(place AS INT)")
+
+
 def numbered_sessions(
     usable: DataFrame,
     as_of: date,
     rules: AttendanceRules = DEFAULT_RULES,
     labels: Sequence[str] = (),
-    statuses: DataFrame | None = None,
-    rated: bool = False,
 ) -> DataFrame:
-    """One row per session with its counts, numbered per batch by start and then by id.
-
-    A session is conducted if its date is ``as_of`` or earlier. ``labels`` names the descriptive
-    columns that a later step needs, and ``rated`` says whether it needs the ratings. A caller that
-    has the marks' :func:`student_statuses` already passes them in.
-    """
-    counts = _session_counts(student_statuses(usable, rules) if statuses is None else statuses)
-    sessions = join(_timetable(usable, as_of, labels, rules if rated else None), counts, SESSION)
-    numbered = with_row_number(sessions, ["batch_id"], ["starts_at", "session_id"], "place")
-    return project(numbered, "* EXCEPT (place)", session_number="CAST(place AS INT)")
+    """The :func:`counted_sessions` of some marks."""
+    return counted_sessions(timetable(usable, as_of, labels), student_statuses(usable, rules))
 
 
 def session_table(sessions: DataFrame) -> DataFrame:
@@ -188,7 +189,7 @@ def batch_table(sessions: DataFrame, statuses: DataFrame, window: tuple[date, da
 def batch_progress(usable: DataFrame, as_of: date) -> DataFrame:
     """The sessions that each batch has planned, has conducted and still has to come."""
     return aggregate(
-        _timetable(usable, as_of, labels=()),
+        timetable(usable, as_of),
         ["batch_id"],
         sessions_planned="count(*)",
         sessions_conducted="count_if(is_session_conducted)",

@@ -9,7 +9,13 @@ from cohortlake.functions.numbers import percentage
 from cohortlake.operators.frames import aggregate, checkpoint, project
 from cohortlake.operators.joins import attach, join, measured
 from cohortlake.operators.running import with_sum_before
-from cohortlake.plans.attendance import MEAN_RATING, SESSION, numbered_sessions, student_statuses
+from cohortlake.plans.attendance import (
+    MEAN_RATING,
+    SESSION,
+    counted_sessions,
+    student_statuses,
+    timetable,
+)
 from cohortlake.plans.marks import CLASS_DAY, DEFAULT_RULES, AttendanceRules
 
 # 2**14 registers keep the standard error of a distinct count below 1%.
@@ -33,10 +39,10 @@ def student_profiles(
     several stretches is put together from their leading and trailing runs of missed sessions.
     """
     statuses = checkpoint(student_statuses(usable, rules))
-    sessions = numbered_sessions(usable, as_of, rules, statuses=statuses)
-    timetable = sessions.select(*SESSION, "session_number", "class_date", "is_session_conducted")
+    sessions = counted_sessions(timetable(usable, as_of), statuses)
+    places = sessions.select(*SESSION, "session_number", "class_date", "is_session_conducted")
     visits = project(
-        attach(statuses, measured(timetable), SESSION, "inner"),
+        attach(statuses, measured(places), SESSION, "inner"),
         *_STUDENT,
         "session_number",
         stretch=f"session_number div {sessions_per_stretch}",
@@ -147,7 +153,7 @@ def teacher_load(
     """
     statuses = checkpoint(student_statuses(usable, rules))
     sessions = project(
-        numbered_sessions(usable, as_of, rules, ["teacher_id"], statuses, rated=True),
+        counted_sessions(timetable(usable, as_of, ["teacher_id"], rules), statuses),
         "*",
         teacher_id="first_teacher_id.value",
         month="trunc(class_date, 'month')",

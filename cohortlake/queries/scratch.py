@@ -128,9 +128,10 @@ class Unstored:
     @cached_property
     def silver_batch_attendance(self) -> DataFrame:
         """The batch summaries counted from marks."""
-        usable, labels = self.usable_marks, attendance.BATCH_LABELS
-        sessions = attendance.numbered_sessions(usable, SNAPSHOT.today, labels=labels, rated=True)
-        statuses = attendance.student_statuses(usable)
+        usable, rules = self.usable_marks, SNAPSHOT.attendance
+        timetable = attendance.timetable(usable, SNAPSHOT.today, attendance.BATCH_LABELS, rules)
+        statuses = attendance.student_statuses(usable, rules)
+        sessions = attendance.counted_sessions(timetable, statuses)
         return silver.batch_attendance(attendance.batch_table(sessions, statuses, SNAPSHOT.window))
 
     @cached_property
