@@ -148,7 +148,9 @@ def _groups(stars: DataFrame) -> DataFrame:
 def _groups_without_all_links(prefixed: DataFrame, similarity: Similarity) -> DataFrame:
     """Neighbouring blocks join most of a crowd up, and only the rest is compared with everyone."""
     tiling, threshold = similarity.tiling, similarity.ratio
-    stops, found = measured_checkpoint(tiling.all_stops(prefixed), crowds="bool_or(is_crowded)")
+    stops, found = measured_checkpoint(
+        tiling.all_stops(prefixed, threshold), crowds="bool_or(is_crowded)"
+    )
     groups = _groups(_stars(prefixed, tiling.neighbour_stops(stops), threshold))
     if not found["crowds"]:
         return groups
@@ -178,7 +180,7 @@ def similar_pairs(
         return pa.table({"class_id": smaller, "other_class_id": greater, "jaccard": jaccard})
 
     members, prefixed = _prepare(texts(docs, id_col, text_col), similarity)
-    tiles = fill_tiles(prefixed, similarity.tiling.all_stops(prefixed)).groupBy(*TILE)
+    tiles = fill_tiles(prefixed, similarity.tiling.all_stops(prefixed, threshold)).groupBy(*TILE)
     pairs = tiles.applyInArrow(report, "class_id LONG, other_class_id LONG, jaccard DOUBLE")
     return pairs, project(members, "id AS doc_id", "n_shingles", "class_id")
 
@@ -193,9 +195,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and the smallest id it reaches, ``component_id``.
 
-    A tile reports one row per set, never its pairs, and the work on a large family of near copies
-    grows with its size and not with its pairs. ``count_links`` adds ``n_links``, the documents that
-    each one links with directly; for that, every pair in a family has to be looked at.
+    A tile reports one row per set, never its pairs. In a large family of near copies, those that
+    are already connected are not compared any further. ``count_links`` adds ``n_links``, the
+    documents that each one links with directly; for that, every pair in a family is looked at.
 
     A null or blank text has no shingles and links with nothing. Texts of any length count whole.
     Rows that share an id are one document, which has the largest of their sets. Rows without an id
@@ -205,7 +207,8 @@ def near_duplicate_groups(
     members, prefixed = _prepare(texts(docs, id_col, text_col), similarity)
     columns = {"component_id": "coalesce(group_id, class_id)"}
     if count_links:
-        stars = _stars(prefixed, similarity.tiling.all_stops(prefixed), similarity.ratio)
+        stops = similarity.tiling.all_stops(prefixed, similarity.ratio)
+        stars = _stars(prefixed, stops, similarity.ratio)
         links = aggregate(project(stars, "links", id="node"), ["id"], links="sum(links)")
         groups, columns["n_links"] = join(_groups(stars), links, "id"), "nvl(links, 0) + copies - 1"
     else:

@@ -43,16 +43,24 @@ class Tiling:
         needed = f"greatest({sets} / {self.block_sets}, {shingles} / {self.block_shingles})"
         return f"least({sets}, ceil({needed}))"
 
-    def all_stops(self, prefixed: DataFrame) -> DataFrame:
-        """Stops at which every block of an anchor meets every other."""
+    def all_stops(self, prefixed: DataFrame, threshold: Fraction) -> DataFrame:
+        """Stops at which every block of an anchor meets every other.
+
+        A set stays away if it has too few shared shingles to link even with the smallest set there.
+        """
+        above, below = threshold.as_integer_ratio()
         prefix = "explode(slice(shingles, 1, shortest))"
-        postings = project(prefixed, "id", weight="size(shingles)", shingle=prefix)
-        anchors = aggregate(postings, ["shingle"], anchor="min(id)", holders="count(*)")
-        anchored = attach(postings, anchors.where("holders > 1"), ["shingle"], "inner")
+        postings = project(prefixed, "id", "n_shingles", weight="size(shingles)", shingle=prefix)
+        anchors = aggregate(
+            postings, ["shingle"], anchor="min(id)", holders="count(*)", smallest="min(n_shingles)"
+        )
+        anchored = attach(postings, anchors.where("holders > 1"), ["shingle"], "inner").where(
+            f"weight * {above + below}L >= (n_shingles + smallest) * {above}"
+        )
         visits = anchored.select("id", "weight", "anchor").distinct()
-        crowds = aggregate(visits, ["anchor"], blocks=self._blocks())
+        crowds = aggregate(visits, ["anchor"], blocks=self._blocks(), sets="count(*)")
         return project(
-            attach(visits, crowds, ["anchor"], "inner"),
+            attach(visits, crowds.where("sets > 1"), ["anchor"], "inner"),
             "*",
             block="pmod(xxhash64(id), blocks)",
             first="0L",
