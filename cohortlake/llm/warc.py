@@ -9,7 +9,6 @@ Tasks open archives through PyArrow, so the folders must be in a store that it r
 Spark: a shared mount, HDFS, S3 or GCS. A single record must fit into memory.
 """
 
-import hashlib
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -164,7 +163,8 @@ def normalise_archives(
 
     ``target`` is an absolute path or a URI. The files may be one gzip stream, several, or plain.
     Each becomes ``NAME.warc.gz`` with its records unchanged, beside ``NAME.warc.gz.idx``, which has
-    a line of JSON per record. A second run writes the same files again.
+    a line of JSON per record. A name stands for one version of a source at one ``level``, and no
+    file is ever replaced, so a task or a whole run may be repeated.
 
     Returns a row per file: ``source``, ``archive``, ``records`` and ``damage``. A damaged file
     keeps its records up to the damage and says what that was. A file of no bytes is passed over.
@@ -174,16 +174,17 @@ def normalise_archives(
     store.create_dir(path)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch["source"].to_pylist()):
+        for file, version in (row.values() for batch in batches for row in batch.to_pylist()):
             stem = re.sub(r"[^\w-]", "-", file.rpartition("/")[2].partition(".")[0])
-            archive = f"{folder}/{stem}-{hashlib.sha256(file.encode()).hexdigest()[:16]}.warc.gz"
+            archive = f"{folder}/{stem}-{version}.warc.gz"
             count, damage = rewrite_as_members(file, archive, level)
             row = [file], [archive], [count], pa.array([damage], pa.string())
             yield pa.record_batch(list(row), ["source", "archive", "records", "damage"])
 
     listed = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+    version = f"md5(concat_ws(' ', path, length, unix_millis(modificationTime), {int(level)}))"
     files, found = measured_checkpoint(
-        project(listed, source="_metadata.file_path"), files="count(*)"
+        project(listed, source="_metadata.file_path", version=version), files="count(*)"
     )
     schema = "source STRING, archive STRING, records LONG, damage STRING"
     one_each = files.repartitionByRange(max(found["files"], 1), "source")

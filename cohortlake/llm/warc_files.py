@@ -10,7 +10,7 @@ from io import BufferedReader
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 
 INDEX_SUFFIX = ".idx"
 
@@ -31,14 +31,17 @@ def locate(uri: str) -> tuple[FileSystem, str]:
 
 @contextmanager
 def _published(uri: str) -> Iterator[pa.NativeFile]:
-    """A file that gets its name only once it is whole, so that a task can be lost or repeated."""
+    """A file that gets its name only once it is whole, unless an earlier attempt has made it."""
     store, path = locate(uri)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     store.create_dir(folder)
     with store.open_output_stream(draft, compression=None, buffer_size=_READ_BYTES) as file:
         yield file
-    store.move(draft, path)
+    if store.get_file_info(path).type == FileType.NotFound:
+        store.move(draft, path)
+    else:
+        store.delete_file(draft)
 
 
 def split_message(message: bytes) -> tuple[dict[str, str], bytes]:

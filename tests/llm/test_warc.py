@@ -78,11 +78,10 @@ def test_a_damaged_archive_keeps_its_whole_records_and_says_so(spark, tmp_path,
 
 
 def test_a_repeated_run_leaves_the_same_files(spark, tmp_path):
-    def files():
-        _, target = normalised(spark, tmp_path, gzip.compress(RECORDS[1]))
-        return {file.name: file.read_bytes() for file in target.iterdir()}
-
-    assert files() == files()
+    _, target = normalised(spark, tmp_path, gzip.compress(RECORDS[1]))
+    first = {file.name: file.stat().st_mtime_ns for file in target.iterdir()}
+    warc.normalise_archives(spark, str(tmp_path / "in put"), str(target))
+    assert {file.name: file.stat().st_mtime_ns for file in target.iterdir()} == first
 
 
 def test_pages_are_written_as_one_stream_and_small_ones_are_never_revisits(spark, tmp_path):
