@@ -183,9 +183,10 @@ def find_leaks(
     If either table is empty, nothing leaks. Other columns are not read.
     """
     rows = _versions(docs, id_col, text_col)
-    items, found = measured_checkpoint(
-        _versions(benchmark, "item_id", "text").distinct(), size="sum(octet_length(text))"
-    )
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    # Shuffle partitions are sized for the corpus, and would cut a benchmark into crumbs.
+    distinct = _versions(benchmark, "item_id", "text").distinct().coalesce(cores)
+    items, found = measured_checkpoint(distinct, size="sum(octet_length(text))")
     count = ceil((found["size"] or 1) / rules.block_bytes)
     blocks = (items.where(f"pmod(version, {count}) = {block}") for block in range(count))
     matches = union_all(_matching_windows(rows, block, rules) for block in blocks)
