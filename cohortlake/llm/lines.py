@@ -2,7 +2,7 @@
 
 Most lines occur once. A once-seen and a twice-seen Bloom filter show which lines may not, and only
 those suspects are shuffled. They are then grouped by their full text, so a false suspect costs a
-little traffic and never a line.
+little traffic and never a line. Documents that lose no line stay where they are read.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from cohortlake.llm.arrays import WHITE_SPACE, bounds_of, hash_spans, lists, sliced, utf8
 from cohortlake.llm.bloom import BloomShape, suspects_by_bucket, twice_seen
 from cohortlake.llm.columns import id_of, text_of, texts, whole_row
+from cohortlake.llm.decisions import join_decisions
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.joins import NARROW_ROW_BYTES, attach
 
 
 class _Lines(NamedTuple):
@@ -79,7 +80,10 @@ def suspected_repeats(rows: DataFrame, min_chars: int, max_filter_bytes: int) ->
 
     suspects = suspects_by_bucket(hashes, found["lines"]).withColumnRenamed("owner", "version")
     listed = aggregate(suspects, ["version"], suspects="collect_set(hash)")
-    return _keyed_lines(attach(rows, listed, ["version"], "inner"), min_chars, is_listed)
+    holders = join_decisions(
+        rows, listed, ["version"], "inner", filter_by="version", extra_bytes="8 * size(suspects)"
+    )
+    return _keyed_lines(holders, min_chars, is_listed)
 
 
 def drop_repeated_lines(
@@ -121,7 +125,14 @@ def drop_repeated_lines(
     losses = aggregate(lost, ["id", "version"], lost="sort_array(collect_set(line))")
 
     version = F.xxhash64(id_of(id_col), text_of(text_col)).alias("version")
-    marked = attach(docs.select(whole_row(), id_of(id_col), version), losses, ["id", "version"])
+    marked = join_decisions(
+        docs.select(whole_row(), F.struct(id_of(id_col), version).alias("document")),
+        project(losses, "lost", document="struct(id, version)"),
+        ["document"],
+        "left",
+        filter_by="document.id",
+        extra_bytes=f"{NARROW_ROW_BYTES} + 4 * size(lost)",
+    )
     original = F.col("row")[text_col].cast("string")
     split = marked.withColumn("lines", F.split(F.coalesce(original, F.lit("")), "\n"))
     between_losses = F.expr(

@@ -38,7 +38,7 @@ def test_lines_go_as_by_brute_force_with_whole_or_split_filters(spark, keep, max
 
 
 @pytest.mark.parametrize("max_filter_bytes", [1 << 20, 0])
-def test_odd_rows_have_defined_results(spark, max_filter_bytes):
+def test_odd_rows_have_defined_results(spark, either_join, max_filter_bytes):
     long, twice = "y" * 3_000_000, "held by two documents only"
     rows = [
         (0, None),
