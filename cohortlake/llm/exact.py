@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.arrays import WHITE_SPACE
 from cohortlake.llm.columns import id_of, text_of, texts, whole_row
+from cohortlake.llm.decisions import join_decisions
 from cohortlake.operators.frames import aggregate, checkpoint, project
 from cohortlake.operators.joins import attach, join, measured
 
@@ -45,6 +46,10 @@ def _sharing_a_hash(hashed: DataFrame) -> DataFrame:
     return measured(attach(hashed, repeated, ["hash"], "inner").select(_key()).distinct())
 
 
+def _among(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    return join_decisions(rows, suspects, ["key"], "left_semi", filter_by="key.id")
+
+
 def exact_duplicate_groups(
     docs: DataFrame,
     *,
@@ -76,7 +81,7 @@ def exact_duplicate_groups(
     suspects = _sharing_a_hash(hashed)
     alone = join(hashed.select("*", _key()), suspects, "key", "left_anti")
 
-    compared = contents(join(rows.select("*", _key()), suspects, "key", "left_semi"))
+    compared = contents(_among(rows.select("*", _key()), suspects))
     members = checkpoint(
         aggregate(compared.select("*", short_hash), ["hash", "content", "id"], rank="min(rank)")
     )
@@ -111,10 +116,11 @@ def drop_exact_duplicates(
     hashed = checkpoint(docs.select(id_of(id_col), md5_bytes(content).alias("hash")))
     suspects = _sharing_a_hash(hashed)
     rows = docs.select(whole_row(), id_of(id_col)).select("row", _key())
-    compared = join(rows, suspects, "key", "left_semi").select("row.*")
+    compared = _among(rows, suspects).select("row.*")
     firsts = aggregate(
         compared.select(whole_row(), id_of(id_col), content.alias("content")),
         ["content"],
         row="min_by(row, struct(id IS NULL, id))",
     )
-    return join(rows, suspects, "key", "left_anti").select("row.*").union(firsts.select("row.*"))
+    alone = join_decisions(rows, suspects, ["key"], "left_anti", filter_by="key.id")
+    return alone.select("row.*").union(firsts.select("row.*"))
