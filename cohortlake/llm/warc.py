@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlake.llm.columns import id_of, text_of
+from cohortlake.llm.decisions import join_decisions
 from cohortlake.llm.warc_files import INDEX_SUFFIX, locate, read_members, rewrite_as_members
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
-from cohortlake.operators.joins import attach, join, measured
+from cohortlake.operators.joins import attach
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _STRETCH_BYTES = 2 << 20
@@ -145,10 +146,10 @@ def write_archives(
         original_id="original.id",
         original_url="original.url",
     )
-    revisits = measured(revisits.distinct(), "octet_length(digest) + octet_length(original_url)")
+    sizes = "octet_length(digest) + octet_length(original_url)"
+    typed = join_decisions(rows, revisits.distinct(), ["id", *payload], "left", extra_bytes=sizes)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = join(rows, revisits, ["id", *payload], "left").select(_record(date))
-    writer = records.write.option("zlib.compress.level", "BEST_SPEED")
+    writer = typed.select(_record(date)).write.option("zlib.compress.level", "BEST_SPEED")
     writer.text(folder, compression="gzip", lineSep="\r\n\r\n")
 
 
