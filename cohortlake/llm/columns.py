@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.operators.joins import join, measured
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -42,9 +40,3 @@ def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     held = frame.withColumn(name, fields)
     added = {field: held[name][field] for field in held.schema[name].dataType.names}
     return held.withColumns(added).drop(name)
-
-
-def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """The rows whose id is not in the one column of ``ids``. Rows without an id stay."""
-    rows = docs.select(whole_row(), id_of(id_col))
-    return join(rows, measured(ids.toDF("id")), "id", "left_anti").select("row.*")

@@ -20,7 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from cohortlake.llm.arrays import lists, sliced
-from cohortlake.llm.columns import id_of, unicode_of, without_ids
+from cohortlake.llm.columns import id_of, unicode_of
+from cohortlake.llm.decisions import without_ids
 from cohortlake.llm.templates import WORD, Templater, Tokenizer, Tokens, template_windows
 from cohortlake.operators.frames import aggregate, measured_checkpoint, project, union_all
 from cohortlake.operators.joins import NARROW_ROW_BYTES, broadcast_if_small, join

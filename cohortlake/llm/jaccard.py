@@ -22,12 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortlake.llm.columns import texts, without_ids
+from cohortlake.llm.columns import texts
+from cohortlake.llm.decisions import join_decisions, without_ids
 from cohortlake.llm.shingles import Shingler
 from cohortlake.llm.tiles import TILE, Tiling, fill_tiles, links_in
 from cohortlake.operators.components import group_ids, smallest_reachable
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
-from cohortlake.operators.joins import attach, join, measured
+from cohortlake.operators.joins import attach, join
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ def _prepare(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     undecided = join(classes, shingler.screen(rows, read["screened"]), "id", "left").where(
         f"n_screened - coalesce(met, 0) <= n_shingles - {similarity.least_overlap}"
     )
-    sets = shingler.sets(join(rows, measured(undecided.select("id", "digest")), "id"))
+    sets = shingler.sets(join_decisions(rows, undecided.select("id", "digest"), ["id"], "inner"))
     sets = checkpoint(sets.dropDuplicates(["id"]) if read["rows"] > distinct["rows"] else sets)
     ranked = join(_rare_first(sets), classes.select("id", "n_shingles", "copies"), "id")
     prefixed = project(choose_prefixes(ranked, similarity), "*", shingles="ranked.shingle")
