@@ -3,7 +3,7 @@
 Items and documents become templates (:mod:`cohortlake.llm.templates`), whose windows are joined by
 hash. Windows that line up at one distance form a *passage*. A passage counts if its slots are
 filled consistently: where the item repeats a value, the document repeats its own, and values that
-differ in the item differ in the document.
+differ in the item differ in the document. Both readings are searched, and the better one counts.
 
 Tasks hold the benchmark's words and window hashes, so only windows that will find a partner leave
 them. The corpus is scanned and never shuffled.
@@ -26,7 +26,7 @@ from cohortlake.llm.templates import WORD, Templater, Tokenizer, Tokens, templat
 from cohortlake.operators.frames import aggregate, measured_checkpoint, project, union_all
 from cohortlake.operators.joins import NARROW_ROW_BYTES, broadcast_if_small, join
 
-_WINDOW = """id LONG, version LONG, template LONG, position LONG, n_tokens LONG,
+_WINDOW = """id LONG, version LONG, reading LONG, template LONG, position LONG, n_tokens LONG,
     start LONG, end LONG, slots ARRAY<LONG>"""
 
 
@@ -62,7 +62,12 @@ def _versions(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _window_rows(
-    batch: pa.RecordBatch, tokens: Tokens, width: int, firsts: np.ndarray, hashes: np.ndarray
+    batch: pa.RecordBatch,
+    reading: int,
+    tokens: Tokens,
+    width: int,
+    firsts: np.ndarray,
+    hashes: np.ndarray,
 ) -> pa.RecordBatch:
     """Windows as rows. ``slots`` has a value for each token, which is null for a plain word."""
     rows, places = tokens.rows[firsts], (firsts[:, None] + np.arange(width)).ravel()
@@ -72,6 +77,7 @@ def _window_rows(
         {
             "id": batch["id"].take(rows),
             "version": batch["version"].take(rows),
+            "reading": np.full(len(firsts), reading),
             "template": hashes,
             "position": firsts - begin,
             "n_tokens": end - begin,
@@ -82,6 +88,15 @@ def _window_rows(
     )
 
 
+def _readings(
+    batches: Iterator[pa.RecordBatch], lexicon: Broadcast
+) -> Iterator[tuple[pa.RecordBatch, int, Tokens]]:
+    to_templates = Templater(*lexicon.value)
+    for batch in sliced(batches):
+        for reading, tokens in enumerate(to_templates(batch["text"])):
+            yield batch, reading, tokens
+
+
 def _lexicon(items: DataFrame) -> Broadcast:
     """The words of a block and their kinds. One use in lower case makes a word no name."""
 
@@ -103,15 +118,13 @@ def _matching_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> Da
     lexicon = _lexicon(items)
 
     def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_template = Templater(*lexicon.value)
-        for batch in sliced(batches):
-            tokens = to_template(batch["text"])
+        for batch, reading, tokens in _readings(batches, lexicon):
             sizes = np.bincount(tokens.rows)
             widths = np.minimum(sizes, rules.window) * (sizes >= rules.min_item_tokens)
             for width in set(widths.tolist()) - {0}:
                 firsts, hashes = template_windows(tokens, width)
                 own = widths[tokens.rows[firsts]] == width
-                yield _window_rows(batch, tokens, width, firsts[own], hashes[own])
+                yield _window_rows(batch, reading, tokens, width, firsts[own], hashes[own])
 
     item_windows, found = measured_checkpoint(
         items.mapInArrow(cut_items, _WINDOW), rows="count(*)", widths="collect_set(size(slots))"
@@ -120,16 +133,16 @@ def _matching_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> Da
     wanted = rows.sparkSession.sparkContext.broadcast(templates["template"].to_numpy())
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_template, index = Templater(*lexicon.value), pd.Index(wanted.value)
-        for batch in sliced(batches):
-            tokens = to_template(batch["text"])
+        index = pd.Index(wanted.value)
+        for batch, reading, tokens in _readings(batches, lexicon):
             for width in widths:
                 firsts, hashes = template_windows(tokens, width)
                 hit = index.get_indexer(hashes) >= 0
-                yield _window_rows(batch, tokens, width, firsts[hit], hashes[hit])
+                yield _window_rows(batch, reading, tokens, width, firsts[hit], hashes[hit])
 
     originals = project(
         item_windows,
+        "reading",
         "template",
         item_id="id",
         item_version="version",
@@ -139,7 +152,7 @@ def _matching_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> Da
     )
     size = found["rows"] * (2 * NARROW_ROW_BYTES + 8 * rules.window)
     hits = rows.mapInArrow(cut_documents, _WINDOW)
-    return join(hits, broadcast_if_small(originals, size), "template")
+    return join(hits, broadcast_if_small(originals, size), ["reading", "template"])
 
 
 def _passages(matches: DataFrame, pair: list[str]) -> DataFrame:
@@ -178,6 +191,7 @@ def find_leaks(
 
     The columns are ``doc_id``, ``item_id``, the item's ``matched_tokens`` and their ``coverage``,
     whether the copy is ``reparameterised``, and the span from ``start`` to ``end`` in code points.
+    They describe the reading that covers more of the item, and in a tie the one word by word.
 
     Null and empty texts match nothing, and long ones are searched whole. Repeated rows on either
     side count once. A null id is reported like any other, and so is each of several equal items.
@@ -191,25 +205,22 @@ def find_leaks(
     count = ceil((found["size"] or 1) / rules.block_bytes)
     blocks = (items.where(f"pmod(version, {count}) = {block}") for block in range(count))
     matches = union_all(_matching_windows(rows, block, rules) for block in blocks)
-    pair = ["id", "version", "item_id", "item_version", "item_tokens"]
+    pair = ["id", "version", "item_id", "item_version"]
+    as_read = [*pair, "reading", "item_tokens"]
     overlaps = aggregate(
-        _passages(matches, pair).where(f"consistency >= {rules.min_consistency}"),
-        pair,
+        _passages(matches, as_read).where(f"consistency >= {rules.min_consistency}"),
+        as_read,
         matched_tokens="bigint(size(array_distinct(flatten(collect_set(covered)))))",
         reparameterised="bool_or(changed)",
         start="min(start)",
         end="max(end)",
     )
-    return project(
-        overlaps,
-        "id AS doc_id",
-        "item_id",
-        "matched_tokens",
-        "matched_tokens / item_tokens AS coverage",
-        "reparameterised",
-        "start",
-        "end",
-    ).where(f"matched_tokens >= {rules.min_tokens} OR coverage >= {rules.min_coverage}")
+    leaks = project(overlaps, "*", coverage="matched_tokens / item_tokens").where(
+        f"matched_tokens >= {rules.min_tokens} OR coverage >= {rules.min_coverage}"
+    )
+    leak = "struct(matched_tokens, coverage, reparameterised, start, end)"
+    best = aggregate(leaks, pair, leak=f"max_by({leak}, struct(coverage, -reading))")
+    return project(best, "id AS doc_id", "item_id", "leak.*")
 
 
 def flag_contaminated(

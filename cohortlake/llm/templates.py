@@ -4,6 +4,9 @@ A token is a run of letters, a number such as ``1,250.5``, or one ideograph. Cas
 are ignored. A word is a *name* if the benchmark only ever capitalises it, or if the benchmark lacks
 it and it is capitalised here. A copy of a benchmark item therefore has the item's template whatever
 was done to its case.
+
+A text has two *readings*. In the first, every token stands alone. In the second, a name or a number
+of several words is one slot, so that "Mary Ann" can stand for "Tom" and "twenty five" for "12".
 """
 
 from typing import NamedTuple
@@ -88,6 +91,18 @@ class Tokenizer:
         return Tokens(hash_spans(folded, *spans), kinds, rows, starts - origins, ends - origins)
 
 
+def _joined(tokens: Tokens, continues: np.ndarray) -> Tokens:
+    """Make one token of each token and those of its kind that continue it within a text."""
+    alike = (tokens.kinds[1:] == tokens.kinds[:-1]) & (tokens.rows[1:] == tokens.rows[:-1])
+    later = np.flatnonzero(alike & continues[1:]) + 1
+    firsts = np.delete(np.arange(len(continues)), later)
+    values, owners = tokens.values[firsts], later - np.arange(len(later)) - 1
+    places = (later - firsts[owners]).view(np.uint64)
+    np.add.at(values, owners, mix(tokens.values[later] + places))
+    kinds, rows, starts = tokens.kinds[firsts], tokens.rows[firsts], tokens.starts[firsts]
+    return Tokens(values, kinds, rows, starts, np.delete(tokens.ends, later - 1))
+
+
 class Templater:
     """Types tokens with the help of a benchmark's words, given as hashes and their kinds."""
 
@@ -98,14 +113,16 @@ class Templater:
         self._known = pd.Index(known)
         self._kinds = np.concatenate([np.array([WORD, NUMBER, UNIT])[listed.rows], kinds])[first]
 
-    def __call__(self, texts: pa.Array) -> Tokens:
+    def __call__(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
+        """Both readings of the texts."""
         tokens = self._tokenize(texts.to_pylist())
         found = self._known.get_indexer(tokens.values)
         kinds = np.where(found >= 0, self._kinds[found], tokens.kinds)
         units = np.flatnonzero(kinds == UNIT)
         follows = (units > 0) & (tokens.rows[units - 1] == tokens.rows[units])
         kinds[units[~follows | (kinds[units - 1] != NUMBER)]] = WORD
-        return tokens._replace(kinds=kinds)
+        typed, is_spelled = tokens._replace(kinds=kinds), tokens.kinds != NUMBER
+        return typed, _joined(typed, (kinds == NAME) | ((kinds == NUMBER) & is_spelled))
 
 
 def template_windows(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -57,6 +57,19 @@ def test_copies_and_consistent_variants_leak_and_nothing_else_does(spark, rules)
     assert embedded(RENAMED)[found[5].start : found[5].end] == RENAMED.rstrip("?")
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(spark):
+    question = "{0} owes {1} {2} coins, so {1} asks {0} for {3} pears and {0} pays {1} in kind"
+    title = "Quenya Rohan Gondor Mordor Shire Bree"
+    items = [question.format("Tom Lee", "Sara", 12, 3), title]
+    renamed = question.format("Omar", "Mary Ann O'Neil", "two hundred", "forty-one")
+    muddled = "Al Bo owes Cy 1 coins, so Di Em asks Al Fa for 2 pears and Bo Al pays Gus in kind"
+    passages = [renamed, muddled, f"Question {items[0]}", f"About {title} Again", "Al Bo Cy Di Em"]
+    found = by_id(find_leaks(documents(spark, map(embedded, passages)), benchmark(spark, items)))
+    verdicts = {key: (row.item_id, row.coverage, row.reparameterised) for key, row in found.items()}
+    assert verdicts == {0: (0, 1, True), 2: (0, 1, False), 3: (1, 1, False)}
+    assert embedded(renamed)[found[0].start : found[0].end] == renamed
+
+
 def test_odd_rows_have_defined_verdicts(spark, either_join):
     rows = [(0, None), (1, ""), (2, f"{prose(400_000, 1)} {ITEM}"), (3, ITEM), (3, ITEM)]
     docs = corpus.with_clashes(documents(spark, [*rows, (4, "😀\0" + "q" * 10**6), (None, ITEM)]))
