@@ -24,16 +24,18 @@ def join_decisions(
     *,
     filter_by: str = "id",
     extra_bytes: str = "0",
+    may_be_few: bool = True,
 ) -> DataFrame:
     """An equi-join of wide ``rows`` with narrow ``decisions`` that concern only some of them.
 
     ``filter_by`` is an integer expression over the keys, and ``extra_bytes`` one for what a
-    decision holds besides a few numbers. The result is that of the plain join at every size. Where
-    rows without a partner are wanted too, ``rows`` may be scanned twice.
+    decision holds besides a few numbers. Unless they ``may_be_few``, the decisions go through the
+    filter from the start. The result is that of the plain join at every size. Where rows without a
+    partner are wanted too, ``rows`` may be scanned twice.
     """
     size = f"coalesce(sum({NARROW_ROW_BYTES} + coalesce({extra_bytes}, 0)), 0)"
     stored, found = measured_checkpoint(decisions, rows="count(*)", size=size)
-    sized = broadcast_if_small(stored, found["size"])
+    sized = broadcast_if_small(stored, found["size"]) if may_be_few else stored
     if sized is not stored or found["rows"] > MAX_FILTERED_IDS:
         return join(rows, sized, keys, how)
 

@@ -19,7 +19,7 @@ from cohortlake.llm.bloom import BloomShape, suspects_by_bucket, twice_seen
 from cohortlake.llm.columns import id_of, text_of, texts, whole_row
 from cohortlake.llm.decisions import join_decisions
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
-from cohortlake.operators.joins import NARROW_ROW_BYTES, attach
+from cohortlake.operators.joins import attach
 
 
 class _Lines(NamedTuple):
@@ -131,7 +131,7 @@ def drop_repeated_lines(
         ["document"],
         "left",
         filter_by="document.id",
-        extra_bytes=f"{NARROW_ROW_BYTES} + 4 * size(lost)",
+        may_be_few=False,
     )
     original = F.col("row")[text_col].cast("string")
     split = marked.withColumn("lines", F.split(F.coalesce(original, F.lit("")), "\n"))
