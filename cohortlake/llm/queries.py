@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm import warc
 from cohortlake.llm.articles import extract_articles
+from cohortlake.llm.batches import limit_batches
 from cohortlake.llm.chats import format_chats
 from cohortlake.llm.contamination import flag_contaminated
 from cohortlake.llm.curriculum import Schedule, Source, plan_curriculum
@@ -31,7 +32,8 @@ _CAPTURED_AT = datetime(2026, 9, 30, tzinfo=UTC)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``NAME.parquet`` of a folder."""
+    """The table ``NAME.parquet`` of a folder, with the session's batches sized for texts."""
+    limit_batches(spark)
     return spread(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
