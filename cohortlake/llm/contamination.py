@@ -3,7 +3,9 @@
 Items and documents become templates (:mod:`cohortlake.llm.templates`), whose windows are joined by
 hash. Windows that line up at one distance form a *passage*. A passage counts if its slots are
 filled consistently: where the item repeats a value, the document repeats its own, and values that
-differ in the item differ in the document. Both readings are searched, and the better one counts.
+differ in the item differ in the document. It also needs a few plain words, or it is just another
+table of figures. Of any other passage only the unchanged windows count. Both readings are searched,
+and the better one counts.
 
 Tasks hold the benchmark's words and window hashes, so only windows that will find a partner leave
 them. The corpus is scanned and never shuffled.
@@ -36,9 +38,9 @@ class LeakRules:
 
     Windows have ``window`` tokens. A shorter item is one window, and an item of fewer than
     ``min_item_tokens`` is too common a phrase to match anything. A passage needs the share
-    ``min_consistency`` of its slots to agree, which allows for values that were equal by chance.
-    A document leaks an item if such passages cover ``min_tokens`` of its tokens or the share
-    ``min_coverage`` of them.
+    ``min_consistency`` of its slots to agree, which allows for values that were equal by chance,
+    and ``min_words`` plain words. A document leaks an item if such passages and unchanged windows
+    cover ``min_tokens`` of its tokens or the share ``min_coverage`` of them.
 
     A benchmark of more than ``block_bytes`` is searched block by block, one scan each, which bounds
     what a task holds of it.
@@ -50,6 +52,7 @@ class LeakRules:
     min_tokens: int = 13
     min_coverage: float = 0.6
     block_bytes: int = 16 << 20
+    min_words: int = 3
 
     def __post_init__(self) -> None:
         if min(self.window, self.min_item_tokens, self.block_bytes) < 1:
@@ -155,28 +158,32 @@ def _matching_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> Da
     return join(hits, broadcast_if_small(originals, size), ["reading", "template"])
 
 
-def _passages(matches: DataFrame, pair: list[str]) -> DataFrame:
-    """Join aligned windows: the item's tokens that they cover, and how their slots agree."""
+def _passages(matches: DataFrame, pair: list[str], rules: LeakRules) -> DataFrame:
+    """Join aligned windows: the item's tokens that count as covered, and if a slot changed."""
     places = "sequence(item_position, item_position + size(slots) - 1)"
     fills = """filter(
         transform(slots, (now, at) -> struct(item_position + at, item_slots[at] AS was, now)),
         fill -> fill.now IS NOT NULL)"""
     passages = aggregate(
-        project(matches, "*", shift="position - item_position"),
+        project(matches, "*", shift="position - item_position", same="slots <=> item_slots"),
         [*pair, "shift"],
         covered=f"array_distinct(flatten(collect_set({places})))",
         fills=f"array_distinct(flatten(collect_set({fills})))",
         start="min(start)",
         end="max(end)",
+        changed="NOT bool_and(same)",
+        unchanged=f"""struct(
+            array_distinct(flatten(collect_set(if(same, {places}, NULL)))) AS covered,
+            min(if(same, start, NULL)) AS start,
+            max(if(same, end, NULL)) AS end,
+            false AS changed)""",
     )
     swaps = "size(array_distinct(transform(fills, fill -> xxhash64(fill.was, fill.now))))"
     values = "least(size(array_distinct(fills.was)), size(array_distinct(fills.now)))"
-    return project(
-        passages,
-        "*",
-        consistency=f"1 - ({swaps} - {values}) / greatest(size(fills), 1)",
-        changed="exists(fills, fill -> fill.was != fill.now)",
-    )
+    is_copy = f"""size(covered) - size(fills) >= {rules.min_words}
+        AND 1 - ({swaps} - {values}) / greatest(size(fills), 1) >= {rules.min_consistency}"""
+    counted = f"if({is_copy}, struct(covered, start, end, changed), unchanged)"
+    return project(passages, *pair, f"inline(array({counted}))").where("size(covered) > 0")
 
 
 def find_leaks(
@@ -207,11 +214,13 @@ def find_leaks(
     matches = union_all(_matching_windows(rows, block, rules) for block in blocks)
     pair = ["id", "version", "item_id", "item_version"]
     as_read = [*pair, "reading", "item_tokens"]
+    # Like clauses of an item also match each other, so whole copies decide where there are any.
+    whole_changed = "bool_or(if(size(covered) = item_tokens, changed, NULL))"
     overlaps = aggregate(
-        _passages(matches, as_read).where(f"consistency >= {rules.min_consistency}"),
+        _passages(matches, as_read, rules),
         as_read,
         matched_tokens="bigint(size(array_distinct(flatten(collect_set(covered)))))",
-        reparameterised="bool_or(changed)",
+        reparameterised=f"coalesce({whole_changed}, bool_or(changed))",
         start="min(start)",
         end="max(end)",
     )

@@ -128,12 +128,24 @@ class Templater:
 def template_windows(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The first token and the template hash of every window that lies within one text.
 
-    A window that is mostly slots would match any table of figures, so it keeps its values.
+    A window of slots alone would match any table of figures at every distance. It is given up to
+    three times instead: by its values, and by its template together with the nearest plain word
+    before it or after it. So a passage runs on through any number of slots.
     """
-    is_slot = tokens.kinds != WORD
-    hashes = hash_windows(np.where(is_slot, _PLACEHOLDERS[tokens.kinds], tokens.values), width)
-    slots = bounds_of(is_slot)
-    mostly_slots = 2 * (slots[width:] - slots[: len(hashes)]) > width
-    hashes = np.where(mostly_slots, hash_windows(tokens.values, width), hashes)
-    firsts = np.flatnonzero(tokens.rows[: len(hashes)] == tokens.rows[width - 1 :])
-    return firsts, hashes[firsts].view(np.int64)
+    is_word = tokens.kinds == WORD
+    hashes = hash_windows(np.where(is_word, tokens.values, _PLACEHOLDERS[tokens.kinds]), width)
+    within = tokens.rows[: len(hashes)] == tokens.rows[width - 1 :]
+    words_before = bounds_of(is_word)
+    has_word = words_before[width:] > words_before[: len(hashes)]
+    worded, bare = np.flatnonzero(within & has_word), np.flatnonzero(within & ~has_word)
+    firsts, templates = [worded], [hashes[worded]]
+    if len(bare):
+        firsts.append(bare)
+        templates.append(hash_windows(tokens.values, width)[bare])
+        words = np.concatenate([[-1], np.flatnonzero(is_word), [-1]])
+        for nearest in (words[words_before[bare]], words[words_before[bare] + 1]):
+            found = (nearest >= 0) & (tokens.rows[nearest] == tokens.rows[bare])
+            own, word = bare[found], nearest[found]
+            firsts.append(own)
+            templates.append(hashes[own] + mix(tokens.values[word] + (word - own).view(np.uint64)))
+    return np.concatenate(firsts), np.concatenate(templates).view(np.int64)

@@ -70,6 +70,33 @@ def test_a_name_or_number_of_several_words_fills_one_slot(spark):
     assert embedded(renamed)[found[0].start : found[0].end] == renamed
 
 
+def test_copies_that_are_mostly_slots_leak_and_tables_of_figures_do_not(spark):
+    def figures(first):
+        return " ".join(map(str, range(first, first + 30)))
+
+    race = "{} drives {} in {} hours and {} drives {} in {} hours. Who is faster?"
+    items = [
+        race.format("Tom", "60 miles", 2, "Ann", "90 miles", 3),
+        f"Find the median of {figures(100)}",
+        f"{figures(200)} has which mode?",
+        FIGURES,
+        "Al ran 1 km in 2 hours, Bo ran 3 km in 4 hours, Cy ran 5 km in 6 hours. Who won?",
+    ]
+    passages = {
+        race.format("Raj", "80 km", 4, "Mia", "50 km", 5): (0, 18, True),
+        race.format("Raj", "7 km", 7, "Raj", "7 feet", 7): None,
+        f"Find the median of {figures(300)}": (1, 34, True),
+        f"{figures(300)} has which mode?": (2, 33, True),
+        f"Table of {figures(300)} has": None,
+        FIGURES.replace("17", "18"): (3, 12, False),
+        items[4]: (4, 23, False),
+    }
+    found = by_id(find_leaks(documents(spark, map(embedded, passages)), benchmark(spark, items)))
+    assert {
+        key: (row.item_id, row.matched_tokens, row.reparameterised) for key, row in found.items()
+    } == {at: leak for at, leak in enumerate(passages.values()) if leak}
+
+
 def test_odd_rows_have_defined_verdicts(spark, either_join):
     rows = [(0, None), (1, ""), (2, f"{prose(400_000, 1)} {ITEM}"), (3, ITEM), (3, ITEM)]
     docs = corpus.with_clashes(documents(spark, [*rows, (4, "😀\0" + "q" * 10**6), (None, ITEM)]))
