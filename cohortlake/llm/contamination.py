@@ -43,7 +43,7 @@ class LeakRules:
     cover ``min_tokens`` of its tokens or the share ``min_coverage`` of them.
 
     A benchmark of more than ``block_bytes`` is searched block by block, one scan each, which bounds
-    what a task holds of it.
+    the windows that a task holds. Words are typed by the whole benchmark, so no verdict changes.
     """
 
     window: int = 8
@@ -101,7 +101,7 @@ def _readings(
 
 
 def _lexicon(items: DataFrame) -> Broadcast:
-    """The words of a block and their kinds. One use in lower case makes a word no name."""
+    """The benchmark's words and their kinds. One use in lower case makes a word no name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = Tokenizer()
@@ -116,9 +116,10 @@ def _lexicon(items: DataFrame) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(lexicon)
 
 
-def _matching_windows(rows: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+def _matching_windows(
+    rows: DataFrame, items: DataFrame, lexicon: Broadcast, rules: LeakRules
+) -> DataFrame:
     """Every window of a document beside every window of a block that has its template."""
-    lexicon = _lexicon(items)
 
     def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, reading, tokens in _readings(batches, lexicon):
@@ -211,7 +212,8 @@ def find_leaks(
     items, found = measured_checkpoint(distinct, size="sum(octet_length(text))")
     count = ceil((found["size"] or 1) / rules.block_bytes)
     blocks = (items.where(f"pmod(version, {count}) = {block}") for block in range(count))
-    matches = union_all(_matching_windows(rows, block, rules) for block in blocks)
+    lexicon = _lexicon(items)
+    matches = union_all(_matching_windows(rows, block, lexicon, rules) for block in blocks)
     pair = ["id", "version", "item_id", "item_version"]
     as_read = [*pair, "reading", "item_tokens"]
     # Like clauses of an item also match each other, so whole copies decide where there are any.

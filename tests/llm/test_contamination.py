@@ -97,6 +97,24 @@ def test_copies_that_are_mostly_slots_leak_and_tables_of_figures_do_not(spark):
     } == {at: leak for at, leak in enumerate(passages.values()) if leak}
 
 
+def test_blocks_change_no_verdict(spark):
+    items = [
+        "Mark sells ripe plums at noon",
+        "Bill paints old boats in spring",
+        "Tom feeds wild geese every winter",
+        "please mark the right answer below",
+        "they split the bill after dinner",
+        "one red rose grew by the wall",
+    ]
+    copies = [f"{name} {own.split(' ', 1)[1]}" for own in items[:3] for name in ("Omar", "Rose")]
+    docs = documents(spark, map(embedded, copies))
+    whole, in_blocks = (
+        by_id(find_leaks(docs, benchmark(spark, items), rules))
+        for rules in (LeakRules(), LeakRules(block_bytes=70))
+    )
+    assert whole and in_blocks == whole
+
+
 def test_odd_rows_have_defined_verdicts(spark, either_join):
     rows = [(0, None), (1, ""), (2, f"{prose(400_000, 1)} {ITEM}"), (3, ITEM), (3, ITEM)]
     docs = corpus.with_clashes(documents(spark, [*rows, (4, "😀\0" + "q" * 10**6), (None, ITEM)]))
