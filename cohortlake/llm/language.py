@@ -6,8 +6,11 @@ estimates the cross entropy (Ziv and Merhav, 1993). The language that needs the
 Nothing is shuffled to predict.
 """
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.arrays import cuts, utf8
+from cohortlake.llm.arrays import cuts, mix, sliced, utf8
 from cohortlake.llm.automaton import Automaton, PhraseCutter, build_automaton
 from cohortlake.llm.columns import column, unicode_of, with_fields
 from cohortlake.operators.frames import aggregate, project
@@ -25,6 +28,8 @@ UNDETERMINED = "und"
 _SPACE = ord(" ")
 # UTF-8 never holds this byte, so no phrase runs across it.
 _END_OF_TEXT = 0xFF
+# Much longer than a usual phrase, so that few phrases are lost at an excerpt's ends.
+_EXCERPT_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -50,13 +55,22 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, np.concatenate([[0], np.flatnonzero(data == _END_OF_TEXT) + 1])
 
 
-def _reference(texts: pa.Array, size: int) -> bytes:
+def _excerpts(text: bytes, size: int) -> bytes:
+    """At most ``size`` bytes of a text: from each of its equal parts, an excerpt placed by hash."""
+    if not 0 < size < len(text):
+        return text[:size]
+    count = ceil(size / _EXCERPT_BYTES)
+    taken, skipped = (np.arange(count + 1) * total // count for total in (size, len(text) - size))
+    draws = mix(np.arange(count, dtype=np.uint64) + np.uint64(zlib.crc32(text))).view(np.int64)
+    starts = taken[:-1] + skipped[:-1] + draws % (np.diff(skipped) + 1)
+    return b"".join(text[start:end] for start, end in zip(starts, starts + np.diff(taken)))
+
+
+def _reference(texts: list[bytes], size: int) -> bytes:
     """At most ``size`` bytes, shared evenly between the texts as far as their lengths allow."""
-    data, _ = _letters(texts)
-    pieces = sorted(data.tobytes().split(bytes([_END_OF_TEXT])), key=lambda own: (len(own), own))
     reference = b""
-    for used, piece in enumerate(pieces):
-        reference += piece[: (size - len(reference)) // (len(pieces) - used)]
+    for used, text in enumerate(sorted(texts, key=lambda own: (len(own), own))):
+        reference += _excerpts(text, (size - len(reference)) // (len(texts) - used))
     return reference
 
 
@@ -83,8 +97,9 @@ def train_language_model(
     """Build one automaton per language, each in a task of its own.
 
     A language is learned from the ``sample_documents`` distinct texts with the lowest hashes, which
-    give ``reference_bytes`` between them. So the model depends neither on the order of the rows nor
-    on copies, and it takes at most ``36 * reference_bytes`` bytes per language. More than
+    give ``reference_bytes`` between them. A text that is longer than its share gives excerpts from
+    hash-chosen positions over its whole length. So the model depends neither on the order of the
+    rows nor on copies, and it takes at most ``36 * reference_bytes`` bytes per language. More than
     ``max_languages`` labels are an error. Rows without a label or without a letter teach nothing.
     """
     rows = labelled.select(
@@ -98,18 +113,25 @@ def train_language_model(
     if not limits:
         return LanguageModel((), (), ())
 
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """No text can give more than a whole reference, which bounds a language's task."""
+        for batch in sliced(batches):
+            data, bounds = _letters(batch["text"])
+            texts = (data[start : end - 1].tobytes() for start, end in pairwise(bounds))
+            letters = pa.array([_excerpts(text, reference_bytes) for text in texts], pa.binary())
+            yield batch.select(["lang", "draw"]).append_column("letters", letters)
+
     def learn(sample: pa.Table) -> pa.Table:
-        texts = sample.sort_by("draw")["text"][:sample_documents]
-        reference = _reference(texts.combine_chunks(), reference_bytes)
+        texts = sample.sort_by("draw")["letters"][:sample_documents]
+        reference = _reference(texts.to_pylist(), reference_bytes)
         edges = np.array(build_automaton(reference)).tobytes()
         return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
     highest = F.create_map(*map(F.lit, chain.from_iterable(limits)))[F.col("lang")]
-    sample = project(
-        rows.where(F.col("draw") <= highest), "lang", "draw", text=f"left(text, {reference_bytes})"
-    )
+    drawn = rows.where(F.col("draw") <= highest).distinct()
+    sample = drawn.mapInArrow(shorten, "lang STRING, draw LONG, letters BINARY")
     schema = "lang STRING, size LONG, edges BINARY"
-    learned = sample.distinct().groupBy("lang").applyInArrow(learn, schema).toArrow()
+    learned = sample.groupBy("lang").applyInArrow(learn, schema).toArrow()
     languages, sizes, edges = learned.sort_by("lang").to_pydict().values()
     automata = (Automaton(*np.frombuffer(own, np.int32).reshape(3, -1)) for own in edges)
     return LanguageModel(tuple(languages), tuple(automata), tuple(sizes))

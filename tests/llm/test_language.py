@@ -87,6 +87,17 @@ def test_the_model_is_bounded_and_ignores_order_and_copies(spark):
     assert first.reference_bytes == (300,) and np.array_equal(first.automata, second.automata)
 
 
+@pytest.mark.parametrize("menus", [10, 200])
+def test_languages_are_learned_from_behind_a_shared_header(spark, menus):
+    header = "home news contact login " * menus
+    rows = [(lang, header + text * (menus + at)) for lang, text in LABELLED[:4] for at in range(9)]
+    learned = train_language_model(labelled(spark, rows), reference_bytes=3_000)
+    docs = documents(spark, ["the children are playing", "die Kinder spielen im Garten"])
+    found = by_id(identify_language(docs, learned))
+    assert [found[at].lang_pred for at in range(2)] == ["en", "de"]
+    assert all(row.score > 0.9 for row in found.values())
+
+
 def test_without_labels_everything_is_undetermined(spark, model):
     unlearned = train_language_model(labelled(spark, []))
     (row,) = identify_language(documents(spark, ["some words"]), unlearned).collect()
