@@ -100,9 +100,11 @@ def train_secret_model(
         *(unicode_of(name).alias(name) for name in ("path", "text")),
         *(F.col(name).cast("long") for name in ("start", "end")),
     ).where("id IS NOT NULL AND 0 <= start AND start < end AND end <= length(text)")
-    draw = F.pmod(F.xxhash64(F.lit(seed), *usable.columns), F.lit(2**52)) / 2**52
-    about_twice = usable.where(draw * findings.count() < 2 * max_findings)
-    drawn = about_twice.distinct().orderBy(draw).limit(max_findings)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *usable.columns), F.lit(2**52))
+    # The hashes alone settle where the sample ends, so no other finding's text is shuffled.
+    lowest = usable.select(draw.alias("draw")).distinct().orderBy("draw").limit(max_findings)
+    highest = aggregate(lowest, [], draw="max(draw)").first().draw
+    drawn = usable.where(draw <= F.lit(highest)).distinct().orderBy(draw).limit(max_findings)
     sample, verdicts = measured_checkpoint(drawn, both="min(id) < max(id)")
     if not verdicts["both"]:
         return SecretModel(None, frozenset(CODE_WORDS))

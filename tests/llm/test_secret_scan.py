@@ -81,6 +81,15 @@ def test_odd_rows_have_defined_findings(spark, model):
     assert scan_for_secrets(docs.limit(0), model).collect() == []
 
 
+def test_unusable_and_repeated_rows_take_no_place_in_the_sample(spark):
+    words = [f"word{letter}" for letter in string.ascii_lowercase]
+    judged = [("a", f"Ab1Ab1 {word}", 0, 6, at % 2 == 0) for at, word in enumerate(words)]
+    others = [("a", "abc", 0, 3, None), ("a", "abc", 2, 9, False), judged[0]] * 2_000
+    findings = spark.createDataFrame(judged + others, FINDINGS)
+    trained = train_secret_model(findings, max_findings=len(judged), trees=2, depth=2)
+    assert trained.forest and trained.dictionary >= set(words)
+
+
 def test_without_judged_findings_every_candidate_stands(spark):
     untrained = train_secret_model(spark.createDataFrame([], FINDINGS))
     docs = documents(spark, ["token = your_token_here"]).withColumn("source", F.lit("a"))
