@@ -8,6 +8,8 @@ and its *position* is the number of tokens that all sources have demanded by the
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +17,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.columns import column, id_of, text_of, whole_row
-from cohortlake.operators.frames import aggregate, checkpoint, project
-from cohortlake.operators.joins import attach, broadcast_if_small
-from cohortlake.operators.running import with_sum_before
+from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
+from cohortlake.operators.joins import attach, broadcast_if_small, key_bytes
+from cohortlake.operators.running import with_row_number, with_sum_before
 
 type Source = str | None
 type Schedule = Sequence[tuple[float, float]]
 type Schedules = Mapping[Source, Schedule] | Callable[[list[Source]], Mapping[Source, Schedule]]
 
-# Schedules are configuration, so the list of sources is brought to the application.
-MAX_SOURCES = 100_000
-
 _WORD = r"[^\x20\x09-\x0D]+"
 _DOCUMENT = ["id", "source", "version"]
 _CURVE = "STRUCT<before DOUBLE, rate DOUBLE, growth DOUBLE>"
-_DEMAND = f"""source STRING, source_size LONG, target DOUBLE,
-    phases ARRAY<STRUCT<own {_CURVE}, total {_CURVE}>>"""
+_DEMAND = f"schedule LONG, phases ARRAY<STRUCT<own {_CURVE}, total {_CURVE}>>"
+
+
+@dataclass(frozen=True)
+class InTurn:
+    """Schedules that are dealt to the sorted sources in turn, however many those are."""
+
+    schedules: Sequence[Schedule]
+
+    def __call__(self, sources: list[Source]) -> dict[Source, Schedule]:
+        return dict(zip(sources, cycle(self.schedules)))
 
 
 def capped_targets(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.ndarray:
@@ -53,42 +61,105 @@ def _curves(opening: np.ndarray, closing: np.ndarray) -> list[dict[str, float]]:
     return [{"before": before, "rate": rate, "growth": growth} for before, rate, growth in parts]
 
 
-def _demands(
-    sizes: dict[Source, int], schedules: Mapping[Source, Schedule], budget: float, max_epochs: int
-) -> list[dict]:
-    """Each source's target, and its demand in the phases between the moments of all schedules."""
-    knots = [sorted(schedules.get(source) or [(0, 0)]) for source in sizes]
+def _lookup(beside: DataFrame, rows: list[dict], schema: str) -> DataFrame:
+    """Configuration as a table to join."""
+    table = pa.Table.from_pylist(rows)
+    frame = beside.sparkSession.createDataFrame(table if rows else [], schema)
+    return broadcast_if_small(frame, 2 * table.nbytes)
+
+
+def _scheduled(sources: DataFrame, schedules: Schedules) -> tuple[DataFrame, Sequence[Schedule]]:
+    """Add each source's ``schedule``, which is null or a place in the returned list."""
+    if isinstance(schedules, InTurn):
+        ranked = with_row_number(sources, [], ["isnull(source)", "source"], "turn")
+        place = f"try_mod(turn - 1, {len(schedules.schedules)})"
+        return project(ranked, *sources.columns, schedule=place), schedules.schedules
+    if callable(schedules):
+        names = sources.select("source").toArrow()["source"].to_pylist()
+        schedules = schedules(sorted(names, key=lambda name: (name is None, name)))
+    named = [name for name, own in schedules.items() if own and isinstance(name, str | None)]
+    entries = [{"source": name, "entry": at} for at, name in enumerate(named)]
+    listed = _lookup(sources, entries, "source STRING, entry LONG")
+    present = attach(sources, listed, ["source"], "inner")
+    places, rows = {}, []
+    for at in sorted(present.select("entry").toArrow()["entry"].to_pylist()):
+        own = tuple(map(tuple, schedules[named[at]]))
+        rows.append({"source": named[at], "schedule": places.setdefault(own, len(places))})
+    lookup = _lookup(sources, rows, "source STRING, schedule LONG")
+    return attach(sources, lookup, ["source"]), list(places)
+
+
+def _rates(schedules: Sequence[Schedule]) -> np.ndarray:
+    """Each schedule's opening and closing rate in the phases between the moments of them all."""
+    knots = [sorted(own or [(0, 0)]) for own in schedules]
     if not all(0 <= at <= 1 and 0 <= weight < np.inf for own in knots for at, weight in own):
         raise ValueError("a schedule needs moments from 0 to 1 and finite weights of 0 or more")
     moments = np.unique([0, 1, *(at for own in knots for at, _ in own)])
     weights = np.array([np.interp(moments, *zip(*own)) for own in knots]).reshape(-1, len(moments))
-    rates = np.stack([weights[:, :-1], weights[:, 1:]], axis=1) * np.diff(moments)
+    return np.stack([weights[:, :-1], weights[:, 1:]], axis=1) * np.diff(moments)
+
+
+def _share(sources: DataFrame, integrals: np.ndarray, budget: float) -> tuple[float, np.ndarray]:
+    """The target per weight of the sources below their caps, and the sum of targets by schedule.
+
+    A schedule's sources form two pools, the full ones and the others. The budget is shared between
+    the pools again until no further source fills up.
+    """
+    level, full, sums = 0.0, None, np.zeros(len(integrals))
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        marked = sources.where("weight > 0").withColumn("is_full", is_full)
+        pooled = aggregate(marked, ["schedule", "is_full"], members="count(*)", cap="sum(cap)")
+        if not (pools := sorted(pooled.collect())):
+            return level, sums
+        places, are_full, members, caps = map(np.array, zip(*pools))
+        if members[are_full].sum() == full:
+            return level, sums
+        full, weights = members[are_full].sum(), members * integrals[places]
+        targets = capped_targets(weights, np.where(are_full, caps, np.inf), budget)
+        level = max(level, float((targets / weights).max()))
+        sums = np.bincount(places, targets, len(integrals))
+
+
+def _demands(
+    totals: DataFrame, schedules: Schedules, budget: float | None, max_epochs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each source's target and schedule, and each schedule's demand by phase for a target of 1."""
+    scheduled, distinct = _scheduled(totals, schedules)
+    rates = _rates(distinct)
     integrals = rates.sum(axis=(1, 2)) / 2
-    targets = capped_targets(integrals, max_epochs * np.array([*sizes.values()], float), budget)
-    rates *= (targets / np.where(integrals > 0, integrals, 1))[:, None, None]
-    totals = _curves(*rates.sum(axis=0))
-    return [
-        {
-            "source": source,
-            "source_size": size,
-            "target": target,
-            "phases": [{"own": a, "total": b} for a, b in zip(_curves(*own), totals)],
-        }
-        for (source, size), target, own in zip(sizes.items(), targets, rates)
+    weights = [{"schedule": at, "weight": weight} for at, weight in enumerate(integrals)]
+    lookup = _lookup(totals, weights, "schedule LONG, weight DOUBLE")
+    sources, found = measured_checkpoint(
+        project(attach(scheduled, lookup, ["schedule"]), "*", cap=f"source_size * {max_epochs}D"),
+        tokens="coalesce(sum(source_size), 0)",
+        size=key_bytes("coalesce(source, '')"),
+    )
+    level, sums = _share(sources, integrals, found["tokens"] if budget is None else budget)
+    target = F.when(F.col("weight") > 0, F.least("cap", F.col("weight") * level)).otherwise(0.0)
+    targets = sources.select("source", "source_size", "schedule", target.alias("target"))
+
+    rates /= np.where(integrals > 0, integrals, 1)[:, None, None]
+    overall = _curves(*(rates * sums[:, None, None]).sum(axis=0))
+    demands = [
+        {"schedule": at, "phases": [{"own": a, "total": b} for a, b in zip(_curves(*own), overall)]}
+        for at, own in enumerate(rates)
     ]
+    return broadcast_if_small(targets, found["size"]), _lookup(totals, demands, _DEMAND)
 
 
 def _position(token: Column) -> Column:
     """Invert a source's demand at one of its tokens, and give the total demand at that moment."""
+    reached = token / F.col("target")
 
     def within(phase: Column) -> Column:
         own, total = phase["own"], phase["total"]
-        ahead = token - own["before"]
+        ahead = reached - own["before"]
         root = F.sqrt(F.greatest(own["rate"] ** 2 + 2 * own["growth"] * ahead, F.lit(0)))
         share = F.least(F.try_divide(2 * ahead, own["rate"] + root), F.lit(1))
         return total["before"] + total["rate"] * share + total["growth"] * share * share / 2
 
-    begun = F.filter("phases", lambda phase: phase["own"]["before"] < token)
+    begun = F.filter("phases", lambda phase: phase["own"]["before"] < reached)
     return F.transform(F.slice(begun, -1, 1), within)[0]
 
 
@@ -117,6 +188,9 @@ def plan_curriculum(
     corpus, and none gives more than ``max_epochs`` times its own size. Documents are taken whole,
     so a source misses its target by at most half a document.
 
+    There may be any number of sources. With a mapping or :class:`InTurn` they stay in a table; any
+    other function needs the list of their names, which is then brought to the application.
+
     Returns ``doc_id``, ``size``, ``source_size``, the source's ``target``, what is ``taken`` of the
     document, its ``source``, its ``positions``, one per epoch, and a hash of its text as
     ``version``. The result depends on the rows and the seed, not on their order or partitions.
@@ -131,18 +205,8 @@ def plan_curriculum(
     rows = docs.select(*_identity(id_col, text_col, source_col), size.cast("long").alias("size"))
     sized = checkpoint(aggregate(rows, _DOCUMENT, size="sum(greatest(size, 0))"))
 
-    totals = aggregate(sized, ["source"], size="sum(size)").take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"{source_col} holds more than {MAX_SOURCES} sources")
-    sizes = dict(sorted(totals, key=lambda total: (total.source is None, total.source)))
-    demands = _demands(
-        sizes,
-        schedules(list(sizes)) if callable(schedules) else schedules,
-        sum(sizes.values()) if budget is None else budget,
-        max_epochs,
-    )
-    table = pa.Table.from_pylist(demands)
-    demand = docs.sparkSession.createDataFrame(table if demands else [], _DEMAND)
+    totals = aggregate(sized, ["source"], source_size="sum(size)")
+    targets, demands = _demands(totals, schedules, budget, max_epochs)
 
     drawn = project(sized, "*", draw=f"xxhash64({int(seed)}, id, version)")
     laid_out = with_sum_before(drawn, ["source"], ["draw", "id", "version"], "size", "before")
@@ -153,7 +217,7 @@ def plan_curriculum(
                 epoch -> epoch * source_size + before + size / 2),
             token -> size > 0 AND token < target)"""
     )
-    placed = attach(laid_out, broadcast_if_small(demand, 2 * table.nbytes), ["source"], "inner")
+    placed = attach(attach(laid_out, targets, ["source"], "inner"), demands, ["schedule"])
     return project(
         placed.withColumn("positions", F.transform(due, _position)),
         "id AS doc_id",

@@ -2,7 +2,6 @@
 
 import uuid
 from datetime import UTC, datetime
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from cohortlake.llm.articles import extract_articles
 from cohortlake.llm.batches import limit_batches
 from cohortlake.llm.chats import format_chats
 from cohortlake.llm.contamination import flag_contaminated
-from cohortlake.llm.curriculum import Schedule, Source, plan_curriculum
+from cohortlake.llm.curriculum import InTurn, plan_curriculum
 from cohortlake.llm.exact import exact_duplicate_groups, without_white_space
 from cohortlake.llm.jaccard import near_duplicate_groups
 from cohortlake.llm.language import identify_language, train_language_model
@@ -27,6 +26,7 @@ _SCHEDULES = (
     [(0, 1), (0.5, 3), (1, 1)],
     [(0, 0), (1, 2)],
 )
+rotating_schedules = InTurn(_SCHEDULES)
 
 _CAPTURED_AT = datetime(2026, 9, 30, tzinfo=UTC)
 
@@ -37,11 +37,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
-def rotating_schedules(sources: list[Source]) -> dict[Source, Schedule]:
-    """Deal the fading, peaking and rising schedule to the sources in turn."""
-    return dict(zip(sources, cycle(_SCHEDULES)))
-
-
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a curriculum takes of each document and when, in order of first use.
 

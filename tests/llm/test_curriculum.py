@@ -73,6 +73,29 @@ def test_odd_rows_have_defined_shares(spark):
     assert stream.columns == [*docs.columns, "epoch"] and corpus.has_clashes_untouched(stream)
 
 
+def test_very_many_sources_get_their_capped_targets(spark):
+    count, budget = 100_002, 2_000_000
+    docs = spark.range(count).selectExpr(
+        "id AS doc_id",
+        "'w' AS text",
+        f"if(id < {count - 1}, format_string('site%06d', id), NULL) AS source",
+        "1 + id % 20 AS tokens",
+    )
+    plan = plan_curriculum(docs, queries.rotating_schedules, size_col="tokens", budget=budget)
+    found = plan.toArrow().sort_by("doc_id")
+    weights, caps = np.resize([5.0, 2, 1], count), 3.0 * (1 + np.arange(count) % 20)
+    assert np.allclose(found["target"], capped_targets(weights, caps, budget))
+    positions = found["positions"].combine_chunks().flatten().to_numpy()
+    assert 0 < positions.min() and positions.max() < budget
+
+
+def test_schedules_in_turn_give_the_plan_of_their_mapping(spark):
+    rows = [(at, "w " * (1 + at % 7), source) for at, source in enumerate([None, *"bBé😀ｚ"] * 5)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    listed = plan_curriculum(docs, lambda sources: queries.rotating_schedules(sources))
+    assert by_id(plan_curriculum(docs, queries.rotating_schedules)) == by_id(listed)
+
+
 def test_token_counts_can_stand_in_for_words(spark):
     docs = spark.createDataFrame([(1, "a", "s", 7), (2, "b", "s", None)], f"{SCHEMA}, tokens INT")
     plan = by_id(plan_curriculum(docs, {"s": STEADY}, size_col="tokens", budget=14))
