@@ -6,18 +6,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.functions.sql import is_in
 from cohortlake.llm import warc
 from cohortlake.llm.articles import extract_articles
 from cohortlake.llm.batches import limit_batches
 from cohortlake.llm.chats import format_chats
+from cohortlake.llm.clusters import cluster_embeddings
 from cohortlake.llm.contamination import flag_contaminated
 from cohortlake.llm.curriculum import InTurn, plan_curriculum
 from cohortlake.llm.exact import exact_duplicate_groups, without_white_space
 from cohortlake.llm.jaccard import near_duplicate_groups
 from cohortlake.llm.language import identify_language, train_language_model
+from cohortlake.llm.licenses import find_license_notices
 from cohortlake.llm.lines import drop_repeated_lines
+from cohortlake.llm.repeats import find_periodic_runs
 from cohortlake.llm.warc_files import DamagedArchive
-from cohortlake.operators.frames import project, spread
+from cohortlake.operators.frames import evaluate_once, project, spread
 from cohortlake.session import shared_folder
 
 # A source that fades, one that peaks halfway and one that comes in late. They average 5, 2 and 1.
@@ -30,6 +34,9 @@ rotating_schedules = InTurn(_SCHEDULES)
 
 _CAPTURED_AT = datetime(2026, 9, 30, tzinfo=UTC)
 
+# The notices whose exact places the license report counts.
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder, with the session's batches sized for texts."""
@@ -119,3 +126,66 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = train_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repeated run, and digests of runs and kept words.
+
+    A run has six words and four periods or more. Of equally repeated runs the first is shown.
+    """
+    is_stronger = "run.length * best.period > best.length * run.period"
+    found = evaluate_once(
+        find_periodic_runs(docs.select("doc_id", "text")),
+        best=f"reduce(runs, get(runs, 0), (best, run) -> if({is_stronger}, run, best))",
+    )
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    spaced = r"trim(regexp_replace(coalesce(collapsed, ''), r'\s{2,}|[\t-\r]', ' '))"
+    return project(
+        found,
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        exponent_milli="1000 * best.length DIV best.period",
+        runs_sha256=f"sha2(array_join({lines}, ''), 256)",
+        collapsed_sha256=f"sha2({spaced}, 256)",
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, and the similarity of its best notice as ``score``.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places where one of
+    the ``BASE_PHRASES`` stands without an edit.
+    """
+
+    def labels(notices: str) -> str:
+        return f"array_join(array_sort(array_distinct({notices}.label)), ',')"
+
+    is_base = f"own.edits = 0 AND {is_in('own.phrase', BASE_PHRASES)}"
+    found = find_license_notices(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return project(
+        evaluate_once(found, base=f"filter(notices, own -> {is_base})"),
+        "doc_id",
+        "n_words",
+        n_base="bigint(size(base))",
+        first_word="array_min(base.word)",
+        last_word="array_max(base.word)",
+        base_labels=labels("base"),
+        labels=labels("notices"),
+        score="coalesce(array_max(notices.similarity), 0)",
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place among eight clusters after ten rounds, with the inertia they leave."""
+    found = cluster_embeddings(read_table(spark, folder, "embeddings"), k=8, dimensions=64, seed=3)
+    inertia = found.clusters.agg(F.sum("inertia")).first()[0]
+    clusters = project(
+        found.clusters,
+        "cluster",
+        cluster_inertia="try_cast(inertia AS LONG)",
+        inertia=f"try_cast({inertia or 0} AS LONG)",
+        centroid_sha256="sha2(array_join(centroid, ','), 256)",
+    )
+    members = found.members.join(F.broadcast(clusters), "cluster")
+    return project(members, "id AS vec_id", "* EXCEPT (id)")

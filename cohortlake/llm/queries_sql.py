@@ -69,3 +69,28 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+EXACT_LICENSE_PLACES = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
+), ahead AS (
+    SELECT doc_id, place, lead(word, 3) OVER own AS fourth,
+           word || ' ' || lead(word, 1) OVER own || ' ' || lead(word, 2) OVER own AS three
+    FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+), places AS (
+    SELECT doc_id, place,
+           CASE WHEN three = 'under the mit' AND fourth = 'license' THEN 'mit'
+                WHEN three = 'apache license version' AND fourth = '2' THEN 'apache-2'
+                WHEN three = 'cc by nc' THEN 'cc-by-nc' END AS label
+    FROM ahead WHERE label IS NOT NULL
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM worded LEFT JOIN places USING (doc_id) GROUP BY doc_id
+"""
