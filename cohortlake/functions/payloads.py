@@ -1,18 +1,12 @@
 """Strict JSON parsing, canonical JSON and content hashes, on Spark's variant type."""
 
 import secrets
-from collections.abc import Iterable
 
 from cohortlake.functions.sql import case, is_in
 
 _SEAL = secrets.randbits(62)
 
 
-def text_fields(names: Iterable[str]) -> str:
-    """Declare fields that are read as text: a string's content, else the canonical JSON."""
-    return ", ".join(f"`{name}` STRING" for name in names)
-
-
 def parse_json(column: str, as_type: str = "VARIANT") -> str:
     """Exactly one JSON value, converted to a type; null for anything else.
 
@@ -52,11 +46,6 @@ def sha256(column: str) -> str:
     return f"sha2({column}, 256)"
 
 
-def payload_hash(value: str) -> str:
-    """A hash of a JSON value's content, whatever its member order and spacing."""
-    return sha256(canonical_json(value))
-
-
 def is_object(value: str) -> str:
     """Whether a JSON value is an object."""
     return f"isnotnull(try_cast({value} AS STRUCT<>))"

@@ -43,7 +43,9 @@ def _listings(
 
 
 def _store(context: Context, run: Run, spec: TableSpec, rows: DataFrame, source: Listings) -> None:
-    written = context.warehouse.table(spec).upsert_changes(run.stamp(rows), keep=["received_at"])
+    table, written = context.warehouse.table(spec), 0
+    if source.page_count:
+        written = table.upsert_changes(run.stamp(rows), keep=["received_at"])
     newest = max(source.last_response_id or 0, run.checkpoint.get("last_response_id", 0))
     run.commit(written, last_response_id=newest)
 

@@ -38,6 +38,7 @@ from cohortlake.sources.resources import (
     RESOURCES,
     SESSIONS,
     Resource,
+    without_fields,
 )
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.table import TableSpec
@@ -81,6 +82,10 @@ def _listings(*resources: Resource) -> Input:
     return lambda context: walk_listings(context.landing.read("api_pages"), *resources)
 
 
+def _verdicts(*resources: Resource) -> Input:
+    return _listings(*without_fields(*resources))
+
+
 def _today(context: Context) -> date:
     return context.settings.today
 
@@ -117,20 +122,21 @@ REPORTS: dict[str, Report] = {
     "reconcile_run_counts": _over(audit.reconcile_counts, _runs, _audit_trail),
     "table_integrity": _table_integrity,
     # The API
-    "check_listing_completeness": _over(Listings.completeness, _listings(*RESOURCES)),
+    "check_listing_completeness": _over(Listings.completeness, _verdicts(*RESOURCES)),
     "api_request_reliability": _over(api_health.request_reliability, "api_pages"),
     "api_field_inventory": _over(api_health.field_inventory, "api_pages"),
     "raw_version_growth": _over(raw.version_growth, catalog.RAW_RECORDS),
+    "vanished_records": _over(raw.vanished_records, "api_pages"),
     "pending_requests": _over(
         requests.pending_requests,
         catalog.BRONZE_COURSE_CATALOGUE,
         catalog.BRONZE_CLASS_LOOKUP,
         catalog.BRONZE_CLASS_SESSIONS,
         catalog.BRONZE_STUDENTS,
-        _listings(CLASSES, SESSIONS, COURSE_ENROLLMENTS),
+        _verdicts(CLASSES, SESSIONS, COURSE_ENROLLMENTS),
     ),
     "missing_report_chunks": _over(
-        requests.missing_report_chunks, _planned_chunks, _listings(ENROLLMENT_REPORTS)
+        requests.missing_report_chunks, _planned_chunks, _verdicts(ENROLLMENT_REPORTS)
     ),
     "missing_class_sessions": _over(
         requests.missing_class_sessions,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cohortlake.functions.payloads import json_kind
 from cohortlake.operators.frames import aggregate, checkpoint, project
 from cohortlake.operators.running import with_previous
+from cohortlake.sources.documents import VARIANT
 from cohortlake.sources.resources import RESOURCES
 from cohortlake.sources.responses import all_objects, classify_responses
 
@@ -36,10 +37,10 @@ def field_inventory(pages: DataFrame) -> DataFrame:
     The jobs read declared fields only, so this is where a renamed or retyped field shows up.
     """
     members = project(
-        all_objects(pages, *RESOURCES),
+        all_objects(pages, *(each.read_as(VARIANT) for each in RESOURCES)),
         "resource",
         "received_at",
-        "explode(CAST(record AS MAP<STRING, VARIANT>)) AS (field_name, value)",
+        "explode(try_cast(record AS MAP<STRING, VARIANT>)) AS (field_name, value)",
     )
     return aggregate(
         project(members, "*", json_kind=json_kind("value")),

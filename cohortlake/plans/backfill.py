@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from cohortlake.functions.payloads import parse_json, payload_hash, sha256
+from cohortlake.functions.payloads import sha256
 from cohortlake.operators.frames import aggregate, project
 from cohortlake.operators.joins import join
+from cohortlake.sources.documents import with_payload_hash
 
 _STORE, _ID = "legacy_source_database", "legacy_source_id"
 _LOG_NAMES = {"source_database": _STORE, "legacy_id": _ID}
@@ -32,8 +33,12 @@ def changed_since_copy(legacy: DataFrame, log: DataFrame) -> DataFrame:
 
     Payloads that are JSON are compared by content, and others as text.
     """
-    content = f"coalesce({payload_hash(parse_json('raw_payload'))}, {sha256('raw_payload')})"
-    copies = project(log.dropna(subset=[_STORE, _ID]), _STORE, _ID, stored_sha256=content)
-    originals = project(legacy.withColumnsRenamed(_LOG_NAMES), _STORE, _ID, legacy_sha256=content)
+
+    def hashed(events: DataFrame, name: str) -> DataFrame:
+        content = {name: f"coalesce(of_json, {sha256('raw_payload')})"}
+        return project(with_payload_hash(events, "of_json", "raw_payload"), _STORE, _ID, **content)
+
+    copies = hashed(log.dropna(subset=[_STORE, _ID]), "stored_sha256")
+    originals = hashed(legacy.withColumnsRenamed(_LOG_NAMES), "legacy_sha256")
     pairs = join(copies.distinct(), originals, [_STORE, _ID])
     return pairs.where("NOT stored_sha256 <=> legacy_sha256")

@@ -8,7 +8,7 @@ listed batches more than once, so callers checkpoint those first.
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.numbers import integer, number
-from cohortlake.functions.payloads import field, payload_hash, text_fields
+from cohortlake.functions.payloads import sha256
 from cohortlake.functions.sql import case, first_label, is_in, struct, translate
 from cohortlake.functions.text import trim
 from cohortlake.functions.times import epoch_date
@@ -16,8 +16,9 @@ from cohortlake.operators.frames import aggregate, checkpoint, project, union_al
 from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import last_per_key
 from cohortlake.operators.running import with_previous, with_row_number
+from cohortlake.sources.documents import ITSELF, JSON, TEXT
 from cohortlake.sources.listings import RECORD_ORDER, Listings
-from cohortlake.sources.resources import BATCHES, CATALOGUE
+from cohortlake.sources.resources import BATCHES, CATALOGUE, CATALOGUE_FIELDS
 from cohortlake.sources.responses import all_objects
 
 # The status that a batch listing was requested with ends its request key.
@@ -29,42 +30,9 @@ COURSE_STATUSES = ("Completed", "Ongoing", "Upcoming")
 TEST_BATCH_PHRASE = "test batch"
 TEST_COURSE_WORDS = ("test", "demo", "dummy", "sample", "smoke")
 
-# The catalogue's field for each column, spelled as the platform spells it.
-CATALOGUE_FIELDS = {
-    "bundle_id": "Bundle id",
-    "course_name": "Course Name",
-    "tutors": "Tutors",
-    "tutor_ids": "Tutord Ids",
-    "course_ids": "Course Ids",
-    "subject": "Subject",
-    "level": "Level",
-    "language": "Language",
-    "examination": "Examination",
-    "course_type": "Type",
-    "course_division": "Course Division",
-    "certificate": "Certificate",
-    "course_sponsor": "Course Sponsor",
-    "course_title_sanskrit": "Course Title Sanskrit",
-    "catalogue_raw_status": "Status",
-    "number_of_lectures": "Number of Lectures",
-    "duration": "Duration",
-    "personas": "Personas",
-    "computer_based_assessment": "Computer Based Assessment",
-    "product_id": "Product ID",
-    "sss_category": "SSS Category",
-    "viniyoga": "Viniyoga",
-    "adhyayanam_category": "Adhyayanam Category",
-    "term_of_course": "Term of Course",
-    "position_in_funnel": "Position in Funnel",
-    "division": "Division",
-}
-
 _KEY = ["batch_id", "bundle_id"]
 _IS_MATCH = "catalogued_at IS NOT NULL"
 _LISTING_ORDER = ("response_id", "record_position", "batch_position")
-_BATCH_FIELDS = text_fields(
-    "class_id class_name start_date end_date tutor_name tutor_id admitted_students".split()
-)
 
 
 def listed_batches(listings: Listings) -> DataFrame:
@@ -73,9 +41,8 @@ def listed_batches(listings: Listings) -> DataFrame:
     A course whose batch list is missing keeps one row without a batch; an empty list gives none.
     The listing calls a batch's id ``class_id``.
     """
-    fields = f"bundle_id STRING, bundle_name STRING, batch ARRAY<STRUCT<{_BATCH_FIELDS}>>"
     batches = project(
-        listings.records(BATCHES, fields).where(is_in(REQUESTED_STATUS, BATCH_STATUSES)),
+        listings.records(BATCHES).where(is_in(REQUESTED_STATUS, BATCH_STATUSES)),
         "response_id",
         "request_key",
         "received_at",
@@ -109,7 +76,7 @@ def listed_batches(listings: Listings) -> DataFrame:
 
 def catalogue_courses(listings: Listings) -> DataFrame:
     """The last catalogue record of each course."""
-    records = listings.records(CATALOGUE, text_fields(CATALOGUE_FIELDS.values()))
+    records = listings.records(CATALOGUE)
     columns = {column: f"record.`{name}`" for column, name in CATALOGUE_FIELDS.items()}
     courses = project(records, *RECORD_ORDER, catalogued_at="received_at", **columns)
     known = courses.where("bundle_id IS NOT NULL")
@@ -208,11 +175,11 @@ def change_history(pages: DataFrame) -> DataFrame:
     Content that changes back starts a new version, and absence from a fetch ends none.
     """
     sightings = project(
-        all_objects(pages, CATALOGUE),
+        all_objects(pages, CATALOGUE.read_as({"Bundle id": TEXT, "Status": TEXT, ITSELF: JSON})),
         *RECORD_ORDER,
-        bundle_id=field("record", '["Bundle id"]'),
-        payload_sha256=payload_hash("record"),
-        catalogue_status=field("record", ".Status"),
+        bundle_id="record.`Bundle id`",
+        payload_sha256=sha256(f"record.{ITSELF}"),
+        catalogue_status="record.Status",
         valid_from="received_at",
     ).where("bundle_id IS NOT NULL")
     fetches = last_per_key(sightings, ["bundle_id", "response_id"], ["position"])

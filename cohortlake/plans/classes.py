@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.keys import canonical_id
 from cohortlake.functions.numbers import integer, round_exact
-from cohortlake.functions.payloads import as_text, text_fields
+from cohortlake.functions.payloads import as_text
 from cohortlake.functions.sql import is_in, nulls_last
 from cohortlake.functions.text import trim
 from cohortlake.functions.times import IST_OFFSET_SECONDS, epoch_date, epoch_wall_clock
@@ -33,9 +33,6 @@ _SHARING = "record.associated_masterbatches"
 _SHARING_LIST = f"try_cast({_SHARING} AS ARRAY<STRING>)"
 
 _SESSION_NUMBERS = "class_date gmt_start_time gmt_end_time total present not_marked status".split()
-_SESSION_TEXTS = """
-    id class_id class_name master_batch_id master_batch_name taken_by_name
-    individual_batch_attendance""".split()
 
 
 def _parents(rows: DataFrame, id_column: str, *context: str) -> DataFrame:
@@ -63,10 +60,8 @@ def still_pending(parents: DataFrame, stored: DataFrame, id_column: str) -> Data
 
 def class_lookup(parents: DataFrame, listings: Listings) -> DataFrame:
     """One row per batch and class. A batch without classes keeps a row, which marks it as done."""
-    texts = text_fields([*_CLASS_TEXTS, *_CLASS_COUNTS.values()])
-    records = listings.records(CLASSES, f"{texts}, associated_masterbatches VARIANT", True)
     classes = project(
-        records,
+        listings.records(CLASSES, placeholders=True),
         *RECORD_ORDER,
         "request_key",
         "received_at",
@@ -86,7 +81,7 @@ def class_sessions(parents: DataFrame, listings: Listings) -> DataFrame:
     Sessions are numbered per requested class and batch before repeats are removed.
     """
     records = evaluate_once(
-        listings.records(SESSIONS, text_fields([*_SESSION_TEXTS, *_SESSION_NUMBERS])),
+        listings.records(SESSIONS),
         session_id=canonical_id("record.id"),
         **{name: integer(f"record.{name}") for name in _SESSION_NUMBERS},
     )
@@ -122,7 +117,7 @@ def class_sessions(parents: DataFrame, listings: Listings) -> DataFrame:
 
 def linked_batch_groups(listings: Listings) -> DataFrame:
     """Groups of batches that share broadcast classes, directly or through other batches."""
-    records = listings.records(CLASSES, "associated_masterbatches VARIANT")
+    records = listings.records(CLASSES)
     entries = f"coalesce({_SHARING_LIST}, split({as_text(_SHARING)}, ','))"
     shared = project(records, "request_key", entry=f"explode_outer({entries})")
     ends = {"node": canonical_id("request_key"), "other": canonical_id("entry")}

@@ -7,7 +7,6 @@ there is one, even where its value is null, and a report only ever fills them in
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.numbers import number
-from cohortlake.functions.payloads import text_fields
 from cohortlake.functions.sql import case, literal, struct
 from cohortlake.functions.text import clean, clean_lower, phone, trim
 from cohortlake.functions.times import (
@@ -20,7 +19,7 @@ from cohortlake.functions.times import (
 from cohortlake.operators.frames import aggregate, project
 from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import last_per_key
-from cohortlake.sources.documents import with_json
+from cohortlake.sources.documents import texts, with_json
 from cohortlake.warehouse.catalog import SILVER_ENROLLMENTS
 
 PURCHASE_EVENT = "transaction.user_purchase_completed"
@@ -48,8 +47,7 @@ _KEY = "enrollment_id"
 def purchase_events(events: DataFrame) -> DataFrame:
     """Every completed purchase in the event log as a typed row; repeats and installments stay."""
     fields = [_KEY, *IDENTITY_COLUMNS, *_PAYLOAD_COLUMNS]
-    envelope = "event STRUCT<event STRING, event_ts STRING>"
-    shape = f"STRUCT<{envelope}, payload STRUCT<{text_fields(fields)}>>"
+    shape = {"event": texts(["event", "event_ts"]), "payload": texts(fields)}
     # Spares most other events the parse. Only an escape can hide the name from a text search.
     may_match = rf"contains(raw_payload, '{PURCHASE_EVENT}') OR contains(raw_payload, r'\u')"
     bodies = with_json(events.where(may_match), "body", "raw_payload", shape).where(

@@ -9,8 +9,8 @@ from cohortlake.functions.text import clean, matching, trim
 from cohortlake.operators.frames import aggregate, checkpoint, project, union_all
 from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import first_per_key, last_per_key
+from cohortlake.sources.resources import REPORT_FIELDS
 from cohortlake.sources.uploads import FORMATS, split_records
-from cohortlake.warehouse.catalog import REPORT_FIELDS
 
 SOURCE_NAME_PATTERN = "[a-z][a-z0-9_]{1,62}"
 EXPORT_SOURCE = "enrollment_export"

@@ -4,52 +4,54 @@ from pyspark.sql import DataFrame
 
 from cohortlake.functions.keys import record_key
 from cohortlake.functions.numbers import integer
-from cohortlake.functions.payloads import (
-    as_text,
-    canonical_json,
-    field,
-    is_integer,
-    is_object,
-    is_string,
-    sha256,
-    text_fields,
-)
+from cohortlake.functions.payloads import as_text, field, is_integer, is_string, sha256
+from cohortlake.functions.sql import first_label
 from cohortlake.functions.text import first_filled
 from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.joins import attach
 from cohortlake.operators.keyed import first_per_key
 from cohortlake.plans.catalogue import REQUESTED_STATUS
-from cohortlake.sources.documents import with_canonical_json, with_json
+from cohortlake.sources.documents import ITSELF, JSON, TEXT, VARIANT, texts, with_json
 from cohortlake.sources.envelopes import flat_records
-from cohortlake.sources.listings import Listings
+from cohortlake.sources.listings import walk_listings
 from cohortlake.sources.resources import BATCHES, CATALOGUE, RESOURCES, Resource
 from cohortlake.sources.responses import all_objects, pages_of, per_resource
 
 # The fields that may hold a catalogue record's id, in order of preference.
 CATALOGUE_ID_FIELDS = ("Bundle id", "bundle_id", "_id", "id")
 
-
-def _member(value: str, name: str) -> str:
-    return field(value, f'["{name}"]')
+_WHOLE_BATCHES = BATCHES.read_as(
+    texts(["bundle_id", "bundleId", "bundle_name", "bundleName"])
+    | {"batch": [{"class_id": TEXT, "classId": TEXT, "classes": VARIANT, ITSELF: JSON}]}
+)
 
 
 def _key_parts(resource: Resource) -> str:
-    parts = (name if name == "request_key" else _member("record", name) for name in resource.key)
+    parts = (name if name == "request_key" else f"record.`{name}`" for name in resource.key)
     return f"array({', '.join(parts)})"
 
 
+def _key_of(parts: str, content_hash: str) -> str:
+    longest = max(len(each.key) for each in RESOURCES)
+    return record_key([f"get({parts}, {index})" for index in range(longest)], content_hash)
+
+
 def record_sightings(pages: DataFrame) -> DataFrame:
     """Every record of every ok response, with its key, its content and the content's hash."""
-    payloads = project(
-        all_objects(pages, *RESOURCES),
-        "* EXCEPT (position, record)",
-        raw_payload=canonical_json("record"),
-        parts=per_resource({resource: _key_parts(resource) for resource in RESOURCES}),
+    objects = all_objects(
+        pages,
+        *(each.read_as(each.key_fields | {ITSELF: JSON}) for each in RESOURCES),
+        unify=lambda own: f"struct({_key_parts(own)} AS parts, record.{ITSELF} AS raw_payload)",
     )
-    hashed = project(payloads, "*", payload_sha256=sha256("raw_payload"))
-    parts = [f"get(parts, {index})" for index in range(max(len(each.key) for each in RESOURCES))]
-    keyed = project(hashed, "* EXCEPT (parts)", record_key=record_key(parts, "payload_sha256"))
-    return project(keyed, "*", request_context="to_json(struct(request_key, page))").drop(
-        "request_key", "page"
+    return project(
+        project(objects, "*", "record.*", payload_sha256=sha256("record.raw_payload")),
+        "response_id",
+        "resource",
+        "received_at",
+        "raw_payload",
+        "payload_sha256",
+        record_key=_key_of("parts", "payload_sha256"),
+        request_context="to_json(struct(request_key, page))",
     )
 
 
@@ -74,8 +76,8 @@ def catalogue_contents(pages: DataFrame) -> DataFrame:
     records = flat_records(pages_of(pages, CATALOGUE))
     hashed = project(records, "*", row_sha256=sha256("raw_payload"))
     contents = first_per_key(hashed, ["row_sha256"], ["response_id"])
-    ids = ", ".join(_member("record", name) for name in CATALOGUE_ID_FIELDS)
-    parsed = with_json(contents, "record", "raw_payload")
+    ids = ", ".join(f"record.`{name}`" for name in CATALOGUE_ID_FIELDS)
+    parsed = with_json(contents, "record", "raw_payload", texts(CATALOGUE_ID_FIELDS))
     return project(parsed, "* EXCEPT (record)", bundle_id=f"coalesce({ids})")
 
 
@@ -83,15 +85,14 @@ def discovered_records(responses: DataFrame) -> DataFrame:
     """One row per element of the record lists that were found in responses."""
     listed = "posexplode(records) AS (position, record)"
     records = project(responses, "response_id", "list_path", listed)
-    payloads = with_canonical_json(records, "raw_payload", "record").drop("record")
+    payloads = with_json(records, "raw_payload", "record", JSON).drop("record")
     return project(payloads, "*", payload_sha256=sha256("raw_payload"))
 
 
-def raw_batches(listings: Listings) -> DataFrame:
+def raw_batches(pages: DataFrame) -> DataFrame:
     """Each listed batch kept whole, with its course, its status and a stable key."""
-    names = text_fields(["bundle_id", "bundleId", "bundle_name", "bundleName"])
     elements = project(
-        listings.records(BATCHES, f"{names}, batch ARRAY<VARIANT>"),
+        walk_listings(pages, _WHOLE_BATCHES).records(BATCHES),
         "response_id",
         "position AS record_position",
         "posexplode(record.batch) AS (batch_position, batch)",
@@ -99,14 +100,52 @@ def raw_batches(listings: Listings) -> DataFrame:
         bundle_name=first_filled("record.bundle_name", "record.bundleName"),
         batch_status=integer(REQUESTED_STATUS, "INT"),
     )
-    first_class = field("batch", ".classes[0]", "VARIANT")
+    first_class = field("batch.classes", "[0]", VARIANT)
     is_plain_id = f"{is_string(first_class)} OR {is_integer(first_class)}"
     batches = project(
-        elements.where(is_object("batch")),
+        elements.where("batch IS NOT NULL"),
         "* EXCEPT (batch)",
-        class_id=first_filled(field("batch", ".class_id"), field("batch", ".classId")),
+        class_id=first_filled("batch.class_id", "batch.classId"),
         master_batch_id=f"if({is_plain_id}, {as_text(first_class)}, {field(first_class, '[0]')})",
-        raw_payload=canonical_json("batch"),
+        raw_payload=f"batch.{ITSELF}",
     )
     key = record_key(["bundle_id", "master_batch_id", "class_id"], sha256("raw_payload"))
     return project(batches, "* EXCEPT (raw_payload)", record_key=key, raw_payload="raw_payload")
+
+
+def vanished_records(pages: DataFrame) -> DataFrame:
+    """The keys that the API once returned and that no listing holds now.
+
+    Tables never delete, so they would keep such records unnoticed. The listing that last had a key
+    gives its ``status``: 'unconfirmed' if it is incomplete, since a failed fetch proves nothing;
+    'removed' if a page of it was fetched later; and else 'ignored', as on a page past the end.
+    """
+    listings = walk_listings(pages, *(each.read_as(each.key_fields) for each in RESOURCES))
+    each_record = "transform(array_compact({}), record -> {})".format
+    parts = per_resource({own: each_record(own.name, _key_parts(own)) for own in RESOURCES})
+    keys = f"array_distinct(array_compact(transform({parts}, parts -> {_key_of('parts', 'NULL')})))"
+    seen = aggregate(
+        project(listings.judged_responses(), "*", record_key=f"explode({keys})"),
+        ["resource", "record_key"],
+        is_current="bool_or(is_counted)",
+        request_key="max_by(request_key, response_id)",
+        responses="count(*)",
+        first_seen_at="min_by(received_at, response_id)",
+        last_seen_at="max_by(received_at, response_id)",
+        last_response_id="max(response_id)",
+    )
+    statuses = {
+        "unconfirmed": "status != 'complete'",
+        "removed": "last_counted_id > last_response_id",
+    }
+    return project(
+        attach(seen.where("NOT is_current"), listings.freshness(), ["resource", "request_key"]),
+        "resource",
+        "record_key",
+        "request_key",
+        f"{first_label(statuses, otherwise='ignored')} AS status",
+        "responses",
+        "first_seen_at",
+        "last_seen_at",
+        "last_response_id",
+    )

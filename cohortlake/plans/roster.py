@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.numbers import integer
-from cohortlake.functions.payloads import field, flag, text_fields
+from cohortlake.functions.payloads import flag
 from cohortlake.functions.sql import struct
 from cohortlake.functions.text import non_empty
 from cohortlake.operators.components import connected_components
 from cohortlake.operators.frames import aggregate, checkpoint, evaluate_once, project
 from cohortlake.operators.joins import attach
 from cohortlake.operators.keyed import last_per_key
+from cohortlake.sources.documents import texts
 from cohortlake.sources.listings import RECORD_ORDER, Listings
 from cohortlake.sources.resources import COURSE_ENROLLMENTS, ENROLLMENT_REPORTS, STUDENTS
 from cohortlake.sources.responses import pages_of, parse_responses
-from cohortlake.warehouse.catalog import REPORT_FIELDS
 
 # The platform's stand-in for a student who has no id.
 PLACEHOLDER_USER_ID = "NA"
@@ -63,14 +63,12 @@ def _latest(rows: DataFrame, key: str) -> DataFrame:
 
 def students(listings: Listings) -> DataFrame:
     """The Bronze roster. Text is left untrimmed, but an empty string becomes null."""
-    fields = f"""{text_fields(_STUDENT_TEXTS.values())}, is_archived VARIANT,
-        customfield_data ARRAY<STRUCT<field_value STRING>>"""
     custom = {
         column: non_empty(f"get(record.customfield_data, {position}).field_value")
         for column, position in CUSTOM_FIELD_POSITIONS.items()
     }
     rows = project(
-        listings.records(STUDENTS, fields),
+        listings.records(STUDENTS),
         *RECORD_ORDER,
         "received_at",
         is_archived=flag("record.is_archived"),
@@ -86,9 +84,9 @@ def latest_sightings(pages: DataFrame) -> DataFrame:
     Unlike :func:`students` this does not wait for a listing's other pages, so it suits a stream.
     """
     details = ("name", "email", "contact_number", "status")
-    shape = f"ARRAY<STRUCT<{text_fields(['user_id', *details])}>>"
-    responses = parse_responses(pages_of(pages, STUDENTS)).where("is_ok")
-    lists = evaluate_once(responses, listed=field("document", STUDENTS.records_at, shape))
+    listed = STUDENTS.read_as(texts(["user_id", *details])).listed
+    responses = parse_responses(pages_of(pages, STUDENTS), listed).where("is_ok")
+    lists = evaluate_once(responses, listed=listed.sql)
     sightings = project(
         lists.where("forall(listed, record -> record IS NOT NULL)"),
         "response_id",
@@ -113,10 +111,8 @@ def eligible_students(roster: DataFrame) -> DataFrame:
 
 def course_enrollments(listings: Listings) -> DataFrame:
     """Attendance totals per student and class, from the listings of :func:`eligible_students`."""
-    fields = text_fields([*_CLASS_TEXTS, *_CLASS_TOTALS.values()])
-    records = listings.records(COURSE_ENROLLMENTS, fields)
     rows = project(
-        records.where("record.class_id != ''"),
+        listings.records(COURSE_ENROLLMENTS).where("record.class_id != ''"),
         *RECORD_ORDER,
         "received_at",
         *(f"record.{name}" for name in _CLASS_TEXTS),
@@ -128,8 +124,7 @@ def course_enrollments(listings: Listings) -> DataFrame:
 
 def report_records(listings: Listings) -> DataFrame:
     """Every record of the enrollment log's complete date chunks, as text."""
-    records = listings.records(ENROLLMENT_REPORTS, text_fields(REPORT_FIELDS))
-    return project(records, *RECORD_ORDER, "received_at", "record.*")
+    return project(listings.records(ENROLLMENT_REPORTS), *RECORD_ORDER, "received_at", "record.*")
 
 
 def enrollment_reports(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from cohortlake.operators.frames import spread
 from cohortlake.plans import api_health, raw, requests
 from cohortlake.queries.scratch import Unstored, table_after
 from cohortlake.sources.landing import Landing
-from cohortlake.sources.resources import BATCHES, ENROLLMENT_REPORTS, RESOURCES
+from cohortlake.sources.resources import ENROLLMENT_REPORTS, RESOURCES, without_fields
 from cohortlake.warehouse import catalog
 
 _CONTENT = ("raw_payload", "request_context")
@@ -30,7 +30,7 @@ def api_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each paged listing is complete, or has a gap or a malformed page."""
-    return Unstored(Landing(spark, data_dir), *RESOURCES).listings.completeness()
+    return Unstored(Landing(spark, data_dir), *without_fields(*RESOURCES)).listings.completeness()
 
 
 def collect_raw_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def discover_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed batch whole, with its context and a stable key."""
-    return raw.raw_batches(Unstored(Landing(spark, data_dir), BATCHES).listings)
+    return raw.raw_batches(Landing(spark, data_dir).read("api_pages"))
 
 
 def append_raw_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,11 @@ def raw_version_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.version_growth(raw.first_versions(sightings.drop(*_CONTENT)))
 
 
+def vanished_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students, courses and other records that the API once returned but no longer lists."""
+    return raw.vanished_records(Landing(spark, data_dir).read("api_pages"))
+
+
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches, classes and students that dependent jobs still have to fetch."""
     wanted = (resource for resource in RESOURCES if resource != ENROLLMENT_REPORTS)
@@ -88,4 +93,5 @@ def missing_report_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned report chunks without a complete listing, and the days that nothing fetched."""
     landing = Landing(spark, data_dir)
     chunks = requests.report_chunks(requests.report_windows(landing.read("collection_windows")))
-    return requests.missing_report_chunks(chunks, Unstored(landing, ENROLLMENT_REPORTS).listings)
+    listings = Unstored(landing, *without_fields(ENROLLMENT_REPORTS)).listings
+    return requests.missing_report_chunks(chunks, listings)

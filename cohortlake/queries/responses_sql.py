@@ -136,6 +136,29 @@ VERSION_GROWTH = f"""
         max(received_at) AS latest_collection
     FROM ({RAW_VERSIONS}) GROUP BY resource"""
 
+_OWN_KEY = f"{record_key(_KEY_PARTS, 'NULL')} AS record_key"
+VANISHED_RECORDS = statement(
+    """
+    SELECT resource, record_key, request_key,
+        CASE WHEN status != 'complete' THEN 'unconfirmed'
+            WHEN EXISTS (FROM judged j WHERE j.resource = gone.resource
+                AND j.request_key = gone.request_key AND j.page <= stop_page
+                AND j.response_id > last_response_id) THEN 'removed'
+            ELSE 'ignored' END AS status,
+        responses, first_seen_at, last_seen_at, last_response_id
+    FROM gone JOIN stops USING (resource, request_key)""",
+    **listing_walk(ALL_RESOURCES),
+    ever=f"SELECT *, {_OWN_KEY} FROM ({objects(ok_responses(ALL_RESOURCES))})",
+    listed=f"SELECT resource, {_OWN_KEY} FROM ({records(ALL_RESOURCES)})",
+    gone="""
+    SELECT resource, record_key, arg_max(request_key, response_id) AS request_key,
+        count(DISTINCT response_id) AS responses, max(response_id) AS last_response_id,
+        arg_min(received_at, response_id) AS first_seen_at,
+        arg_max(received_at, response_id) AS last_seen_at
+    FROM ever ANTI JOIN listed USING (resource, record_key)
+    WHERE record_key IS NOT NULL GROUP BY resource, record_key""",
+)
+
 PENDING_REQUESTS = statement(
     """
     SELECT resource, request_key, count(response_id) AS responses

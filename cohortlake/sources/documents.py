@@ -1,171 +1,184 @@
-"""JSON of any depth and with names, strings and numbers of any length.
+"""JSON documents and their parts, with nothing lost, whatever their depth and their numbers.
 
-Spark's parser refuses valid JSON that nests a thousand deep or holds a very long token. Texts are
-therefore parsed in the JVM, and only those that it refuses get a second, strict parse in Python.
+Spark's parser refuses valid JSON that nests a thousand deep or holds a very long token, and rounds
+numbers that have an exponent or more than 38 digits. Texts are therefore parsed in the JVM, and
+only those that it would refuse or round are parsed in Python. A :class:`Part` says what is wanted
+of a document, and reads the same whichever of the two has parsed it.
 """
 
-import json
-import re
-import secrets
-from collections.abc import Callable
+import hashlib
+import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass
-from decimal import Decimal
-from itertools import chain, zip_longest
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StringType, VariantType
-from pyspark.sql.variant_utils import VariantBuilder
 
-from cohortlake.functions.payloads import canonical_json, field, parse_json
-from cohortlake.operators.frames import evaluate_once
-
-# The digits that a number keeps in Spark, and the depth to which a document stays a tree.
-_EXACT_DIGITS = 38
-_LAYER_DEPTH = 100
+from cohortlake.functions.payloads import canonical_json, field, is_object, parse_json, sha256
+from cohortlake.functions.sql import literal
+from cohortlake.operators.frames import evaluate_once, project
+from cohortlake.sources.exact_json import EXACT_DIGITS, LAYER_DEPTH, Verbatim, canonical, read_with
+
+# How a value is read: as a string's content or else canonical JSON; always as canonical JSON; or as
+# a variant, which tells its kind. ``[shape]`` reads a list and ``{name: shape}`` an object, and
+# both give null for a value of another kind.
+TEXT, JSON, VARIANT = "STRING", "JSON", "VARIANT"
+Shape = str | list | dict
+
+# In the shape of an object, the name that stands for the object as a whole.
+ITSELF = "_itself"
+
+_WOULD_BE_ROUNDED = rf"[:,\[]\s*+-?(?:[\d.]{{{EXACT_DIGITS + 1}}}|[\d.]++[eE])"
+_MAX_NAME_LENGTH = 24_000
+_ANY_STRING_LENGTH = f"map('maxStringLen', '{2**31 - 1}')"
+
+
+def texts(names: Iterable[str]) -> dict[str, Shape]:
+    """The shape of an object whose named members are read as text."""
+    return dict.fromkeys(names, TEXT)
+
+
+def _ddl(shape: Shape, json_as: str = TEXT) -> str:
+    if isinstance(shape, dict):
+        members = (f"`{name}` {_ddl(own, json_as)}" for name, own in shape.items())
+        return f"STRUCT<{', '.join(members)}>"
+    if isinstance(shape, list):
+        return f"ARRAY<{_ddl(shape[0], json_as)}>"
+    return json_as if shape == JSON else shape
+
+
+def _from_variant(value: str, path: str, shape: Shape, depth: int = 0) -> str:
+    """One cast reads a whole shape, but canonical JSON has to be written where it stands."""
+    if _ddl(shape, JSON) == _ddl(shape):
+        return field(value, path, _ddl(shape))
+    if isinstance(shape, list):
+        element = f"element{depth}"
+        read = _from_variant(element, "", shape[0], depth + 1)
+        return f"transform({field(value, path, 'ARRAY<VARIANT>')}, {element} -> {read})"
+    whole = field(value, path, VARIANT) if path else value
+    if shape == JSON:
+        return canonical_json(whole)
+    paths = {name: path if name == ITSELF else f'{path}["{name}"]' for name in shape}
+    members = (f"{_from_variant(value, paths[n], own, depth)} AS `{n}`" for n, own in shape.items())
+    return f"if({is_object(whole)}, struct({', '.join(members)}), NULL)"
+
+
+def _from_python(value: Any, shape: Shape) -> Any:
+    if isinstance(shape, str):
+        is_plain = shape == TEXT and (value is None or isinstance(value, str))
+        return _for_variant(value) if shape == VARIANT else value if is_plain else canonical(value)
+    if type(value) is not type(shape):
+        return None
+    if isinstance(shape, list):
+        return [_from_python(element, shape[0]) for element in value]
+    members = value | {ITSELF: value}
+    return {name: _from_python(members[name], shape[name]) for name in shape if name in members}
+
+
+def _for_variant(value: Any, depth: int = 0) -> Any:
+    """The nearest value that a variant can hold.
+
+    A long fraction is rounded and a huge name shortened. A long integer or a deep subtree becomes
+    a string of its JSON, so it reads the same as text.
+    """
+    if isinstance(value, dict | list) and depth == LAYER_DEPTH:
+        return canonical(value)
+    if isinstance(value, dict):
+        return {_short(name): _for_variant(member, depth + 1) for name, member in value.items()}
+    if isinstance(value, list):
+        return [_for_variant(element, depth + 1) for element in value]
+    if not isinstance(value, Verbatim):
+        return value
+    if not value.is_fraction:
+        return value.text
+    if len(value.text) > EXACT_DIGITS:
+        return Verbatim(f"{float(value.text):.17e}".replace("inf", "1e999"))
+    return Verbatim(f"{value.text}.0") if value.text.lstrip("-").isdigit() else value
 
-# The largest value of Spark's variant type.
-_MAX_VARIANT_BYTES = 128 * 1024 * 1024
 
-_GAP = secrets.token_hex(16)
-_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
+def _short(name: str) -> str:
+    if len(name) <= _MAX_NAME_LENGTH:
+        return name
+    return name[:_MAX_NAME_LENGTH] + hashlib.sha256(name.encode(errors="replace")).hexdigest()
 
 
 @dataclass(frozen=True)
-class Verbatim:
-    """JSON text that is written as it is: a number that a float would spoil, or a deep subtree."""
-
-    text: str
-
-
-def dump(value: Any, **options: Any) -> str:
-    """``json.dumps`` for values that may hold :class:`Verbatim` parts."""
-    parts = []
-
-    def leave_gap(part: Verbatim) -> str:
-        parts.append(part.text)
-        return _GAP
+class Part:
+    """What lies at a ``path`` of member names, such as ``.event.id``, read in a ``shape``."""
 
-    around = json.dumps(value, default=leave_gap, **options).split(f'"{_GAP}"')
-    return "".join(chain.from_iterable(zip_longest(around, parts, fillvalue="")))
+    path: str
+    shape: Shape
 
+    @property
+    def name(self) -> str:
+        """Its name among the parts that Python has read."""
+        return f"part{zlib.crc32(repr(self).encode())}"
 
-def canonical(value: Any) -> str:
-    """A value as canonical JSON. Half a surrogate pair becomes a question mark, as in Spark."""
-    text = dump(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    return text.encode(errors="replace").decode()
+    @property
+    def sql(self) -> str:
+        """Its value, in a frame to which :func:`with_document` was asked to add it."""
+        native = _from_variant("document", self.path, self.shape)
+        return f"if(exact_parts IS NULL, {native}, exact_parts.{self.name})"
 
+    def taken_from(self, value: Any) -> dict[str, Any]:
+        """The part under its name; nothing if the document lacks it."""
+        for name in self.path.split(".")[1:]:
+            if not isinstance(value, dict) or name not in value:
+                return {}
+            value = value[name]
+        return {self.name: _from_python(value, self.shape)}
 
-def _integer(text: str) -> int | Verbatim:
-    return int(text) if len(text.lstrip("-")) <= _EXACT_DIGITS else Verbatim(text)
 
+def _parsed_twice(frame: DataFrame, text: str, first: str, *parts: Part) -> tuple[DataFrame, str]:
+    """Add ``_first``, and give an expression for the parts of the texts for which that is null."""
 
-def _fraction(text: str) -> float | Verbatim:
-    value = float(text)
-    is_kept = 0 < abs(value) < float("inf") and Decimal(repr(value)) == Decimal(text)
-    return value if is_kept or not text.strip("-.0") else Verbatim(text)
+    def pick(document: Any) -> str:
+        found = (part.taken_from(document) for part in parts)
+        return canonical({name: value for own in found for name, value in own.items()})
 
-
-def load_layer(text: str, *subtrees: Verbatim) -> Any:
-    """One strict JSON value with all the digits of its numbers. Each NaN stands for a subtree."""
-    waiting = list(reversed(subtrees))
-
-    def next_subtree(constant: str) -> Verbatim:
-        if not waiting:
-            raise ValueError(f"{constant} is not JSON")
-        return waiting.pop()
-
-    return json.loads(text, parse_int=_integer, parse_float=_fraction, parse_constant=next_subtree)
-
-
-def load(text: str) -> Any:
-    """:func:`load_layer` at any depth. What lies below the first layer is canonical text."""
-    layers: list[tuple[list[str], list[Verbatim]]] = [([], [])]
-    depth = start = 0
-    for token in _STRING_OR_BRACKET.finditer(text):
-        depth += (opens := token[0] in "[{")
-        if token[0][0] != '"' and depth > 0 and depth % _LAYER_DEPTH == 0:
-            end = token.start() if opens else token.end()
-            layers[-1][0].append(text[start:end])
-            start = end
-            if opens:
-                layers.append(([], []))
-            else:
-                pieces, subtrees = layers.pop()
-                layers[-1][0].append(" NaN ")
-                layers[-1][1].append(Verbatim(canonical(load_layer("".join(pieces), *subtrees))))
-        depth -= token[0] in "]}"
-    if depth:
-        raise ValueError("the brackets do not match")
-    pieces, subtrees = layers[0]
-    return load_layer("".join([*pieces, text[start:]]), *subtrees)
-
-
-def _within_limits(value: Any) -> Any:
-    """What a variant cannot hold becomes a string of its JSON, so it reads the same as text."""
-    if isinstance(value, dict):
-        return {name: _within_limits(member) for name, member in value.items()}
-    if isinstance(value, list):
-        return [_within_limits(element) for element in value]
-    is_too_long = isinstance(value, Verbatim) and not re.fullmatch(r"[-.\d]{,38}", value.text)
-    return value.text if is_too_long else value
-
-
-class _WideVariantBuilder(VariantBuilder):
-    """PySpark's builder stops at three-byte offsets, although the format and the JVM take four."""
-
-    def _get_integer_size(self, value: int) -> int:
-        return max(1, (value.bit_length() + 7) // 8)
-
-
-def _as_variant(value: Any) -> dict[str, bytes]:
-    parts = _WideVariantBuilder(_MAX_VARIANT_BYTES).build(canonical(_within_limits(value)))
-    return dict(zip(("value", "metadata"), parts))
-
-
-def _with_second_parse(
-    frame: DataFrame, text: str, first: str, convert: Callable[[Any], Any], kind: DataType
-) -> DataFrame:
-    """Add ``_first``, and where that is null, what ``convert`` makes of the text as ``_second``."""
-    arrow_kind = to_arrow_type(kind)
-
-    def attempt(refused: str | None) -> Any:
+    def attempt(refused: str | None) -> str | None:
         try:
-            return None if refused is None else convert(load(refused))
+            return None if refused is None else read_with(pick, refused)
         except ValueError:
             return None
 
-    def parse_refused(texts: pa.Array) -> pa.Array:
-        return pa.array(map(attempt, texts.to_pylist()), arrow_kind)
+    def parse_refused(refused: pa.Array) -> pa.Array:
+        return pa.array(map(attempt, refused.to_pylist()), pa.string())
 
+    tried = evaluate_once(frame, _first=f"if({text} RLIKE r'{_WOULD_BE_ROUNDED}', NULL, {first})")
     refused = F.expr(f"if(_first IS NULL, try_validate_utf8({text}), NULL)")
-    second = F.arrow_udf(parse_refused, kind)(refused)
-    return evaluate_once(frame, _first=first).withColumn("_second", second)
-
-
-def _unless_digits_are_lost(text: str, parsed: str) -> str:
-    return rf"if({text} RLIKE r'[\d.]{{{_EXACT_DIGITS + 1}}}', NULL, {parsed})"
+    both = tried.withColumn("_second", F.arrow_udf(parse_refused, TEXT)(refused))
+    schema = _ddl({part.name: part.shape for part in parts})
+    return both, f"from_json(_second, {literal(schema)}, {_ANY_STRING_LENGTH})"
+
+
+def with_json(frame: DataFrame, name: str, text: str, shape: Shape = VARIANT) -> DataFrame:
+    """Add a text's one JSON value, read in a shape; null for anything else."""
+    whole, is_one_cast = Part("", shape), _ddl(shape, JSON) == _ddl(shape)
+    cast = parse_json(text, _ddl(shape))
+    first = cast if is_one_cast else _from_variant(parse_json(text), "", shape)
+    both, second = _parsed_twice(frame, text, first, whole)
+    either = f"coalesce(_first, {second}.{whole.name})"
+    return evaluate_once(both, **{name: either}).drop("_first", "_second")
 
 
-def with_json(
-    frame: DataFrame, name: str, text: str, as_type: str = "VARIANT", long_ids: bool = False
-) -> DataFrame:
-    """Add a text's one JSON value, converted to a type; null for anything else.
+def with_document(frame: DataFrame, text: str, *parts: Part) -> DataFrame:
+    """Add a text's one JSON value as the variant ``document``, and the ``exact_parts``.
 
-    With ``long_ids``, an integer that Spark would round reads as a string of all its digits.
+    The variant is for asking what kind a value is. Whatever is stored, hashed or used as a key
+    should be one of the ``parts``, and be read through :attr:`Part.sql`.
     """
-    first = parse_json(text, as_type)
-    first = _unless_digits_are_lost(text, first) if long_ids else first
-    both = _with_second_parse(frame, text, first, _as_variant, VariantType())
-    either = f"coalesce(_first, {field('_second', '', as_type)})"
-    return evaluate_once(both, **{name: either}).drop("_first", "_second")
-
-
-def with_canonical_json(frame: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the canonical form of a text that is known to be JSON, with nothing of it lost."""
-    first = _unless_digits_are_lost(text, canonical_json(f"try_parse_json({text})"))
-    both = _with_second_parse(frame, text, first, canonical, StringType())
-    return both.withColumn(name, F.coalesce("_first", "_second")).drop("_first", "_second")
+    whole = Part("", VARIANT)
+    both, second = _parsed_twice(frame, text, parse_json(text), whole, *parts)
+    return project(
+        evaluate_once(both, exact_parts=second),
+        "* EXCEPT (_first, _second)",
+        document=f"coalesce(_first, exact_parts.{whole.name})",
+    )
+
+
+def with_payload_hash(frame: DataFrame, name: str, text: str) -> DataFrame:
+    """Add a hash of a JSON text's content, whatever its member order and spacing; else null."""
+    return with_json(frame, name, text, JSON).withColumn(name, F.expr(sha256(name)))

@@ -4,14 +4,14 @@ The search follows document order to any depth. Spark's JSON types sort or flatt
 this one step runs in Python, on one response at a time.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.sources.documents import dump, load, load_layer
+from cohortlake.sources.exact_json import as_in_python, dump, read_with
 from cohortlake.sources.responses import parse_responses
 
 # Top-level members that are tried first, in this order.
@@ -20,14 +20,6 @@ PREFERRED_MEMBERS = ("courses", "data", "records", "result")
 _FOUND = pa.struct([("list_path", pa.string()), ("records", pa.list_(pa.string()))])
 
 
-def _searched[T](search: Callable[[dict[str, Any]], T], body: str) -> T:
-    """Only a body that is too deep to read at once is cut into layers."""
-    try:
-        return search(load_layer(body))
-    except RecursionError:
-        return search(load(body))
-
-
 def _leaves(document: dict[str, Any]) -> Iterator[tuple[str, Any]]:
     """Every value that is not an object, depth first, under its dotted path."""
     waiting = list(reversed(document.items()))
@@ -66,11 +58,12 @@ def _flat_records(document: dict[str, Any]) -> list[str]:
 
 
 def _find_best_lists(bodies: pa.Array) -> pa.Array:
-    return pa.array([_searched(_best_list, body) for body in bodies.to_pylist()], _FOUND)
+    found = [read_with(_best_list, body) for body in bodies.to_pylist()]
+    return pa.array(found, _FOUND)
 
 
 def _find_flat_records(bodies: pa.Array) -> pa.Array:
-    found = [_searched(_flat_records, body) for body in bodies.to_pylist()]
+    found = [read_with(_flat_records, body, as_in_python) for body in bodies.to_pylist()]
     return pa.array(found, pa.list_(pa.string()))
 
 

@@ -3,18 +3,30 @@
 A listing is one resource and one request key. Its pages are walked from 1, each by its last ok
 response, up to the first that is missing, unusable or final. One organization's listing may hold
 much of the data, so the walk is two aggregations over a few bytes per response and not a window.
-Bodies are never shuffled, and their records only by the response's own unique id.
+
+A body is parsed once and never shuffled. Its verdict and the declared fields of its records are
+written to the shared folder as Parquet, of which each later step reads only the columns it needs.
 """
 
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from cohortlake.functions.payloads import field
 from cohortlake.functions.sql import first_label, literal
-from cohortlake.operators.frames import aggregate, evaluate_once, measured_checkpoint, project
-from cohortlake.operators.joins import NARROW_ROW_BYTES, attach, broadcast_if_small, join
-from cohortlake.sources.documents import with_json
+from cohortlake.operators.frames import (
+    aggregate,
+    evaluate_once,
+    measured_checkpoint,
+    project,
+    rewritten,
+)
+from cohortlake.operators.joins import (
+    NARROW_ROW_BYTES,
+    attach,
+    broadcast_if_small,
+    join,
+    with_suspects,
+)
 from cohortlake.sources.resources import STUDENTS, Resource
 from cohortlake.sources.responses import HAS_SUCCESS_CODE, pages_of, parse_responses, per_resource
 
@@ -41,7 +53,7 @@ class Listings:
     """The walked listings of some resources.
 
     Attributes:
-        pages: The landed responses.
+        responses: Every response, with its records in a column named after its resource.
         walk: One row per listing and page number, with the listing's ``status``.
         page_count: The number of pages that count.
         record_counts: The number of records that count, per resource.
@@ -49,34 +61,21 @@ class Listings:
         last_response_id: The newest response that counts.
     """
 
-    pages: DataFrame
+    responses: DataFrame
     walk: DataFrame
     page_count: int
     record_counts: dict[Resource, int]
     incomplete_count: int
     last_response_id: int | None
 
-    def records(self, resource: Resource, fields: str, placeholders: bool = False) -> DataFrame:
-        """The resource's records as a ``record`` struct of the declared ``fields``.
+    def records(self, resource: Resource, placeholders: bool = False) -> DataFrame:
+        """The resource's records as a ``record`` struct of its fields.
 
         Each comes with its response's id, request key and arrival and its ``position`` in the
         list. With ``placeholders``, a page without records gives one row with a null record.
         """
-        counting = self.walk.where(f"resource = {literal(resource.name)} AND {_COUNTS}")
-        ids = counting.select("response_id", "record_count")
-        sized = broadcast_if_small(ids, self.page_count * NARROW_ROW_BYTES)
-        listed = field("document", resource.records_at, f"ARRAY<STRUCT<{fields}>>")
-
-        def parsed(pages: DataFrame) -> DataFrame:
-            documents = with_json(pages, "document", "body")
-            return project(documents, "* EXCEPT (body, document)", listed=listed)
-
-        # Few ids spare the other pages their parse. Many are joined to the declared fields alone.
-        pages = pages_of(self.pages, resource).where("http_status = 200")
-        if sized is ids:
-            responses = join(parsed(pages), ids, "response_id")
-        else:
-            responses = parsed(join(pages, sized, "response_id"))
+        own = pages_of(self.responses, resource).withColumnRenamed(resource.name, "listed")
+        responses = join(own, self._counted(pages_of(self.walk, resource)), "response_id")
         explode = "posexplode_outer" if placeholders else "posexplode"
         return project(
             responses,
@@ -86,6 +85,20 @@ class Listings:
             f"{explode}(if(record_count > 0, array_compact(listed), NULL)) AS (position, record)",
         )
 
+    def judged_responses(self) -> DataFrame:
+        """All :attr:`responses`, with ``is_counted`` on those whose records count."""
+        judged = join(self.responses, self._counted(self.walk), "response_id", "left")
+        return project(judged, "* EXCEPT (record_count)", is_counted="nvl(record_count, 0) > 0")
+
+    def counted_pages(self) -> DataFrame:
+        """The ``response_id``, request key and ``record_count`` of each page that counts."""
+        return self.walk.where(_COUNTS).select("response_id", "request_key", "record_count")
+
+    def freshness(self) -> DataFrame:
+        """Each listing's ``status`` and its newest response that counts, ``last_counted_id``."""
+        newest = f"max(if({_COUNTS}, response_id, NULL))"
+        return aggregate(self.walk, [*_LISTING, "status"], last_counted_id=newest)
+
     def limited_to(self, requested: DataFrame) -> "Listings":
         """The same walk, giving records only for the ``request_key`` values that are requested."""
         return replace(self, walk=join(self.walk, requested, "request_key", "left_semi"))
@@ -97,7 +110,7 @@ class Listings:
 
     def attempts(self) -> DataFrame:
         """The number of ``responses`` of each listing, failed ones and pages past the end too."""
-        return aggregate(pages_of(self.pages, *self.record_counts), _LISTING, responses="count(*)")
+        return aggregate(self.responses, _LISTING, responses="count(*)")
 
     def completeness(self) -> DataFrame:
         """The :meth:`verdicts` together with the :meth:`attempts`."""
@@ -108,15 +121,24 @@ class Listings:
         stops = self.walk.where(_IS_INCOMPLETE)
         return stops.select(*_LISTING, "status", "stop_page", "response_id")
 
+    def _counted(self, walk: DataFrame) -> DataFrame:
+        ids = walk.where(_COUNTS).select("response_id", "record_count")
+        return broadcast_if_small(ids, self.page_count * NARROW_ROW_BYTES)
+
 
 def walk_listings(
     pages: DataFrame, *resources: Resource, requested: DataFrame | None = None
 ) -> Listings:
     """Walk the listings of some resources in one scan.
 
-    ``requested`` limits the walk to the listings whose ``request_key`` it holds.
+    ``requested`` limits the walk to the listings whose ``request_key`` it holds, and spares the
+    others their parse. A resource that is read without fields is only judged.
     """
-    answers = _answers(pages_of(pages, *resources), resources)
+    pages = pages_of(pages, *resources)
+    if requested is not None:
+        pages = _possibly_requested(pages, requested)
+    responses = rewritten(_answers(pages, resources))
+    answers = responses.select(*_LISTING, "page", "answer")
     is_paged = any(resource.ends_when for resource in resources)
     walk = _walk_pages(answers) if is_paged else _walk_first_pages(answers)
     if requested is not None:
@@ -143,32 +165,42 @@ def walk_listings(
         **counted,
     )
     record_counts = {each: totals.pop(each.name) or 0 for each in resources}
-    return Listings(pages, walk, record_counts=record_counts, **totals)
+    return Listings(responses, walk, record_counts=record_counts, **totals)
+
+
+def _possibly_requested(pages: DataFrame, requested: DataFrame) -> DataFrame:
+    """Thin the pages by a filter of bounded size, so that no number of keys shuffles a body."""
+    hashed = (project(own, "*", _hash="xxhash64(request_key)") for own in (pages, requested))
+    return with_suspects(*hashed, "_hash").where("is_suspect").select(*pages.columns)
 
 
 def _is_usable(resource: Resource) -> str:
-    has_only_objects = "elements IS NOT NULL AND record_count = size(elements)"
+    has_only_objects = f"record_count <=> array_size({resource.name})"
     shape = "true" if resource.lenient else has_only_objects
     needs_code = resource.without_success_code == "unusable"
     return f"{shape} AND {HAS_SUCCESS_CODE}" if needs_code else shape
 
 
-def _elements(resource: Resource) -> str:
-    """The record list with an empty struct for each object and null for anything else."""
-    listed = field("document", resource.records_at, "ARRAY<STRUCT<>>")
+def _record_count(resource: Resource) -> str:
+    objects = f"array_size(filter({resource.name}, record -> record IS NOT NULL))"
     needs_code = resource.without_success_code == "empty"
-    return f"if({HAS_SUCCESS_CODE}, {listed}, NULL)" if needs_code else listed
+    return f"if({HAS_SUCCESS_CODE}, {objects}, NULL)" if needs_code else objects
 
 
 def _answers(pages: DataFrame, resources: tuple[Resource, ...]) -> DataFrame:
-    """Reduce each response to an ``answer``, which is null unless the response is ok."""
-    elements = per_resource({each: _elements(each) for each in resources})
-    listed = evaluate_once(parse_responses(pages), elements=elements)
-    counted = project(listed, "*", record_count="coalesce(array_size(array_compact(elements)), 0)")
+    """Reduce each response to an ``answer`` and its records, which are null unless it is ok."""
+    lists = {
+        each.name: f"if(is_ok AND resource = {literal(each.name)}, {each.listed.sql}, NULL)"
+        for each in resources
+    }
+    listed = evaluate_once(parse_responses(pages, *(each.listed for each in resources)), **lists)
+    objects = per_resource({each: _record_count(each) for each in resources})
+    counted = project(listed, "*", record_count=f"coalesce({objects}, 0)")
     is_usable = per_resource({each: _is_usable(each) for each in resources})
     is_final = per_resource({each: each.ends_when or "true" for each in resources})
     answer = f"struct(response_id, record_count, {is_usable} AS is_usable, {is_final} AS is_final)"
-    return project(counted, *_LISTING, "page", answer=f"if(is_ok, {answer}, NULL)")
+    kept = ["page", "response_id", "received_at", *(own.name for own in resources if own.fields)]
+    return project(counted, *_LISTING, *kept, answer=f"if(is_ok, {answer}, NULL)")
 
 
 def _walk_first_pages(answers: DataFrame) -> DataFrame:

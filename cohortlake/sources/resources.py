@@ -1,12 +1,13 @@
-"""The resources of the platform's API: where their records are and how their pages end."""
+"""The resources of the platform's API: where their records are, what they hold, how pages end."""
 
-from dataclasses import dataclass
+import dataclasses
 from typing import Literal
 
 from cohortlake.functions.payloads import field, is_unset
+from cohortlake.sources.documents import TEXT, VARIANT, Part, Shape, texts
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Resource:
     """How to read the responses of one API resource.
 
@@ -14,6 +15,7 @@ class Resource:
         name: The value of ``resource`` on its landed pages.
         records_at: The JSON path of the record list.
         key: What identifies a record: field names, or ``request_key`` for the request.
+        fields: The shape in which a record is read.
         ends_when: The condition, over ``document``, ``record_count`` and ``per_page``, that makes
             a page the last. Without one, the resource has a single page.
         lenient: Whether a missing list or stray non-objects are tolerated and skipped.
@@ -23,30 +25,144 @@ class Resource:
     name: str
     records_at: str
     key: tuple[str, ...]
+    fields: Shape = dataclasses.field(compare=False)
     ends_when: str | None = None
     lenient: bool = False
     without_success_code: Literal["fine", "empty", "unusable"] = "fine"
 
+    @property
+    def listed(self) -> Part:
+        """The record list of a response, with null for each element that is no object."""
+        return Part(self.records_at, [self.fields])
 
-CATALOGUE = Resource("catalogue", ".response", key=("Bundle id",))
+    @property
+    def key_fields(self) -> dict[str, Shape]:
+        """The shape of those parts of the key that a record holds."""
+        return texts(name for name in self.key if name != "request_key")
+
+    def read_as(self, fields: Shape) -> "Resource":
+        """The same resource, for a job that wants other fields of its records."""
+        return dataclasses.replace(self, fields=fields)
+
+
+def without_fields(*resources: Resource) -> list[Resource]:
+    """The resources for a job that only judges their listings."""
+    return [each.read_as({}) for each in resources]
+
+
+# The catalogue's field for each column, spelled as the platform spells it.
+CATALOGUE_FIELDS = {
+    "bundle_id": "Bundle id",
+    "course_name": "Course Name",
+    "tutors": "Tutors",
+    "tutor_ids": "Tutord Ids",
+    "course_ids": "Course Ids",
+    "subject": "Subject",
+    "level": "Level",
+    "language": "Language",
+    "examination": "Examination",
+    "course_type": "Type",
+    "course_division": "Course Division",
+    "certificate": "Certificate",
+    "course_sponsor": "Course Sponsor",
+    "course_title_sanskrit": "Course Title Sanskrit",
+    "catalogue_raw_status": "Status",
+    "number_of_lectures": "Number of Lectures",
+    "duration": "Duration",
+    "personas": "Personas",
+    "computer_based_assessment": "Computer Based Assessment",
+    "product_id": "Product ID",
+    "sss_category": "SSS Category",
+    "viniyoga": "Viniyoga",
+    "adhyayanam_category": "Adhyayanam Category",
+    "term_of_course": "Term of Course",
+    "position_in_funnel": "Position in Funnel",
+    "division": "Division",
+}
+
+# The fields of the platform's enrollment report, in the API and in its CSV export.
+REPORT_FIELDS = """
+    enrollment_id enrollment_day user_id name email contact_number contact_number_country_id state
+    registration_number learner_type enrollment_mode enrollment_status bundle_id bundle_name
+    batch_ids batches product_type product_type_label platform_type enrollment_expiration_date
+    shipping_details_json preferred_categories""".split()
+
+# The daily attendance report's field for each column of a mark.
+MARK_FIELDS = {
+    "batch_id": "batch_Id",
+    "student_id": "student_Id",
+    "attendance_id": "attendance_id",
+    "class_id": "class_Id",
+    "class_date": "classDate",
+    "start_time": "startTime",
+    "attendance_status": "studentAttendanceStatus",
+    "student_batch_status": "studentBatchStatus",
+    "student_name": "studentName",
+    "student_rating": "studentRating",
+    "batch_name": "batchName",
+    "course_id": "course_Id",
+    "course_name": "courseName",
+    "bundle_id": "bundle_Id",
+    "bundle_name": "bundleName",
+    "teacher_id": "teacher_Id",
+    "teacher_name": "teacherName",
+    "remarks": "remarks",
+}
+
+# The text fields of the other resources' records.
+_BATCH = "class_id class_name start_date end_date tutor_name tutor_id admitted_students".split()
+_CLASS = "class_id tutor_name tutor_id total_classes completed cancelled num_users".split()
+_SESSION = """
+    id class_id class_name master_batch_id master_batch_name class_date gmt_start_time gmt_end_time
+    total present not_marked taken_by_name individual_batch_attendance status""".split()
+_STUDENT = """
+    user_id name email contact_number contact_number_country_id contact_number_dial_code
+    contact_number_2 contact_number_2_country_id contact_number_2_dial_code parent_contact_number
+    parent_contact_number_country_id parent_contact_number_dial_code date formatted_date time
+    parent_email parent_name registration_number role status user_username""".split()
+_CLASS_TOTALS = """
+    class_id class_name name email tutor_name total_classes present absent late excused start_date
+    end_date master_batch_id master_batch_name classusers_start_date classusers_end_date
+    batch_status cu_status cu_state institution_bundle_id archived_at bundle_id""".split()
+
+CATALOGUE = Resource("catalogue", ".response", ("Bundle id",), texts(CATALOGUE_FIELDS.values()))
 BATCHES = Resource(
     "batches",
     ".courses",
     key=("request_key", "bundle_id"),
+    fields={"bundle_id": TEXT, "bundle_name": TEXT, "batch": [texts(_BATCH)]},
     ends_when="record_count < coalesce(per_page, 1000)",
 )
-CLASSES = Resource("classes", ".class.courses_array", key=("request_key", "class_id"), lenient=True)
-SESSIONS = Resource("sessions", ".classes", key=("id",), lenient=True, without_success_code="empty")
-STUDENTS = Resource("students", ".students", key=("user_id",), ends_when="record_count = 0")
-COURSE_ENROLLMENTS = Resource("course_enrollments", ".classes", key=("request_key", "class_id"))
+CLASSES = Resource(
+    "classes",
+    ".class.courses_array",
+    key=("request_key", "class_id"),
+    fields=texts(_CLASS) | {"associated_masterbatches": VARIANT},
+    lenient=True,
+)
+SESSIONS = Resource(
+    "sessions", ".classes", ("id",), texts(_SESSION), lenient=True, without_success_code="empty"
+)
+STUDENTS = Resource(
+    "students",
+    ".students",
+    key=("user_id",),
+    fields=texts(_STUDENT) | {"is_archived": VARIANT, "customfield_data": [{"field_value": TEXT}]},
+    ends_when="record_count = 0",
+)
+COURSE_ENROLLMENTS = Resource(
+    "course_enrollments", ".classes", ("request_key", "class_id"), texts(_CLASS_TOTALS)
+)
 ENROLLMENT_REPORTS = Resource(
     "enrollment_reports",
     ".result.studentlist",
     key=("enrollment_id",),
+    fields=texts(REPORT_FIELDS),
     ends_when=is_unset(field("document", ".page_context.has_more_page", "VARIANT")),
     without_success_code="unusable",
 )
 
+# The resources whose records have a key, and so a history.
 RESOURCES = (
     CATALOGUE,
     BATCHES,
@@ -56,3 +172,11 @@ RESOURCES = (
     COURSE_ENROLLMENTS,
     ENROLLMENT_REPORTS,
 )
+
+# Older reports lack two of the fields, and only a variant tells a missing field from a null one.
+ATTENDANCE = Resource(
+    "attendance",
+    ".data",
+    key=(),
+    fields=texts(MARK_FIELDS.values()) | {"attendance_id": VARIANT, "studentBatchStatus": VARIANT},
+)

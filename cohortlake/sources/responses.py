@@ -1,12 +1,14 @@
 """Single API responses: telling data from errors, and taking the records out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.payloads import as_text, equals_number, field, is_object, is_unset
 from cohortlake.functions.sql import case, first_label, is_in, literal
 from cohortlake.functions.text import trim
 from cohortlake.operators.frames import project
-from cohortlake.sources.documents import with_json
+from cohortlake.sources.documents import Part, with_document
 from cohortlake.sources.resources import RESOURCES, Resource
 
 # Error codes that the API sends under HTTP status 200.
@@ -19,8 +21,8 @@ _ERROR_CODE = trim(as_text(f"if({is_unset(_OWN_ERROR_CODE)}, {_CODE}, {_OWN_ERRO
 HAS_SUCCESS_CODE = equals_number(_CODE, 200)
 
 
-def _with_document(pages: DataFrame) -> DataFrame:
-    return with_json(pages, "document", "if(http_status = 200, body, NULL)")
+def _with_document(pages: DataFrame, *parts: Part) -> DataFrame:
+    return with_document(pages, "if(http_status = 200, body, NULL)", *parts)
 
 
 def pages_of(pages: DataFrame, *resources: Resource) -> DataFrame:
@@ -33,10 +35,10 @@ def per_resource(expressions: dict[Resource, str]) -> str:
     return case((f"resource = {literal(each.name)}", sql) for each, sql in expressions.items())
 
 
-def parse_responses(pages: DataFrame) -> DataFrame:
-    """Add the parsed ``document`` and ``is_ok``: status 200, a JSON object and no error code."""
-    has_error = is_in(_ERROR_CODE, _FATAL_CODES.values())
-    return project(_with_document(pages), "*", is_ok=f"{is_object('document')} AND NOT {has_error}")
+def parse_responses(pages: DataFrame, *parts: Part) -> DataFrame:
+    """Add the ``document``, its parts and ``is_ok``: status 200, an object and no error code."""
+    is_ok = f"{is_object('document')} AND NOT {is_in(_ERROR_CODE, _FATAL_CODES.values())}"
+    return project(_with_document(pages, *parts), "*", is_ok=is_ok)
 
 
 def classify_responses(pages: DataFrame) -> DataFrame:
@@ -58,16 +60,22 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     return project(reasoned, "*", verdict=verdict)
 
 
-def all_objects(pages: DataFrame, *resources: Resource) -> DataFrame:
+def all_objects(
+    pages: DataFrame, *resources: Resource, unify: Callable[[Resource], str] = lambda _: "record"
+) -> DataFrame:
     """Every object in the record list of every ok response, superseded ones included.
 
     This is the view for histories. Current state is read through listings, which only trust
-    requests that were answered in full.
+    requests that were answered in full. If the resources differ in their fields, ``unify`` gives
+    for each an expression that turns its ``record`` into a common type.
     """
-    responses = parse_responses(pages_of(pages, *resources)).where("is_ok")
-    lists = {each: field("document", each.records_at, "ARRAY<VARIANT>") for each in resources}
+    responses = parse_responses(pages_of(pages, *resources), *(each.listed for each in resources))
+    lists = {
+        each: f"transform({each.listed.sql}, record -> nvl2(record, {unify(each)}, NULL))"
+        for each in resources
+    }
     elements = project(
-        responses,
+        responses.where("is_ok"),
         "response_id",
         "resource",
         "request_key",
@@ -75,4 +83,4 @@ def all_objects(pages: DataFrame, *resources: Resource) -> DataFrame:
         "received_at",
         f"posexplode({per_resource(lists)}) AS (position, record)",
     )
-    return elements.where(is_object("record"))
+    return elements.where("record IS NOT NULL")

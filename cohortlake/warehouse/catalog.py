@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from cohortlake.sources.resources import REPORT_FIELDS
 from cohortlake.warehouse.table import TableSpec
 
 _LINEAGE = "pipeline_run_id STRING, created_at TIMESTAMP"
@@ -167,13 +168,6 @@ BRONZE_COURSE_ENROLLMENTS = _bronze(
 )
 SILVER_COURSE_ENROLLMENTS = _silver_twin(BRONZE_COURSE_ENROLLMENTS)
 
-# The fields of the platform's enrollment report, in the API and in its CSV export.
-REPORT_FIELDS = """
-    enrollment_id enrollment_day user_id name email contact_number contact_number_country_id state
-    registration_number learner_type enrollment_mode enrollment_status bundle_id bundle_name
-    batch_ids batches product_type product_type_label platform_type enrollment_expiration_date
-    shipping_details_json preferred_categories""".split()
-
 # A CSV export refreshes a report's arrival while the API keeps it, so that choice is the job's.
 BRONZE_ENROLLMENT_REPORTS = TableSpec(
     "bronze/enrollment_reports",

@@ -10,7 +10,7 @@ from cohortlake.jobs import collect, promote, responses
 from cohortlake.jobs.base import run_jobs
 from cohortlake.plans import raw
 from cohortlake.sources.listings import walk_listings
-from cohortlake.sources.resources import BATCHES, RESOURCES
+from cohortlake.sources.resources import RESOURCES
 from cohortlake.warehouse import catalog
 from tests.builders import at, course, purchase, response, wall_clock
 from tests.compare import values
@@ -293,7 +293,7 @@ def test_hostile_json_does_not_stop_the_search_for_records(lake):
 def test_a_raw_batch_keeps_its_payload_and_finds_its_master(lake):
     batch = {"classId": 7, "classes": [[11]]}
     pages = lake.land("api_pages", [response("batches", "1:3", [course(5, "B", batch)])])
-    batches = raw.raw_batches(walk_listings(pages, BATCHES))
+    batches = raw.raw_batches(pages)
     assert values(batches, "batch_status", "master_batch_id", "record_key", "raw_payload") == [
         (3, "11", "1:5|2:11|1:7", '{"classId":7,"classes":[[11]]}')
     ]
@@ -324,3 +324,25 @@ def test_ranges_are_cut_into_chunks_and_invalid_ones_reported(lake):
         ("2", "start_after_end"),
         ("3", "bad_chunk_days"),
     ]
+
+
+def test_a_vanished_record_is_removed_only_if_a_later_complete_fetch_lacks_it(lake):
+    def students(key, *ids, page=1, **changes):
+        return response("students", key, [{"user_id": own} for own in ids], page, **changes)
+
+    pages = [
+        students("whole", 1, 2, 2, 3, None, received_at=at(9)),
+        students("whole", " 2", received_at=at(5)),
+        students("whole", 1),
+        students("whole", page=2),
+        students("whole", 4, page=3),
+        students("cut short", 5),
+        students("cut short", 3),
+        response("sessions", "9", body='{"classes": [{"id": 6}]}'),
+    ]
+    assert values(raw.vanished_records(lake.land("api_pages", pages))) == [
+        ("sessions", "1:6", "9", "ignored", 1, wall_clock(0), wall_clock(0), 8),
+        ("students", "1:2", "whole", "removed", 2, wall_clock(9), wall_clock(5), 2),
+        ("students", "1:4", "whole", "ignored", 1, wall_clock(0), wall_clock(0), 5),
+        ("students", "1:5", "cut short", "unconfirmed", 1, wall_clock(0), wall_clock(0), 6),
+    ]

@@ -9,14 +9,18 @@ from hypothesis import strategies as st
 from cohortlake.functions.keys import canonical_id
 from cohortlake.jobs.collect import collect_students
 from cohortlake.jobs.responses import append_raw_versions, collect_raw_catalogue, discover_records
-from cohortlake.plans import enrollments
-from cohortlake.sources.documents import canonical, load
+from cohortlake.plans import deliveries, enrollments, raw
+from cohortlake.settings import WebhookSettings
+from cohortlake.sources.documents import ITSELF, JSON, TEXT, Part, with_document, with_payload_hash
+from cohortlake.sources.exact_json import canonical, load
 from cohortlake.streaming.webhooks import ingest_webhooks
 from cohortlake.warehouse import catalog
 from tests import by_hand
 from tests.builders import delivery, response
 from tests.compare import values
 
+LONG = "1234567890" * 4
+
 # Members in canonical form that sort before any other.
 OVERSIZED = [
     f'"{"a" * 50_001}":1',
@@ -97,3 +101,82 @@ def test_ids_in_exponent_form_keep_their_digits(spark):
     }
     texts = spark.createDataFrame([(text,) for text in spellings], "text STRING")
     assert dict(values(texts.selectExpr("text", canonical_id("text")))) == spellings
+
+
+def test_a_payload_hash_ignores_order_and_spacing_but_no_digit(spark):
+    spellings = {
+        '{"a":1,"b":[2]}': '{"a":1,"b":[2]}',
+        '{ "b": [2], "a": 1 }': '{"a":1,"b":[2]}',
+        f"[ {LONG}1 ]": f"[{LONG}1]",
+        f"[ 0.{LONG}10 ]": f"[0.{LONG}1]",
+        "[1e999, 1.00000000000000000001e5]": "[1e999,1.00000000000000000001e5]",
+    }
+    texts = spark.createDataFrame([(text,) for text in [*spellings, "{}x"]], "text STRING")
+    expected = {text: by_hand.sha256(plain) for text, plain in spellings.items()}
+    assert dict(values(with_payload_hash(texts, "hash", "text"))) == expected | {"{}x": None}
+
+
+def test_a_part_reads_the_same_whichever_parser_took_its_document(spark):
+    members = [
+        *"null true 7 -0 1.0 1.50 -0.0 100.00 0.001 12345678901234567890.125 [] {}".split(),
+        r'"é\u001F\n\ud83d\ude00"',
+        '{"b": [1, {"z": null, "a": 2.50}], "id": null}',
+        '[{"id": "x"}, 3, null, {"id": {"b": 1, "a": 2}, "more": []}]',
+    ]
+    shapes = TEXT, JSON, [TEXT], [JSON], {"id": TEXT}, [{"id": JSON, ITSELF: JSON}]
+    parts = [Part(path, shape) for path in (".a", ".a.b") for shape in shapes]
+    bodies = [(own, n, f'{{"a": {own}, "other": {n}}}') for own in members for n in ("1", LONG)]
+    frame = spark.createDataFrame(bodies, "member STRING, other STRING, body STRING")
+    read = with_document(frame, "body", *parts).selectExpr(
+        "exact_parts IS NULL AS in_jvm", "member", *(f"{own.sql} AS {own.name}" for own in parts)
+    )
+    found = {(row.member, row.in_jvm): row[2:] for row in read.collect()}
+    assert [found[own, False] for own in members] == [found[own, True] for own in members]
+
+
+def test_records_that_differ_in_their_last_digit_stay_apart(lake):
+    records = [f'{{"serial":{LONG}{last},"user_id":7}}' for last in "12"]
+    records += [f'{{"name":[{LONG}],"user_id":{LONG}{last}}}' for last in "12"]
+    bodies = [f'{{"students":[{",".join(own)}]}}' for own in (records, [])]
+    lake.land("api_pages", [response("students", "1", page=n + 1, body=bodies[n]) for n in (0, 1)])
+    append_raw_versions(lake.context)
+    keys = ["1:7", "1:7", f"41:{LONG}1", f"41:{LONG}2"]
+    stored = lake.stored(catalog.RAW_RECORDS, "record_key", "raw_payload", "payload_sha256")
+    assert stored == [(key, own, by_hand.sha256(own)) for key, own in zip(keys, records)]
+    assert stored[0][2] == "b151d68ea2b803d8bee0bbaf473be2814eda64e905b261d41b27ede1b644c6fe"
+    collect_students(lake.context)
+    assert lake.stored(catalog.BRONZE_STUDENTS, "user_id", "name") == [
+        (f"{LONG}1", f"[{LONG}]"),
+        (f"{LONG}2", f"[{LONG}]"),
+        ("7", None),
+    ]
+
+
+def test_a_raw_batch_keeps_long_numbers_and_deep_members(lake):
+    batches = [f'{{"class_id":{LONG},"classes":[{LONG}1]}}', f"{{{OVERSIZED[2]}}}"]
+    body = f'{{"courses": [{{"batch": [{", ".join(batches)}]}}]}}'
+    found = raw.raw_batches(lake.land("api_pages", [response("batches", "1:0", body=body)]))
+    assert values(found, "record_key", "raw_payload") == [
+        (f"41:{LONG}1|40:{LONG}", batches[0]),
+        (f"sha256:{by_hand.sha256(batches[1])}", batches[1]),
+    ]
+
+
+def test_a_long_number_in_an_event_is_neither_a_string_nor_rounded(lake):
+    def key(payload, name="null", moment="null"):
+        head = f'"event_name":{name},"event_ts":{moment},"livemode":null'
+        return by_hand.sha256(f'{{{head},"payload":{payload}}}')
+
+    timed = f'{{"event":{{"type":"t","event_ts":{LONG}}},"data":null}}'
+    expected = {
+        f'{{"payload":{LONG}}}': (None, key(LONG)),
+        f'{{"payload":"{LONG}"}}': (None, key(f'"{LONG}"')),
+        f'{{"event_id":0.{LONG}1}}': (None, key(f'{{"event_id":0.{LONG}1}}')),
+        f'{{"event_id":1.0,"id":{LONG}}}': (LONG, LONG),
+        timed: (None, key("null", '"t"', LONG)),
+    }
+    landed = lake.land("webhook_deliveries", [delivery(own, body=own.encode()) for own in expected])
+    found = deliveries.identify(deliveries.validate(landed, WebhookSettings()))
+    identities = values(found, "request_id", "event_id", "dedup_key")
+    assert {body: tuple(identity) for body, *identity in identities} == expected
+    assert key(LONG) == "db300ee71d5b28e7583e8136418b906fa2a1db0f456ff4e47c34d062a8c3e2fb"

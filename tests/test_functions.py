@@ -135,7 +135,8 @@ def test_canonical_json_escapes_as_python_does(check):
 
 def test_hash_ignores_member_order_and_spacing(check):
     spellings = ['{"a":1,"b":2}', '{ "b" : 2, "a" : 1 }']
-    check(payloads.payload_hash("parse_json(v)"), dict.fromkeys(spellings, sha256(spellings[0])))
+    hashed = payloads.sha256(payloads.canonical_json("parse_json(v)"))
+    check(hashed, dict.fromkeys(spellings, sha256(spellings[0])))
 
 
 def test_flags(check):

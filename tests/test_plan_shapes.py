@@ -2,13 +2,15 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlake.jobs import collect
 from cohortlake.jobs.attendance import summarize_extract
 from cohortlake.operators import joins
-from cohortlake.operators.frames import spread
+from cohortlake.operators.frames import rewritten, spread
 from cohortlake.plans import (
     attendance,
     audit,
@@ -20,12 +22,13 @@ from cohortlake.plans import (
     traffic,
 )
 from cohortlake.settings import WebhookSettings
+from cohortlake.sources import listings, responses
 from cohortlake.sources.listings import walk_listings
 from cohortlake.sources.resources import STUDENTS
 from cohortlake.sources.responses import classify_responses
 from cohortlake.streaming.live import live_roster
 from cohortlake.warehouse import catalog
-from tests.builders import mark, response
+from tests.builders import course, mark, response
 
 
 def _plan(frame):
@@ -80,12 +83,43 @@ def _shuffled_columns(node):
 
 def test_api_bodies_cross_no_shuffle_however_many_there_are(lake, as_if_large):
     pages = lake.land("api_pages", [response("students", "1", [{"user_id": 7}])])
-    records = walk_listings(pages, STUDENTS).records(STUDENTS, "user_id STRING")
+    records = walk_listings(pages, STUDENTS).records(STUDENTS)
     shuffled = _shuffled_columns(records._jdf.queryExecution().executedPlan())
     assert "listed" in shuffled and not shuffled & {"body", "document"}
     assert records.count() == 1
 
 
+def test_a_job_parses_each_pending_body_once_and_a_resume_none(spark, lake, monkeypatch):
+    parsed, with_document = spark.sparkContext.accumulator(0), responses.with_document
+
+    def count_rows(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def counted(pages, *arguments):
+        return with_document(pages.mapInArrow(count_rows, pages.schema), *arguments)
+
+    def bodies_parsed_by(job):
+        before = parsed.value
+        job(lake.context)
+        return parsed.value - before
+
+    monkeypatch.setattr(responses, "with_document", counted)
+    lake.land("excluded_batches", [])
+    pages = [
+        response("catalogue", "1", [{"Bundle id": 5}]),
+        response("batches", "1:0", [course(5, "B", {"class_id": 7})]),
+        *(response("classes", batch, [{"class_id": 70}]) for batch in ("7", "unlisted")),
+        *(response("sessions", own, [{"id": 700, "class_id": 70}]) for own in ("70", "unlisted")),
+    ]
+    lake.land("api_pages", pages)
+    jobs = [collect.collect_class_lookup, collect.collect_class_sessions]
+    assert bodies_parsed_by(collect.collect_course_catalogue) == 2
+    assert list(map(bodies_parsed_by, jobs * 2)) == [1, 1, 0, 0]
+    assert lake.stored(catalog.BRONZE_CLASS_SESSIONS, "session_id") == [("700",)]
+
+
 def test_unique_marks_go_from_the_scan_to_their_table_without_a_shuffle(lake, as_if_large):
     landed = lake.land("attendance_marks", [mark(1), mark(2), mark(1), mark(None)])
     kept, rejected = marks.split_marks(landed)
@@ -135,9 +169,9 @@ def test_a_landing_zone_partitioned_by_resource_is_pruned_and_streamed(spark, la
     landed = spark.createDataFrame(pages, schema).selectExpr("*", "xxhash64(body) AS response_id")
     landed.write.partitionBy("resource").parquet(f"{lake.landing.root}/api_pages.parquet")
 
-    listings = walk_listings(lake.landing.read("api_pages"), STUDENTS)
-    records = listings.records(STUDENTS, "user_id STRING")
-    assert re.search(r"PartitionFilters: \[[^\]]*= students", _plan(records))
+    with patch.object(listings, "rewritten", wraps=rewritten) as stored:
+        walk_listings(lake.landing.read("api_pages"), STUDENTS)
+    assert re.search(r"PartitionFilters: \[[^\]]*= students", _plan(*stored.call_args.args))
     live_roster(lake.context).awaitTermination()
     assert lake.stored(catalog.LIVE_ROSTER, "user_id") == [("7",)]
 
