@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from cohortlake.errors import WarehouseError
@@ -27,15 +27,17 @@ from cohortlake.sources.landing import Landing
 from cohortlake.sources.uploads import read_uploads
 from cohortlake.streaming import live, webhooks
 from cohortlake.streaming.catch_up import consolidate_events
-from cohortlake.warehouse.catalog import TABLES
+from cohortlake.warehouse.catalog import TABLES, WEBHOOK_EVENTS
 from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.store import Warehouse
-from cohortlake.warehouse.table import DEFAULT_PARTITIONS
 
 _log = logging.getLogger("cohortlake")
 
+_LEDGER = "audit/runs"
+
 STREAMS = {
     "ingest_webhooks": webhooks.ingest_webhooks,
+    "ingest_with_replay": webhooks.ingest_with_replay,
     "throttle_clients": webhooks.throttle_clients,
     "guard_nonces": webhooks.guard_nonces,
     "live_enrollments": live.live_enrollments,
@@ -91,10 +93,17 @@ def _report(context: Context, args: argparse.Namespace) -> list[Run]:
 
 
 def _compact(context: Context, args: argparse.Namespace) -> list[Run]:
-    """Fold a table's writes into one snapshot, and list the folders that it no longer needs."""
-    for table in context.warehouse.parts(TABLES[args.table]):
-        table.compact()
-        for folder in table.superseded():
+    """Rewrite a table or the ledger in few files, and list the folders that it no longer needs."""
+    warehouse = context.warehouse
+    parts = [warehouse.ledger] if args.table == _LEDGER else warehouse.parts(TABLES[args.table])
+    for part in parts:
+        if args.table == _LEDGER:
+            warehouse.ledger.roll()
+        elif args.table == WEBHOOK_EVENTS.name:
+            context.event_log.compact()
+        else:
+            part.compact()
+        for folder in part.superseded():
             print(folder)
     return []
 
@@ -105,9 +114,7 @@ def _common_options() -> argparse.ArgumentParser:
     common.add_argument("--landing", required=True, help="folder of the landed inputs")
     common.add_argument("--warehouse", required=True, help="folder of the stored tables")
     common.add_argument("--run-type", default="manual", choices=("manual", "scheduled", "replay"))
-    common.add_argument(
-        "--partitions", type=int, default=DEFAULT_PARTITIONS, help="for new tables read by key"
-    )
+    common.add_argument("--runs-since", type=date.fromisoformat, help="first day of ledger reports")
 
     option = common.add_argument_group("attendance").add_argument
     option("--start", type=date.fromisoformat, help="first report day")
@@ -137,6 +144,7 @@ def _common_options() -> argparse.ArgumentParser:
     option("--max-attempts", type=int, default=webhook.max_attempts)
     option("--deduplicate", action="store_true", help="store each event only once")
     option("--log-closed", action="store_true", help="queue events instead of storing them")
+    option("--maintenance", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"))
     return common
 
 
@@ -153,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)("jobs", nargs="*", metavar="job")
     command("run", _run)("job", choices=JOBS)
     command("consolidate", _consolidate)
-    command("compact", _compact)("table", choices=TABLES)
+    command("compact", _compact)("table", choices=[*TABLES, _LEDGER])
     command("load-export", _load_export)("paths", nargs="+", help="files, folders or globs")
 
     option = command("import", _import)
@@ -181,6 +189,7 @@ def _settings(args: argparse.Namespace) -> Settings:
         window_end=args.end,
         lookback_days=args.lookback_days,
         run_type=args.run_type,
+        runs_since=args.runs_since,
         attendance=AttendanceRules(
             present=args.present_code,
             absent=args.absent_code,
@@ -207,6 +216,7 @@ def _settings(args: argparse.Namespace) -> Settings:
             max_attempts=args.max_attempts,
             deduplicate=args.deduplicate,
             log_is_writable=not args.log_closed,
+            maintenance=tuple(args.maintenance) if args.maintenance else None,
         ),
     )
 
@@ -218,7 +228,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         settings, spark = _settings(args), build_session()
-        warehouse = Warehouse(spark, args.warehouse, args.partitions)
+        warehouse = Warehouse(spark, args.warehouse)
         context = Context(Landing(spark, args.landing), warehouse, settings)
         runs = args.action(context, args)
     except WarehouseError as error:

@@ -29,5 +29,9 @@ class RefusedFile(WarehouseError):
     """Some uploaded files were refused; the others were loaded."""
 
 
+class ConcurrentWrite(WarehouseError):
+    """Another job wrote a table after this one had read it; nothing of this write was stored."""
+
+
 class EventLogUnavailable(WarehouseError):
     """The event log did not accept a write."""

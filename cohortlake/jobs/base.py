@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from cohortlake.settings import Settings
 from cohortlake.sources.landing import Landing
-from cohortlake.warehouse.catalog import EVENT_KEYS, WEBHOOK_EVENTS
+from cohortlake.warehouse.catalog import WEBHOOK_EVENTS, WEBHOOK_HISTORY
 from cohortlake.warehouse.event_log import EventLog
 from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.store import Warehouse
@@ -31,9 +31,9 @@ class Context:
 
     @property
     def event_log(self) -> EventLog:
-        """The warehouse's event log, on top of the landed history."""
-        appended, keys = map(self.warehouse.table, (WEBHOOK_EVENTS, EVENT_KEYS))
-        return EventLog(self.landing, appended, keys, self.settings.webhook.log_is_writable)
+        """A new view of the warehouse's event log, on top of the landed history."""
+        history, appended = map(self.warehouse.table, (WEBHOOK_HISTORY, WEBHOOK_EVENTS))
+        return EventLog(self.landing, history, appended, self.settings.log_is_open)
 
     def with_settings(self, **changes: Any) -> "Context":
         """The same landing zone and warehouse under other settings."""

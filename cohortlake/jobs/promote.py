@@ -14,11 +14,11 @@ from cohortlake.warehouse.table import TableSpec
 
 
 def store_silver(
-    context: Context, run: Run, spec: TableSpec, rows: DataFrame, label: str | None = None
+    context: Context, run: Run, spec: TableSpec, rows: DataFrame, after: int | None = None
 ) -> None:
-    """Upsert Silver rows with a fresh ``silver_updated_at``."""
+    """Upsert rows with a fresh ``silver_updated_at``, ``after`` the version they rest on."""
     stamped = project(rows, "*", silver_updated_at=literal(run.started_at))
-    run.commit(context.warehouse.table(spec).upsert(stamped, label))
+    run.commit(context.warehouse.table(spec).upsert(stamped, after))
 
 
 def _promotion(target: TableSpec, upstream: Job) -> Job:
@@ -59,9 +59,9 @@ def merge_enrollments(
         run.rows_read += found["rows"]
         rows = enrollments.reconcile(rows, enrollments.latest_purchases(purchases))
     table = context.warehouse.table(catalog.SILVER_ENROLLMENTS)
-    if table.exists():
+    if version := table.version():
         rows = enrollments.refreshed(rows, table.read())
-    store_silver(context, run, table.spec, rows)
+    store_silver(context, run, table.spec, rows, version)
 
 
 @job(collect.collect_enrollment_reports)

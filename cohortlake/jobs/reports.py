@@ -59,11 +59,11 @@ def _over(plan: Callable[..., DataFrame], *inputs: TableSpec | str | Input) -> R
 
 
 def _runs(context: Context) -> DataFrame:
-    return context.warehouse.ledger.runs()
+    return context.warehouse.ledger.runs(context.settings.runs_since)
 
 
 def _audit_trail(context: Context) -> DataFrame:
-    return context.warehouse.ledger.events()
+    return context.warehouse.ledger.events(context.settings.runs_since)
 
 
 def _event_log(context: Context) -> DataFrame:
@@ -95,7 +95,7 @@ def _stated_window(context: Context) -> tuple[date, date]:
 
 
 def _table_integrity(context: Context) -> DataFrame:
-    runs = checkpoint(_runs(context))
+    runs = checkpoint(context.warehouse.ledger.runs())
     return union_all(
         quality.table_integrity(context.warehouse.read(spec), spec, runs)
         for spec in REFRESHED_TABLES.values()

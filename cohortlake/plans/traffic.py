@@ -19,7 +19,7 @@ _PERCENTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
 def ingest_metrics(outcomes: DataFrame, latency_window: int = 1_000) -> DataFrame:
     """One row with the deliveries per outcome and the mean latency of the latest store attempts."""
-    is_received = "outcome IN ('stored', 'duplicate')"
+    is_received = "outcome IN ('stored', 'duplicate', 'queued')"
     timed = outcomes.where(f"{is_received} AND latency_ms IS NOT NULL")
     latest = timed.orderBy(F.desc("received_at"), F.desc("request_id")).limit(latency_window)
     tallies = [aggregate(outcomes, ["outcome"], deliveries="count(*)"), latest.select("latency_ms")]

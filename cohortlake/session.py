@@ -13,7 +13,19 @@ from pyspark.sql import SparkSession
 
 from cohortlake.errors import ConfigurationError
 
-_DEFAULTS = {
+VALUES_PER_PUSHED_LIST = 200
+
+# What lets Spark narrow a lookup by key. Parquet tests each value of a list against its statistics,
+# and up to eight million keys make a runtime Bloom filter, of 8 MiB, for a scan of some size.
+LOOKUP_OPTIONS = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(VALUES_PER_PUSHED_LIST),
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
+}
+
+_DEFAULTS = LOOKUP_OPTIONS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +34,8 @@ _DEFAULTS = {
     # Sizes guessed from compressed files are far too low, so only measured sides are broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    # With a large heap Spark would take a 64 MiB page for every sort, however few its rows.
+    "spark.buffer.pageSize": "2m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A body can be a megabyte, and the bodies of one batch must fit into one array.

@@ -62,6 +62,8 @@ class WebhookSettings:
         deduplicate: Whether an event is stored only once. It is off by default, since events that
             have no id but the same name and time count as one.
         log_is_writable: Set it to false during maintenance; accepted events are then queued.
+        maintenance: The start and the end of a planned outage. Deliveries that arrive in it are
+            queued without claiming their keys, and nothing is replayed until it is over.
         max_attempts: The failed attempts after which a queued event is dead-lettered.
         claim_timeout: The age at which a claimed queue file is taken back; ``None`` for never.
     """
@@ -77,6 +79,7 @@ class WebhookSettings:
     max_body_bytes: int = 1_048_576
     deduplicate: bool = False
     log_is_writable: bool = True
+    maintenance: tuple[datetime, datetime] | None = None
     max_attempts: int = 10
     claim_timeout: timedelta | None = timedelta(minutes=5)
 
@@ -85,6 +88,8 @@ class WebhookSettings:
             raise ConfigurationError(f"auth must be one of {', '.join(get_args(AuthMode))}")
         if self.auth != "disabled" and not self.secret:
             raise ConfigurationError(f"{self.auth} needs a secret in {SECRET_VARIABLES[self.auth]}")
+        if self.maintenance and not all(moment.tzinfo for moment in self.maintenance):
+            raise ConfigurationError("the times of a maintenance window need a zone")
 
     @property
     def nonce_limit(self) -> SlidingLimit | None:
@@ -103,6 +108,7 @@ class Settings:
         window_end: Their last day. For the attendance job it is by default yesterday in IST.
         lookback_days: The days in its window if no start is given.
         run_type: How batch runs are labelled in the ledger.
+        runs_since: The first day whose runs the reports on the ledger cover; by default all.
         attendance: The attendance codes and rules.
         webhook: The webhook guards.
     """
@@ -113,6 +119,7 @@ class Settings:
     window_end: date | None = None
     lookback_days: int = DEFAULT_LOOKBACK_DAYS
     run_type: str = "manual"
+    runs_since: date | None = None
     attendance: AttendanceRules = AttendanceRules()
     webhook: WebhookSettings = WebhookSettings()
 
@@ -120,6 +127,12 @@ class Settings:
         if not 1 <= self.lookback_days <= MAX_LOOKBACK_DAYS:
             raise ConfigurationError(f"lookback_days must be from 1 to {MAX_LOOKBACK_DAYS}")
 
+    @property
+    def log_is_open(self) -> bool:
+        """Whether the event log may be written now."""
+        start, end = self.webhook.maintenance or (self.now, self.now)
+        return self.webhook.log_is_writable and not start <= self.now < end
+
     @property
     def today(self) -> date:
         """The last day whose sessions count as conducted."""

@@ -57,7 +57,7 @@ class Folder:
         found = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = ".") -> int:
         """The bytes in a folder."""
         return self._files.getContentSummary(self._resolve(name)).getLength()
 
@@ -78,14 +78,25 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+        if not self.publish(draft, name):
+            raise FileExistsError(f"{self.path}/{name}")
 
-    def publish(self, draft: str, name: str) -> None:
-        """Give a file or folder that was just written its final name."""
+    def publish(self, draft: str, name: str) -> bool:
+        """Give a hidden file or folder that was just written its name, unless that is taken."""
         target = self._resolve(name)
         self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._resolve(draft), target):
-            raise OSError(f"could not publish {self.path}/{name}")
+        if self._files.exists(target):
+            return False
+        self._move(draft, name)
+        # If another writer was faster after all, the draft has been moved into its folder.
+        nested = f"{name}/{draft.rpartition('/')[2]}"
+        if has_lost := self.exists(nested):
+            self._move(nested, draft)
+        return not has_lost
+
+    def _move(self, old: str, new: str) -> None:
+        if not self._files.rename(self._resolve(old), self._resolve(new)):
+            raise OSError(f"could not move {old} to {new} in {self.path}")
 
     @cached_property
     def _files(self) -> JavaObject:

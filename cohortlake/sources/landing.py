@@ -68,20 +68,26 @@ class Landing:
         """Whether anything has landed under this name."""
         return Folder(self.spark, self._path(name)).exists()
 
+    def size(self, name: str) -> int:
+        """The bytes that have landed under this name."""
+        return Folder(self.spark, self._path(name)).size()
+
     def read(self, name: str) -> DataFrame:
         """One input as a table."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._up_to_cutoff(rows)
 
-    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """One input as a stream of the files that land in it."""
+    def stream(
+        self, name: str, max_bytes_per_batch: int | None = None, is_optional: bool = False
+    ) -> DataFrame:
+        """One input as a stream of the files that land in it. An optional one may appear later."""
         # By default Spark would skip a file that lands with a modification time a week old.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         path = self._path(name)
-        if Folder(self.spark, path).is_file():
-            # A file stream takes a folder or a glob, but not the plain path of a file.
+        if Folder(self.spark, path).is_file() or (is_optional and not self.has(name)):
+            # A file stream takes a glob, or else only the path of a folder that exists.
             path = f"{self.root}/{{{name}.parquet}}"
         return self._up_to_cutoff(reader.parquet(path))
 

@@ -22,7 +22,7 @@ def _keep_current(
     context: Context, spec: TableSpec, aggregated: DataFrame, every: str | None
 ) -> StreamingQuery:
     def store_changes(context: Context, run: Run, changed: DataFrame) -> None:
-        # No label: state is saved only if the batch is read, and a repeated upsert is harmless.
+        # A repeat is written again, since state is saved only if the batch is read.
         run.rows_read = context.warehouse.table(spec).upsert(run.stamp(changed))
         run.commit(run.rows_read)
 
@@ -43,7 +43,7 @@ def _apply_marks(context: Context, run: Run, usable: DataFrame) -> None:
     changed, found = measured_checkpoint(fresh, rows="count(*)")
     statuses, run.rows_read = changed, found["rows"]
     if table.exists():
-        stored = table.read(only=changed.select(*attendance.SESSION).distinct())
+        stored = table.lookup(table.keys_of(changed))
         statuses = checkpoint(attendance.merged_statuses(stored, changed))
         changed = statuses.where("is_changed")
     counts = run.stamp(attendance.live_session_table(statuses))
@@ -71,13 +71,14 @@ def live_hourly_event_counts(context: Context, every: str | None = None) -> Stre
 
 
 def _apply_purchases(context: Context, run: Run, purchases: DataFrame) -> None:
+    """Only the enrollments that were bought are read, and applying them again changes nothing."""
     latest, size = measured_checkpoint(enrollments.latest_purchases(purchases), rows="count(*)")
     run.rows_read = size["rows"]
     if size["rows"]:
         table = context.warehouse.table(catalog.SILVER_ENROLLMENTS)
-        stored = table.read(only=latest)
+        version, stored = table.version(), table.lookup(table.keys_of(latest))
         rows = enrollments.refreshed(enrollments.from_purchases(latest), stored)
-        store_silver(context, run, table.spec, rows, run.id)
+        store_silver(context, run, table.spec, rows, version)
 
 
 def live_enrollments(context: Context, every: str | None = None) -> StreamingQuery:

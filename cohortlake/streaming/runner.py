@@ -1,13 +1,16 @@
 """Starting a stream whose micro-batches are audited runs that can safely be repeated."""
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.jobs.base import Context
+from cohortlake.session import LOOKUP_OPTIONS
 from cohortlake.sources.landing import Landing
 from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.store import Warehouse
@@ -62,8 +65,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each micro-batch to ``work`` as one run, resuming from the stream's checkpoint.
 
-    A micro-batch that Spark repeats after a stop has the same run id as before, so a write that is
-    labelled with it happens once.
+    A micro-batch that Spark repeats after a stop has the same run id as before, by which it finds
+    what it has already written. A stream that keeps running advances the settings' clock.
 
     Args:
         context: Where to read and write.
@@ -74,17 +77,19 @@ def start_stream(
             landed and stops.
         mode: ``"update"`` hands over only the changed rows of an aggregation.
     """
+    started = time.monotonic()
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landing = Landing(spark, context.landing.root, context.landing.cutoff)
-        warehouse = Warehouse(spark, context.warehouse.root, context.warehouse.partitions)
+        warehouse = Warehouse(spark, context.warehouse.root)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         run_id = f"{stream_id}-{batch_id}"
+        now = context.settings.now + timedelta(seconds=time.monotonic() - started if every else 0)
         with _adaptive(spark), warehouse.ledger.run(name, "streaming", run_id) as run:
-            work(Context(landing, warehouse, context.settings), run, batch)
+            work(Context(landing, warehouse, context.settings).with_settings(now=now), run, batch)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(context.spark, _STATE_ON_DISK):
+    with _defaults(context.spark, _STATE_ON_DISK | LOOKUP_OPTIONS):
         return writer.start(checkpointLocation=f"{context.warehouse.root}/system/streams/{name}")

@@ -198,7 +198,7 @@ _ENROLLMENTS = _silver(
     has_webhook_transaction BOOLEAN, source_updated_at TIMESTAMP""",
     lineage="event_seq BIGINT, legacy_source_database STRING, legacy_source_id BIGINT",
 )
-SILVER_ENROLLMENTS = replace(_ENROLLMENTS, partitioned_by="enrollment_id")
+SILVER_ENROLLMENTS = replace(_ENROLLMENTS, looked_up_by=("enrollment_id",))
 
 # Raw histories
 
@@ -257,14 +257,9 @@ WEBHOOK_EVENTS = TableSpec(
     _LINEAGE,
     append_only=True,
     is_streamed=True,
+    looked_up_by=("dedup_key",),
 )
-EVENT_KEYS = TableSpec(
-    "system/event_keys",
-    "dedup_key STRING, request_id STRING",
-    key=("dedup_key",),
-    keep_first=("request_id",),
-    partitioned_by="dedup_key",
-)
+WEBHOOK_HISTORY = replace(WEBHOOK_EVENTS, name="bronze/webhook_history", is_streamed=False)
 DELIVERY_CHECKS = _history(
     "audit/delivery_checks",
     "request_id",
@@ -292,11 +287,17 @@ QUEUED_EVENTS = _history(
     "file_name",
     "file_name STRING, state STRING, content BINARY, modified_at TIMESTAMP",
 )
-QUEUE_STATES = _current(
+QUEUE_STATES = TableSpec(
     "system/queue_states",
-    "file_name",
     """file_name STRING, outcome STRING, reason STRING, attempts INT, next_state STRING,
     size_bytes BIGINT""",
+    f"dedup_key STRING, {_LINEAGE}",
+    key=("file_name",),
+    keep_first=("created_at",),
+)
+# A row asks the ingest stream to look at the queue again, from this file name on.
+QUEUE_REMINDERS = TableSpec(
+    "system/queue_reminders", "file_name STRING", append_only=True, is_streamed=True
 )
 DEAD_LETTERS = _history(
     "system/dead_letters",
@@ -318,13 +319,12 @@ LIVE_SESSION_ATTENDANCE = _current(
     """batch_id BIGINT, attendance_id BIGINT, present_count BIGINT, absent_count BIGINT,
     late_count BIGINT, total_marked BIGINT, session_attendance_percentage DOUBLE""",
 )
-# Sessions with neighbouring ids share a partition, so the marks of one day touch few of them.
 LIVE_STUDENT_STATUSES = TableSpec(
     "live/student_statuses",
     """batch_id BIGINT, session_id BIGINT, student_id BIGINT, is_present BOOLEAN,
     is_absent BOOLEAN, is_late BOOLEAN, is_marked BOOLEAN""",
     key=("batch_id", "session_id", "student_id"),
-    partitioned_by="session_id DIV 4096",
+    looked_up_by=("batch_id", "session_id"),
 )
 LIVE_EVENT_COUNTS = _current(
     "live/hourly_event_counts",

@@ -2,96 +2,109 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cohortlake.errors import EventLogUnavailable
+from cohortlake.errors import ConcurrentWrite, EventLogUnavailable
 from cohortlake.operators.frames import aggregate, project, union_all
+from cohortlake.operators.joins import join
 from cohortlake.sources.folder import is_storage_failure
 from cohortlake.sources.landing import Landing
 from cohortlake.warehouse.table import Table
 
 _HISTORY = "webhook_events"
 
-# How many of the log's writes a key lookup reads before their keys are copied to the key table.
-_MAX_UNCOPIED_WRITES = 16
-
 
 @contextmanager
-def _outage_if_storage_fails() -> Iterator[None]:
+def _outage_if_write_fails() -> Iterator[None]:
     """A cancelled job or a faulty plan is no outage, and must stop its caller."""
     try:
         yield
     except Exception as error:
-        if is_storage_failure(error):
+        if isinstance(error, ConcurrentWrite) or is_storage_failure(error):
             raise EventLogUnavailable("the write to the event log failed") from error
         raise
 
 
-@dataclass(frozen=True)
 class EventLog:
-    """The events stored before this warehouse existed, read in place, and those stored since.
+    """The events stored before this warehouse existed, its history, and those stored since.
 
     A deduplication key is registered by being stored on its event's row, so neither can exist
-    without the other. ``keys`` is a narrow, partitioned copy of the older keys that spares lookups
-    the log. One job at a time may add events, and the history must not change after the first.
+    without the other. The log's files are sorted by the hash of that key, which makes them their
+    own register. The history is read in place until :meth:`compact` has sorted it alike, and must
+    not change once events were added.
+
+    An instance is one writer's view. Its :meth:`append` fails if anyone else has added events since
+    it was made, so two writers can neither store one key twice nor share an ``event_seq``.
     """
 
-    landing: Landing
-    appended: Table
-    keys: Table
-    is_writable: bool = True
+    def __init__(self, landing: Landing, history: Table, appended: Table, is_open: bool) -> None:
+        self._landing = landing
+        self._sorted_history = history
+        self._tables = [appended, history] if history.exists() else [appended]
+        self._version = appended.version()
+        self._is_open = is_open
+        self.appended = appended
 
     def read(self) -> DataFrame:
         """All events."""
-        return union_all([self.appended.data(), *self._history()])
+        return union_all([*(own.data() for own in self._tables), *self._landed_history()])
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """All events, and those stored from now on, as a stream."""
-        has_history = self.landing.has(_HISTORY)
-        history = [self.landing.stream(_HISTORY, max_bytes_per_batch)] if has_history else []
+        has_history = self._landing.has(_HISTORY)
+        history = [self._landing.stream(_HISTORY, max_bytes_per_batch)] if has_history else []
         return union_all([self.appended.stream(max_bytes_per_batch), *history])
 
     def registered_keys(self, wanted: DataFrame) -> DataFrame:
-        """Keys in use, among them all that are in the column ``dedup_key`` of ``wanted``.
+        """Those values of ``dedup_key`` in ``wanted`` that are in use, and hardly any others.
 
         Each comes with the ``request_id`` that stored it, where that is known.
         """
-        copied = self.keys.mark()
-        recent, numbers = self.appended.appended_after(copied or 0)
-        events = union_all([recent, *([] if copied else self._history())])
-        uncopied = events.where("dedup_key IS NOT NULL").select("dedup_key", "request_id")
-        if len(numbers) <= _MAX_UNCOPIED_WRITES:
-            return union_all([self.keys.read(only=wanted), uncopied])
-        owners = aggregate(uncopied, ["dedup_key"], request_id="min(request_id)")
-        self.keys.upsert(owners, mark=max(numbers))
-        return self.keys.read(only=wanted)
+        keys = self.appended.keys_of(wanted.where("dedup_key IS NOT NULL"))
+        stored = [table.lookup(keys).select("dedup_key", "request_id") for table in self._tables]
+        landed = [keys.among(own.select("dedup_key").dropna()) for own in self._landed_history()]
+        return union_all([*stored, *landed])
+
+    def unregistered(self, events: DataFrame) -> DataFrame:
+        """The events, all with a key, whose key is not in use. They are read twice."""
+        known = self.registered_keys(events).select("dedup_key").distinct()
+        return join(events, known, "dedup_key", "left_anti")
 
     def require_writable(self) -> None:
         """Raise if the log is closed for maintenance."""
-        if not self.is_writable:
+        if not self._is_open:
             raise EventLogUnavailable("the event log is closed for writes")
 
-    def append(self, events: DataFrame, label: str | None = None, places: int = 0) -> int:
+    def append(self, events: DataFrame) -> int:
         """Store all of the events or none.
 
-        Events that have a ``place`` from 1 to ``places`` get an ``event_seq`` in that order, above
-        all earlier ones. The highest in use is the mark of each write.
+        Events that have a ``place``, from 1, get an ``event_seq`` in that order above all others.
         """
-        with _outage_if_storage_fails():
-            if label and (earlier := self.appended.written(label)) is not None:
-                return earlier.count()
-            self.require_writable()
-            highest = self._highest_seq()
-            if places:
-                events = project(events, "*", event_seq=f"{highest}L + place")
-            return self.appended.append(events, label, mark=highest + places)
+        self.require_writable()
+        with _outage_if_write_fails():
+            if "place" in events.columns:
+                events = project(events, "*", event_seq=f"{self._highest_seq()}L + place")
+            count = self.appended.append(events, after=self._version)
+        self._version += 1
+        return count
+
+    def last_appended(self) -> DataFrame:
+        """The events of the newest write that this view knows."""
+        return self.appended.appended_at(self._version)
+
+    def compact(self) -> None:
+        """Compact the appended events and, the first time, rewrite the history sorted by key."""
+        self.appended.compact()
+        for events in self._landed_history():
+            self._sorted_history.replace(events, self._landing.size(_HISTORY))
 
     def _highest_seq(self) -> int:
-        if (mark := self.appended.mark()) is not None:
-            return mark
-        return aggregate(self.read(), [], highest="greatest(max(event_seq), 0)").first().highest
-
-    def _history(self) -> list[DataFrame]:
-        return [self.landing.read(_HISTORY)] if self.landing.has(_HISTORY) else []
+        """The newest write has it, unless that was a backfill, whose events have no number."""
+        measure = {"highest": "max(event_seq)"}
+        newest = self._version and aggregate(self.last_appended(), [], **measure).first().highest
+        return newest or max(aggregate(self.read(), [], **measure).first().highest or 0, 0)
+
+    def _landed_history(self) -> list[DataFrame]:
+        is_in_place = self._landing.has(_HISTORY) and self._sorted_history not in self._tables
+        return [self._landing.read(_HISTORY)] if is_in_place else []

@@ -3,6 +3,10 @@
 The ledger is an append-only list of entries. Each is one audit event together with the state of
 its run at that moment, so a run and its events can never disagree. Entries hold counts and error
 classes only: no payloads, no error texts and no secrets.
+
+An entry is first a small JSON file, which costs no Spark job to write or to look up. Once a day is
+over, the job's next run rolls its entries into one Parquet file. So a report opens one file per job
+and day that it asks for, and the entries of each job's last day.
 """
 
 import json
@@ -13,12 +17,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.functions.sql import literal
+from cohortlake.functions.times import instant_date
 from cohortlake.operators.frames import project, union_all
 from cohortlake.operators.keyed import last_per_key
 from cohortlake.sources.folder import Folder
@@ -37,6 +42,13 @@ _ENTRIES = TableSpec(
     append_only=True,
 )
 
+# How long after its end a day is left open, for an entry that is still being written.
+_GRACE = timedelta(hours=1)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC)
+
 
 def _json(value: dict[str, Any]) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), default=lambda v: v.isoformat())
@@ -52,7 +64,8 @@ class Run:
     checkpoint_before: dict[str, Any]
     checkpoint: dict[str, Any]
     id: str
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    started_at: datetime
+    is_repeat: bool = False
     status: str = "RUNNING"
     rows_read: int = 0
     rows_written: int = 0
@@ -67,6 +80,13 @@ class Run:
             rows, "*", pipeline_run_id=literal(self.id), created_at=literal(self.started_at)
         )
 
+    def stored_before(self, table: Table) -> DataFrame | None:
+        """The rows that an earlier attempt at this run has left in a table, if there are any."""
+        if not self.is_repeat:
+            return None
+        rows = table.written_by(self.id)
+        return None if rows.isEmpty() else rows
+
     def commit(self, rows_written: int, **checkpoint: Any) -> None:
         """Record a finished write, and advance the checkpoint to what that write covers."""
         self.rows_written += rows_written
@@ -90,18 +110,21 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        # One small JSON file per entry, by job and hour, costs no Spark job to write or look up.
-        self._folder = Folder(spark, f"{root}/audit/runs")
+        self._recent = Folder(spark, f"{root}/audit/runs")
+        self._rolled = Folder(spark, f"{root}/audit/run_days")
         self._items = Table(spark, f"{root}/{_ENTRIES.name}", _ENTRIES)
 
     @contextmanager
     def run(self, job: str, run_type: str, run_id: str | None = None) -> Iterator[Run]:
         """Record a run as RUNNING, and as SUCCESS or FAILED when the block ends.
 
-        Reusing the id of a run that was stopped completes that run's record.
+        Reusing the id of the job's last run repeats that run, and completes its record.
         """
-        checkpoint = self.checkpoint(job)
-        run = Run(self, job, run_type, checkpoint, checkpoint, run_id or str(uuid.uuid4()))
+        self.roll(job)
+        last = self._last_entry(job)
+        checkpoint = json.loads(last.get("checkpoint_after", "{}"))
+        run = Run(self, job, run_type, checkpoint, checkpoint, run_id or str(uuid.uuid4()), _now())
+        run.is_repeat = run.id == last.get("run_id")
         self.record(run, "job_started")
         try:
             yield run
@@ -114,15 +137,6 @@ class Ledger:
             self.record(run, event_type, run.rows_written, run.notes)
             _log.info(run.summary())
 
-    def checkpoint(self, job: str) -> dict[str, Any]:
-        """How far a job has got."""
-        for day in reversed(self._folder.names(job)):
-            for hour in reversed(self._folder.names(f"{job}/{day}")):
-                if names := self._folder.names(f"{job}/{day}/{hour}"):
-                    newest = json.loads(self._folder.read_text(f"{job}/{day}/{hour}/{names[-1]}"))
-                    return json.loads(newest["checkpoint_after"])
-        return {}
-
     def record(
         self,
         run: Run,
@@ -131,7 +145,7 @@ class Ledger:
         details: dict[str, Any] | None = None,
     ) -> None:
         """Add one entry for a run."""
-        audit_id, now, has_ended = time.time_ns(), datetime.now(UTC), run.status != "RUNNING"
+        audit_id, now, has_ended = time.time_ns(), _now(), run.status != "RUNNING"
         run.steps += 1
         entry = {
             "run_id": run.id,
@@ -157,7 +171,7 @@ class Ledger:
             "details": _json(details or {}),
         }
         name = f"{run.job}/{now:%Y-%m-%d/%H}/{audit_id}-{run.id}.json"
-        self._folder.write_text(name, _json(entry))
+        self._recent.write_text(name, _json(entry))
 
     def record_items(self, parent: Run, items: DataFrame) -> None:
         """Add a finished run for each of the many items, such as files, that a run handled.
@@ -165,7 +179,7 @@ class Ledger:
         ``items`` has a unique ``item``, ``pipeline_name``, ``rows_read``, ``rows_written``,
         ``checkpoint_after`` and an ``error_category`` that is null on success.
         """
-        now = literal(datetime.now(UTC))
+        now = literal(_now())
         run_id = f"concat({literal(parent.id)}, ':', item)"
         entries = project(
             items,
@@ -188,13 +202,38 @@ class Ledger:
         )
         self._items.append(entries)
 
-    def runs(self) -> DataFrame:
-        """One row per run, in its latest state."""
-        return project(last_per_key(self._entries(), ["run_id"], ["audit_id"]), *_ENTRIES.columns)
+    def roll(self, *jobs: str) -> None:
+        """Rewrite the finished days of some jobs, or of all, as one Parquet file each."""
+        still_open = (_now() - _GRACE).date().isoformat()
+        for job in jobs or self._recent.names():
+            if days := [day for day in self._days(job)[1] if day < still_open]:
+                entries = self._read_json([f"{job}/{day}" for day in days])
+                dated = project(entries, "*", _day=instant_date("occurred_at")).repartition("_day")
+                draft = f"_drafts/{uuid.uuid4().hex}"
+                dated.write.parquet(f"{self._rolled.path}/{draft}", partitionBy="_day")
+                for day in days:
+                    if self._rolled.exists(f"{draft}/_day={day}"):
+                        self._rolled.publish(f"{draft}/_day={day}", f"{job}/{day}")
+
+    def superseded(self) -> list[str]:
+        """The folders of entries that were rolled, which a retention policy may remove.
 
-    def events(self) -> DataFrame:
-        """The audit trail. A step that a restarted run repeats appears once."""
-        steps = last_per_key(self._entries(), ["run_id", "step", "event_type"], ["audit_id"])
+        A job's last day is never among them, since it holds the job's checkpoint.
+        """
+        return [
+            f"{self._recent.path}/{job}/{day}"
+            for job in self._recent.names()
+            for day in sorted(set(self._recent.names(job)[:-1]) & set(self._rolled.names(job)))
+        ]
+
+    def runs(self, since: date | None = None) -> DataFrame:
+        """One row per run, in its latest state; with a day, only those that started ``since``."""
+        latest = last_per_key(self._entries(since), ["run_id"], ["audit_id"])
+        return project(latest, *_ENTRIES.columns)
+
+    def events(self, since: date | None = None) -> DataFrame:
+        """The audit trail of those runs. A step that a restarted run repeats appears once."""
+        steps = last_per_key(self._entries(since), ["run_id", "step", "event_type"], ["audit_id"])
         return project(
             steps,
             "audit_id",
@@ -208,9 +247,31 @@ class Ledger:
             "details",
         )
 
-    def _entries(self) -> DataFrame:
-        parts = [self._items.read()]
-        if self._folder.exists():
-            reader = self._spark.read.schema(_ENTRIES.schema)
-            parts.append(reader.json(self._folder.path, recursiveFileLookup=True))
-        return union_all(parts)
+    def _last_entry(self, job: str) -> dict[str, Any]:
+        for day in reversed(self._recent.names(job)):
+            for hour in reversed(self._recent.names(f"{job}/{day}")):
+                if names := self._recent.names(f"{job}/{day}/{hour}"):
+                    return json.loads(self._recent.read_text(f"{job}/{day}/{hour}/{names[-1]}"))
+        return {}
+
+    def _days(self, job: str) -> tuple[list[str], list[str]]:
+        """A job's days that are rolled, and those that are not."""
+        recent, rolled = self._recent.names(job), self._rolled.names(job)
+        return rolled, sorted(set(recent).difference(rolled))
+
+    def _read_json(self, days: list[str]) -> DataFrame:
+        paths = [f"{self._recent.path}/{day}" for day in days]
+        return self._spark.read.json(paths, _ENTRIES.schema, recursiveFileLookup=True)
+
+    def _entries(self, since: date | None) -> DataFrame:
+        """Only the folders of the wanted days are handed to Spark, so no other is even listed."""
+        first, rolled, recent = (since or date.min).isoformat(), [], []
+        for job in self._recent.names():
+            for wanted, days in zip((rolled, recent), self._days(job)):
+                wanted += [f"{job}/{day}" for day in days if day >= first]
+        parts = [self._items.read(), self._read_json(recent)] if recent else [self._items.read()]
+        if rolled:
+            paths = (f"{self._rolled.path}/{day}" for day in rolled)
+            parts.append(self._spark.read.schema(_ENTRIES.schema).parquet(*paths))
+        midnight = literal(datetime.fromisoformat(first))
+        return union_all(parts).where(f"started_at >= {midnight}" if since else "true")

@@ -7,26 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.functions.payloads import sha256
 from cohortlake.functions.sql import literal
 from cohortlake.operators.frames import measured_checkpoint, project, union_all
-from cohortlake.operators.joins import join
 from cohortlake.session import shared_folder
 from cohortlake.sources.folder import Folder
 from cohortlake.warehouse.catalog import REJECTED_RECORDS
 from cohortlake.warehouse.ledger import Ledger, Run
-from cohortlake.warehouse.table import DEFAULT_PARTITIONS, Table, TableSpec
+from cohortlake.warehouse.table import Table, TableSpec
 
 
 class Warehouse:
-    """The stored state that jobs read and write.
+    """The stored state that jobs read and write."""
 
-    Tables that are looked up by key are created with so many ``partitions``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, partitions: int = DEFAULT_PARTITIONS
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.partitions = partitions
         self.ledger = Ledger(spark, root)
 
     @classmethod
@@ -36,7 +29,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """One table, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.root}/{spec.name}", spec, self.partitions)
+        return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of one table; none if it has not been written yet."""
@@ -58,13 +51,13 @@ class Warehouse:
         identity: str,
         reason: str = "reason",
         payload: str = "to_json(struct(*))",
-        label: str | None = None,
+        are_new: bool = False,
     ) -> int:
         """Keep rows that a run could not use, and count them, known or new, as rejected.
 
         ``identity``, ``reason`` and ``payload`` are expressions for what identifies a row, why it
         was refused and what it held. Rows without a reason are left out. A job never stores the
-        same refusal twice; rows under a ``label`` are taken to be new, sparing a stream the search.
+        same refusal twice; a stream knows that its rows ``are_new``, and is spared the search.
         """
         rejected = project(
             rows,
@@ -75,11 +68,13 @@ class Warehouse:
         ).where("reason_code IS NOT NULL")
         rejected = run.stamp(project(rejected, "*", payload_sha256=sha256("raw_payload")))
         table = self._rejected_by(run.job)
-        if label or not table.exists():
-            count = table.append(rejected, label)
+        if (earlier := run.stored_before(table)) is not None:
+            count = earlier.count()
+        elif are_new or not table.exists():
+            count = table.append(rejected)
         else:
             rejected, found = measured_checkpoint(rejected, rows="count(*)")
-            refusal, count = ["source_reference", "reason_code"], found["rows"]
-            table.append(join(rejected, table.read(), refusal, "left_anti"))
+            count = found["rows"]
+            table.append(table.unseen(rejected))
         run.rows_rejected += count
         return count

@@ -1,40 +1,32 @@
-"""Parquet tables that can be appended to and upserted without ever changing a file.
+"""Tables as plain partitioned Parquet, which is only ever appended to.
 
-Each write goes to a new folder and counts once it is finished, so a write that is stopped halfway
-is invisible. An upsert writes only the rows that it is given, which reads lay over the older ones.
-Many small upserts are folded into one, and the table is rewritten only when they have grown to half
-its size. A keyed table has one writer at a time.
+Each write is one partition, ``write_kind=change/write_number=N``, and a key's current row is the
+one with the highest number. Compaction is an ordinary job that writes those rows out again as
+``write_kind=snapshot/write_number=N``, after which readers skip everything up to that number.
+
+A write is staged and then moved into place, so one that is stopped halfway is invisible and two
+cannot take the same number. That needs a file system that renames folders atomically.
 """
 
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.errors import ConcurrentWrite
 from cohortlake.functions.keys import fingerprint
-from cohortlake.functions.sql import struct
-from cohortlake.operators.frames import measured_checkpoint, observed, project
-from cohortlake.operators.joins import attach, broadcast_if_small, key_bytes
-from cohortlake.operators.keyed import upsert
+from cohortlake.functions.sql import literal, struct
+from cohortlake.operators import lookup
+from cohortlake.operators.frames import checkpoint, observed, project
+from cohortlake.operators.joins import attach
+from cohortlake.operators.keyed import last_per_key
+from cohortlake.operators.lookup import KEY_HASH, KEY_RANGE, KeySet
 from cohortlake.sources.folder import Folder
-from cohortlake.warehouse.writes import APPENDED, FOLD, ROWS, SNAPSHOT, Write, Writes
-
-DEFAULT_PARTITIONS = 16
-
-# A partition's changes are folded once there are this many. The table becomes a new snapshot once
-# its changes are both this large and half the size of the last one.
-_MAX_LAYERS = 16
-_MIN_BYTES_TO_COMPACT = 64 * 1024 * 1024
 
-_PARTITION = "key_partition"
-_LAYOUT = "_partitions"
-
-# The folders that hold each partition's rows, oldest first.
-Layers = dict[str, list[str]]
+_CHANGE, _SNAPSHOT = "write_kind=change", "write_kind=snapshot"
+_NUMBER = "write_number"
 
 
 @dataclass(frozen=True)
@@ -48,10 +40,8 @@ class TableSpec:
         key: The columns that identify a row; nulls are equal.
         keep_first: The columns that an upsert leaves as they were first written.
         append_only: Whether stored rows never change.
-        is_streamed: Whether streams read the table. They take every file that they see, so its
-            writes are moved into place whole and are still needed after a snapshot.
-        partitioned_by: An expression over key columns by whose hash the rows are partitioned, so
-            that a lookup reads only the partitions of its keys.
+        is_streamed: Whether streams read the table, and so still need its changes after a snapshot.
+        looked_up_by: The columns by whose hash the files are sorted, to make lookups cheap.
     """
 
     name: str
@@ -61,7 +51,7 @@ class TableSpec:
     keep_first: tuple[str, ...] = ()
     append_only: bool = False
     is_streamed: bool = False
-    partitioned_by: str | None = None
+    looked_up_by: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -80,94 +70,97 @@ class TableSpec:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
 
+def _partition(kind: str, number: int) -> str:
+    return f"{kind}/{_NUMBER}={number}"
+
+
 class Table:
     """One stored table. Writes return the number of rows that they wrote.
 
-    A write may carry a ``label``, such as the id of a micro-batch. A label is written once:
-    repeating the write changes nothing and returns the same count. A partitioned table keeps the
-    number of ``partitions`` with which it was first written.
+    A frame that is returned holds the rows as they are now; later writes do not change it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, partitions: int = DEFAULT_PARTITIONS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._writes = Writes(self._folder)
-        self._new_partitions = partitions
         self.spec = spec
 
+    def version(self) -> int:
+        """The number of the newest write; 0 if there is none."""
+        return max([0, *self._numbers(_CHANGE), *self._numbers(_SNAPSHOT)])
+
     def exists(self) -> bool:
         """Whether anything was ever written, even no rows."""
-        return self.mark() is not None
-
-    def mark(self) -> int | None:
-        """The number that was stored together with the newest write."""
-        newest = self._writes.newest()
-        return newest.mark if newest else None
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned frame.
+        return self.version() > 0
 
-        ``only`` limits them to the values that it holds of some key columns, and the scan to the
-        partitions of those values.
-        """
-        if only is None or not self.exists():
-            return self._merged(self._layers())
-        names = [name for name in self.spec.key if name in only.columns]
-        measures = {"size": key_bytes(f"concat_ws('', {', '.join(names)})")}
-        if self.spec.partitioned_by:
-            measures["partitions"] = f"collect_set('{_PARTITION}=' || {self._partition})"
-        keys, found = measured_checkpoint(only.select(*names), **measures)
-        layers = self._layers(set(found["partitions"]) if self.spec.partitioned_by else None)
-        return self._merged(layers, broadcast_if_small(keys, found["size"]))
+    def read(self) -> DataFrame:
+        """All rows."""
+        partitions = self._live()
+        return self._current(self._scan(partitions), len(partitions))
 
     def data(self) -> DataFrame:
         """The rows without their lineage columns."""
         return project(self.read(), *self.spec.columns)
 
+    def keys_of(self, rows: DataFrame) -> KeySet:
+        """The keys under which some rows would be looked up here."""
+        return KeySet.of(self._conformed(rows), self.spec.looked_up_by or self.spec.key)
+
+    def lookup(self, keys: KeySet) -> DataFrame:
+        """The rows of some keys. The others are never shuffled, and if sorted, mostly not read."""
+        partitions = self._live()
+        if not partitions:
+            return self.read()
+        if self.spec.looked_up_by:
+            found = keys.among_sorted(self._scan(partitions), self._folder.size())
+        else:
+            found = keys.among(self._scan(partitions))
+        return self._current(found, len(partitions))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet. They are read twice."""
+        known = self.lookup(self.keys_of(rows)).select(*self.spec.key).distinct()
+        return attach(rows, known, self.spec.key, "left_anti")
+
+    def appended_at(self, version: int) -> DataFrame:
+        """The rows that one write appended."""
+        return self._current(self._scan([_partition(_CHANGE, version)]), 1)
+
+    def written_by(self, run_id: str) -> DataFrame:
+        """The rows that bear a run's id."""
+        rows = self._scan(self._live()).where(f"pipeline_run_id = {literal(run_id)}")
+        return self._current(rows, 1)
+
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream."""
-        reader = self._spark.readStream.schema(self.spec.schema)
+        reader = self._spark.readStream.schema(self.spec.schema).option("recursiveFileLookup", True)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(f"{self._folder.path}/{APPENDED}")
+        return reader.parquet(f"{self._folder.path}/{_CHANGE}/*")
 
-    def written(self, label: str) -> DataFrame | None:
-        """The rows written under a label, if that write finished."""
-        write = self._writes.labelled(label)
-        return self._scan(*self._folders(write).values()) if write else None
+    def append(self, rows: DataFrame, after: int | None = None) -> int:
+        """Add rows. Declared columns that they lack are null, and others are left out.
 
-    def appended_after(self, number: int) -> tuple[DataFrame, list[int]]:
-        """The rows appended since the write of this number, and the numbers of their writes."""
-        writes = [write for write in self._writes.changes(number) if write.kind == ROWS]
-        folders = chain.from_iterable(self._folders(write).values() for write in writes)
-        return self._scan(*folders), [write.number for write in writes]
-
-    def append(self, rows: DataFrame, label: str | None = None, mark: int = 0) -> int:
-        """Add rows. Declared columns that they lack are null, and others are left out."""
-        return self._write(rows, ROWS, label, mark)
+        Rows that were derived from the table name the :meth:`version` that they come ``after``.
+        If another job has written since, nothing is added and ``ConcurrentWrite`` is raised.
+        """
+        return self._write(rows, _CHANGE, None if after is None else after + 1)
 
-    def insert_new(self, rows: DataFrame, label: str | None = None) -> int:
+    def insert_new(self, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet."""
-        if self.exists():
-            rows = attach(rows, self.read().select(*self.spec.key), self.spec.key, "left_anti")
-        return self.append(rows, label)
+        version = self.version()
+        return self.append(self.unseen(checkpoint(rows)) if version else rows, version)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, mark: int = 0) -> int:
+    def upsert(self, rows: DataFrame, after: int | None = None) -> int:
         """Insert new keys and overwrite stored ones. ``rows`` holds each key at most once."""
-        if not self.exists():
-            return self._write(rows, SNAPSHOT, label, mark)
-        count = self.append(rows, label, mark)
-        self._fold_where_due()
-        return count
+        return self.append(rows, after)
 
     def upsert_changes(self, rows: DataFrame, keep: Sequence[str] = ()) -> int:
         """:meth:`upsert` only the rows that are new or differ from the stored ones.
 
         ``keep`` names columns that this write leaves as they are, beyond the table's own.
         """
-        if self.exists():
+        if version := self.version():
             spec, rows = self.spec, self._conformed(rows)
             compared = [name for name in spec.types if name not in (*spec.keep_first, *keep)]
             content = f"{struct(fingerprint(compared))} AS _content"
@@ -176,40 +169,50 @@ class Table:
             kept = {name: f"if(_stored IS NULL, {name}, _stored.{name})" for name in keep}
             columns = {name: kept.get(name, name) for name in spec.types}
             rows = project(both.where("NOT _content <=> _stored._content"), **columns)
-        return self.upsert(rows)
+        return self.upsert(rows, version)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> int:
-        """Make these rows the whole table."""
-        return self._write(rows, SNAPSHOT, label, 0)
+    def replace(self, rows: DataFrame, expected_bytes: int = 0) -> int:
+        """Make these rows the whole table. Their size decides into how many key ranges they go."""
+        return self._write(rows, _SNAPSHOT, None, expected_bytes)
 
     def compact(self) -> None:
-        """Fold all writes into one snapshot. No other job may be writing the table."""
-        newest = self._writes.newest()
-        if newest and newest.kind != SNAPSHOT:
-            self._write(self.read(), SNAPSHOT, None, newest.mark)
+        """Rewrite the current rows as a snapshot. Other jobs may go on writing meanwhile."""
+        partitions = self._live()
+        if partitions and partitions[-1].startswith(_CHANGE):
+            rows = self._current(self._scan(partitions), len(partitions))
+            newest = int(partitions[-1].rpartition("=")[2])
+            self._write(rows, _SNAPSHOT, newest, sum(map(self._folder.size, partitions)))
 
     def superseded(self) -> list[str]:
-        """The folders that later writes have replaced, which a retention policy may remove."""
-        newest = self._writes.newest()
-        if self.spec.is_streamed or not newest:
-            return []
-        live = {folder.rpartition("/")[0] for own in self._layers().values() for folder in own}
-        spared = {newest, self._writes.snapshot()}
-        older = (own for own in self._writes.all_attempts() if own < newest and own not in spared)
-        return [f"{self._folder.path}/{own.path}" for own in older if own.path not in live]
-
-    @cached_property
-    def _partition_count(self) -> int:
-        if not self.spec.partitioned_by:
-            return 1
-        if not self._folder.exists(_LAYOUT):
-            self._folder.write_text(_LAYOUT, str(self._new_partitions))
-        return int(self._folder.read_text(_LAYOUT))
-
-    @property
-    def _partition(self) -> str:
-        """An expression for a row's partition."""
-        return f"pmod(xxhash64({self.spec.partitioned_by}), {self._partition_count})"
+        """The folders that a snapshot has replaced, which a retention policy may remove."""
+        kinds = [_SNAPSHOT] if self.spec.is_streamed else [_SNAPSHOT, _CHANGE]
+        stored = [_partition(kind, number) for kind in kinds for number in self._numbers(kind)]
+        live = set(self._live())
+        return [f"{self._folder.path}/{own}" for own in stored if own not in live]
+
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(int(name.removeprefix(f"{_NUMBER}=")) for name in self._folder.names(kind))
+
+    def _live(self) -> list[str]:
+        """The partitions of the newest snapshot and of the changes since, oldest first."""
+        base = max(self._numbers(_SNAPSHOT), default=0)
+        changes = [_partition(_CHANGE, own) for own in self._numbers(_CHANGE) if own > base]
+        return [_partition(_SNAPSHOT, base), *changes] if base else changes
+
+    def _scan(self, partitions: list[str]) -> DataFrame:
+        if not partitions:
+            return self._conformed(self._spark.range(0).where("false").drop("id"))
+        added = [_NUMBER, KEY_RANGE, KEY_HASH] if self.spec.looked_up_by else [_NUMBER]
+        schema = ", ".join([self.spec.schema, *(f"{name} BIGINT" for name in added)])
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*(f"{self._folder.path}/{own}" for own in partitions))
+
+    def _current(self, rows: DataFrame, writes: int) -> DataFrame:
+        spec = self.spec
+        if writes > 1 and not spec.append_only:
+            versions = project(rows, *spec.types, _NUMBER)
+            rows = last_per_key(versions, spec.key, [_NUMBER], spec.keep_first)
+        return project(rows, *spec.types)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -219,76 +222,22 @@ class Table:
         }
         return project(rows, **columns)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, mark: int) -> int:
-        if label and (earlier := self.written(label)) is not None:
-            return earlier.count()
-        rows, partitioning = self._conformed(rows), None
-        if self.spec.partitioned_by:
-            rows = project(rows, "*", **{_PARTITION: self._partition}).hint("rebalance", _PARTITION)
-            partitioning = _PARTITION
-        counted, observation = observed(rows, rows="count(*)")
-        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if self.spec.is_streamed:
-            draft = f"_drafts/{uuid.uuid4().hex}"
-            writer.parquet(f"{self._folder.path}/{draft}", partitionBy=partitioning)
-            self._folder.publish(draft, self._writes.begin(kind, mark, label).path)
-        else:
-            write = self._writes.begin(kind, mark, label)
-            writer.parquet(f"{self._folder.path}/{write.path}", partitionBy=partitioning)
+    def _write(self, rows: DataFrame, kind: str, number: int | None, size: int = 0) -> int:
+        """Write a partition of the given number, or else of the next free one."""
+        stored, options, partitioning = self._conformed(rows), {}, None
+        if keys := self.spec.looked_up_by:
+            stored = project(stored, "*", **{KEY_HASH: lookup.key_hash(keys)})
+            partitioning = KEY_RANGE
+            if set(keys).isdisjoint(rows.columns):
+                stored = project(stored, "*", **{KEY_RANGE: "1L"})
+            else:
+                stored = lookup.sorted_for_lookup(stored, size)
+                options = lookup.PARQUET_OPTIONS
+        counted, observation = observed(stored, rows="count(*)")
+        draft = f"_drafts/_{uuid.uuid4().hex}"
+        writer = counted.write.options(**options)
+        writer.parquet(f"{self._folder.path}/{draft}", partitionBy=partitioning)
+        while not self._folder.publish(draft, _partition(kind, number or self.version() + 1)):
+            if number:
+                raise ConcurrentWrite(f"another job has written {self.spec.name} meanwhile")
         return observation.get["rows"]
-
-    def _folders(self, write: Write) -> dict[str, str]:
-        """The folder of each partition in a write. An unpartitioned table has a nameless one."""
-        names = self._folder.names(write.path) if self.spec.partitioned_by else [""]
-        return {name: f"{write.path}/{name}" for name in names}
-
-    def _changes(self, snapshot: Write | None, wanted: Collection[str] | None) -> Layers:
-        """The layers above the snapshot, of all partitions or the wanted ones."""
-        layers, folded = defaultdict(list), set()
-        for write in self._writes.changes(after=snapshot.number if snapshot else 0):
-            if len(folded) == (self._partition_count if wanted is None else len(wanted)):
-                break
-            for partition, folder in self._folders(write).items():
-                if partition not in folded and (wanted is None or partition in wanted):
-                    layers[partition].insert(0, folder)
-                    if write.kind == FOLD:
-                        folded.add(partition)
-        return layers
-
-    def _layers(self, wanted: Collection[str] | None = None) -> Layers:
-        snapshot = self._writes.snapshot()
-        layers = self._changes(snapshot, wanted)
-        for partition, folder in self._folders(snapshot).items() if snapshot else ():
-            if wanted is None or partition in wanted:
-                layers[partition].insert(0, folder)
-        return layers
-
-    def _fold_where_due(self) -> None:
-        """Look only at the partitions that the newest write touched."""
-        snapshot, newest = self._writes.snapshot(), self._writes.newest()
-        touched = self._changes(snapshot, self._folders(newest))
-        if due := {name: own for name, own in touched.items() if len(own) >= _MAX_LAYERS}:
-            self._write(self._merged(due), FOLD, None, newest.mark)
-            newest = self._writes.newest()
-        if self._folder.size(newest.path) >= _MIN_BYTES_TO_COMPACT:
-            changes = chain.from_iterable(self._changes(snapshot, None).values())
-            base = self._folder.size(snapshot.path) if snapshot else 0
-            if 2 * sum(map(self._folder.size, changes)) >= base:
-                self.compact()
-
-    def _merged(self, layers: Layers, only: DataFrame | None = None) -> DataFrame:
-        """Partitions share no key, so one scan can take the n-th layer of each."""
-        if self.spec.append_only or not layers:
-            scans = [self._scan(*chain.from_iterable(layers.values()))]
-        else:
-            scans = [self._scan(*filter(None, level)) for level in zip_longest(*layers.values())]
-        if only is not None:
-            scans = [attach(scan, only, only.columns, "left_semi") for scan in scans]
-        return upsert(scans, self.spec.key, self.spec.keep_first) if len(scans) > 1 else scans[0]
-
-    def _scan(self, *folders: str) -> DataFrame:
-        if not folders:
-            nulls = {name: f"CAST(NULL AS {kind})" for name, kind in self.spec.types.items()}
-            return project(self._spark.range(0).where("false"), **nulls)
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self.spec.schema).parquet(*paths)

@@ -45,7 +45,9 @@ class Lake:
         folder = Path(self.landing.root, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(numbered, schema).drop_columns(list(without))
-        pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file half written.
+        pq.write_table(table, folder / "_draft")
+        (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
         return self.landing.read(name)
 
     def with_webhook(self, **settings: Any) -> Context:

@@ -176,17 +176,6 @@ def test_a_landing_zone_partitioned_by_resource_is_pruned_and_streamed(spark, la
     assert lake.stored(catalog.LIVE_ROSTER, "user_id") == [("7",)]
 
 
-def test_keys_are_broadcast_only_while_they_are_small(spark, lake, monkeypatch):
-    keys = spark.range(3).selectExpr("string(id) AS enrollment_id")
-    table = lake.warehouse.table(catalog.SILVER_ENROLLMENTS)
-    table.upsert(keys)
-    small = _plan(table.read(only=keys))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
-    large = _plan(table.read(only=keys))
-    assert "BroadcastHashJoin" in small and "hashpartitioning" not in small
-    assert "Broadcast" not in large
-
-
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in _plan(spread(spark.range(0, 99, numPartitions=cores)))

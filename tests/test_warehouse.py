@@ -1,18 +1,19 @@
 """Tables, the ledger and the shared folder."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 
-from cohortlake.errors import ConfigurationError, IncompleteListing
+from cohortlake.errors import ConcurrentWrite, ConfigurationError, IncompleteListing
 from cohortlake.session import shared_folder
 from cohortlake.sources.folder import Folder
-from cohortlake.warehouse import table as table_module
+from cohortlake.warehouse import ledger as ledger_module
 from cohortlake.warehouse.catalog import REJECTED_RECORDS
-from cohortlake.warehouse.store import Warehouse
 from cohortlake.warehouse.table import TableSpec
 from tests.by_hand import sha256
 from tests.compare import values
@@ -38,7 +39,7 @@ def test_upserts_read_the_same_before_and_after_compaction(lake, notes):
     assert table.upsert(notes((None, None, 2), (3, "c", 2))) == 2
     expected = [(1, "a", 1), (3, "c", 2), (None, None, 1)]
     assert values(table.read()) == expected
-    assert values(table.read(only=notes((None, "", 0)))) == expected[2:]
+    assert values(table.lookup(table.keys_of(notes((None, "", 0))))) == expected[2:]
     assert table.superseded() == []
 
     table.compact()
@@ -47,39 +48,55 @@ def test_upserts_read_the_same_before_and_after_compaction(lake, notes):
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True, True]
 
 
-def test_small_upserts_fold_without_rewriting_the_table(lake, notes, monkeypatch):
-    monkeypatch.setattr(table_module, "_MAX_LAYERS", 2)
+def test_upsert_overwrites_with_nulls_and_never_deletes(lake, notes):
     table = lake.warehouse.table(NOTES)
-    table.upsert(notes((1, "v0", 0), (2, "untouched", 0)))
+    table.upsert(notes((1, "old", 1), (2, "old", 1), (None, "old", 1)))
+    table.upsert(notes((1, None, 2), (3, "new", 2), (None, "new", 2)))
+    assert values(table.read()) == [(1, None, 1), (2, "old", 1), (3, "new", 2), (None, "new", 1)]
+
+
+def test_a_table_is_plain_parquet_with_the_number_of_each_write(spark, lake, notes):
+    table = lake.warehouse.table(NOTES)
+    table.upsert(notes((1, "v1", 1), (2, "untouched", 1)))
     base = set(table.read().inputFiles())
-    for run in (1, 2, 3):
-        table.upsert(notes((1, f"v{run}", run), (3, f"v{run}", run)))
-    assert len(table.superseded()) == 4 and base < set(table.read().inputFiles())
-    assert values(table.read()) == [(1, "v3", 0), (2, "untouched", 0), (3, "v3", 1)]
+    table.upsert(notes((1, "v2", 2)))
+    assert base < set(table.read().inputFiles())
+    plain = spark.read.parquet(f"{lake.warehouse.root}/notes")
+    assert values(plain, "write_number", "note") == [(1, "untouched"), (1, "v1"), (2, "v2")]
+    assert values(table.read()) == [(1, "v2", 1), (2, "untouched", 1)]
+
 
+def test_a_write_during_compaction_is_kept(lake, notes):
+    table, publish = lake.warehouse.table(NOTES), Folder.publish
+    table.upsert(notes((1, "old", 1), (2, "old", 1)))
 
-def test_changes_of_half_the_size_make_a_new_snapshot(lake, notes, monkeypatch):
-    monkeypatch.setattr(table_module, "_MIN_BYTES_TO_COMPACT", 1)
+    def overtaken(folder, draft, name):
+        if "snapshot" in name:
+            table.upsert(notes((1, "new", 2)))
+        return publish(folder, draft, name)
+
+    with patch.object(Folder, "publish", overtaken):
+        table.compact()
+    assert values(table.read()) == [(1, "new", 1), (2, "old", 1)]
+    assert len(table.superseded()) == 1
+
+
+def test_rows_that_rest_on_an_older_version_are_refused(lake, notes):
     table = lake.warehouse.table(NOTES)
-    for run in (1, 2):
-        table.upsert(notes((1, f"v{run}", run)))
-    assert len(table.superseded()) == 2 and values(table.read()) == [(1, "v2", 1)]
-
-
-def test_one_key_reads_and_folds_only_its_own_partition(spark, lake, notes, monkeypatch):
-    monkeypatch.setattr(table_module, "_MAX_LAYERS", 2)
-    spec = replace(NOTES, partitioned_by="id")
-    table = Warehouse(spark, lake.warehouse.root, partitions=4).table(spec)
-    table.upsert(notes(*((key, "old", 0) for key in range(40))))
-    reopened = lake.warehouse.table(spec)
-    for run in (1, 2):
-        reopened.upsert(notes((7, f"v{run}", run)))
-    assert len(list(Path(lake.warehouse.root).glob("notes/snapshots/*/*/key_partition=*"))) == 4
-    (folded,) = Path(lake.warehouse.root).glob("notes/changes/*/*.fold.*/key_partition=*")
-    found = reopened.read(only=notes((7, "", 0)))
-    assert {Path(file).parent.name for file in found.inputFiles()} == {folded.name}
-    assert values(found) == [(7, "v2", 0)]
-    assert values(table.data()) == [(key, "v2" if key == 7 else "old") for key in range(40)]
+    table.upsert(notes((1, "first", 1)), after=0)
+    with pytest.raises(ConcurrentWrite):
+        table.upsert(notes((1, "second", 2)), after=0)
+    assert (table.version(), values(table.data())) == (1, [(1, "first")])
+
+
+def test_of_racing_writers_exactly_one_gets_a_name(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for writer in range(8):
+        folder.write_text(f"_drafts/_{writer}/rows", f"{writer}")
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda writer: folder.publish(f"_drafts/_{writer}", "1"), range(8)))
+    assert won.count(True) == 1 and folder.read_text("1/rows") == f"{won.index(True)}"
+    assert [folder.exists(f"_drafts/_{writer}/rows") for writer in range(8)] == [not w for w in won]
 
 
 def test_only_changed_rows_are_written_and_further_columns_can_be_kept(lake, notes):
@@ -90,18 +107,44 @@ def test_only_changed_rows_are_written_and_further_columns_can_be_kept(lake, not
     assert values(table.read()) == [(1, None, 1), (2, None, 2), (None, "same", 1)]
 
 
-def test_an_unfinished_write_is_invisible_and_a_label_is_written_once(lake, notes):
+def test_an_unfinished_write_is_invisible(lake, notes):
     table = lake.warehouse.table(replace(NOTES, append_only=True))
-    table.append(notes((1, "lost", 1)), label="batch-1")
-    next(Path(lake.warehouse.root).glob("notes/changes/*/*/_SUCCESS")).unlink()
-    assert table.written("batch-1") is None and not table.exists()
+    with patch.object(Folder, "publish", side_effect=OSError), pytest.raises(OSError):
+        table.append(notes((1, "lost", 1)))
+    assert not table.exists()
 
-    assert table.append(notes((1, "kept", 1)), label="batch-1") == 1
-    assert table.append(notes((1, "again", 1), (2, "again", 1)), label="batch-1") == 1
+    assert table.append(notes((1, "kept", 1))) == 1
     assert table.insert_new(notes((1, "known", 2), (2, "new", 2))) == 1
     assert values(table.data()) == [(1, "kept"), (2, "new")]
 
 
+def test_a_repeated_run_finds_what_it_wrote_even_after_compaction(lake, notes):
+    for run_id, rows in [("a", [(1, "x", 0)]), ("a", [(2, "y", 0)] * 2), ("b", [(3, "z", 0)])]:
+        with lake.warehouse.ledger.run("job", "streaming", run_id) as run:
+            assert lake.warehouse.quarantine(run, notes(*rows), "id", "note", are_new=True) == 1
+        lake.warehouse.parts(REJECTED_RECORDS)[0].compact()
+    assert lake.stored(REJECTED_RECORDS, "reason_code") == [("x",), ("z",)]
+
+
+def test_reports_open_one_file_per_finished_day_and_only_the_days_they_need(lake, monkeypatch):
+    ledger, start = lake.warehouse.ledger, datetime(2026, 1, 1, tzinfo=UTC)
+    for batch in range(20):
+        monkeypatch.setattr(ledger_module, "_now", lambda: start + timedelta(hours=4 * batch))
+        with ledger.run("stream", "streaming") as run:
+            assert run.checkpoint.get("batches", 0) == batch
+            run.commit(batch, batches=batch + 1)
+
+    def opened(report):
+        return sorted(Path(file).suffix for file in report.inputFiles())
+
+    today = [".json"] * 6
+    assert opened(ledger.runs()) == [*today, ".parquet", ".parquet", ".parquet"]
+    assert values(ledger.runs(), "rows_written", "status") == [(n, "SUCCESS") for n in range(20)]
+    since = ledger.events(since=date(2026, 1, 3))
+    assert (opened(since), since.count()) == ([*today, ".parquet"], 3 * 8)
+    assert [folder[-2:] for folder in ledger.superseded()] == ["01", "02", "03"]
+
+
 def test_a_run_is_running_until_it_ends_and_hands_on_its_checkpoint(lake):
     ledger = lake.warehouse.ledger
     with ledger.run("job", "manual") as run:
