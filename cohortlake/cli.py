@@ -60,14 +60,15 @@ def _run(context: Context, args: argparse.Namespace) -> list[Run]:
 def _import(context: Context, args: argparse.Namespace) -> list[Run]:
     """Load CSV, TSV and XLSX files into Bronze."""
     files = read_uploads(context.spark, args.paths, args.source, args.sheet, args.required_column)
-    job = replace(imports.import_files, work=partial(imports.import_uploads, files=files))
+    job = replace(imports.import_files, work=partial(imports.import_uploads, **files._asdict()))
     return [job(context)]
 
 
 def _load_export(context: Context, args: argparse.Namespace) -> list[Run]:
     """Load CSV exports of the enrollment report into its Bronze table."""
-    files = read_uploads(context.spark, args.paths, EXPORT_SOURCE)
-    job = replace(imports.load_enrollment_export, work=partial(imports.load_exports, files=files))
+    files = read_uploads(context.spark, args.paths, EXPORT_SOURCE, file_format="csv")
+    work = partial(imports.load_exports, **files._asdict())
+    job = replace(imports.load_enrollment_export, work=work)
     return [job(context)]
 
 
@@ -121,6 +122,7 @@ def _common_options() -> argparse.ArgumentParser:
     option("--lookback-days", type=int, default=1, help="days in the window if it has no start")
     option("--end", type=date.fromisoformat, help="last report day (default: yesterday in IST)")
     option("--as-of", type=date.fromisoformat, help="last day that counts as conducted")
+    option("--marks-from-reports", action="store_true", help="count the landed daily reports")
     option("--present-code", default=rules.present)
     option("--absent-code", default=rules.absent)
     option("--late-code", default=rules.late)
@@ -188,6 +190,7 @@ def _settings(args: argparse.Namespace) -> Settings:
         window_start=args.start,
         window_end=args.end,
         lookback_days=args.lookback_days,
+        marks_from_reports=args.marks_from_reports,
         run_type=args.run_type,
         runs_since=args.runs_since,
         attendance=AttendanceRules(

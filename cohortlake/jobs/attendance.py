@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame
 from cohortlake.errors import MissingPresentCode
 from cohortlake.jobs.base import Context, job
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint
-from cohortlake.plans import attendance, marks
+from cohortlake.plans import attendance, daily_reports, marks
 from cohortlake.session import meanwhile
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.table import TableSpec
 
 
+def landed_marks(context: Context) -> DataFrame:
+    """All marks, from the landed table or the daily reports as the settings say."""
+    if not context.settings.marks_from_reports:
+        return context.landing.marks()
+    stored = context.warehouse.read(catalog.REPORTED_MARKS)
+    return daily_reports.as_extract(daily_reports.current_marks(stored))
+
+
 def window_marks(context: Context) -> DataFrame:
     """The usable marks of the settings' window."""
-    landed = marks.in_window(context.landing.marks(), *context.settings.window)
+    landed = marks.in_window(landed_marks(context), *context.settings.window)
     return marks.usable_marks(landed, context.settings.attendance)
 
 
@@ -81,13 +89,13 @@ def collect_attendance(context: Context, run: Run) -> None:
     Session rows are overwritten, and so renumbered, by any window that finds them. Each distinct
     window keeps batch rows of its own.
     """
-    summarize_extract(context, run, context.landing.marks())
+    summarize_extract(context, run, landed_marks(context))
 
 
 @job()
 def clean_marks(context: Context, run: Run) -> None:
     """Split all marks into the clean table and the quarantine, accounting for every one."""
-    landed = context.landing.marks()
+    landed = landed_marks(context)
     kept, rejected = marks.split_marks(landed, context.settings.attendance)
     table = context.warehouse.table(catalog.CLEAN_MARKS)
     with meanwhile(context.spark, table.insert_new, run.stamp(marks.with_parsed_date(kept))) as new:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from cohortlake.errors import EmptySource, IncompleteListing
 from cohortlake.jobs.base import Context, job
-from cohortlake.operators.frames import checkpoint, measured_checkpoint
-from cohortlake.plans import catalogue, classes, roster
+from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint
+from cohortlake.plans import catalogue, classes, daily_reports, roster
 from cohortlake.session import meanwhile
 from cohortlake.sources import resources
 from cohortlake.sources.listings import Listings, walk_listings
@@ -122,3 +122,26 @@ def collect_enrollment_reports(context: Context, run: Run) -> None:
     with meanwhile(context.spark, quarantine):
         rows = roster.enrollment_reports(records)
         _store(context, run, catalog.BRONZE_ENROLLMENT_REPORTS, rows, listings)
+
+
+@job()
+def land_attendance_reports(context: Context, run: Run) -> None:
+    """Store the records of the daily attendance reports as marks, each response once.
+
+    A report with an empty list is a quiet day. A day that is fetched again replaces its marks.
+    """
+    table = context.warehouse.table(catalog.REPORTED_MARKS)
+    version, stored = table.version(), table.read()
+    requests, found = measured_checkpoint(
+        daily_reports.open_requests(context.landing.read("api_pages"), stored), odd="count(reason)"
+    )
+    if found["odd"]:
+        run.fail(IncompleteListing)
+        context.warehouse.quarantine(run, requests, "request_key")
+    named = requests.where("reason IS NULL")
+    with _listings(context, run, resources.ATTENDANCE, requested=named) as listings:
+        last_seq = aggregate(stored, [], last="nvl(max(mark_seq), 0)").first().last
+        table.append(run.stamp(daily_reports.new_marks(named, listings, last_seq)), version)
+    written = table.appended_at(version + 1).where("position IS NOT NULL").count()
+    newest = max(listings.last_response_id or 0, run.checkpoint.get("last_response_id", 0))
+    run.commit(written, last_response_id=newest, last_mark_seq=last_seq + written)

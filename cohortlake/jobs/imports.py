@@ -12,9 +12,12 @@ from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
 
 
-def import_uploads(context: Context, run: Run, files: DataFrame) -> None:
+def import_uploads(
+    context: Context, run: Run, files: DataFrame, records: DataFrame | None = None
+) -> None:
     """Validate files and load each wholly or not at all, then record what became of it.
 
+    Files have their ``content``, or come with their ``records`` as ``read_uploads`` gives them.
     Rows are stored before the ledger. If the run stops in between, the next one finds the rows
     in place and only writes the ledger.
     """
@@ -24,8 +27,9 @@ def import_uploads(context: Context, run: Run, files: DataFrame) -> None:
     if ledger.exists():
         done = broadcast_if_small(loaded.select("file_id"), loaded.count() * NARROW_ROW_BYTES)
         files = join(files, done, "file_id", "left_anti")
-    described = imports.describe_files(files)
-    records = imports.read_records(described)
+    is_landed = records is None
+    described = imports.describe_files(imports.with_fingerprint(files) if is_landed else files)
+    records = imports.read_records(described, records)
     judged = imports.judge_files(described, records, loaded.select("import_id"))
     written = rows.insert_new(run.stamp(imports.imported_rows(judged, records)))
 
@@ -58,13 +62,16 @@ def import_files(context: Context, run: Run) -> None:
     import_uploads(context, run, spread(context.landing.read("import_files")))
 
 
-def load_exports(context: Context, run: Run, files: DataFrame) -> None:
+def load_exports(
+    context: Context, run: Run, files: DataFrame, records: DataFrame | None = None
+) -> None:
     """Load CSV exports of the enrollment report into Bronze, newer ones replacing older rows."""
-    exports, records = imports.read_exports(files)
+    evidence = "content" if records is None else "file_name"
+    exports, records = imports.read_exports(files, records)
     table = context.warehouse.table(catalog.BRONZE_ENROLLMENT_REPORTS)
     reports = run.stamp(imports.latest_exported(records))
     with meanwhile(context.spark, table.upsert_changes, reports) as written:
-        context.warehouse.quarantine(run, exports, "file_id", payload="content")
+        context.warehouse.quarantine(run, exports, "file_id", payload=evidence)
         run.rows_read = records.count()
     run.commit(written.result())
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortlake.errors import UnknownJob
 from cohortlake.functions.sql import literal
-from cohortlake.jobs import attendance, events, imports, predictions, promote, responses
+from cohortlake.jobs import attendance, collect, events, imports, predictions, promote, responses
 from cohortlake.jobs.base import Context, Job, run_jobs, with_upstream
 from cohortlake.operators.frames import project, union_all
 from cohortlake.warehouse import catalog
@@ -26,6 +26,7 @@ REFRESH = with_upstream(
     ]
 )
 ON_DEMAND = [
+    collect.land_attendance_reports,
     attendance.clean_marks,
     responses.append_raw_versions,
     responses.discover_records,

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from cohortlake.jobs.attendance import window_marks, window_sessions
+from cohortlake.jobs.attendance import landed_marks, window_marks, window_sessions
 from cohortlake.jobs.base import Context
 from cohortlake.jobs.events import retry_queue
 from cohortlake.jobs.registry import REFRESHED_TABLES
@@ -70,10 +70,6 @@ def _event_log(context: Context) -> DataFrame:
     return context.event_log.read()
 
 
-def _all_marks(context: Context) -> DataFrame:
-    return context.landing.marks()
-
-
 def _rules(context: Context) -> marks.AttendanceRules:
     return context.settings.attendance
 
@@ -102,7 +98,7 @@ def _table_integrity(context: Context) -> DataFrame:
     )
 
 
-_usable_marks = _over(marks.usable_marks, _all_marks, _rules)
+_usable_marks = _over(marks.usable_marks, landed_marks, _rules)
 _planned_chunks = _over(
     requests.report_chunks, _over(requests.report_windows, "collection_windows")
 )
@@ -152,8 +148,8 @@ REPORTS: dict[str, Report] = {
     "retry_backlog_stats": _over(retries.backlog, retry_queue),
     "retry_oldest_pending": _over(retries.oldest_pending, retry_queue),
     # Marks
-    "attendance_code_guard": _over(marks.code_guard, _all_marks, _rules),
-    "attendance_mark_conflicts": _over(marks.mark_conflicts, _all_marks, _rules),
+    "attendance_code_guard": _over(marks.code_guard, landed_marks, _rules),
+    "attendance_mark_conflicts": _over(marks.mark_conflicts, landed_marks, _rules),
     "batch_progress": _over(attendance.batch_progress, _usable_marks, _today),
     "approx_active_students": _over(engagement.active_students, _usable_marks, _rules),
     "student_attendance_profile": _over(engagement.student_profiles, window_marks, _today, _rules),
@@ -182,6 +178,9 @@ REPORTS: dict[str, Report] = {
         catalog.SILVER_SESSION_ATTENDANCE,
         catalog.SILVER_CLASS_SESSIONS,
     ),
+    "attendance_without_enrollment": _over(
+        accounts.uncovered_attendance, window_marks, catalog.SILVER_ENROLLMENTS, _today, _rules
+    ),
     "check_silver_references": _over(
         quality.dangling_references,
         catalog.SILVER_ENROLLMENTS,

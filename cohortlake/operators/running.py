@@ -57,6 +57,13 @@ def with_sum_before(
     return _with_earlier(frame, keys, order, "sum", value).withColumnRenamed("_earlier", name)
 
 
+def with_max_before(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the greatest ``value`` of the group's earlier rows; null on its first row."""
+    return _with_earlier(frame, keys, order, "max", value).withColumnRenamed("_earlier", name)
+
+
 def with_row_number(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:

@@ -5,14 +5,20 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from cohortlake.functions.numbers import round2
-from cohortlake.functions.sql import literal, struct
+from cohortlake.functions.sql import is_in, literal, struct
 from cohortlake.functions.times import instant_date
-from cohortlake.operators.frames import aggregate, checkpoint, project
-from cohortlake.operators.joins import join
+from cohortlake.operators.frames import aggregate, checkpoint, project, union_all
+from cohortlake.operators.joins import attach, join
+from cohortlake.operators.running import with_max_before
+from cohortlake.plans import attendance
 from cohortlake.plans.enrollments import STORING_ORDER
+from cohortlake.plans.marks import DEFAULT_RULES, AttendanceRules
 
 _TERMS = ("user_id", "bundle_id", "currency", "final_price")
 
+_FIRST_DAY = f"coalesce(enrollment_day, {instant_date('enrollment_date')})"
+_GIVES_ACCESS = f"{_FIRST_DAY} IS NOT NULL AND NOT enrollment_status <=> 'CANCELLED'"
+
 
 def installment_balances(purchases: DataFrame) -> DataFrame:
     """The installments paid on each enrollment that has any, and what is still owed.
@@ -55,13 +61,9 @@ def _spells(enrollments: DataFrame, eve: date, end: date) -> DataFrame:
 
     So a student has no more rows in a course than the window has days.
     """
-    first_day = f"coalesce(enrollment_day, {instant_date('enrollment_date')})"
-    kept = enrollments.where(
-        f"""user_id IS NOT NULL AND bundle_id IS NOT NULL AND {first_day} IS NOT NULL
-        AND NOT enrollment_status <=> 'CANCELLED'"""
-    )
+    kept = enrollments.where(f"user_id IS NOT NULL AND bundle_id IS NOT NULL AND {_GIVES_ACCESS}")
     return aggregate(
-        project(kept, "*", first_day=f"greatest({first_day}, {literal(eve)})"),
+        project(kept, "*", first_day=f"greatest({_FIRST_DAY}, {literal(eve)})"),
         ["bundle_id", "user_id", "first_day"],
         last_day=f"max(least(enrollment_expiration_date, {literal(end)}))",
     )
@@ -102,3 +104,59 @@ def daily_access(enrollments: DataFrame, window: tuple[date, date]) -> DataFrame
         "gained_count",
         "lost_count",
     ).where(f"access_day >= {literal(start)}")
+
+
+def _attended_days(usable: DataFrame, as_of: date, rules: AttendanceRules) -> DataFrame:
+    """How many conducted ``sessions`` a student was present or late in, per batch and day."""
+    timetable = checkpoint(attendance.timetable(usable, as_of, ["bundle_id"]))
+    courses = aggregate(timetable, ["batch_id"], bundle_id="string(min(first_bundle_id).value)")
+    conducted = timetable.where("is_session_conducted").select(*attendance.SESSION, "class_date")
+    sessions = attach(conducted, courses.dropna(), ["batch_id"], "inner")
+    came = usable.where(is_in("attendance_status", [rules.present, rules.late]))
+    visits = came.select(*attendance.SESSION, "student_id").distinct()
+    dated = attach(visits, sessions, attendance.SESSION, "inner")
+    return aggregate(
+        project(dated, "*", user_id="string(student_id)", day="class_date"),
+        ["batch_id", "user_id", "bundle_id", "day"],
+        sessions="count(*)",
+    )
+
+
+def uncovered_attendance(
+    usable: DataFrame, enrollments: DataFrame, as_of: date, rules: AttendanceRules = DEFAULT_RULES
+) -> DataFrame:
+    """The students who attended a batch on days when they had no running enrollment in its course.
+
+    That points to a lost enrollment or to unpaid access. Visits are never paired with enrollments:
+    both go on one time line per student and course, and a visit is covered if some enrollment
+    before it reaches its day.
+    """
+    holder = ["user_id", "bundle_id"]
+    reach = "nvl(enrollment_expiration_date, DATE '9999-12-31')"
+    spells = aggregate(
+        project(enrollments.dropna(subset=holder), "*", day=_FIRST_DAY),
+        [*holder, "day"],
+        reaches=f"max(if({_GIVES_ACCESS}, {reach}, NULL))",
+        enrollments="count(*)",
+    )
+    # An enrollment has no batch here, and so sorts before the visits of its first day.
+    events = union_all([_attended_days(usable, as_of, rules), spells])
+    line = with_max_before(events, holder, ["day", "batch_id"], "reaches", "covered_until")
+    is_uncovered = "(day <= covered_until) IS NOT TRUE"
+    gaps = aggregate(
+        line.where("batch_id IS NOT NULL"),
+        ["batch_id", *holder],
+        attended_sessions="sum(sessions)",
+        uncovered_sessions=f"sum(sessions) FILTER (WHERE {is_uncovered})",
+        first_uncovered_on=f"min(day) FILTER (WHERE {is_uncovered})",
+        last_uncovered_on=f"max(day) FILTER (WHERE {is_uncovered})",
+    )
+    held = aggregate(line.where("batch_id IS NULL"), holder, enrollments="sum(enrollments)")
+    return project(
+        attach(gaps.where("uncovered_sessions > 0"), held, holder),
+        "string(batch_id) AS batch_id",
+        "user_id AS student_id",
+        "bundle_id",
+        "nvl(enrollments, 0) AS enrollment_count",
+        *gaps.columns[3:],
+    )

@@ -1,7 +1,6 @@
 """Validation of uploaded files and the Bronze rows that they hold."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlake.functions.payloads import canonical_json, sha256
 from cohortlake.functions.sql import first_label, is_in, literal
@@ -10,42 +9,41 @@ from cohortlake.operators.frames import aggregate, checkpoint, project, union_al
 from cohortlake.operators.joins import attach, join
 from cohortlake.operators.keyed import first_per_key, last_per_key
 from cohortlake.sources.resources import REPORT_FIELDS
-from cohortlake.sources.uploads import FORMATS, split_records
+from cohortlake.sources.uploads import FORMATS, format_of, split_records
 
 SOURCE_NAME_PATTERN = "[a-z][a-z0-9_]{1,62}"
 EXPORT_SOURCE = "enrollment_export"
 
 _IS_DATA = "number > 1 AND NOT is_blank"
-_RECORDS_PER_BLOCK = 1_024
 
 
-def describe_files(files: DataFrame) -> DataFrame:
-    """Add each file's fingerprint and format, and the ``early_reason`` not to open it, if any."""
-    suffix = r"lower(regexp_extract(file_name, r'\.([^.]*)\z'))"
-    typed = project(files, "*", file_format=suffix, file_sha256=sha256("content"))
-    rules = {
-        "bad_source_name": f"{matching('source_name', SOURCE_NAME_PATTERN)} IS NULL",
-        "unsupported_type": f"NOT {is_in('file_format', FORMATS)}",
-    }
+def with_fingerprint(landed: DataFrame) -> DataFrame:
+    """Add the format, hash and size of files that have landed with their ``content``."""
     return project(
-        typed,
+        landed,
         "*",
-        import_id="concat(source_name, ':', file_sha256)",
+        file_format=format_of("file_name"),
+        file_sha256=sha256("content"),
         file_size_bytes="CAST(octet_length(content) AS BIGINT)",
-        early_reason=first_label(rules),
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """The files' records, split once.
+def describe_files(files: DataFrame) -> DataFrame:
+    """Add each file's ``import_id``, and the ``early_reason`` not to open it, if any."""
+    rules = {
+        "bad_source_name": f"{matching('source_name', SOURCE_NAME_PATTERN)} IS NULL",
+        "unsupported_type": f"NOT {is_in('file_format', FORMATS)}",
+    }
+    import_id = "concat(source_name, ':', file_sha256)"
+    return project(files, "*", import_id=import_id, early_reason=first_label(rules))
+
 
-    One task has to decode a file, but from here on a large file is spread over many.
-    """
-    block = F.expr(f"number div {_RECORDS_PER_BLOCK}")
-    return checkpoint(split_records(files).repartition("file_id", block))
+def _records(files: DataFrame, split: DataFrame | None) -> DataFrame:
+    """The files' records, computed once: those already ``split``, or else from their content."""
+    return checkpoint(split_records(files) if split is None else split)
 
 
-def read_records(described: DataFrame) -> DataFrame:
+def read_records(described: DataFrame, split: DataFrame | None = None) -> DataFrame:
     """The records of the files worth opening, each with its ``width`` and ``is_blank``.
 
     A sheet row ends at its last filled cell, and white space fills a cell. A delimited record is
@@ -53,7 +51,7 @@ def read_records(described: DataFrame) -> DataFrame:
     """
     filled = "transform(texts, (text, index) -> if(text != '', index + 1, 0))"
     return project(
-        _records(described.where("early_reason IS NULL")),
+        _records(described.where("early_reason IS NULL"), split),
         "*",
         width=f"if(is_sheet, coalesce(array_max({filled}), 0), array_size(texts))",
         is_blank=f"forall(texts, text -> coalesce(if(is_sheet, text, {trim('text')}), '') = '')",
@@ -139,14 +137,14 @@ def import_ledger(judged: DataFrame, stored_rows: DataFrame) -> DataFrame:
     )
 
 
-def read_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_exports(files: DataFrame, split: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The enrollment exports with a ``reason`` on those that are refused, and all their records.
 
     Exports are read more leniently than other imports: columns are found by name in any order,
     and a record may be short or long.
     """
     exports = files.where(f"source_name = {literal(EXPORT_SOURCE)}")
-    records = _records(project(exports, "*", file_format="'csv'"))
+    records = _records(project(exports, "*", file_format="'csv'"), split)
     wanted = f"array({', '.join(map(literal, REPORT_FIELDS))})"
     layouts = aggregate(
         records.where("number = 1 OR failure IS NOT NULL"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.operators.frames import checkpoint
-from cohortlake.plans import overviews, quality, silver
-from cohortlake.queries.scratch import Unstored
+from cohortlake.plans import accounts, overviews, quality, silver
+from cohortlake.queries.scratch import SNAPSHOT, Unstored
 from cohortlake.session import meanwhile
 from cohortlake.sources.landing import Landing
 from cohortlake.sources.resources import (
@@ -43,6 +43,13 @@ def attendance_source_crosscheck(spark: SparkSession, data_dir: str) -> DataFram
     return quality.attendance_crosscheck(counted.result(), totals)
 
 
+def attendance_without_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students who attended sessions on days when they were not enrolled in the course."""
+    tables = Unstored(Landing(spark, data_dir), ENROLLMENT_REPORTS)
+    enrolled = tables.silver_enrollments
+    return accounts.uncovered_attendance(tables.usable_marks, enrolled, SNAPSHOT.today)
+
+
 def bundle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches, enrollments, purchases and attendance side by side for each course."""
     tables = Unstored(Landing(spark, data_dir), CATALOGUE, BATCHES, ENROLLMENT_REPORTS)

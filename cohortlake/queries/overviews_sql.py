@@ -1,6 +1,12 @@
 """The queries across Silver tables in DuckDB's SQL."""
 
-from cohortlake.queries.attendance_sql import SILVER_BATCHES, SILVER_SESSIONS
+from cohortlake.queries.attendance_sql import (
+    BRONZE_BATCHES,
+    BRONZE_SESSIONS,
+    KEPT_MARKS,
+    SILVER_BATCHES,
+    SILVER_SESSIONS,
+)
 from cohortlake.queries.courses_sql import (
     SILVER_CLASS_LOOKUP,
     SILVER_CLASS_SESSIONS,
@@ -76,3 +82,32 @@ STUDENT_OVERVIEW = statement(
     e=SILVER_ENROLLMENTS,
     c=SILVER_COURSE_ENROLLMENTS,
 )
+
+UNCOVERED_ATTENDANCE = statement(
+    """
+    SELECT batch_id, student_id, bundle_id, max(held) AS enrollment_count,
+        count(*) AS attended_sessions, count(*) FILTER (covering = 0) AS uncovered_sessions,
+        min(class_date) FILTER (covering = 0) AS first_uncovered_on,
+        max(class_date) FILTER (covering = 0) AS last_uncovered_on
+    FROM checked GROUP BY batch_id, student_id, bundle_id HAVING uncovered_sessions > 0""",
+    visits=f"""
+    SELECT DISTINCT batch_id::VARCHAR AS batch_id, attendance_id::VARCHAR AS session_id,
+        student_id::VARCHAR AS student_id
+    FROM ({KEPT_MARKS}) WHERE attendance_status IN ('P', 'L')""",
+    held_sessions=f"""
+    SELECT batch_id, session_id, class_date, bundle_id
+    FROM ({BRONZE_SESSIONS}) JOIN ({BRONZE_BATCHES}) USING (batch_id)
+    WHERE is_session_conducted AND bundle_id IS NOT NULL""",
+    enrolled=f"""
+    SELECT user_id AS student_id, bundle_id, enrollment_id, enrollment_status,
+        coalesce(enrollment_day, enrollment_date::DATE) AS since,
+        coalesce(enrollment_expiration_date, DATE '9999-12-31') AS expiry
+    FROM ({SILVER_ENROLLMENTS})""",
+    checked="""
+    SELECT batch_id, student_id, bundle_id, session_id, class_date, count(enrollment_id) AS held,
+        count(*) FILTER (class_date BETWEEN since AND expiry
+            AND enrollment_status IS DISTINCT FROM 'CANCELLED') AS covering
+    FROM visits JOIN held_sessions USING (batch_id, session_id)
+        LEFT JOIN enrolled USING (student_id, bundle_id)
+    GROUP BY batch_id, student_id, bundle_id, session_id, class_date""",
+)

@@ -107,6 +107,8 @@ class Settings:
         window_start: The first day of the attendance job and of session requests.
         window_end: Their last day. For the attendance job it is by default yesterday in IST.
         lookback_days: The days in its window if no start is given.
+        marks_from_reports: Whether marks come from the API's daily reports, as
+            ``land_attendance_reports`` has stored them, and not from the landed table of marks.
         run_type: How batch runs are labelled in the ledger.
         runs_since: The first day whose runs the reports on the ledger cover; by default all.
         attendance: The attendance codes and rules.
@@ -118,6 +120,7 @@ class Settings:
     window_start: date | None = None
     window_end: date | None = None
     lookback_days: int = DEFAULT_LOOKBACK_DAYS
+    marks_from_reports: bool = False
     run_type: str = "manual"
     runs_since: date | None = None
     attendance: AttendanceRules = AttendanceRules()

@@ -2,28 +2,37 @@
 
 Spark's CSV reader drops blank lines, cannot tell an empty field from a missing one and needs one
 header for all files, and Spark has no workbook reader. Files are therefore split into records in
-tasks, in parallel by file; all checking and shaping of the records is left to Spark.
+tasks, and all checking and shaping of the records is left to Spark. A workbook or a file that has
+landed as one cell takes one task, and a delimited file in storage as many as its size calls for.
 """
 
 import csv
 import io
 import json
+import re
 import sys
 import time
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import batched
+from typing import NamedTuple
+from urllib.parse import unquote
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortlake.functions.payloads import sha256
 from cohortlake.functions.sql import literal
-from cohortlake.operators.frames import project
-from cohortlake.operators.joins import join
+from cohortlake.operators.frames import measured_checkpoint, project, union_all
+from cohortlake.operators.joins import attach, broadcast_if_small, join, key_bytes
 from cohortlake.operators.running import with_row_number
+from cohortlake.session import meanwhile
+from cohortlake.sources.delimited import FILE_KEY, read_fingerprints, read_pieces
 from cohortlake.sources.workbook import Cell, MissingSheet, sheet_rows
 
 _DELIMITERS = {"csv": ",", "tsv": "\t"}
@@ -43,7 +52,9 @@ _DAMAGE = (
     zlib.error,
 )
 
+_DECODED_BY = ("file_id", "file_format", "sheet_name")
 _RECORDS_PER_BATCH = 4_096
+_RECORDS_PER_BLOCK = 1_024
 _RECORD = pa.schema(
     {
         "file_id": pa.int64(),
@@ -56,28 +67,84 @@ _RECORD = pa.schema(
 )
 
 
+class Uploads(NamedTuple):
+    """Files in storage, described by their fingerprints in place of content, and their records."""
+
+    files: DataFrame
+    records: DataFrame
+
+
+def format_of(file_name: str) -> str:
+    """An expression for a file's suffix in lower case."""
+    return rf"lower(regexp_extract({file_name}, r'\.([^.]*)\z'))"
+
+
 def read_uploads(
     spark: SparkSession,
     paths: Sequence[str],
     source_name: str,
     sheet_name: str | None = None,
     required_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Present files, folders or globs as uploads made now, ordered by age and then by path."""
-    files = spark.read.format("binaryFile").load(list(paths))
-    listing = files.select("path", "modificationTime").distinct()
-    places = with_row_number(listing, [], ["modificationTime", "path"], "place")
+    file_format: str | None = None,
+) -> Uploads:
+    """Present files, folders or globs as uploads made now, ordered by age and then by path.
+
+    A file that is named twice counts once. Its format is its suffix, unless one is given for all.
+    A delimited file may have any size, and others up to 2 GiB.
+    """
+    scan = spark.read.format("binaryFile").load(list(paths))
+    urls, by_format = sorted(set(scan.inputFiles())), defaultdict(list)
+    for url in urls:
+        without_globs = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url))
+        by_format[file_format or url.rpartition(".")[2].lower()].append(without_globs)
+    delimited = {mark: by_format.pop(own) for own, mark in _DELIMITERS.items() if own in by_format}
+    others = [path for own in by_format.values() for path in own]
+
     now, required = time.time_ns() // 1_000, ", ".join(map(literal, required_columns))
-    return project(
-        join(files.dropDuplicates(["path"]), places.select("path", "place"), "path"),
-        file_id=f"{now} + place",
-        source_name=literal(source_name),
-        file_name="substring_index(path, '/', -1)",
-        sheet_name=f"CAST({literal(sheet_name)} AS STRING)",
-        required_columns=f"CAST(array({required}) AS ARRAY<STRING>)",
-        content="content",
-        uploaded_at=f"timestamp_micros({now})",
+    name = "url_decode(replace(substring_index(url, '/', -1), '+', '%2B'))"
+    files, found = measured_checkpoint(
+        project(
+            with_row_number(_listing(scan, urls), [], ["modificationTime", "url"], "place"),
+            "file",
+            file_id=f"{now} + place",
+            source_name=literal(source_name),
+            file_name=name,
+            file_format=literal(file_format) if file_format else format_of(name),
+            file_size_bytes="nvl(length, 0)",
+            sheet_name=f"CAST({literal(sheet_name)} AS STRING)",
+            required_columns=f"CAST(array({required}) AS ARRAY<STRING>)",
+            uploaded_at=f"timestamp_micros({now})",
+        ),
+        size=key_bytes("concat_ws('', file_format, sheet_name)"),
+        largest="max(file_size_bytes)",
+    )
+    ids = broadcast_if_small(files.select("file", *_DECODED_BY), found["size"])
+    whole = spark.read.format("binaryFile").load(others) if others else scan.where("false")
+    whole = project(whole, "content", file=FILE_KEY)
+    hashes = [project(whole, "file", file_sha256=sha256("content"))]
+    records = [split_records(join(whole, ids, "file").where("file_format = 'xlsx'"))]
+    if delimited:
+        streamed = [path for own in delimited.values() for path in own]
+        with meanwhile(spark, read_fingerprints, spark, streamed, found["largest"]) as hashed:
+            pieces = attach(read_pieces(spark, delimited), ids, ["file"], "inner")
+        hashes.append(hashed.result())
+        records.append(_decoded(pieces))
+    # Only a file that is empty, or a lone byte order mark, has no line to hash.
+    of_no_lines = sha256("substring(X'EFBBBF', 1, int(file_size_bytes))")
+    described = join(files, union_all(hashes), "file", "left")
+    filled = described.withColumn("file_sha256", F.expr(f"coalesce(file_sha256, {of_no_lines})"))
+    return Uploads(filled.drop("file"), union_all(records))
+
+
+def _listing(scan: DataFrame, urls: list[str]) -> DataFrame:
+    """Each file's age and length. Spark lists an empty file, but its scan has no row for it."""
+    named = scan.sparkSession.createDataFrame(pa.table({"url": pa.array(urls, pa.string())}))
+    # The two spell a URL without an authority differently.
+    spelled = r"regexp_replace({}, r'\A([^/]*:)///', '$1/')".format
+    scanned = project(
+        scan, "modificationTime", "length", file=FILE_KEY, url=spelled("_metadata.file_path")
     )
+    return join(project(named, url=spelled("url")), scanned.distinct(), "url", "left")
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -85,24 +152,35 @@ def split_records(files: DataFrame) -> DataFrame:
 
     ``files`` needs ``file_id``, ``file_format``, ``sheet_name`` and ``content``. In a sheet,
     ``is_text`` is false for a cell whose text is that of a JSON number or boolean. A file that
-    cannot be read to its end gets one more row, whose ``failure`` says why.
+    cannot be read to its end gets one more row, whose ``failure`` says why. One task has to decode
+    a cell, but its records are then spread over many.
     """
-    needed = files.select("file_id", "file_format", "sheet_name", "content")
+    records = _decoded(project(files, "*", first_number="CAST(NULL AS BIGINT)"))
+    return records.repartition("file_id", F.expr(f"number div {_RECORDS_PER_BLOCK}"))
+
+
+def _decoded(contents: DataFrame) -> DataFrame:
+    """The records of whole files, or of pieces if they have a ``first_number``."""
+    needed = contents.select(*_DECODED_BY, "first_number", "content")
     return needed.mapInArrow(_split_files, from_arrow_schema(_RECORD))
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (file.as_py() for batch in batches for file in batch.to_struct_array())
-    records = (record for file in files for record in _split_file(**file))
-    for chunk in batched(records, _RECORDS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema=_RECORD)
+    for batch in batches:
+        files = (file.as_py() for file in batch.to_struct_array())
+        records = (record for file in files for record in _split_file(**file))
+        for chunk in batched(records, _RECORDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema=_RECORD)
 
 
 def _split_file(
-    file_id: int, file_format: str, sheet_name: str | None, content: bytes
+    file_id: int, file_format: str, sheet_name: str | None, first_number: int | None, content: bytes
 ) -> Iterator[tuple]:
     is_sheet = file_format == "xlsx"
-    rows = sheet_rows(content, sheet_name) if is_sheet else _delimited_rows(content, file_format)
+    if is_sheet:
+        rows = sheet_rows(content, sheet_name)
+    else:
+        rows = _delimited_rows(content, _DELIMITERS[file_format], first_number)
     try:
         for number, cells in rows:
             texts, is_text = _spelled(cells) if is_sheet else (cells, None)
@@ -118,7 +196,10 @@ def _spelled(cells: list[Cell]) -> tuple[list[str | None], list[bool]]:
     return texts, [isinstance(cell, str) for cell in cells]
 
 
-def _delimited_rows(content: bytes, file_format: str) -> Iterator[tuple[int, list[Cell]]]:
+def _delimited_rows(
+    content: bytes, delimiter: str, first_number: int | None
+) -> Iterator[tuple[int, list[Cell]]]:
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    return enumerate(csv.reader(text, delimiter=_DELIMITERS[file_format]), start=1)
+    encoding = "utf-8" if first_number else "utf-8-sig"
+    text = io.TextIOWrapper(io.BytesIO(content), encoding=encoding, newline="")
+    return enumerate(csv.reader(text, delimiter=delimiter), start=first_number or 1)

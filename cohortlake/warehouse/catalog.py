@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from cohortlake.sources.resources import REPORT_FIELDS
+from cohortlake.sources.resources import MARK_FIELDS, REPORT_FIELDS
 from cohortlake.warehouse.table import TableSpec
 
 _LINEAGE = "pipeline_run_id STRING, created_at TIMESTAMP"
@@ -69,6 +69,16 @@ STATUS_CODES = _history(
     "pipeline_run_id attendance_status",
     "attendance_status STRING, marks BIGINT",
 )
+REPORTED_MARKS = TableSpec(
+    "bronze/reported_marks",
+    "report_day DATE, block BIGINT, position INT, "
+    + ", ".join(f"{name} {'BIGINT' if name.endswith('_id') else 'STRING'}" for name in MARK_FIELDS),
+    f"""mark_seq BIGINT, received_at TIMESTAMP, request_key STRING, response_id BIGINT,
+    last_response_id BIGINT, has_attendance_id BOOLEAN, has_student_batch_status BOOLEAN,
+    {_LINEAGE}""",
+    key=("response_id", "position"),
+    append_only=True,
+)
 CLEAN_MARKS = _history(
     "bronze/clean_marks",
     "mark_seq",
