@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.columns import text_of
-from cohortlake.operators.frames import aggregate, project
-from cohortlake.operators.joins import attach
+from cohortlake.operators.frames import aggregate, checkpoint, project, union_all
+from cohortlake.operators.joins import attach, with_suspects
 from cohortlake.operators.running import with_row_number, with_sum_before
 
 UNKNOWN_ROLE = "unknown"
@@ -77,6 +77,17 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return attach(distinct, proper.distinct(), key, "left_anti").drop("hash")
 
 
+def _with_part(rows: DataFrame, prefixes: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add each turn's ``part``. Only those of long conversations are shuffled to look it up."""
+    bit = {"_bit": "xxhash64(conv_id)"}
+    long = project(prefixes.where(f"position = {turns_per_row + 1}"), **bit)
+    flagged = with_suspects(project(rows, "*", **bit), long, "_bit")
+    later = prefixes.where(f"position > {turns_per_row}").select(*_TURN, "position")
+    placed = attach(flagged.where("is_suspect"), later, _TURN)
+    turns = union_all([placed, flagged.where("NOT is_suspect")])
+    return project(turns, "*", part=f"nvl(position - 1, 0) DIV {turns_per_row}")
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """The conversations that no longer one continues: ``conv_id``, ``n_turns`` and ``n_copies``.
 
@@ -104,24 +115,29 @@ def format_chats(
     if turns_per_row < 1:
         raise ValueError("turns_per_row must be positive")
     rows = _cleaned(turns)
-    prefixes = _prefixes(rows)
-    survivors = _maximal(prefixes).select("conv_id", "n_copies")
-    kept = attach(prefixes.select(*_TURN, "position"), survivors, ["conv_id"], "inner")
+    prefixes = checkpoint(_prefixes(rows))
     role, text = (template.defused(F.col(name)) for name in ("role", "text"))
-    pieces = attach(rows, kept, _TURN, "inner").select(
+    pieces = _with_part(rows, prefixes, int(turns_per_row)).select(
         "conv_id",
-        "n_copies",
-        F.expr(f"(position - 1) DIV {int(turns_per_row)}").alias("part"),
+        "part",
         F.struct(
-            "position",
+            F.isnull("turn"),
+            "turn",
+            "digest",
             F.concat(F.lit(template.before_role), role, F.lit(template.after_role)).alias("head"),
             F.concat(text, F.lit(template.after_text)).alias("body"),
             F.col("role").isin(*template.trained_roles).alias("trained"),
         ).alias("piece"),
     )
+    # The survivors join their turns within the one shuffle that gathers those.
+    every_part = f"explode(sequence(0, (n_turns - 1) DIV {int(turns_per_row)}))"
+    survivors = project(_maximal(prefixes), "conv_id", "n_copies", part=every_part)
     parts = aggregate(
-        pieces, ["conv_id", "part", "n_copies"], pieces="sort_array(collect_set(piece))"
-    )
+        union_all([pieces, survivors]),
+        ["conv_id", "part"],
+        n_copies="max(n_copies)",
+        pieces="sort_array(collect_set(piece))",
+    ).where("n_copies IS NOT NULL")
     spans = """aggregate(
         transform(pieces, own -> struct(length(own.head) AS head, length(own.body) AS body,
                                         own.trained)),
