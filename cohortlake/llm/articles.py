@@ -2,12 +2,11 @@
 
 Each paragraph earns points for its length and its commas and passes them to its ancestors, fewer
 with every level. A container's score is its points, discounted by the share of its text that lies
-in links. The best container is kept with those of its siblings that read like more of the same.
-A page is scored where it is read, so nothing is shuffled.
+in links. Tags and names add or take away a bounded amount. The best container is kept with those of
+its siblings that read like more of the same, less the furniture within them. A page is scored where
+it is read, so nothing is shuffled.
 """
 
-from itertools import islice
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,11 @@ from cohortlake.llm.page_tree import PARAGRAPHS, Block, Element, parse_page
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SENTENCE_CHARS = 25
 _NAMED_BONUS = 25
-_DECLARED_FACTOR = 4
+_DECLARED_BONUS, _SUBSTANTIAL_BONUS = 10, 40
+_SUBSTANTIAL_CHARS = 250
+# Within furniture a score approaches the first number, and is half of it at the second.
+_FURNITURE_CEILING, _FURNITURE_HALFWAY = 3, 10
+_DOUBTFUL_SHARE = 0.5
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
 _PROSE_LINK_DENSITY = 0.25
@@ -44,21 +47,22 @@ def _is_menu(element: Element) -> bool:
     return listing and _link_density(element) > _MENU_LINK_DENSITY
 
 
+def _is_clutter(element: Element) -> bool:
+    """Furniture, or what only hints at it but is also full of links or too short for a passage."""
+    if element.is_furniture or _is_menu(element):
+        return True
+    is_passage = element.tag == "section" or element.is_headed or element.tag in PARAGRAPHS
+    is_scrap = not is_passage and element.chars < _SUBSTANTIAL_CHARS
+    return element.is_doubtful and (is_scrap or _link_density(element) > _PROSE_LINK_DENSITY)
+
+
 def _score(element: Element) -> float:
     points = element.points
     if _is_declared(element):
-        points = (points + _NAMED_BONUS) * _DECLARED_FACTOR
+        points += _SUBSTANTIAL_BONUS if element.chars >= _SUBSTANTIAL_CHARS else _DECLARED_BONUS
     elif element.names & _CONTENT_WORDS:
         points += min(_NAMED_BONUS, 2 * points)
-    return points * (1 - _link_density(element))
-
-
-def _lineage(element: Element | None) -> list[Element]:
-    found = []
-    while element:
-        found.append(element)
-        element = element.parent
-    return found
+    return points * (1 - _link_density(element)) * (_DOUBTFUL_SHARE if element.is_doubtful else 1)
 
 
 def _with_descendants(elements: list[Element], tops: set[Element]) -> set[Element]:
@@ -69,31 +73,17 @@ def _with_descendants(elements: list[Element], tops: set[Element]) -> set[Elemen
     return found
 
 
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop menus, adverts and the like, unless one of them wraps the headline and most text."""
-
-    def outside(tops: set[Element]) -> tuple[list[Block], bool]:
-        inside = _with_descendants(elements, tops)
-        declared = any(_is_declared(element) and element not in inside for element in elements)
-        return [block for block in blocks if block.element not in inside], declared
-
-    def prose(some: list[Block]) -> int:
-        return sum(len(own.text) - own.link_chars for own in some if own.element.tag != "h1")
-
-    furniture = {element for element in elements if element.is_furniture}
-    kept, declared = outside(furniture)
-    if declared:
-        return kept
-    landmarks = (own for tag in ("main", "h1") for own in elements if own.tag == tag)
-    # The first headline of a page may be the site's name.
-    for landmark in islice(landmarks, 2):
-        widened, _ = outside(furniture.difference(_lineage(landmark)))
-        if 2 * (prose(widened) - prose(kept)) > prose(blocks):
-            return widened
-    return kept
+def _clear_wrappers(elements: list[Element]) -> None:
+    """What holds the page's main element is no furniture, whatever it is called."""
+    wrappers = set()
+    for element in reversed(elements):
+        if element.tag == "main" or element in wrappers:
+            element.is_furniture = element.is_doubtful = False
+            wrappers.add(element.parent)
 
 
 def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
+    """Neither points nor text pass out of furniture."""
     for block in blocks:
         element, size = block.element, len(block.text)
         element.chars += size
@@ -101,32 +91,47 @@ def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
         element.links += block.links
         commas = sum(map(block.text.count, ",，、،"))
         points = min(size / _SENTENCE_CHARS, 1) + min(size / 100, 3) + commas
-        ancestor = element.parent if element.tag in PARAGRAPHS else element
+        is_paragraph = element.tag in PARAGRAPHS and not element.is_furniture
+        ancestor = element.parent if is_paragraph else element
         for share in _SHARES_BY_LEVEL:
             if ancestor:
                 ancestor.points += points * share
-                ancestor = ancestor.parent
+                ancestor = None if ancestor.is_furniture else ancestor.parent
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.links += element.links
+        if not element.is_furniture:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+            element.parent.links += element.links
 
 
-def _best_container(elements: list[Element]) -> Element:
-    """The best scored element, widened to its article, or past lists and mere wrappers."""
-    best = max((element for element in elements if element.chars), key=_score)
-    if article := next((own for own in _lineage(best) if own.tag == "article"), None):
-        return article
-    while best.parent and not _is_declared(best):
+def _best_container(elements: list[Element]) -> Element | None:
+    """The best scored element, widened past mere wrappers or to an article that scores near it."""
+    furnished = _with_descendants(elements, {own for own in elements if own.is_furniture})
+    scores = {}
+    for element in elements:
+        score = _score(element)
+        if element not in furnished and element.chars:
+            scores[element] = score
+        elif element.chars >= _SUBSTANTIAL_CHARS:
+            scores[element] = _FURNITURE_CEILING * score / (score + _FURNITURE_HALFWAY)
+    best = above = max(scores, key=scores.get, default=None)
+    while above and not _is_declared(above):
+        above = above.parent
+    if above and scores.get(above, 0) >= _SIBLING_SHARE * scores[best]:
+        if above.tag == "article" or above.chars - best.chars < _SUBSTANTIAL_CHARS:
+            return above
+    while best and best.parent and not (_is_declared(best) or best.is_furniture):
         if best.tag not in _IN_PROSE | PARAGRAPHS and best.parent.chars > best.chars:
             break
-        best = best.parent
+        best.is_doubtful, best = False, best.parent
     return best
 
 
 def _continues(sibling: Element, best: Element) -> bool:
     alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-    strong = _score(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * _score(best))
+    earned = sibling.points * (1 - _link_density(sibling))
+    needed = max(_SIBLING_POINTS, _SIBLING_SHARE * best.points)
+    strong = earned >= needed and not sibling.is_doubtful
     if _is_declared(best):
         return alike and sibling.points >= _SIBLING_SHARE * best.points
     running_on = (alike and (best.classes or best.tag == "section")) or sibling.tag in PARAGRAPHS
@@ -136,14 +141,14 @@ def _continues(sibling: Element, best: Element) -> bool:
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, one per line."""
     elements, blocks = parse_page(html)
-    blocks = _without_furniture(elements, blocks)
-    if not blocks:
-        return ""
+    _clear_wrappers(elements)
     _pass_points_up(elements, blocks)
-    best = _best_container(elements)
+    if (best := _best_container(elements)) is None:
+        return ""
     siblings = (own for own in elements if own.parent is best.parent and _continues(own, best))
     kept = _with_descendants(elements, {best, *siblings})
-    kept -= _with_descendants(elements, set(filter(_is_menu, kept)))
+    best.is_furniture = best.is_doubtful = False
+    kept -= _with_descendants(elements, set(filter(_is_clutter, kept)))
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 

@@ -17,7 +17,8 @@ _UNSEEN = frozenset(
     button select textarea""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = _HEADINGS - {"h1"}
 _PAGE = frozenset("html head body".split())
 _BLOCKS = PARAGRAPHS | _CONTAINERS | _FURNITURE
 
@@ -32,22 +33,29 @@ _ENDED_BY = {
     "tr": _ENDED_BY_ANY | {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark the page's furniture.
+# Words in a class, id or role that name the page's furniture, and words that may do so.
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead banner footer contentinfo copyright legal disclaimer
-    sidebar side aside rail complementary widget related recommended popular trending
-    notice alert cookie cookies consent gdpr popup modal dialog alertdialog
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    search login signup subscribe newsletter share sharing social
-    comment comments reply replies respond discussion""".split()
+    header masthead banner footer contentinfo sidebar aside complementary widget form
+    notice cookie cookies consent gdpr popup modal dialog alertdialog
+    ad ads advert adverts advertisement sponsored promo
+    login signup subscribe newsletter comment comments reply replies respond""".split()
+)
+_SUSPECT_WORDS = _FURNITURE_WORDS | frozenset(
+    """copyright legal disclaimer side rail related recommended popular trending alert
+    advertising sponsor search share sharing social discussion responses""".split()
+)
+# Words that say where or in what form furniture stands, as in "cookie-bar", but not what it is.
+_LAYOUT_WORDS = frozenset(
+    """site page main global primary secondary top bottom left right inline user reader
+    box bar slot unit area block panel container section list item""".split()
 )
 # Classes that begin with these describe an element's state or topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("has with no is tag category".split())
 # Headings that announce furniture, for pages whose classes say nothing.
 _FURNITURE_HEADING = re.compile(
-    r"\W*(\d+ |all |readers?\W+)?(comments?|responses|replies|leave a (comment|reply)|advertisement"
-    r"|(related|popular|more) (articles|posts|stories))[\W\d]*",
+    r"\W*(\d+ |all |readers?\W+)?(comments?|replies|leave a (comment|reply)|advertisement"
+    r"|\d+ responses?|(related|popular|more) (articles|posts|stories))[\W\d]*",
     re.IGNORECASE,
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -57,7 +65,10 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """One element. The sizes and points are filled in when the tree is scored."""
+    """One element. The sizes and points are filled in when the tree is scored.
+
+    Its tag, names or heading may say that it ``is_furniture``, or only hint at it.
+    """
 
     tag: str
     parent: "Element | None"
@@ -65,6 +76,8 @@ class Element:
     classes: str | None = None
     first_block: int = 0
     is_furniture: bool = False
+    is_doubtful: bool = False
+    is_headed: bool = False
     is_unseen: bool = False
     in_link: bool = False
     block: "Element | None" = None
@@ -84,10 +97,20 @@ class Block:
     links: int
 
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
+def _parts(name: str) -> list[str]:
+    return [part.lower() for part in _NAME_PART.findall(name)]
+
+
+def _labels(attributes: dict[str, str | None]) -> list[set[str]]:
+    """The words of each class, id and role."""
     labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    parted = ([part.lower() for part in _NAME_PART.findall(label)] for label in labels.split())
-    return frozenset(part for parts in parted for part in parts if parts[0] not in _QUALIFIERS)
+    parted = filter(None, map(_parts, labels.split()))
+    return [set(parts) for parts in parted if parts[0] not in _QUALIFIERS]
+
+
+def _is_furniture_label(words: set[str]) -> bool:
+    """Whether a label names furniture and nothing else: "cookie-bar", but not "cookie-recipe"."""
+    return bool(words & _FURNITURE_WORDS) and words - _SUSPECT_WORDS <= _LAYOUT_WORDS
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -109,12 +132,21 @@ class _TreeBuilder(HTMLParser):
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 element, linked = self._top.block, min(sum(self._link_sizes), len(text))
-                if element.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(text):
-                    region = element.parent.block
-                    region.is_furniture |= region.first_block == len(self.blocks) > 0
+                if element.tag in _HEADINGS:
+                    self._name_by_heading(element.parent.block, element.tag, text)
                 self.blocks.append(Block(element, text, linked, len(self._link_sizes)))
             self._pieces, self._link_sizes = [], []
 
+    def _name_by_heading(self, region: Element, tag: str, text: str) -> None:
+        """A heading may announce furniture, or show that a name like "cookies" is only a topic."""
+        if region.first_block < len(self.blocks):
+            return
+        region.is_headed = True
+        if tag in _SUBHEADINGS and self.blocks and _FURNITURE_HEADING.fullmatch(text):
+            region.is_furniture = True
+        elif region.tag == "section" and region.names == set(_parts(text)) and not region.classes:
+            region.is_furniture = False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if not self._top.is_unseen and (tag in _BLOCKS or tag in ("br", "hr")):
             self.end_block()
@@ -126,20 +158,20 @@ class _TreeBuilder(HTMLParser):
             while self._top.block.tag in _ENDED_BY.get(tag, _ENDED_BY_ANY):
                 self.handle_endtag(self._top.block.tag)
         parent, attributes = self._top, dict(attrs)
-        self._top = element = Element(tag, parent, _names(attributes) if attrs else frozenset())
+        labels = _labels(attributes) if attrs and tag in _BLOCKS else []
+        self._top = element = Element(tag, parent, frozenset().union(*labels))
         self._open[tag] += 1
         element.classes, element.first_block = attributes.get("class"), len(self.blocks)
-        signs = (element.names & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
-        # A header within an article holds its headline.
-        element.is_furniture = bool(signs - {"header"} if self._open["article"] else signs)
+        # A header within the content holds its headline.
+        harmless = {"header"} if self._open["article"] or self._open["main"] else set()
+        signs = [label - harmless for label in (*labels, {tag} & _FURNITURE)]
+        element.is_furniture = any(map(_is_furniture_label, signs))
+        element.is_doubtful = any(label & _SUSPECT_WORDS for label in signs)
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.block = element if tag in _BLOCKS else parent.block
         if tag in _BLOCKS:
             self.elements.append(element)
-        # Inline furniture is left out at once, but highlighted code has "comment" spans too.
-        elif element.is_furniture and not (self._open["pre"] or self._open["code"]):
-            element.is_unseen = True
 
     def handle_endtag(self, tag: str) -> None:
         while self._open[tag]:

@@ -47,6 +47,53 @@ def test_the_article_is_told_from_the_furniture(page):
     assert main_text(page) == f"{ONE}\n{TWO}\n{THREE}"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_topic_in_a_name_deletes_no_section(tag):
+    topics = ["Intro", "Discussion", "Side effects", "Related work", "Responses", "Cookies"]
+    ids = [topic.lower().replace(" ", "-") for topic in topics]
+    headed = map(f"<section id={{}}><h2>{{}}</h2><p>{ONE}</section>".format, ids, topics)
+    assert main_text(f"<{tag}>{''.join(headed)}") == "\n".join(f"{own}\n{ONE}" for own in topics)
+    bare = (f"<section id={own}><p>{ONE}</section>" for own in ids[:4])
+    assert main_text(f"<{tag}>{''.join(bare)}") == "\n".join([ONE] * 4)
+
+
+@pytest.mark.parametrize(
+    ("page", "lines"),
+    [
+        ("<p>Found <span class=legal-term>no liability</span> here", ["Found no liability here"]),
+        (
+            f"<nav>{MENU}</nav><div class=content-sidebar-wrap><div><h2>Title</h2><p>{ONE}</div>"
+            f"<aside>{OTHER}</aside></div><div>Imprint</div>",
+            ["Title", ONE],
+        ),
+        (f"<article><p>{ONE}<p>{TWO}</article><div>{BODY * 2}</div>", [ONE, TWO, THREE] * 2),
+        (f"<main><header><h1>Title</h1></header>{BODY}</main>", ["Title", ONE, TWO, THREE]),
+        (f"<form><div>{BODY}</div></form><div>Imprint</div>", [ONE, TWO, THREE]),
+        (
+            f"<article><p>{ONE}<div class=share-this>Share</div><div class=cookie-recipe>{BODY}",
+            [ONE, ONE, TWO, THREE],
+        ),
+        (f"<article>Short</article><div id=comments>{BODY * 50}</div>", ["Short"]),
+    ],
+    ids=range(7),
+)
+def test_names_and_tags_weigh_on_the_score_but_do_not_replace_it(page, lines):
+    assert main_text(page).split("\n") == lines
+
+
+def test_of_containers_with_equal_scores_the_first_wins():
+    def buried(text):
+        return f"<div><div><div><p>{text}</div></div></div>"
+
+    assert main_text(buried(ONE) + buried(TWO)) == ONE
+    assert main_text(buried(TWO) + buried(ONE)) == TWO
+
+
+def test_the_sample_pages_give_the_same_text_without_their_article_tag():
+    for (page,) in corpus.sample_rows("SELECT html FROM pages"):
+        assert main_text(page.replace("article>", "div>")) == main_text(page)
+
+
 def test_blocks_are_decoded_trimmed_and_kept_however_short():
     page = """<article><h1> Tea &amp;\n cake </h1><p>A<b>B</b> <a href=/>c</a>&nbsp;&#233;&lt;i&gt;
         <p>Of.<p><a href=/>A link alone</a><pre>x  =  1 <span class=comment># one</span></pre>"""
