@@ -4,8 +4,9 @@ Items and documents become templates (:mod:`cohortlake.llm.templates`), whose wi
 hash. Windows that line up at one distance form a *passage*. A passage counts if its slots are
 filled consistently: where the item repeats a value, the document repeats its own, and values that
 differ in the item differ in the document. It also needs a few plain words, or it is just another
-table of figures. Of any other passage only the unchanged windows count. Both readings are searched,
-and the better one counts.
+table of figures. Of any other passage only the unchanged windows count. All readings are searched,
+and the best one counts. Text that many items share, such as an instruction, is no part of any one
+of them: it is not searched, so it neither flags a document nor pairs it with all those items.
 
 Tasks hold the benchmark's words and window hashes, so only windows that will find a partner leave
 them. The corpus is scanned and never shuffled.
@@ -24,12 +25,27 @@ from pyspark.sql import DataFrame
 from cohortlake.llm.arrays import lists, sliced
 from cohortlake.llm.columns import id_of, unicode_of
 from cohortlake.llm.decisions import without_ids
-from cohortlake.llm.templates import WORD, Templater, Tokenizer, Tokens, template_windows
-from cohortlake.operators.frames import aggregate, measured_checkpoint, project, union_all
-from cohortlake.operators.joins import NARROW_ROW_BYTES, broadcast_if_small, join
-
-_WINDOW = """id LONG, version LONG, reading LONG, template LONG, position LONG, n_tokens LONG,
-    start LONG, end LONG, slots ARRAY<LONG>"""
+from cohortlake.llm.templates import (
+    LEXICON_MASK,
+    NUMBER,
+    WORD,
+    Templater,
+    Tokenizer,
+    Tokens,
+    line_windows,
+    template_windows,
+)
+from cohortlake.operators.frames import (
+    aggregate,
+    checkpoint,
+    measured_checkpoint,
+    project,
+    union_all,
+)
+from cohortlake.operators.joins import NARROW_ROW_BYTES, attach, broadcast_if_small, join
+
+_WINDOW = """id LONG, version LONG, reading LONG, template LONG, position LONG, start LONG,
+    end LONG, slots ARRAY<LONG>"""
 
 
 @dataclass(frozen=True)
@@ -37,10 +53,13 @@ class LeakRules:
     """What counts as a leak.
 
     Windows have ``window`` tokens. A shorter item is one window, and an item of fewer than
-    ``min_item_tokens`` is too common a phrase to match anything. A passage needs the share
-    ``min_consistency`` of its slots to agree, which allows for values that were equal by chance,
-    and ``min_words`` plain words. A document leaks an item if such passages and unchanged windows
-    cover ``min_tokens`` of its tokens or the share ``min_coverage`` of them.
+    ``min_item_tokens`` is so common a phrase that it must stand unchanged on a line of its own. A
+    passage needs the share ``min_consistency`` of its slots to agree, which allows for values that
+    were equal by chance, and ``min_words`` plain words.
+
+    An item's own tokens are those that at most ``max_sharing`` different items share. A document
+    leaks it if passages and unchanged windows cover ``min_tokens`` of these or the share
+    ``min_coverage``. Of an item that is shared throughout, all its least shared tokens are needed.
 
     A benchmark of more than ``block_bytes`` is searched block by block, one scan each, which bounds
     the windows that a task holds. Words are typed by the whole benchmark, so no verdict changes.
@@ -53,15 +72,16 @@ class LeakRules:
     min_coverage: float = 0.6
     block_bytes: int = 16 << 20
     min_words: int = 3
+    max_sharing: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.window, self.min_item_tokens, self.block_bytes) < 1:
-            raise ValueError("window, min_item_tokens and block_bytes must be positive")
+        if not 0 < self.min_item_tokens <= self.window or self.block_bytes < 1:
+            raise ValueError("min_item_tokens must be from 1 to window, and block_bytes positive")
 
 
 def _versions(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = table.select(id_of(id_col), unicode_of(text_col).alias("text"))
-    return project(rows, "*", version="xxhash64(id, text)")
+    return project(rows, "*", version="xxhash64(text)")
 
 
 def _window_rows(
@@ -74,7 +94,6 @@ def _window_rows(
 ) -> pa.RecordBatch:
     """Windows as rows. ``slots`` has a value for each token, which is null for a plain word."""
     rows, places = tokens.rows[firsts], (firsts[:, None] + np.arange(width)).ravel()
-    begin, end = (np.searchsorted(tokens.rows, rows, side) for side in ("left", "right"))
     slots = pa.array(tokens.values[places].view(np.int64), mask=tokens.kinds[places] == WORD)
     return pa.record_batch(
         {
@@ -82,8 +101,7 @@ def _window_rows(
             "version": batch["version"].take(rows),
             "reading": np.full(len(firsts), reading),
             "template": hashes,
-            "position": firsts - begin,
-            "n_tokens": end - begin,
+            "position": firsts - np.searchsorted(tokens.rows, rows),
             "start": tokens.starts[firsts],
             "end": tokens.ends[firsts + width - 1],
             "slots": lists(slots, np.full(len(firsts), width)),
@@ -101,37 +119,77 @@ def _readings(
 
 
 def _lexicon(items: DataFrame) -> Broadcast:
-    """The benchmark's words and their kinds. One use in lower case makes a word no name."""
+    """The benchmark's words and kinds, 40 MiB at most. One use in lower case makes a plain word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = Tokenizer()
         for batch in sliced(batches):
             tokens = tokenize(batch["text"].to_pylist())
-            words, kinds = tokens.values.view(np.int64), tokens.kinds.view(np.int8)
+            words, kinds = (tokens.values & LEXICON_MASK).astype(np.int32), tokens.kinds.view("i1")
             yield pa.record_batch({"word": words, "kind": kinds})
 
-    uses = items.mapInArrow(run, "word LONG, kind BYTE")
+    uses = items.mapInArrow(run, "word INT, kind BYTE").where(f"kind != {NUMBER}")
     words, kinds = aggregate(uses, ["word"], kind="min(kind)").toArrow().columns
-    lexicon = words.to_numpy().view(np.uint64), kinds.to_numpy()
+    lexicon = words.to_numpy(), kinds.to_numpy()
     return items.sparkSession.sparkContext.broadcast(lexicon)
 
 
-def _matching_windows(
-    rows: DataFrame, items: DataFrame, lexicon: Broadcast, rules: LeakRules
-) -> DataFrame:
-    """Every window of a document beside every window of a block that has its template."""
+def _own_windows(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """The items' windows that hold tokens of their ``own``, which are listed by position.
+
+    A token is shared by as many items as the most shared window over it. An item's own tokens are
+    those that at most ``max_sharing`` items share or, if it ``is_formulaic`` and has none, the
+    least shared ones.
+    """
+    item, template = ["id", "version", "reading"], ["reading", "template"]
+    sharing = aggregate(windows, template, items="count(DISTINCT version)")
+    counted = checkpoint(attach(windows, sharing, template, "inner"))
+    token = "explode(sequence(position, position + size(slots) - 1))"
+    tokens = aggregate(project(counted, "*", token=token), [*item, "token"], items="max(items)")
+    every_token = "collect_list(struct(token, items))"
+    listed = aggregate(tokens, item, fewest="min(items)", tokens=every_token)
+    is_own = f"each.items <= greatest(fewest, {rules.max_sharing})"
+    owned = project(
+        listed,
+        *item,
+        is_formulaic=f"fewest > {rules.max_sharing}",
+        owned=f"filter(tokens, each -> {is_own}).token",
+    )
+    return project(
+        attach(counted, owned, item, "inner"),
+        *template,
+        "is_formulaic",
+        item_id="id",
+        item_version="version",
+        item_position="position",
+        item_tokens="size(owned)",
+        item_slots="slots",
+        own="filter(owned, token -> token >= position AND token < position + size(slots))",
+    ).where("size(own) > 0")
 
+
+def _windows(tokens: Tokens, width: int, rules: LeakRules) -> tuple[np.ndarray, np.ndarray]:
+    return (line_windows if width < rules.min_item_tokens else template_windows)(tokens, width)
+
+
+def _item_windows(items: DataFrame, lexicon: Broadcast, rules: LeakRules) -> DataFrame:
     def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, reading, tokens in _readings(batches, lexicon):
-            sizes = np.bincount(tokens.rows)
-            widths = np.minimum(sizes, rules.window) * (sizes >= rules.min_item_tokens)
+            widths = np.minimum(np.bincount(tokens.rows), rules.window)
             for width in set(widths.tolist()) - {0}:
-                firsts, hashes = template_windows(tokens, width)
+                firsts, hashes = _windows(tokens._replace(lines=tokens.rows), width, rules)
                 own = widths[tokens.rows[firsts]] == width
                 yield _window_rows(batch, reading, tokens, width, firsts[own], hashes[own])
 
+    return _own_windows(checkpoint(items.mapInArrow(cut_items, _WINDOW)), rules)
+
+
+def _matching_windows(
+    rows: DataFrame, block: DataFrame, lexicon: Broadcast, rules: LeakRules
+) -> DataFrame:
+    """Every window of a document beside every window of a block that has its template."""
     item_windows, found = measured_checkpoint(
-        items.mapInArrow(cut_items, _WINDOW), rows="count(*)", widths="collect_set(size(slots))"
+        block, rows="count(*)", widths="collect_set(size(item_slots))"
     )
     widths, templates = found["widths"], item_windows.select("template").distinct().toArrow()
     wanted = rows.sparkSession.sparkContext.broadcast(templates["template"].to_numpy())
@@ -140,23 +198,13 @@ def _matching_windows(
         index = pd.Index(wanted.value)
         for batch, reading, tokens in _readings(batches, lexicon):
             for width in widths:
-                firsts, hashes = template_windows(tokens, width)
+                firsts, hashes = _windows(tokens, width, rules)
                 hit = index.get_indexer(hashes) >= 0
                 yield _window_rows(batch, reading, tokens, width, firsts[hit], hashes[hit])
 
-    originals = project(
-        item_windows,
-        "reading",
-        "template",
-        item_id="id",
-        item_version="version",
-        item_position="position",
-        item_tokens="n_tokens",
-        item_slots="slots",
-    )
-    size = found["rows"] * (2 * NARROW_ROW_BYTES + 8 * rules.window)
+    size = found["rows"] * (2 * NARROW_ROW_BYTES + 16 * rules.window)
     hits = rows.mapInArrow(cut_documents, _WINDOW)
-    return join(hits, broadcast_if_small(originals, size), ["reading", "template"])
+    return join(hits, broadcast_if_small(item_windows, size), ["reading", "template"])
 
 
 def _passages(matches: DataFrame, pair: list[str], rules: LeakRules) -> DataFrame:
@@ -168,20 +216,21 @@ def _passages(matches: DataFrame, pair: list[str], rules: LeakRules) -> DataFram
     passages = aggregate(
         project(matches, "*", shift="position - item_position", same="slots <=> item_slots"),
         [*pair, "shift"],
-        covered=f"array_distinct(flatten(collect_set({places})))",
+        covered="array_distinct(flatten(collect_set(own)))",
+        n_tokens=f"size(array_distinct(flatten(collect_set({places}))))",
         fills=f"array_distinct(flatten(collect_set({fills})))",
         start="min(start)",
         end="max(end)",
         changed="NOT bool_and(same)",
-        unchanged=f"""struct(
-            array_distinct(flatten(collect_set(if(same, {places}, NULL)))) AS covered,
+        unchanged="""struct(
+            array_distinct(flatten(collect_set(if(same, own, NULL)))) AS covered,
             min(if(same, start, NULL)) AS start,
             max(if(same, end, NULL)) AS end,
             false AS changed)""",
     )
     swaps = "size(array_distinct(transform(fills, fill -> xxhash64(fill.was, fill.now))))"
     values = "least(size(array_distinct(fills.was)), size(array_distinct(fills.now)))"
-    is_copy = f"""size(covered) - size(fills) >= {rules.min_words}
+    is_copy = f"""n_tokens - size(fills) >= {rules.min_words}
         AND 1 - ({swaps} - {values}) / greatest(size(fills), 1) >= {rules.min_consistency}"""
     counted = f"if({is_copy}, struct(covered, start, end, changed), unchanged)"
     return project(passages, *pair, f"inline(array({counted}))").where("size(covered) > 0")
@@ -197,9 +246,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and item that it leaks. ``benchmark`` has ``item_id`` and ``text``.
 
-    The columns are ``doc_id``, ``item_id``, the item's ``matched_tokens`` and their ``coverage``,
-    whether the copy is ``reparameterised``, and the span from ``start`` to ``end`` in code points.
-    They describe the reading that covers more of the item, and in a tie the one word by word.
+    The columns are ``doc_id``, ``item_id``, the ``matched_tokens`` of the item's own and their
+    ``coverage``, whether the copy is ``reparameterised``, and the span from ``start`` to ``end`` in
+    code points. They describe the reading that covers most of the item, and in a tie the first.
 
     Null and empty texts match nothing, and long ones are searched whole. Repeated rows on either
     side count once. A null id is reported like any other, and so is each of several equal items.
@@ -211,11 +260,14 @@ def find_leaks(
     distinct = _versions(benchmark, "item_id", "text").distinct().coalesce(cores)
     items, found = measured_checkpoint(distinct, size="sum(octet_length(text))")
     count = ceil((found["size"] or 1) / rules.block_bytes)
-    blocks = (items.where(f"pmod(version, {count}) = {block}") for block in range(count))
     lexicon = _lexicon(items)
-    matches = union_all(_matching_windows(rows, block, lexicon, rules) for block in blocks)
+    windows = _item_windows(items, lexicon, rules)
+    blocks = (windows.where(f"pmod(template, {count}) = {block}") for block in range(count))
+    scans = (_matching_windows(rows, block, lexicon, rules) for block in blocks)
+    # Each scan is finished before the next block is fetched.
+    matches = union_all(map(checkpoint, scans) if count > 1 else scans)
     pair = ["id", "version", "item_id", "item_version"]
-    as_read = [*pair, "reading", "item_tokens"]
+    as_read = [*pair, "reading", "item_tokens", "is_formulaic"]
     # Like clauses of an item also match each other, so whole copies decide where there are any.
     whole_changed = "bool_or(if(size(covered) = item_tokens, changed, NULL))"
     overlaps = aggregate(
@@ -227,7 +279,8 @@ def find_leaks(
         end="max(end)",
     )
     leaks = project(overlaps, "*", coverage="matched_tokens / item_tokens").where(
-        f"matched_tokens >= {rules.min_tokens} OR coverage >= {rules.min_coverage}"
+        f"""if(is_formulaic, coverage = 1,
+            matched_tokens >= {rules.min_tokens} OR coverage >= {rules.min_coverage})"""
     )
     leak = "struct(matched_tokens, coverage, reparameterised, start, end)"
     best = aggregate(leaks, pair, leak=f"max_by({leak}, struct(coverage, -reading))")

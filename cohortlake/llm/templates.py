@@ -1,12 +1,13 @@
 """Texts as templates, in which numbers, units and names are typed slots.
 
-A token is a run of letters, a number such as ``1,250.5``, or one ideograph. Case and punctuation
-are ignored. A word is a *name* if the benchmark only ever capitalises it, or if the benchmark lacks
-it and it is capitalised here. A copy of a benchmark item therefore has the item's template whatever
-was done to its case.
-
-A text has two *readings*. In the first, every token stands alone. In the second, a name or a number
-of several words is one slot, so that "Mary Ann" can stand for "Tom" and "twenty five" for "12".
+A token is a run of letters, a number such as ``1,250.5``, or one ideograph. Tokens are compared
+without case and punctuation. No one rule finds all names, so a text has three *readings*:
+
+0. A word is a name if the benchmark only ever capitalises it, or if the benchmark lacks it and it
+   is capitalised or next to a known word. This finds a copy whatever was done to its case.
+1. A word is a name if it is capitalised here. This does not depend on what other items say.
+2. Likewise, but a name or a number of several words is one slot, so that "Mary Ann" can stand for
+   "Tom" and "twenty five" for "12".
 """
 
 from typing import NamedTuple
@@ -17,7 +18,10 @@ import pyarrow as pa
 
 from cohortlake.llm.arrays import bounds_of, hash_spans, hash_windows, mix
 
-WORD, NUMBER, UNIT, NAME = range(4)
+WORD, NUMBER, UNIT, NAME, _UNKNOWN = range(5)
+
+# A benchmark's words are known by so many bits of their hashes, which bounds its lexicon.
+LEXICON_MASK = np.uint64(2**23 - 1)
 
 # English numbers that are written as words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -44,11 +48,12 @@ _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
 
 
 class Tokens(NamedTuple):
-    """The tokens of several texts: hash, kind, text, and the span in it by code point."""
+    """The tokens of several texts: hash, kind, text, line, and the span by code point."""
 
     values: np.ndarray
     kinds: np.ndarray
     rows: np.ndarray
+    lines: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
@@ -88,7 +93,10 @@ class Tokenizer:
         bounds = 1 + bounds_of([len(text) + 1 for text in texts])
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
         origins = bounds[rows]
-        return Tokens(hash_spans(folded, *spans), kinds, rows, starts - origins, ends - origins)
+        breaks = np.searchsorted(starts, np.flatnonzero(points == ord("\n")))
+        lines = rows + np.cumsum(np.bincount(breaks, minlength=len(starts) + 1))[:-1]
+        values = hash_spans(folded, *spans)
+        return Tokens(values, kinds, rows, lines, starts - origins, ends - origins)
 
 
 def _joined(tokens: Tokens, continues: np.ndarray) -> Tokens:
@@ -99,30 +107,52 @@ def _joined(tokens: Tokens, continues: np.ndarray) -> Tokens:
     values, owners = tokens.values[firsts], later - np.arange(len(later)) - 1
     places = (later - firsts[owners]).view(np.uint64)
     np.add.at(values, owners, mix(tokens.values[later] + places))
-    kinds, rows, starts = tokens.kinds[firsts], tokens.rows[firsts], tokens.starts[firsts]
-    return Tokens(values, kinds, rows, starts, np.delete(tokens.ends, later - 1))
+    of_firsts = (own[firsts] for own in (tokens.kinds, tokens.rows, tokens.lines, tokens.starts))
+    return Tokens(values, *of_firsts, np.delete(tokens.ends, later - 1))
+
+
+def _typed(tokens: Tokens, kinds: np.ndarray) -> Tokens:
+    """The tokens with these kinds, where a unit that follows no number is a plain word."""
+    units = np.flatnonzero(kinds == UNIT)
+    follows = (units > 0) & (tokens.rows[units - 1] == tokens.rows[units])
+    kinds[units[~follows | (kinds[units - 1] != NUMBER)]] = WORD
+    return tokens._replace(kinds=kinds)
 
 
 class Templater:
-    """Types tokens with the help of a benchmark's words, given as hashes and their kinds."""
+    """Types tokens with the help of a benchmark's words, given as masked hashes and their kinds."""
 
     def __init__(self, words: np.ndarray, kinds: np.ndarray) -> None:
         self._tokenize = Tokenizer()
         listed = self._tokenize([OPENING_WORDS, NUMBER_WORDS, UNIT_WORDS])
-        known, first = np.unique(np.concatenate([listed.values, words]), return_index=True)
-        self._known = pd.Index(known)
-        self._kinds = np.concatenate([np.array([WORD, NUMBER, UNIT])[listed.rows], kinds])[first]
+        self._listed = pd.Index(listed.values)
+        self._listed_kinds = np.array([WORD, NUMBER, UNIT, _UNKNOWN], np.uint8)[[*listed.rows, -1]]
+        self._lexicon = np.full(LEXICON_MASK + 1, _UNKNOWN, np.uint8)
+        self._lexicon[words] = kinds
 
-    def __call__(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
-        """Both readings of the texts."""
+    def __call__(self, texts: pa.Array) -> tuple[Tokens, Tokens, Tokens]:
+        """The readings of the texts."""
         tokens = self._tokenize(texts.to_pylist())
-        found = self._known.get_indexer(tokens.values)
-        kinds = np.where(found >= 0, self._kinds[found], tokens.kinds)
-        units = np.flatnonzero(kinds == UNIT)
-        follows = (units > 0) & (tokens.rows[units - 1] == tokens.rows[units])
-        kinds[units[~follows | (kinds[units - 1] != NUMBER)]] = WORD
-        typed, is_spelled = tokens._replace(kinds=kinds), tokens.kinds != NUMBER
-        return typed, _joined(typed, (kinds == NAME) | ((kinds == NUMBER) & is_spelled))
+        is_figure = tokens.kinds == NUMBER
+        fixed = self._listed_kinds[self._listed.get_indexer(tokens.values)]
+        fixed[is_figure] = NUMBER
+        is_fixed = fixed != _UNKNOWN
+
+        learned = np.where(is_fixed, fixed, self._lexicon[tokens.values & LEXICON_MASK])
+        is_known = np.pad(learned != _UNKNOWN, 1)
+        guessed = np.where(is_known[:-2] | is_known[2:], np.uint8(NAME), tokens.kinds)
+        by_lexicon = _typed(tokens, np.where(is_known[1:-1], learned, guessed))
+        by_case = _typed(tokens, np.where(is_fixed, fixed, tokens.kinds))
+        continues = (by_case.kinds == NAME) | ((by_case.kinds == NUMBER) & ~is_figure)
+        return by_lexicon, by_case, _joined(by_case, continues)
+
+
+def line_windows(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first token and a hash of the values of every line that has exactly ``width`` tokens."""
+    opening = np.flatnonzero(np.diff(tokens.lines, prepend=-1))
+    firsts = opening[np.diff(opening, append=len(tokens.lines)) == width]
+    values = tokens.values[(firsts[:, None] + np.arange(width)).ravel()]
+    return firsts, mix(hash_windows(values, width)[::width]).view(np.int64)
 
 
 def template_windows(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray]:

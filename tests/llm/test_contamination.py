@@ -1,5 +1,6 @@
 """The questions here are made up for the tests and belong to no real benchmark."""
 
+import random
 import re
 
 import pytest
@@ -115,6 +116,64 @@ def test_blocks_change_no_verdict(spark):
     assert whole and in_blocks == whole
 
 
+def test_an_instruction_that_many_items_share_is_no_leak(spark):
+    instruction = prose(16, 77)
+    items = [f"{instruction} {prose(40, 100 + number)}" for number in range(50)]
+    items += [f"{instruction} what is {number} plus {number + 100}" for number in range(6)]
+    passages = [
+        instruction,
+        " ".join(items[3].split()[:18]),
+        items[3].removeprefix(instruction),
+        f"{instruction} what is 8 plus 9",
+    ]
+    found = find_leaks(documents(spark, map(embedded, passages)), benchmark(spark, items)).collect()
+    leaks = sorted((row.doc_id, row.item_id, row.coverage) for row in found)
+    assert leaks == [(2, 3, 1), *((3, item, 1) for item in range(50, 56))]
+
+
+def test_a_renamed_copy_is_found_whatever_other_items_say_and_in_lower_case(spark):
+    question = "{0} buys {2} pears and {1} buys {3} plums, so how many more has {1} than {0}?"
+    items = [question.format("Mark", "Bill", 3, 5), "please mark the total on the bill below", ITEM]
+    passages = [question.format("Omar", "Priya", 4, 9), RENAMED.lower()]
+    found = by_id(find_leaks(documents(spark, map(embedded, passages)), benchmark(spark, items)))
+    assert [(found[at].item_id, found[at].coverage) for at in (0, 1)] == [(0, 1), (2, 1)]
+
+
+def test_a_very_short_item_leaks_only_as_a_line_of_its_own(spark):
+    texts = ["first\n YES, or no? \nlast", "say yes or no", "yes or\nno", "2 + 2", "3 + 3"]
+    found = by_id(find_leaks(documents(spark, texts), benchmark(spark, ["Yes or\nno", "2+2="])))
+    assert {key: row.item_id for key, row in found.items()} == {0: 0, 3: 1}
+
+
+def test_generated_copies_are_found_as_by_a_pattern_for_each_item(spark):
+    chance, names = random.Random(4), "Mark Bill Rose Omar Priya Wei Ana Will".split()
+    slots = {"<A>": r"[A-Z]\w+", "<B>": r"[A-Z]\w+", "<X>": r"\d+", "<Y>": r"\d+"}
+    common = [*corpus.words(60, 5), *map(str.lower, names)]
+    templates = [chance.choices(common + [*slots] * 4, k=24) for _ in range(100)]
+
+    def filled(template):
+        values = [*chance.sample(names, 2), *map(str, chance.sample(range(999), 2))]
+        return " ".join(dict(zip(slots, values)).get(word, word) for word in template)
+
+    def pattern(template):
+        def part(at, word):
+            if word not in slots:
+                return word
+            return f"(?P{word}{slots[word]})" if template.index(word) == at else f"(?P={word[1]})"
+
+        return re.compile(" ".join(part(*own) for own in enumerate(template)))
+
+    texts = [embedded(filled(own)) for own in templates + [own[::-1] for own in templates]]
+    found = find_leaks(documents(spark, texts), benchmark(spark, map(filled, templates))).collect()
+    expected = {
+        (doc, item)
+        for item, own in enumerate(map(pattern, templates))
+        for doc, text in enumerate(texts)
+        if own.search(text)
+    }
+    assert {(row.doc_id, row.item_id) for row in found} == expected and len(expected) == 100
+
+
 def test_odd_rows_have_defined_verdicts(spark, either_join):
     rows = [(0, None), (1, ""), (2, f"{prose(400_000, 1)} {ITEM}"), (3, ITEM), (3, ITEM)]
     docs = corpus.with_clashes(documents(spark, [*rows, (4, "😀\0" + "q" * 10**6), (None, ITEM)]))
