@@ -5,6 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 _LANE_BYTES = 512
+_JOINT_REPAIR_STEPS = 64
 
 
 class Automaton(NamedTuple):
@@ -68,7 +69,8 @@ class PhraseCutter:
 
         The bytes are cut into lanes that advance together, each as if a phrase began with it.
         Then each lane continues from the true state before it, until it falls into step with its
-        first parse. The result is that of one pass from left to right.
+        first parse. In a long repetition it never does, and those lanes are finished in turn. The
+        result is that of one pass from left to right.
         """
         symbols = self._symbols.take(np.pad(data, (0, -len(data) % _LANE_BYTES)))
         steps = symbols.reshape(-1, _LANE_BYTES).T.astype(np.int32, order="C")
@@ -77,9 +79,22 @@ class PhraseCutter:
             step[:] = state = self._table.take(step + state)
         states = steps.T.ravel()
         doubted = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(doubted):
+        for _ in range(_JOINT_REPAIR_STEPS):
             true = self._table[states[doubted - 1] + symbols[doubted]]
             goes_on = (true != states[doubted]) & (doubted + 1 < len(data))
             states[doubted] = true
             doubted = doubted[goes_on] + 1
+        self._repair_in_turn(states[: len(data)], symbols, doubted.tolist())
         return states[: len(data)] < self._width**2
+
+    def _repair_in_turn(self, states: np.ndarray, symbols: np.ndarray, doubted: list[int]) -> None:
+        """From left to right, so that no byte is repaired twice."""
+        table, known, read, place = self._table.data, states.data, symbols.data, 0
+        for start in doubted:
+            if start > place:
+                state = known[start - 1]
+                for place in range(start, len(known)):
+                    state = table[state + read[place]]
+                    if state == known[place]:
+                        break
+                    known[place] = state

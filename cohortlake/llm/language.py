@@ -9,7 +9,7 @@ Nothing is shuffled to predict.
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from cohortlake.llm.arrays import cuts, mix, sliced, utf8
 from cohortlake.llm.automaton import Automaton, PhraseCutter, build_automaton
 from cohortlake.llm.columns import column, unicode_of, with_fields
-from cohortlake.operators.frames import aggregate, project
+from cohortlake.operators.frames import aggregate, measured_checkpoint, project
+from cohortlake.operators.joins import broadcast_if_small, join, key_bytes
 
 UNDETERMINED = "und"
 
@@ -90,7 +91,7 @@ def train_language_model(
     *,
     sample_documents: int = 256,
     reference_bytes: int = 48_000,
-    max_languages: int = 256,
+    total_reference_bytes: int = 2_400_000,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
@@ -99,19 +100,21 @@ def train_language_model(
     A language is learned from the ``sample_documents`` distinct texts with the lowest hashes, which
     give ``reference_bytes`` between them. A text that is longer than its share gives excerpts from
     hash-chosen positions over its whole length. So the model depends neither on the order of the
-    rows nor on copies, and it takes at most ``36 * reference_bytes`` bytes per language. More than
-    ``max_languages`` labels are an error. Rows without a label or without a letter teach nothing.
+    rows nor on copies. Every label is learned. If their references would together exceed
+    ``total_reference_bytes``, all are shortened alike, and the model takes at most 36 times as many
+    bytes. Rows without a label or without a letter teach nothing.
     """
     rows = labelled.select(
         column(lang_col).cast("string").alias("lang"), unicode_of(text_col).alias("text")
     )
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     rows = project(rows, "*", draw="xxhash64(text)")
-    limits = _highest_draws(rows, sample_documents).take(max_languages + 1)
-    if len(limits) > max_languages:
-        raise ValueError(f"{lang_col} holds more than {max_languages} languages")
-    if not limits:
+    limits, found = measured_checkpoint(
+        _highest_draws(rows, sample_documents), languages="count(*)", size=key_bytes("lang")
+    )
+    if not found["languages"]:
         return LanguageModel((), (), ())
+    reference_bytes = min(reference_bytes, ceil(total_reference_bytes / found["languages"]))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """No text can give more than a whole reference, which bounds a language's task."""
@@ -127,8 +130,8 @@ def train_language_model(
         edges = np.array(build_automaton(reference)).tobytes()
         return pa.table({"lang": sample["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
-    highest = F.create_map(*map(F.lit, chain.from_iterable(limits)))[F.col("lang")]
-    drawn = rows.where(F.col("draw") <= highest).distinct()
+    limited = join(rows, broadcast_if_small(limits, found["size"]), "lang")
+    drawn = limited.where("draw <= highest").distinct()
     sample = drawn.mapInArrow(shorten, "lang STRING, draw LONG, letters BINARY")
     schema = "lang STRING, size LONG, edges BINARY"
     learned = sample.groupBy("lang").applyInArrow(learn, schema).toArrow()
@@ -137,16 +140,11 @@ def train_language_model(
     return LanguageModel(tuple(languages), tuple(automata), tuple(sizes))
 
 
-def _count_phrases(texts: pa.Array, automata: list[Automaton]) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases by language and text, and each text's bytes. One table is held at a time."""
-    parts = [(rows, *_letters(texts[rows])) for rows in cuts(texts)]
-    phrases, sizes = np.zeros((len(automata), len(texts))), np.zeros(len(texts))
-    for counts, automaton in zip(phrases, automata):
-        cutter = PhraseCutter(automaton)
-        for rows, data, bounds in parts:
-            counts[rows] = np.add.reduceat(cutter.phrase_starts(data), bounds[:-1], dtype=int) - 1
-            sizes[rows] = np.diff(bounds) - 1
-    return phrases, sizes
+def _count_phrases(parts: list[tuple[np.ndarray, np.ndarray]], automaton: Automaton) -> np.ndarray:
+    """The phrases that one language needs for each text."""
+    cut = PhraseCutter(automaton).phrase_starts
+    counts = [np.add.reduceat(cut(data), bounds[:-1], dtype=int) for data, bounds in parts]
+    return np.concatenate(counts) - 1
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
@@ -156,16 +154,22 @@ def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     automata = docs.sparkSession.sparkContext.broadcast([tuple(own) for own in model.automata])
     languages = np.array(model.languages, dtype=object)
     phrase_bits = np.log2(np.maximum(model.reference_bytes, 2))
+    usual_bits = phrase_bits.mean()
     letter_bits = np.log2(len(np.unique(np.concatenate([own.labels for own in model.automata]))))
 
     @F.arrow_udf(schema)
     def predict(texts: pa.Array) -> pa.Array:
-        phrases, sizes = _count_phrases(texts, automata.value)
-        bits = phrases * phrase_bits[:, None]
-        fewest, rivals = bits.min(axis=0), np.vstack([bits, sizes * letter_bits])
-        score = np.exp(-np.logaddexp.reduce((fewest - rivals) / phrase_bits.mean(), axis=0))
+        parts = [_letters(texts[rows]) for rows in cuts(texts)]
+        sizes = np.concatenate([np.diff(bounds) - 1 for _, bounds in parts])
+        fewest, best = np.full(len(texts), np.inf), np.zeros(len(texts), int)
+        log_odds = -sizes * letter_bits / usual_bits
+        for number, automaton in enumerate(automata.value):
+            bits = _count_phrases(parts, automaton) * phrase_bits[number]
+            best[bits < fewest] = number
+            fewest, log_odds = np.minimum(fewest, bits), np.logaddexp(log_odds, -bits / usual_bits)
+        score = np.exp(-fewest / usual_bits - log_odds)
         readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        winner = np.where(readable, languages[bits.argmin(axis=0)], UNDETERMINED)
+        winner = np.where(readable, languages[best], UNDETERMINED)
         fields = {
             "lang_pred": pa.array(winner, pa.string()),
             "score": np.minimum(score, 1) * readable,

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
@@ -105,9 +107,39 @@ def test_without_labels_everything_is_undetermined(spark, model):
     assert identify_language(documents(spark, []), model).collect() == []
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError):
-        train_language_model(labelled(spark), max_languages=2)
+def test_any_number_of_languages_is_learned_within_the_bound(spark):
+    rows = [(f"l{number}", corpus.prose(30, number)) for number in range(300)]
+    learned = train_language_model(labelled(spark, rows), total_reference_bytes=30_000)
+    found = identify_language(labelled(spark, rows), learned).collect()
+    assert sum(learned.reference_bytes) == 30_000
+    assert [row.lang_pred for row in found] == [lang for lang, _ in rows]
+
+
+def test_predictions_and_scores_match_a_search_for_substrings(spark):
+    def phrases(text, reference):
+        count, phrase = 0, None
+        for letter in text:
+            goes_on = phrase is not None and phrase + letter in reference
+            count, phrase = (count, phrase + letter) if goes_on else (count + 1, letter)
+        return count
+
+    references = {f"l{seed}": f"{corpus.prose(40 * seed, seed)} " for seed in (1, 2, 3)}
+    texts = [f"{corpus.prose(n % 4, 1 + n % 3)} {corpus.prose(3, 9 + n)}" for n in range(40)]
+    learned = train_language_model(labelled(spark, list(references.items())))
+    costs = np.log2([len(reference) for reference in references.values()])
+    for row in identify_language(documents(spark, texts), learned).collect():
+        letters = f"{row.text.strip()} "
+        bits = costs * [phrases(letters, reference) for reference in references.values()]
+        spelled = len(letters) * np.log2(len(set("".join(references.values()))))
+        odds = np.exp(-np.append(bits, spelled) / costs.mean())
+        assert row.lang_pred == list(references)[bits.argmin()]
+        assert row.score == pytest.approx(odds[bits.argmin()] / odds.sum())
+
+
+def test_a_long_run_of_one_letter_takes_linear_time():
+    started = time.monotonic()
+    starts = PhraseCutter(build_automaton(b"freee")).phrase_starts(np.full(3 * 10**6, ord("e")))
+    assert time.monotonic() - started < 10 and starts[::3].all() and starts.sum() == 10**6
 
 
 def test_held_out_documents_are_identified(spark):
