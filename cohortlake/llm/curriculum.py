@@ -3,8 +3,9 @@
 A source's *schedule* gives its weight at some moments from 0, the start, to 1, the end, and is
 linear between them. Its integral decides the source's share of the token budget, and its running
 integral is the source's cumulative demand. A source lays its documents end to end in a seeded
-order, epoch after epoch. A document is due at the moment when the demand reaches its middle token,
-and its *position* is the number of tokens that all sources have demanded by then.
+order, epoch after epoch, and closes the last with documents that fit. A document is due at the
+moment when the demand reaches its middle token, and its *position* is the number of tokens that all
+sources have demanded by then.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -27,6 +28,7 @@ type Schedules = Mapping[Source, Schedule] | Callable[[list[Source]], Mapping[So
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _DOCUMENT = ["id", "source", "version"]
+_DRAWN = ["draw", "id", "version"]
 _CURVE = "STRUCT<before DOUBLE, rate DOUBLE, growth DOUBLE>"
 _DEMAND = f"schedule LONG, phases ARRAY<STRUCT<own {_CURVE}, total {_CURVE}>>"
 
@@ -163,6 +165,43 @@ def _position(token: Column) -> Column:
     return F.transform(F.slice(begun, -1, 1), within)[0]
 
 
+def _fillers(cut: DataFrame) -> DataFrame:
+    """The documents that fill the gap before a source's target, each with its ``filling_token``.
+
+    The gap is shorter than the first document that did not fit, which bounds the number of sizes
+    that a source has to weigh. The longest that fit go first. Then the shortest that is left over
+    follows, if that comes nearer to the target.
+    """
+    at_cut = cut.where("before <= rest AND rest < before + size")
+    gaps = project(at_cut, "source", gap="rest - before")
+    later = attach(cut.where("size > 0 AND before + size > rest"), gaps, ["source"], "inner")
+    spare = with_row_number(later.where("size < 2 * gap"), ["source", "size"], _DRAWN, "rank")
+    counted = aggregate(spare, ["source", "gap", "size"], copies="count(*)")
+    longest_first = "sort_array(collect_list(struct(size, copies)), false)"
+    fitting = "least(next.copies, floor(done.room / next.size))"
+    pick = "STRUCT<size LONG, skipped LONG, picked LONG, room DOUBLE>"
+    picks = f"""reduce(
+        {longest_first},
+        cast(struct(gap, array(), NULL) AS STRUCT<room DOUBLE, picks ARRAY<{pick}>, spare {pick}>),
+        (done, next) -> struct(
+            done.room - {fitting} * next.size,
+            if({fitting} = 0, done.picks, array_append(
+                done.picks, cast(struct(next.size, 0, {fitting}, done.room) AS {pick}))),
+            if({fitting} = next.copies, done.spare,
+               cast(struct(next.size, {fitting}, 1, 0) AS {pick}))),
+        done -> if(done.spare.size < 2 * done.room, array_append(
+            done.picks, cast(struct(done.spare.size, done.spare.skipped, 1, done.room) AS {pick})),
+            done.picks))"""
+    chosen = project(aggregate(counted, ["source", "gap"], picks=picks), "source", "inline(picks)")
+    return project(
+        attach(spare, chosen, ["source", "size"], "inner").where(
+            "rank - skipped BETWEEN 1 AND picked"
+        ),
+        *_DOCUMENT,
+        filling_token="target - room + (rank - skipped - 0.5D) * size",
+    )
+
+
 def _identity(id_col: str, text_col: str, source_col: str) -> list[Column]:
     source = column(source_col).cast("string").alias("source")
     return [id_of(id_col), source, F.xxhash64(text_of(text_col)).alias("version")]
@@ -186,7 +225,7 @@ def plan_curriculum(
     by code point with null last. A source without a schedule gives nothing. Sizes are words unless
     ``size_col`` holds token counts. The sources share ``budget``, by default the size of the
     corpus, and none gives more than ``max_epochs`` times its own size. Documents are taken whole,
-    so a source misses its target by at most half a document.
+    so a source misses its target by at most half the shortest document that it could have added.
 
     There may be any number of sources. With a mapping or :class:`InTurn` they stay in a table; any
     other function needs the list of their names, which is then brought to the application.
@@ -209,15 +248,17 @@ def plan_curriculum(
     targets, demands = _demands(totals, schedules, budget, max_epochs)
 
     drawn = project(sized, "*", draw=f"xxhash64({int(seed)}, id, version)")
-    laid_out = with_sum_before(drawn, ["source"], ["draw", "id", "version"], "size", "before")
+    laid_out = with_sum_before(drawn, ["source"], _DRAWN, "size", "before")
+    epochs = "nvl(floor(try_divide(target, source_size)), 0)"
+    aimed = attach(laid_out, targets, ["source"], "inner")
+    cut = checkpoint(project(aimed, "*", epochs=epochs, rest=f"target - {epochs} * source_size"))
     due = F.expr(
-        f"""filter(
-            transform(
-                sequence(0, {int(max_epochs) - 1}),
-                epoch -> epoch * source_size + before + size / 2),
-            token -> size > 0 AND token < target)"""
+        """array_compact(transform(
+            sequence(0, epochs),
+            epoch -> if(size > 0 AND (epoch < epochs OR before + size <= rest),
+                        epoch * source_size + before + size / 2, filling_token)))"""
     )
-    placed = attach(attach(laid_out, targets, ["source"], "inner"), demands, ["schedule"])
+    placed = attach(attach(cut, _fillers(cut), _DOCUMENT), demands, ["schedule"])
     return project(
         placed.withColumn("positions", F.transform(due, _position)),
         "id AS doc_id",

@@ -96,6 +96,17 @@ def test_schedules_in_turn_give_the_plan_of_their_mapping(spark):
     assert by_id(plan_curriculum(docs, queries.rotating_schedules)) == by_id(listed)
 
 
+def test_documents_that_fit_close_the_gap_that_a_long_one_would_leave(spark):
+    sizes = [10_000] * 30 + [500, 70, 70, 70, 9, 9]
+    rows = [(at, "w", "s", size) for at, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, tokens INT")
+    plan = plan_curriculum(docs, {"s": STEADY}, size_col="tokens", budget=sum(sizes) + 655)
+    again = sorted((row.positions[1], row.size) for row in plan.collect() if row.taken > row.size)
+    assert [size for _, size in again] == [500, 70, 70, 9, 9]
+    middles = [position - sum(sizes) for position, _ in again]
+    assert middles == pytest.approx([250, 535, 605, 644.5, 653.5])
+
+
 def test_token_counts_can_stand_in_for_words(spark):
     docs = spark.createDataFrame([(1, "a", "s", 7), (2, "b", "s", None)], f"{SCHEMA}, tokens INT")
     plan = by_id(plan_curriculum(docs, {"s": STEADY}, size_col="tokens", budget=14))
@@ -123,4 +134,4 @@ def test_the_query_shares_all_words_five_to_two_to_one(spark):
         own = [row for row in plan if row.source == source]
         target = sum(row.size for row in plan) * weight / sum(weights.values())
         assert own[0].target == pytest.approx(target)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+        assert abs(sum(row.taken for row in own) - target) <= 0.02 * target
