@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents whose text is in none of the languages that the labelled documents teach.
 
     That includes null texts and texts without a letter. A null label does no harm, since only the
-    text is judged. If no document has a label, there is nothing to judge by and all stay.
+    text is judged. If no document has a label, there is nothing to judge by and all stay. A text
+    on which a few languages tie stays, and repeated rows stay or go together.
     """
     limit_batches(spark)
     model = train_language_model(docs)
@@ -39,13 +40,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that three documents hold only in the first, and recount ``n_chars``.
 
-    A document that is left with nothing but white space goes. A null or empty text has no line to
-    lose and stays. Repeated rows count as one document and are rewritten alike.
+    A document that loses more than half its text, or all but white space, goes. It was mostly a
+    copy, and the next stage could no longer tell its remains from an original. A null or empty text
+    has no line to lose and stays. Repeated rows count as one document and are rewritten alike.
     """
     limit_batches(spark)
     others = F.struct(*map(column, docs.drop("text").columns)).alias("others")
-    rewritten = drop_repeated_lines(docs.select("doc_id", "text", others))
-    kept = rewritten.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    whole = docs.select("doc_id", "text", others, F.length("text").alias("length_before"))
+    is_mostly_kept = r"2 * length(text) >= length_before AND text RLIKE r'\S'"
+    kept = drop_repeated_lines(whole).where(f"n_dropped = 0 OR {is_mostly_kept}")
     restored = kept.select("others.*", "text").select(*map(column, docs.columns))
     return restored.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -72,7 +75,8 @@ def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Mix the sources 5 to 2 to 1 in turn, with weights that shift over the course of training.
 
     Returns the documents that the mix takes, once per ``epoch`` and sorted by ``position``, ties by
-    id. A null source is a source of its own, and a text without words is not taken.
+    id. A null source is a source of its own, and a text without words is not taken. Repeated rows
+    are taken together, and the two added columns replace any of the same names.
     """
     return training_order(docs, plan_curriculum(docs, rotating_schedules))
 

@@ -60,6 +60,16 @@ def test_each_stage_removes_its_own_kind_of_document_and_keeps_the_clean_ones(sp
     assert docs.columns == [*columns, "epoch", "position"] and corpus.has_clashes_untouched(docs)
 
 
+def test_edited_copies_leave_one_document_and_no_fragments(spark, folder):
+    lines = [prose(40, seed) for seed in range(6)]
+    copies = [[*lines[:at], f"{lines[at]} edited", *lines[at + 1 :]] for at in range(6)]
+    docs = corpus.documents(spark, ["\n".join(own) for own in [*copies, [prose(60, 9), lines[3]]]])
+    stages = dict(corpus_pipeline.STAGES)
+    deduplicated = stages["line_dedup"](spark, docs, folder).checkpoint()
+    kept = corpus.by_id(stages["near_duplicates"](spark, deduplicated, folder))
+    assert [kept[key].text for key in sorted(kept)] == ["\n".join(copies[0]), prose(60, 9)]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
