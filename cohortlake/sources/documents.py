@@ -30,7 +30,8 @@ Shape = str | list | dict
 # In the shape of an object, the name that stands for the object as a whole.
 ITSELF = "_itself"
 
-_WOULD_BE_ROUNDED = rf"[:,\[]\s*+-?(?:[\d.]{{{EXACT_DIGITS + 1}}}|[\d.]++[eE])"
+# It may also match within a string, which only costs that text the slower parser.
+_WOULD_BE_ROUNDED = rf"\d(?:[\d.]{{{EXACT_DIGITS}}}|[eE][-+]?\d++\s*+(?![^,}}\]]))"
 _MAX_NAME_LENGTH = 24_000
 _ANY_STRING_LENGTH = f"map('maxStringLen', '{2**31 - 1}')"
 

@@ -4,8 +4,9 @@ A listing is one resource and one request key. Its pages are walked from 1, each
 response, up to the first that is missing, unusable or final. One organization's listing may hold
 much of the data, so the walk is two aggregations over a few bytes per response and not a window.
 
-A body is parsed once and never shuffled. Its verdict and the declared fields of its records are
-written to the shared folder as Parquet, of which each later step reads only the columns it needs.
+A body is parsed once, and shuffled only if the scan is too small to keep the cores busy. Its
+verdict and the declared fields of its records are written to the shared folder as Parquet, of which
+each later step reads only the columns it needs.
 """
 
 from dataclasses import dataclass, replace
@@ -19,6 +20,7 @@ from cohortlake.operators.frames import (
     measured_checkpoint,
     project,
     rewritten,
+    spread,
 )
 from cohortlake.operators.joins import (
     NARROW_ROW_BYTES,
@@ -134,7 +136,7 @@ def walk_listings(
     ``requested`` limits the walk to the listings whose ``request_key`` it holds, and spares the
     others their parse. A resource that is read without fields is only judged.
     """
-    pages = pages_of(pages, *resources)
+    pages = spread(pages_of(pages, *resources))
     if requested is not None:
         pages = _possibly_requested(pages, requested)
     responses = rewritten(_answers(pages, resources))
