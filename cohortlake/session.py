@@ -36,6 +36,9 @@ _DEFAULTS = LOOKUP_OPTIONS | {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # With a large heap Spark would take a 64 MiB page for every sort, however few its rows.
     "spark.buffer.pageSize": "2m",
+    # The first ICU case mapping in an executor builds a table of all code points, while its tasks
+    # wait. The JVM's own differs only in the newest letters, and in Turkic or Lithuanian locales.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A body can be a megabyte, and the bodies of one batch must fit into one array.
