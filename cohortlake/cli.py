@@ -116,6 +116,7 @@ def _common_options() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", required=True, help="folder of the stored tables")
     common.add_argument("--run-type", default="manual", choices=("manual", "scheduled", "replay"))
     common.add_argument("--runs-since", type=date.fromisoformat, help="first day of ledger reports")
+    common.add_argument("--compact-after-writes", type=int, default=Settings.compact_after_writes)
 
     option = common.add_argument_group("attendance").add_argument
     option("--start", type=date.fromisoformat, help="first report day")
@@ -193,6 +194,7 @@ def _settings(args: argparse.Namespace) -> Settings:
         marks_from_reports=args.marks_from_reports,
         run_type=args.run_type,
         runs_since=args.runs_since,
+        compact_after_writes=args.compact_after_writes,
         attendance=AttendanceRules(
             present=args.present_code,
             absent=args.absent_code,

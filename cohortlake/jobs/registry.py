@@ -6,6 +6,7 @@ from cohortlake.errors import UnknownJob
 from cohortlake.functions.sql import literal
 from cohortlake.jobs import attendance, collect, events, imports, predictions, promote, responses
 from cohortlake.jobs.base import Context, Job, run_jobs, with_upstream
+from cohortlake.jobs.maintenance import compact_tables
 from cohortlake.operators.frames import project, union_all
 from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
@@ -41,6 +42,7 @@ ON_DEMAND = [
     predictions.score_dropout_risk,
     predictions.forecast_turnout,
     predictions.recommend_courses,
+    compact_tables,
 ]
 JOBS = {each.name: each for each in (*REFRESH, *ON_DEMAND)}
 

@@ -12,9 +12,9 @@ lookup is a semi-join that Spark narrows in four ways:
 ``cohortlake.session.LOOKUP_OPTIONS`` has the settings for this. Without them it only reads more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,11 +98,17 @@ class KeySet:
         """The matching rows of a table of any layout. All are read, but only these are shuffled."""
         return self._joined(project(rows, "*", **{KEY_HASH: key_hash(self.columns)})).drop(KEY_HASH)
 
-    def among_sorted(self, scan: DataFrame, stored_bytes: int) -> DataFrame:
-        """The matching rows of a Parquet scan, of files written by :func:`sorted_for_lookup`."""
+    def among_sorted(self, scan: DataFrame, write_sizes: Iterable[int]) -> DataFrame:
+        """The matching rows of a Parquet scan, of files written by :func:`sorted_for_lookup`.
+
+        ``write_sizes`` are the bytes of the scan's writes, of which only enough are taken.
+        """
         worthwhile = max(self.count * _FILE_BYTES_PER_PUSHED_KEY, _MIN_PRUNED_BYTES)
         if not self.count:
             return scan.limit(0)
+        for stored_bytes in accumulate(write_sizes, initial=0):
+            if stored_bytes >= worthwhile:
+                break
         if stored_bytes < _MIN_PRUNED_BYTES:
             return self._joined(scan)
         scans = [scan]

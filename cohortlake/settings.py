@@ -111,6 +111,7 @@ class Settings:
             ``land_attendance_reports`` has stored them, and not from the landed table of marks.
         run_type: How batch runs are labelled in the ledger.
         runs_since: The first day whose runs the reports on the ledger cover; by default all.
+        compact_after_writes: From how many writes on ``compact_tables`` rewrites a table.
         attendance: The attendance codes and rules.
         webhook: The webhook guards.
     """
@@ -123,12 +124,15 @@ class Settings:
     marks_from_reports: bool = False
     run_type: str = "manual"
     runs_since: date | None = None
+    compact_after_writes: int = 60
     attendance: AttendanceRules = AttendanceRules()
     webhook: WebhookSettings = WebhookSettings()
 
     def __post_init__(self) -> None:
         if not 1 <= self.lookback_days <= MAX_LOOKBACK_DAYS:
             raise ConfigurationError(f"lookback_days must be from 1 to {MAX_LOOKBACK_DAYS}")
+        if self.compact_after_writes < 1:
+            raise ConfigurationError("compact_after_writes must be at least 1")
 
     @property
     def log_is_open(self) -> bool:

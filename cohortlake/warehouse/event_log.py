@@ -31,8 +31,8 @@ class EventLog:
 
     A deduplication key is registered by being stored on its event's row, so neither can exist
     without the other. The log's files are sorted by the hash of that key, which makes them their
-    own register. The history is read in place until :meth:`compact` has sorted it alike, and must
-    not change once events were added.
+    own register. The history is read in place until :meth:`sort_history` has sorted it alike, and
+    must not change once events were added.
 
     An instance is one writer's view. Its :meth:`append` fails if anyone else has added events since
     it was made, so two writers can neither store one key twice nor share an ``event_seq``.
@@ -96,8 +96,12 @@ class EventLog:
     def compact(self) -> None:
         """Compact the appended events and, the first time, rewrite the history sorted by key."""
         self.appended.compact()
-        for events in self._landed_history():
-            self._sorted_history.replace(events, self._landing.size(_HISTORY))
+        self.sort_history()
+
+    def sort_history(self) -> int:
+        """Rewrite the landed history sorted by key, unless that was done, and count its events."""
+        unsorted, table = self._landed_history(), self._sorted_history
+        return sum(table.replace(events, self._landing.size(_HISTORY)) for events in unsorted)
 
     def _highest_seq(self) -> int:
         """The newest write has it, unless that was a backfill, whose events have no number."""

@@ -93,6 +93,10 @@ class Table:
         """Whether anything was ever written, even no rows."""
         return self.version() > 0
 
+    def writes_since_snapshot(self) -> int:
+        """How many writes a reader has to open besides the newest snapshot."""
+        return sum(own.startswith(_CHANGE) for own in self._live())
+
     def read(self) -> DataFrame:
         """All rows."""
         partitions = self._live()
@@ -112,7 +116,7 @@ class Table:
         if not partitions:
             return self.read()
         if self.spec.looked_up_by:
-            found = keys.among_sorted(self._scan(partitions), self._folder.size())
+            found = keys.among_sorted(self._scan(partitions), map(self._folder.size, partitions))
         else:
             found = keys.among(self._scan(partitions))
         return self._current(found, len(partitions))
@@ -175,13 +179,14 @@ class Table:
         """Make these rows the whole table. Their size decides into how many key ranges they go."""
         return self._write(rows, _SNAPSHOT, None, expected_bytes)
 
-    def compact(self) -> None:
+    def compact(self) -> int:
         """Rewrite the current rows as a snapshot. Other jobs may go on writing meanwhile."""
         partitions = self._live()
-        if partitions and partitions[-1].startswith(_CHANGE):
-            rows = self._current(self._scan(partitions), len(partitions))
-            newest = int(partitions[-1].rpartition("=")[2])
-            self._write(rows, _SNAPSHOT, newest, sum(map(self._folder.size, partitions)))
+        if not partitions or partitions[-1].startswith(_SNAPSHOT):
+            return 0
+        rows = self._current(self._scan(partitions), len(partitions))
+        newest = int(partitions[-1].rpartition("=")[2])
+        return self._write(rows, _SNAPSHOT, newest, sum(map(self._folder.size, partitions)))
 
     def superseded(self) -> list[str]:
         """The folders that a snapshot has replaced, which a retention policy may remove."""
