@@ -1,8 +1,8 @@
 """Exact deduplication by a 128-bit hash, confirmed byte by byte.
 
 Only ids and hashes are grouped over the whole corpus. The rows whose hash occurs twice are then
-grouped by their bytes, so texts that merely collide stay apart. Both steps are aggregations, and a
-text with very many copies shrinks to one row per task before it is shuffled.
+grouped by their bytes, so texts that merely collide stay apart. Only those texts are shuffled,
+twice each. Groups are aggregated and joined back, so very many copies spread over many tasks.
 """
 
 from collections.abc import Callable

@@ -1,3 +1,5 @@
+import random
+import re
 from hashlib import sha256
 
 import pytest
@@ -53,6 +55,20 @@ def test_a_preference_comes_before_the_id(spark):
     assert {key: row.keep_id for key, row in by_id(found).items()} == {0: 1, 1: 1, 2: 1, 3: 3}
 
 
+def test_groups_match_a_comparison_of_every_text_with_every_other(spark):
+    chance = random.Random(8)
+    texts = ["".join(chance.choices("aé \t\n\x0c\xa0", k=chance.randint(0, 6))) for _ in range(300)]
+    bare = [re.sub(r"[ \t-\r]", "", text) for text in texts]
+    expected = []
+    for own, content in enumerate(bare):
+        equals = [other for other in range(len(texts)) if bare[other] == content]
+        keep = min(equals, key=lambda other: (-len(texts[other]), other))
+        expected.append((own, keep, len(equals), own == keep, sha256(content.encode()).hexdigest()))
+    docs = documents(spark, texts)
+    found = exact_duplicate_groups(docs, normalise=without_white_space, prefer=F.length)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_one_whole_row_stays_of_each_text(spark, either_join):
     docs = corpus.with_clashes(documents(spark, ROWS))
     kept = drop_exact_duplicates(docs)
