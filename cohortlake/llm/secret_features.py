@@ -14,16 +14,30 @@ CODE_WORDS = """access account admin application auth bearer change client confi
 
 SHORTEST_WORD, LONGEST_WORD = 4, 14
 
-# Six figures of the whole value, and the transitions between four classes of characters.
-SHAPE_FEATURES = 6 + 4 * 4
-
 _LONG_RUN = re.compile(r"(?<![\w+/-])[\w+/-]{16,}(?:\.[\w+/-]{16,})*={0,2}", re.ASCII)
 _PLAIN = re.compile(r"[A-Z]?[a-z]+|[\d+/-]+")
 _ASSIGNED = re.compile(r"""[:=](?=[ \t]*["']?([^\s"',;=:]{6,}))""")
 _SECRET_NAME = re.compile(r"""(?i)(key|token|secret|pass|pwd|credential)\w*["']?[ \t]*$""")
 _IN_ADDRESS = re.compile(r"://[^\s:/@]+:([^\s/@]{3,})@")
 _NEIGHBOUR = re.compile(r"""[A-Z]?[a-z]+|[A-Z]+|[=:"'@(]""")
-_CONTEXT_CHARS = 60
+CONTEXT_CHARS = 60
+
+# What the words before a value call it; the first that fits counts. A forest that has learned a
+# role from some of its words then knows the others too.
+_ROLES = {
+    "credential": re.compile(
+        r"""(?i)((key|token|secret|pass|pwd|credential)\w*["']?[ \t]*[:=][ \t]*["']?"""
+        r"|\b(bearer|authorization: \w+) |://[^\s:/@]+:)$"
+    ),
+    "identifier": re.compile(
+        r"(?i)(?<![a-z])(sha\d*|md5|hash|checksum|digest|fingerprint|integrity|commit|revision"
+        r"""|etag|trace|uuid|guid|id)[ \t:="']{1,4}$"""
+    ),
+    "address": re.compile(r"(://|;base64,)\S*$"),
+}
+
+# Six figures of the whole value, the transitions between four classes of characters, and the roles.
+SHAPE_FEATURES = 6 + 4 * 4 + len(_ROLES)
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
@@ -37,7 +51,7 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     spans += (
         value.span(1)
         for value in _ASSIGNED.finditer(text)
-        if _SECRET_NAME.search(text, max(value.start() - _CONTEXT_CHARS, 0), value.start())
+        if _SECRET_NAME.search(text, max(value.start() - CONTEXT_CHARS, 0), value.start())
     )
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):
@@ -83,12 +97,22 @@ def _words(text: str) -> list[str]:
     return [word.lower() for word in _NEIGHBOUR.findall(text)]
 
 
+def _line_before(text: str, start: int) -> str:
+    return text[max(start - CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
+
+
+def role_at(text: str, start: int) -> str | None:
+    """What introduces a value: the name of a 'credential' or an 'identifier', or an 'address'."""
+    before = _line_before(text, start)
+    return next((role for role, pattern in _ROLES.items() if pattern.search(before)), None)
+
+
 def describe(path: str, text: str, start: int, end: int, dictionary: frozenset[str]) -> dict:
     """The features of one candidate: its ``shape``, its ``path_words`` and its ``neighbours``."""
-    before = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
-    after = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
+    before, role = _line_before(text, start), role_at(text, start)
+    after = text[end : end + CONTEXT_CHARS].partition("\n")[0]
     return {
-        "shape": _shape(text[start:end], dictionary),
+        "shape": _shape(text[start:end], dictionary) + [float(own == role) for own in _ROLES],
         "path_words": _words(path),
         "neighbours": _words(before)[-4:] + _words(after)[:2],
     }

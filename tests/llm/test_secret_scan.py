@@ -2,11 +2,15 @@
 
 import random
 import string
+from math import log2
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortlake.llm.secret_features import candidate_spans, dictionary_coverage
+from cohortlake.llm.secret_features import candidate_spans, describe, dictionary_coverage, role_at
+from cohortlake.llm.secret_labels import obvious_findings
 from cohortlake.llm.secret_scan import scan_for_secrets, train_secret_model
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -56,6 +60,71 @@ def test_overlapping_words_cover_a_character_once():
     assert dictionary_coverage("9PassWord9", frozenset({"pass", "sword", "password"})) == 0.8
 
 
+@given(st.text("abcAB01-_", min_size=1, max_size=30))
+def test_the_shape_matches_a_count_over_every_character_and_substring(value):
+    dictionary, size = frozenset({"aaaa", "abab", "abcab"}), len(value)
+    pairs = [value[at : at + 2] for at in range(size - 1)]
+    spans = [range(start, end) for start in range(size) for end in range(start, size + 1)]
+    words = [span for span in spans if value[span.start : span.stop].lower() in dictionary]
+    entropy = sum(log2(size / value.count(character)) for character in value) / size
+    classes = ["-_", "abc", "AB", "01"]
+    counts = [sum(ord(b) - ord(a) == step for a, b in pairs) for step in (0, 1)]
+    counts += [sum(a in old and b in new for a, b in pairs) for old in classes for new in classes]
+    whole = [size, entropy, entropy / log2(size + 1), len(set().union(*words)) / size]
+    text = f"far\nmy apiKey = {value} ends here now"
+    assert describe("lib/dbSetup.py", text, 16, 16 + size, dictionary) == {
+        "shape": pytest.approx([*whole, *(own / max(size - 1, 1) for own in counts), 1, 0, 0]),
+        "path_words": ["lib", "db", "setup", "py"],
+        "neighbours": ["my", "api", "key", "=", "ends", "here"],
+    }
+
+
+@pytest.mark.parametrize(
+    "lead, role",
+    [
+        ('"clientSecret": "', "credential"),
+        ("Authorization: Basic ", "credential"),
+        ("db://me:", "credential"),
+        ("https://example.org/v1?api_key=", "credential"),
+        ("https://example.", "address"),
+        ("data:image/png;base64,", "address"),
+        ('integrity="', "identifier"),
+        ("video_id: ", "identifier"),
+        ("as they said ", None),
+        ("password =\n", None),
+    ],
+)
+def test_the_words_before_a_value_give_its_role(lead, role):
+    assert role_at(f"{lead}value", len(lead)) == role
+
+
+def test_only_candidates_beyond_doubt_are_labelled(spark):
+    value = "".join(random.Random(5).choices(string.ascii_letters + string.digits, k=36))
+    labelled = [
+        ('token = "', value, True),
+        ("see ", f"ghp_{value}", True),
+        ("commit ", value, False),
+        ("token = ", "YOUR_TOKEN_HERE", False),
+        ("see ", "AKIA" + "X" * 16, False),
+        ("see ", "INCOMPREHENSIBILITIES", False),
+    ]
+    doubtful = [f"see {value}", "password = hunter-22", f"https://example.org/hook/{value}"]
+    texts = [f"{lead}{own} end" for lead, own, _ in labelled]
+    rows = [*texts, *doubtful, None, "", f"{prose(50_000, 1)} {texts[0]}", texts[0]]
+    docs = corpus.with_clashes(documents(spark, rows)).withColumn("source", F.lit(None))
+    found = obvious_findings(docs).collect()
+    expected = sorted(own[1:] for own in [*labelled, labelled[0], labelled[0]])
+    assert sorted((row.text[row.start : row.end], row.is_secret) for row in found) == expected
+    assert max(len(row.text) for row in found) < 200
+    assert obvious_findings(docs.limit(0)).collect() == []
+
+
+def test_a_candidate_at_the_threshold_is_a_secret(spark, model):
+    docs = documents(spark, ["note Ab1Ab1Ab1Ab1Ab1Ab1"]).withColumn("source", F.lit("a"))
+    probability = scan_for_secrets(docs, model).collect()[0].probability
+    assert scan_for_secrets(docs, model, threshold=probability).collect()[0].is_secret
+
+
 def test_the_forest_removes_false_positives_from_held_out_findings(spark, model):
     held_out = list(made_up(300, seed=2))
     rows = [(at, text, path) for at, (path, text, *_) in enumerate(held_out)]
