@@ -49,12 +49,21 @@ _DEFAULTS = LOOKUP_OPTIONS | {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# In a local session the driver's JVM does all the work. While its heap grows, every 4 KiB page costs
+# a fault, which on a virtual machine can take longer than the job. Only Linux knows the option.
+_LOCAL_DEFAULTS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    )
+}
+
 _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session tuned for the warehouse. The jobs give the same results in any other."""
-    builder = SparkSession.builder.appName("cohortlake").config(map=_DEFAULTS | (options or {}))
+    defaults = _DEFAULTS | (_LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("cohortlake").config(map=defaults | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
