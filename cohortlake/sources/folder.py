@@ -42,6 +42,10 @@ class Folder:
         """Whether a file or folder exists."""
         return self._files.exists(self._resolve(name))
 
+    def qualified(self) -> str:
+        """The full path, with the scheme of the file system on which Spark looks for it."""
+        return self._files.makeQualified(self._resolve(".")).toString()
+
     def is_file(self) -> bool:
         """Whether the path is a single file after all."""
         return self._files.isFile(self._resolve("."))
