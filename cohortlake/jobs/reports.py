@@ -27,9 +27,11 @@ from cohortlake.plans import (
     raw,
     requests,
     retries,
+    revisions,
     roster,
     traffic,
 )
+from cohortlake.settings import WebhookSettings
 from cohortlake.sources.listings import Listings, walk_listings
 from cohortlake.sources.resources import (
     CLASSES,
@@ -74,6 +76,10 @@ def _rules(context: Context) -> marks.AttendanceRules:
     return context.settings.attendance
 
 
+def _webhook(context: Context) -> WebhookSettings:
+    return context.settings.webhook
+
+
 def _listings(*resources: Resource) -> Input:
     return lambda context: walk_listings(context.landing.read("api_pages"), *resources)
 
@@ -122,6 +128,7 @@ REPORTS: dict[str, Report] = {
     "api_request_reliability": _over(api_health.request_reliability, "api_pages"),
     "api_field_inventory": _over(api_health.field_inventory, "api_pages"),
     "raw_version_growth": _over(raw.version_growth, catalog.RAW_RECORDS),
+    "record_field_changes": _over(revisions.field_changes, catalog.RAW_RECORDS),
     "vanished_records": _over(raw.vanished_records, "api_pages"),
     "pending_requests": _over(
         requests.pending_requests,
@@ -144,6 +151,7 @@ REPORTS: dict[str, Report] = {
     "webhook_ingest_metrics": _over(traffic.ingest_metrics, catalog.DELIVERY_OUTCOMES),
     "approx_top_clients": _over(traffic.top_clients, "webhook_deliveries"),
     "approx_event_lag": _over(traffic.arrival_lag, _event_log),
+    "dedup_key_conflicts": _over(revisions.key_conflicts, "webhook_deliveries", _webhook),
     "legacy_payload_changes": _over(backfill.changed_since_copy, "legacy_events", _event_log),
     "retry_backlog_stats": _over(retries.backlog, retry_queue),
     "retry_oldest_pending": _over(retries.oldest_pending, retry_queue),

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import events
 from cohortlake.operators.frames import checkpoint, project, union_all
-from cohortlake.plans import admission, backfill, deliveries, enrollments, retries, traffic
+from cohortlake.plans import (
+    admission,
+    backfill,
+    deliveries,
+    enrollments,
+    retries,
+    revisions,
+    traffic,
+)
 from cohortlake.queries.scratch import new_context, table_after
 from cohortlake.settings import AuthMode, WebhookSettings, secret_from_environment
 from cohortlake.sources.landing import Landing
@@ -36,6 +44,11 @@ def identify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("request_id", "event_name", "event_id", "dedup_key")
 
 
+def dedup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that deduplication would drop although they differ from their key's first."""
+    return revisions.key_conflicts(_deliveries(spark, data_dir), WebhookSettings())
+
+
 def verify_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery has a fresh timestamp, an unused nonce and the right HMAC."""
     settings = WebhookSettings(**credentials("hmac"))

@@ -64,14 +64,24 @@ _IDENTIFIED = f"""
         coalesce({_first_qualifying("event_id id transaction_id order_id")},
             {_first_qualifying("event.event_id event.id event.transaction_id event.order_id")},
             event_name || ':' || {_string("event.event_ts")}) AS event_id,
-        coalesce(event_id, sha256(json_object('event_name', event_name,
+        sha256(json_object('event_name', event_name,
             'event_ts', json_extract(doc, '$.event.event_ts'),
             'livemode', json_extract(doc, '$.event.livemode'),
             'payload', coalesce(json_extract(doc, '$.payload'), json_extract(doc, '$.data'), doc)
-        )::VARCHAR)) AS dedup_key
+        )::VARCHAR) AS content,
+        coalesce(event_id, content) AS dedup_key
     FROM ({_CHECKED}) WHERE reason IS NULL"""
 
-EVENT_IDENTITIES = f"SELECT * EXCLUDE (received_at) FROM ({_IDENTIFIED})"
+EVENT_IDENTITIES = f"SELECT * EXCLUDE (received_at, content) FROM ({_IDENTIFIED})"
+
+KEY_CONFLICTS = f"""
+    SELECT dedup_key, request_id, received_at, event_name,
+        first(request_id) OVER arrivals AS first_request_id,
+        first(received_at) OVER arrivals AS first_received_at,
+        first(event_name) OVER arrivals AS first_event_name
+    FROM ({_IDENTIFIED})
+    WINDOW arrivals AS (PARTITION BY dedup_key ORDER BY received_at, request_id)
+    QUALIFY content != first(content) OVER arrivals"""
 
 _IS_REGISTERED = "coalesce(dedup_key IN (SELECT e.dedup_key FROM webhook_events e), false)"
 

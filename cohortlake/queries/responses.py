@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs import responses
-from cohortlake.operators.frames import spread
-from cohortlake.plans import api_health, raw, requests
+from cohortlake.operators.frames import rewritten, spread
+from cohortlake.plans import api_health, raw, requests, revisions
 from cohortlake.queries.scratch import Unstored, table_after
 from cohortlake.sources.landing import Landing
 from cohortlake.sources.resources import ENROLLMENT_REPORTS, RESOURCES, without_fields
@@ -61,6 +61,12 @@ def raw_version_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.version_growth(raw.first_versions(sightings.drop(*_CONTENT)))
 
 
+def record_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field that was added, removed or changed between two raw versions of a record."""
+    sightings = raw.record_sightings(spread(Landing(spark, data_dir).read("api_pages")))
+    return revisions.field_changes(rewritten(raw.first_versions(sightings.drop("request_context"))))
+
+
 def vanished_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students, courses and other records that the API once returned but no longer lists."""
     return raw.vanished_records(Landing(spark, data_dir).read("api_pages"))

@@ -124,13 +124,39 @@ _KEY_PARTS = f"""CASE resource
     WHEN 'students' THEN [{text_of("record", "user_id")}]
     WHEN 'enrollment_reports' THEN [{text_of("record", "enrollment_id")}]
     ELSE [request_key, {text_of("record", "class_id")}] END"""
-RAW_VERSIONS = f"""
+_VERSIONS = f"""
     SELECT resource, {record_key("parts", "payload_sha256")} AS record_key, payload_sha256,
-        min(response_id) AS response_id, arg_min(received_at, response_id) AS received_at
+        min(response_id) AS response_id, arg_min(received_at, response_id) AS received_at,
+        any_value(record) AS record
     FROM (SELECT *, {_KEY_PARTS} AS parts, sha256(record::VARCHAR) AS payload_sha256
           FROM ({objects(ok_responses(ALL_RESOURCES))}))
     GROUP BY 1, 2, 3"""
 
+RAW_VERSIONS = f"SELECT * EXCLUDE (record) FROM ({_VERSIONS})"
+
+FIELD_CHANGES = statement(
+    """
+    SELECT *, CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed'
+        ELSE 'changed' END AS change
+    FROM compared WHERE old_value IS DISTINCT FROM new_value""",
+    steps=f"""
+    SELECT resource, record_key, response_id, received_at AS changed_at,
+        lag(payload_sha256) OVER history AS old_sha256, payload_sha256 AS new_sha256,
+        lag(record) OVER history AS old_record, record AS new_record
+    FROM ({_VERSIONS})
+    WINDOW history AS (PARTITION BY resource, record_key ORDER BY response_id, payload_sha256)
+    QUALIFY old_sha256 IS NOT NULL""",
+    named="""
+    SELECT *, '/' || replace(replace(field_name, '~', '~0'), '/', '~1') AS pointer
+    FROM steps, unnest(list_distinct(json_keys(old_record) || json_keys(new_record)))
+        AS fields(field_name)""",
+    compared="""
+    SELECT * EXCLUDE (old_record, new_record, pointer),
+        json_extract(old_record, pointer)::VARCHAR AS old_value,
+        json_extract(new_record, pointer)::VARCHAR AS new_value
+    FROM named""",
+)
+
 VERSION_GROWTH = f"""
     SELECT resource, count(*) AS bronze_versions, count(DISTINCT record_key) AS record_keys,
         max(received_at) AS latest_collection

@@ -27,6 +27,9 @@ from cohortlake.sources.exact_json import EXACT_DIGITS, LAYER_DEPTH, Verbatim, c
 TEXT, JSON, VARIANT = "STRING", "JSON", "VARIANT"
 Shape = str | list | dict
 
+# An object whose names are not known in advance: the canonical JSON of each member, by name.
+MEMBERS = f"MAP<STRING, {JSON}>"
+
 # In the shape of an object, the name that stands for the object as a whole.
 ITSELF = "_itself"
 
@@ -47,7 +50,7 @@ def _ddl(shape: Shape, json_as: str = TEXT) -> str:
         return f"STRUCT<{', '.join(members)}>"
     if isinstance(shape, list):
         return f"ARRAY<{_ddl(shape[0], json_as)}>"
-    return json_as if shape == JSON else shape
+    return shape.replace(JSON, json_as)
 
 
 def _from_variant(value: str, path: str, shape: Shape, depth: int = 0) -> str:
@@ -58,6 +61,9 @@ def _from_variant(value: str, path: str, shape: Shape, depth: int = 0) -> str:
         element = f"element{depth}"
         read = _from_variant(element, "", shape[0], depth + 1)
         return f"transform({field(value, path, 'ARRAY<VARIANT>')}, {element} -> {read})"
+    if shape == MEMBERS:
+        by_name = field(value, path, "MAP<STRING, VARIANT>")
+        return f"transform_values({by_name}, (name, member) -> {canonical_json('member')})"
     whole = field(value, path, VARIANT) if path else value
     if shape == JSON:
         return canonical_json(whole)
@@ -67,6 +73,10 @@ def _from_variant(value: str, path: str, shape: Shape, depth: int = 0) -> str:
 
 
 def _from_python(value: Any, shape: Shape) -> Any:
+    if shape == MEMBERS:
+        if not isinstance(value, dict):
+            return None
+        return {_short(name): canonical(member) for name, member in value.items()}
     if isinstance(shape, str):
         is_plain = shape == TEXT and (value is None or isinstance(value, str))
         return _for_variant(value) if shape == VARIANT else value if is_plain else canonical(value)
