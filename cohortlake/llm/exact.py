@@ -1,8 +1,9 @@
 """Exact deduplication by a 128-bit hash, confirmed byte by byte.
 
-Only ids and hashes are grouped over the whole corpus. The rows whose hash occurs twice are then
-grouped by their bytes, so texts that merely collide stay apart. Only those texts are shuffled,
-twice each. Groups are aggregated and joined back, so very many copies spread over many tasks.
+Only ids and hashes are grouped over the whole corpus. Where a hash occurs twice, its texts are
+compared in one shuffle, before which the copies of a text shrink to one row per task. A hash with
+one text then stands for its group. Only texts that really collide travel again, to be told apart.
+Groups are aggregated and joined back, so very many copies spread over many tasks.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 from cohortlake.llm.arrays import WHITE_SPACE
 from cohortlake.llm.columns import id_of, text_of, texts, whole_row
 from cohortlake.llm.decisions import join_decisions
-from cohortlake.operators.frames import aggregate, checkpoint, project
+from cohortlake.operators.frames import (
+    aggregate,
+    checkpoint,
+    measured_checkpoint,
+    project,
+    union_all,
+)
 from cohortlake.operators.joins import attach, join, measured
 
 type Expression = Callable[[Column], Column]
@@ -50,6 +57,17 @@ def _among(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     return join_decisions(rows, suspects, ["key"], "left_semi", filter_by="key.id")
 
 
+def _told_apart(hashed: DataFrame, whole: DataFrame) -> DataFrame:
+    """The ``hashed`` rows, with the ``content`` of ``whole`` only where a hash has several."""
+    texts_per_hash = aggregate(whole.select("hash", "content").distinct(), ["hash"], n="count(*)")
+    collided, found = measured_checkpoint(texts_per_hash.where("n > 1").drop("n"), rows="count(*)")
+    plain = project(hashed, "*", content="CAST(NULL AS BINARY)")
+    if not found["rows"]:
+        return plain
+    sides = (plain, "left_anti"), (whole, "left_semi")
+    return union_all(attach(rows, collided, ["hash"], how) for rows, how in sides)
+
+
 def exact_duplicate_groups(
     docs: DataFrame,
     *,
@@ -70,28 +88,26 @@ def exact_duplicate_groups(
     and other columns are not read.
     """
 
-    def contents(rows: DataFrame) -> DataFrame:
+    def described(rows: DataFrame) -> DataFrame:
         rank = -prefer(F.col("text")) if prefer else F.lit(0)
         content = normalise(F.col("text")).cast("binary")
-        return rows.select("id", rank.alias("rank"), content.alias("content"))
+        digests = {"hash": content_hash(F.col("content")), "text_sha256": F.sha2("content", 256)}
+        return rows.select("id", rank.alias("rank"), content.alias("content")).withColumns(digests)
 
-    rows, digest = texts(docs, id_col, text_col), F.sha2("content", 256).alias("text_sha256")
-    short_hash = content_hash(F.col("content")).alias("hash")
-    hashed = checkpoint(contents(rows).select("id", short_hash, digest))
+    rows = texts(docs, id_col, text_col)
+    hashed = checkpoint(described(rows).drop("content"))
     suspects = _sharing_a_hash(hashed)
-    alone = join(hashed.select("*", _key()), suspects, "key", "left_anti")
-
-    compared = contents(_among(rows.select("*", _key()), suspects))
-    members = checkpoint(
-        aggregate(compared.select("*", short_hash), ["hash", "content", "id"], rank="min(rank)")
+    alone, repeated = (
+        join(hashed.select("*", _key()), suspects, "key", how) for how in ("left_anti", "left_semi")
     )
+
+    group = ["hash", "content"]
+    compared = _told_apart(repeated, described(_among(rows.select("*", _key()), suspects)))
+    members = checkpoint(aggregate(compared, [*group, "text_sha256", "id"], rank="min(rank)"))
     groups = aggregate(
-        members,
-        ["hash", "content"],
-        keep_id="min(struct(rank, id IS NULL, id)).id",
-        group_size="count(*)",
+        members, group, keep_id="min(struct(rank, id IS NULL, id)).id", group_size="count(*)"
     )
-    grouped = attach(members, groups.select("*", digest), ["hash", "content"], "inner")
+    grouped = attach(members, groups, group, "inner")
     names = "id", "keep_id", "group_size", "text_sha256"
     both = project(alone, "*", keep_id="id", group_size="1L").select(*names)
     return project(

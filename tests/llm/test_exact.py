@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm import queries, queries_sql
 from cohortlake.llm.exact import (
+    _told_apart,
     drop_exact_duplicates,
     exact_duplicate_groups,
     md5_bytes,
@@ -69,6 +70,13 @@ def test_groups_match_a_comparison_of_every_text_with_every_other(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_only_texts_that_collide_are_carried_past_the_comparison(spark):
+    rows = [(1, 10, b"a"), (2, 10, b"a"), (3, 20, b"b"), (4, 20, b"c"), (5, 20, b"b")]
+    whole = spark.createDataFrame(rows, "id LONG, hash LONG, content BINARY")
+    found = {row.id: row.content for row in _told_apart(whole.drop("content"), whole).collect()}
+    assert found == {1: None, 2: None, 3: b"b", 4: b"c", 5: b"b"}
+
+
 def test_one_whole_row_stays_of_each_text(spark, either_join):
     docs = corpus.with_clashes(documents(spark, ROWS))
     kept = drop_exact_duplicates(docs)
