@@ -9,6 +9,7 @@ are read, so nothing is shuffled.
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ from cohortlake.llm.notices import NOTICES, Notice
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _FOLDED = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
+_REMEMBERED_SURROUNDINGS = 16_384
+
 _FINDING = pa.struct(
     {
         "label": pa.string(),
@@ -78,13 +81,23 @@ class _Phrase:
 
         Of overlapping matches the one with the fewest edits stays, but exact ones all do.
         """
-        spans = {span for origin in origins for span in self._spans_near(folded, origin)}
-        verified = filter(None, (self._verify(folded, *span) for span in spans))
-        taken: set[int] = set()
-        for match in sorted(verified, key=lambda match: (match.edits, match)):
-            if not match.edits or taken.isdisjoint(range(match.start, match.end)):
-                taken.update(range(match.start, match.end))
-                yield match
+        verified = set()
+        for origin in origins:
+            left = max(origin - self._edits - 1, 0)
+            around = folded[left : origin + len(self.text) + self._edits + 1]
+            for start, end, edits in self._verified_near(around, origin - left):
+                verified.add((edits, left + start, left + end))
+        is_taken = bytearray(len(folded) if verified else 0)
+        for edits, start, end in sorted(verified):
+            if not edits or is_taken.find(1, start, end) < 0:
+                is_taken[start:end] = b"\1" * (end - start)
+                yield _Match(start, end, edits)
+
+    @lru_cache(_REMEMBERED_SURROUNDINGS)
+    def _verified_near(self, around: str, origin: int) -> list[_Match]:
+        """Notices are boilerplate, so the same few surroundings of a seed keep coming back."""
+        tried = (self._verify(around, *span) for span in self._spans_near(around, origin))
+        return list(filter(None, tried))
 
     def _spans_near(self, folded: str, origin: int) -> Iterator[tuple[int, int]]:
         """Stretches of whole words whose two ends the allowed edits can have moved to."""

@@ -130,3 +130,11 @@ def test_the_query_finds_the_places_that_its_statement_finds(spark):
         assert set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
         assert (0 < row.score <= 1) if row.labels else row.score == 0
     assert any(row.n_base for row in found) and any(row.labels == "gpl-3" for row in found)
+
+
+def test_a_long_text_of_nothing_but_notices_gives_every_place(spark):
+    unit, copies = "Under the MIT license; undr the MIT license. ", 2_000
+    (row,) = find_license_notices(documents(spark, [unit * copies])).select("notices").collect()
+    starts = range(0, len(unit) * copies, len(unit))
+    expected = [own for at in starts for own in ((at, at + 21, 0), (at + 23, at + 43, 1))]
+    assert [(own.start, own.end, own.edits) for own in row.notices] == expected
