@@ -50,7 +50,7 @@ class Clustering:
         members: Each kept vector's ``id``, its ``cluster`` and its squared ``distance``.
         clusters: Each ``cluster`` with its integer ``centroid``, its ``size`` and its ``inertia``,
             the sum of its members' distances.
-        scanned: For each round, how many vectors had to be compared with all centroids.
+        scanned: For each round that ran, how many vectors had to be compared with all centroids.
     """
 
     members: DataFrame
@@ -58,12 +58,16 @@ class Clustering:
     scanned: list[int]
 
 
-def _quantised(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
+def _quantised(
+    embeddings: DataFrame, dimensions: int, scale: int, id_col: str, vector_col: str
+) -> DataFrame:
     """The usable vectors as integers. One whose distances would not fit 64 bits stops the job."""
     largest = isqrt((2**63 - 1) // dimensions) // 2 - 1
     is_finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     too_large = f"raise_error('a component times the scale exceeds {largest}; lower the scale')"
     rounded = f"if(abs(x * {scale}) <= {largest}, floor(x * {scale}), {too_large})"
+    vector = column(vector_col).cast("array<double>").alias("vector")
+    vectors = embeddings.select(id_of(id_col), vector)
     usable = vectors.where(f"array_size(vector) = {dimensions} AND {is_finite}")
     return project(usable, "id", vector=f"transform(vector, x -> {rounded})")
 
@@ -208,6 +212,7 @@ def cluster_embeddings(
     smallest SHA-256 of ``seed:id``, in that order. A round gives each vector to its nearest
     centroid, of equally near ones to the first, and moves each centroid to the floor of its
     members' mean; one without members stays. After the last round all vectors are assigned again.
+    Once a round moves no centroid, the others would only repeat it, and are not run.
 
     Vectors that are null, have another length or hold a null, NaN or infinity are left out.
     Repeated rows count as often as they occur, and equal ids are drawn in the order of their
@@ -218,8 +223,7 @@ def cluster_embeddings(
     if min(k, dimensions, scale) < 1 or rounds < 0:
         raise ValueError("k, dimensions and scale must be positive, and rounds not negative")
     spark = embeddings.sparkSession
-    vector = column(vector_col).cast("array<double>").alias("vector")
-    vectors = _quantised(embeddings.select(id_of(id_col), vector), dimensions, scale)
+    vectors = _quantised(embeddings, dimensions, scale, id_col, vector_col)
     assignment = _Assignment(_first_centroids(vectors, k, seed))
     if not len(assignment.centroids):
         schemas = from_arrow_schema(_MEMBERS), _CLUSTERS
@@ -242,6 +246,8 @@ def cluster_embeddings(
         state = _bucketed(work.mapInArrow(assignment.state, from_arrow_schema(_STATE)), buckets)
         assignment = totals.next_assignment(assignment, state)
         work = blocks.join(state.select("block", *_BOUND_TYPES).hint("shuffle_hash"), "block")
+        if not assignment.drift.own.any():
+            break
     members = rewritten(work.mapInArrow(assignment.members, from_arrow_schema(_MEMBERS)))
 
     inertia = "sum(CAST(distance AS DECIMAL(28, 0)))"
@@ -253,3 +259,34 @@ def cluster_embeddings(
     ]
     described = spark.createDataFrame(clusters, _CLUSTERS).fillna(0, "inertia")
     return Clustering(members, described, totals.scanned)
+
+
+def assign_to_clusters(
+    embeddings: DataFrame,
+    clusters: DataFrame,
+    *,
+    scale: int = 1024,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """Place later vectors among the stored ``clusters`` of a :class:`Clustering`, in one scan.
+
+    Gives ``id``, ``cluster`` and ``distance``. ``scale`` must be the one that the clusters were
+    made with. Ties and odd rows are treated as in :func:`cluster_embeddings`, and it is an error if
+    there is no cluster.
+    """
+    known = clusters.select("cluster", "centroid").orderBy("cluster").collect()
+    if not known:
+        raise ValueError("there is no cluster to assign to")
+    numbers, centroids = (np.array(values) for values in zip(*known))
+    dimensions = centroids.shape[1]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
+            nearest = scan(vectors, centroids).cluster
+            distances = squared_distances(vectors, centroids[nearest])
+            yield pa.record_batch([batch["id"], numbers[nearest], distances], schema=_MEMBERS)
+
+    vectors = _quantised(embeddings, dimensions, scale, id_col, vector_col)
+    return vectors.mapInArrow(place, from_arrow_schema(_MEMBERS))

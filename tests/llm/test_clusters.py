@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortlake.llm import clusters, spheres
-from cohortlake.llm.clusters import cluster_embeddings
+from cohortlake.llm.clusters import assign_to_clusters, cluster_embeddings
 from cohortlake.llm.queries import embedding_clusters
 from tests.llm.corpus import sample_folder, with_clashes
 
@@ -108,6 +108,25 @@ def test_no_usable_vector_gives_no_rows_and_too_large_a_one_an_error(spark):
         cluster_embeddings(_table(spark, [(1, [1e30, 0.0])]), 3, 2)
 
 
+def test_rounds_after_the_centroids_have_settled_are_not_run(spark):
+    rows = list(enumerate([[0.0, 0.0], [0.0, 1.0], [9.0, 0.0], [9.0, 2.0], [9.0, 1.0]]))
+    found = cluster_embeddings(_table(spark, rows), k=2, dimensions=2, rounds=1_000)
+    _assert_as_lloyd(found, rows, k=2, rounds=1_000)
+    assert len(found.scanned) <= 4
+    placed = assign_to_clusters(_table(spark, rows), found.clusters)
+    assert sorted(placed.collect()) == sorted(found.members.collect())
+
+
+def test_later_vectors_go_to_the_nearest_stored_cluster(spark):
+    stored = spark.createDataFrame([(7, [4, 0]), (2, [0, 0])], "cluster INT, centroid ARRAY<LONG>")
+    rows = [(1, [2.0, 0.0]), (1, [2.0, 0.0]), (None, [3.9, -0.5]), (3, None), (4, [math.nan, 0.0])]
+    found = assign_to_clusters(with_clashes(_table(spark, rows)), stored, scale=1)
+    assert list(map(tuple, found.collect())) == [(1, 2, 4), (1, 2, 4), (None, 7, 2)]
+    assert assign_to_clusters(_table(spark, []), stored).collect() == []
+    with pytest.raises(ValueError, match="no cluster"):
+        assign_to_clusters(_table(spark, rows), stored.limit(0))
+
+
 def test_blocks_meet_their_bounds_without_a_shuffle(spark):
     blocks, state = (clusters._bucketed(spark.range(9).toDF("block"), 4) for _ in range(2))
     joined = blocks.join(state.hint("shuffle_hash"), "block")
