@@ -13,9 +13,8 @@ import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from math import ceil
-from pathlib import Path
 from typing import Literal
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +26,7 @@ from cohortlake.llm.decisions import join_decisions
 from cohortlake.llm.warc_files import INDEX_SUFFIX, locate, read_members, rewrite_as_members
 from cohortlake.operators.frames import aggregate, checkpoint, measured_checkpoint, project
 from cohortlake.operators.joins import attach
+from cohortlake.sources.folder import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _STRETCH_BYTES = 2 << 20
@@ -153,16 +153,14 @@ def write_archives(
     writer.text(folder, compression="gzip", lineSep="\r\n\r\n")
 
 
-def _uri(folder: str) -> str:
-    return quote(folder, ":/@").rstrip("/") if urlsplit(folder).scheme else Path(folder).as_uri()
-
-
 def normalise_archives(
     spark: SparkSession, source: str, target: str, *, level: int = 6
 ) -> DataFrame:
     """Rewrite every archive under ``source`` into the folder ``target``, one task per file.
 
-    ``target`` is an absolute path or a URI. The files may be one gzip stream, several, or plain.
+    A ``target`` without a scheme lies on the session's default file system, as for any Spark write.
+    The files may be one gzip stream, several, or plain.
+
     Each becomes ``NAME.warc.gz`` with its records unchanged, beside ``NAME.warc.gz.idx``, which has
     a line of JSON per record. A name stands for one version of a source at one ``level``, and no
     file is ever replaced, so a task or a whole run may be repeated.
@@ -170,7 +168,7 @@ def normalise_archives(
     Returns a row per file: ``source``, ``archive``, ``records`` and ``damage``. A damaged file
     keeps its records up to the damage and says what that was. A file of no bytes is passed over.
     """
-    folder = _uri(target)
+    folder = quote(Folder(spark, target).qualified(), ":/@").rstrip("/")
     store, path = locate(folder)
     store.create_dir(path)
 
