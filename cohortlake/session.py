@@ -49,7 +49,7 @@ _DEFAULTS = LOOKUP_OPTIONS | {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# In a local session the driver's JVM does all the work. While its heap grows, every 4 KiB page costs
+# In a local session the driver's JVM does all the work. As its heap grows, every 4 KiB page costs
 # a fault, which on a virtual machine can take longer than the job. Only Linux knows the option.
 _LOCAL_DEFAULTS = {
     "spark.driver.defaultJavaOptions": (
