@@ -8,6 +8,7 @@ from cohortlake.functions.payloads import as_text, equals_number, field, is_obje
 from cohortlake.functions.sql import case, first_label, is_in, literal
 from cohortlake.functions.text import trim
 from cohortlake.operators.frames import project
+from cohortlake.session import BODY_OPTIONS, set_defaults
 from cohortlake.sources.documents import Part, with_document
 from cohortlake.sources.resources import RESOURCES, Resource
 
@@ -22,6 +23,8 @@ HAS_SUCCESS_CODE = equals_number(_CODE, 200)
 
 
 def _with_document(pages: DataFrame, *parts: Part) -> DataFrame:
+    """The frame may be computed at any later time, so its session keeps the small batches."""
+    set_defaults(pages.sparkSession, BODY_OPTIONS)
     return with_document(pages, "if(http_status = 200, body, NULL)", *parts)
 
 

@@ -5,8 +5,10 @@ from datetime import date
 
 from cohortlake.jobs.attendance import collect_attendance, landed_marks
 from cohortlake.jobs.collect import land_attendance_reports
+from cohortlake.operators.frames import rewritten
+from cohortlake.sources import listings
 from cohortlake.warehouse import catalog
-from tests.builders import START
+from tests.builders import START, Lake
 from tests.compare import values
 
 
@@ -57,3 +59,20 @@ def test_the_attendance_job_counts_landed_reports_and_sees_which_fields_they_lac
     assert collect_attendance(context).notes["fallbacks"] == ["classes_stand_in_for_sessions"]
     columns = "session_id", "present_count", "absent_count"
     assert lake.stored(catalog.BRONZE_SESSION_ATTENDANCE, *columns) == [("70", 2, 1)]
+
+
+def test_a_session_with_sparks_defaults_reads_few_reports_at_a_time(spark, tmp_path, monkeypatch):
+    session, splits, seen = spark.newSession(), "spark.sql.files.maxPartitionBytes", []
+    session.conf.unset("spark.sql.parquet.columnarReaderBatchSize")
+
+    def watched(frame, **options):
+        chosen = session._jsparkSession.sessionState().conf()
+        seen.append([chosen.parquetVectorizedReaderBatchSize(), chosen.filesMaxPartitionBytes()])
+        return rewritten(frame, **options)
+
+    monkeypatch.setattr(listings, "rewritten", watched)
+    lake = Lake(session, tmp_path)
+    lake.land("api_pages", [_report(f"2026-07-01:{n}", [_record(n)]) for n in range(300)])
+    assert land_attendance_reports(lake.context).rows_written == 300
+    assert seen == [[128, 16 * 1024 * 1024]]
+    assert session.conf.get(splits, None) is None
