@@ -6,7 +6,7 @@ from cohortlake.functions.payloads import canonical_json, sha256
 from cohortlake.functions.sql import first_label, is_in, literal
 from cohortlake.functions.text import clean, matching, trim
 from cohortlake.operators.frames import aggregate, checkpoint, project, union_all
-from cohortlake.operators.joins import attach, join
+from cohortlake.operators.joins import attach, join, measured
 from cohortlake.operators.keyed import first_per_key, last_per_key
 from cohortlake.sources.resources import REPORT_FIELDS
 from cohortlake.sources.uploads import FORMATS, format_of, split_records
@@ -119,7 +119,9 @@ def imported_rows(judged: DataFrame, records: DataFrame) -> DataFrame:
     """The distinct rows of each accepted file as hashed JSON, under their first record number."""
     origin = ["file_id", "import_id", "source_name"]
     accepted = judged.where("reason IS NULL").select(*origin, "headers")
-    data = attach(records.where(_IS_DATA), accepted, ["file_id"], "inner")
+    # A shuffle by file would put all records of a large file into one task.
+    sized = measured(accepted, "octet_length(to_json(struct(import_id, source_name, headers)))")
+    data = attach(records.where(_IS_DATA), sized, ["file_id"], "inner")
     payloads = project(data, *origin, "number", raw_payload=_payload())
     rows = aggregate(payloads, [*origin, "raw_payload"], source_row_number="min(number)")
     return project(rows, "*", row_sha256=sha256("raw_payload"))

@@ -12,24 +12,28 @@ import re
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlake.operators.frames import aggregate, checkpoint, project, rewritten, union_all
 from cohortlake.operators.joins import join, measured
 from cohortlake.operators.running import with_max_before, with_sum_before
+from cohortlake.sources import resumable_hash
 
 # What identifies a file in every scan of it.
 FILE_KEY = "xxhash64(_metadata.file_path)"
 
 CHUNK_BYTES = 1024 * 1024
 
+# How much of a file one task hashes.
+LEG_BYTES = 128 * 1024 * 1024
+
 _ORDER = ["split_start", "chunk"]
 _PLACE = ["file", *_ORDER]
 
@@ -41,11 +45,14 @@ _CHUNK = pa.schema(
 )
 _FINGERPRINT = pa.schema({"file": pa.int64(), "file_sha256": pa.string()})
 
+# An unfinished hash: its states without and with a byte order mark, and the bytes of its lines.
+_Progress = tuple[list[bytes], int]
+
 
-def _lines(spark: SparkSession, paths: Sequence[str], detail: str) -> DataFrame:
+def _lines(spark: SparkSession, paths: Sequence[str], detail: str, **more: str) -> DataFrame:
     """Each line's bytes, carriage return included. Spark drops a file's byte order mark."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return project(lines, file=FILE_KEY, detail=f"_metadata.{detail}", line="CAST(value AS BINARY)")
+    return project(lines, file=FILE_KEY, detail=f"_metadata.{detail}", line="binary(value)", **more)
 
 
 def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
@@ -141,8 +148,12 @@ def read_pieces(spark: SparkSession, paths: dict[str, list[str]]) -> DataFrame:
     return union_all([whole, mended])
 
 
+def _unseen_ends(size: int, seen: int) -> tuple[int, int]:
+    """Whether a file has a byte order mark and a last line feed, which its lines do not show."""
+    return divmod(size - (seen - 1), len(BOM_UTF8))
+
+
 def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines do not show a byte order mark or a last line feed, but the file's size tells both."""
     for (file, size), runs in groupby(_runs_of_lines(batches), itemgetter(0, 1)):
         plain, marked, seen = hashlib.sha256(), hashlib.sha256(BOM_UTF8), 0
         for _, _, content in runs:
@@ -150,24 +161,75 @@ def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             plain.update(part)
             marked.update(part)
             seen += len(content)
-        has_mark, has_last_feed = divmod(size - (seen - 1), len(BOM_UTF8))
+        has_mark, has_last_feed = _unseen_ends(size, seen)
         digest = marked if has_mark else plain
         digest.update(b"\n" * has_last_feed)
         yield pa.record_batch([[file], [digest.hexdigest()]], schema=_FINGERPRINT)
 
 
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of one split, a chunk to a row."""
+    for batch in batches:
+        for file, start, content in _runs_of_lines([batch]):
+            row = {"file": [file], "start": [start], "size": batch["size"][:1]}
+            yield pa.record_batch(row | {"content": [content]})
+
+
+def _hash_leg(chunks: Iterator[Row], carried: dict[int, _Progress]) -> list[tuple[int, _Progress]]:
+    first = next(chunks)
+    states, seen = carried[first.file]
+
+    def parts() -> Iterator[bytes]:
+        nonlocal seen
+        for chunk in chain([first], chunks):
+            yield b"\n" * bool(seen) + chunk.content[:-1]
+            seen += len(chunk.content)
+
+    states = resumable_hash.advanced(states, parts())
+    return [(first.file, (states, seen))]
+
+
+def _hash_in_legs(lines: DataFrame) -> pa.Table:
+    """Hash the splits of each file in turn, and all files at once. Each partition is one split."""
+    schema = "file BIGINT, start BIGINT, size BIGINT, content BINARY"
+    chunks = lines.mapInArrow(_join_lines, schema).rdd
+    splits = chunks.mapPartitionsWithIndex(
+        lambda index, rows: [(row.start, index, row.file, row.size) for row in islice(rows, 1)]
+    ).collect()
+    sizes = {file: size for _, _, file, size in splits}
+    carried = {file: ([*map(resumable_hash.begun, (b"", BOM_UTF8))], 0) for file in sizes}
+    for _, leg in groupby(sorted(splits), itemgetter(0)):
+        partitions = [index for _, index, _, _ in leg]
+        carried |= chunks.context.runJob(chunks, partial(_hash_leg, carried=carried), partitions)
+    digests = []
+    for file, (states, seen) in carried.items():
+        has_mark, has_last_feed = _unseen_ends(sizes[file], seen)
+        digests.append(resumable_hash.finished(states[has_mark], b"\n" * has_last_feed))
+    return pa.table([list(carried), digests], schema=_FINGERPRINT)
+
+
 def read_fingerprints(spark: SparkSession, paths: Sequence[str], largest_bytes: int) -> DataFrame:
     """The ``file_sha256`` of each ``file`` that has a line.
 
-    SHA-256 cannot be computed in parts, so each file streams through one task in bounded memory.
-    How files are split is a setting of the session, so this one scan gets a session of its own.
+    SHA-256 takes its bytes in order. A long file is therefore hashed in legs, one task after the
+    other, and only the state of the hash passes between them. Where Python gives no access to that
+    state, each file streams through one task in bounded memory.
+
+    How files are split is a setting of the session, so these scans get a session of their own.
     """
-    unsplit = spark.newSession()
+    leg_bytes = LEG_BYTES if resumable_hash.is_available() else largest_bytes + 1
+    by_leg = spark.newSession()
     for option, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(option) or not option.startswith("spark."):
-            unsplit.conf.set(option, value)
+            by_leg.conf.set(option, value)
     for option in ("maxPartitionBytes", "openCostInBytes"):
-        unsplit.conf.set(f"spark.sql.files.{option}", largest_bytes + 1)
+        by_leg.conf.set(f"spark.sql.files.{option}", leg_bytes)
+    by_leg.conf.unset("spark.sql.files.maxPartitionNum")
     schema = from_arrow_schema(_FINGERPRINT)
-    stored = rewritten(_lines(unsplit, paths, "file_size").mapInArrow(_hash_files, schema))
-    return spark.read.schema(schema).parquet(*stored.inputFiles())
+    short = _lines(by_leg, paths, "file_size").where(f"detail <= {leg_bytes}")
+    stored = rewritten(short.mapInArrow(_hash_files, schema))
+    hashes = [spark.read.schema(schema).parquet(*stored.inputFiles())]
+    if largest_bytes > leg_bytes:
+        lines = _lines(by_leg, paths, "file_block_start", size="_metadata.file_size")
+        hashes.append(spark.createDataFrame(_hash_in_legs(lines.where(f"size > {leg_bytes}"))))
+    return union_all(hashes)
