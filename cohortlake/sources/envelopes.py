@@ -4,10 +4,14 @@ The search follows document order to any depth. Spark's JSON types sort or flatt
 this one step runs in Python, on one response at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from cohortlake.sources.responses import parse_responses
 # Top-level members that are tried first, in this order.
 PREFERRED_MEMBERS = ("courses", "data", "records", "result")
 
+_SLICE_BYTES = 256 * 1024
+
 _FOUND = pa.struct([("list_path", pa.string()), ("records", pa.list_(pa.string()))])
 
 
@@ -57,14 +63,21 @@ def _flat_records(document: dict[str, Any]) -> list[str]:
     return [_flat_json(record) for record in next(lists, [document])]
 
 
+def _read_each(bodies: pa.Array, read: Callable[[str], Any], kind: pa.DataType) -> pa.Array:
+    """Only a slice of the bodies, and what is read from it, is held as Python objects at a time."""
+    ends = np.cumsum(pc.binary_length(bodies).to_numpy(), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1).tolist()
+    slices = (bodies[start:end] for start, end in pairwise([0, *cuts, len(bodies)]))
+    return pa.concat_arrays([pa.array(map(read, own.to_pylist()), kind) for own in slices])
+
+
 def _find_best_lists(bodies: pa.Array) -> pa.Array:
-    found = [read_with(_best_list, body) for body in bodies.to_pylist()]
-    return pa.array(found, _FOUND)
+    return _read_each(bodies, partial(read_with, _best_list), _FOUND)
 
 
 def _find_flat_records(bodies: pa.Array) -> pa.Array:
-    found = [read_with(_flat_records, body, as_in_python) for body in bodies.to_pylist()]
-    return pa.array(found, pa.list_(pa.string()))
+    read = partial(read_with, _flat_records, fraction=as_in_python)
+    return _read_each(bodies, read, pa.list_(pa.string()))
 
 
 def with_record_list(pages: DataFrame) -> DataFrame:
