@@ -44,15 +44,20 @@ _EPOCH_DATES = ("enrollment_expiration_date", "start_date", "end_date")
 _KEY = "enrollment_id"
 
 
-def purchase_events(events: DataFrame) -> DataFrame:
-    """Every completed purchase in the event log as a typed row; repeats and installments stay."""
-    fields = [_KEY, *IDENTITY_COLUMNS, *_PAYLOAD_COLUMNS]
-    shape = {"event": texts(["event", "event_ts"]), "payload": texts(fields)}
+def _purchase_bodies(events: DataFrame, of_event: list[str], of_payload: list[str]) -> DataFrame:
+    """The completed purchases, with a ``body`` of their enrollment id and the wanted fields."""
+    shape = {"event": texts(["event", *of_event]), "payload": texts([_KEY, *of_payload])}
     # Spares most other events the parse. Only an escape can hide the name from a text search.
     may_match = rf"contains(raw_payload, '{PURCHASE_EVENT}') OR contains(raw_payload, r'\u')"
-    bodies = with_json(events.where(may_match), "body", "raw_payload", shape).where(
+    return with_json(events.where(may_match), "body", "raw_payload", shape).where(
         f"body.event.event = '{PURCHASE_EVENT}' AND body.payload.{_KEY} IS NOT NULL"
     )
+
+
+def purchase_events(events: DataFrame) -> DataFrame:
+    """Every completed purchase in the event log as a typed row; repeats and installments stay."""
+    fields = [_KEY, *IDENTITY_COLUMNS, *_PAYLOAD_COLUMNS]
+    bodies = _purchase_bodies(events, ["event_ts"], fields)
     numeric = (*_AMOUNTS, *_EPOCH_DATES, "enrollment_date")
     readers = dict.fromkeys(fields, clean) | dict.fromkeys(numeric, number)
     readers |= {_KEY: trim, "email": clean_lower, "contact_number": phone}
@@ -162,7 +167,9 @@ def traced_events(log: DataFrame, stored: DataFrame) -> DataFrame:
         "delivery": ("request_id IS NOT NULL", "request_id"),
         "log": ("true", "string(event_seq)"),
     }
-    purchases = purchase_events(log).select(*STORING_ORDER, _KEY)
+    # Spark converts every field of a parsed body, used or not, and that costs more than the parse.
+    bodies = _purchase_bodies(log, [], [])
+    purchases = project(bodies, *STORING_ORDER, enrollment_id=trim(f"body.payload.{_KEY}"))
     current = project(stored.where("has_webhook_transaction"), *STORING_ORDER, is_used="true")
     return project(
         attach(log, attach(purchases, current, STORING_ORDER), STORING_ORDER),

@@ -123,5 +123,6 @@ def consolidate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one log of stored, legacy, delivered and queued events, and the purchases Silver uses."""
     context = new_context(spark, data_dir, deduplicate=True, **credentials("hmac"))
     consolidate_events(context)
-    stored = context.warehouse.read(catalog.SILVER_ENROLLMENTS)
+    table = context.warehouse.table(catalog.SILVER_ENROLLMENTS)
+    stored = table.read("has_webhook_transaction", *enrollments.STORING_ORDER)
     return enrollments.traced_events(context.event_log.read(), stored)

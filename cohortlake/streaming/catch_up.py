@@ -4,20 +4,26 @@ from cohortlake.jobs.base import Context
 from cohortlake.jobs.collect import collect_enrollment_reports
 from cohortlake.jobs.events import backfill_legacy_events, replay_retry_queue
 from cohortlake.session import meanwhile
-from cohortlake.streaming.live import live_enrollments
+from cohortlake.streaming.live import live_purchases, merge_stored_reports
 from cohortlake.streaming.webhooks import ingest_webhooks
 from cohortlake.warehouse.ledger import Run
 
 
+def _reports_into_silver(context: Context) -> Run:
+    run = collect_enrollment_reports(context)
+    merge_stored_reports(context)
+    return run
+
+
 def consolidate_events(context: Context) -> list[Run]:
     """Backfill, ingest and replay in turn, then bring the Silver enrollments up to date.
 
     Each step resumes where it stopped, so running this again adds no event twice and changes no
     ``event_seq``. Returns the runs of the batch jobs; the streams record their own.
     """
-    with meanwhile(context.spark, collect_enrollment_reports, context) as reports:
+    with meanwhile(context.spark, _reports_into_silver, context) as reports:
         runs = [backfill_legacy_events(context)] if context.landing.has("legacy_events") else []
         ingest_webhooks(context).awaitTermination()
         runs.append(replay_retry_queue(context))
-    live_enrollments(context).awaitTermination()
+    live_purchases(context).awaitTermination()
     return [*runs, reports.result()]

@@ -17,6 +17,8 @@ from cohortlake.warehouse import catalog
 from cohortlake.warehouse.ledger import Run
 from cohortlake.warehouse.table import TableSpec
 
+_LIVE_ENROLLMENTS = "live_enrollments"
+
 
 def _keep_current(
     context: Context, spec: TableSpec, aggregated: DataFrame, every: str | None
@@ -81,10 +83,19 @@ def _apply_purchases(context: Context, run: Run, purchases: DataFrame) -> None:
         store_silver(context, run, table.spec, rows, version)
 
 
-def live_enrollments(context: Context, every: str | None = None) -> StreamingQuery:
-    """Merge the stored reports into the Silver enrollments, then apply purchases as they arrive."""
-    name = "live_enrollments"
-    with context.warehouse.ledger.run(name, context.settings.run_type) as run:
+def merge_stored_reports(context: Context) -> None:
+    """Merge the stored reports into the Silver enrollments, which needs nothing of the log."""
+    with context.warehouse.ledger.run(_LIVE_ENROLLMENTS, context.settings.run_type) as run:
         merge_enrollments(context, run, context.warehouse.read(catalog.BRONZE_ENROLLMENT_REPORTS))
+
+
+def live_purchases(context: Context, every: str | None = None) -> StreamingQuery:
+    """Apply purchases to the Silver enrollments as they arrive."""
     purchases = enrollments.purchase_events(context.event_log.stream(BATCH_BYTES))
-    return start_stream(context, name, purchases, _apply_purchases, every)
+    return start_stream(context, _LIVE_ENROLLMENTS, purchases, _apply_purchases, every)
+
+
+def live_enrollments(context: Context, every: str | None = None) -> StreamingQuery:
+    """Merge the stored reports into the Silver enrollments, then apply purchases as they arrive."""
+    merge_stored_reports(context)
+    return live_purchases(context, every)
