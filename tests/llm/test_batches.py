@@ -22,6 +22,7 @@ def batch_sizes(session, count, size):
 
 
 def test_texts_reach_python_in_bounded_batches_and_long_ones_whole(session):
+    session.conf.unset(BATCH_SETTING)
     limit_batches(session)
     sizes = batch_sizes(session, 200, 100_000)
     assert sum(sizes) == 200 * 100_000 and max(sizes) <= BATCH_BYTES + 100_000
